@@ -1,0 +1,63 @@
+"""Sessions as mergeable summaries, so that new packets can update stored sessions without the old packets.
+
+A span summarises packets of one flow that are known to share a session. Spans that lie within the timeout of each
+other merge into a longer span, and a session is a span that merges with no other.
+"""
+
+from pyspark.sql import DataFrame
+
+from wiresift.frames import derive, named
+from wiresift.operators.sessions import DEFAULT_TIMEOUT, gapless_period, starts_session
+from wiresift.operators.slices import SlicedGroups
+
+SPAN_SCHEMA = (
+    "flow_id string, start_us bigint, source_file string, frame_no bigint, src_ip string, dst_ip string,"
+    " end_us bigint, pkt_count bigint, byte_count bigint, tcp_flags_agg int"
+)
+# A span is placed by its first packet.
+_SPAN_ORDER = ("start_us", "source_file", "frame_no")
+
+_MERGED = {
+    "end_us": "max(end_us)",
+    "pkt_count": "sum(pkt_count)",
+    "byte_count": "sum(byte_count)",
+    "tcp_flags_agg": "bit_or(tcp_flags_agg)",
+}
+
+
+def _combine(spans: DataFrame, key: str) -> DataFrame:
+    first_packet = {"first_packet": f"min(struct({', '.join(_SPAN_ORDER)}, src_ip, dst_ip))"}
+    return spans.groupBy("flow_id", key).agg(*named(first_packet | _MERGED)).select("flow_id", "first_packet.*", *_MERGED)
+
+
+def packet_spans(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Pre-aggregate standard packets: however many a flood sends, a flow gets one span per timeout period."""
+    singles = packets.selectExpr(
+        "flow_id",
+        "ts_us AS start_us",
+        "source_file",
+        "frame_no",
+        "ip_src AS src_ip",
+        "ip_dst AS dst_ip",
+        "ts_us AS end_us",
+        "1L AS pkt_count",
+        "bigint(coalesce(frame_len, 0)) AS byte_count",
+        "tcp_flags AS tcp_flags_agg",
+        f"{gapless_period(timeout)} AS period",
+    )
+    untimed = singles.where("start_us IS NULL").drop("period")
+    return _combine(singles.where("start_us IS NOT NULL"), "period").unionByName(untimed)
+
+
+def merge_spans(spans: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Merge each flow's spans, which may overlap, into sessions. Spans without a time stay as they are."""
+    in_order = "PARTITION BY flow_id ORDER BY start_us"
+    reached_us = f"max(end_us) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opening = derive(spans.where("start_us IS NOT NULL"), {"opens": starts_session(f"start_us - {reached_us}", timeout)})
+    chained = derive(opening, {"chain": f"count_if(opens) OVER ({in_order})"})
+    return _combine(chained, "chain").unionByName(spans.where("start_us IS NULL"))
+
+
+def number_sessions(sessions: DataFrame) -> DataFrame:
+    """Add `session_no`, the session's position in its flow, to merged spans that are cheap to read again."""
+    return SlicedGroups.of(sessions, ["flow_id"], _SPAN_ORDER).with_position("session_no").result()

@@ -1,0 +1,88 @@
+"""A stream of the names of files that land in a folder tree.
+
+Spark's file stream never reports names that start with `_`, which captures may have. This source lists the tree
+itself and numbers each listing of new files. The listings are kept in a folder, so a restart replays the same batches.
+Files must land whole, for example by being renamed from a hidden name.
+"""
+
+import json
+from collections.abc import Iterator
+from itertools import count, islice
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
+
+from wiresift.sources.files import locate_tree
+from wiresift.storage import open_location, qualify
+
+
+class _ArrivalReader(DataSourceStreamReader):
+    def __init__(self, location: str, suffixes: list[str], listings: str, files_per_batch: int):
+        self.location, self.suffixes, self.files_per_batch = location, tuple(suffixes), files_per_batch
+        self.file_system, self.listings = open_location(listings)
+        self.seen: set[str] = set()
+        self.n_listings = 0
+
+    def initialOffset(self) -> dict:
+        return {"listings": 0}
+
+    def latestOffset(self) -> dict:
+        for number in count(self.n_listings):
+            if not self.file_system.get_file_info(self._path(number)).is_file:
+                break
+            self._remember(self._load(number))
+        present = locate_tree(self.location).list(self.suffixes)
+        new = dict(islice(((path, size) for path, size in present.items() if path not in self.seen), self.files_per_batch))
+        if new:
+            self._store(self.n_listings, new)
+            self._remember(new)
+        return {"listings": self.n_listings}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(range(start["listings"], end["listings"]))]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple[str, int]]:
+        for number in partition.value:
+            yield from self._load(number).items()
+
+    def _remember(self, listing: dict[str, int]) -> None:
+        self.seen.update(listing)
+        self.n_listings += 1
+
+    def _path(self, number: int) -> str:
+        return f"{self.listings}/{number}.json"
+
+    def _load(self, number: int) -> dict[str, int]:
+        with self.file_system.open_input_stream(self._path(number)) as stream:
+            return json.loads(stream.read())
+
+    def _store(self, number: int, listing: dict[str, int]) -> None:
+        self.file_system.create_dir(self.listings)
+        with self.file_system.open_output_stream(f"{self._path(number)}.partial") as stream:
+            stream.write(json.dumps(listing).encode())
+        self.file_system.move(f"{self._path(number)}.partial", self._path(number))
+
+
+class _ArrivalSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "wiresift_arrivals"
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ArrivalReader(**json.loads(self.options["settings"]))
+
+
+def watch_files(
+    spark: SparkSession, location: str, suffixes: tuple[str, ...], listings: str, files_per_batch: int
+) -> DataFrame:
+    """A stream with one `file_path` and `size` for each file that appears. `listings` is the folder for its memory."""
+    spark.dataSource.register(_ArrivalSource)
+    settings = {
+        "location": qualify(spark, location),
+        "suffixes": suffixes,
+        "listings": qualify(spark, listings),
+        "files_per_batch": files_per_batch,
+    }
+    reader = spark.readStream.format(_ArrivalSource.name()).schema("file_path string, size bigint")
+    return reader.option("settings", json.dumps(settings)).load()
