@@ -54,10 +54,10 @@ def numeric_columns(frame: DataFrame) -> list[str]:
     return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
 
 
-def null_non_finite(frame: DataFrame) -> DataFrame:
-    """Turn NaN and the infinities into null in every floating-point column."""
+def null_non_finite(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Turn NaN and the infinities into null in the given columns, or in every floating-point column."""
     floating = [field.name for field in frame.schema if isinstance(field.dataType, (FloatType, DoubleType))]
-    return derive(frame, {name: finite(quoted(name)) for name in floating})
+    return derive(frame, {name: finite(quoted(name)) for name in columns or floating})
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,16 +1,17 @@
 """Compare a count with the mean and deviation of earlier counts."""
 
+from wiresift.functions.sql import exact_spread, exact_square, sd_from_sums
+
 # A count stands out when it is more than this many sample standard deviations above its baseline's mean.
 DEFAULT_DEVIATIONS = 3
 
 
 def baseline_sums(value: str, window: str) -> dict[str, str]:
     """Window columns with the exact count, sum and sum of squares of the whole numbers in a baseline."""
-    exact = f"CAST({value} AS DECIMAL(19, 0))"
     return {
         "baseline_n": f"count({value}) OVER ({window})",
-        "baseline_sum": f"sum({exact}) OVER ({window})",
-        "baseline_squares": f"sum({exact} * {exact}) OVER ({window})",
+        "baseline_sum": f"sum({value}) OVER ({window})",
+        "baseline_squares": f"sum({exact_square(value)}) OVER ({window})",
     }
 
 
@@ -20,12 +21,11 @@ def baseline_verdict(value: str, deviations: int = DEFAULT_DEVIATIONS) -> dict[s
     The test is squared and multiplied out, so it is decided in integers and a value on the limit never flags.
     Doubles take over only beyond 38 digits.
     """
-    n = "CAST(baseline_n AS DECIMAL(12, 0))"
-    spread = f"({n} * baseline_squares - baseline_sum * baseline_sum)"
-    excess = f"({n} * {value} - baseline_sum)"
-    mean = "try_divide(double(baseline_sum), baseline_n)"
-    sd = f"sqrt(try_divide(double({spread}), baseline_n * (baseline_n - 1)))"
-    exactly = f"try_multiply(try_multiply({excess}, {excess}), {n} - 1) > try_multiply({spread}, {deviations**2} * {n})"
+    sums = ("baseline_n", "baseline_sum", "baseline_squares")
+    mean, sd = "try_divide(baseline_sum, baseline_n)", sd_from_sums(*sums)
+    excess = f"(CAST(baseline_n AS DECIMAL(12, 0)) * {value} - baseline_sum)"
+    allowed = f"try_multiply({exact_spread(*sums)}, {deviations**2} * baseline_n)"
+    exactly = f"try_multiply(try_multiply({excess}, {excess}), baseline_n - 1) > {allowed}"
     return {
         "baseline_mean": mean,
         "baseline_sd": sd,

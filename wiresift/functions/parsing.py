@@ -1,9 +1,11 @@
 """Numbers from exported text. Text that is no number, or too large for its type, gives null and never an error."""
 
+from wiresift.functions.network import ACK, FIN, PSH, RST, SYN
 from wiresift.functions.sql import finite
 
 _DECIMAL = r"r'^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z'"
 _HEX = r"r'^ *(?:0[xX])?0*([0-9a-fA-F]{1,8}) *\z'"
+_COMMON_FLAG_MASKS = (ACK, PSH | ACK, SYN, SYN | ACK, FIN | ACK, RST | ACK)
 
 
 def _digits_and_point(text: str, shift: int) -> tuple[str, str]:
@@ -44,6 +46,12 @@ def parse_hex(text: str) -> str:
     return f"try_cast(conv(regexp_extract({text}, {_HEX}), 16, 10) AS INT)"
 
 
+def parse_tcp_flags(text: str) -> str:
+    """`parse_hex`, with a short cut past the pattern for the masks that nearly all segments carry."""
+    known = " ".join(f"WHEN '{mask:#06x}' THEN {mask}" for mask in _COMMON_FLAG_MASKS)
+    return f"CASE {text} {known} ELSE {parse_hex(text)} END"
+
+
 def parse_port(text: str) -> str:
     """A port in decimal, or in hexadecimal after `0x`, which is how flow exporters print ICMP codes."""
     return f"if({text} RLIKE '^ *0[xX]', {parse_hex(text)}, {parse_integer(text)})"

@@ -8,14 +8,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def number(value: float) -> str:
+def number(value: float | None) -> str:
     """A literal that keeps every bit of an integer or a float."""
+    if value is None:
+        return "NULL"
     return f"({value})" if isinstance(value, int) else f"double('{float(value)!r}')"
 
 
-def finite(value: str) -> str:
-    """The value, or null for NaN and the infinities. Spark sorts NaN above infinity, so one test covers all."""
-    return f"if(abs({value}) < double('inf'), {value}, NULL)"
+def finite(value: str, otherwise: str = "NULL") -> str:
+    """The value, unless it is null, NaN or infinite. Spark sorts NaN above infinity, so one test covers all."""
+    return f"if(abs(double({value})) < double('inf'), {value}, {otherwise})"
 
 
 def floor_div(value: str, divisor: int) -> str:
@@ -33,9 +35,22 @@ def total(value: str) -> str:
     return f"coalesce(sum({value}), 0)"
 
 
-def sample_sd(value: str) -> str:
-    """Aggregate: the sample standard deviation, exactly 0 for equal values however they are partitioned."""
-    return f"stddev_samp({value}) * int(min({value}) < max({value}))"
+def exact_square(value: str) -> str:
+    """The square of a whole number as a decimal, whose sums neither round nor depend on their order."""
+    return f"CAST({value} AS DECIMAL(19, 0)) * CAST({value} AS DECIMAL(19, 0))"
+
+
+def exact_spread(count: str, summed: str, squares: str) -> str:
+    """n (n - 1) times the sample variance, from the exact sums of whole numbers; null beyond 38 digits."""
+    wide_sum = f"CAST({summed} AS DECIMAL(38, 0))"
+    return f"(try_multiply({count}, {squares}) - try_multiply({wide_sum}, {wide_sum}))"
+
+
+def sd_from_sums(count: str, summed: str, squares: str) -> str:
+    """The sample standard deviation: null for fewer than two numbers, and exactly 0 for equal ones."""
+    rounded = f"greatest({count} * double({squares}) - pow({summed}, 2), 0)"
+    spread = f"coalesce(double({exact_spread(count, summed, squares)}), {rounded})"
+    return f"if({count} > 1, sqrt({spread} / {count} / ({count} - 1)), NULL)"
 
 
 def seconds(microseconds: str) -> str:

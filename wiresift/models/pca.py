@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wiresift.frames import local_frame
-from wiresift.functions.sql import quoted
 from wiresift.models.matrices import per_row, sum_over_rows
+from wiresift.operators.statistics import ColumnStatistics
 
 COMPONENTS_SCHEMA = "component_no int, column_name string, loading double, eigenvalue double, explained_share double"
 # Weights this close in magnitude count as tied when a component's sign is chosen.
@@ -27,13 +27,13 @@ class PrincipalComponents:
     eigenvalues: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str], k: int = 5) -> PrincipalComponents:
-        """Two passes: the means, then the centred cross products. Only their square matrix leaves the tasks."""
-        features = tuple(sorted(features))
-        n_rows, *means = rows.selectExpr("count(1)", *(f"avg({quoted(name)})" for name in features)).first()
-        if n_rows < 2 or not features:
+    def fit(cls, rows: DataFrame, statistics: Mapping[str, ColumnStatistics], k: int = 5) -> PrincipalComponents:
+        """Fit on the complete columns that `statistics` describes. Only their centred cross products leave the tasks."""
+        features = tuple(sorted(statistics))
+        n_rows = min((each.n_values for each in statistics.values()), default=0)
+        if n_rows < 2:
             return cls((), np.zeros(0), np.ones(0), np.zeros((0, 0)), np.zeros(0))
-        mean = np.array(means)
+        mean = np.array([statistics[name].mean for name in features])
 
         def cross_products(points: np.ndarray) -> np.ndarray:
             centred = points - mean

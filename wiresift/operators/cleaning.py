@@ -8,28 +8,40 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
-from wiresift.frames import derive, local_frame, named, null_non_finite, numeric_columns
-from wiresift.functions.sql import number, quoted
-from wiresift.operators.flows import REJECTION_REASON, REJECTION_REASONS, require_connection_columns, valid_flows
+from wiresift.frames import derive, local_frame, null_non_finite, numeric_columns
+from wiresift.functions.sql import finite, number, quoted
+from wiresift.operators.flows import REJECTION_REASONS, require_connection_columns, valid_flows
 from wiresift.operators.quantiles import exact_quantiles
+from wiresift.operators.statistics import ColumnStatistics, describe, describe_parts
 
 _LARGEST_EXACT_DOUBLE = 2**53
+_VALID = 0
+_VERDICT = "CASE {} ELSE {} END".format(
+    " ".join(f"WHEN {condition} THEN {no}" for no, condition in enumerate(REJECTION_REASONS.values(), start=1)), _VALID
+)
 
 
 @dataclass(frozen=True)
 class ColumnProfile:
-    """A numeric column over the valid rows, before any filling."""
+    """A numeric column over the valid rows: its statistics before cleaning, and what cleaning does to it."""
 
     name: str
-    n_values: int
-    n_missing: int
-    fill_value: float | None
-    dropped: bool
+    before: ColumnStatistics
+    fill_value: float | None = None
+    dropped: bool = False
+
+    @property
+    def n_filled(self) -> int:
+        return 0 if self.fill_value is None else self.before.n_missing
+
+    @property
+    def after(self) -> ColumnStatistics:
+        return self.before.filled_with(self.fill_value) if self.n_filled else self.before
 
 
 @dataclass(frozen=True)
 class Cleaner:
-    """What `fit_cleaner` learned about a table. Applying it is a filter and a projection."""
+    """What `fit_cleaner` learned about a table. Applying it to that table is a filter and a projection."""
 
     n_valid: int
     n_rejected: dict[str, int]
@@ -44,21 +56,23 @@ class Cleaner:
         return sorted(column.name for column in self.columns if column.dropped)
 
     @property
-    def filled_columns(self) -> list[ColumnProfile]:
-        return [column for column in self.columns if column.n_missing and column.fill_value is not None]
+    def cleaned_statistics(self) -> dict[str, ColumnStatistics]:
+        """The numeric columns of the cleaned table, so that a scaler needs no pass of its own."""
+        return {column.name: column.after for column in self.columns if not column.dropped}
 
     def transform(self, flows: DataFrame) -> DataFrame:
         types = dict(flows.dtypes)
         fills = {
-            column.name: f"coalesce({quoted(column.name)}, CAST({number(column.fill_value)} AS {types[column.name]}))"
-            for column in self.filled_columns
+            column.name: finite(quoted(column.name), f"CAST({number(column.fill_value)} AS {types[column.name]})")
+            for column in self.columns
+            if column.before.n_missing
         }
-        return derive(valid_flows(null_non_finite(flows)), fills).drop(*self.dropped_columns)
+        return derive(_valid_rows(flows), fills).drop(*self.dropped_columns)
 
     def audit(self, spark: SparkSession) -> DataFrame:
         """One row: rows before and after, each removed row under its first reason, cells filled, columns dropped."""
         reasons = ", ".join(f"n_{reason} bigint" for reason in self.n_rejected)
-        n_filled = sum(column.n_missing for column in self.filled_columns)
+        n_filled = sum(column.n_filled for column in self.columns)
         return local_frame(
             spark,
             [(self.n_rows, *self.n_rejected.values(), self.n_valid, n_filled, self.dropped_columns)],
@@ -67,11 +81,10 @@ class Cleaner:
 
     def profile(self, spark: SparkSession) -> DataFrame:
         """One row per numeric column."""
-        rows = [
-            (each.name, each.n_values, each.n_missing, None if each.fill_value is None else float(each.fill_value))
-            + (each.dropped,)
-            for each in self.columns
-        ]
+        rows = []
+        for column in self.columns:
+            fill_value = None if column.fill_value is None else float(column.fill_value)
+            rows.append((column.name, column.before.n_values, column.before.n_missing, fill_value, column.dropped))
         schema = "column_name string, n_values bigint, n_missing bigint, fill_value double, dropped boolean"
         return local_frame(spark, rows, schema)
 
@@ -85,43 +98,34 @@ def fit_cleaner(
     Medians are taken only where something is missing, unless `all_medians` asks for them everywhere.
     """
     require_connection_columns(flows)
-    flows = null_non_finite(flows)
     names = numeric_columns(flows)
-    statistics = {
-        f"column_{index}": f"struct(count({column}) AS n, min({column}) AS low, max({column}) AS high)"
-        for index, column in enumerate(map(quoted, names))
-    }
-    grouped = flows.groupBy(*named({"reason": REJECTION_REASON})).agg(*named({"n_rows": "count(1)", **statistics}))
-    by_reason = {row["reason"]: row for row in grouped.collect()}
-    n_rejected = {reason: by_reason[reason]["n_rows"] if reason in by_reason else 0 for reason in REJECTION_REASONS}
-    if None not in by_reason:
-        return Cleaner(0, n_rejected, tuple(ColumnProfile(name, 0, 0, None, False) for name in names))
-
-    n_valid = by_reason[None]["n_rows"]
-    seen = {name: by_reason[None][alias] for name, alias in zip(names, statistics)}
-    to_fill = {
-        name: (each.low, each.high)
-        for name, each in seen.items()
-        if each.n and (all_medians or each.n < n_valid) and name not in never_fill
-    }
-    medians = _medians(valid_flows(flows), to_fill)
+    parts = describe_parts(null_non_finite(flows, ["flow_start", "duration"]), names, _VERDICT)
+    sizes = {no: part[names[0]].n_values + part[names[0]].n_missing for no, part in parts.items()}
+    n_rejected = {reason: sizes.get(no, 0) for no, reason in enumerate(REJECTION_REASONS, start=1)}
+    seen = parts.get(_VALID) or dict.fromkeys(names, ColumnStatistics())
+
+    valid = _valid_rows(flows)
+    whole = [name for name in names if isinstance(flows.schema[name].dataType, IntegralType) and seen[name].n_values]
+    huge = [name for name in whole if max(-seen[name].low, seen[name].high) >= _LARGEST_EXACT_DOUBLE]
+    seen |= describe(valid, huge, "BIGINT")
+
+    filled = [name for name, each in seen.items() if (all_medians or each.n_missing) and name not in never_fill]
+    varying = [name for name in filled if seen[name].low != seen[name].high]
+    medians = {name: Fraction(seen[name].low) for name in filled if seen[name].is_constant}
+    medians |= exact_quantiles(valid, [name for name in varying if name in huge], Fraction(1, 2), "BIGINT")
+    medians |= exact_quantiles(valid, [name for name in varying if name not in huge], Fraction(1, 2))
+    fill_values = {name: math.trunc(median) if name in whole else float(median) for name, median in medians.items()}
+
     profiles = []
-    for name, each in seen.items():
-        n_after_filling = n_valid if name in medians else each.n
-        dropped = n_after_filling >= 2 and each.low == each.high and name not in never_drop
-        profiles.append(ColumnProfile(name, each.n, n_valid - each.n, medians.get(name), dropped))
-    return Cleaner(n_valid, n_rejected, tuple(profiles))
+    for name, before in seen.items():
+        after = ColumnProfile(name, before, fill_values.get(name)).after
+        dropped = after.is_constant and after.n_values >= 2 and name not in never_drop
+        profiles.append(ColumnProfile(name, before, fill_values.get(name), dropped))
+    return Cleaner(sizes.get(_VALID, 0), n_rejected, tuple(profiles))
 
 
-def _medians(flows: DataFrame, extremes: dict[str, tuple[float, float]]) -> dict[str, float]:
-    """The medians of the columns whose lowest and highest values are given."""
-    whole = {name for name in extremes if isinstance(flows.schema[name].dataType, IntegralType)}
-    medians = {name: Fraction(low) for name, (low, high) in extremes.items() if low == high}
-    varying = [name for name in extremes if name not in medians]
-    huge = [name for name in varying if name in whole and max(map(abs, extremes[name])) > _LARGEST_EXACT_DOUBLE]
-    medians |= exact_quantiles(flows, huge, Fraction(1, 2), "BIGINT")
-    medians |= exact_quantiles(flows, [name for name in varying if name not in huge], Fraction(1, 2))
-    return {name: math.trunc(median) if name in whole else float(median) for name, median in medians.items()}
+def _valid_rows(flows: DataFrame) -> DataFrame:
+    return valid_flows(null_non_finite(flows, ["flow_start", "duration"]))
 
 
 def clean(flows: DataFrame) -> DataFrame:
@@ -131,4 +135,4 @@ def clean(flows: DataFrame) -> DataFrame:
 
 def fill_with_zero(frame: DataFrame) -> DataFrame:
     """Replace every missing or non-finite number with 0."""
-    return derive(null_non_finite(frame), {name: f"coalesce({quoted(name)}, 0)" for name in numeric_columns(frame)})
+    return derive(frame, {name: finite(quoted(name), "0") for name in numeric_columns(frame)})

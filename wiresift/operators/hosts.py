@@ -6,6 +6,7 @@ from wiresift.frames import derive, join_null_safe, named
 from wiresift.functions.baselines import DEFAULT_DEVIATIONS, baseline_sums, baseline_verdict
 from wiresift.functions.sql import seconds, total, window_number
 from wiresift.operators.flows import valid_flows
+from wiresift.operators.lookups import attach_group_values
 from wiresift.operators.packets import packet_order
 from wiresift.operators.slices import SlicedGroups
 from wiresift.operators.traffic import with_minute
@@ -47,12 +48,11 @@ def add_window_behaviour(
 ) -> DataFrame:
     """Every packet with its `window_no` and the `window_behaviour` of its source in that window.
 
-    `measured_on` may give the same packets in a form that is cheaper to read. Adaptive execution broadcasts the
-    statistics if they turn out small, and otherwise splits the join partition of a flooding source.
+    `measured_on` may give the same packets in a form that is cheaper to read.
     """
     behaviour = window_behaviour(packets if measured_on is None else measured_on, window_seconds)
     windowed = derive(packets, {"window_no": window_number("ts_us", window_seconds)})
-    return join_null_safe(windowed, behaviour, ["ip_src", "window_no"], "left")
+    return attach_group_values(windowed, behaviour, ["ip_src", "window_no"], "conn_count")
 
 
 def add_source_timing(packets: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import StringType
 from wiresift.errors import require_columns
 from wiresift.frames import derive, named, null_non_finite
 from wiresift.functions.network import TCP, flow_key
-from wiresift.functions.parsing import parse_hex
+from wiresift.functions.parsing import parse_tcp_flags
 
 FLOW_KEY_COLUMNS = ("ip_src", "ip_dst", "src_port", "dst_port", "ip_proto")
 
@@ -56,7 +56,7 @@ def standardize_packets(decoded: DataFrame) -> DataFrame:
     require_columns(present, FLOW_KEY_COLUMNS, "The flow key")
     added = {name: f"CAST(NULL AS {sql_type})" for name, sql_type in OPTIONAL_FIELDS.items() if name not in present}
     if "tcp_flags" in present and isinstance(packets.schema["tcp_flags"].dataType, StringType):
-        added["tcp_flags"] = parse_hex("tcp_flags")
+        added["tcp_flags"] = parse_tcp_flags("tcp_flags")
     if "tcp_dstport" not in present:
         added["tcp_dstport"] = f"if(ip_proto = {TCP}, dst_port, NULL)"
     return derive(packets, {**added, "flow_id": flow_key(*FLOW_KEY_COLUMNS)})

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.frames import local_frame, named
-from wiresift.functions.sql import quoted
+from wiresift.operators.statistics import cells
 
 # Traffic measures span many orders of magnitude, so the first histogram is logarithmic. 1100 octaves lie below 1.
 _FIRST_BUCKET = "if(value = 0, 0, bigint(signum(value)) * floor((log2(abs(double(value))) + 1100) * 64))"
@@ -46,12 +46,12 @@ class _OpenRange:
 
 
 def values_at_ranks(values: DataFrame, ranks: Callable[[int], Iterable[int]]) -> dict[int, RankedValues]:
-    """Order statistics of `value` (finite doubles or longs) per `group` (a few small integers).
+    """Order statistics of `value` (doubles or longs) per `group` (a few small integers).
 
-    `ranks` says which are wanted for a given number of values. Nulls are skipped, and a group without values is
-    left out. The frame is read several times and must give the same rows each time.
+    `ranks` says which are wanted for a given number of values. Null and non-finite values are skipped, and a group
+    without values is left out. The frame is read several times and must give the same rows each time.
     """
-    values = values.where("value IS NOT NULL")
+    values = values.where("abs(double(value)) < double('inf')")
     found: dict[int, RankedValues] = {}
     open_ranges: list[_OpenRange] = []
     for group, buckets in _histogram(values, "group", _FIRST_BUCKET):
@@ -76,8 +76,7 @@ def exact_quantiles(
     def position(count: int) -> Fraction:
         return 1 + (count - 1) * share
 
-    cells = ", ".join(f"CAST({quoted(name)} AS {sql_type})" for name in columns)
-    values = frame.selectExpr(f"posexplode(array({cells})) AS (group, value)")
+    values = frame.selectExpr(cells(columns, sql_type)).withColumnRenamed("column_no", "group")
     quantiles = {}
     for index, ranked in values_at_ranks(values, lambda n: (math.floor(position(n)), math.ceil(position(n)))).items():
         at = position(ranked.count)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wiresift.errors import InputError
 from wiresift.frames import collect_bounded, derive, local_frame, named, null_non_finite, numeric_columns
 from wiresift.functions.sql import number, quoted
+from wiresift.operators.statistics import ColumnStatistics, describe
 
 MIN_MAX, Z_SCORE = "min-max", "z-score"
 METHODS = (MIN_MAX, Z_SCORE)
@@ -91,7 +92,11 @@ class Scaler:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Scale a table or a stream. Nothing is clipped, filled or dropped; non-finite numbers become null."""
-        return derive(null_non_finite(frame), {entry.column_name: entry.sql for entry in self.applicable(frame)})
+        return self.transform_finite(null_non_finite(frame))
+
+    def transform_finite(self, frame: DataFrame) -> DataFrame:
+        """Scale rows that are known to hold no NaN or infinity, such as cleaned ones."""
+        return derive(frame, {entry.column_name: entry.sql for entry in self.applicable(frame)})
 
 
 def scaled_schema(schema: str) -> str:
@@ -105,33 +110,26 @@ def check_method(method: str) -> None:
         raise InputError(f"Unknown scaling method {method!r}; use one of: {', '.join(METHODS)}.")
 
 
-def fit_scalers(frame: DataFrame, methods: Sequence[str], exclude: Collection[str] = NOT_FEATURES) -> list[Scaler]:
-    """Fit one scaler per method on the numeric columns outside `exclude`, all in a single pass."""
-    for method in methods:
-        check_method(method)
-    names = [name for name in numeric_columns(frame) if name not in exclude]
-    functions = ("min", "max", "avg", "stddev_samp") if Z_SCORE in methods else ("min", "max")
-    statistics = [", ".join(f"double({function}({quoted(name)}))" for function in functions) for name in names]
-    fitted = null_non_finite(frame).selectExpr(*(f"array({each})" for each in statistics)).first() if names else ()
-    return [
-        Scaler(tuple(_fit_column(method, name, *values) for name, values in zip(names, fitted))) for method in methods
-    ]
+def fit_scaler(frame: DataFrame, method: str = MIN_MAX, exclude: Collection[str] = NOT_FEATURES) -> Scaler:
+    """Fit a scaler on the numeric columns outside `exclude`, in a single pass."""
+    check_method(method)
+    features = [name for name in numeric_columns(frame) if name not in exclude]
+    return scaler_from_statistics(describe(frame, features), method, exclude)
 
 
-def fit_scaler(frame: DataFrame, method: str = MIN_MAX, exclude: Collection[str] = NOT_FEATURES) -> Scaler:
-    return fit_scalers(frame, [method], exclude)[0]
+def scaler_from_statistics(
+    statistics: Mapping[str, ColumnStatistics], method: str = MIN_MAX, exclude: Collection[str] = NOT_FEATURES
+) -> Scaler:
+    check_method(method)
+    return Scaler(tuple(_fit_column(method, name, each) for name, each in statistics.items() if name not in exclude))
 
 
-def _fit_column(
-    method: str, name: str, low: float | None, high: float | None, mean: float | None = None, sd: float | None = None
-) -> ColumnScale:
-    if low is None:
+def _fit_column(method: str, name: str, statistics: ColumnStatistics) -> ColumnScale:
+    if not statistics.n_values:
         return ColumnScale(method, name, all_na=True)
     if method == MIN_MAX:
-        return ColumnScale(method, name, min_value=low, max_value=high)
-    if low == high:
-        return ColumnScale(method, name, mean_value=low, sd_value=0.0)
-    return ColumnScale(method, name, mean_value=mean, sd_value=sd)
+        return ColumnScale(method, name, min_value=float(statistics.low), max_value=float(statistics.high))
+    return ColumnScale(method, name, mean_value=statistics.mean, sd_value=statistics.sample_sd)
 
 
 def load_named_scalers(table: DataFrame) -> dict[str, Scaler]:

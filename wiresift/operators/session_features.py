@@ -5,10 +5,16 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 from wiresift.errors import InputError
-from wiresift.frames import derive, named
+from wiresift.frames import derive
 from wiresift.functions import attacks, network
-from wiresift.functions.sql import sample_sd, seconds, total
-from wiresift.operators.sessions import DEFAULT_TIMEOUT, SESSION_ID, cut_sessions
+from wiresift.functions.sql import exact_square, sd_from_sums, seconds, total
+from wiresift.operators import spans
+from wiresift.operators.packets import packet_order
+from wiresift.operators.slices import SLICE, SlicedGroups
+from wiresift.operators.spans import DEFAULT_TIMEOUT, Measure
+
+# Whether a session's inter-arrival times include the idle gap before it ("flow") or not ("session").
+IatScope = Literal["flow", "session"]
 
 # The columns of the session table, in the order in which datasets are delivered.
 SESSION_SCHEMA = """
@@ -24,8 +30,6 @@ SESSION_SCHEMA = """
 """
 SESSION_COLUMNS = tuple(field.split()[0] for field in SESSION_SCHEMA.split(","))
 
-_FIRST_PACKET = "struct(ip_src AS src_ip, ip_dst AS dst_ip, src_port, dst_port, ip_proto AS proto, source_file)"
-
 _FLAG_COLUMNS = {
     "has_syn": network.SYN,
     "has_fin": network.FIN,
@@ -35,30 +39,33 @@ _FLAG_COLUMNS = {
 }
 _FLAGS_SEEN = f"bit_count(coalesce(tcp_flags_agg, 0) & {sum(_FLAG_COLUMNS.values())})"
 
-_AGGREGATES = {
-    "first_packet": f"any_value(if(opens_session, {_FIRST_PACKET}, NULL), true)",
-    "start_us": "min(ts_us)",
-    "end_us": "max(ts_us)",
-    "pkt_count": "count(1)",
-    "byte_count": total("frame_len"),
-    "mean_pkt_len": "avg(frame_len)",
-    "min_pkt_len": "double(min(frame_len))",
-    "max_pkt_len": "double(max(frame_len))",
-    "std_pkt_len": sample_sd("frame_len"),
-    "mean_ttl": "avg(ip_ttl)",
-    "min_ttl": "double(min(ip_ttl))",
-    "mean_win_size": "avg(tcp_window_size_value)",
-    "mean_ack_rtt": "avg(tcp_analysis_ack_rtt)",
-    "tcp_flags_agg": "bit_or(tcp_flags)",
-    "icmp_type_mode": "mode(icmp_type, true)",
-    "n_gaps": "count(gap_us)",
-    "mean_iat": seconds("avg(gap_us)"),
-    "std_iat": seconds(sample_sd("gap_us")),
-    "min_iat": seconds("min(gap_us)"),
-    "max_iat": seconds("max(gap_us)"),
-    "has_dns": "max(has_dns)",
-    "has_http": "max(has_http)",
-    "has_mqtt": "max(has_mqtt)",
+_MEASURES = {
+    **spans.VOLUME_AND_FLAGS,
+    "n_lengths": Measure("bigint(frame_len IS NOT NULL)", "sum"),
+    "length_squares": Measure("CAST(bigint(frame_len) * frame_len AS DECIMAL(28, 0))", "sum"),
+    "min_pkt_len": Measure("double(frame_len)", "min"),
+    "max_pkt_len": Measure("double(frame_len)", "max"),
+    "n_ttls": Measure("bigint(ip_ttl IS NOT NULL)", "sum"),
+    "ttl_sum": Measure("bigint(ip_ttl)", "sum"),
+    "min_ttl": Measure("double(ip_ttl)", "min"),
+    "n_windows": Measure("bigint(tcp_window_size_value IS NOT NULL)", "sum"),
+    "window_sum": Measure("bigint(tcp_window_size_value)", "sum"),
+    "n_round_trips": Measure("bigint(tcp_analysis_ack_rtt IS NOT NULL)", "sum"),
+    "round_trip_sum": Measure("tcp_analysis_ack_rtt", "sum"),
+    **{name: Measure(name, "max") for name in ("has_dns", "has_http", "has_mqtt")},
+}
+_GAP_MEASURES = {
+    "n_gaps": Measure("bigint(gap_us IS NOT NULL)", "sum"),
+    "gap_sum": Measure("coalesce(gap_us, 0)", "sum"),
+    "gap_squares": Measure(exact_square("coalesce(gap_us, 0)"), "sum"),
+    "min_gap": Measure("gap_us", "min"),
+    "max_gap": Measure("gap_us", "max"),
+}
+# Only the presence of application fields matters, so their text stays out of every shuffle.
+_APPLICATIONS_SEEN = {
+    "has_dns": "int(dns_qry_name IS NOT NULL)",
+    "has_http": "int(http_request_method IS NOT NULL)",
+    "has_mqtt": "int(mqtt_msgtype IS NOT NULL)",
 }
 
 _DURATION = seconds("end_us - start_us")
@@ -73,7 +80,7 @@ INDICATORS = {
 }
 
 _DERIVED = {
-    "session_id": SESSION_ID,
+    "session_id": spans.SESSION_ID,
     "flow_start": seconds("start_us"),
     "flow_end": seconds("end_us"),
     "duration": _DURATION,
@@ -83,7 +90,11 @@ _DERIVED = {
     "byte_rate": _BYTE_RATE,
     "byte_per_sec_log": f"log1p({_BYTE_RATE})",
     "pkt_per_byte": "pkt_count / greatest(byte_count, 1)",
-    "iat_cv": attacks.per_second("std_iat", "mean_iat"),
+    "mean_pkt_len": "try_divide(byte_count, n_lengths)",
+    "std_pkt_len": sd_from_sums("n_lengths", "byte_count", "length_squares"),
+    "mean_ttl": "try_divide(ttl_sum, n_ttls)",
+    "mean_win_size": "try_divide(window_sum, n_windows)",
+    "mean_ack_rtt": "try_divide(round_trip_sum, n_round_trips)",
     **{name: f"int({network.has_flag('tcp_flags_agg', flag)})" for name, flag in _FLAG_COLUMNS.items()},
     "is_bidirectional": (
         f"int({network.has_flag('tcp_flags_agg', network.SYN)} AND {network.has_flag('tcp_flags_agg', network.ACK)})"
@@ -96,29 +107,70 @@ _DERIVED = {
     "is_iot_proto": f"int({network.is_iot_port('dst_port')})",
     **INDICATORS,
 }
+_INTER_ARRIVAL = {
+    "mean_iat": seconds("try_divide(gap_sum, n_gaps)"),
+    "std_iat": seconds(sd_from_sums("n_gaps", "gap_sum", "gap_squares")),
+    "min_iat": seconds("min_gap"),
+    "max_iat": seconds("max_gap"),
+}
 
 
 def measure_sessions(
-    packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, iat_scope: Literal["flow", "session"] = "flow"
+    packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, iat_scope: IatScope | None = None, untimed: bool = True
 ) -> DataFrame:
-    """One row per session of standard packets: `SESSION_COLUMNS`, exact `start_us` and `end_us`, and `n_gaps`.
+    """One row per session of standard packets, with `SESSION_COLUMNS` and the exact `start_us` and `end_us`.
 
-    Endpoints and `source_file` are those of the session's first packet. With `iat_scope="flow"` the inter-arrival
-    statistics include the idle gap before a session; `"session"` leaves it out. Select the columns you need:
-    Spark then neither reads nor aggregates the rest.
+    Endpoints and `source_file` are those of the session's first packet. Only the inter-arrival columns and `n_gaps`
+    need the packets shuffled and sorted, so they are left out unless `iat_scope` is given. Without `untimed`, so are
+    the one-packet sessions that have no time. Select the columns you need: Spark then skips the work for the rest.
     """
-    if iat_scope not in ("flow", "session"):
+    if iat_scope not in ("flow", "session", None):
         raise InputError(f"Unknown inter-arrival scope {iat_scope!r}; use 'flow' or 'session'.")
-    # Only the presence of application fields matters, so their text stays out of the shuffle.
-    presence = {"has_dns": "dns_qry_name", "has_http": "http_request_method", "has_mqtt": "mqtt_msgtype"}
-    slim = derive(packets, {name: f"int({field} IS NOT NULL)" for name, field in presence.items()})
-    sessions = cut_sessions(slim, timeout)
-    if iat_scope == "session":
-        sessions = sessions.derive({"gap_us": "if(opens_session, NULL, gap_us)"})
-    totals = sessions.rows.groupBy(*sessions.group_columns, "session_no").agg(*named(_AGGREGATES))
-    return derive(totals.selectExpr("*", "first_packet.*"), _DERIVED).selectExpr(
-        *SESSION_COLUMNS, "start_us", "end_us", "n_gaps"
-    )
+    packets = derive(packets, _APPLICATIONS_SEEN)
+    measures = _MEASURES | _GAP_MEASURES if iat_scope else _MEASURES
+    if iat_scope:
+        chained = _chain_with_gaps(packets, timeout, iat_scope)
+    else:
+        chained = spans.chain_spans(spans.packet_spans(packets, measures, timeout, ["icmp_type"]), timeout)
+    sessions = _merge_with_icmp_mode(chained, measures)
+    if untimed:
+        lone = derive(packets.where("ts_us IS NULL"), {"gap_us": "bigint(NULL)", "icmp_type_mode": "icmp_type"})
+        sessions = sessions.unionByName(spans.number_sessions(spans.single_packet_spans(lone, measures, ["icmp_type_mode"])))
+    sessions = derive(sessions, _DERIVED)
+    if iat_scope:
+        sessions = derive(derive(sessions, _INTER_ARRIVAL), {"iat_cv": attacks.per_second("std_iat", "mean_iat")})
+    present = set(sessions.columns)
+    return sessions.selectExpr(*(name for name in (*SESSION_COLUMNS, "start_us", "end_us", "n_gaps") if name in present))
+
+
+def valid_sessions(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """`measure_sessions` for the sessions that have a time and both addresses."""
+    return measure_sessions(packets, timeout, untimed=False).where("src_ip IS NOT NULL AND dst_ip IS NOT NULL")
+
+
+def _chain_with_gaps(packets: DataFrame, timeout: float, iat_scope: IatScope) -> DataFrame:
+    """Chained spans with `_GAP_MEASURES`. Each slice of a flow measures its own gaps; those between come from spans."""
+
+    def counted(gap_us: str) -> dict[str, str]:
+        return {"gap_us": gap_us if iat_scope == "flow" else f"if({spans.starts_session(gap_us, timeout)}, NULL, {gap_us})"}
+
+    flows = SlicedGroups.of(packets, ["flow_id"], packet_order(packets))
+    gaps = flows.derive(counted(f"ts_us - lag(ts_us) OVER ({flows.window})")).rows
+    summed = spans.packet_spans(gaps, _MEASURES | _GAP_MEASURES, timeout, [*flows.partition_columns, "icmp_type"])
+    if flows.heavy_rows is None:
+        return spans.chain_spans(summed, timeout)
+    opens_slice = f"{SLICE} != lag({SLICE}) OVER ({spans.span_window(summed, SLICE)})"
+    bridged = derive(spans.chain_spans(summed, timeout, [SLICE]), counted(f"if({opens_slice}, lead_gap_us, NULL)"))
+    of_two = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
+    return derive(bridged, {name: of_two[each.combine].format(name, each.of_packet) for name, each in _GAP_MEASURES.items()})
+
+
+def _merge_with_icmp_mode(chained: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    """Merge spans of one ICMP type each. The type with the most packets is the mode; on ties, the lowest."""
+    of_type = f"sum(pkt_count) OVER (PARTITION BY {', '.join(spans.FLOW)}, session_no, icmp_type)"
+    votes = f"if(icmp_type IS NULL, NULL, CAST(packets_of_type AS DECIMAL(20, 0)) * {2**32} - icmp_type)"
+    aggregates = {**spans.combined(measures), "icmp_type_mode": f"max_by(icmp_type, {votes})"}
+    return spans.merge_chains(derive(chained, {"packets_of_type": of_type}), aggregates)
 
 
 def label_sessions(sessions: DataFrame) -> DataFrame:
@@ -139,7 +191,7 @@ def pool_flag_entropy(sessions: DataFrame) -> DataFrame:
 def session_table(
     packets: DataFrame,
     timeout: float = DEFAULT_TIMEOUT,
-    iat_scope: Literal["flow", "session"] = "flow",
+    iat_scope: IatScope = "flow",
     labelled: bool = True,
 ) -> DataFrame:
     """The session table as datasets hold it, before cleaning and scaling: 50 columns, or 52 with labels."""

@@ -1,70 +1,56 @@
-"""Cut flows into sessions at idle gaps, and tell the two directions of a session apart."""
+"""Which session each packet belongs to, the two directions of a session, and the effect of the timeout."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from wiresift.errors import InputError
 from wiresift.frames import derive, local_frame, named
-from wiresift.functions.sql import MICROS_PER_SECOND, floor_div, seconds
+from wiresift.functions.sql import seconds
+from wiresift.operators.lookups import attach_group_values
 from wiresift.operators.packets import USABLE_PACKET, packet_order
 from wiresift.operators.slices import SLICE, SlicedGroups
-
-# Seconds of silence after which a flow's next packet starts a new session.
-DEFAULT_TIMEOUT = 120
-
-SESSION_ID = "concat(flow_id, '_', session_no)"
-
-_DIRECTION_TOTALS = {
-    "packets_fwd": "count_if(forward)",
-    "packets_bwd": "count_if(NOT forward)",
-    "bytes_fwd": "sum(if(forward, coalesce(frame_len, 0), 0))",
-    "bytes_bwd": "sum(if(forward, 0, coalesce(frame_len, 0)))",
+from wiresift.operators.spans import (
+    DEFAULT_TIMEOUT,
+    FLOW,
+    SESSION_ID,
+    VOLUME,
+    chain_spans,
+    gapless_period,
+    merge_chains,
+    number_sessions,
+    packet_spans,
+    single_packet_spans,
+    starts_session,
+)
+
+# Each direction's share of a span with the columns `forward`, `pkt_count` and `byte_count`.
+_DIRECTION_SHARES = {
+    "packets_fwd": "if(forward, pkt_count, 0)",
+    "packets_bwd": "if(forward, 0, pkt_count)",
+    "bytes_fwd": "if(forward, byte_count, 0)",
+    "bytes_bwd": "if(forward, 0, byte_count)",
 }
-_DIRECTION_RATIOS = {
-    "bytes_ratio": "try_divide(bytes_fwd, bytes_bwd + 1)",
-    "packets_ratio": "try_divide(packets_fwd, packets_bwd + 1)",
-}
-
-
-def timeout_micros(timeout: float) -> int:
-    if not 0 <= timeout < float("inf"):
-        raise InputError(f"The session timeout must be a number of seconds from 0 up, not {timeout}.")
-    return round(timeout * MICROS_PER_SECOND)
-
-
-def gapless_period(timeout: float) -> str:
-    """A period of `ts_us` too short to hold an idle gap, so that a flow's packets in it share a session."""
-    return floor_div("ts_us", timeout_micros(timeout) + 1)
-
-
-def starts_session(gap_us: str, timeout: float) -> str:
-    """A session starts after a gap strictly above the timeout, and wherever the gap is unknown."""
-    return f"coalesce({gap_us} > {timeout_micros(timeout)}, true)"
 
 
-def cut_sessions(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> SlicedGroups:
-    """Order each flow's packets and add `flow_pos`, `gap_us`, `opens_session` and `session_no`.
+def assign_sessions(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Order each flow's packets and add `flow_pos`, `gap_us`, `session_no` and `session_id`.
 
     Gaps are measured before sessions are cut, so a later session's first packet keeps the idle gap before it.
     A packet without a time is a session of its own.
     """
     flows = SlicedGroups.of(packets, ["flow_id"], packet_order(packets))
+    in_slice, sessions_before = flows.window, "0"
     flows = flows.derive(
-        {"flow_pos": f"bigint(row_number() OVER ({flows.window}))", "gap_us": f"ts_us - lag(ts_us) OVER ({flows.window})"}
+        {"flow_pos": f"bigint(row_number() OVER ({in_slice}))", "gap_us": f"ts_us - lag(ts_us) OVER ({in_slice})"}
     )
-    sessions_before = "0"
     if flows.heavy_rows is not None:
         sessions_before = "coalesce(sessions_before, 0)"
         flows = flows.with_carry(_state_at_slice_starts(flows.heavy_rows, timeout)).derive(
             {"flow_pos": "flow_pos + coalesce(packets_before, 0)", "gap_us": "coalesce(gap_us, ts_us - previous_us)"}
         )
-    opened = f"count_if(opens_session) OVER ({flows.window} ROWS UNBOUNDED PRECEDING)"
-    return (
-        flows.derive({"opens_session": starts_session("gap_us", timeout)})
-        .derive({"session_no": f"{opened} + {sessions_before}"})
-        .drop("previous_us", "packets_before", "sessions_before")
-    )
+    opened = f"count_if({starts_session('gap_us', timeout)}) OVER ({in_slice} ROWS UNBOUNDED PRECEDING)"
+    numbered = flows.derive({"session_no": f"{opened} + {sessions_before}"}).derive({"session_id": SESSION_ID})
+    return numbered.drop("previous_us", "packets_before", "sessions_before").result()
 
 
 def _state_at_slice_starts(heavy_packets: DataFrame, timeout: float) -> DataFrame:
@@ -88,39 +74,51 @@ def _state_at_slice_starts(heavy_packets: DataFrame, timeout: float) -> DataFram
 
 
 def _periods(packets: DataFrame, timeout: float, *more_keys: str) -> DataFrame:
-    return packets.groupBy("flow_id", *more_keys, *named({"period": gapless_period(timeout)})).agg(
+    return packets.groupBy("flow_id", *more_keys, *named({"period": gapless_period("ts_us", timeout)})).agg(
         *named({"first_us": "min(ts_us)", "last_us": "max(ts_us)", "packets": "count(1)"})
     )
 
 
-def assign_sessions(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """Every packet with the columns of `cut_sessions` and its `session_id`."""
-    return cut_sessions(packets, timeout).derive({"session_id": SESSION_ID}).result()
-
-
-def _mark_direction(sessions: SlicedGroups) -> SlicedGroups:
-    """A packet is `forward` if it comes from the address and port that opened its session."""
-    sender = "struct(ip_src, src_port)"
-    with_opener = sessions.with_totals({"opener": f"max(if(opens_session, {sender}, NULL))"}, within=["session_no"])
-    return with_opener.derive({"forward": f"{sender} <=> opener"}).drop("opener")
+def _directed_spans(packets: DataFrame, timeout: float) -> DataFrame:
+    """Chained spans of one sender each; `forward` if that is the address and port that opened the session."""
+    spans = packet_spans(derive(packets, {"sender": "struct(ip_src, src_port)"}), VOLUME, timeout, apart_by=["sender"])
+    return derive(chain_spans(spans, timeout), {"forward": "src_ip <=> opener.src_ip AND src_port <=> opener.src_port"})
 
 
 def add_direction_ratios(rows: DataFrame) -> DataFrame:
     """Add `bytes_ratio` and `packets_ratio`: the forward total over the backward total plus one."""
-    return derive(rows, _DIRECTION_RATIOS)
+    return derive(rows, {f"{unit}_ratio": f"try_divide({unit}_fwd, {unit}_bwd + 1)" for unit in ("bytes", "packets")})
 
 
 def direction_totals(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
     """One row per session: packets and bytes in each direction, and their ratios."""
-    sessions = _mark_direction(cut_sessions(packets, timeout))
-    totals = sessions.rows.groupBy(*sessions.group_columns, "session_no").agg(*named(_DIRECTION_TOTALS))
-    return add_direction_ratios(totals.selectExpr(f"{SESSION_ID} AS session_id", *_DIRECTION_TOTALS))
+    sums = {name: f"sum({share})" for name, share in _DIRECTION_SHARES.items()}
+    timed = merge_chains(_directed_spans(packets, timeout), sums)
+    lone = number_sessions(single_packet_spans(packets.where("ts_us IS NULL"), VOLUME))
+    untimed = derive(derive(lone, {"forward": "true"}), _DIRECTION_SHARES)
+    columns = (f"{SESSION_ID} AS session_id", *sums)
+    return add_direction_ratios(timed.selectExpr(*columns).union(untimed.selectExpr(*columns)))
+
 
+def add_direction_totals(
+    packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, measured_on: DataFrame | None = None
+) -> DataFrame:
+    """Every packet with the `direction_totals` of its session, which it finds by its flow and period.
 
-def add_direction_totals(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """Every packet with the `direction_totals` of its session."""
-    sessions = _mark_direction(cut_sessions(packets, timeout)).with_totals(_DIRECTION_TOTALS, within=["session_no"])
-    return add_direction_ratios(sessions.result().select(*packets.columns, *_DIRECTION_TOTALS))
+    `measured_on` may give the same packets in a form that is cheaper to read.
+    """
+    session = f"PARTITION BY {', '.join(FLOW)}, session_no"
+    spans = _directed_spans(packets if measured_on is None else measured_on, timeout)
+    per_period = (
+        derive(spans, {name: f"sum({share}) OVER ({session})" for name, share in _DIRECTION_SHARES.items()})
+        .groupBy(*FLOW, *named({"_period": gapless_period("start_us", timeout)}))
+        .agg(*named({"_packets": "sum(pkt_count)"} | {name: f"max({name})" for name in _DIRECTION_SHARES}))
+        .select("flow_id", "_period", "_packets", *_DIRECTION_SHARES)
+    )
+    placed = derive(packets, {"_period": gapless_period("ts_us", timeout)})
+    attached = attach_group_values(placed, per_period, ["flow_id", "_period"], "_packets").drop("_period", "_packets")
+    alone = {"packets_fwd": "1", "packets_bwd": "0", "bytes_fwd": "coalesce(frame_len, 0)", "bytes_bwd": "0"}
+    return add_direction_ratios(derive(attached, {name: f"if(ts_us IS NULL, {alone[name]}, {name})" for name in alone}))
 
 
 def compare_timeouts(packets: DataFrame, timeouts: Sequence[int] = (30, 60, DEFAULT_TIMEOUT)) -> DataFrame:

@@ -31,7 +31,7 @@ _SAMPLES_PER_SLICE = 20
 SLICE = "_slice"
 _HEAVY = "_heavy"
 # Keys such as addresses share long prefixes; sorting on their hash first settles most comparisons in one word.
-_GROUP_HASH = "_group_hash"
+GROUP_HASH = "_group_hash"
 
 
 @dataclass(frozen=True)
@@ -53,14 +53,19 @@ class SlicedGroups:
         cuts = _sample_cut_points(rows, keys, order, min_slice_rows)
         sliced = _assign_slices(rows, keys, order, cuts) if cuts else derive(rows, {SLICE: "0", _HEAVY: "false"})
         if keys:
-            sliced = sliced.withColumn(_GROUP_HASH, F.xxhash64(*map(quoted, keys)))
+            sliced = sliced.withColumn(GROUP_HASH, F.xxhash64(*map(quoted, keys)))
         n_slices = sum(len(points) + 1 for points in cuts.values())
         return cls(sliced, keys, order, sliced.where(_HEAVY) if cuts else None, n_slices)
 
     @property
     def group_columns(self) -> list[str]:
         """Columns to group by so that an aggregate reuses the windows' shuffle where no group is heavy."""
-        return [_GROUP_HASH, *map(quoted, self.keys)] if self.keys else []
+        return [GROUP_HASH, *self.keys] if self.keys else []
+
+    @property
+    def partition_columns(self) -> list[str]:
+        """Columns to group by so that an aggregate over slices always reuses the windows' shuffle."""
+        return self.group_columns + ([_HEAVY, SLICE] if self.heavy_rows is not None or not self.keys else [])
 
     @property
     def window(self) -> str:
@@ -68,7 +73,7 @@ class SlicedGroups:
         return f"{self._partition_by()} ORDER BY {', '.join(map(quoted, self.order)) or SLICE}"
 
     def result(self) -> DataFrame:
-        return self.rows.drop(SLICE, _HEAVY, _GROUP_HASH)
+        return self.rows.drop(SLICE, _HEAVY, GROUP_HASH)
 
     def derive(self, expressions: Mapping[str, str]) -> SlicedGroups:
         return replace(self, rows=derive(self.rows, expressions))
@@ -119,8 +124,7 @@ class SlicedGroups:
         return replace(self, rows=chosen.drop("_crosses", *whole.values()))
 
     def _partition_by(self, *more: str) -> str:
-        slicing = [_HEAVY, SLICE] if self.heavy_rows is not None or not self.keys else []
-        return f"PARTITION BY {', '.join([*self.group_columns, *slicing, *map(quoted, more)])}"
+        return f"PARTITION BY {', '.join(map(quoted, [*self.partition_columns, *more]))}"
 
     def _corrected(self, name: str, per_slice: str, combine: str, correction: str) -> SlicedGroups:
         """Correct a per-slice result with `_earlier`: the `per_slice` aggregates of earlier slices, combined."""
@@ -141,8 +145,8 @@ def number_copies(rows: DataFrame, key: Sequence[str], name: str = "copy_no") ->
     return SlicedGroups.of(rows, key, ()).with_position(name).result()
 
 
-def _slice_rows(spark: SparkSession, n_rows: int, min_slice_rows: int) -> int:
-    """About a quarter of an even shuffle partition, so that slices placed by hash still balance."""
+def slice_rows(spark: SparkSession, n_rows: int, min_slice_rows: int = MIN_SLICE_ROWS) -> int:
+    """The size of a slice: about a quarter of an even shuffle partition, so that slices placed by hash still balance."""
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     automatic = min(max(n_rows // (4 * partitions), min_slice_rows), MAX_SLICE_ROWS)
     return max(int(spark.conf.get(SLICE_ROWS_SETTING, None) or automatic), n_rows // MAX_SLICES + 1)
@@ -157,11 +161,11 @@ def _sample_cut_points(
     says how to divide them.
     """
     n_rows = rows.count()
-    slice_rows = _slice_rows(rows.sparkSession, n_rows, min_slice_rows)
-    if n_rows <= 2 * slice_rows:
+    size = slice_rows(rows.sparkSession, n_rows, min_slice_rows)
+    if n_rows <= 2 * size:
         return {}
-    step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*map(quoted, keys + order)).sample(step / slice_rows, seed=0).toArrow()
+    step = min(_SAMPLES_PER_SLICE, size)
+    sample = rows.select(*map(quoted, keys + order)).sample(step / size, seed=0).toArrow()
     ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
     cuts = {}
     for key, members in groupby(zip(*ordered.to_pydict().values()), lambda row: row[: len(keys)]):

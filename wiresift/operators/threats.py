@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from wiresift.frames import conform, derive, named
 from wiresift.functions.attacks import SCAN_MAX_PACKETS
 from wiresift.functions.sql import window_number
-from wiresift.operators.flows import valid_flows
 from wiresift.operators.packets import USABLE_PACKET
-from wiresift.operators.session_features import measure_sessions
+from wiresift.operators.session_features import valid_sessions
 from wiresift.operators.traffic import VOLUME, find_spikes, with_minute
 
 # Within one minute: the ports of one host that make a scan, and the sources and packets that make a distributed flood.
@@ -52,13 +51,13 @@ def detect_ddos(
 
 
 def flag_sessions(sessions: DataFrame) -> DataFrame:
-    """The valid, unscaled sessions that break a rule, with the `reasons`."""
+    """Those of the `valid_sessions` that break a rule, with the `reasons`."""
     reasons = ", ".join(f"if({rule}, array('{reason}'), array())" for reason, rule in SESSION_RULES.items())
-    return derive(valid_flows(sessions).where(BREAKS_A_RULE), {"reasons": f"concat({reasons})"})
+    return derive(sessions.where(BREAKS_A_RULE), {"reasons": f"concat({reasons})"})
 
 
 def watch_list(sessions: DataFrame, top: int = 20) -> DataFrame:
-    """The `top` sources by their number of flagged sessions."""
+    """The `top` sources by their number of flagged `valid_sessions`."""
     counts = {
         "n_flagged": f"count_if({BREAKS_A_RULE})",
         **{f"n_{reason}": f"count_if({SESSION_RULES[reason]})" for reason in ("scan", "flood", "exfil")},
@@ -66,8 +65,7 @@ def watch_list(sessions: DataFrame, top: int = 20) -> DataFrame:
         "n_sessions": "count(1)",
     }
     return (
-        valid_flows(sessions)
-        .groupBy("src_ip")
+        sessions.groupBy("src_ip")
         .agg(*named(counts))
         .where("n_flagged > 0")
         .orderBy(F.desc("n_flagged"), "src_ip")
@@ -84,7 +82,7 @@ def collect_alerts(packets: DataFrame) -> DataFrame:
     floods = detect_ddos(packets).selectExpr("'ddos' AS threat", "window_no", "ip_dst AS dst_ip", "n_sources AS measure")
     spikes = find_spikes(packets).selectExpr("'spike' AS threat", "window_no", "byte_count AS measure")
     connections = (
-        flag_sessions(measure_sessions(packets))
+        flag_sessions(valid_sessions(packets))
         .groupBy(*named({"window_no": window_number("start_us")}), "src_ip", "dst_ip")
         .agg(*named({"threat": "'connection'", "measure": "count(1)"}))
     )

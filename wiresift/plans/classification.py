@@ -43,7 +43,7 @@ def train_category_classifier(flows: DataFrame, output_dir: str, seed: int = DEF
     """
     spark, categories = flows.sparkSession, F.lit(list(CATEGORIES))
     cleaner = fit_cleaner(flows.select("session_id", "flow_start", "src_ip", "dst_ip", *_FLOW_NUMBERS), never_drop=["session_id"])
-    numbers = [each.name for each in cleaner.columns if each.name in _FLOW_NUMBERS and each.n_values and not each.dropped]
+    numbers = [name for name, each in cleaner.cleaned_statistics.items() if name in _FLOW_NUMBERS and each.n_values]
     cleaned = cleaner.transform(flows).selectExpr(
         "session_id", f"{canonical_category('label')} AS true_label", *numbers, *_FLOW_TEXT
     )

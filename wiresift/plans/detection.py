@@ -10,6 +10,7 @@ from wiresift.models.kmeans import Centres, fit_kmeans
 from wiresift.models.pca import PrincipalComponents
 from wiresift.models.thresholds import exceeds, flag_anomalies, score_thresholds
 from wiresift.operators.flows import valid_flows
+from wiresift.operators.statistics import describe
 from wiresift.operators.threats import ALERT_KEY, ALERT_SCHEMA, BREAKS_A_RULE, collect_alerts
 from wiresift.operators.traffic import volume_series
 from wiresift.plans.etl import Dataset, build_sessions, prepare_dataset
@@ -43,7 +44,7 @@ def fit_session_centres(dataset: Dataset) -> Centres:
 
 
 def fit_session_components(dataset: Dataset) -> PrincipalComponents:
-    return PrincipalComponents.fit(dataset.rows, dataset.scaler.features)
+    return PrincipalComponents.fit(dataset.rows, describe(dataset.rows, dataset.scaler.features))
 
 
 def find_cluster_outliers(dataset: Dataset, output_dir: str) -> DataFrame:

@@ -24,10 +24,10 @@ from wiresift.operators.flows import require_connection_columns
 from wiresift.operators.packets import standardize_packets
 from wiresift.operators.reports import REPORT_SCHEMA, run_report
 from wiresift.operators.round_trips import add_round_trips
-from wiresift.operators.scaling import MIN_MAX, NOT_FEATURES, Scaler, check_method, fit_scaler, scaled_schema
+from wiresift.operators.scaling import MIN_MAX, NOT_FEATURES, Scaler, check_method, scaled_schema, scaler_from_statistics
 from wiresift.operators.session_features import SESSION_SCHEMA, pool_flag_entropy, session_table
-from wiresift.operators.sessions import DEFAULT_TIMEOUT, timeout_micros
 from wiresift.operators.slices import number_copies
+from wiresift.operators.spans import DEFAULT_TIMEOUT, timeout_micros
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_VAL_TEST, assign_splits
 from wiresift.sinks.datasets import read_csv, write_dataset, write_parquet, write_report
 from wiresift.sources.captures import find_captures, read_captures
@@ -89,9 +89,8 @@ def prepare_dataset(flows: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS)
     """Clean and scale a flow or session table. The rows stay a lazy projection of it."""
     cleaner = fit_cleaner(flows, settings.never_fill, settings.never_drop)
     logger.info("Cleaning keeps %d of %d rows and drops %s", cleaner.n_valid, cleaner.n_rows, cleaner.dropped_columns)
-    cleaned = cleaner.transform(flows)
-    scaler = fit_scaler(cleaned, settings.method, settings.never_scale)
-    return Dataset(scaler.transform(cleaned), cleaner, scaler)
+    scaler = scaler_from_statistics(cleaner.cleaned_statistics, settings.method, settings.never_scale)
+    return Dataset(scaler.transform_finite(cleaner.transform(flows)), cleaner, scaler)
 
 
 def split_by_label(rows: DataFrame, seed: int = DEFAULT_SEED, unique_ids: bool = True) -> DataFrame:

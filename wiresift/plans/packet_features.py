@@ -8,9 +8,9 @@ from wiresift.frames import derive, run_together
 from wiresift.functions.sql import seconds
 from wiresift.operators.cleaning import fill_with_zero
 from wiresift.operators.hosts import DEFAULT_WINDOW, add_source_timing, add_window_behaviour
-from wiresift.operators.packets import packet_order
 from wiresift.operators.scaling import Z_SCORE, ColumnScale, Scaler, fit_scaler
-from wiresift.operators.sessions import DEFAULT_TIMEOUT, add_direction_totals
+from wiresift.operators.sessions import add_direction_totals
+from wiresift.operators.spans import DEFAULT_TIMEOUT
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_TEST, assign_splits
 from wiresift.storage import materialize, scratch_scope
 
@@ -47,10 +47,9 @@ def packet_features(
     packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, window_seconds: int = DEFAULT_WINDOW
 ) -> DataFrame:
     """Every standard packet with `FEATURES` as doubles, missing ones 0, and the `source_pos` that identifies it."""
-    carried = dict.fromkeys((*PACKET_COLUMNS, *packet_order(packets), "tcp_dstport", *_OWN_FEATURES, *_SESSION_FEATURES))
-    with_sessions = materialize(add_direction_totals(packets, timeout).selectExpr(*carried), "directions")
-    with_timing = derive(add_source_timing(with_sessions), {"ts": seconds("ts_us")})
-    complete = add_window_behaviour(with_timing, window_seconds, measured_on=packets)
+    with_timing = add_source_timing(packets)
+    with_windows = add_window_behaviour(with_timing, window_seconds, measured_on=packets)
+    complete = derive(add_direction_totals(with_windows, timeout, measured_on=packets), {"ts": seconds("ts_us")})
     as_doubles = (f"double({name}) AS {name}" for name in FEATURES)
     return fill_with_zero(complete.selectExpr(*PACKET_COLUMNS, *as_doubles, "source_pos"))
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.frames import derive
-from wiresift.operators.session_merge import SPAN_SCHEMA, merge_spans, number_sessions, packet_spans
-from wiresift.operators.sessions import DEFAULT_TIMEOUT, SESSION_ID
+from wiresift.operators import spans
+from wiresift.operators.spans import DEFAULT_TIMEOUT, SESSION_ID, SPAN_SCHEMA, VOLUME_AND_FLAGS
 from wiresift.sinks.batch_tables import AppendTable, KeyedTable
 from wiresift.storage import materialize, scratch_scope
 
@@ -40,9 +40,16 @@ class SessionStore:
             captures = materialize(offered.join(self.loaded_captures(), "source_file", "left_anti"), "captures")
             n_captures = captures.count()
             if n_captures:
-                spans = materialize(packet_spans(packets.join(captures, "source_file", "left_semi"), self.timeout), "spans")
-                outdated = self._sessions.read(before=batch, among=spans.select("flow_id").distinct())
-                merged = materialize(merge_spans(spans.unionByName(outdated.drop("session_no")), self.timeout), "sessions")
-                self._sessions.write(batch, number_sessions(merged), replacing=outdated)
+                self._merge_packets(packets.join(captures, "source_file", "left_semi"), batch)
                 self._loaded.write(batch, captures)
         return n_captures
+
+    def _merge_packets(self, packets: DataFrame, batch: int) -> None:
+        timed = spans.packet_spans(packets.where("ts_us IS NOT NULL"), VOLUME_AND_FLAGS, self.timeout)
+        untimed = spans.single_packet_spans(packets.where("ts_us IS NULL"), VOLUME_AND_FLAGS)
+        new = materialize(timed.unionByName(untimed), "spans")
+        outdated = self._sessions.read(before=batch, among=new.select("flow_id").distinct())
+        known = new.unionByName(outdated.drop("session_no"))
+        merged = spans.merge_spans(known.where("start_us IS NOT NULL"), VOLUME_AND_FLAGS, self.timeout)
+        sessions = materialize(merged.drop("session_no").unionByName(known.where("start_us IS NULL")), "sessions")
+        self._sessions.write(batch, spans.number_sessions(sessions), replacing=outdated)

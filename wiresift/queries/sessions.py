@@ -40,7 +40,8 @@ def session_protocol_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_inter_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's rhythm: statistics of the times between its packets."""
-    return _session_columns(spark, data_dir, "n_gaps mean_iat std_iat min_iat max_iat iat_cv")
+    sessions = measure_sessions(read_packets(spark, data_dir), iat_scope="flow")
+    return sessions.select("session_id", "n_gaps", "mean_iat", "std_iat", "min_iat", "max_iat", "iat_cv")
 
 
 def session_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.operators import reports, threats
-from wiresift.operators.flows import valid_flows
-from wiresift.operators.session_features import measure_sessions, session_table
+from wiresift.operators.session_features import label_sessions, valid_sessions
 from wiresift.plans.detection import store_alerts
 from wiresift.sources.tables import read_flow_records, read_packets
 from wiresift.storage import new_folder
@@ -12,7 +11,7 @@ from wiresift.storage import new_folder
 
 def indicators_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each traffic label, the sessions that look like scans, floods or data theft."""
-    return reports.count_indicators(valid_flows(session_table(read_packets(spark, data_dir))))
+    return reports.count_indicators(label_sessions(valid_sessions(read_packets(spark, data_dir))))
 
 
 def indicator_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +31,13 @@ def ddos_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that an analyst should look at, with the reasons."""
-    flagged = threats.flag_sessions(measure_sessions(read_packets(spark, data_dir)))
+    flagged = threats.flag_sessions(valid_sessions(read_packets(spark, data_dir)))
     return flagged.select("session_id", "src_ip", "dst_ip", "dst_port", "start_us", "pkt_count", "byte_count", "reasons")
 
 
 def suspicious_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A watch list of the 20 sources with the most flagged sessions."""
-    return threats.watch_list(measure_sessions(read_packets(spark, data_dir)))
+    return threats.watch_list(valid_sessions(read_packets(spark, data_dir)))
 
 
 def threat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 from wiresift.frames import derive
 from wiresift.operators.packets import USABLE_PACKET, standardize_packets
 from wiresift.operators.session_features import INDICATORS
-from wiresift.operators.session_merge import SPAN_SCHEMA, merge_spans, packet_spans
-from wiresift.operators.sessions import DEFAULT_TIMEOUT, timeout_micros
+from wiresift.operators.spans import (
+    DEFAULT_TIMEOUT,
+    SPAN_SCHEMA,
+    VOLUME_AND_FLAGS,
+    merge_spans,
+    packet_spans,
+    timeout_micros,
+)
 from wiresift.sinks.batch_tables import KeyedTable
 from wiresift.streaming.jobs import MergingJob
 
@@ -26,16 +32,16 @@ class SessionStream(MergingJob):
         self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, keys=["start_us", "flow_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        columns = "flow_id ts_us source_file frame_no ip_src ip_dst frame_len tcp_flags".split()
+        columns = "flow_id ts_us source_file frame_no ip_src ip_dst src_port dst_port ip_proto frame_len tcp_flags".split()
         return standardize_packets(stream).where(USABLE_PACKET).select(*columns)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        spans, reach = packet_spans(rows, self.timeout).persist(), timeout_micros(self.timeout)
+        spans, reach = packet_spans(rows, VOLUME_AND_FLAGS, self.timeout).persist(), timeout_micros(self.timeout)
         try:
             earliest, latest = spans.selectExpr(f"min(start_us) - {reach}", f"max(end_us) + {reach}").first()
             within_reach = (F.col("end_us") >= earliest) & (F.col("start_us") <= latest)
             touched = self._sessions.read(batch, among=spans.select("flow_id"), where=within_reach)
-            merged = merge_spans(spans.unionByName(touched.drop(*INDICATORS)), self.timeout)
+            merged = merge_spans(spans.unionByName(touched.drop(*INDICATORS)), VOLUME_AND_FLAGS, self.timeout)
             self._sessions.write(batch, derive(merged, INDICATORS), replacing=touched)
         finally:
             spans.unpersist()
