@@ -30,6 +30,11 @@ def has_flag(mask: str, flag: int) -> str:
     return f"(coalesce({mask}, 0) & {flag} != 0)"
 
 
+def wrapped_difference(later: str, earlier: str) -> str:
+    """The signed distance between two readings of a 32-bit counter that wraps around."""
+    return f"(pmod({later} - {earlier} + {2**31}, {2**32}) - {2**31})"
+
+
 def port_class(port: str) -> str:
     return f"""CASE WHEN {port} >= {FIRST_DYNAMIC_PORT} THEN 'dynamic'
                     WHEN {port} >= {FIRST_REGISTERED_PORT} THEN 'registered'

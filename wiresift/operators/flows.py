@@ -1,10 +1,9 @@
 """Flow exporters' records under the dataset's column names, and the connection table that all sources share."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wiresift.errors import require_columns
-from wiresift.frames import conform, derive, null_non_finite
+from wiresift.frames import derive, null_non_finite
 from wiresift.functions.attacks import is_attack
 
 # The exporter's column names and the dataset's names for them.
@@ -37,11 +36,6 @@ REJECTION_REASON = "CASE {} END".format(
     " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in REJECTION_REASONS.items())
 )
 
-CONNECTION_SCHEMA = (
-    "origin string, connection_id string, src_ip string, dst_ip string, flow_start double, duration double,"
-    " pkt_count bigint, byte_count bigint"
-)
-
 
 def standardize_flows(records: DataFrame) -> DataFrame:
     """Rename whichever exporter columns are present, and add `is_attack` and `source_file`. Works on streams too."""
@@ -67,9 +61,3 @@ def valid_flows(flows: DataFrame) -> DataFrame:
     """The flows or sessions that have a start, both addresses and a duration of at least 0."""
     require_connection_columns(flows)
     return flows.where(" AND ".join(f"NOT ({condition})" for condition in REJECTION_REASONS.values()))
-
-
-def as_connections(flows: DataFrame, origin: str) -> DataFrame:
-    """The valid flows or sessions of one source as rows of the connection table."""
-    tagged = valid_flows(flows).withColumns({"origin": F.lit(origin), "connection_id": F.col("session_id")})
-    return conform(tagged, CONNECTION_SCHEMA)

@@ -86,11 +86,18 @@ def packet_spans(
     packets: DataFrame, measures: Mapping[str, Measure], timeout: float = DEFAULT_TIMEOUT, apart_by: Sequence[str] = ()
 ) -> DataFrame:
     """One span per flow, period and value of `apart_by`. A flow's packets without a time share a span without one."""
-    singles = derive(single_packet_spans(packets, measures, apart_by), {"_period": gapless_period("start_us", timeout)})
+    return fold_spans(single_packet_spans(packets, measures, apart_by), measures, timeout, apart_by)
+
+
+def fold_spans(
+    spans: DataFrame, measures: Mapping[str, Measure], timeout: float = DEFAULT_TIMEOUT, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """Combine a flow's spans that start in the same period. This is the step that bounds a hot flow."""
     keys = list(dict.fromkeys([*apart_by, "flow_id"]))
-    first_packet = f"min(struct({', '.join(_first_packet_columns(singles))}))"
+    first_packet = f"min(struct({', '.join(_first_packet_columns(spans))}))"
+    period = gapless_period("start_us", timeout)
     return (
-        derive(singles, {"_hash": "xxhash64(flow_id, _period)"})
+        derive(spans, {"_period": period, "_hash": f"xxhash64(flow_id, {period})"})
         .groupBy("_hash", *keys, "_period")
         .agg(*named({"first_packet": first_packet, **combined(measures)}))
         .selectExpr(*keys, "first_packet.*", *measures)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.operators import traffic
-from wiresift.operators.flows import as_connections
 from wiresift.operators.session_features import valid_sessions
+from wiresift.plans.connections import write_connections
 from wiresift.sinks.datasets import write_parquet
 from wiresift.sources.tables import read_flow_records, read_packets, read_table
 from wiresift.storage import new_folder
@@ -43,6 +43,5 @@ def time_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unified_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write captured sessions and exporter records as one connection table."""
-    captured = as_connections(valid_sessions(read_packets(spark, data_dir)), "capture")
-    exported = as_connections(read_flow_records(spark, data_dir), "exporter")
-    return write_parquet(captured.union(exported), new_folder(spark, "connections"))
+    sources = {"capture": valid_sessions(read_packets(spark, data_dir)), "exporter": read_flow_records(spark, data_dir)}
+    return write_connections(sources, new_folder(spark, "connections"))

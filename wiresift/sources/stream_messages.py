@@ -1,0 +1,85 @@
+"""Follow message boundaries along the ordered segments of one direction of a TCP connection."""
+
+import re
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+from wiresift.sources.frame_fields import DNS_PORT, HTTP_METHODS, MQTT_PORT, dns_query_name
+
+_HTTP_STARTS = (*(f"{method} ".encode() for method in HTTP_METHODS), b"HTTP/1.")
+_MAX_HTTP_HEADER_BYTES = 1 << 16
+# MQTT's PUBLISH may set any flags; PUBREL, SUBSCRIBE and UNSUBSCRIBE must set 2, and the other types none.
+_MQTT_PUBLISH, _MQTT_FLAGS = 3, {6: 2, 8: 2, 10: 2}
+
+
+class Segment(NamedTuple):
+    offset: int
+    frame_no: int
+    size: int
+    captured: bytes
+    # False for a segment that is only read to find the boundaries in later ones.
+    reports: bool
+
+
+class Reading(NamedTuple):
+    """What the first bytes of a message show: its DNS, HTTP and MQTT fields, and its size, each once it is known."""
+
+    fields: tuple | None = None
+    size: int | None = None
+
+
+def _read_mqtt(data: memoryview) -> Reading | None:
+    kind, flags = divmod(data[0], 16)
+    if kind == 0 or (kind != _MQTT_PUBLISH and flags != _MQTT_FLAGS.get(kind, 0)):
+        return None
+    remaining = 0
+    for index, byte in enumerate(data[1:5]):
+        remaining |= (byte & 0x7F) << 7 * index
+        if byte < 0x80:
+            return Reading((None, None, kind), 2 + index + remaining)
+    return Reading() if len(data) < 5 else None
+
+
+def _read_dns(data: memoryview) -> Reading | None:
+    size = 2 + int.from_bytes(data[:2]) if len(data) >= 2 else 14
+    if size < 14:
+        return None
+    name = dns_query_name(bytes(data[2:size]))
+    return Reading(name and (name, None, None), size if name or len(data) >= size else None)
+
+
+def _read_http(data: memoryview) -> Reading | None:
+    start = bytes(data[:8])
+    if not start.startswith(_HTTP_STARTS):
+        return Reading() if any(word.startswith(start) for word in _HTTP_STARTS) else None
+    fields = None if start.startswith(b"HTTP/") else (None, start.split()[0].decode(), None)
+    if not (header_end := re.search(rb"\r\n\r\n", data)):
+        return Reading(fields) if len(data) < _MAX_HTTP_HEADER_BYTES else None
+    body = re.search(rb"(?i)\r\ncontent-length: *(\d{1,18})", data[: header_end.end()])
+    return Reading(fields, header_end.end() + (int(body[1]) if body else 0))
+
+
+def find_messages(segments: Iterable[Segment], ports: tuple[int, int]) -> Iterator[tuple]:
+    """Each message's frame, its number within the frame, and its three fields."""
+    read = _read_mqtt if MQTT_PORT in ports else _read_dns if DNS_PORT in ports else _read_http
+    # The offset of the next byte that is needed, the unfinished message before it, and whether that was reported.
+    wanted, unfinished, reported = None, b"", False
+    for segment in segments:
+        if wanted is None or wanted < segment.offset:
+            wanted, unfinished, reported = segment.offset, b"", False
+        if wanted >= segment.offset + segment.size:
+            continue
+        data = memoryview(unfinished + segment.captured[wanted - segment.offset :])
+        start, message_no, reading = wanted - len(unfinished), 0, Reading()
+        while data and (reading := read(data)):
+            if reading.fields and not reported and segment.reports:
+                message_no += 1
+                yield segment.frame_no, message_no, *reading.fields
+            reported = bool(reading.fields) and reading.size is None
+            if reading.size is None:
+                break
+            data, start = data[reading.size :], start + reading.size
+        if reading:
+            wanted, unfinished = start + len(data), bytes(data)
+        else:
+            wanted, unfinished, reported = segment.offset + segment.size, b"", False
