@@ -70,7 +70,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A frame of parameters or statistics. It goes through Arrow, so reading it starts no Python task."""
     struct = as_schema(schema)
-    return spark.createDataFrame(pa.table(arrow_rows(rows, arrow_schema(struct))), struct)
+    batch = arrow_rows(rows, arrow_schema(struct))
+    return spark.createDataFrame(pa.table(batch), struct) if len(batch) else conform(spark.range(1).limit(0), struct)
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:

@@ -94,11 +94,8 @@ def fit_kmeans(
     MLlib clusters a repeatable sample first, so the start does not depend on partitioning and few full passes remain.
     """
     features = tuple(features)
-    if not features or rows.isEmpty():
-        return Centres(features, np.zeros((1, len(features))))
-    points = sample_rows(rows.select(*identity, feature_array(features).alias("point")), identity, _SEEDING_SAMPLE, seed)
-    sample = materialize(points, "sample").select(array_to_vector("point").alias("features"))
-    centres = Centres(features, np.array(KMeans(k=k, seed=seed).fit(sample).clusterCenters()))
+    points = rows.select(*identity, feature_array(features).alias("point"))
+    centres = Centres(features, np.array(_starting_positions(points, identity, k, seed) or [[0.0] * len(features)]))
     step = centres.step(rows)
     for _ in range(max_passes):
         following = step.moved.step(rows)
@@ -108,6 +105,13 @@ def fit_kmeans(
     return centres
 
 
+def _starting_positions(points: DataFrame, identity: Sequence[str], k: int, seed: int) -> list[Sequence[float]]:
+    sample = materialize(sample_rows(points, identity, _SEEDING_SAMPLE, seed).select("point"), "sample")
+    if sample.distinct().count() < k:
+        return [row["point"] for row in points.select("point").distinct().orderBy("point").take(k)]
+    return KMeans(k=k, seed=seed).fit(sample.select(array_to_vector("point").alias("features"))).clusterCenters()
+
+
 def cluster_until_stable(rows: DataFrame, start: Centres, max_passes: int = 20) -> DataFrame:
     """Add `cluster_no` and `distance` to its final centre, after the first pass that reassigns no row."""
     assigning, final = None, start

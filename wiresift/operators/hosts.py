@@ -52,7 +52,7 @@ def add_window_behaviour(
     """
     behaviour = window_behaviour(packets if measured_on is None else measured_on, window_seconds)
     windowed = derive(packets, {"window_no": window_number("ts_us", window_seconds)})
-    return attach_group_values(windowed, behaviour, ["ip_src", "window_no"], "conn_count")
+    return attach_group_values(windowed, behaviour, ["ip_src", "window_no"], "conn_count", "frame_no")
 
 
 def add_source_timing(packets: DataFrame) -> DataFrame:

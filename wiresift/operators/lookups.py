@@ -11,11 +11,12 @@ from wiresift.operators.slices import slice_rows
 from wiresift.storage import materialize
 
 
-def attach_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+def attach_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str) -> DataFrame:
     """Left-join `groups`, which has one row per value of `keys` and that group's number of rows in `size`.
 
     The sizes tell exactly which keys are hot. Only those are salted, each as much as it needs, and their list is
-    short enough to broadcast because each holds a fixed share of all rows. Null keys match.
+    short enough to broadcast because each holds a fixed share of all rows. Null keys match. `spread_by` is a column
+    of `rows` with many values.
     """
     groups = materialize(groups, "groups")
     n_rows, largest = groups.selectExpr(total(size), f"coalesce(max({size}), 0)").first()
@@ -24,8 +25,8 @@ def attach_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str],
         return join_null_safe(rows, groups, keys, "left")
     n_salts = f"if({size} > {limit}, int(ceil({size} / {limit})), 1)"
     hot = groups.where(f"{size} > {limit}").selectExpr(*keys, f"{n_salts} AS _n_salts")
-    # A row's salt follows from its input partition and its content, so a repeated task sends it the same way.
-    spread = F.spark_partition_id().cast("long") + F.hash(*rows.columns)
+    # A row's salt follows from its input partition and `spread_by`, so a repeated task sends it the same way.
+    spread = F.spark_partition_id().cast("long") + F.hash(spread_by)
     salted = join_null_safe(rows, F.broadcast(hot), keys, "left").withColumn(
         "_salt", F.when(F.col("_n_salts") > 1, F.pmod(spread, "_n_salts").cast("int")).otherwise(0)
     )

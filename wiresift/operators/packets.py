@@ -9,6 +9,7 @@ from wiresift.functions.network import TCP, flow_key
 from wiresift.functions.parsing import parse_tcp_flags
 
 FLOW_KEY_COLUMNS = ("ip_src", "ip_dst", "src_port", "dst_port", "ip_proto")
+FLOW_ID = flow_key(*FLOW_KEY_COLUMNS)
 
 # Fields that a packet source may leave out; they are then all null.
 OPTIONAL_FIELDS = {
@@ -59,7 +60,7 @@ def standardize_packets(decoded: DataFrame) -> DataFrame:
         added["tcp_flags"] = parse_tcp_flags("tcp_flags")
     if "tcp_dstport" not in present:
         added["tcp_dstport"] = f"if(ip_proto = {TCP}, dst_port, NULL)"
-    return derive(packets, {**added, "flow_id": flow_key(*FLOW_KEY_COLUMNS)})
+    return derive(packets, {**added, "flow_id": FLOW_ID})
 
 
 def packet_order(packets: DataFrame) -> tuple[str, ...]:

@@ -116,7 +116,8 @@ def add_direction_totals(
         .select("flow_id", "_period", "_packets", *_DIRECTION_SHARES)
     )
     placed = derive(packets, {"_period": gapless_period("ts_us", timeout)})
-    attached = attach_group_values(placed, per_period, ["flow_id", "_period"], "_packets").drop("_period", "_packets")
+    attached = attach_group_values(placed, per_period, ["flow_id", "_period"], "_packets", "frame_no")
+    attached = attached.drop("_period", "_packets")
     alone = {"packets_fwd": "1", "packets_bwd": "0", "bytes_fwd": "coalesce(frame_len, 0)", "bytes_bwd": "0"}
     return add_direction_ratios(derive(attached, {name: f"if(ts_us IS NULL, {alone[name]}, {name})" for name in alone}))
 

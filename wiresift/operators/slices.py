@@ -113,13 +113,14 @@ class SlicedGroups:
             return local
         whole = {name: f"_whole_{position}" for position, name in enumerate(aggregates)}
         totals = {whole[name]: call for name, call in aggregates.items()}
+        run = (_HEAVY, *self.keys, *within)
         crossing = (
             self.rows.where(_HEAVY)
-            .groupBy(*map(quoted, (*self.keys, *within)))
+            .groupBy(*map(quoted, run))
             .agg(*named({**totals, "_crosses": f"min({SLICE}) < max({SLICE})"}))
             .where("_crosses")
         )
-        joined = join_null_safe(local.rows, F.broadcast(crossing), (*self.keys, *within), "left")
+        joined = join_null_safe(local.rows, F.broadcast(crossing), run, "left")
         chosen = derive(joined, {name: f"if(_crosses, {whole[name]}, {quoted(name)})" for name in aggregates})
         return replace(self, rows=chosen.drop("_crosses", *whole.values()))
 

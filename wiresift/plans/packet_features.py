@@ -8,6 +8,7 @@ from wiresift.frames import derive, run_together
 from wiresift.functions.sql import seconds
 from wiresift.operators.cleaning import fill_with_zero
 from wiresift.operators.hosts import DEFAULT_WINDOW, add_source_timing, add_window_behaviour
+from wiresift.operators.packets import FLOW_ID
 from wiresift.operators.scaling import Z_SCORE, ColumnScale, Scaler, fit_scaler
 from wiresift.operators.sessions import add_direction_totals
 from wiresift.operators.spans import DEFAULT_TIMEOUT
@@ -47,8 +48,9 @@ def packet_features(
     packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, window_seconds: int = DEFAULT_WINDOW
 ) -> DataFrame:
     """Every standard packet with `FEATURES` as doubles, missing ones 0, and the `source_pos` that identifies it."""
-    with_timing = add_source_timing(packets)
-    with_windows = add_window_behaviour(with_timing, window_seconds, measured_on=packets)
+    # The flow id is a long text, and cheaper to build again than to carry through two shuffles.
+    with_timing = add_source_timing(packets.drop("flow_id"))
+    with_windows = derive(add_window_behaviour(with_timing, window_seconds, measured_on=packets), {"flow_id": FLOW_ID})
     complete = derive(add_direction_totals(with_windows, timeout, measured_on=packets), {"ts": seconds("ts_us")})
     as_doubles = (f"double({name}) AS {name}" for name in FEATURES)
     return fill_with_zero(complete.selectExpr(*PACKET_COLUMNS, *as_doubles, "source_pos"))

@@ -32,4 +32,5 @@ def write_report(report: DataFrame, location: str) -> None:
 
 def read_csv(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_dataset` or `write_report` wrote as CSV."""
-    return spark.read.csv(location, schema, multiLine=True, **_CSV_DIALECT)
+    # Spark reads quoted empty text as null unless some other text is named as null. Unquoted nothing stays null.
+    return spark.read.csv(location, schema, multiLine=True, nullValue="\0", **_CSV_DIALECT)
