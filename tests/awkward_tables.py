@@ -1,4 +1,4 @@
-"""Tables made up for the tests to be as awkward as they can: hot keys, heavy copies, ties, limits hit exactly, nulls."""
+"""Tables made up for the tests to be awkward: hot keys, heavy copies, ties, limits hit exactly, and nulls."""
 
 import math
 import random
@@ -68,7 +68,9 @@ def _packets(chance: random.Random) -> list[dict]:
                 "ip_proto": proto,
                 "frame_len": chance.choice([60, 60, 61, 1500]),
                 "ip_ttl": chance.choice([63, 64, 255]),
-                "tcp_flags": chance.choice(["0x0002", "0X012", " 18 ", "", "0x", "1z", "80000000", "0x000000004", None]),
+                "tcp_flags": chance.choice(
+                    ["0x0002", "0X012", " 18 ", "", "0x", "1z", "80000000", "0x000000004", None]
+                ),
                 "tcp_window_size_value": chance.randrange(65536),
                 "tcp_analysis_ack_rtt": chance.choice([None, chance.random(), math.nan, math.inf]),
                 "icmp_type": chance.choice([0, 3, 8]) if proto == 1 else None,
@@ -82,7 +84,9 @@ def _packets(chance: random.Random) -> list[dict]:
     # One long conversation whose gaps sit on and around the timeouts; it begins before the epoch.
     now = -3000 * _SECOND
     for _ in range(600):
-        now += chance.choice([0, 0, 1, 1000, 1000, _SECOND, 30 * _SECOND, 60 * _SECOND, 120 * _SECOND, 120 * _SECOND + 1])
+        now += chance.choice(
+            [0, 0, 1, 1000, 1000, _SECOND, 30 * _SECOND, 60 * _SECOND, 120 * _SECOND, 120 * _SECOND + 1]
+        )
         send(now, *chance.choice([(_HOSTS[0], _HOSTS[1], 49152, 1883), (_HOSTS[1], _HOSTS[0], 1883, 49152)]))
     for _ in range(150):
         send(None, _HOSTS[0], _HOSTS[1], 49152, 1883)
@@ -105,7 +109,9 @@ def _segments(chance: random.Random) -> list[dict]:
     for frame_no in range(1, 900):
         ends = chance.choice([("a", "b", 1, 2), ("b", "a", 2, 1), ("a", "b", 2, 1)])
         numbers = [(2**32 - 20 + int(40 * chance.random() ** 3)) % 2**32 for _ in range(2)]
-        fields = (chance.choice(_FILES[:2]), frame_no, chance.randrange(10**6), *ends, chance.choice([2, 16, 17, 18, 24]))
+        fields = (
+            chance.choice(_FILES[:2]), frame_no, chance.randrange(10**6), *ends, chance.choice([2, 16, 17, 18, 24])
+        )
         rows.append(dict(zip(arrow_schema(SEGMENTS_SCHEMA).names, (*fields, *numbers, chance.choice([0, 0, 1, 5])))))
     return _roughen(rows, ("source_file", "frame_no"), chance)
 
@@ -116,9 +122,22 @@ def _flow_values(chance: random.Random, number: int) -> list:
     duration = duration if number else 2.5
     endpoints = [chance.choice(_HOSTS[:1] * 4 + _HOSTS + [f"10.1.0.{number % 20}"]), chance.choice(_HOSTS)]
     ports = [chance.randrange(-9, 4), chance.choice([80, 1023, 1024, 1883, 49151, 49152, chance.randrange(65536)])]
-    volume = [chance.choice([1, 3, 4, chance.randrange(9000)]), chance.choice([60, 10**6, 10**6 + 1, chance.randrange(3 * 10**6)])]
+    volume = [
+        chance.choice([1, 3, 4, chance.randrange(9000)]),
+        chance.choice([60, 10**6, 10**6 + 1, chance.randrange(3 * 10**6)]),
+    ]
     state = chance.choice(["CON", "RST", ""])
-    return [number, start, start + duration, duration, chance.choice(["tcp", "udp"]), *endpoints, *ports, *volume, state]
+    return [
+        number,
+        start,
+        start + duration,
+        duration,
+        chance.choice(["tcp", "udp"]),
+        *endpoints,
+        *ports,
+        *volume,
+        state,
+    ]
 
 
 def _flow_records(chance: random.Random) -> list[dict]:
@@ -127,7 +146,15 @@ def _flow_records(chance: random.Random) -> list[dict]:
     for number in range(700):
         counts = [chance.randrange(50) for _ in range(4)]
         rate = chance.choice([chance.uniform(0, 99), math.nan, -math.inf])
-        more = [chance.choice(labels), chance.choice(["x", "Y"]), *counts, rate, chance.choice([" hall 2, b", "Süd"]), 3, None]
+        more = [
+            chance.choice(labels),
+            chance.choice(["x", "Y"]),
+            *counts,
+            rate,
+            chance.choice([" hall 2, b", "Süd"]),
+            3,
+            None,
+        ]
         rows.append(dict(zip(arrow_schema(FLOW_RECORDS_SCHEMA).names, _flow_values(chance, number) + more)))
     return _roughen(rows, ("pkseqid",), chance)
 
@@ -135,7 +162,13 @@ def _flow_records(chance: random.Random) -> list[dict]:
 def _new_flows(chance: random.Random) -> list[dict]:
     rows = []
     for number in range(200):
-        more = [chance.randrange(99), chance.randrange(99), chance.choice([1.0, 13.0, math.nan]), chance.choice([3, 4]), 20]
+        more = [
+            chance.randrange(99),
+            chance.randrange(99),
+            chance.choice([1.0, 13.0, math.nan]),
+            chance.choice([3, 4]),
+            20,
+        ]
         rows.append(dict(zip(arrow_schema(NEW_FLOWS_SCHEMA).names, _flow_values(chance, number) + more)))
     return _roughen(rows, ("session_id",), chance)
 

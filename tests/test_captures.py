@@ -49,7 +49,9 @@ def scan(spark, folder, files):
 def test_a_hand_made_capture(spark, tmp_path):
     frame = read_captures(scan(spark, tmp_path, {"a b/_x%20.cap": HAND_MADE})).first()
     assert frame[:5] == ("a b/_x%20.cap", 1, "_x%20.cap", 1000_000_007, 60)
-    assert frame[5:] == ("192.168.1.2", "10.0.0.9", 6, 63, 50000, 80, None, 0x102, 29200, 2**32 - 2, 5, 0, None, None, None)
+    assert frame[5:] == (
+        "192.168.1.2", "10.0.0.9", 6, 63, 50000, 80, None, 0x102, 29200, 2**32 - 2, 5, 0, None, None, None
+    )
 
 
 def test_classic_files_in_both_byte_orders_and_resolutions(spark, tmp_path):
@@ -90,10 +92,24 @@ def test_headers_that_are_absent_cut_off_or_quoted_give_nulls(spark, tmp_path):
 
 def test_application_fields(spark, tmp_path):
     question = dns_question("Hub.example")
-    with_field = [ip_frame(udp(53, 9, question), 17), ip_frame(tcp(9, 22, b"OPTIONS *")), ip_frame(tcp(1883, 9, b"\xc0\0"))]
-    nameless = [dns_question(""), dns_question("é.example"), question[:24], question[:12] + b"\xc0\x0c", bytes(12) + question[12:]]
+    with_field = [
+        ip_frame(udp(53, 9, question), 17),
+        ip_frame(tcp(9, 22, b"OPTIONS *")),
+        ip_frame(tcp(1883, 9, b"\xc0\0")),
+    ]
+    nameless = [
+        dns_question(""),
+        dns_question("é.example"),
+        question[:24],
+        question[:12] + b"\xc0\x0c",
+        bytes(12) + question[12:],
+    ]
     without = [ip_frame(udp(9, 53, message), 17) for message in nameless] + [ip_frame(udp(9, 54, question), 17)]
-    without += [ip_frame(tcp(9, 80, b"get /")), ip_frame(tcp(9, 80, b"GET")) + b" padding", ip_frame(udp(9, 80, b"GET /"), 17)]
+    without += [
+        ip_frame(tcp(9, 80, b"get /")),
+        ip_frame(tcp(9, 80, b"GET")) + b" padding",
+        ip_frame(udp(9, 80, b"GET /"), 17),
+    ]
     without += [ip_frame(tcp(9, 1883, b"\x30")) + bytes(5), ip_frame(tcp(9, 1883, b"\x0f\0"))]
     found = read_application_fields(scan(spark, tmp_path, {"x.pcap": pcap(with_field + without)})).drop("file_path")
     assert_same_rows(found, [(1, "Hub.example", None, None), (2, None, "OPTIONS", None), (3, None, None, 12)])
@@ -117,7 +133,8 @@ def test_every_capture_is_accounted_for(spark, tmp_path):
     ignored = dict.fromkeys(["upper.PCAP", ".hidden.pcap", ".trash/x.pcap", "x.pcap.txt"], good)
     files = scan(spark, tmp_path, {name: content for name, (content, *_) in expected.items()} | ignored)
     assert_same_rows(
-        audit_captures(files).drop("source_file"), [(name, len(content), *rest) for name, (content, *rest) in expected.items()]
+        audit_captures(files).drop("source_file"),
+        [(name, len(content), *rest) for name, (content, *rest) in expected.items()],
     )
     assert read_captures(files).count() == sum(n_frames for _, n_frames, _ in expected.values())
 
@@ -128,12 +145,20 @@ def test_splitting_is_exact_even_where_payloads_look_like_records(spark, tmp_pat
     decoys = [pcap([SEGMENT] * 15)[24:], enhanced_packet(SEGMENT, 9) * 15, bytes(700), b""]
     frames = [ip_frame(tcp(1, number, chance.choice(decoys))) for number in range(25)]
     sections = b"".join(
-        section(order) + interface(order, resolution=digits) + b"".join(enhanced_packet(f, 10**9, order) for f in frames[:12])
+        section(order)
+        + interface(order, resolution=digits)
+        + b"".join(enhanced_packet(frame, 10**9, order) for frame in frames[:12])
         for order, digits in (("<", 6), (">", 9))
     )
-    files = {"a.pcap": pcap(frames), "b.pcapng": sections, "damaged.pcap": pcap(frames[:9]) + b"\xff" * 16 + pcap(frames[:9])[24:]}
+    files = {
+        "a.pcap": pcap(frames),
+        "b.pcapng": sections,
+        "damaged.pcap": pcap(frames[:9]) + b"\xff" * 16 + pcap(frames[:9])[24:],
+    }
     folder = write_tree(tmp_path, files | {"noise.pcap": chance.randbytes(7000)})
-    whole_frames, whole_audit = (read(find_captures(spark, folder)).collect() for read in (read_captures, audit_captures))
+    whole_frames, whole_audit = (
+        read(find_captures(spark, folder)).collect() for read in (read_captures, audit_captures)
+    )
     assert len(whole_frames) == 25 + 24 + 9
 
     configure(SPLIT_BYTES_SETTING, split_bytes)
@@ -149,7 +174,14 @@ def test_sample_captures_equal_a_frame_by_frame_decoding(spark, data_dir, tmp_pa
     files = sample_files(data_dir, "capture_files")
     decoded = read_captures(scan(spark, tmp_path, files))
     expected = [
-        (path, number, path.rsplit("/")[-1], ts_us, length, *map(brute_force.frame_fields(frame).get, decoded.columns[5:]))
+        (
+            path,
+            number,
+            path.rsplit("/")[-1],
+            ts_us,
+            length,
+            *map(brute_force.frame_fields(frame).get, decoded.columns[5:]),
+        )
         for path, content in files.items()
         if is_input(path, CAPTURE_SUFFIXES)
         for number, (ts_us, length, frame) in enumerate(brute_force.capture_frames(content), start=1)

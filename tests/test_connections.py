@@ -15,7 +15,7 @@ CLIENT, SERVER = ("10.0.0.1", 50000), ("200.0.0.9", 443)
 LOG = [
     "<4>1970-01-01T00:16:40.25Z gw kernel: IN=eth0 SRC=10.0.0.5 DST=10.0.0.6 LEN=70 PROTO=UDP SPT=4000 DPT=53 LEN=50",
     "1970-01-01T02:16:41+02:00 gw kernel: IN=eth0 SRC=10.0.0.6 DST=10.0.0.5 LEN=90 PROTO=UDP SPT=53 DPT=4000 LEN=70",
-    '<134>1 1970-01-01T00:00:09Z fw traffic - - - srcip="2001:db8::1" dstip=2001:db8::2 proto=58 packets=4 duration=1.5',
+    '<134>1 1970-01-01T00:00:09Z fw log - - - srcip="2001:db8::1" dstip=2001:db8::2 proto=58 packets=4 duration=1.5',
     "<38>1 1970-01-01T00:00:09Z gw sshd - - - Connection closed",
     "<4>1970-13-45T00:00:00Z gw kernel: SRC=10.0.0.5 DST=10.0.0.6",
     "",

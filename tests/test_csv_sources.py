@@ -27,7 +27,7 @@ def test_columns_align_by_each_files_own_header(spark, tmp_path):
     files = {
         "_plain.csv": b"a,b\n1,2\n",
         "swapped.csv.gz": gzip.compress(b'\r\n"b",other,a\r\n\r\n" x, ""y"" ",9,\\ \r\n'),
-        "ragged.csv": '﻿a,b\n#ü\nNA,"NA"\n"",na,surplus\n \n"open,5\nlast,line'.encode(),
+        "ragged.csv": '\ufeffa,b\n#ü\nNA,"NA"\n"",na,surplus\n \n"open,5\nlast,line'.encode(),
         "narrow.csv": b"A,b\n3,4\n",
         "header.csv": b"a,b",
         "empty.csv.gz": b"",
@@ -59,7 +59,9 @@ def test_split_files_keep_every_line_and_its_number(spark, tmp_path, configure,
 
 def test_damaged_gzip_keeps_the_lines_before_the_damage(spark, tmp_path):
     packed = gzip.compress(b"n\n" + b"".join(b"%d\n" % number for number in range(50_000)))
-    files = find_flow_csv(spark, write_tree(tmp_path, {"cut.csv.gz": packed[: len(packed) // 2], "stub.csv.gz": packed[:5]}))
+    files = find_flow_csv(
+        spark, write_tree(tmp_path, {"cut.csv.gz": packed[: len(packed) // 2], "stub.csv.gz": packed[:5]})
+    )
     numbers = sorted(int(row.n) for row in files.read(["n"]).collect())
     assert len(numbers) > 10_000 and numbers == list(range(len(numbers)))
 
@@ -76,7 +78,9 @@ def test_damaged_gzip_keeps_the_lines_before_the_damage(spark, tmp_path):
     ],
 )
 def test_a_location_is_a_folder_a_file_or_a_pattern(spark, tmp_path, location, expected):
-    write_tree(tmp_path, dict.fromkeys(["day1/a.csv", "day1/deep/b.csv", "day2/c.csv.gz", "[x]/d.csv", "day1/e.CSV"], b""))
+    write_tree(
+        tmp_path, dict.fromkeys(["day1/a.csv", "day1/deep/b.csv", "day2/c.csv.gz", "[x]/d.csv", "day1/e.CSV"], b"")
+    )
     assert list(FileSet.find(spark, f"file://{tmp_path}/{location}", FLOW_CSV_SUFFIXES).sizes) == expected
 
 
@@ -126,7 +130,8 @@ def test_sample_flow_files_equal_a_line_by_line_reading(spark, data_dir, tmp_pat
     parsers = {"pkSeqID": long, **dict.fromkeys(["stime", "ltime", "dur"], brute_force.double)}
     parsers |= dict.fromkeys(["proto", "saddr", "daddr"], text) | dict.fromkeys(["sport", "dport"], brute_force.port)
     parsers |= dict.fromkeys(["pkts", "bytes"], long) | dict.fromkeys(["state", "category", "subcategory"], text)
-    parsers |= dict.fromkeys(["spkts", "dpkts", "sbytes", "dbytes"], long) | {"rate": brute_force.double, "sensor": text}
+    parsers |= dict.fromkeys(["spkts", "dpkts", "sbytes", "dbytes"], long)
+    parsers |= {"rate": brute_force.double, "sensor": text}
     parsers |= dict.fromkeys(["export_version", "vlan"], brute_force.integer)
     files = sample_files(data_dir, "flow_files")
     expected = [

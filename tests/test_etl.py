@@ -38,7 +38,8 @@ def test_a_run_leaves_dataset_scaler_audit_and_report(spark, small_data_dir, tmp
     assert list(tmp_path.glob("flows.parquet/*.snappy.parquet"))
     with gzip.open(next(tmp_path.glob("flows.csv.gz/*.csv.gz")), "rt") as text:
         assert next(csv.reader(text)) == dataset.rows.columns
-    report, audit = etl.read_report(spark, str(tmp_path)).first(), spark.read.parquet(f"{tmp_path}/cleaning_audit").first()
+    report = etl.read_report(spark, str(tmp_path)).first()
+    audit = spark.read.parquet(f"{tmp_path}/cleaning_audit").first()
     assert report.n_records == audit.n_after == dataset.rows.count() < audit.n_before
     assert report.n_features == 52 - len(audit.dropped_columns)
 
@@ -59,31 +60,43 @@ def test_split_datasets_are_disjoint_complete_and_of_exact_size(spark, small_dat
     whole = job(rows, f"{tmp_path}/whole").rows
     parts = job(rows, f"{tmp_path}/parts", etl.EtlSettings(split=True)).rows
     assert_same_rows(parts.drop("split"), whole)
-    assert_same_rows(read_csv(spark, f"{tmp_path}/parts/val/flows.csv.gz", whole.schema), parts.where("split = 'val'").drop("split"))
+    assert_same_rows(
+        read_csv(spark, f"{tmp_path}/parts/val/flows.csv.gz", whole.schema), parts.where("split = 'val'").drop("split")
+    )
     sizes = Counter(parts.select("label", "split").collect())
     for label, n in whole.groupBy("label").count().collect():
         assert (sizes[label, "train"], sizes[label, "val"]) == (70 * n // 100, 85 * n // 100 - 70 * n // 100)
 
 
 def test_captures_get_round_trips_and_labels_and_bad_files_are_recorded(spark, tmp_path):
-    files = {"ddos/a/z_normal.pcap": pcap(HANDSHAKE), "ddos/b/a_scan.pcap": pcap(HANDSHAKE), "empty.cap": b"", "bad.pcap": b"?"}
+    files = {
+        "ddos/a/z_normal.pcap": pcap(HANDSHAKE),
+        "ddos/b/a_scan.pcap": pcap(HANDSHAKE),
+        "empty.cap": b"",
+        "bad.pcap": b"?",
+    }
     settings = etl.EtlSettings(never_drop=("pkt_count",), never_scale=("pkt_count", "src_port", "mean_ack_rtt"))
     dataset = etl.run_capture_etl(spark, write_tree(tmp_path / "in", files), f"{tmp_path}/out", settings)
     assert_same_rows(
-        dataset.rows.select("src_port", "pkt_count", "mean_ack_rtt", "label"), [(5000, 4, 3.0, "Normal"), (6000, 4, 1.0, "Normal")]
+        dataset.rows.select("src_port", "pkt_count", "mean_ack_rtt", "label"),
+        [(5000, 4, 3.0, "Normal"), (6000, 4, 1.0, "Normal")],
     )
     audit = spark.read.parquet(f"{tmp_path}/out/ingest_audit").select("file_path", "n_packets")
     assert_same_rows(audit, zip(files, [4, 4, 0, 0]))
 
 
 def test_exported_packets_give_the_same_dataset_as_the_table(spark, small_data_dir, tmp_path):
-    decoded = read_table(spark, small_data_dir, "packets").selectExpr("* EXCEPT (source_file)", "concat(source_file, '.csv') AS source_file")
+    decoded = read_table(spark, small_data_dir, "packets").selectExpr(
+        "* EXCEPT (source_file)", "concat(source_file, '.csv') AS source_file"
+    )
     fields = [name for name in decoded.columns if name not in ("source_file", "frame_no", "ts_us")]
     header = ["frame.time_epoch", *(name.replace("_", ".", 1 if "window" in name else 2) for name in fields)]
     lines = {}
     for row in decoded.orderBy("frame_no").collect():
         values = [row.ts_us and f"{row.ts_us}e-6", *(row[name] for name in fields)]
-        lines.setdefault(row.source_file, [",".join(header)]).append(",".join("" if v is None else f'"{v}"' for v in values))
+        lines.setdefault(row.source_file, [",".join(header)]).append(
+            ",".join("" if v is None else f'"{v}"' for v in values)
+        )
     folder = write_tree(tmp_path / "in", {name: "\n".join(text).encode() for name, text in lines.items()})
     settings = etl.EtlSettings(method=Z_SCORE)
     assert_same_rows(
@@ -97,7 +110,11 @@ def test_exported_packets_give_the_same_dataset_as_the_table(spark, small_data_d
     [
         (etl.run_capture_etl, {"x.txt": b""}, "no capture"),
         (etl.run_capture_etl, {"x.pcap": pcap([]), "y.pcap": b""}, "no packets"),
-        (etl.run_packet_export_etl, {"x.csv": b"ip.src,ip.dst,udp.srcport\na,b,1"}, "ip.proto, tcp.dstport or udp.dstport"),
+        (
+            etl.run_packet_export_etl,
+            {"x.csv": b"ip.src,ip.dst,udp.srcport\na,b,1"},
+            "ip.proto, tcp.dstport or udp.dstport",
+        ),
         (etl.run_packet_export_etl, {"x.csv": b"ip.src,ip.dst,ip.proto,udp.srcport,udp.dstport"}, "no packets"),
         (etl.run_flow_csv_etl, {}, "no flow file"),
         (etl.run_flow_csv_etl, {"x.csv": b""}, "stime"),
@@ -125,7 +142,9 @@ def test_the_command_line_picks_its_input_and_reports_failures(spark, small_data
     by_default = run(captures, flows)
     assert by_default[:2] == ("captures", 0) and run(captures, flows, "--timeout", "0").n_records > by_default.n_records
     assert run(absent, f"{flows}/*.csv") == ("csv", 0, 3, None)
-    assert_same_rows(spark.read.parquet(f"{output}/flows.parquet").select("duration", "extra"), [(0.0, 0.0), (1.0, 0.5), (0.25, 1.0)])
+    assert_same_rows(
+        spark.read.parquet(f"{output}/flows.parquet").select("duration", "extra"), [(0.0, 0.0), (1.0, 0.5), (0.25, 1.0)]
+    )
     assert run(empty, flows)[:3] == ("captures", 1, None)
     assert run(absent, absent)[:3] == (None, 1, None)
     assert "robust" in run(captures, flows, "--method", "robust").message
@@ -137,7 +156,9 @@ def test_the_packet_training_set_is_scaled_by_its_train_rows_alone(spark, awkwar
     result = run_packet_feature_job(packets, f"{tmp_path}/first")
     assert (result.train.count(), result.rows.count()) == (packets.count() * 8 // 10, packets.count())
     train = np.array(result.train.select(*FEATURES).collect())
-    mean, divisor = (np.array([getattr(entry, name) for entry in result.scaler.entries]) for name in ("mean_value", "sd_value"))
+    mean, divisor = (
+        np.array([getattr(entry, name) for entry in result.scaler.entries]) for name in ("mean_value", "sd_value")
+    )
     assert train.mean(axis=0) == pytest.approx(0, abs=1e-9)
     assert train.std(axis=0, ddof=1) * divisor + 1e-6 == pytest.approx(divisor, rel=1e-9)
     restored = np.array(result.rows.select(*FEATURES).collect()) * divisor + mean

@@ -12,7 +12,8 @@ from wiresift.functions.baselines import baseline_sums, baseline_verdict
 # Deliberately malformed and borderline numbers, made up for the test.
 TRICKY_NUMBERS = [
     *("80", "80.0", "1e2", " 64 ", "\t64", "64\n", "60 bytes", "*", "", " ", "NaN", "Infinity", "1d", "1_0", "٣", None),
-    *("-0.5", "-1.9", "+7", "5.", ".5", ".", "e5", "1e", "1e-400", "0e400", "1e400", "0." + "9" * 45, "9" * 45 + "e-44"),
+    *("-0.5", "-1.9", "+7", "5.", ".5", ".", "e5", "1e", "1e-400", "0e400", "1e400"),
+    *("0." + "9" * 45, "9" * 45 + "e-44"),
     *("2147483647.9", "2147483648", "-2147483648", "9223372036854775807", "9223372036854775808", "0" * 30 + "12"),
     *("0x0303", "0X012", " 0x1f ", "0x", "1z", "-0x1", "0x7fffffff", "0x80000000", "0x" + "0" * 20 + "a", "0x0010"),
     *("1741975519.091515999", "1741975519.5", "1.7419755190915159e9", "-0.0000001", "-2.000001000", "9223372036855"),

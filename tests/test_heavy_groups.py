@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import packet, packets_of
 from tests.comparing import assert_same_rows
@@ -64,7 +65,7 @@ def test_a_salted_lookup_loses_and_multiplies_nothing(skewed, configure):
     configure("spark.sql.adaptive.enabled", False)
     attached = attach_group_values(skewed, skewed.groupBy("key").count(), ["key"], "count", "time")
     assert_same_rows(attached, derive(skewed, {"count": "count(1) OVER (PARTITION BY key)"}))
-    per_task = attached.selectExpr("spark_partition_id() AS task", "count AS size").groupBy("task").agg({"size": "count"})
+    per_task = attached.groupBy(F.spark_partition_id()).agg(F.count("count"))
     assert max(size for _, size in per_task.collect()) < skewed.where("key = 'hot'").count()
 
 

@@ -73,7 +73,8 @@ def test_a_forest_finds_planted_outliers_whatever_the_layout(spark, tmp_path):
     assert verdicts.is_anomaly[: len(planted)].all()
     assert_top_tenth_is_flagged(verdicts.score, verdicts.is_anomaly)
     forest.save(spark, str(tmp_path))
-    assert IsolationForest.fit(rows.repartition(5), ["x", "y"], ["id"]) == forest == IsolationForest.load(spark, str(tmp_path))
+    assert IsolationForest.load(spark, str(tmp_path)) == forest
+    assert IsolationForest.fit(rows.repartition(5), ["x", "y"], ["id"]) == forest
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
@@ -82,7 +83,8 @@ def test_flow_scores_agree_with_an_independent_forest(spark, request, folder):
     verdicts = by_session(flow_models.fit_flow_forest(flows)[1])
     usable = by_session(flows)[FLOW_MEASURES].pipe(lambda table: table[(table >= 0).all(axis=1)])
     assert list(verdicts.index) == list(usable.index)
-    assert np.abs(verdicts.score - textbook_forest_scores(np.log1p(usable.to_numpy()), np.random.default_rng(1))).mean() < 0.02
+    independent = textbook_forest_scores(np.log1p(usable.to_numpy()), np.random.default_rng(1))
+    assert np.abs(verdicts.score - independent).mean() < 0.02
     assert_top_tenth_is_flagged(verdicts.score, verdicts.prediction == -1)
 
 
@@ -90,7 +92,9 @@ def test_flows_unlike_the_normal_profile_lie_far_from_normal_flows(spark, data_d
     verdicts = by_session(models.normal_profile_scoring(spark, data_dir))
     normal, new = (
         np.log1p(by_session(flows.where(flow_models.SCORABLE))[FLOW_MEASURES].to_numpy())
-        for flows in (read_flow_records(spark, data_dir).where("is_attack = 0"), read_table(spark, data_dir, "new_flows"))
+        for flows in (
+            read_flow_records(spark, data_dir).where("is_attack = 0"), read_table(spark, data_dir, "new_flows")
+        )
     )
     nearest = np.array([np.linalg.norm(normal - point, axis=1).min() for point in new])
     flagged = verdicts.is_anomaly.to_numpy() == 1
@@ -132,8 +136,11 @@ def test_principal_components_equal_a_singular_value_decomposition(spark, datase
     eigenvalues = singular**2 / (len(features) - 1)
     fitted = detection.fit_session_components(dataset).to_frame(spark).toPandas()
     loadings = fitted.pivot(index="component_no", columns="column_name", values="loading").to_numpy()
-    assert loadings == pytest.approx(np.array([row * np.sign(row[np.abs(row).argmax()]) for row in directions[:5]]), abs=1e-8)
-    assert list(fitted.groupby("component_no").explained_share.first()) == pytest.approx(eigenvalues[:5] / len(eigenvalues))
+    assert loadings == pytest.approx(
+        np.array([row * np.sign(row[np.abs(row).argmax()]) for row in directions[:5]]), abs=1e-8
+    )
+    shares = fitted.groupby("component_no").explained_share.first()
+    assert list(shares) == pytest.approx(eigenvalues[:5] / len(eigenvalues))
     verdicts = by_session(detection.find_reconstruction_outliers(dataset))
     assert list(verdicts.score) == pytest.approx(list(np.square(standardised @ directions[5:].T).sum(axis=1)))
     assert_top_tenth_is_flagged(verdicts.score, verdicts.is_anomaly)
@@ -181,7 +188,8 @@ def test_attacks_are_told_from_normal_sessions_in_held_out_data(spark, dataset,
     attack, normal = (held_out.attack_probability[held_out.is_attack == kind].to_numpy() for kind in (1, 0))
     assert (np.sign(attack[:, None] - normal).mean() + 1) / 2 >= 0.85
     confusion = spark.read.csv(f"{tmp_path}/confusion_counts.csv", header=True, inferSchema=True)
-    assert {(truth, said): n for truth, said, n in confusion.collect()} == Counter(zip(held_out.is_attack, held_out.predicted))
+    reported = {(truth, said): n for truth, said, n in confusion.collect()}
+    assert reported == Counter(zip(held_out.is_attack, held_out.predicted))
     assert PipelineModel.load(f"{tmp_path}/model").stages[-1].numFeatures == len(dataset.scaler.features)
 
 

@@ -19,7 +19,8 @@ from wiresift.sources.tables import read_table
 def flows_with(spark, schema, *rows):
     """Valid flows with the given further columns."""
     more = local_frame(spark, [(number, *row) for number, row in enumerate(rows)], f"no int, {schema}")
-    return derive(more, {"flow_start": "double(no)", "duration": "double(no)", "src_ip": "'a'", "dst_ip": "''"}).drop("no")
+    valid = {"flow_start": "double(no)", "duration": "double(no)", "src_ip": "'a'", "dst_ip": "''"}
+    return derive(more, valid).drop("no")
 
 
 def column(frame, name):
@@ -34,7 +35,8 @@ def test_medians_are_cut_toward_zero_only_in_integer_columns(spark):
 
 def test_only_constant_columns_with_two_values_are_dropped(spark):
     schema = "same int, nothing double, lone double, text string"
-    assert fit_cleaner(flows_with(spark, schema, (5, None, 1.0, "x"), (5, math.inf, None, "x"))).dropped_columns == ["lone", "same"]
+    two_rows = flows_with(spark, schema, (5, None, 1.0, "x"), (5, math.inf, None, "x"))
+    assert fit_cleaner(two_rows).dropped_columns == ["lone", "same"]
     assert fit_cleaner(flows_with(spark, schema, (5, None, 1.0, "x"))).dropped_columns == []
 
 
@@ -75,7 +77,9 @@ def test_a_stored_scaler_loses_nothing_and_does_not_clip(spark, tmp_path):
     scaler.save(spark, str(tmp_path / "scaler"))
     loaded = Scaler.load(spark, str(tmp_path / "scaler"))
     assert loaded == scaler
-    assert_same_rows(loaded.transform(local_frame(spark, [(15, 9, 9)], "x int, new int, flow_start int")), [(1.5, 9, 9)])
+    assert_same_rows(
+        loaded.transform(local_frame(spark, [(15, 9, 9)], "x int, new int, flow_start int")), [(1.5, 9, 9)]
+    )
 
 
 def test_an_unknown_scaling_method_is_rejected(spark):
@@ -101,7 +105,8 @@ def test_each_stratum_is_split_on_its_own(spark):
     labels = ["a"] * 21 + [None] * 7 + ["it's"]
     rows = local_frame(spark, enumerate(labels), "id int, label string")
     sizes = Counter((row.label, row.split) for row in assign_splits(rows, ["id"], TRAIN_VAL_TEST, "label").collect())
-    assert [[sizes[label, part] for part in TRAIN_VAL_TEST] for label in ("a", None, "it's")] == [[14, 3, 4], [4, 1, 2], [0, 0, 1]]
+    per_label = [[sizes[label, part] for part in TRAIN_VAL_TEST] for label in ("a", None, "it's")]
+    assert per_label == [[14, 3, 4], [4, 1, 2], [0, 0, 1]]
 
 
 def test_rows_that_cannot_be_told_apart_are_refused(spark):

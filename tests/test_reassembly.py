@@ -18,7 +18,8 @@ def messages(spark, folder, captures, **options):
     """Per capture, its (frame, field) pairs in order."""
     files = find_captures(spark, write_tree(folder, {f"{name}.pcap": content for name, content in captures.items()}))
     found = {name: [] for name in captures}
-    for path, frame_no, _, *fields in sorted(read_application_messages(files, **options).collect(), key=lambda row: row[:3]):
+    in_order = read_application_messages(files, **options).orderBy("frame_no", "message_no")
+    for path, frame_no, _, *fields in in_order.collect():
         found[path.removesuffix(".pcap")].append((frame_no, next(filter(None, fields))))
     return found
 
@@ -33,7 +34,9 @@ def stream(port, *pieces, seq=2**32 - 3):
 
 def fragments(body, protocol, size):
     return [
-        ip_frame(body[start : start + size], protocol, fragment=start // 8 | (start + size < len(body)) * MORE_FRAGMENTS)
+        ip_frame(
+            body[start : start + size], protocol, fragment=start // 8 | (start + size < len(body)) * MORE_FRAGMENTS
+        )
         for start in range(0, len(body), size)
     ]
 
@@ -104,5 +107,9 @@ def test_sample_captures_give_the_single_frame_fields_without_retransmissions(sp
     files = find_captures(spark, write_tree(tmp_path, sample_files(data_dir, "capture_files")))
     same_segment = "PARTITION BY file_path, ip_src, ip_dst, src_port, dst_port, tcp_seq, tcp_len"
     frames = derive(read_captures(files), {"first_sent": f"min(frame_no) OVER ({same_segment})"})
-    expected = frames.where("tcp_seq IS NULL OR frame_no = first_sent").dropna(how="all", subset=list(APPLICATION_FIELDS))
-    assert_same_rows(read_application_messages(files).drop("message_no"), expected.select("file_path", "frame_no", *APPLICATION_FIELDS))
+    first_transmissions = frames.where("tcp_seq IS NULL OR frame_no = first_sent")
+    expected = first_transmissions.dropna(how="all", subset=list(APPLICATION_FIELDS))
+    assert_same_rows(
+        read_application_messages(files).drop("message_no"),
+        expected.select("file_path", "frame_no", *APPLICATION_FIELDS),
+    )

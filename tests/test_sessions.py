@@ -57,7 +57,8 @@ def test_indicators_do_not_fire_on_their_limits(spark):
     one_second = [packet(time, "a:1", "b:1") for time in (0, 1)]
     thousand_a_second = [packet(time, "a:2", "b:2") for time in (0, 0.001, 0.002, 0.005, 0.006, 0.007, 0.007)]
     one_megabyte = [packet(0, "a:3", "b:3", frame_len=1_000_000)]
-    sessions = session_table(packets_of(spark, one_second + thousand_a_second + one_megabyte)).orderBy("src_port").collect()
+    packets = packets_of(spark, one_second + thousand_a_second + one_megabyte)
+    sessions = session_table(packets).orderBy("src_port").collect()
     assert (sessions[0].scan_indicator, sessions[1].flood_indicator, sessions[2].exfil_indicator) == (0, 0, 0)
 
 
@@ -83,7 +84,9 @@ def test_row_order_partitioning_and_slicing_change_nothing(spark, small_data_dir
 
 def test_a_beacons_tiny_jitter_is_not_lost_to_rounding(spark):
     beats = [packet(60 * beat + beat % 2 * 1e-6, CLIENT, BROKER) for beat in range(101)]
-    assert session_table(packets_of(spark, beats)).first().std_iat == pytest.approx(1e-6 * math.sqrt(100 / 99), rel=1e-12)
+    assert session_table(packets_of(spark, beats)).first().std_iat == pytest.approx(
+        1e-6 * math.sqrt(100 / 99), rel=1e-12
+    )
 
 
 def test_absent_key_columns_are_named(spark):
@@ -95,7 +98,8 @@ def test_absent_key_columns_are_named(spark):
 def test_dotted_names_and_absent_optional_fields_are_accepted(spark):
     schema = "ts_us bigint, `ip.src` string, `ip.dst` string, `udp.srcport` int, `udp.dstport` int, `ip.proto` int"
     session = session_table(standardize_packets(local_frame(spark, [(5, "b", "a", 9, 53, 17)], schema))).first()
-    assert (session.session_id, session.byte_count, session.mean_ttl, session.label) == ("a_b_9_53_17_1", 0, None, "Unknown")
+    assert session.session_id == "a_b_9_53_17_1"
+    assert (session.byte_count, session.mean_ttl, session.label) == (0, None, "Unknown")
 
 
 def test_the_session_table_needs_one_shuffle_and_no_python(spark, small_data_dir, capsys):
@@ -118,4 +122,6 @@ def test_a_segment_is_answered_once_by_the_first_later_acknowledgement(spark):
 
     rows = [answer(1, 0), sent(2, 2, 2**32 - 1, 0), sent(3, 2, 2**32 - 1, 0), answer(4, 0), answer(4, 0), answer(5, 0)]
     rows += [sent(6, 17, 0, 10), answer(7, 10), answer(8, 11, "other"), answer(9, 11), sent(10, 16, 11, 5)]
-    assert_same_rows(match_acknowledgements(local_frame(spark, rows, SEGMENTS_SCHEMA)), [("f", 4, 2, 0.002), ("f", 9, 6, 0.003)])
+    assert_same_rows(
+        match_acknowledgements(local_frame(spark, rows, SEGMENTS_SCHEMA)), [("f", 4, 2, 0.002), ("f", 9, 6, 0.003)]
+    )

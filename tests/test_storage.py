@@ -53,7 +53,13 @@ def test_unfinished_batches_are_invisible_and_repeated_ones_count_once(spark, tm
 
 def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
     table, expected, history = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2), {}, []
-    steps = [({"a": 1, "b": 1, None: 1}, []), ({"a": 2, None: 2}, ["a", "b"]), ({"c": 3}, [None]), ({"b": 4}, []), ({}, ["a"])]
+    steps = [
+        ({"a": 1, "b": 1, None: 1}, []),
+        ({"a": 2, None: 2}, ["a", "b"]),
+        ({"c": 3}, [None]),
+        ({"b": 4}, []),
+        ({}, ["a"]),
+    ]
     for batch, (upserts, deletes) in enumerate(steps):
         history.append(expected)
         for _ in range(2):

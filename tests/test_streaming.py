@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward_tables import SCHEMAS
 from tests.building import sample_files, write_tree
 from tests.comparing import assert_same_rows
 from wiresift.frames import conform
@@ -28,8 +29,6 @@ from wiresift.streaming.jobs import MergingJob, watch_parquet
 from wiresift.streaming.sessions import SessionStream
 from wiresift.streaming.threats import ThreatAlertStream, TrafficSpikeStream
 
-SCHEMAS = {"packets": tables.PACKETS_SCHEMA, "flow_records": tables.FLOW_RECORDS_SCHEMA, "new_flows": tables.NEW_FLOWS_SCHEMA}
-
 
 def crashing_after_batch_one(job):
     """The job, failing once batch 1 is in its tables but before Spark has recorded that."""
@@ -80,7 +79,9 @@ def test_sessions(replay, packets):
 
 
 def test_host_windows(replay, packets):
-    assert_same_rows(replay("packets", HostWindowStream), hosts.window_behaviour(packets).where("window_no IS NOT NULL"))
+    assert_same_rows(
+        replay("packets", HostWindowStream), hosts.window_behaviour(packets).where("window_no IS NOT NULL")
+    )
 
 
 def test_traffic_spikes(replay, packets):
@@ -95,7 +96,9 @@ def test_threat_alerts(replay, packets):
 
 
 def test_host_summary(spark, awkward_dir, replay):
-    assert_same_rows(replay("flow_records", HostSummaryStream), hosts.summarize_hosts(tables.read_flow_records(spark, awkward_dir)))
+    assert_same_rows(
+        replay("flow_records", HostSummaryStream), hosts.summarize_hosts(tables.read_flow_records(spark, awkward_dir))
+    )
 
 
 def test_scaling(spark, awkward_dir, replay):

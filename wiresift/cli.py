@@ -38,20 +38,25 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("capture_dir", nargs="?", default="data/raw/pcap", help="captures; used whenever it exists")
     parser.add_argument("csv_dir", nargs="?", default="data/raw/csv", help="folder or pattern of flow CSV files")
     parser.add_argument("--output", default="data/processed", help="folder for the dataset, scaler and report")
-    parser.add_argument("--timeout", type=float, default=DEFAULT_SETTINGS.timeout, help="idle seconds that end a session")
+    parser.add_argument("--timeout", type=float, default=DEFAULT_SETTINGS.timeout, help="session timeout in seconds")
     parser.add_argument("--method", choices=METHODS, default=DEFAULT_SETTINGS.method, help="how features are scaled")
     parser.add_argument("--split", action="store_true", help="write train, val and test sets, 70/15/15 per label")
     parser.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed, help="seed of the split")
     return parser.parse_args(argv)
 
 
+def _start_session() -> SparkSession:
+    # The JVM interprets methods above 8000 bytes. With this limit Spark splits those that wide tables produce.
+    return SparkSession.builder.appName("wiresift").config("spark.sql.codegen.hugeMethodLimit", 8000).getOrCreate()
+
+
 def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> Outcome:
     """Run the job as the command line would. Every failure becomes an outcome with status 1."""
     input_mode = None
     try:
         options = _parse(argv)
         settings = EtlSettings(options.method, options.timeout, split=options.split, seed=options.seed)
-        spark = spark or SparkSession.builder.appName("wiresift").getOrCreate()
+        spark = spark or _start_session()
         input_mode = choose_input(spark, options.capture_dir, options.csv_dir)
         run_etl(spark, options.capture_dir, options.csv_dir, options.output, settings)
         return Outcome(input_mode, 0, n_records=read_report(spark, options.output).first()["n_records"])

@@ -1,7 +1,8 @@
 """Small DataFrame helpers shared by all layers."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -82,6 +83,17 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give one of Spark's settings another value inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that small ones use the cores that large ones leave idle."""
     in_session = inheritable_thread_target(spark)

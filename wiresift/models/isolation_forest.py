@@ -78,7 +78,8 @@ class IsolationForest:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> IsolationForest:
-        [(features, threshold, trees)] = collect_bounded(spark.read.schema(_FOREST_SCHEMA).parquet(location), 1, "forests")
+        stored = spark.read.schema(_FOREST_SCHEMA).parquet(location)
+        [(features, threshold, trees)] = collect_bounded(stored, 1, "forests")
         return cls(tuple(features), tuple(Tree(*tree) for tree in trees), threshold)
 
     def save(self, spark: SparkSession, location: str) -> None:

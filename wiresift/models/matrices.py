@@ -41,7 +41,8 @@ def sum_over_rows(
         partial = sum((summarize(to_matrix(batch.column(0))) for batch in batches), np.zeros(shape)).ravel()
         yield pa.RecordBatch.from_pydict({"cell": np.arange(partial.size), "partial": partial})
 
-    partials = frame.select(feature_array(features).alias("point")).mapInArrow(sum_partition, "cell long, partial double")
+    points = frame.select(feature_array(features).alias("point"))
+    partials = points.mapInArrow(sum_partition, "cell long, partial double")
     summed = np.zeros(shape)
     for cell, value in partials.groupBy("cell").sum("partial").collect():
         summed.flat[cell] = value

@@ -28,7 +28,7 @@ class PrincipalComponents:
 
     @classmethod
     def fit(cls, rows: DataFrame, statistics: Mapping[str, ColumnStatistics], k: int = 5) -> PrincipalComponents:
-        """Fit on the complete columns that `statistics` describes. Only their centred cross products leave the tasks."""
+        """Fit on the complete columns that `statistics` describes. Only their cross products leave the tasks."""
         features = tuple(sorted(statistics))
         n_rows = min((each.n_values for each in statistics.values()), default=0)
         if n_rows < 2:

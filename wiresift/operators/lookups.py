@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.frames import derive, join_null_safe
+from wiresift.frames import join_null_safe
 from wiresift.functions.sql import total
 from wiresift.operators.slices import slice_rows
 from wiresift.storage import materialize
 
 
-def attach_group_values(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str) -> DataFrame:
+def attach_group_values(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str
+) -> DataFrame:
     """Left-join `groups`, which has one row per value of `keys` and that group's number of rows in `size`.
 
     The sizes tell exactly which keys are hot. Only those are salted, each as much as it needs, and their list is

@@ -101,8 +101,9 @@ class Scaler:
 
 def scaled_schema(schema: str) -> str:
     """A flat schema of text and numbers as it is after scaling, with all features as doubles."""
-    fields = (field.split() for field in schema.split(","))
-    return ", ".join(f"{name} {kind if kind == 'string' or name in NOT_FEATURES else 'double'}" for name, kind in fields)
+    types = dict(field.split() for field in schema.split(","))
+    types |= {name: "double" for name, kind in types.items() if kind != "string" and name not in NOT_FEATURES}
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
 def check_method(method: str) -> None:

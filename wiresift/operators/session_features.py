@@ -135,12 +135,13 @@ def measure_sessions(
     sessions = _merge_with_icmp_mode(chained, measures)
     if untimed:
         lone = derive(packets.where("ts_us IS NULL"), {"gap_us": "bigint(NULL)", "icmp_type_mode": "icmp_type"})
-        sessions = sessions.unionByName(spans.number_sessions(spans.single_packet_spans(lone, measures, ["icmp_type_mode"])))
+        lone = spans.single_packet_spans(lone, measures, keep=["icmp_type_mode"])
+        sessions = sessions.unionByName(spans.number_sessions(lone))
     sessions = derive(sessions, _DERIVED)
     if iat_scope:
         sessions = derive(derive(sessions, _INTER_ARRIVAL), {"iat_cv": attacks.per_second("std_iat", "mean_iat")})
-    present = set(sessions.columns)
-    return sessions.selectExpr(*(name for name in (*SESSION_COLUMNS, "start_us", "end_us", "n_gaps") if name in present))
+    wanted, present = (*SESSION_COLUMNS, "start_us", "end_us", "n_gaps"), set(sessions.columns)
+    return sessions.selectExpr(*(name for name in wanted if name in present))
 
 
 def valid_sessions(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
@@ -152,7 +153,8 @@ def _chain_with_gaps(packets: DataFrame, timeout: float, iat_scope: IatScope) ->
     """Chained spans with `_GAP_MEASURES`. Each slice of a flow measures its own gaps; those between come from spans."""
 
     def counted(gap_us: str) -> dict[str, str]:
-        return {"gap_us": gap_us if iat_scope == "flow" else f"if({spans.starts_session(gap_us, timeout)}, NULL, {gap_us})"}
+        unless_idle = f"if({spans.starts_session(gap_us, timeout)}, NULL, {gap_us})"
+        return {"gap_us": gap_us if iat_scope == "flow" else unless_idle}
 
     flows = SlicedGroups.of(packets, ["flow_id"], packet_order(packets))
     gaps = flows.derive(counted(f"ts_us - lag(ts_us) OVER ({flows.window})")).rows
@@ -162,7 +164,8 @@ def _chain_with_gaps(packets: DataFrame, timeout: float, iat_scope: IatScope) ->
     opens_slice = f"{SLICE} != lag({SLICE}) OVER ({spans.span_window(summed, SLICE)})"
     bridged = derive(spans.chain_spans(summed, timeout, [SLICE]), counted(f"if({opens_slice}, lead_gap_us, NULL)"))
     of_two = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
-    return derive(bridged, {name: of_two[each.combine].format(name, each.of_packet) for name, each in _GAP_MEASURES.items()})
+    with_bridge = {name: of_two[each.combine].format(name, each.of_packet) for name, each in _GAP_MEASURES.items()}
+    return derive(bridged, with_bridge)
 
 
 def _merge_with_icmp_mode(chained: DataFrame, measures: dict[str, Measure]) -> DataFrame:
@@ -189,10 +192,7 @@ def pool_flag_entropy(sessions: DataFrame) -> DataFrame:
 
 
 def session_table(
-    packets: DataFrame,
-    timeout: float = DEFAULT_TIMEOUT,
-    iat_scope: IatScope = "flow",
-    labelled: bool = True,
+    packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, iat_scope: IatScope = "flow", labelled: bool = True
 ) -> DataFrame:
     """The session table as datasets hold it, before cleaning and scaling: 50 columns, or 52 with labels."""
     sessions = measure_sessions(packets, timeout, iat_scope).drop("start_us", "end_us", "n_gaps")

@@ -129,9 +129,9 @@ def compare_timeouts(packets: DataFrame, timeouts: Sequence[int] = (30, 60, DEFA
     """
     timeouts = sorted(set(timeouts))
     in_order = "PARTITION BY flow_id ORDER BY first_us"
+    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
     session_numbers = {
-        f"session_{timeout}": f"count_if({starts_session('gap_us', timeout)}) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
-        for timeout in timeouts
+        f"session_{timeout}": f"count_if({starts_session('gap_us', timeout)}) OVER ({so_far})" for timeout in timeouts
     }
     periods = _periods(packets.where(USABLE_PACKET), timeouts[0])
     numbered = derive(derive(periods, {"gap_us": f"first_us - lag(last_us) OVER ({in_order})"}), session_numbers)

@@ -147,7 +147,7 @@ def number_copies(rows: DataFrame, key: Sequence[str], name: str = "copy_no") ->
 
 
 def slice_rows(spark: SparkSession, n_rows: int, min_slice_rows: int = MIN_SLICE_ROWS) -> int:
-    """The size of a slice: about a quarter of an even shuffle partition, so that slices placed by hash still balance."""
+    """The rows in a slice: a quarter of an even shuffle partition, so that slices placed by hash still balance."""
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     automatic = min(max(n_rows // (4 * partitions), min_slice_rows), MAX_SLICE_ROWS)
     return max(int(spark.conf.get(SLICE_ROWS_SETTING, None) or automatic), n_rows // MAX_SLICES + 1)

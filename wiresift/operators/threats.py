@@ -12,8 +12,9 @@ from wiresift.operators.packets import USABLE_PACKET
 from wiresift.operators.session_features import valid_sessions
 from wiresift.operators.traffic import VOLUME, find_spikes, with_minute
 
-# Within one minute: the ports of one host that make a scan, and the sources and packets that make a distributed flood.
+# What it takes, within one minute, to make a port scan, a sweep over hosts and a distributed flood.
 SCAN_MIN_PORTS = 20
+SWEEP_MIN_HOSTS = 20
 DDOS_MIN_SOURCES = 10
 DDOS_MIN_PACKETS = 100
 
@@ -38,6 +39,16 @@ def detect_port_scans(packets: DataFrame, min_ports: int = SCAN_MIN_PORTS) -> Da
     return probes.groupBy("ip_src", "ip_dst", "window_no").agg(*named(measures)).where(f"n_ports >= {min_ports}")
 
 
+def detect_sweeps(packets: DataFrame, min_hosts: int = SWEEP_MIN_HOSTS) -> DataFrame:
+    """Sources that try one service, or ping, on at least `min_hosts` hosts within a minute."""
+    return (
+        with_minute(packets.where(USABLE_PACKET))
+        .groupBy("ip_src", "ip_proto", "dst_port", "window_no")
+        .agg(*named({"n_hosts": "count(DISTINCT ip_dst)", "pkt_count": "count(1)"}))
+        .where(f"n_hosts >= {min_hosts}")
+    )
+
+
 def detect_ddos(
     packets: DataFrame, min_sources: int = DDOS_MIN_SOURCES, min_packets: int = DDOS_MIN_PACKETS
 ) -> DataFrame:
@@ -79,7 +90,9 @@ def collect_alerts(packets: DataFrame) -> DataFrame:
     scans = detect_port_scans(packets).selectExpr(
         "'port_scan' AS threat", "window_no", "ip_src AS src_ip", "ip_dst AS dst_ip", "n_ports AS measure"
     )
-    floods = detect_ddos(packets).selectExpr("'ddos' AS threat", "window_no", "ip_dst AS dst_ip", "n_sources AS measure")
+    floods = detect_ddos(packets).selectExpr(
+        "'ddos' AS threat", "window_no", "ip_dst AS dst_ip", "n_sources AS measure"
+    )
     spikes = find_spikes(packets).selectExpr("'spike' AS threat", "window_no", "byte_count AS measure")
     connections = (
         flag_sessions(valid_sessions(packets))

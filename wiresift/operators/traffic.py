@@ -64,7 +64,9 @@ def mark_spikes(series: DataFrame, lookback: int = DEFAULT_LOOKBACK, deviations:
     )
 
 
-def find_spikes(packets: DataFrame, lookback: int = DEFAULT_LOOKBACK, deviations: int = DEFAULT_DEVIATIONS) -> DataFrame:
+def find_spikes(
+    packets: DataFrame, lookback: int = DEFAULT_LOOKBACK, deviations: int = DEFAULT_DEVIATIONS
+) -> DataFrame:
     """The spike minutes with their bytes and baselines."""
     marked = mark_spikes(fill_quiet_minutes(minute_volumes(packets)), lookback, deviations)
     return marked.where("is_spike = 1").select("window_no", "byte_count", "baseline_mean", "baseline_sd")

@@ -42,13 +42,15 @@ def train_category_classifier(flows: DataFrame, output_dir: str, seed: int = DEF
     Flows whose label is no category are `unlabelled`. The medians that filled the inputs go to `cleaning_profile`.
     """
     spark, categories = flows.sparkSession, F.lit(list(CATEGORIES))
-    cleaner = fit_cleaner(flows.select("session_id", "flow_start", "src_ip", "dst_ip", *_FLOW_NUMBERS), never_drop=["session_id"])
+    inputs = flows.select("session_id", "flow_start", "src_ip", "dst_ip", "label", *_FLOW_NUMBERS, *_FLOW_TEXT)
+    cleaner = fit_cleaner(inputs, never_drop=["session_id"])
     numbers = [name for name, each in cleaner.cleaned_statistics.items() if name in _FLOW_NUMBERS and each.n_values]
-    cleaned = cleaner.transform(flows).selectExpr(
+    cleaned = cleaner.transform(inputs).selectExpr(
         "session_id", f"{canonical_category('label')} AS true_label", *numbers, *_FLOW_TEXT
     )
     with scratch_scope(spark):
-        records = assign_splits(materialize(cleaned.distinct(), "records"), ["session_id"], TRAIN_TEST, "true_label", seed)
+        records = materialize(cleaned.distinct(), "records")
+        records = assign_splits(records, ["session_id"], TRAIN_TEST, "true_label", seed)
         records = derive(records, {"split": "if(true_label IS NULL, 'unlabelled', split)"})
         class_no = (F.array_position(categories, F.col("true_label")) - 1).cast("int")
         train = records.where("split = 'train'").withColumn("class_no", class_no)

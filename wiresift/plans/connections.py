@@ -39,7 +39,8 @@ def stitch_records(records: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> Data
     # Records have no order of their own. Of two that start together, the one from the higher port is the client's.
     spans = derive(records.where("end_us >= start_us"), {"flow_id": flow_id, "frame_no": "-bigint(src_port)"})
     sessions = merge_spans(fold_spans(spans, VOLUME, timeout), VOLUME, timeout)
-    return derive(sessions, {"session_id": SESSION_ID, "flow_start": seconds("start_us"), "duration": seconds("end_us - start_us")})
+    times = {"flow_start": seconds("start_us"), "duration": seconds("end_us - start_us")}
+    return derive(sessions, {"session_id": SESSION_ID, **times})
 
 
 def ingest_device_records(netflow_datagrams: DataFrame, log_lines: DataFrame, location: str) -> DataFrame:

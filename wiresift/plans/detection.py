@@ -112,7 +112,11 @@ def compare_detectors(dataset: Dataset) -> DataFrame:
         lambda: fit_session_centres(dataset),
         lambda: fit_session_components(dataset),
     )
-    scores = {"isolation_forest": forest.score(), "kmeans": centres.distance(), "pca": components.reconstruction_error()}
+    scores = {
+        "isolation_forest": forest.score(),
+        "kmeans": centres.distance(),
+        "pca": components.reconstruction_error(),
+    }
     scored = materialize(dataset.rows.withColumns(scores).select("label", "breaks_a_rule", *scores), "scores")
     flags = {name: exceeds(name, threshold) for name, threshold in score_thresholds(scored, list(scores)).items()}
     flags["rules"] = "breaks_a_rule"
@@ -126,5 +130,5 @@ def compare_detectors(dataset: Dataset) -> DataFrame:
         scored.groupBy("label")
         .agg(*named({"counts": f"array({counts})"}))
         .selectExpr("label", "inline(counts)")
-        .selectExpr("detector", "label", "n_sessions", "n_flagged", "n_alone", "n_flagged / n_sessions AS flagged_share")
+        .selectExpr("detector", "* EXCEPT (detector)", "n_flagged / n_sessions AS flagged_share")
     )

@@ -24,8 +24,15 @@ from wiresift.operators.flows import require_connection_columns
 from wiresift.operators.packets import standardize_packets
 from wiresift.operators.reports import REPORT_SCHEMA, run_report
 from wiresift.operators.round_trips import add_round_trips
-from wiresift.operators.scaling import MIN_MAX, NOT_FEATURES, Scaler, check_method, scaled_schema, scaler_from_statistics
-from wiresift.operators.session_features import SESSION_SCHEMA, pool_flag_entropy, session_table
+from wiresift.operators.scaling import (
+    MIN_MAX,
+    NOT_FEATURES,
+    Scaler,
+    check_method,
+    scaled_schema,
+    scaler_from_statistics,
+)
+from wiresift.operators.session_features import SESSION_SCHEMA, IatScope, pool_flag_entropy, session_table
 from wiresift.operators.slices import number_copies
 from wiresift.operators.spans import DEFAULT_TIMEOUT, timeout_micros
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_VAL_TEST, assign_splits
@@ -50,7 +57,7 @@ class EtlSettings:
     method: str = MIN_MAX
     timeout: float = DEFAULT_TIMEOUT
     labelled: bool = True
-    iat_scope: Literal["flow", "session"] = "flow"
+    iat_scope: IatScope = "flow"
     entropy_scope: Literal["session", "table"] = "session"
     never_fill: tuple[str, ...] = ()
     never_drop: tuple[str, ...] = ()

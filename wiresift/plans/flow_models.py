@@ -76,4 +76,5 @@ def profile_hosts(flows: DataFrame, k: int = 4) -> DataFrame:
     chosen = ordered.where(F.col("position").isin(positions)).select("position", *_HOST_FEATURES)
     point_at = {position: point for position, *point in chosen.collect()}
     start = np.array([point_at.get(position, [0.0] * len(_HOST_FEATURES)) for position in positions])
-    return cluster_until_stable(points, Centres(tuple(_HOST_FEATURES), start)).select("src_ip", "cluster_no", "distance")
+    clustered = cluster_until_stable(points, Centres(tuple(_HOST_FEATURES), start))
+    return clustered.select("src_ip", "cluster_no", "distance")

@@ -9,7 +9,7 @@ from wiresift.functions.sql import seconds
 from wiresift.operators.cleaning import fill_with_zero
 from wiresift.operators.hosts import DEFAULT_WINDOW, add_source_timing, add_window_behaviour
 from wiresift.operators.packets import FLOW_ID
-from wiresift.operators.scaling import Z_SCORE, ColumnScale, Scaler, fit_scaler
+from wiresift.operators.scaling import Z_SCORE, Scaler, fit_scaler
 from wiresift.operators.sessions import add_direction_totals
 from wiresift.operators.spans import DEFAULT_TIMEOUT
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_TEST, assign_splits
@@ -58,12 +58,11 @@ def packet_features(
 
 def fit_on_training_rows(train: DataFrame, exclude: tuple[str, ...] = ()) -> Scaler:
     """A z-score scaler whose divisors are never zero. An undefined mean or deviation counts as 0."""
-    return Scaler(
-        tuple(
-            ColumnScale(Z_SCORE, each.column_name, mean_value=each.mean_value or 0.0, sd_value=(each.sd_value or 0) + _SD_GUARD)
-            for each in fit_scaler(train, Z_SCORE, exclude).entries
-        )
+    guarded = (
+        each._replace(mean_value=each.mean_value or 0.0, sd_value=(each.sd_value or 0.0) + _SD_GUARD, all_na=False)
+        for each in fit_scaler(train, Z_SCORE, exclude).entries
     )
+    return Scaler(tuple(guarded))
 
 
 def run_packet_feature_job(packets: DataFrame, output_dir: str, seed: int = DEFAULT_SEED) -> TrainTestSet:

@@ -42,7 +42,8 @@ def anomaly_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's probability of being an attack, from a forest trained on the train split."""
     with scratch_scope(spark):
-        return classification.train_attack_classifier(_session_dataset(spark, data_dir), new_folder(spark, "classifier"))
+        dataset = _session_dataset(spark, data_dir)
+        return classification.train_attack_classifier(dataset, new_folder(spark, "classifier"))
 
 
 def attack_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH fitted AS (
     WHERE NOT dropped AND column_name NOT IN ('flow_start', 'flow_end')
 ), scaled AS (
     SELECT * EXCLUDE (low, high)
-             REPLACE (CASE WHEN low IS NULL THEN cell WHEN low = high THEN 0 ELSE (cell - low) / (high - low) END AS cell)
+             REPLACE (CASE WHEN low IS NULL THEN cell WHEN low = high THEN 0
+                           ELSE (cell - low) / (high - low) END AS cell)
     FROM new_flow_cells LEFT JOIN fitted USING (column_name)
 )
 SELECT session_id, flow_start, flow_end, duration, proto_name, src_ip, dst_ip, src_port, dst_port,

@@ -10,4 +10,5 @@ WITH history AS (
 SELECT * EXCLUDE (s, q)
 FROM history
 WHERE n_history >= 10 AND n_history * conn_count > s
-  AND (n_history * conn_count - s) * (n_history * conn_count - s) * (n_history - 1) > 9 * n_history * (n_history * q - s * s)
+  AND (n_history * conn_count - s) * (n_history * conn_count - s) * (n_history - 1)
+      > 9 * n_history * (n_history * q - s * s)

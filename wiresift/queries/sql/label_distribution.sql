@@ -5,5 +5,6 @@ WITH pairs AS (
     GROUP BY category, subcategory
 )
 SELECT *, (lower(label) != 'normal')::INTEGER AS is_attack,
-       row_number() OVER (ORDER BY n_label DESC, label NULLS LAST, n_records DESC, sub_label NULLS LAST)::INTEGER AS rank_no
+       row_number() OVER (ORDER BY n_label DESC, label NULLS LAST, n_records DESC, sub_label NULLS LAST)::INTEGER
+           AS rank_no
 FROM pairs

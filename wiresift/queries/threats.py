@@ -24,6 +24,11 @@ def port_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return threats.detect_port_scans(read_packets(spark, data_dir))
 
 
+def network_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources that probe one service on many hosts within a minute, which `port_scans` cannot see."""
+    return threats.detect_sweeps(read_packets(spark, data_dir))
+
+
 def ddos_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts that many sources flood within a minute."""
     return threats.detect_ddos(read_packets(spark, data_dir))
@@ -32,7 +37,9 @@ def ddos_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspicious_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that an analyst should look at, with the reasons."""
     flagged = threats.flag_sessions(valid_sessions(read_packets(spark, data_dir)))
-    return flagged.select("session_id", "src_ip", "dst_ip", "dst_port", "start_us", "pkt_count", "byte_count", "reasons")
+    return flagged.select(
+        "session_id", "src_ip", "dst_ip", "dst_port", "start_us", "pkt_count", "byte_count", "reasons"
+    )
 
 
 def suspicious_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ class AppendTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         folders = [f"{self.folder}/batch={number}" for number in (self.batches() if batches is None else batches)]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else local_frame(self.spark, [], self.schema)
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         conform(rows, self.schema).write.parquet(f"{self.folder}/batch={batch}", mode="overwrite")

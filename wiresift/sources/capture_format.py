@@ -137,7 +137,8 @@ class CaptureCursor:
             elif kind == _SIMPLE_PACKET:
                 (original,) = struct.unpack_from(byte_order + "I", block[:-4], 8)
                 link, snap_length, _, _ = self.layout.interfaces[0]
-                yield None, original, block[12:-4][: min(original, snap_length or original)] if link == _ETHERNET else b""
+                captured = min(original, snap_length or original)
+                yield None, original, block[12:-4][:captured] if link == _ETHERNET else b""
             elif kind == _INTERFACE:
                 self.layout.interfaces.append(_describe_interface(block[8:-4], byte_order))
             elif opens_section:

@@ -37,7 +37,8 @@ class CsvFiles:
     def __init__(self, files: FileSet):
         self.files = files
         positions = self.headers().selectExpr("file_path", "posexplode(header) AS (position, name)")
-        seen = positions.groupBy("name").agg(*named({"first": "min(struct(file_path, position))", "last": "max(position)"}))
+        places = {"first": "min(struct(file_path, position))", "last": "max(position)"}
+        seen = positions.groupBy("name").agg(*named(places))
         found = sorted(collect_bounded(seen, _MAX_COLUMNS, "distinct CSV columns"), key=lambda row: row["first"])
         self.columns: list[str] = [row["name"] for row in found]
         self._last_position: dict[str, int] = {row["name"]: row["last"] for row in found}
@@ -78,7 +79,9 @@ class CsvFiles:
         small = [file for file in files.whole_files() if file.size <= files.split_bytes]
         large = [file for file in files.whole_files() if file.size > files.split_bytes]
         ranges = files.split([file for file in large if not _is_gzip(file)])
-        blocks = files.map_parts(small + (self._numbered(ranges) if numbered and ranges else ranges), read, _BLOCK_SCHEMA)
+        if numbered and ranges:
+            ranges = self._numbered(ranges)
+        blocks = files.map_parts(small + ranges, read, _BLOCK_SCHEMA)
         if unsplittable := [file for file in large if _is_gzip(file)]:
             n_tasks = 8 * math.ceil(sum(file.size for file in unsplittable) / files.split_bytes)
             inflated = files.map_parts(unsplittable, read, _BLOCK_SCHEMA)

@@ -8,7 +8,14 @@ from wiresift.functions.sql import quoted
 
 _HEADER_BYTES, _RECORD_BYTES = 24, 48
 # Offset and width of the fields that are used, in the header and in a record.
-_HEADER = {"version": (0, 2), "count": (2, 2), "uptime_ms": (4, 4), "seconds": (8, 4), "nanos": (12, 4), "sampling": (22, 2)}
+_HEADER = {
+    "version": (0, 2),
+    "count": (2, 2),
+    "uptime_ms": (4, 4),
+    "seconds": (8, 4),
+    "nanos": (12, 4),
+    "sampling": (22, 2),
+}
 _RECORD = {
     "packets": (16, 4),
     "octets": (20, 4),
@@ -25,7 +32,8 @@ def _unsigned(data: str, offset: int, width: int) -> str:
 
 
 def _address(offset: int) -> str:
-    return f"concat_ws('.', {', '.join(f'conv(hex(substr(record, {offset + index}, 1)), 16, 10)' for index in (1, 2, 3, 4))})"
+    octets = (f"conv(hex(substr(record, {offset + index}, 1)), 16, 10)" for index in (1, 2, 3, 4))
+    return f"concat_ws('.', {', '.join(octets)})"
 
 
 def _epoch_micros(uptime_ms: str) -> str:

@@ -53,7 +53,7 @@ def read_application_messages(files: FileSet, block_bytes: int = STREAM_BLOCK_BY
 
 def _join_fragments(fragments: DataFrame) -> DataFrame:
     """The transport fields of each datagram whose fragments are all there, at the frame of the last to arrive."""
-    first_copy = "min(struct(fragment_offset AS start, frame_no, fragment_length AS size, more_fragments, fragment_bytes))"
+    piece = "struct(fragment_offset AS start, frame_no, fragment_length AS size, more_fragments, fragment_bytes)"
     in_order = f"PARTITION BY {', '.join(_DATAGRAM)} ORDER BY nearby"
     # `sent` is how far the fragments reach without a hole, and `body` as much of that as was captured.
     joined = """aggregate(pieces, struct(0 AS sent, binary('') AS body), (so_far, piece) -> struct(
@@ -62,7 +62,7 @@ def _join_fragments(fragments: DataFrame) -> DataFrame:
            concat(so_far.body, substr(piece.fragment_bytes, length(so_far.body) - piece.start + 1))) AS body))"""
     datagrams = (
         fragments.groupBy(*_DATAGRAM, "fragment_offset", *named({"nearby": _NEARBY_FRAMES}))
-        .agg(*named({"piece": first_copy}))
+        .agg(*named({"piece": f"min({piece})"}))
         # An identifier that comes back after a break belongs to another datagram.
         .selectExpr("*", f"nearby - dense_rank() OVER ({in_order}) AS use")
         .groupBy(*_DATAGRAM, "use", "fragment_offset")
@@ -82,7 +82,8 @@ def _join_fragments(fragments: DataFrame) -> DataFrame:
         .select(*_ORIGIN, "ip_proto", "size", "joined.body")
     )
     origin = "file_path string, frame_no bigint, ip_src string, ip_dst string"
-    return datagrams.mapInArrow(_decode_bodies, ", ".join([origin, *(f"{name} {FIELD_TYPES[name]}" for name in _TRANSPORT)]))
+    transport = ", ".join(f"{name} {FIELD_TYPES[name]}" for name in _TRANSPORT)
+    return datagrams.mapInArrow(_decode_bodies, f"{origin}, {transport}")
 
 
 def _decode_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +115,8 @@ def _read_streams(segments: DataFrame, block_bytes: int) -> DataFrame:
         .groupBy(*_STREAM, "offset", "tcp_len")
         .agg(*named({"first_copy": "min(struct(frame_no, tcp_payload))"}))
         .selectExpr("*", "first_copy.*", f"explode(sequence({own_block}, {next_block})) AS block")
-        .selectExpr(*_STREAM, "block", "offset", "frame_no", "tcp_len", "tcp_payload", f"block = {own_block} AS reports")
+        .selectExpr("*", f"block = {own_block} AS reports")
+        .select(*_STREAM, "block", "offset", "frame_no", "tcp_len", "tcp_payload", "reports")
         .repartition(*_STREAM, "block")
         .sortWithinPartitions(*_STREAM, "block", "offset", "frame_no")
         .mapInArrow(partial(_read_blocks, schema=arrow_schema(MESSAGE_SCHEMA)), MESSAGE_SCHEMA)

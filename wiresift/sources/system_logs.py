@@ -21,6 +21,10 @@ _KEYS = {
 }
 
 
+def _value(line: str, keys: str) -> str:
+    return rf"""nullif(regexp_extract({line}, r'(?i)\s(?:{keys})="?([^\s"]*)'), '')"""
+
+
 def parse_firewall_log(lines: DataFrame, column: str = "value") -> DataFrame:
     """One traffic record per syslog line that has an RFC 3339 time and `key=value` pairs with both addresses.
 
@@ -28,11 +32,12 @@ def parse_firewall_log(lines: DataFrame, column: str = "value") -> DataFrame:
     Other messages are skipped. `lines` is a table or stream as `spark.read.text` gives it.
     """
     line = quoted(column)
-    values = {name: rf"""nullif(regexp_extract({line}, r'(?i)\s(?:{keys})="?([^\s"]*)'), '')""" for name, keys in _KEYS.items()}
+    values = {name: _value(line, keys) for name, keys in _KEYS.items()}
+    start_us = f"unix_micros(try_cast(regexp_extract({line}, {_TIMESTAMP}) AS TIMESTAMP))"
     protocols = " ".join(f"WHEN '{name.lower()}' THEN {number}" for number, name in PROTOCOL_NAMES.items())
     duration_us = "bigint(coalesce(try_cast(duration AS DECIMAL(16, 6)), 0) * 1000000)"
     return (
-        lines.select(*named({"start_us": f"unix_micros(try_cast(regexp_extract({line}, {_TIMESTAMP}) AS TIMESTAMP))", **values}))
+        lines.select(*named({"start_us": start_us, **values}))
         .where("start_us IS NOT NULL AND src_ip IS NOT NULL AND dst_ip IS NOT NULL")
         .selectExpr(
             "src_ip",

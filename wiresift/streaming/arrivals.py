@@ -33,8 +33,8 @@ class _ArrivalReader(DataSourceStreamReader):
                 break
             self._remember(self._load(number))
         present = locate_tree(self.location).list(self.suffixes)
-        new = dict(islice(((path, size) for path, size in present.items() if path not in self.seen), self.files_per_batch))
-        if new:
+        unseen = ((path, size) for path, size in present.items() if path not in self.seen)
+        if new := dict(islice(unseen, self.files_per_batch)):
             self._store(self.n_listings, new)
             self._remember(new)
         return {"listings": self.n_listings}

@@ -5,7 +5,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wiresift.frames import conform, derive, named
+from wiresift.frames import conform, derive, named, run_together
 from wiresift.functions.sql import total
 from wiresift.operators.flows import REJECTION_REASON
 from wiresift.sinks.batch_tables import AppendTable
@@ -13,7 +13,7 @@ from wiresift.sources.captures import APPLICATION_FIELDS, CAPTURE_SUFFIXES, HEAD
 from wiresift.sources.csv_files import CsvFiles
 from wiresift.sources.files import FileSet, locate_tree
 from wiresift.sources.flow_csv import FLOW_CSV_SUFFIXES, FLOW_SCHEMA, read_flow_csv
-from wiresift.storage import materialize, qualify, scratch_scope
+from wiresift.storage import materialize, qualify
 from wiresift.streaming.arrivals import watch_files
 from wiresift.streaming.jobs import DEFAULT_FILES_PER_BATCH, MergingJob
 
@@ -92,10 +92,12 @@ class FlowCsvIngest(FileIngest):
 
     def append(self, files: FileSet, batch: int) -> None:
         flows = conform(read_flow_csv(CsvFiles(files), keep_unknown=False, path_column="file_path"), self._flows.schema)
-        with scratch_scope(self.spark):
-            judged = derive(materialize(flows, "flows"), {"reason": REJECTION_REASON})
-            self._flows.write(batch, judged.where("reason IS NULL"))
-            self._rejects.write(batch, judged.where("reason IS NOT NULL"))
+        judged = derive(materialize(flows, "batch"), {"reason": REJECTION_REASON})
+        run_together(
+            self.spark,
+            lambda: self._flows.write(batch, judged.where("reason IS NULL")),
+            lambda: self._rejects.write(batch, judged.where("reason IS NOT NULL")),
+        )
 
     def table(self) -> DataFrame:
         return self._flows.read()

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wiresift.storage import scratch_scope
+
 DEFAULT_FILES_PER_BATCH = 10_000
 
 
@@ -12,7 +14,8 @@ def watch_parquet(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the Parquet files that land in a folder tree, as a stream."""
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
@@ -44,7 +47,11 @@ class MergingJob(StreamJob):
     """A job that merges each batch into its tables. State kept in tables needs no watermark to stay affordable."""
 
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
-        return writer.foreachBatch(self.merge)
+        def merge_and_tidy(rows: DataFrame, batch: int) -> None:
+            with scratch_scope(self.spark):
+                self.merge(rows, batch)
+
+        return writer.foreachBatch(merge_and_tidy)
 
     @abstractmethod
     def merge(self, rows: DataFrame, batch: int) -> None:

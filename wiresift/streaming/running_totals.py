@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wiresift.frames import as_schema, conform, join_null_safe, named
 from wiresift.functions.sql import total
 from wiresift.sinks.batch_tables import KeyedTable
+from wiresift.storage import materialize
 
 
 def counting_null(value: str) -> str:
@@ -43,13 +44,7 @@ class RunningTotals:
         self._seen = KeyedTable(spark, f"{folder}/seen", f"{keys}, count_no int, value string", pair)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        folded = rows.groupBy(*self._keys, *self._distinct).agg(*named(self._combined)).persist()
-        try:
-            self._merge_folded(folded, batch)
-        finally:
-            folded.unpersist()
-
-    def _merge_folded(self, folded: DataFrame, batch: int) -> None:
+        folded = materialize(rows.groupBy(*self._keys, *self._distinct).agg(*named(self._combined)), "batch")
         leading = self._keys[0]
         in_range = F.col(leading).between(*folded.agg(F.min(leading), F.max(leading)).first())
 

@@ -10,11 +10,13 @@ from wiresift.operators.spans import (
     DEFAULT_TIMEOUT,
     SPAN_SCHEMA,
     VOLUME_AND_FLAGS,
+    fold_spans,
     merge_spans,
-    packet_spans,
+    single_packet_spans,
     timeout_micros,
 )
 from wiresift.sinks.batch_tables import KeyedTable
+from wiresift.storage import materialize
 from wiresift.streaming.jobs import MergingJob
 
 
@@ -32,19 +34,16 @@ class SessionStream(MergingJob):
         self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, keys=["start_us", "flow_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        columns = "flow_id ts_us source_file frame_no ip_src ip_dst src_port dst_port ip_proto frame_len tcp_flags".split()
-        return standardize_packets(stream).where(USABLE_PACKET).select(*columns)
+        return single_packet_spans(standardize_packets(stream).where(USABLE_PACKET), VOLUME_AND_FLAGS)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        spans, reach = packet_spans(rows, VOLUME_AND_FLAGS, self.timeout).persist(), timeout_micros(self.timeout)
-        try:
-            earliest, latest = spans.selectExpr(f"min(start_us) - {reach}", f"max(end_us) + {reach}").first()
-            within_reach = (F.col("end_us") >= earliest) & (F.col("start_us") <= latest)
-            touched = self._sessions.read(batch, among=spans.select("flow_id"), where=within_reach)
-            merged = merge_spans(spans.unionByName(touched.drop(*INDICATORS)), VOLUME_AND_FLAGS, self.timeout)
-            self._sessions.write(batch, derive(merged, INDICATORS), replacing=touched)
-        finally:
-            spans.unpersist()
+        spans = materialize(fold_spans(rows, VOLUME_AND_FLAGS, self.timeout), "batch")
+        reach = timeout_micros(self.timeout)
+        earliest, latest = spans.selectExpr(f"min(start_us) - {reach}", f"max(end_us) + {reach}").first()
+        within_reach = (F.col("end_us") >= earliest) & (F.col("start_us") <= latest)
+        touched = self._sessions.read(batch, among=spans.select("flow_id"), where=within_reach)
+        merged = merge_spans(spans.unionByName(touched.drop(*INDICATORS)), VOLUME_AND_FLAGS, self.timeout)
+        self._sessions.write(batch, derive(merged, INDICATORS), replacing=touched)
 
     def table(self) -> DataFrame:
         columns = "flow_id start_us end_us src_ip dst_ip pkt_count byte_count tcp_flags_agg".split()

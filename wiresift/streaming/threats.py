@@ -1,13 +1,14 @@
 """Live alerts for port scans and distributed floods, and the live traffic chart with its spikes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wiresift.frames import conform
+from wiresift.frames import conform, session_setting
 from wiresift.operators.packets import USABLE_PACKET, standardize_packets
 from wiresift.operators.threats import ALERT_KEY, ALERT_SCHEMA, DDOS_MIN_PACKETS, DDOS_MIN_SOURCES, SCAN_MIN_PORTS
 from wiresift.operators.traffic import fill_quiet_minutes, mark_spikes, minute_volumes, with_minute
 from wiresift.sinks.batch_tables import KeyedTable
+from wiresift.storage import materialize
 from wiresift.streaming.jobs import MergingJob
 from wiresift.streaming.running_totals import RunningTotals
 
@@ -19,6 +20,7 @@ _SUSPICIONS = """stack(2,
 _REACHES_LIMIT = f"""if(threat = 'port_scan',
     measure >= {SCAN_MIN_PORTS},
     measure >= {DDOS_MIN_SOURCES} AND pkt_count >= {DDOS_MIN_PACKETS})"""
+_SERIES_PARTITIONS = 4
 
 
 class ThreatAlertStream(MergingJob):
@@ -60,6 +62,11 @@ class TrafficSpikeStream(MergingJob):
         schema = "window_no bigint, pkt_count bigint, byte_count bigint, is_spike int"
         self._series = KeyedTable(spark, f"{folder}/series", schema, keys=["window_no"])
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        # A query keeps the settings it starts with, and would commit one state store per shuffle partition.
+        with session_setting(stream.sparkSession, "spark.sql.shuffle.partitions", _SERIES_PARTITIONS):
+            return super().start(stream, interval)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return minute_volumes(stream)
 
@@ -67,13 +74,10 @@ class TrafficSpikeStream(MergingJob):
         return super().attach_sink(writer.outputMode("update"))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        updated, stored = rows.persist(), self._series.read(batch)
-        try:
-            volumes = stored.drop("is_spike").join(updated, "window_no", "left_anti").unionByName(updated)
-            series = conform(mark_spikes(fill_quiet_minutes(volumes)), self._series.schema)
-            self._series.write(batch, series.exceptAll(stored))
-        finally:
-            updated.unpersist()
+        updated, stored = materialize(rows, "batch"), self._series.read(batch)
+        volumes = stored.drop("is_spike").join(updated, "window_no", "left_anti").unionByName(updated)
+        series = conform(mark_spikes(fill_quiet_minutes(volumes)), self._series.schema)
+        self._series.write(batch, series.join(stored, series.columns, "left_anti"))
 
     def table(self) -> DataFrame:
         return self._series.read()
