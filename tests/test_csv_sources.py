@@ -1,6 +1,9 @@
 """The CSV readers, on hand-written files (some deliberately malformed) and on the sample files."""
 
+import csv
 import gzip
+import io
+import random
 
 import pytest
 
@@ -145,3 +148,12 @@ def test_sample_flow_files_equal_a_line_by_line_reading(spark, data_dir, tmp_pat
         for record in brute_force.csv_records(content)[1]
     ]
     assert_same_rows(conform(read_flow_csv(find_flow_csv(spark, write_tree(tmp_path, files))), FLOW_SCHEMA), expected)
+
+
+def test_whatever_a_csv_writer_quotes_is_read_back(spark, tmp_path):
+    chance, text = random.Random(6), io.StringIO()
+    rows = [["".join(chance.choices('a,"" \\#\t;é\'', k=chance.randrange(5))) for _ in range(3)] for _ in range(4000)]
+    for number, row in enumerate([["a", "b", "c"], *rows]):
+        csv.writer(text, quoting=csv.QUOTE_ALL if number % 2 else csv.QUOTE_MINIMAL).writerow(row)
+    lines = find_flow_csv(spark, write_tree(tmp_path, {"x.csv": text.getvalue().encode()})).read("abc", numbered=True)
+    assert_same_rows(lines, [("x.csv", no, *(value or None for value in row)) for no, row in enumerate(rows, start=1)])

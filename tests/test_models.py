@@ -130,7 +130,7 @@ def test_host_profiles_equal_plain_lloyd_iterations(spark, request, folder):
     assert_same_rows(flow_models.profile_hosts(flows), zip(hosts.src_ip, assigned.tolist(), distances.tolist()))
 
 
-def test_principal_components_equal_a_singular_value_decomposition(spark, dataset, features):
+def test_principal_components_equal_a_singular_value_decomposition(spark, dataset, features, tmp_path):
     standardised = ((features - features.mean()) / features.std()).sort_index(axis=1)
     _, singular, directions = np.linalg.svd(standardised, full_matrices=False)
     eigenvalues = singular**2 / (len(features) - 1)
@@ -141,7 +141,7 @@ def test_principal_components_equal_a_singular_value_decomposition(spark, datase
     )
     shares = fitted.groupby("component_no").explained_share.first()
     assert list(shares) == pytest.approx(eigenvalues[:5] / len(eigenvalues))
-    verdicts = by_session(detection.find_reconstruction_outliers(dataset))
+    verdicts = by_session(detection.find_reconstruction_outliers(dataset, f"{tmp_path}/pca"))
     assert list(verdicts.score) == pytest.approx(list(np.square(standardised @ directions[5:].T).sum(axis=1)))
     assert_top_tenth_is_flagged(verdicts.score, verdicts.is_anomaly)
 
@@ -171,7 +171,7 @@ def test_the_comparison_counts_what_each_detector_flags_on_its_own(dataset, dete
         "isolation_forest": verdicts.is_anomaly,
         "rules": verdicts.rule_flag,
         "kmeans": by_session(detection.find_cluster_outliers(dataset, str(tmp_path))).is_anomaly,
-        "pca": by_session(detection.find_reconstruction_outliers(dataset)).is_anomaly,
+        "pca": by_session(detection.find_reconstruction_outliers(dataset, f"{tmp_path}/pca")).is_anomaly,
     }
     labels, alone = by_session(dataset.rows).label, sum(flags.values()) == 1
     expected = [

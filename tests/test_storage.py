@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows
 from wiresift.errors import InputError
 from wiresift.frames import collect_bounded, local_frame, run_together
 from wiresift.sinks.batch_tables import AppendTable, KeyedTable
-from wiresift.storage import materialize, scratch_scope, shared_folder
+from wiresift.storage import job_scope, materialize, shared_folder
 
 SCHEMA = "key string, value int"
 
@@ -30,7 +30,7 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
         return Path(urlsplit(materialize(spark.range(3), "test").inputFiles()[0]).path)
 
     outside = a_file_of_a_new_table()
-    with scratch_scope(spark):
+    with job_scope(spark):
         inside = run_together(spark, a_file_of_a_new_table, a_file_of_a_new_table)
         assert all(path.exists() for path in inside)
     assert outside.exists() and not any(path.exists() for path in inside)

@@ -85,13 +85,14 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give one of Spark's settings another value inside the block."""
+    """Give one of Spark's settings another value inside the block. Of overlapping blocks, the first restores it."""
     before = spark.conf.get(key)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before != str(value):
+            spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

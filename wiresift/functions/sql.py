@@ -50,7 +50,7 @@ def sd_from_sums(count: str, summed: str, squares: str) -> str:
     """The sample standard deviation: null for fewer than two numbers, and exactly 0 for equal ones."""
     rounded = f"greatest({count} * double({squares}) - pow({summed}, 2), 0)"
     spread = f"coalesce(double({exact_spread(count, summed, squares)}), {rounded})"
-    return f"if({count} > 1, sqrt({spread} / {count} / ({count} - 1)), NULL)"
+    return f"sqrt(try_divide({spread}, double({count}) * (double({count}) - 1)))"
 
 
 def seconds(microseconds: str) -> str:

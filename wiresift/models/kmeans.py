@@ -66,12 +66,13 @@ class Centres:
             distances = _squared_distances(points, positions)
             nearest = distances.argmin(axis=0)
             before = -1 if earlier is None else _squared_distances(points, earlier).argmin(axis=0)
-            terms = np.column_stack([np.ones(len(points)), distances.min(axis=0), nearest != before, points])
+            offsets = points - positions[nearest]
+            terms = np.column_stack([np.ones(len(points)), distances.min(axis=0), nearest != before, offsets])
             return np.stack([terms[nearest == cluster_no].sum(axis=0) for cluster_no in range(n_centres)])
 
         totals = sum_over_rows(rows, self.features, summarize, (n_centres, 3 + n_features))
-        sizes, costs, reassigned, sums = np.split(totals, [1, 2, 3], axis=1)
-        moved = np.divide(sums, sizes, out=positions.astype(float), where=sizes > 0)
+        sizes, costs, reassigned, pulls = np.split(totals, [1, 2, 3], axis=1)
+        moved = positions + pulls / np.maximum(sizes, 1)
         return LloydStep(Centres(self.features, moved), float(costs.sum()), int(reassigned.sum()))
 
 

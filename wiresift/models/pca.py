@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wiresift.frames import local_frame
-from wiresift.models.matrices import per_row, sum_over_rows
-from wiresift.operators.statistics import ColumnStatistics
+from wiresift.models.matrices import feature_array, per_row, sum_over_rows
 
 COMPONENTS_SCHEMA = "component_no int, column_name string, loading double, eigenvalue double, explained_share double"
 # Weights this close in magnitude count as tied when a component's sign is chosen.
@@ -27,19 +26,13 @@ class PrincipalComponents:
     eigenvalues: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, statistics: Mapping[str, ColumnStatistics], k: int = 5) -> PrincipalComponents:
-        """Fit on the complete columns that `statistics` describes. Only their cross products leave the tasks."""
-        features = tuple(sorted(statistics))
-        n_rows = min((each.n_values for each in statistics.values()), default=0)
-        if n_rows < 2:
+    def fit(cls, rows: DataFrame, features: Sequence[str], k: int = 5) -> PrincipalComponents:
+        """Fit on rows with complete features. Fewer than two rows have no components."""
+        features = tuple(sorted(features))
+        first_rows = rows.select(feature_array(features)).take(2)
+        if len(first_rows) < 2 or not features:
             return cls((), np.zeros(0), np.ones(0), np.zeros((0, 0)), np.zeros(0))
-        mean = np.array([statistics[name].mean for name in features])
-
-        def cross_products(points: np.ndarray) -> np.ndarray:
-            centred = points - mean
-            return centred.T @ centred
-
-        covariance = sum_over_rows(rows, features, cross_products, (len(features), len(features))) / (n_rows - 1)
+        mean, covariance = _mean_and_covariance(rows, features, origin=np.array(first_rows[0][0]))
         sd = np.sqrt(np.where(np.diag(covariance) > 0, np.diag(covariance), 1))
         eigenvalues, eigenvectors = np.linalg.eigh(covariance / np.outer(sd, sd))
         components = np.array([_signed(vector) for vector in eigenvectors.T[::-1][:k]])
@@ -68,6 +61,18 @@ class PrincipalComponents:
         return per_row(self.features, error)
 
 
+def _mean_and_covariance(rows: DataFrame, features: Sequence[str], origin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass, from which only a square matrix leaves the tasks. Measuring from a real row keeps the sums precise."""
+
+    def cross_products(points: np.ndarray) -> np.ndarray:
+        terms = np.column_stack([np.ones(len(points)), points - origin])
+        return terms.T @ terms
+
+    summed = sum_over_rows(rows, features, cross_products, (len(features) + 1,) * 2)
+    n_rows, offset = summed[0, 0], summed[0, 1:] / summed[0, 0]
+    return origin + offset, (summed[1:, 1:] - n_rows * np.outer(offset, offset)) / (n_rows - 1)
+
+
 def _signed(component: np.ndarray) -> np.ndarray:
     """The component with its weight of largest magnitude positive; the first such weight decides."""
     magnitude = np.abs(component)

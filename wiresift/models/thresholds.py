@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from wiresift.frames import derive
 from wiresift.functions.sql import number
 from wiresift.operators.quantiles import exact_quantiles
-from wiresift.storage import materialize
 
 # The share of rows that is expected to be anomalous.
 DEFAULT_CONTAMINATION = 0.1
@@ -27,7 +26,6 @@ def exceeds(score: str, threshold: float | None) -> str:
 
 
 def flag_anomalies(scored: DataFrame, contamination: float = DEFAULT_CONTAMINATION) -> DataFrame:
-    """Add `is_anomaly`: 1 for the highest `score`s, else 0. Scores are computed once and kept."""
-    scored = materialize(scored, "scores")
+    """Add `is_anomaly`: 1 for the highest `score`s. The scores are read a few times, so store them first."""
     threshold = score_thresholds(scored, ["score"], contamination)["score"]
     return derive(scored, {"is_anomaly": f"int({exceeds('score', threshold)})"})

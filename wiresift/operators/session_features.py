@@ -9,8 +9,7 @@ from wiresift.frames import derive
 from wiresift.functions import attacks, network
 from wiresift.functions.sql import exact_square, sd_from_sums, seconds, total
 from wiresift.operators import spans
-from wiresift.operators.packets import packet_order
-from wiresift.operators.slices import SLICE, SlicedGroups
+from wiresift.operators.slices import SLICE
 from wiresift.operators.spans import DEFAULT_TIMEOUT, Measure
 
 # Whether a session's inter-arrival times include the idle gap before it ("flow") or not ("session").
@@ -42,7 +41,9 @@ _FLAGS_SEEN = f"bit_count(coalesce(tcp_flags_agg, 0) & {sum(_FLAG_COLUMNS.values
 _MEASURES = {
     **spans.VOLUME_AND_FLAGS,
     "n_lengths": Measure("bigint(frame_len IS NOT NULL)", "sum"),
-    "length_squares": Measure("CAST(bigint(frame_len) * frame_len AS DECIMAL(28, 0))", "sum"),
+    # Squares are summed in two halves: exact like decimals, which are slow, and safe from overflow.
+    "length_squares_high": Measure("bigint(frame_len) * frame_len >> 24", "sum"),
+    "length_squares_low": Measure(f"bigint(frame_len) * frame_len & {2**24 - 1}", "sum"),
     "min_pkt_len": Measure("double(frame_len)", "min"),
     "max_pkt_len": Measure("double(frame_len)", "max"),
     "n_ttls": Measure("bigint(ip_ttl IS NOT NULL)", "sum"),
@@ -57,7 +58,7 @@ _MEASURES = {
 _GAP_MEASURES = {
     "n_gaps": Measure("bigint(gap_us IS NOT NULL)", "sum"),
     "gap_sum": Measure("coalesce(gap_us, 0)", "sum"),
-    "gap_squares": Measure(exact_square("coalesce(gap_us, 0)"), "sum"),
+    "gap_squares": Measure("coalesce(gap_us * gap_us, 0)", "sum"),
     "min_gap": Measure("gap_us", "min"),
     "max_gap": Measure("gap_us", "max"),
 }
@@ -69,8 +70,6 @@ _APPLICATIONS_SEEN = {
 }
 
 _DURATION = seconds("end_us - start_us")
-_PACKET_RATE = attacks.per_second("pkt_count", _DURATION)
-_BYTE_RATE = attacks.per_second("byte_count", _DURATION)
 
 # They need only `start_us`, `end_us`, `pkt_count` and `byte_count`, so sessions built from streams get them too.
 INDICATORS = {
@@ -79,16 +78,19 @@ INDICATORS = {
     "exfil_indicator": f"int({attacks.looks_like_exfiltration('byte_count', _DURATION)})",
 }
 
+_RATES = {
+    "duration": _DURATION,
+    "pkt_rate": attacks.per_second("pkt_count", _DURATION),
+    "byte_rate": attacks.per_second("byte_count", _DURATION),
+}
+_LENGTH_SQUARES = {"length_squares": f"CAST(length_squares_high AS DECIMAL(20, 0)) * {2**24} + length_squares_low"}
 _DERIVED = {
     "session_id": spans.SESSION_ID,
     "flow_start": seconds("start_us"),
     "flow_end": seconds("end_us"),
-    "duration": _DURATION,
-    "duration_log": f"log1p({_DURATION})",
-    "pkt_rate": _PACKET_RATE,
-    "pkt_per_sec_log": f"log1p({_PACKET_RATE})",
-    "byte_rate": _BYTE_RATE,
-    "byte_per_sec_log": f"log1p({_BYTE_RATE})",
+    "duration_log": "log1p(duration)",
+    "pkt_per_sec_log": "log1p(pkt_rate)",
+    "byte_per_sec_log": "log1p(byte_rate)",
     "pkt_per_byte": "pkt_count / greatest(byte_count, 1)",
     "mean_pkt_len": "try_divide(byte_count, n_lengths)",
     "std_pkt_len": sd_from_sums("n_lengths", "byte_count", "length_squares"),
@@ -137,7 +139,7 @@ def measure_sessions(
         lone = derive(packets.where("ts_us IS NULL"), {"gap_us": "bigint(NULL)", "icmp_type_mode": "icmp_type"})
         lone = spans.single_packet_spans(lone, measures, keep=["icmp_type_mode"])
         sessions = sessions.unionByName(spans.number_sessions(lone))
-    sessions = derive(sessions, _DERIVED)
+    sessions = derive(derive(sessions, _RATES | _LENGTH_SQUARES), _DERIVED)
     if iat_scope:
         sessions = derive(derive(sessions, _INTER_ARRIVAL), {"iat_cv": attacks.per_second("std_iat", "mean_iat")})
     wanted, present = (*SESSION_COLUMNS, "start_us", "end_us", "n_gaps"), set(sessions.columns)
@@ -150,22 +152,21 @@ def valid_sessions(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> Data
 
 
 def _chain_with_gaps(packets: DataFrame, timeout: float, iat_scope: IatScope) -> DataFrame:
-    """Chained spans with `_GAP_MEASURES`. Each slice of a flow measures its own gaps; those between come from spans."""
-
-    def counted(gap_us: str) -> dict[str, str]:
-        unless_idle = f"if({spans.starts_session(gap_us, timeout)}, NULL, {gap_us})"
-        return {"gap_us": gap_us if iat_scope == "flow" else unless_idle}
-
-    flows = SlicedGroups.of(packets, ["flow_id"], packet_order(packets))
-    gaps = flows.derive(counted(f"ts_us - lag(ts_us) OVER ({flows.window})")).rows
-    summed = spans.packet_spans(gaps, _MEASURES | _GAP_MEASURES, timeout, [*flows.partition_columns, "icmp_type"])
-    if flows.heavy_rows is None:
-        return spans.chain_spans(summed, timeout)
-    opens_slice = f"{SLICE} != lag({SLICE}) OVER ({spans.span_window(summed, SLICE)})"
-    bridged = derive(spans.chain_spans(summed, timeout, [SLICE]), counted(f"if({opens_slice}, lead_gap_us, NULL)"))
-    of_two = {"sum": "{} + {}", "min": "least({}, {})", "max": "greatest({}, {})"}
-    with_bridge = {name: of_two[each.combine].format(name, each.of_packet) for name, each in _GAP_MEASURES.items()}
-    return derive(bridged, with_bridge)
+    """Chained spans with `_GAP_MEASURES`: the gaps inside each span, and the one that leads up to its first packet."""
+    summed = spans.sorted_packet_spans(packets, _MEASURES | _GAP_MEASURES, timeout, apart_by=["icmp_type"])
+    summed = derive(summed, {"lacks_a_gap": "n_gaps < pkt_count"})
+    chained = spans.chain_spans(summed, timeout, tie_breakers=[SLICE, "lacks_a_gap DESC"])
+    counts = "true" if iat_scope == "flow" else f"NOT {spans.starts_session('lead_gap_us', timeout)}"
+    return derive(
+        derive(chained, {"gap_us": f"if(lacks_a_gap AND {counts}, lead_gap_us, NULL)"}),
+        {
+            "n_gaps": "n_gaps + int(gap_us IS NOT NULL)",
+            "gap_sum": "gap_sum + coalesce(gap_us, 0)",
+            "gap_squares": f"gap_squares + coalesce({exact_square('gap_us')}, 0)",
+            "min_gap": "least(min_gap, gap_us)",
+            "max_gap": "greatest(max_gap, gap_us)",
+        },
+    )
 
 
 def _merge_with_icmp_mode(chained: DataFrame, measures: dict[str, Measure]) -> DataFrame:

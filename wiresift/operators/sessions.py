@@ -39,7 +39,7 @@ def assign_sessions(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> Dat
     A packet without a time is a session of its own.
     """
     flows = SlicedGroups.of(packets, ["flow_id"], packet_order(packets))
-    in_slice, sessions_before = flows.window, "0"
+    in_slice, sessions_before = flows.window(), "0"
     flows = flows.derive(
         {"flow_pos": f"bigint(row_number() OVER ({in_slice}))", "gap_us": f"ts_us - lag(ts_us) OVER ({in_slice})"}
     )

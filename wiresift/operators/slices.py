@@ -67,10 +67,9 @@ class SlicedGroups:
         """Columns to group by so that an aggregate over slices always reuses the windows' shuffle."""
         return self.group_columns + ([_HEAVY, SLICE] if self.heavy_rows is not None or not self.keys else [])
 
-    @property
-    def window(self) -> str:
-        """The SQL window over one slice, in order."""
-        return f"{self._partition_by()} ORDER BY {', '.join(map(quoted, self.order)) or SLICE}"
+    def window(self, *within: str) -> str:
+        """The ordered SQL window over one slice, or over its rows that are equal in `within`."""
+        return f"{self._partition_by(*within)} ORDER BY {', '.join(map(quoted, self.order)) or SLICE}"
 
     def result(self) -> DataFrame:
         return self.rows.drop(SLICE, _HEAVY, GROUP_HASH)
@@ -81,6 +80,10 @@ class SlicedGroups:
     def drop(self, *columns: str) -> SlicedGroups:
         return replace(self, rows=self.rows.drop(*columns))
 
+    def shuffled(self) -> SlicedGroups:
+        """Partition by slice now, so that windows and aggregates over parts of slices all share this one shuffle."""
+        return replace(self, rows=self.rows.repartition(GROUP_HASH, *([] if self.heavy_rows is None else [SLICE])))
+
     def one_partition_per_slice(self) -> SlicedGroups:
         """Lay the slices out in partition order, so that files written from them follow each other."""
         return replace(self, rows=self.rows.repartitionById(self.n_slices + 1, SLICE))
@@ -91,13 +94,13 @@ class SlicedGroups:
 
     def with_position(self, name: str) -> SlicedGroups:
         """Add each row's position in its group, from 1. Rows that tie take consecutive positions."""
-        numbered = self.derive({name: f"bigint(row_number() OVER ({self.window}))"})
+        numbered = self.derive({name: f"bigint(row_number() OVER ({self.window()}))"})
         return numbered._corrected(name, "count(1)", "sum", f"{quoted(name)} + coalesce(_earlier, 0)")
 
     def with_gap(self, name: str) -> SlicedGroups:
         """Add the first order column's difference from the row before; null for a group's first row."""
         value = quoted(self.order[0])
-        lagged = self.derive({name: f"lag({value}) OVER ({self.window})"})
+        lagged = self.derive({name: f"lag({value}) OVER ({self.window()})"})
         previous = lagged._corrected(name, f"max({value})", "max", f"coalesce({quoted(name)}, _earlier)")
         return previous.derive({name: f"{value} - {quoted(name)}"})
 

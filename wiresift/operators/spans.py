@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from wiresift.errors import InputError
 from wiresift.frames import derive, named
 from wiresift.functions.sql import MICROS_PER_SECOND, floor_div
-from wiresift.operators.slices import GROUP_HASH, SlicedGroups
+from wiresift.operators.packets import packet_order
+from wiresift.operators.slices import GROUP_HASH, SLICE, SlicedGroups
 
 # Seconds of silence after which a flow's next packet starts a new session.
 DEFAULT_TIMEOUT = 120
+# The squares of the gaps inside a period this long still add up within a long.
+_MAX_PERIOD_US = 2**31
 
 SESSION_ID = "concat(flow_id, '_', session_no)"
 # What `chain_spans` partitions by: the same as `SlicedGroups` does for flows, so the two can share a shuffle.
@@ -66,7 +69,7 @@ def timeout_micros(timeout: float) -> int:
 
 def gapless_period(ts_us: str, timeout: float) -> str:
     """The number of a period that is too short to hold an idle gap."""
-    return floor_div(ts_us, timeout_micros(timeout) + 1)
+    return floor_div(ts_us, min(timeout_micros(timeout) + 1, _MAX_PERIOD_US))
 
 
 def starts_session(gap_us: str, timeout: float) -> str:
@@ -76,10 +79,8 @@ def starts_session(gap_us: str, timeout: float) -> str:
 
 def single_packet_spans(packets: DataFrame, measures: Mapping[str, Measure], keep: Sequence[str] = ()) -> DataFrame:
     """Each standard packet as a span of its own."""
-    present = set(packets.columns)
-    first_packet = {name: source for name, source in _FIRST_PACKET.items() if source in present}
     values = {name: measure.of_packet for name, measure in measures.items()}
-    return packets.select(*dict.fromkeys([*keep, "flow_id"]), *named(first_packet | values))
+    return packets.select(*dict.fromkeys([*keep, "flow_id"]), *named(_first_packet_sources(packets) | values))
 
 
 def packet_spans(
@@ -89,18 +90,41 @@ def packet_spans(
     return fold_spans(single_packet_spans(packets, measures, apart_by), measures, timeout, apart_by)
 
 
+def sorted_packet_spans(
+    packets: DataFrame, measures: Mapping[str, Measure], timeout: float = DEFAULT_TIMEOUT, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `packet_spans`, but the packets are shuffled and sorted first, so that measures can use `gap_us`.
+
+    That is the time since the packet before in the same period and `SLICE`, and null for the first one there.
+    Spans that differ only in `apart_by` all start at that first packet.
+    """
+    flows = SlicedGroups.of(packets, ["flow_id"], packet_order(packets)).shuffled()
+    in_period = flows.window("_period")
+    own_fields = ", ".join(f"{source} AS {name}" for name, source in _first_packet_sources(packets).items())
+    measured = flows.derive({"_period": gapless_period("ts_us", timeout)}).derive(
+        {
+            "gap_us": f"ts_us - lag(ts_us) OVER ({in_period})",
+            "first_packet": f"nth_value(struct({own_fields}), 1) OVER ({in_period} ROWS UNBOUNDED PRECEDING)",
+        }
+    )
+    return (
+        measured.rows.groupBy(*dict.fromkeys([*flows.partition_columns, SLICE, "_period", "first_packet", *apart_by]))
+        .agg(*named({name: f"{measure.combine}({measure.of_packet})" for name, measure in measures.items()}))
+        .selectExpr(*FLOW, SLICE, *apart_by, "first_packet.*", *measures)
+    )
+
+
 def fold_spans(
     spans: DataFrame, measures: Mapping[str, Measure], timeout: float = DEFAULT_TIMEOUT, apart_by: Sequence[str] = ()
 ) -> DataFrame:
     """Combine a flow's spans that start in the same period. This is the step that bounds a hot flow."""
-    keys = list(dict.fromkeys([*apart_by, "flow_id"]))
+    keys = list(dict.fromkeys([*FLOW, *apart_by]))
     first_packet = f"min(struct({', '.join(_first_packet_columns(spans))}))"
-    period = gapless_period("start_us", timeout)
     return (
-        derive(spans, {"_period": period, "_hash": f"xxhash64(flow_id, {period})"})
-        .groupBy("_hash", *keys, "_period")
+        derive(_hashed(spans), {"_period": gapless_period("start_us", timeout)})
+        .groupBy(*keys, "_period")
         .agg(*named({"first_packet": first_packet, **combined(measures)}))
-        .selectExpr(*keys, "first_packet.*", *measures)
+        .selectExpr(*dict.fromkeys([*apart_by, "flow_id"]), "first_packet.*", *measures)
     )
 
 
@@ -108,19 +132,14 @@ def combined(measures: Mapping[str, Measure]) -> dict[str, str]:
     return {name: f"{measure.combine}({name})" for name, measure in measures.items()}
 
 
-def span_window(spans: DataFrame, *tie_breakers: str) -> str:
-    """The SQL window over a flow's spans, as `chain_spans` orders them."""
-    return f"PARTITION BY {', '.join(FLOW)} ORDER BY {', '.join([*_span_order(spans), *tie_breakers])}"
-
-
 def chain_spans(spans: DataFrame, timeout: float = DEFAULT_TIMEOUT, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Add `lead_gap_us`, the time since the flow's earlier spans ended, `session_no`, and the session's `opener`.
 
     Every packet without a time counts as a session, and those come first.
     """
-    so_far = f"{span_window(spans, *tie_breakers)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    hashed = spans if GROUP_HASH in spans.columns else derive(spans, {GROUP_HASH: "xxhash64(flow_id)"})
-    gaps = derive(hashed, {"lead_gap_us": f"start_us - max(end_us) OVER ({so_far} 1 PRECEDING)"})
+    order = ", ".join([*_span_order(spans), *tie_breakers])
+    so_far = f"PARTITION BY {', '.join(FLOW)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    gaps = derive(_hashed(spans), {"lead_gap_us": f"start_us - max(end_us) OVER ({so_far} 1 PRECEDING)"})
     opens = starts_session("lead_gap_us", timeout)
     first_packet = f"struct({', '.join(_first_packet_columns(spans))})"
     return derive(
@@ -152,6 +171,15 @@ def number_sessions(sessions: DataFrame) -> DataFrame:
     return SlicedGroups.of(sessions, ["flow_id"], _span_order(sessions)).with_position("session_no").result()
 
 
+def _hashed(spans: DataFrame) -> DataFrame:
+    return spans if GROUP_HASH in spans.columns else derive(spans, {GROUP_HASH: "xxhash64(flow_id)"})
+
+
+def _first_packet_sources(packets: DataFrame) -> dict[str, str]:
+    present = set(packets.columns)
+    return {name: source for name, source in _FIRST_PACKET.items() if source in present}
+
+
 def _first_packet_columns(spans: DataFrame) -> list[str]:
     present = set(spans.columns)
     return [name for name in _FIRST_PACKET if name in present]

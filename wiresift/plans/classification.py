@@ -11,7 +11,7 @@ from wiresift.operators.cleaning import fit_cleaner
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_TEST, assign_splits
 from wiresift.plans.etl import Dataset, split_by_label
 from wiresift.sinks.datasets import write_parquet, write_report
-from wiresift.storage import materialize, scratch_scope
+from wiresift.storage import job_scope, materialize
 
 _FLOW_NUMBERS = "duration src_port dst_port rate pkt_count byte_count spkts dpkts sbytes dbytes".split()
 _FLOW_TEXT = ["proto_name", "tcp_state"]
@@ -24,7 +24,8 @@ def train_attack_classifier(dataset: Dataset, output_dir: str, seed: int = DEFAU
     """
     # With a single class, cleaning has dropped is_attack as constant, so it is taken from the label again.
     sessions = derive(split_by_label(dataset.rows, seed), {"class_no": is_attack("label")})
-    model = train_classifier(sessions.where("split = 'train'"), dataset.scaler.features, ["session_id"], 2, seed=seed)
+    train = sessions.where("split = 'train'")
+    model = train_classifier(train, dataset.scaler.features, ["session_id"], 2, n_trees=10, max_depth=7, seed=seed)
     predictions = classify(model, sessions, 2).selectExpr(
         "session_id",
         "split",
@@ -48,7 +49,7 @@ def train_category_classifier(flows: DataFrame, output_dir: str, seed: int = DEF
     cleaned = cleaner.transform(inputs).selectExpr(
         "session_id", f"{canonical_category('label')} AS true_label", *numbers, *_FLOW_TEXT
     )
-    with scratch_scope(spark):
+    with job_scope(spark):
         records = materialize(cleaned.distinct(), "records")
         records = assign_splits(records, ["session_id"], TRAIN_TEST, "true_label", seed)
         records = derive(records, {"split": "if(true_label IS NULL, 'unlabelled', split)"})

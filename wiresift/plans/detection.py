@@ -10,13 +10,12 @@ from wiresift.models.kmeans import Centres, fit_kmeans
 from wiresift.models.pca import PrincipalComponents
 from wiresift.models.thresholds import exceeds, flag_anomalies, score_thresholds
 from wiresift.operators.flows import valid_flows
-from wiresift.operators.statistics import describe
 from wiresift.operators.threats import ALERT_KEY, ALERT_SCHEMA, BREAKS_A_RULE, collect_alerts
 from wiresift.operators.traffic import volume_series
 from wiresift.plans.etl import Dataset, build_sessions, prepare_dataset
 from wiresift.sinks.batch_tables import KeyedTable
 from wiresift.sinks.datasets import write_parquet
-from wiresift.storage import materialize, scratch_scope
+from wiresift.storage import job_scope, materialize
 
 
 def alert_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -44,7 +43,7 @@ def fit_session_centres(dataset: Dataset) -> Centres:
 
 
 def fit_session_components(dataset: Dataset) -> PrincipalComponents:
-    return PrincipalComponents.fit(dataset.rows, describe(dataset.rows, dataset.scaler.features))
+    return PrincipalComponents.fit(dataset.rows, dataset.scaler.features)
 
 
 def find_cluster_outliers(dataset: Dataset, output_dir: str) -> DataFrame:
@@ -53,17 +52,18 @@ def find_cluster_outliers(dataset: Dataset, output_dir: str) -> DataFrame:
     scored = dataset.rows.select("session_id", centres.nearest().alias("cluster_no"), centres.distance().alias("score"))
     flagged, _, _ = run_together(
         spark,
-        lambda: flag_anomalies(scored),
+        lambda: flag_anomalies(write_parquet(scored, f"{output_dir}/scores")),
         lambda: centres.save(spark, f"{output_dir}/centres"),
         lambda: dataset.scaler.save(spark, f"{output_dir}/scaler"),
     )
     return flagged
 
 
-def find_reconstruction_outliers(dataset: Dataset) -> DataFrame:
+def find_reconstruction_outliers(dataset: Dataset, output_dir: str) -> DataFrame:
     """Each session's error under the main principal components, with the worst tenth flagged."""
     error = fit_session_components(dataset).reconstruction_error()
-    return flag_anomalies(dataset.rows.select("session_id", error.alias("score")))
+    scored = dataset.rows.select("session_id", error.alias("score"))
+    return flag_anomalies(write_parquet(scored, f"{output_dir}/scores"))
 
 
 def run_detection(packets: DataFrame, output_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def run_detection(packets: DataFrame, output_dir: str) -> DataFrame:
     and `traffic_series`.
     """
     spark = packets.sparkSession
-    with scratch_scope(spark):
+    with job_scope(spark):
         sessions = build_sessions(packets)
         dataset = model_dataset(sessions)
         forest = fit_session_forest(dataset)

@@ -41,7 +41,7 @@ from wiresift.sources.captures import find_captures, read_captures
 from wiresift.sources.files import locate_tree
 from wiresift.sources.flow_csv import FLOW_SCHEMA, find_flow_csv, read_flow_csv
 from wiresift.sources.packet_exports import find_packet_exports, read_packet_exports, require_flow_key_fields
-from wiresift.storage import materialize, qualify, scratch_scope
+from wiresift.storage import job_scope, materialize, qualify
 
 logger = logging.getLogger(__name__)
 
@@ -149,7 +149,7 @@ def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def run_packet_etl(decoded: DataFrame, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS) -> Dataset:
     """Turn decoded packets into a session dataset. Fails without packets or without the columns of the flow key."""
-    with scratch_scope(decoded.sparkSession):
+    with job_scope(decoded.sparkSession):
         dataset = prepare_dataset(build_sessions(standardize_packets(decoded), settings), settings)
         if not dataset.cleaner.n_rows:
             raise InputError("The input holds no packets.")
@@ -164,7 +164,7 @@ def run_capture_etl(
     if not captures.sizes:
         raise InputError(f"There is no capture (.pcap, .pcapng or .cap) in {location}.")
     logger.info("Found %d captures in %s", len(captures.sizes), location)
-    with scratch_scope(spark):
+    with job_scope(spark):
         frames = materialize(read_captures(captures), "frames")
         counts = frames.groupBy("file_path").agg(*named({"n_packets": "count(1)"}))
         audit = captures.to_frame().join(counts, "file_path", "left").fillna(0)
@@ -184,13 +184,13 @@ def run_packet_export_etl(
     if not exports.files.sizes:
         raise InputError(f"There is no packet export (.csv) in {location}.")
     require_flow_key_fields(exports)
-    with scratch_scope(spark):
+    with job_scope(spark):
         return run_packet_etl(materialize(read_packet_exports(exports), "packets"), output_dir, settings)
 
 
 def run_flow_etl(flows: DataFrame, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS) -> Dataset:
     """Clean and scale standardised flow records. No further features are derived."""
-    with scratch_scope(flows.sparkSession):
+    with job_scope(flows.sparkSession):
         return _deliver(prepare_dataset(flows, settings), output_dir, settings, unique_ids=False)
 
 
@@ -204,7 +204,7 @@ def run_flow_csv_etl(
     logger.info("Found %d flow files in %s", len(files.files.sizes), location)
     flows = read_flow_csv(files)
     require_connection_columns(flows)
-    with scratch_scope(spark):
+    with job_scope(spark):
         return run_flow_etl(materialize(flows, "flows"), output_dir, settings)
 
 

@@ -13,7 +13,7 @@ from wiresift.operators.scaling import Z_SCORE, Scaler, fit_scaler
 from wiresift.operators.sessions import add_direction_totals
 from wiresift.operators.spans import DEFAULT_TIMEOUT
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_TEST, assign_splits
-from wiresift.storage import materialize, scratch_scope
+from wiresift.storage import job_scope, materialize
 
 PACKET_COLUMNS = ("source_file", "frame_no", "ip_src", "ip_dst")
 _OWN_FEATURES = tuple(
@@ -71,7 +71,7 @@ def run_packet_feature_job(packets: DataFrame, output_dir: str, seed: int = DEFA
     The sets go to `packets/split=train` and `packets/split=test`.
     """
     spark, location = packets.sparkSession, f"{output_dir}/packets"
-    with scratch_scope(spark):
+    with job_scope(spark):
         features = materialize(packet_features(packets), "features")
         assigned = assign_splits(features, ["ip_src", "source_pos"], TRAIN_TEST, seed=seed)
         scaler = fit_on_training_rows(assigned.where("split = 'train'").selectExpr(*FEATURES))

@@ -6,7 +6,7 @@ from wiresift.frames import derive
 from wiresift.operators import spans
 from wiresift.operators.spans import DEFAULT_TIMEOUT, SESSION_ID, SPAN_SCHEMA, VOLUME_AND_FLAGS
 from wiresift.sinks.batch_tables import AppendTable, KeyedTable
-from wiresift.storage import materialize, scratch_scope
+from wiresift.storage import job_scope, materialize
 
 
 class SessionStore:
@@ -35,7 +35,7 @@ class SessionStore:
         sessions of other flows are not rewritten.
         """
         batch = self._loaded.next_batch()
-        with scratch_scope(self.spark):
+        with job_scope(self.spark):
             offered = packets.select("source_file").distinct()
             captures = materialize(offered.join(self.loaded_captures(), "source_file", "left_anti"), "captures")
             n_captures = captures.count()

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wiresift.models.isolation_forest import IsolationForest
 from wiresift.plans import classification, detection, flow_models
 from wiresift.plans.etl import Dataset, build_sessions
+from wiresift.sinks.datasets import write_parquet
 from wiresift.sources.tables import read_flow_records, read_packets, read_table
-from wiresift.storage import new_folder, scratch_scope
+from wiresift.storage import job_scope, new_folder
 
 
 def _session_dataset(spark: SparkSession, data_dir: str) -> Dataset:
@@ -20,28 +21,32 @@ def intrusion_detection_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions scored by their distance to the nearest of five cluster centres."""
-    return detection.find_cluster_outliers(_session_dataset(spark, data_dir), new_folder(spark, "clusters"))
+    with job_scope(spark):
+        return detection.find_cluster_outliers(_session_dataset(spark, data_dir), new_folder(spark, "clusters"))
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five main directions of variation in the session features."""
-    with scratch_scope(spark):
+    with job_scope(spark):
         return detection.fit_session_components(_session_dataset(spark, data_dir)).to_frame(spark)
 
 
 def pca_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions scored by how badly the five main components reconstruct them."""
-    return detection.find_reconstruction_outliers(_session_dataset(spark, data_dir))
+    with job_scope(spark):
+        return detection.find_reconstruction_outliers(_session_dataset(spark, data_dir), new_folder(spark, "pca"))
 
 
 def anomaly_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each traffic label the three anomaly models and the fixed rules flag."""
-    return detection.compare_detectors(_session_dataset(spark, data_dir))
+    with job_scope(spark):
+        comparison = detection.compare_detectors(_session_dataset(spark, data_dir))
+        return write_parquet(comparison, new_folder(spark, "comparison"))
 
 
 def attack_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's probability of being an attack, from a forest trained on the train split."""
-    with scratch_scope(spark):
+    with job_scope(spark):
         dataset = _session_dataset(spark, data_dir)
         return classification.train_attack_classifier(dataset, new_folder(spark, "classifier"))
 
@@ -60,7 +65,7 @@ def isolation_forest_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def normal_profile_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """New flows scored by a stored model of the flow records that are labelled normal."""
     location = new_folder(spark, "normal-profile")
-    with scratch_scope(spark):
+    with job_scope(spark):
         flow_models.fit_normal_profile(read_flow_records(spark, data_dir)).save(spark, location)
     new_flows = read_table(spark, data_dir, "new_flows").where(flow_models.SCORABLE)
     verdicts = flow_models.score_flows(new_flows, IsolationForest.load(spark, location))

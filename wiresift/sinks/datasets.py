@@ -7,6 +7,8 @@ from wiresift.frames import run_together
 
 # Standard CSV: quotes are doubled, and spaces around a value belong to it.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Higher levels take several times as long to save another fifth of the bytes.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def write_parquet(frame: DataFrame, location: str) -> DataFrame:
@@ -20,7 +22,7 @@ def write_dataset(frame: DataFrame, base: str) -> DataFrame:
     written, _ = run_together(
         frame.sparkSession,
         lambda: write_parquet(frame, f"{base}.parquet"),
-        lambda: frame.write.csv(f"{base}.csv.gz", mode="overwrite", compression="gzip", **_CSV_DIALECT),
+        lambda: frame.write.options(**_FAST_GZIP).csv(f"{base}.csv.gz", mode="overwrite", **_CSV_DIALECT),
     )
     return written
 

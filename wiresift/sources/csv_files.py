@@ -28,7 +28,7 @@ _BLOCK_BYTES = 1 << 20
 _MAX_COLUMNS = 10_000
 _HEADER_SCHEMA = "file_path string, header array<string>"
 _BLOCK_SCHEMA = f"{_HEADER_SCHEMA}, lines_before bigint, lines array<string>"
-_DIALECT = "map('escape', '\"')"
+_DIALECT = r"""map('escape', '"', 'lineSep', '\n')"""
 
 
 class CsvFiles:

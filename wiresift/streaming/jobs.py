@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wiresift.storage import scratch_scope
+from wiresift.storage import job_scope
 
 DEFAULT_FILES_PER_BATCH = 10_000
 
@@ -48,7 +48,7 @@ class MergingJob(StreamJob):
 
     def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
         def merge_and_tidy(rows: DataFrame, batch: int) -> None:
-            with scratch_scope(self.spark):
+            with job_scope(self.spark):
                 self.merge(rows, batch)
 
         return writer.foreachBatch(merge_and_tidy)
