@@ -1,4 +1,4 @@
-"""Compare tables as multisets of rows, allowing for floating-point rounding."""
+"""Compare tables as multisets of rows, allowing for rounding; times must agree to the microsecond."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -12,12 +12,14 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<strin
 
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value is None for value in row], [float(f"{value:.7g}") for value in row if isinstance(value, float)]
+    floats = [value for value in row if isinstance(value, float)]
+    return exact, [value is None for value in row], [float(f"{value:.7g}") for value in floats], floats
 
 
 def _same(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
+        is_epoch_time = 1.5e9 < left < 2e9
+        return abs(left - right) < 5e-7 if is_epoch_time else math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
     return left == right and type(left) is type(right)
 
 
@@ -32,11 +34,16 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert not differences, f"{got_row} differs in (position, got, wanted): {differences}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the columns, types and rows that DuckDB gives for the SQL over the folder's tables."""
+def run_sql(sql: str, data_dir: str) -> list[tuple]:
+    """DuckDB's result for SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
-        described = connection.execute(f"DESCRIBE {sql}").fetchall()
-        assert actual.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
-        assert_same_rows(actual, connection.execute(sql).fetchall())
+        return connection.execute(sql).fetchall()
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
+    """The frame has the columns, types and rows of `run_sql`."""
+    described = run_sql(f"DESCRIBE {sql}", data_dir)
+    assert actual.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
+    assert_same_rows(actual, run_sql(sql, data_dir))

@@ -8,17 +8,22 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.building import decoded_packets, ip_frame, packet, pcap, sample_files, tcp, write_tree
-from tests.comparing import assert_same_rows
+from tests import brute_force
+from tests.awkward_tables import write_table
+from tests.building import decoded_packets, ip_frame, is_input, packet, pcap, sample_files, tcp, write_tree
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 from wiresift import cli
 from wiresift.errors import InputError
+from wiresift.frames import conform
 from wiresift.operators.cleaning import clean
 from wiresift.operators.scaling import Z_SCORE, Scaler
 from wiresift.operators.session_features import session_table
 from wiresift.operators.traffic import timeline
 from wiresift.plans import etl
 from wiresift.plans.packet_features import FEATURES, packet_features, run_packet_feature_job
+from wiresift.queries.definitions import definition
 from wiresift.sinks.datasets import read_csv, write_parquet
+from wiresift.sources.captures import CAPTURE_SUFFIXES
 from wiresift.sources.tables import read_flow_records, read_packets, read_table
 
 HANDSHAKE = [
@@ -85,6 +90,28 @@ def test_captures_get_round_trips_and_labels_and_bad_files_are_recorded(spark, t
     assert_same_rows(audit, zip(files, [4, 4, 0, 0]))
 
 
+def test_sample_captures_give_what_plain_decoding_and_plain_sql_give(spark, data_dir, tmp_path):
+    files = sample_files(data_dir, "capture_files")
+    # The rank in front of the base name makes names sort as the paths do.
+    frames = [
+        {"source_file": f"{rank:05}/{path.rsplit('/')[-1]}", "frame_no": number, "ts_us": ts_us, "frame_len": length}
+        | brute_force.frame_fields(frame)
+        for rank, path in enumerate(sorted(path for path in files if is_input(path, CAPTURE_SUFFIXES)))
+        for number, (ts_us, length, frame) in enumerate(brute_force.capture_frames(files[path]), start=1)
+    ]
+    write_table(tmp_path, "tcp_segments", frames)
+    round_trips = {(file, number): rtt for file, number, _, rtt in run_sql(definition("tcp_ack_rtt"), str(tmp_path))}
+    for frame in frames:
+        frame["tcp_analysis_ack_rtt"] = round_trips.get((frame["source_file"], frame["frame_no"]))
+        frame["tcp_srcport"], frame["tcp_dstport"] = frame.get("src_port"), frame.get("dst_port")
+        frame["tcp_flags"] = hex(frame["tcp_flags"]) if "tcp_flags" in frame else None
+    write_table(tmp_path, "packets", frames)
+
+    dataset = etl.run_capture_etl(spark, write_tree(tmp_path / "in", files), f"{tmp_path}/out")
+    expected = f"SELECT * REPLACE (substr(source_file, 7) AS source_file) FROM ({definition('packet_etl')})"
+    assert_matches_sql(conform(dataset.rows, etl.SESSION_DATASET_SCHEMA), expected, str(tmp_path))
+
+
 def test_exported_packets_give_the_same_dataset_as_the_table(spark, small_data_dir, tmp_path):
     decoded = read_table(spark, small_data_dir, "packets").selectExpr(
         "* EXCEPT (source_file)", "concat(source_file, '.csv') AS source_file"

@@ -8,22 +8,22 @@ _HEX = r"r'^ *(?:0[xX])?0*([0-9a-fA-F]{1,8}) *\z'"
 _COMMON_FLAG_MASKS = (ACK, PSH | ACK, SYN, SYN | ACK, FIN | ACK, RST | ACK)
 
 
-def _digits_and_point(text: str, shift: int) -> tuple[str, str]:
-    """A decimal's digits, and how many stand before the point once it has moved `shift` places to the right.
+def _shifted_integer(text: str, sql_type: str, shift: int = 0, round_down: bool = False) -> str:
+    """Any decimal text with its point moved `shift` places to the right, cut toward zero or rounded down.
 
     Moving the point in the text is exact for any length and exponent, where a double or a decimal would round.
+    Few values get this far, so the work sits in a lambda, for which Spark generates no code. Inlined for a dozen
+    columns it would give a method too large for the JVM to compile.
     """
-    digits = rf"regexp_replace({text}, r'[eE].*|\D', '')"
-    written_point = rf"length(regexp_extract({text}, r'^[ +-]*(\d*)'))"
-    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)') AS DOUBLE), 0)"
+    digits, negative = r"regexp_replace(t, r'[eE].*|\D', '')", "startswith(ltrim(t), '-')"
+    written_point = r"length(regexp_extract(t, r'^[ +-]*(\d*)'))"
+    exponent = "coalesce(try_cast(regexp_extract(t, '[eE](.*)') AS DOUBLE), 0)"
     # Twenty more places overflow every integer type, so larger exponents need no longer padding.
-    return digits, f"int(least(greatest({written_point} + {exponent} + {shift}, 0), length({text}) + 20))"
-
-
-def _cut_toward_zero(text: str, shift: int, sql_type: str) -> str:
-    digits, point = _digits_and_point(text, shift)
-    sign = f"if(startswith(ltrim({text}), '-'), '-0', '0')"
-    return f"try_cast(concat({sign}, rpad({digits}, {point}, '0')) AS {sql_type})"
+    point = f"int(least(greatest({written_point} + {exponent} + {shift}, 0), length(t) + 20))"
+    whole = f"try_cast(concat(if({negative}, '-0', '0'), rpad({digits}, {point}, '0')) AS {sql_type})"
+    if round_down:
+        whole = f"try_subtract({whole}, int({negative} AND substr({digits}, {point} + 1) RLIKE '[1-9]'))"
+    return f"transform(array({text}), t -> if(t RLIKE {_DECIMAL}, {whole}, NULL))[0]"
 
 
 def parse_double(text: str) -> str:
@@ -34,7 +34,7 @@ def parse_double(text: str) -> str:
 def parse_integer(text: str, sql_type: str = "INT") -> str:
     """Decimal text cut toward zero: `80.0` is 80 and `1e2` is 100."""
     return rf"""CASE WHEN {text} RLIKE r'^\d+\z' THEN try_cast({text} AS {sql_type})
-                     WHEN {text} RLIKE {_DECIMAL} THEN {_cut_toward_zero(text, 0, sql_type)} END"""
+                     WHEN {text} IS NOT NULL THEN {_shifted_integer(text, sql_type)} END"""
 
 
 def parse_long(text: str) -> str:
@@ -59,9 +59,6 @@ def parse_port(text: str) -> str:
 
 def parse_epoch_micros(text: str) -> str:
     """Epoch seconds as exact microseconds, rounded down."""
-    digits, point = _digits_and_point(text, 6)
-    was_rounded_up = f"startswith(ltrim({text}), '-') AND substr({digits}, {point} + 1) RLIKE '[1-9]'"
     return rf"""CASE WHEN {text} RLIKE r'^\d+\.\d{{6,}}\z'
                      THEN try_cast(replace(left({text}, instr({text}, '.') + 6), '.') AS BIGINT)
-                     WHEN {text} RLIKE {_DECIMAL}
-                     THEN try_subtract({_cut_toward_zero(text, 6, "BIGINT")}, int({was_rounded_up})) END"""
+                     ELSE {_shifted_integer(text, "BIGINT", shift=6, round_down=True)} END"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from wiresift.frames import derive, join_null_safe, named
+from wiresift.frames import derive, named
 from wiresift.functions.baselines import DEFAULT_DEVIATIONS, baseline_sums, baseline_verdict
 from wiresift.functions.sql import seconds, total, window_number
 from wiresift.operators.flows import valid_flows
@@ -102,10 +102,8 @@ def service_usage(flows: DataFrame) -> DataFrame:
         .groupBy(*service)
         .agg(*named({"hits": "sum(count)", "active_minutes": "count(1)", "peak_per_minute": "max(count)"}))
     )
-    # A null-safe join shuffles both sides afresh, which lets adaptive execution split a scanner's many services.
-    return join_null_safe(usage, valid.groupBy("src_ip").count(), ["src_ip"]).selectExpr(
-        *service, "hits", "hits / count AS share", "active_minutes", "peak_per_minute"
-    )
+    with_totals = attach_group_values(usage, valid.groupBy("src_ip").count(), ["src_ip"], "count", spread_by="dst_ip")
+    return with_totals.selectExpr(*service, "hits", "hits / count AS share", "active_minutes", "peak_per_minute")
 
 
 def baseline_deviations(packets: DataFrame, min_history: int = 10, deviations: int = DEFAULT_DEVIATIONS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Join group-level values back to the rows of their groups without a hot join partition."""
+"""Joins between rows and the groups they belong to, without a hot join partition."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,16 @@ from wiresift.functions.sql import total
 from wiresift.operators.slices import slice_rows
 from wiresift.storage import materialize
 
+MAX_BROADCAST_KEYS = 500_000
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
+    """The rows that match one of at most `n_keys` keys in all of its columns.
+
+    Few keys are broadcast, so the rows are not shuffled at all. With more, adaptive execution splits hot partitions.
+    """
+    return rows.join(F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys, keys.columns, "left_semi")
+
 
 def attach_group_values(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str

@@ -88,7 +88,7 @@ def count_indicators(sessions: DataFrame) -> DataFrame:
     )
 
 
-def judge_indicators(flows: DataFrame) -> DataFrame:
+def evaluate_indicators(flows: DataFrame) -> DataFrame:
     """Each indicator's confusion counts, precision and recall over the labelled flows that it can be computed for."""
     verdicts = []
     for indicator, (fires, categories) in _INDICATOR_TARGETS.items():

@@ -7,6 +7,7 @@ from wiresift.functions import network
 from wiresift.functions.baselines import DEFAULT_DEVIATIONS, baseline_sums, baseline_verdict
 from wiresift.functions.sql import floor_div, total, window_number
 from wiresift.operators.flows import valid_flows
+from wiresift.operators.lookups import keep_matching
 from wiresift.operators.packets import packet_order
 from wiresift.operators.slices import SlicedGroups
 from wiresift.storage import materialize
@@ -74,17 +75,17 @@ def find_spikes(
 
 def explain_spikes(packets: DataFrame, top: int = 5) -> DataFrame:
     """For each spike, the `top` pairs of hosts by bytes, with their share of the minute."""
-    # Once the spikes are written Spark knows their size, and can filter the packets by them without a shuffle.
     spikes = materialize(find_spikes(packets).selectExpr("window_no", "byte_count AS minute_bytes"), "spikes")
+    addressed = with_minute(packets.where("ip_src IS NOT NULL AND ip_dst IS NOT NULL"))
     rank = "row_number() OVER (PARTITION BY window_no ORDER BY byte_count DESC, ip_src, ip_dst)"
-    share = "try_divide(byte_count, minute_bytes)"
     return (
-        with_minute(packets.where("ip_src IS NOT NULL AND ip_dst IS NOT NULL"))
-        .join(spikes, "window_no")
-        .groupBy("window_no", "minute_bytes", "ip_src", "ip_dst")
+        keep_matching(addressed, spikes.select("window_no"), spikes.count())
+        .groupBy("window_no", "ip_src", "ip_dst")
         .agg(*named(VOLUME))
-        .selectExpr("window_no", f"{rank} AS rank_no", "ip_src", "ip_dst", *VOLUME, f"{share} AS share")
+        .selectExpr("window_no", f"{rank} AS rank_no", "ip_src", "ip_dst", *VOLUME)
         .where(f"rank_no <= {top}")
+        .join(spikes, "window_no")
+        .selectExpr("* EXCEPT (minute_bytes)", "try_divide(byte_count, minute_bytes) AS share")
     )
 
 

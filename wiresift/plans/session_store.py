@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.frames import derive
 from wiresift.operators import spans
+from wiresift.operators.lookups import keep_matching
 from wiresift.operators.spans import DEFAULT_TIMEOUT, SESSION_ID, SPAN_SCHEMA, VOLUME_AND_FLAGS
 from wiresift.sinks.batch_tables import AppendTable, KeyedTable
 from wiresift.storage import job_scope, materialize
@@ -40,7 +41,7 @@ class SessionStore:
             captures = materialize(offered.join(self.loaded_captures(), "source_file", "left_anti"), "captures")
             n_captures = captures.count()
             if n_captures:
-                self._merge_packets(packets.join(captures, "source_file", "left_semi"), batch)
+                self._merge_packets(keep_matching(packets, captures, n_captures), batch)
                 self._loaded.write(batch, captures)
         return n_captures
 

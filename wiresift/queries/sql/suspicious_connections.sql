@@ -1,5 +1,5 @@
 -- builds on: session_totals
-WITH judged AS (
+WITH checked AS (
     SELECT session_id, src_ip, dst_ip, dst_port, start_us, pkt_count, byte_count,
            if(byte_count > 1000000 AND end_us - start_us < 60000000, ['exfil'], [])
            || if(pkt_count * 1000 > end_us - start_us AND pkt_count > 3, ['flood'], [])
@@ -7,4 +7,4 @@ WITH judged AS (
     FROM session_totals
     WHERE start_us IS NOT NULL AND src_ip IS NOT NULL AND dst_ip IS NOT NULL
 )
-SELECT * FROM judged WHERE len(reasons) > 0
+SELECT * FROM checked WHERE len(reasons) > 0

@@ -16,7 +16,7 @@ def indicators_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the three attack indicators against the exporter's labels."""
-    return reports.judge_indicators(read_flow_records(spark, data_dir))
+    return reports.evaluate_indicators(read_flow_records(spark, data_dir))
 
 
 def port_scans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ class CsvFiles:
         positions = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
         origin = ["_file_path", "_line_no"] if numbered else ["_file_path"]
         line_schema = ", ".join(f"c{index} string" for index in range(width))
-        cells = {name: f"get(cells, positions[{index}])" for index, name in enumerate(columns)}
+        chosen = "transform(positions, at -> if(get(cells, at) IN ('', 'NA'), NULL, get(cells, at)))"
         return (
             self._blocks(numbered)
             .withColumn("positions", positions)
@@ -70,7 +70,8 @@ class CsvFiles:
                 f"from_csv(line, '{line_schema}', {_DIALECT}) AS parsed",
             )
             .selectExpr(*origin, "positions", "array(parsed.*) AS cells")
-            .select(*origin, *named({name: f"if({cell} IN ('', 'NA'), NULL, {cell})" for name, cell in cells.items()}))
+            .selectExpr(*origin, f"{chosen} AS chosen")
+            .select(*origin, *named({name: f"chosen[{index}]" for index, name in enumerate(columns)}))
         )
 
     def _blocks(self, numbered: bool) -> DataFrame:

@@ -88,9 +88,9 @@ def locate_tree(location: str) -> FolderTree:
         return FolderTree(file_system, path)
     if kind == fs.FileType.File:
         root, name = posixpath.split(path)
-        return FolderTree(file_system, root or ".", (re.sub(r"([*?\[])", r"[\1]", name),))
+        return FolderTree(file_system, root, (re.sub(r"([*?\[])", r"[\1]", name),))
     root = posixpath.dirname(path[: wildcard.start()])
-    return FolderTree(file_system, root or ".", tuple(path.removeprefix(root).lstrip("/").split("/")))
+    return FolderTree(file_system, root, tuple(path.removeprefix(root).lstrip("/").split("/")))
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Locations on shared storage, and the intermediate tables that jobs keep there."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -39,7 +40,7 @@ def open_location(location: str) -> tuple[fs.FileSystem, str]:
     scheme, authority = urlsplit(location)[:2]
     path = location.removeprefix(f"{scheme}:").removeprefix(f"//{authority}") if scheme else location
     if scheme in ("", "file"):
-        return fs.LocalFileSystem(), path
+        return fs.LocalFileSystem(), os.path.abspath(path)
     file_system, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
     return file_system, root.rstrip("/") + path
 

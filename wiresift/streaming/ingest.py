@@ -92,11 +92,11 @@ class FlowCsvIngest(FileIngest):
 
     def append(self, files: FileSet, batch: int) -> None:
         flows = conform(read_flow_csv(CsvFiles(files), keep_unknown=False, path_column="file_path"), self._flows.schema)
-        judged = derive(materialize(flows, "batch"), {"reason": REJECTION_REASON})
+        checked = derive(materialize(flows, "batch"), {"reason": REJECTION_REASON})
         run_together(
             self.spark,
-            lambda: self._flows.write(batch, judged.where("reason IS NULL")),
-            lambda: self._rejects.write(batch, judged.where("reason IS NOT NULL")),
+            lambda: self._flows.write(batch, checked.where("reason IS NULL")),
+            lambda: self._rejects.write(batch, checked.where("reason IS NOT NULL")),
         )
 
     def table(self) -> DataFrame:
