@@ -30,9 +30,12 @@ _SAMPLES_PER_SLICE = 20
 # 0 in light groups; in heavy ones unique across the table and rising with the group's order.
 SLICE = "_slice"
 _HEAVY = "_heavy"
+_LIGHT = {SLICE: "0", _HEAVY: "false"}
 # Keys such as addresses share long prefixes; sorting on their hash first settles most comparisons in one word.
 GROUP_HASH = "_group_hash"
 
+_CutPoints = dict[tuple, list[tuple]]
+
 
 @dataclass(frozen=True)
 class SlicedGroups:
@@ -51,7 +54,7 @@ class SlicedGroups:
         """Find the heavy groups. This scans the key and order columns, so `rows` should be cheap to read again."""
         keys, order = tuple(keys), tuple(order)
         cuts = _sample_cut_points(rows, keys, order, min_slice_rows)
-        sliced = _assign_slices(rows, keys, order, cuts) if cuts else derive(rows, {SLICE: "0", _HEAVY: "false"})
+        sliced = _assign_slices(rows, keys, order, cuts) if cuts else derive(rows, _LIGHT)
         if keys:
             sliced = sliced.withColumn(GROUP_HASH, F.xxhash64(*map(quoted, keys)))
         n_slices = sum(len(points) + 1 for points in cuts.values())
@@ -158,7 +161,7 @@ def slice_rows(spark: SparkSession, n_rows: int, min_slice_rows: int = MIN_SLICE
 
 def _sample_cut_points(
     rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], min_slice_rows: int
-) -> dict[tuple, list[tuple]]:
+) -> _CutPoints:
     """For each heavy group, the order values at which its second and later slices begin.
 
     Each point ends in a share from 0 to 1. It is above 0 only where equal rows fill more than a slice, and then
@@ -171,7 +174,7 @@ def _sample_cut_points(
     step = min(_SAMPLES_PER_SLICE, size)
     sample = rows.select(*map(quoted, keys + order)).sample(step / size, seed=0).toArrow()
     ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
-    cuts = {}
+    cuts: _CutPoints = {}
     for key, members in groupby(zip(*ordered.to_pydict().values()), lambda row: row[: len(keys)]):
         for row, equal in groupby(list(members)[step::step]):
             ties = len(list(equal))
@@ -179,10 +182,8 @@ def _sample_cut_points(
     return cuts
 
 
-def _assign_slices(
-    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], cuts: dict[tuple, list[tuple]]
-) -> DataFrame:
-    """Add `SLICE` by a binary search of the group's cut points, unrolled so that it stays in generated code."""
+def _with_cut_points(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], cuts: _CutPoints) -> DataFrame:
+    """Add the group's `_cuts` and the number of its `_first_slice`; both are null in light groups."""
     field = {name: StructField(name, rows.schema[name].dataType) for name in keys + order}
     point = StructType([*(field[name] for name in order), StructField("_share", DoubleType())])
     lookup_fields = [StructField("_cuts", ArrayType(point)), StructField("_first_slice", IntegerType())]
@@ -193,17 +194,23 @@ def _assign_slices(
     lookup = local_frame(rows.sparkSession, lookup_rows, StructType([*(field[name] for name in keys), *lookup_fields]))
     lookup = derive(lookup, {"_cuts": "sort_array(_cuts)"})
     if keys:
-        searching = join_null_safe(rows, F.broadcast(lookup), keys, "left")
-    else:
-        searching = rows.withColumns({"_cuts": lookup.select("_cuts").scalar(), "_first_slice": F.lit(1)})
+        return join_null_safe(rows, F.broadcast(lookup), keys, "left")
+    return rows.withColumns({"_cuts": lookup.select("_cuts").scalar(), "_first_slice": F.lit(1)})
 
+
+def _assign_slices(rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], cuts: _CutPoints) -> DataFrame:
+    """Add `SLICE` by a binary search of the group's cut points, unrolled so that it stays in generated code."""
+    with_cuts = _with_cut_points(rows, keys, order, cuts)
     divides_ties = any(point[-1] > 0 for points in cuts.values() for point in points)
-    searching = derive(searching, {"_share": "rand(0)" if divides_ties else "0D", "_passed": "0"})
+    searching = derive(with_cuts, {"_share": "rand(0)" if divides_ties else "0D", "_passed": "0"})
     own_point = f"struct({', '.join([*map(quoted, order), '_share'])})"
     for bit in reversed(range(max(map(len, cuts.values())).bit_length())):
         reached = f"get(_cuts, _passed + {2**bit - 1}) <= {own_point}"
         searching = derive(searching, {"_passed": f"_passed + if({reached}, {2**bit}, 0)"})
     sliced = derive(searching, {SLICE: "coalesce(_first_slice + _passed, 0)", _HEAVY: "_first_slice IS NOT NULL"})
     sliced = sliced.drop("_cuts", "_first_slice", "_share", "_passed")
-    # Equal rows are divided at random, and every later pass has to see the same division.
-    return materialize(sliced, "slices") if divides_ties else sliced
+    if not divides_ties:
+        return sliced
+    # Equal rows were divided at random, and every later pass has to see the same division.
+    light = derive(with_cuts.where("_first_slice IS NULL").drop("_cuts", "_first_slice"), _LIGHT)
+    return light.unionByName(materialize(sliced.where(_HEAVY), "slices"))
