@@ -153,6 +153,14 @@ def test_unusable_input_fails_with_its_cause(spark, tmp_path, job, files, cause)
         job(spark, write_tree(tmp_path / "in", files), f"{tmp_path}/out")
 
 
+def test_unlabelled_datasets_with_pooled_entropy(spark, small_data_dir, tmp_path):
+    decoded = read_table(spark, small_data_dir, "packets")
+    dataset = etl.run_packet_etl(decoded, str(tmp_path), etl.EtlSettings(labelled=False, entropy_scope="table"))
+    assert "tcp_flag_entropy" in dataset.cleaner.dropped_columns and "label" not in dataset.rows.columns
+    assert dataset.cleaner.n_rows == session_table(read_packets(spark, small_data_dir)).count()
+    assert etl.read_report(spark, str(tmp_path)).first()[3:] == (None,) * 4
+
+
 def test_only_invalid_packets_give_an_empty_dataset(spark, tmp_path):
     dataset = etl.run_packet_etl(decoded_packets(spark, [packet(None, "a:1", "b:2")]), str(tmp_path))
     assert dataset.rows.isEmpty() and etl.read_report(spark, str(tmp_path)).first()[:2] == (0, 52)

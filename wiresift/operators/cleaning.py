@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
@@ -60,6 +61,10 @@ class Cleaner:
         """The numeric columns of the cleaned table, so that a scaler needs no pass of its own."""
         return {column.name: column.after for column in self.columns if not column.dropped}
 
+    def also_rejecting(self, reason: str, n_rows: int) -> Self:
+        """Account for rows that were left out of the table before it was profiled."""
+        return replace(self, n_rejected=self.n_rejected | {reason: self.n_rejected[reason] + n_rows})
+
     def transform(self, flows: DataFrame) -> DataFrame:
         types = dict(flows.dtypes)
         fills = {

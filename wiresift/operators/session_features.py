@@ -193,8 +193,12 @@ def pool_flag_entropy(sessions: DataFrame) -> DataFrame:
 
 
 def session_table(
-    packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, iat_scope: IatScope = "flow", labelled: bool = True
+    packets: DataFrame,
+    timeout: float = DEFAULT_TIMEOUT,
+    iat_scope: IatScope = "flow",
+    labelled: bool = True,
+    untimed: bool = True,
 ) -> DataFrame:
     """The session table as datasets hold it, before cleaning and scaling: 50 columns, or 52 with labels."""
-    sessions = measure_sessions(packets, timeout, iat_scope).drop("start_us", "end_us", "n_gaps")
+    sessions = measure_sessions(packets, timeout, iat_scope, untimed).drop("start_us", "end_us", "n_gaps")
     return label_sessions(sessions) if labelled else sessions

@@ -10,7 +10,7 @@ An output folder holds:
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Literal
 
@@ -87,15 +87,21 @@ class Dataset:
 
 
 def build_sessions(packets: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """The session table of standard packets, computed once, because every later step reads it."""
-    sessions = materialize(session_table(packets, settings.timeout, settings.iat_scope, settings.labelled), "sessions")
-    return pool_flag_entropy(sessions) if settings.entropy_scope == "table" else sessions
+    """The sessions of standard packets that have a time, computed once, because every later step reads them."""
+    pooled = settings.entropy_scope == "table"
+    sessions = session_table(packets, settings.timeout, settings.iat_scope, settings.labelled, untimed=pooled)
+    sessions = materialize(sessions, "sessions")
+    return pool_flag_entropy(sessions).where("flow_start IS NOT NULL") if pooled else sessions
+
+
+def count_untimed_sessions(cleaner: Cleaner, packets: DataFrame) -> Cleaner:
+    """Complete the audit of `build_sessions`: each packet without a time is a session that cleaning would remove."""
+    return cleaner.also_rejecting("no_time", packets.where("ts_us IS NULL").count())
 
 
 def prepare_dataset(flows: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS) -> Dataset:
     """Clean and scale a flow or session table. The rows stay a lazy projection of it."""
     cleaner = fit_cleaner(flows, settings.never_fill, settings.never_drop)
-    logger.info("Cleaning keeps %d of %d rows and drops %s", cleaner.n_valid, cleaner.n_rows, cleaner.dropped_columns)
     scaler = scaler_from_statistics(cleaner.cleaned_statistics, settings.method, settings.never_scale)
     return Dataset(scaler.transform_finite(cleaner.transform(flows)), cleaner, scaler)
 
@@ -111,18 +117,19 @@ def split_by_label(rows: DataFrame, seed: int = DEFAULT_SEED, unique_ids: bool =
 
 def _deliver(dataset: Dataset, output_dir: str, settings: EtlSettings, unique_ids: bool) -> Dataset:
     """Write everything that a run leaves behind, and return the dataset as read back."""
-    spark = dataset.rows.sparkSession
+    spark, cleaner = dataset.rows.sparkSession, dataset.cleaner
+    logger.info("Cleaning keeps %d of %d rows and drops %s", cleaner.n_valid, cleaner.n_rows, cleaner.dropped_columns)
     write_rows = partial(_write_splits, unique_ids=unique_ids) if settings.split else _write_whole
     written, report, _, _ = run_together(
         spark,
         lambda: write_rows(dataset.rows, output_dir, settings),
         lambda: run_report(dataset.rows, settings.method),
         lambda: dataset.scaler.save(spark, f"{output_dir}/scaler"),
-        lambda: write_parquet(dataset.cleaner.audit(spark), f"{output_dir}/cleaning_audit"),
+        lambda: write_parquet(cleaner.audit(spark), f"{output_dir}/cleaning_audit"),
     )
     publish_report(report, output_dir)
-    logger.info("Wrote %d rows, the scaler and the report to %s", dataset.cleaner.n_valid, output_dir)
-    return Dataset(written, dataset.cleaner, dataset.scaler)
+    logger.info("Wrote %d rows, the scaler and the report to %s", cleaner.n_valid, output_dir)
+    return Dataset(written, cleaner, dataset.scaler)
 
 
 def _write_whole(rows: DataFrame, output_dir: str, settings: EtlSettings) -> DataFrame:
@@ -150,7 +157,9 @@ def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
 def run_packet_etl(decoded: DataFrame, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS) -> Dataset:
     """Turn decoded packets into a session dataset. Fails without packets or without the columns of the flow key."""
     with job_scope(decoded.sparkSession):
-        dataset = prepare_dataset(build_sessions(standardize_packets(decoded), settings), settings)
+        packets = standardize_packets(decoded)
+        dataset = prepare_dataset(build_sessions(packets, settings), settings)
+        dataset = replace(dataset, cleaner=count_untimed_sessions(dataset.cleaner, packets))
         if not dataset.cleaner.n_rows:
             raise InputError("The input holds no packets.")
         return _deliver(dataset, output_dir, settings, unique_ids=True)
@@ -170,7 +179,7 @@ def run_capture_etl(
         audit = captures.to_frame().join(counts, "file_path", "left").fillna(0)
         dataset, _ = run_together(
             spark,
-            lambda: run_packet_etl(add_round_trips(frames), output_dir, settings),
+            lambda: run_packet_etl(materialize(add_round_trips(frames), "packets"), output_dir, settings),
             lambda: write_parquet(audit, f"{output_dir}/ingest_audit"),
         )
         return dataset
