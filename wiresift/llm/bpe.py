@@ -4,14 +4,24 @@ import heapq
 import json
 import os
 import re
-from dataclasses import dataclass
-from pathlib import Path
+from functools import cached_property
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from tokenizers import Tokenizer
-from tokenizers.normalizers import Normalizer
-from tokenizers.pre_tokenizers import PreTokenizer
 
 from wiresift.errors import InputError
+from wiresift.llm.arrays import offsets_of, ranges, unpack
+
+# Words up to this many bytes are worked on side by side in arrays, longer ones one at a time.
+SHORT_WORD = 40
+
+# Tokenizer files spell a visible Latin-1 byte as itself, and the others, in order, as the characters from U+0100.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_STAND_INS = {byte: 0x100 + at for at, byte in enumerate(sorted(set(range(0x100)) - set(_VISIBLE)))}
+_STOOD_FOR = {stand_in: byte for byte, stand_in in _STAND_INS.items()}
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -25,69 +35,97 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder, file_name)
 
 
-@dataclass(frozen=True)
+def token_bytes(token: str) -> bytes:
+    return token.translate(_STOOD_FOR).encode("latin-1")
+
+
 class Vocabulary:
-    """Token ids and merge ranks.
+    """Tokens and merges. Row `r` of `merges` holds the left, right and resulting id of the merge of rank `r`.
 
-    Normalising and cutting text into words is left to the tokenizer's own rules, because they depend on the Unicode
-    tables that its library was built with.
+    How unusual characters are normalised and classed is left to the tokenizer's own rules, because that depends on
+    the Unicode tables that its library was built with.
     """
 
-    ids: dict[str, int]
-    ranks: dict[tuple[str, str], int]
-    special_ids: dict[str, int]
-    word_end: str
-    normalizer: Normalizer | None
-    pre_tokenizer: PreTokenizer
-    has_decoder: bool
-
-    @classmethod
-    def load(cls, path: str) -> "Vocabulary":
-        tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
+    def __init__(self, path: str) -> None:
+        tokenizer = Tokenizer.from_file(path)
         definition = json.loads(tokenizer.to_str())
         model, added = definition["model"], definition["added_tokens"]
         options = [model.get(name) for name in _UNSUPPORTED_MODEL_OPTIONS]
         options += [token[name] for token in added for name in _UNSUPPORTED_TOKEN_OPTIONS]
         if model["type"] != "BPE" or any(options) or "ByteLevel" not in json.dumps(definition["pre_tokenizer"]):
             raise InputError(f"{path} is not a plain byte-level BPE tokenizer.")
-        return cls(
-            ids=model["vocab"],
-            ranks={(left, right): rank for rank, (left, right) in enumerate(model["merges"])},
-            special_ids={token["content"]: token["id"] for token in added},
-            word_end=model["end_of_word_suffix"] or "",
-            normalizer=tokenizer.normalizer,
-            pre_tokenizer=tokenizer.pre_tokenizer,
-            has_decoder=definition["decoder"] is not None,
-        )
-
-    def split_specials(self, text: str) -> list[str]:
-        """Ordinary text at the even places, and the special strings between them at the odd ones."""
-        for special in self.special_ids:
-            if special in text:
-                longest_first = sorted(self.special_ids, key=len, reverse=True)
-                return re.split(f"({'|'.join(map(re.escape, longest_first))})", text)
-        return [text]
-
-    def words(self, text: str) -> list[str]:
-        """The words of ordinary text, spelled with one character per byte. Merges never cross them."""
+        self.ids: dict[str, int] = model["vocab"]
+        self.special_ids: dict[bytes, int] = {token["content"].encode(): token["id"] for token in added}
+        self.specials = re.compile(b"(%b)" % (b"|".join(map(re.escape, sorted(self.special_ids)[::-1])) or b"(?!)"))
+        self.word_end: str = model["end_of_word_suffix"] or ""
+        self.normalizer, self.pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.has_decoder = definition["decoder"] is not None
+        letters = [chr(byte).translate(_STAND_INS) for byte in range(0x100)]
+        self.byte_ids = np.array([self.ids[letter] for letter in letters])
+        self.last_byte_ids = np.array([self.ids[letter + self.word_end] for letter in letters])
+        self.merges = np.array([[self.ids[a], self.ids[b], self.ids[a + b]] for a, b in model["merges"]])
+
+    def words(self, text: str) -> list[bytes]:
+        """The normalised words of a text without special strings. Merges never cross them."""
         normalized = self.normalizer.normalize_str(text) if self.normalizer is not None else text
-        return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(normalized)]
+        return [token_bytes(word) for word, _ in self.pre_tokenizer.pre_tokenize_str(normalized)]
 
-    def merge(self, word: str) -> list[str]:
-        """The tokens of a word: neighbours are merged by rank, leftmost first, in O(n log n)."""
-        ranks, tokens = self.ranks, [*word[:-1], word[-1] + self.word_end, ""]
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, or the number of merges where it has none."""
+        ranks = self._pair_index.get_indexer((left * len(self.ids) + right).ravel()).reshape(left.shape)
+        return np.where(ranks < 0, len(self.merges), ranks)
+
+    def merge_all(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of many non-empty words.
+
+        Short words with equally many tokens form a matrix. One merge in each row makes it a column narrower, and
+        the words of that many bytes join it.
+        """
+        data, offsets = unpack(words)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        ids, n_ids = np.zeros(len(data), np.uint32), np.zeros(len(words), np.int64)
+        rows, tokens = np.empty(0, np.int64), np.empty((0, SHORT_WORD), np.int64)
+        for width in range(SHORT_WORD, 0, -1):
+            joining, columns = np.flatnonzero(lengths == width), np.arange(width)
+            letters = data[starts[joining, None] + columns]
+            unmerged = np.column_stack([self.byte_ids[letters[:, :-1]], self.last_byte_ids[letters[:, -1]]])
+            rows, tokens = np.concatenate([rows, joining]), np.concatenate([tokens, unmerged])
+            choices = self.ranks(tokens[:, :-1], tokens[:, 1:]) * SHORT_WORD + columns[:-1]
+            rank, at = np.divmod(choices.min(axis=1, initial=len(self.merges) * SHORT_WORD), SHORT_WORD)
+            done = rank == len(self.merges)
+            ids[starts[rows[done], None] + columns], n_ids[rows[done]] = tokens[done], width
+            rows, tokens, rank, at = rows[~done], tokens[~done], rank[~done], at[~done]
+            tokens = np.where(columns[:-1] < at[:, None], tokens[:, :-1], tokens[:, 1:])
+            tokens[np.arange(len(rows)), at] = self.merges[rank, 2]
+        for row in np.flatnonzero(lengths > SHORT_WORD):
+            merged = self.merge(data[offsets[row] : offsets[row + 1]].tobytes())
+            ids[starts[row] : starts[row] + len(merged)], n_ids[row] = merged, len(merged)
+        return pa.ListArray.from_arrays(offsets_of(n_ids), ids[ranges(starts, n_ids)])
+
+    def merge(self, word: bytes) -> list[int]:
+        """The ids of one word: neighbours are merged by rank, leftmost first, in O(n log n)."""
+        ranks, letters = self._pair_ranks, np.frombuffer(word, np.uint8)
+        tokens = [*self.byte_ids[letters[:-1]].tolist(), int(self.last_byte_ids[letters[-1]]), None]
         following, preceding = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
-        queue = [(ranks[pair], at) for at, pair in enumerate(zip(tokens, tokens[1:], strict=False)) if pair in ranks]
+        queue = [(ranks[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in ranks]
         heapq.heapify(queue)
         while queue:
             rank, at = heapq.heappop(queue)
             partner = following[at]
             if ranks.get((tokens[at], tokens[partner])) != rank:
                 continue
-            tokens[at], tokens[partner] = tokens[at] + tokens[partner], ""
+            tokens[at], tokens[partner] = self.merges.item(rank, 2), None
             following[at] = following[partner]
             preceding[following[at]] = at
             for left, right in ((preceding[at], at), (at, following[at])):
                 if (rank := ranks.get((tokens[left], tokens[right]))) is not None:
                     heapq.heappush(queue, (rank, left))
-        return [token for token in tokens if token]
+        return [token for token in tokens if token is not None]
+
+    @cached_property
+    def _pair_index(self) -> pd.Index:
+        return pd.Index(self.merges[:, 0] * len(self.ids) + self.merges[:, 1])
+
+    @cached_property
+    def _pair_ranks(self) -> dict[tuple[int, int], int]:
+        return {(left, right): rank for rank, (left, right, _) in enumerate(self.merges.tolist())}

@@ -5,6 +5,8 @@ transducer, which every executor maps into memory. Other words are merged when t
 on what the lexicon holds.
 """
 
+import re
+import string
 import uuid
 from dataclasses import dataclass
 
@@ -17,46 +19,77 @@ from pyspark.sql import functions as F
 
 from wiresift.errors import InputError
 from wiresift.llm.arrays import offsets_of, pack, unpack
-from wiresift.llm.bpe import Vocabulary
+from wiresift.llm.bpe import SHORT_WORD, Vocabulary
 from wiresift.llm.corpus import broadcast_model, map_slices, texts_of
 from wiresift.llm.transducer import Transducer, compile_transducer
 from wiresift.storage import new_folder, open_location, qualify
 
-LEXICON_WORDS = 200_000
-LONGEST_LEXICON_WORD = 48
-# Equal chunks of a slice are encoded once, so larger slices save work and cost memory.
+LEXICON_WORDS = 100_000
+# Equal words of a slice are looked up once, so larger slices save work and cost memory.
 _SLICE_BYTES = 6 << 20
+# Letters that normalising merely lower-cases, and the ASCII signs but the apostrophe. Most of what stands between
+# white space is some of the first followed by some of the second, and needs no call to the tokenizer's own rules.
+_PLAIN_CHUNK = "^([A-Za-zÀ-ÖØ-öø-ÿА-я]*)([!-&(-/:-@\\[-`{-~]*)$"
+_SIGNS = string.punctuation.replace("'", "")
+# Marks a special string among the words; no other word holds white space.
+_SPECIAL_MARK = b" "
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """What stands between white space, dictionary-encoded, and the offsets of the texts."""
-    chunks = pc.ascii_split_whitespace(texts)
-    return chunks.flatten().dictionary_encode(), chunks.offsets.to_numpy()
+def _concatenated(lists: pa.ListArray, picks: pa.Array, offsets: pa.Array) -> pa.ListArray:
+    """For each range of `picks`, the picked lists end to end."""
+    picked = lists.take(picks)
+    return pa.ListArray.from_arrays(picked.offsets.take(offsets), picked.values)
+
+
+def _replaced(lists: pa.ListArray, rows: pa.Array, replacements: pa.ListArray) -> pa.ListArray:
+    sources = np.arange(len(lists))
+    sources[rows] = len(lists) + np.arange(len(rows))
+    return pa.concat_arrays([lists, replacements]).take(sources)
 
 
-def _words(vocabulary: Vocabulary, chunks: pa.Array) -> pa.ListArray:
-    """The words of each chunk. A special string is a word too, marked by a leading space, which no other has."""
+def _chunk_words(vocabulary: Vocabulary, chunks: pa.Array) -> pa.ListArray:
+    """The words of each stretch of text without white space."""
 
-    def words_of(chunk: str) -> list[str]:
-        parts = vocabulary.split_specials(chunk)
-        words = vocabulary.words(parts[0])
-        for at in range(1, len(parts), 2):
-            words += f" {parts[at]}", *vocabulary.words(parts[at + 1])
+    def words_of(chunk: bytes) -> list[bytes]:
+        ordinary, *rest = vocabulary.specials.split(chunk)
+        words = vocabulary.words(ordinary.decode())
+        for special, ordinary in zip(rest[::2], rest[1::2], strict=True):
+            words += _SPECIAL_MARK + special, *vocabulary.words(ordinary.decode())
         return words
 
-    return pa.array(map(words_of, chunks.to_pylist()), pa.list_(pa.string()), size=len(chunks))
+    lowered = pc.utf8_lower(chunks)
+    data, offsets = unpack(lowered)
+    begins = np.zeros(len(data) + 1, bool)
+    begins[offsets] = begins[offsets[:-1] + pc.binary_length(pc.ascii_rtrim(lowered, _SIGNS))] = True
+    word_offsets = np.flatnonzero(begins)
+    plain = pa.ListArray.from_arrays(np.searchsorted(word_offsets, offsets), pack(data, word_offsets))
+    others = pc.indices_nonzero(pc.invert(pc.match_substring_regex(chunks, _PLAIN_CHUNK)))
+    split = [words_of(chunk) for chunk in chunks.take(others).cast(pa.binary()).to_pylist()]
+    return _replaced(plain, others, pa.array(split, plain.type))
 
 
-def _merged_ids(vocabulary: Vocabulary, word: str) -> list[int]:
-    if word.startswith(" "):
-        return [vocabulary.special_ids[word[1:]]]
-    return [vocabulary.ids[token] for token in vocabulary.merge(word)]
+def _split(vocabulary: Vocabulary, texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words of some texts, and each text as a list of their numbers."""
+    text_chunks = pc.ascii_split_whitespace(texts)
+    chunks = text_chunks.flatten().dictionary_encode()
+    chunk_words = _chunk_words(vocabulary, chunks.dictionary)
+    words = chunk_words.flatten().dictionary_encode()
+    numbered = pa.ListArray.from_arrays(chunk_words.offsets, words.indices)
+    return words.dictionary, _concatenated(numbered, chunks.indices, text_chunks.offsets)
 
 
-def _concatenated(lists: pa.ListArray, picks: pa.Array, offsets: np.ndarray) -> pa.ListArray:
-    """For each range of `picks`, the picked lists end to end."""
-    picked = lists.take(picks)
-    return pa.ListArray.from_arrays(picked.offsets.take(offsets), picked.values)
+def _splits_plainly(vocabulary: Vocabulary) -> bool:
+    """Whether `_split` agrees with the tokenizer on white space and on every plain character."""
+    characters = "".join(filter(re.compile(_PLAIN_CHUNK).fullmatch, map(chr, range(0x500))))
+    probe = " \t\n\v\f\r".join(f"a{character}{character}." for character in characters)
+    words, numbers = _split(vocabulary, pa.array([probe]))
+    return words.take(numbers.values).to_pylist() == vocabulary.words(probe)
+
+
+def _merged(vocabulary: Vocabulary, words: pa.Array) -> pa.ListArray:
+    ids, specials = vocabulary.merge_all(words), pc.indices_nonzero(pc.starts_with(words, _SPECIAL_MARK))
+    special_ids = [[vocabulary.special_ids[word[1:]]] for word in words.take(specials).to_pylist()]
+    return _replaced(ids, specials, pa.array(special_ids, ids.type))
 
 
 @dataclass(frozen=True)
@@ -68,31 +101,28 @@ class BpeCodec:
 
     @classmethod
     def compile(cls, docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> "BpeCodec":
-        """Compile the `lexicon_words` most frequent words of `docs`, ties by spelling, into the shared folder.
+        """Compile the `lexicon_words` most frequent short words of `docs`, ties by spelling, into the shared folder.
 
-        That bound and `LONGEST_LEXICON_WORD` limit what is collected. They affect speed only.
+        That bounds what is collected, and affects speed only.
         """
-        spark, loaded = docs.sparkSession, Vocabulary.load(tokenizer_file)
-        if loaded.has_decoder or loaded.words("a \t\n\v\f\rb ") != ["a", "b"]:
-            raise InputError(f"{tokenizer_file} must drop white space and have no decoder of its own.")
+        spark, loaded = docs.sparkSession, Vocabulary(tokenizer_file)
+        if loaded.has_decoder or not _splits_plainly(loaded):
+            raise InputError(f"{tokenizer_file} must lower-case, drop white space and have no decoder of its own.")
         vocabulary = broadcast_model(spark, loaded)
-        frequent = (
-            _word_counts(docs, vocabulary)
-            .where(F.length("word") <= LONGEST_LEXICON_WORD)
-            .orderBy(F.desc("n"), "word")
-            .limit(lexicon_words)
-            .repartition(spark.sparkContext.defaultParallelism)
-        )
-
-        def merge(rows: pa.RecordBatch) -> list:
-            return [rows["word"], [_merged_ids(vocabulary.value, word) for word in rows["word"].to_pylist()]]
-
-        entries = map_slices(frequent, merge, "word string, ids array<int>", "word").toArrow().to_pydict()
+
+        def count(rows: pa.RecordBatch) -> list:
+            words, numbers = _split(vocabulary.value, rows["text"])
+            return [words, np.bincount(numbers.values.to_numpy())]
+
+        counts = map_slices(texts_of(docs), count, "word binary, n long", limit=_SLICE_BYTES)
+        totals = counts.where(F.length("word") <= SHORT_WORD).groupBy("word").agg(F.sum("n").alias("n"))
+        frequent = totals.orderBy(F.desc("n"), "word").limit(lexicon_words).toArrow()["word"].combine_chunks()
+        lexicon = dict(zip(frequent.to_pylist(), _merged(loaded, frequent).to_pylist(), strict=True))
         folder, name = qualify(spark, new_folder(spark, "lexicon")), f"lexicon-{uuid.uuid4().hex}.fst"
         file_system, path = open_location(folder)
         file_system.create_dir(path)
         with file_system.open_output_stream(f"{path}/{name}") as stream:
-            stream.write(compile_transducer(dict(zip(entries["word"], entries["ids"], strict=True))))
+            stream.write(compile_transducer(lexicon))
         spark.sparkContext.addFile(f"{folder}/{name}")
         return cls(vocabulary, name)
 
@@ -104,12 +134,11 @@ class BpeCodec:
         """
 
         def encode(rows: pa.RecordBatch) -> list:
-            chunks, text_offsets = _chunks(rows["text"])
-            chunk_words = _words(self.vocabulary.value, chunks.dictionary)
-            words = chunk_words.flatten().dictionary_encode()
-            word_ids = self._word_ids(words.dictionary.to_pylist())
-            chunk_ids = _concatenated(word_ids, words.indices, chunk_words.offsets.to_numpy())
-            text_ids = _concatenated(chunk_ids, chunks.indices, text_offsets)
+            words, numbers = _split(self.vocabulary.value, rows["text"])
+            known = Transducer.map_file(SparkFiles.get(self.lexicon_file)).look_up(words)
+            unseen = pc.indices_nonzero(pc.equal(known.value_lengths(), 0))
+            word_ids = _replaced(known, unseen, _merged(self.vocabulary.value, words.take(unseen)))
+            text_ids = _concatenated(word_ids, numbers.values, numbers.offsets)
             offsets = text_ids.offsets.to_numpy().astype(np.int64)
             return [rows["doc_id"], np.diff(offsets), pack(np.asarray(text_ids.values, "<u4"), offsets)]
 
@@ -132,28 +161,3 @@ class BpeCodec:
 
         schema = "doc_id long, n_tokens long, ids binary, decoded string"
         return map_slices(encoded.select("doc_id", "ids"), decode, schema, "ids")
-
-    def _word_ids(self, words: list[str]) -> pa.ListArray:
-        ids, n_ids = Transducer.map_file(SparkFiles.get(self.lexicon_file)).look_up(words)
-        known = pa.ListArray.from_arrays(offsets_of(n_ids), pa.array(ids, pa.uint32()))
-        unseen = np.flatnonzero(n_ids == 0)
-        merged = pa.array([_merged_ids(self.vocabulary.value, words[at]) for at in unseen.tolist()], known.type)
-        sources = np.arange(len(words))
-        sources[unseen] = len(words) + np.arange(len(unseen))
-        return pa.concat_arrays([known, merged]).take(sources)
-
-
-def _word_counts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """`word` and its count `n` over all documents. Raw chunks are counted first, so each is normalised only once."""
-
-    def count_chunks(rows: pa.RecordBatch) -> list:
-        chunks, _ = _chunks(rows["text"])
-        return [chunks.dictionary, np.bincount(chunks.indices.to_numpy())]
-
-    def split_chunks(rows: pa.RecordBatch) -> list:
-        words = _words(vocabulary.value, rows["chunk"])
-        return [words.flatten(), rows["n"].take(words.value_parent_indices())]
-
-    chunks = map_slices(texts_of(docs), count_chunks, "chunk string, n long", limit=_SLICE_BYTES)
-    totals = chunks.groupBy("chunk").agg(F.sum("n").alias("n"))
-    return map_slices(totals, split_chunks, "word string, n long", "chunk").groupBy("word").agg(F.sum("n").alias("n"))

@@ -6,122 +6,208 @@ fits the last token of the prefix before it, and the count there is that prefix'
 monotonic: one more letter can complete a long token and lower them.
 """
 
-import re
-from array import array
-from collections.abc import Callable, Hashable, Sequence
-from functools import cached_property
-from itertools import accumulate, pairwise
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from wiresift.errors import InputError
-from wiresift.llm.bpe import Vocabulary
+from wiresift.llm.arrays import changes, offsets_of, pack, ranges, unpack
+from wiresift.llm.bpe import SHORT_WORD, Vocabulary, token_bytes
 from wiresift.llm.corpus import broadcast_model, map_slices, texts_of
 
-# The characters with Unicode's White_Space property.
-_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# No word reaches across the start of a run of white space, wherever the text is cut, so these count independently.
-_STRETCH = re.compile(f"[{_WHITE_SPACE}]*+[^{_WHITE_SPACE}]++|[{_WHITE_SPACE}]++")
-_INDENT = re.compile(f"[{_WHITE_SPACE}]*")
-# Words that fall apart into two when their last letter is cut off.
-_LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
-_MEMO_BYTES = 48 << 20
+# Equal words of a slice are solved once, so larger slices save work and cost memory.
+_SLICE_BYTES = 6 << 20
+# A letter, a digit and a sign. A character's class is the number of the one it continues, or else white space.
+_CLASS_SAMPLES = "a1!"
+_SPACE = len(_CLASS_SAMPLES)
+_CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
+_NO_TOKEN = -1
 
 
-class _Memo(dict):
-    """Results of a function, forgotten all at once when they outgrow a memory budget."""
+class _WordProgram:
+    """The dynamic program over the bytes of words."""
 
-    def __init__(self, compute: Callable, budget: int) -> None:
-        self.compute, self.budget, self.used = compute, budget, 0
-
-    def __missing__(self, key: Hashable) -> object:
-        if self.used > self.budget:
-            self.clear()
-            self.used = 0
-        self.used += 120 + 4 * len(key)
-        value = self[key] = self.compute(key)
-        return value
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        self.spellings = [token_bytes(token) for token in sorted(vocabulary.ids, key=vocabulary.ids.get)]
+        self.made_at = np.full(len(self.spellings), -1)
+        self.made_at[vocabulary.merges[:, 2]] = ranks = np.arange(len(vocabulary.merges))
+        left, right, result = vocabulary.merges.T
+        if (self.made_at[result] != ranks).any() or not self._stay_apart(left, right, ranks).all():
+            raise InputError("Prefix counts need a vocabulary in which every token is made by its one merge.")
+        # A trie of the tokens read backwards. A node is the number of the edge into it, and the root is -1.
+        edges: dict[int, int] = {}
+        token_nodes = []
+        for spelling in self.spellings:
+            node = -1
+            for byte in reversed(spelling):
+                node = edges.setdefault(node * 257 + byte, len(edges))
+            token_nodes.append(node)
+        self.edges, self.token_at = pd.Index(list(edges)), np.full(len(edges), _NO_TOKEN)
+        self.token_at[token_nodes] = np.arange(len(token_nodes))
+        tails, offsets = unpack(pa.array([spelling[1:] or spelling for spelling in self.spellings]))
+        self.next_shorter = self._longest_tokens(tails, offsets)[offsets[1:] - 1]
+
+    def counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte of the words, the token count of its word up to there. Short words advance together."""
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        sizes = np.fromiter(map(len, self.spellings), np.int64)
+        last, counts = self._longest_tokens(data, offsets), np.ones(len(data), np.int32)
+        short = np.flatnonzero(lengths <= SHORT_WORD)
+        for depth in range(2, SHORT_WORD + 1):
+            short = short[lengths[short] >= depth]
+            at = starts[short] + depth - 1
+            at = at[sizes[last[at]] < depth]
+            while len(at):
+                before = at - sizes[last[at]]
+                pair, pairs = pd.factorize(last[before] * len(sizes) + last[at])
+                counts[at] = counts[before] + 1
+                at = at[~self._stay_apart(*np.divmod(pairs, len(sizes)), len(self.vocabulary.merges))[pair]]
+                last[at] = self.next_shorter[last[at]]
+        for word in np.flatnonzero(lengths > SHORT_WORD):
+            counts[offsets[word] : offsets[word + 1]] = self._long_word_counts(last[offsets[word] : offsets[word + 1]])
+        return counts
+
+    def _long_word_counts(self, longest_tokens: np.ndarray) -> list[int]:
+        last, counts, fits = [], [], {}
+        for at, token in enumerate(longest_tokens.tolist()):
+            while (before := at - len(self.spellings[token])) >= 0:
+                if (pair := (last[before], token)) not in fits:
+                    fits[pair] = tuple(self.vocabulary.merge(b"".join(self.spellings[t] for t in pair))) == pair
+                if fits[pair]:
+                    break
+                token = self.next_shorter.item(token)
+            last.append(token)
+            counts.append(counts[before] + 1 if before >= 0 else 1)
+        return counts
+
+    def _longest_tokens(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte, the longest token that ends there inside its word."""
+        longest, is_first = np.empty(len(data), np.int64), np.zeros(len(data), bool)
+        is_first[offsets[:-1]] = True
+        at, node, back = np.arange(len(data)), np.full(len(data), -1), 0
+        while len(at):
+            node = self.edges.get_indexer(node * 257 + data[at])
+            is_token = np.flatnonzero((node >= 0) & (self.token_at[node] != _NO_TOKEN))
+            longest[at[is_token] + back] = self.token_at[node[is_token]]
+            goes_on = np.flatnonzero((node >= 0) & ~is_first[at])
+            at, node, back = at[goes_on] - 1, node[goes_on], back + 1
+        return longest
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int) -> np.ndarray:
+        """Whether two tokens, side by side, form without a merge of a rank below `until` crossing their border.
+
+        Their merges are undone from the latest, and each pair that ever stood at the border is tested.
+        """
+        merges, pair, apart = self.vocabulary.merges, np.arange(len(left)), np.ones(len(left), bool)
+        while len(pair):
+            crossed = self.vocabulary.ranks(left, right) < until
+            apart[pair[crossed]] = False
+            undone = np.maximum(self.made_at[left], self.made_at[right])
+            goes_on = np.flatnonzero(~crossed & (undone >= 0))
+            pair, left, right, undone = pair[goes_on], left[goes_on], right[goes_on], undone[goes_on]
+            on_right = self.made_at[right] == undone
+            left, right = np.where(on_right, left, merges[undone, 1]), np.where(on_right, merges[undone, 0], right)
+            # Of equal merges the leftmost goes first, so the border wins a tie against the right token only.
+            until = undone + on_right
+        return apart
 
 
 class PrefixCounter:
-    """Builds the table of prefix counts of a text. Tables are kept as steps from one prefix to the next."""
+    """Builds the tables of prefix counts of texts.
+
+    A word is a run of letters, of digits or of other signs with one leading space, an English contraction, or the
+    remaining white space. Cutting a text changes no word but the last, apart from three cases that are corrected.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         splitter = vocabulary.pre_tokenizer
         standard = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
         if not standard or vocabulary.normalizer is not None or vocabulary.word_end:
             raise InputError("Prefix counts need a byte-level tokenizer that leaves its input unchanged.")
-        self.vocabulary = vocabulary
-
-    def table(self, text: str) -> np.ndarray:
-        """Element `n` is the number of tokens that the first `n` characters have when encoded on their own."""
-        *before_last, last = self.vocabulary.split_specials(text)
-        steps = [array("h", [0])]
-        for ordinary, special in zip(before_last[::2], before_last[1::2], strict=True):
-            *stretches, tail = _STRETCH.findall(ordinary) or [""]
-            # Until its last character, a special string is ordinary text that runs on from the text before it.
-            unfinished = array("h", self._steps(_STRETCH.findall(tail + special[:-1])))
-            completing = sum(array("h", self._steps([tail]))) + 1 - sum(unfinished)
-            steps += self._steps(stretches), unfinished, array("h", [completing])
-        steps.append(self._steps(_STRETCH.findall(last)))
-        return np.frombuffer(b"".join(steps), np.int16).cumsum(dtype=np.int32)
-
-    def _steps(self, stretches: Sequence[str]) -> bytes:
-        return b"".join(map(self._known_stretches.__getitem__, stretches))
-
-    def _stretch_steps(self, stretch: str) -> bytes:
-        counts = [0]
-        for word in self.vocabulary.words(stretch):
-            before = counts[-1]
-            counts += [before + count for count in self._known_words[word]]
-            if word in _LONG_CONTRACTIONS:
-                counts[-2] = before + 2
+        self.vocabulary, self.program = vocabulary, _WordProgram(vocabulary)
+        self.known_classes: dict[int, int] = {}
+
+    def tables(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Per text, a table whose element `n` is the token count of the first `n` characters, encoded on their own."""
+        data, text_offsets = unpack(texts)
+        specials = self._special_spans(data.tobytes(), text_offsets)
+        totals = self._running_totals(data, np.concatenate([text_offsets, specials[:, 1]]))
+        if len(specials):
+            # A special string is ordinary text until its last character makes it one token.
+            corrections = offsets_of(totals[specials[:, 0]] + 1 - totals[specials[:, 1]]).astype(np.int32)
+            totals += np.repeat(corrections, np.diff(specials[:, 1], prepend=0, append=len(totals)))
+        between_characters = np.append(data & 0xC0 != 0x80, True)
+        for start, end in zip(text_offsets[:-1].tolist(), (text_offsets[1:] + 1).tolist(), strict=True):
+            yield totals[start:end][between_characters[start:end]] - totals[start]
+
+    def _special_spans(self, raw: bytes, text_offsets: np.ndarray) -> np.ndarray:
+        bounds = zip(text_offsets[:-1].tolist(), text_offsets[1:].tolist(), strict=True)
+        spans = [match.span() for text in bounds for match in self.vocabulary.specials.finditer(raw, *text)]
+        return np.array(spans, np.int64).reshape(-1, 2)
+
+    def _running_totals(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """The count of each prefix of `data`, in which no word reaches across one of the `cuts`."""
+        classes = self._classes(data)
+        is_cut = np.zeros(len(data) + 4, bool)
+        is_cut[cuts] = True
+        begins = np.append(changes(classes), True) | is_cut[:-3]
+        edges = np.flatnonzero(begins)
+        lending = np.flatnonzero((classes[edges[:-1]] == _SPACE) & ~is_cut[edges[1:]])
+        gap_starts, gap_ends = edges[lending], edges[lending + 1]
+        lent = gap_ends - 1
+        while (inside := data[lent] & 0xC0 == 0x80).any():
+            lent -= inside
+        begins[lent], begins[gap_ends] = True, data[lent] != ord(" ")
+
+        apostrophes, halved = np.flatnonzero((data == ord("'")) & begins[:-1]), []
+        for ending in _CONTRACTIONS:
+            at = apostrophes
+            for step, byte in enumerate(ending, 1):
+                at = at[~is_cut[at + step] & (data.take(at + step, mode="clip") == byte)]
+            begins[at + 1], begins[at + 1 + len(ending)] = False, True
+            halved += [at] * (len(ending) - 1)
+
+        totals = self._word_totals(data, np.flatnonzero(begins))
         # White space lends its last character to the next word, but is a single word when the text ends with it.
-        if len(indent := _INDENT.match(stretch)[0]) > 1:
-            (word,) = self.vocabulary.words(indent)
-            counts[1 : len(word) + 1] = self._known_words[word]
-        if not stretch.isascii():
-            counts = [counts[end] for end in accumulate((len(letter.encode()) for letter in stretch), initial=0)]
-        return array("h", [after - before for before, after in pairwise(counts)]).tobytes()
-
-    def _word_counts(self, word: str) -> array:
-        """The token count after each byte of a word."""
-        endings, tokens, fitting = self._token_endings, self.vocabulary.ids, self._known_pairs
-        last_tokens, counts = [""], [0]
-        for end in range(1, len(word) + 1):
-            earliest = end - 1
-            while earliest and word[earliest - 1 : end] in endings:
-                earliest -= 1
-            for start in range(earliest, end):
-                token = word[start:end]
-                if token in tokens and fitting[last_tokens[start], token]:
-                    break
-            last_tokens.append(token)
-            counts.append(counts[start] + 1)
-        return array("i", counts[1:])
-
-    def _fit_together(self, pair: tuple[str, str]) -> bool:
-        return self.vocabulary.merge("".join(pair)) == [token for token in pair if token]
-
-    @cached_property
-    def _token_endings(self) -> set[str]:
-        return {token[start:] for token in self.vocabulary.ids for start in range(len(token))}
-
-    @cached_property
-    def _known_stretches(self) -> _Memo:
-        return _Memo(self._stretch_steps, 2 * _MEMO_BYTES)
-
-    @cached_property
-    def _known_words(self) -> _Memo:
-        return _Memo(self._word_counts, _MEMO_BYTES)
-
-    @cached_property
-    def _known_pairs(self) -> _Memo:
-        return _Memo(self._fit_together, _MEMO_BYTES // 2)
+        gap_starts, gap_ends = gap_starts[lent > gap_starts], gap_ends[lent > gap_starts]
+        gap_offsets = offsets_of(gap_ends - gap_starts)
+        gap_totals = self._word_totals(data[ranges(gap_starts, gap_ends - gap_starts)], gap_offsets)
+        totals[gap_ends] = totals[gap_starts] + np.diff(gap_totals[gap_offsets])
+        # Half a contraction is two words of one byte each.
+        for at in halved:
+            totals[at + 2] = totals[at] + 2
+        return totals
+
+    def _word_totals(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The running token count before each byte of consecutive words, and after the last."""
+        words = pack(data, offsets).dictionary_encode()
+        distinct, distinct_offsets = unpack(words.dictionary)
+        steps = np.diff(self.program.counts(distinct, distinct_offsets), prepend=0).astype(np.int16)
+        steps[distinct_offsets[:-1]] = 1
+        totals = np.zeros(len(data) + 1, np.int32)
+        totals[1:] = unpack(pack(steps, distinct_offsets).take(words.indices), np.int16)[0]
+        return np.cumsum(totals, out=totals)
+
+    def _classes(self, data: np.ndarray) -> np.ndarray:
+        """The class of the character that each byte belongs to."""
+        ascii_classes = bytes(map(self._class_of, range(0x80))).ljust(0x100)
+        classes, wide = np.frombuffer(bytearray(data).translate(ascii_classes), np.uint8), np.flatnonzero(data >= 0x80)
+        character, code_points = pd.factorize(np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4"))
+        wide_classes = np.array([self._class_of(code_point) for code_point in code_points.tolist()], np.uint8)
+        classes[wide] = wide_classes[character][np.cumsum(data[wide] >= 0xC0) - 1]
+        return classes
+
+    def _class_of(self, code_point: int) -> int:
+        if code_point not in self.known_classes:
+            continues = [len(self.vocabulary.words(sample + chr(code_point))) == 1 for sample in _CLASS_SAMPLES]
+            self.known_classes[code_point] = continues.index(True) if any(continues) else _SPACE
+        return self.known_classes[code_point]
 
 
 def count_tokens(
@@ -136,10 +222,10 @@ def count_tokens(
     """
     if any(budget < 0 for budget in budgets):
         raise InputError("A token budget cannot be negative.")
-    counter = broadcast_model(docs.sparkSession, PrefixCounter(Vocabulary.load(tokenizer_file)))
+    counter = broadcast_model(docs.sparkSession, PrefixCounter(Vocabulary(tokenizer_file)))
 
     def count(rows: pa.RecordBatch) -> list:
-        tables = [counter.value.table(text) for text in rows["text"].to_pylist()]
+        tables = list(counter.value.tables(rows["text"]))
         within = [[np.flatnonzero(table <= budget)[-1] for budget in budgets] for table in tables]
         return [rows["doc_id"], rows["n_bytes"], [table[-1] for table in tables], within, *[tables] * keep_table]
 

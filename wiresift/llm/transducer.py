@@ -21,7 +21,7 @@ _FINAL_STATE = 0
 Output = tuple[int, ...]
 
 
-def compile_transducer(lexicon: Mapping[str, Output]) -> bytes:
+def compile_transducer(lexicon: Mapping[bytes, Sequence[int]]) -> bytes:
     """The file content of the minimal transducer for a lexicon, built in one pass over its sorted words."""
     states: dict[tuple, int] = {(): _FINAL_STATE}
     # The arcs (byte, output, target) of the states along the latest word, which may still get more.
@@ -35,7 +35,7 @@ def compile_transducer(lexicon: Mapping[str, Output]) -> bytes:
             unfinished[-1].append((word[len(unfinished) - 1], shared, states.setdefault(future, len(states))))
 
     previous = b""
-    for word, ids in sorted((word.encode() + _END, tuple(ids)) for word, ids in lexicon.items()):
+    for word, ids in sorted((word + _END, tuple(ids)) for word, ids in lexicon.items()):
         finish(previous, len(commonprefix([previous, word])))
         unfinished += [[] for _ in range(len(word) - len(unfinished))]
         unfinished[-1].append((word[-1], ids, _FINAL_STATE))
@@ -68,12 +68,10 @@ class Transducer:
         start, n_arcs = numbers[:2].tolist()
         return cls(start, *np.split(numbers[2:], [n_arcs, 2 * n_arcs, 3 * n_arcs + 1]))
 
-    def look_up(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words end to end, and how many each has: none if the lexicon lacks it.
-
-        All words advance together, a byte per step.
-        """
-        data, bounds = unpack(pa.array([word.encode() + _END for word in words], pa.large_binary()))
+    def look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word, or none if the lexicon lacks it. All words advance together, a byte per step."""
+        data, bounds = unpack(words)
+        data, bounds = np.insert(data, bounds[1:], ord(_END)), bounds + np.arange(len(bounds))
         arc_at = np.zeros(len(data), np.int64)
         accepted = np.zeros(len(words), bool)
         word, at, state = np.arange(len(words)), bounds[:-1], np.full(len(words), self.start)
@@ -87,5 +85,5 @@ class Transducer:
         path_lengths = np.diff(bounds) * accepted
         arcs = arc_at[ranges(bounds[:-1], path_lengths)]
         n_written = self.offsets[arcs + 1] - self.offsets[arcs]
-        n_ids = np.diff(offsets_of(n_written)[offsets_of(path_lengths)])
-        return self.outputs[ranges(self.offsets[arcs], n_written)], n_ids
+        ids = self.outputs[ranges(self.offsets[arcs], n_written)].astype(np.uint32)
+        return pa.ListArray.from_arrays(offsets_of(n_written)[offsets_of(path_lengths)], ids)
