@@ -39,7 +39,8 @@ def number_documents(docs: DataFrame) -> DataFrame:
     ids = texts_of(docs).groupBy("doc_id").count()
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), F.struct("*").alias("row"))
     if not ids.where("doc_id IS NULL OR count > 1").count():
-        return rows.withColumn("doc", F.col("doc_id"))
+        # A key that cannot be null gets no filter from inner joins, so they share a shuffle with outer ones.
+        return rows.withColumn("doc", F.coalesce("doc_id", F.lit(0)))
     # The input partition is the last sort key so that a flood of identical rows is still divided among tasks.
     ordered = rows.withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()}).orderBy(
         F.asc_nulls_last("doc_id"), "digest", "origin"
@@ -68,8 +69,14 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def without_documents(numbered: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The input rows of `number_documents` whose `doc` is not in `dropped`."""
+    return numbered.join(broadcast_if_few(store(dropped.select("doc"), "dropped")), "doc", "left_anti").select("row.*")
+
+
+def share_of_work(spark: SparkSession, total: int, most: int) -> int:
+    """The size of one unit of work: at most `most`, and down to an eighth of it if that keeps all partitions busy."""
+    return min(most, max(total // int(spark.conf.get("spark.sql.shuffle.partitions")), most // 8, 1))
 
 
 def as_batch(columns: Sequence, schema: pa.Schema) -> pa.RecordBatch:

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from wiresift.llm.bpe import tokenizer_path
 from wiresift.llm.bpe_codec import BpeCodec
+from wiresift.llm.decontamination import find_contamination
+from wiresift.llm.jaccard_join import similarity_classes
 from wiresift.llm.licence_templates import FAMILY_NAMES
 from wiresift.llm.licences import scan_licences
 from wiresift.llm.personal_data import find_personal_data
 from wiresift.llm.quality_classifier import score_quality
 from wiresift.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from wiresift.llm.recompression import remove_repeated_passages
+from wiresift.llm.suffix_dedup import remove_repeated_bytes
 from wiresift.llm.token_counts import count_tokens
 from wiresift.sources.tables import read_table
 
@@ -35,6 +39,42 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-word passages that an earlier one has."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier in the corpus."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies: 5-word shingles with a Jaccard similarity of 0.75 or more."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words quote `benchmark`, and from which items."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("items").cast("array<string>")), ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes. The base columns count only the three family names."""
 

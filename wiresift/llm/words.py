@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from wiresift.llm.arrays import GOLDEN, mix, offsets_of, ranges, unpack
+from wiresift.llm.arrays import GOLDEN, mix, offsets_of, pack, ranges, unpack
 
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -31,6 +32,13 @@ class Words:
         places = zip(self.starts[first:end].tolist(), self.lengths[first:end].tolist(), strict=True)
         return [self.data[start : start + length].tobytes() for start, length in places]
 
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Per text, the words that the mask keeps, joined by single spaces."""
+        kept = np.flatnonzero(kept)
+        edges = np.append(0, np.column_stack([self.starts, self.starts + self.lengths])[kept])
+        words = pack(self.data, edges).take(np.arange(1, len(edges), 2))
+        return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(kept, self.offsets), words), b" ")
+
     def names(self) -> np.ndarray:
         """A 64-bit hash of each word, read eight bytes at a time. It is the same in every task."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
