@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Mapping
+from functools import cache
 from itertools import combinations
 
 Texts = Mapping[int, str | None]
@@ -59,10 +60,11 @@ def similarity_classes(texts: Texts, width: int = 5, min_percent: int = 75) -> d
 def contamination(text: str | None, items: list[tuple], max_mismatches: int = 0) -> tuple:
     """Words, hit words, items and the verdict."""
     words, hit, quoted = bare_words(text), set(), set()
+    passages = cache(lambda width: windows(words, width) if width else [])
     for item_id, item in items:
         width = min(13, len(bare_words(item)))
         allowed, wanted = min(max_mismatches, max(width // 3 - 1, 0)), set(windows(bare_words(item), width))
-        for start, passage in enumerate(windows(words, width) if width else []):
+        for start, passage in enumerate(passages(width)):
             if passage in wanted or allowed and any(sum(map(str.__ne__, passage, w)) <= allowed for w in wanted):
                 hit.update(range(start, start + width))
                 quoted.add(item_id)

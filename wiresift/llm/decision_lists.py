@@ -74,7 +74,7 @@ def learn_rules(
         for held_back in range(_FOLDS):
             pruning = uncovered & (fold == held_back)
             if thresholds := _grow(examples, is_target, uncovered & ~pruning):
-                rule = _prune(thresholds, examples, is_target, pruning)
+                rule = _prune(thresholds, examples, (is_target - min_precision) * pruning)
                 covered, tested = (is_target[rule.covers(examples) & rows] for rows in (uncovered, pruning))
                 precision = min(covered.mean(), tested.mean()) if tested.any() else 0
                 if covered.sum() >= min_covered and precision >= min_precision:
@@ -115,11 +115,7 @@ def _best_cut(name: str, above: bool, values: np.ndarray, is_target: np.ndarray)
     return gains[at], gaps[at] / (values.std() or 1), Threshold(name, above, float(values[at : at + 2].mean()))
 
 
-def _prune(thresholds: list[Threshold], examples: Examples, is_target: np.ndarray, pruning: np.ndarray) -> Rule:
-    """The shortest beginning of a grown rule with the best smoothed precision on the pruning examples."""
-
-    def worth(rule: Rule) -> float:
-        covered = is_target[rule.covers(examples) & pruning]
-        return (covered.sum() + 1) / (len(covered) + 2)
-
-    return max((Rule(tuple(thresholds[:length])) for length in range(1, len(thresholds) + 1)), key=worth)
+def _prune(thresholds: list[Threshold], examples: Examples, worth: np.ndarray) -> Rule:
+    """The shortest beginning of a grown rule whose covered examples have the greatest total `worth`."""
+    beginnings = (Rule(tuple(thresholds[:length])) for length in range(1, len(thresholds) + 1))
+    return max(beginnings, key=lambda rule: round(worth[rule.covers(examples)].sum(), 9))

@@ -15,7 +15,7 @@ from typing import BinaryIO
 import numpy as np
 
 # The items that one array or queue keeps in memory.
-MEMORY_ITEMS = 1 << 22
+MEMORY_ITEMS = 1 << 21
 
 
 class _Spilling:

@@ -101,7 +101,8 @@ class LicenceIndex:
             if not (words := _words_of(template.wording)):
                 raise InputError(f"The licence template {template.name} has no words.")
             weights = [idf[word] for word in words]
-            posted = sorted(range(len(words)), key=weights.__getitem__, reverse=True)[:POSTINGS_PER_TEMPLATE]
+            rarest = sorted(dict.fromkeys(words), key=idf.get, reverse=True)[:POSTINGS_PER_TEMPLATE]
+            posted = [words.index(word) for word in rarest]
             self.entries.append(_Entry(template, words, weights, posted))
             for position in posted:
                 self.postings.setdefault(words[position], []).append((number, position))
