@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 from wiresift.errors import require_columns
 from wiresift.frames import arrow_schema, session_setting
 from wiresift.llm.arrays import bounded_slices
-from wiresift.operators.lookups import MAX_BROADCAST_KEYS
+from wiresift.sources.tables import read_table
 from wiresift.storage import materialize
 
 # Texts are worked on in slices of about this size, so that the arrays made from them stay in the CPU's cache.
 SLICE_BYTES = 1 << 19
+# Rows of a few numbers each: at most about 100 MB.
+MAX_BROADCAST_KEYS = 4_000_000
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's `documents`. A table too small to be read by all cores is dealt out to them."""
+    docs, n_cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if len(docs.inputFiles()) >= n_cores or docs.select(F.spark_partition_id()).distinct().count() >= n_cores:
+        return docs
+    return docs.repartition(n_cores)
 
 
 def whole_text() -> Column:
@@ -49,7 +59,10 @@ def number_documents(docs: DataFrame) -> DataFrame:
 
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write a step to the shared folder, where it survives lost executors, and free the shuffle files behind it."""
+    """Write a step to the shared folder, where it survives lost executors, and free the shuffle files behind it.
+
+    Aggregates are also stored before they are joined back to their rows: only then can Spark split a hot key's rows.
+    """
     with session_setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         return materialize(frame, purpose)
 

@@ -27,14 +27,17 @@ def _words(text: Column) -> Column:
     return F.explode(F.array(F.regexp_extract_all(lowered, F.lit(BARE_WORD), 0))).alias("words")
 
 
-def _shingle(at: Column, size: int = _SHINGLE_WORDS) -> Column:
-    """The hash of `size` words from a position, or of as many as there are."""
-    return F.xxhash64(*(F.get("words", at + step) for step in range(size)))
+def _shingled(texts: DataFrame, key: str, sizes: list[int]) -> DataFrame:
+    """`key`, `n_words`, and at each position `at` a `shingle` of each size: a hash of that many words, or of the rest.
 
-
-def _starts(width: int) -> Column:
-    """Where runs of `width` words start; fewer words are one run."""
-    return F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0))))
+    A text without words has the one position 0.
+    """
+    n_words = F.size("words")
+    following = F.arrays_zip(*(F.slice("words", step + 1, n_words).alias(f"w{step}") for step in range(max(sizes))))
+    places = texts.select(key, n_words.alias("n_words"), F.posexplode_outer(following).alias("at", "following"))
+    shingles = [F.xxhash64(*(f"following.w{step}" for step in range(size))) for size in sizes]
+    shingle = F.explode(F.array(*shingles)) if len(shingles) > 1 else shingles[0]
+    return places.select(key, "n_words", F.coalesce("at", F.lit(0)).alias("at"), shingle.alias("shingle"))
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
@@ -42,15 +45,15 @@ def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     require_columns(benchmark.columns, ["item_id", "text"], "A benchmark")
     items = benchmark.select("item_id", _words(whole_text())).where(F.size("words") > 0)
     window = F.array_join(F.slice("words", F.col("start") + 1, width), " ")
-    return items.withColumn("start", _starts(width)).select(window.alias("window"), "item_id").distinct()
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0))))
+    return items.withColumn("start", starts).select(window.alias("window"), "item_id").distinct()
 
 
-def _corpus_shingles(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    """`doc`, `n_words`, and a `shingle` of each size at each position `at`. A text without words has one such place."""
-    places = texts.select("doc", _words(F.col("text"))).withColumn("at", _starts(1))
-    shingles = [_shingle(F.col("at"), size) for size in sizes]
-    shingle = F.explode(F.array(*shingles)) if len(shingles) > 1 else shingles[0]
-    return places.select("doc", F.size("words").alias("n_words"), "at", shingle.alias("shingle"))
+def _window_shingles(item_windows: DataFrame) -> DataFrame:
+    """Each `window` with its `length`, once for each of its shingles and their `offset`."""
+    windows = item_windows.select("window").distinct().withColumn("words", F.split("window", " "))
+    shingled = _shingled(windows, "window", [_SHINGLE_WORDS]).toDF("window", "length", "offset", "shingle")
+    return shingled.where(f"offset = 0 OR offset + {_SHINGLE_WORDS} <= length")
 
 
 def _prefixes(window_shingles: DataFrame, corpus: DataFrame, max_mismatches: int) -> DataFrame:
@@ -75,13 +78,17 @@ def _candidates(corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _verified(texts: DataFrame, candidates: DataFrame, prefixes: DataFrame) -> DataFrame:
     """`doc`, `start`, `end` and `window` of the candidates whose words are those of the window."""
+
+    def with_words(place: Column) -> Column:
+        positions = F.sequence(place["start"], place["start"] + place["length"] - 1)
+        return place.withField("words", F.transform(positions, lambda at: F.get("words", at)))
+
     suspects = candidates.where(F.size("places") > 0)
     passages = (
         texts.join(broadcast_if_few(suspects.select("doc")), "doc", "left_semi")
         .join(suspects, "doc")
         .select("doc", "places", _words(F.col("text")))
-        .select("doc", "words", F.inline("places"))
-        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("length")))
+        .select("doc", F.inline(F.transform("places", with_words)))
     )
     differing = F.array_remove(F.zip_with("words", F.split("window", " "), lambda ours, theirs: ours == theirs), True)
     hits = passages.join(prefixes, ["shingle", "offset", "length"]).where(F.size(differing) <= F.col("mismatches"))
@@ -102,15 +109,9 @@ def _contamination(
     numbered: DataFrame, benchmark: DataFrame, window_words: int, min_hit_percent: int, max_mismatches: int
 ) -> DataFrame:
     texts, item_windows = numbered.select("doc", "text"), store(_item_windows(benchmark, window_words), "windows")
-    window_shingles = store(
-        item_windows.select("window", F.split("window", " ").alias("words"))
-        .distinct()
-        .withColumn("offset", _starts(_SHINGLE_WORDS))
-        .select("window", F.size("words").alias("length"), "offset", _shingle(F.col("offset")).alias("shingle")),
-        "window-shingles",
-    )
+    window_shingles = store(_window_shingles(item_windows), "window-shingles")
     sizes = window_shingles.agg(F.collect_set(F.least("length", F.lit(_SHINGLE_WORDS)))).first()[0]
-    corpus = _corpus_shingles(texts, sizes or [1])
+    corpus = _shingled(texts.select("doc", _words(F.col("text"))), "doc", sizes or [1])
     prefixes = store(_prefixes(window_shingles, corpus, max_mismatches), "prefixes")
     candidates = store(_candidates(corpus, prefixes), "candidates")
     hits = store(_verified(texts, candidates, prefixes), "hits")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wiresift.llm.bpe import tokenizer_path
 from wiresift.llm.bpe_codec import BpeCodec
+from wiresift.llm.corpus import read_documents
 from wiresift.llm.decontamination import find_contamination
 from wiresift.llm.jaccard_join import similarity_classes
 from wiresift.llm.licence_templates import FAMILY_NAMES
@@ -31,7 +32,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality. A fifth of the labels is held out, to measure the model by."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
-    return score_quality(read_table(spark, data_dir, "documents"), trusted).select(
+    return score_quality(read_documents(spark, data_dir), trusted).select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         "score",
@@ -41,14 +42,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one has."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
     )
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occur earlier in the corpus."""
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_bytes(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -59,12 +60,12 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies: 5-word shingles with a Jaccard similarity of 0.75 or more."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    return similarity_classes(read_documents(spark, data_dir))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words quote `benchmark`, and from which items."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -82,7 +83,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
 
     base = F.filter("matches", lambda match: match["template"].isin([template.name for template in FAMILY_NAMES]))
-    return scan_licences(read_table(spark, data_dir, "documents")).select(
+    return scan_licences(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("long").alias("n_base"),
@@ -96,7 +97,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in tokens, whether it overflows the context, and how many of its characters fit."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return count_tokens(docs, tokenizer_path(BYTE_TOKENIZER), budgets=[CONTEXT_TOKENS]).select(
         "doc_id",
         "n_bytes",
@@ -108,7 +109,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and the verdict of the rules learned from `labels`."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     verdicts = apply_quality_rules(docs, fit_quality_rules(docs, read_table(spark, data_dir, "labels")))
     return verdicts.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
@@ -124,7 +125,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_PERSONAL_DATA),
         F.sha2(listed(of_kinds(*BASE_PERSONAL_DATA)), 256).alias("base_sha256"),
@@ -134,7 +135,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded to token ids and decoded again."""
-    return encode_and_decode(read_table(spark, data_dir, "documents")).drop("ids")
+    return encode_and_decode(read_documents(spark, data_dir)).drop("ids")
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ def _segments(search: RepeatSearch, rows: pa.RecordBatch) -> list:
     first, end = np.maximum(first, offsets[row]), np.minimum(end, offsets[row + 1] - search.width + 1)
     row, first, end, name = (column[first < end] for column in (row, first, end, name))
     at, n_places = runs(changes(row, name))
-    return [name[at], rows["doc"].take(row[at]), first[at] - offsets[row[at]], end[at + n_places - 1] - first[at], n_places]
+    n = end[at + n_places - 1] - first[at]
+    return [name[at], rows["doc"].take(row[at]), first[at] - offsets[row[at]], n, n_places]
 
 
 @dataclass(frozen=True)
@@ -180,14 +181,14 @@ def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     schema = "anchor long, doc long, first int, n int, n_places int"
     segments = store(map_slices(texts.drop("doc_id"), lambda rows: _segments(search, rows), schema), "segments")
     recurs = F.sum("n_places") > 1 if search.within_documents else F.max("doc") > F.min("doc")
-    anchors = segments.groupBy("anchor").agg(F.min("doc").alias("leader"), F.sum("n").alias("n"), recurs.alias("recurs"))
+    anchors = segments.groupBy("anchor").agg(F.min("doc"), F.sum("n"), recurs).toDF("anchor", "leader", "n", "recurs")
     anchors = store(anchors.where("recurs").drop("recurs"), "anchors")
 
     n_windows = anchors.agg(F.sum("n")).first()[0] or 1
     shard_windows = share_of_work(docs.sparkSession, n_windows, search.shard_windows)
     shards = _Shards(search, math.ceil(n_windows / shard_windows), arrow_schema(_PIECES))
     divided = anchors.groupBy("leader").agg(F.ceil(F.sum("n") / shard_windows).alias("n_parts")).where("n_parts > 1")
-    routes = anchors.drop("n").join(divided, "leader", "left").fillna({"n_parts": 1})
+    routes = anchors.drop("n").join(store(divided, "leaders"), "leader", "left").fillna({"n_parts": 1})
     listed = F.sort_array(F.collect_list(F.struct("first", "n", "leader", "n_parts")))
     candidates = store(segments.join(routes, "anchor").groupBy("doc").agg(listed.alias("segments")), "candidates")
 
