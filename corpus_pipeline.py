@@ -7,7 +7,7 @@ the last return their input's columns, nulls and extra columns included. An empt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.llm.corpus import store
+from wiresift.llm.corpus import read_documents, store
 from wiresift.llm.decontamination import drop_contaminated
 from wiresift.llm.jaccard_join import drop_near_duplicates
 from wiresift.llm.personal_data import redacted
@@ -53,7 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
