@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,10 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 from wiresift.errors import InputError
 from wiresift.functions.sql import finite, quoted
 
+# Per session and setting: its value before the first open block, and the number of open blocks.
+_open_settings: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_open_settings_lock = Lock()
+
 
 def as_schema(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -85,14 +90,20 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Give one of Spark's settings another value inside the block. Of overlapping blocks, the first restores it."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(value))
+    """Give one of Spark's settings another value inside the block. The last of overlapping blocks restores it."""
+    with _open_settings_lock:
+        before, n_open = _open_settings.get((spark, key)) or (spark.conf.get(key), 0)
+        spark.conf.set(key, str(value))
+        _open_settings[spark, key] = before, n_open + 1
     try:
         yield
     finally:
-        if before != str(value):
-            spark.conf.set(key, before)
+        with _open_settings_lock:
+            before, n_open = _open_settings.pop((spark, key))
+            if n_open > 1:
+                _open_settings[spark, key] = before, n_open - 1
+            else:
+                spark.conf.set(key, before)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -1,5 +1,6 @@
 """Locations on shared storage, and the intermediate tables that jobs keep there."""
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -65,16 +66,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into a Parquet table in the shared folder and return that table.
 
-    Unlike a cache, the table survives the loss of executors, and later passes read only the columns they need.
+    Unlike a cache, the table survives the loss of executors, and later passes read only the columns they need. It is
+    removed when the surrounding `job_scope` ends, or else when the program does.
     """
     spark = frame.sparkSession
-    location = new_folder(spark, purpose)
+    location = qualify(spark, new_folder(spark, purpose))
     frame.write.parquet(location)
     if (tables := _scratch_tables.get()) is not None:
         tables.append(location)
+    else:
+        atexit.register(_remove_scratch_table, location)
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def _remove_scratch_table(location: str) -> None:
+    file_system, path = open_location(location)
+    with suppress(FileNotFoundError):
+        file_system.delete_dir(path)
+
+
 @contextmanager
 def job_scope(spark: SparkSession) -> Iterator[None]:
     """Run one job. On leaving, the tables that `materialize` made in it are removed, and frames over them die.
@@ -90,6 +100,4 @@ def job_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_tables.reset(token)
         for location in tables:
-            file_system, path = open_location(qualify(spark, location))
-            with suppress(FileNotFoundError):
-                file_system.delete_dir(path)
+            _remove_scratch_table(location)
