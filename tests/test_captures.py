@@ -21,6 +21,8 @@ from tests.building import (
     write_tree,
 )
 from tests.comparing import assert_same_rows
+from wiresift.sources import captures
+from wiresift.sources.capture_format import Layout
 from wiresift.sources.captures import (
     CAPTURE_SUFFIXES,
     audit_captures,
@@ -28,7 +30,7 @@ from wiresift.sources.captures import (
     read_application_fields,
     read_captures,
 )
-from wiresift.sources.files import SPLIT_BYTES_SETTING
+from wiresift.sources.files import SPLIT_BYTES_SETTING, FilePart, locate_tree
 
 SEGMENT = ip_frame(tcp(1, 2))
 
@@ -168,6 +170,35 @@ def test_splitting_is_exact_even_where_payloads_look_like_records(spark, tmp_pat
     assert split.where("file_path = 'a.pcap'").selectExpr("spark_partition_id()").distinct().count() > 1
 
 
+def test_frames_after_a_record_of_any_size_are_kept(spark, tmp_path):
+    size = 130 << 20
+    openings = {
+        "a.pcap": (pcap([]) + struct.pack("<4I", 1, 0, size, size), pcap([SEGMENT])[24:]),
+        "b.pcapng": (
+            section() + interface() + struct.pack("<7I", 6, size + 32, 0, 0, 1, size, size),
+            struct.pack("<I", size + 32) + enhanced_packet(SEGMENT, 2),
+        ),
+    }
+    for name, (before, after) in openings.items():
+        with open(tmp_path / name, "wb") as sparse:
+            sparse.write(before + SEGMENT)
+            sparse.seek(len(before) + size)
+            sparse.write(after)
+    frames = read_captures(find_captures(spark, str(tmp_path))).select("frame_no", "frame_len", "dst_port")
+    assert_same_rows(frames, [(1, size, 2), (2, len(SEGMENT), 2)] * 2)
+
+
+def test_later_sections_and_interfaces_need_no_second_walk(tmp_path, monkeypatch):
+    content = section() + interface() + enhanced_packet(SEGMENT, 1) * 99 + interface(resolution=9)
+    content += enhanced_packet(SEGMENT, 1, interface_no=1) * 99
+    content += section(">") + interface(">") + enhanced_packet(SEGMENT, 1, ">") * 99
+    tree, size = locate_tree(write_tree(tmp_path, {"x.pcapng": content})), len(content)
+    walks = [captures._walk(tree, FilePart("x.pcapng", size, at, min(at + 5000, size))) for at in range(0, size, 5000)]
+    monkeypatch.delattr(captures, "_walk")
+    layouts = [Layout.parse(part.context) for part in captures._confirm_walks(tree, walks)][1:]
+    assert [(each.byte_order, len(each.interfaces)) for each in layouts] == [*zip("<<<>>", (1, 2, 2, 1, 1))]
+
+
 @pytest.mark.parametrize("split_bytes", [30_000, 10**8])
 def test_sample_captures_equal_a_frame_by_frame_decoding(spark, data_dir, tmp_path, configure, split_bytes):
     configure(SPLIT_BYTES_SETTING, split_bytes)

@@ -12,8 +12,9 @@ from tests.building import is_input, sample_files, write_tree
 from tests.comparing import assert_same_rows
 from wiresift.frames import conform
 from wiresift.sources import packet_exports
+from wiresift.sources.csv_files import CsvFiles
 from wiresift.sources.files import SPLIT_BYTES_SETTING, FileSet
-from wiresift.sources.flow_csv import FLOW_CSV_SUFFIXES, FLOW_SCHEMA, find_flow_csv, read_flow_csv
+from wiresift.sources.flow_csv import FLOW_CSV_SUFFIXES, FLOW_SCHEMA, audit_flow_csv, find_flow_csv, read_flow_csv
 
 PORT_FIELDS = ["tcp.srcport", "tcp.dstport", "udp.srcport", "udp.dstport"]
 INTEGER_FIELDS = ["ip.proto", "frame.len", "ip.ttl", "tcp.window_size_value", "icmp.type", "mqtt.msgtype"]
@@ -36,7 +37,7 @@ def test_columns_align_by_each_files_own_header(spark, tmp_path):
         "empty.csv.gz": b"",
     }
     assert_same_rows(
-        find_flow_csv(spark, write_tree(tmp_path, files)).read(["a", "b"], numbered=True),
+        CsvFiles(FileSet.find(spark, write_tree(tmp_path, files), FLOW_CSV_SUFFIXES)).read(["a", "b"], numbered=True),
         [
             ("_plain.csv", 1, "1", "2"),
             ("swapped.csv.gz", 1, "\\ ", ' x, "y" '),
@@ -84,7 +85,40 @@ def test_a_location_is_a_folder_a_file_or_a_pattern(spark, tmp_path, location, e
     write_tree(
         tmp_path, dict.fromkeys(["day1/a.csv", "day1/deep/b.csv", "day2/c.csv.gz", "[x]/d.csv", "day1/e.CSV"], b"")
     )
-    assert list(FileSet.find(spark, f"file://{tmp_path}/{location}", FLOW_CSV_SUFFIXES).sizes) == expected
+    files = FileSet.find(spark, f"file://{tmp_path}/{location}", FLOW_CSV_SUFFIXES)
+    assert_same_rows(files.whole_files().select("file_path"), zip(expected))
+
+
+def test_tasks_hand_back_the_folders_that_they_do_not_list(spark, tmp_path):
+    names = [f"{a}/{b}/x.csv" for a in "abc" for b in "de"] + ["top.csv"]
+    files = FileSet.find(spark, write_tree(tmp_path, dict.fromkeys(names, b"12")), (".csv",), folders_per_task=1)
+    assert (files.n_files, files.n_bytes, files.largest) == (7, 14, 2)
+    assert_same_rows(files.listing.select("file_path"), zip(names))
+
+
+def test_columns_with_colliding_names_are_aligned_or_kept_apart(spark, tmp_path):
+    files = {
+        "a.csv": b"category,Flgs\nDoS,e\n",
+        "b.csv": b"label,FLGS\nNormal,s\n",
+        "c.csv": b"label,category,reason\nown,Theft,why\n",
+    }
+    flows = read_flow_csv(find_flow_csv(spark, write_tree(tmp_path, files))).drop("source_file")
+    assert flows.columns == ["label", "Flgs", "label_2", "reason_2", "is_attack"]
+    assert_same_rows(
+        flows, [("DoS", "e", None, None, 1), ("Normal", "s", None, None, 0), ("Theft", None, "own", "why", 1)]
+    )
+
+
+def test_junk_headers_never_stop_a_run(spark, tmp_path):
+    junk = b",".join(b"name%d" % number for number in range(10_001))
+    files = {"good.csv": b"dur,ip.src\n1,a\n", "header_only.csv": junk, "lost_header.csv": junk + b"\n1,2\n"}
+    folder = write_tree(tmp_path, files)
+    packets = packet_exports.read_packet_text(packet_exports.find_packet_exports(spark, folder))
+    assert_same_rows(packets.select("file_path", "ip_src"), [("good.csv", "a"), ("lost_header.csv", None)])
+    flow_files = find_flow_csv(spark, folder)
+    assert_same_rows(read_flow_csv(flow_files), [(1.0, "a", "csv_import"), (None, None, "csv_import")])
+    statuses = audit_flow_csv(flow_files).select("file_path", "status")
+    assert_same_rows(statuses, zip(files, ["ok", "no_lines", "foreign"]))
 
 
 def test_unknown_flow_columns_pass_through_with_inferred_types(spark, tmp_path):
@@ -93,8 +127,10 @@ def test_unknown_flow_columns_pass_through_with_inferred_types(spark, tmp_path):
         "b.csv": b"flgs,mean.rate,category\n3,NaN,NORMAL\n",
     }
     flows = read_flow_csv(find_flow_csv(spark, write_tree(tmp_path, files)))
-    assert flows.columns == ["duration", "label", "source_file", "seq", "mean.rate", "flgs", "is_attack"]
-    assert_same_rows(flows, [(1.0, None, "tap1", 7, 2.0, "e s", None), (None, "NORMAL", None, None, None, "3", 0)])
+    assert flows.columns == "duration label source_file seq mean.rate flgs column_6 duration_2 is_attack".split()
+    assert_same_rows(
+        flows, [(1.0, None, "tap1", 7, 2.0, "e s", 0, 0, None), (None, "NORMAL", None, None, None, "3", None, None, 0)]
+    )
 
 
 def test_sample_packet_exports_equal_a_line_by_line_reading(spark, data_dir, tmp_path):

@@ -19,10 +19,13 @@ _PCAP_MAGICS = {
 _PCAPNG_BYTE_ORDERS = {b"\x1a\x2b\x3c\x4d": ">", b"\x4d\x3c\x2b\x1a": "<"}
 _SECTION = b"\x0a\x0d\x0d\x0a"
 _INTERFACE, _SIMPLE_PACKET, _ENHANCED_PACKET = 1, 3, 6
+_STANDARD_BLOCKS = frozenset([*range(1, 11), int.from_bytes(_SECTION)])
 _END_OF_OPTIONS, _TIME_RESOLUTION, _TIME_OFFSET = 0, 9, 14
 
-# A longer record is taken for damage rather than loaded.
-_MAX_RECORD_BYTES = 128 << 20
+# An IP packet ends within 64 KB, so the rest of a longer record is stepped over instead of loaded.
+_LOADED_BYTES = 1 << 20
+# Stands in for the interfaces that were described before a guessed boundary.
+_UNSEEN_INTERFACE = [0, 0, 1, 0]
 # A guessed boundary must be followed by this many plausible records, looked for in this many bytes.
 _GUESS_RECORDS, _GUESS_BYTES = 8, 1 << 20
 
@@ -38,18 +41,29 @@ class Layout(NamedTuple):
     # Per interface: link type, snap length, ticks per second and time offset in seconds.
     interfaces: list[list[int]]
 
+    @classmethod
+    def parse(cls, context: str | None) -> Layout | None:
+        return cls(*json.loads(context)) if context else None
+
+    def __str__(self) -> str:
+        return json.dumps(self)
+
 
 class CaptureCursor:
-    """Walks a capture from its start, or from a record boundary whose `context` an earlier walk gave."""
+    """Walks a capture from its start, from a record boundary whose `context` an earlier walk gave, or from a guess.
+
+    After a guess in a pcapng file, the cursor `inherits` unknown interfaces until a section begins. It can still count
+    frames, and notes how many inherited interfaces they need.
+    """
 
     def __init__(self, stream: BinaryIO, size: int, position: int = 0, context: str | None = None):
         self.stream, self.size, self.position = stream, size, position
-        self.layout = Layout(*json.loads(context)) if context else None
-        self.damaged = False
+        self.layout = Layout.parse(context)
+        self.damaged, self.inherits, self.n_inherited_needed = False, False, 0
 
     @property
     def context(self) -> str | None:
-        return self.layout and json.dumps(self.layout)
+        return self.layout and str(self.layout)
 
     @property
     def status(self) -> str:
@@ -68,25 +82,43 @@ class CaptureCursor:
         except (ValueError, LookupError, struct.error):
             self.damaged = True
 
-    def guess_boundary(self, start: int) -> int | None:
-        """A likely record boundary at or after `start`. The formats have no sync marks, so it must be confirmed."""
+    def move_to_guess(self, start: int) -> bool:
+        """Go to a likely record boundary at or after `start`. Without sync marks, it has to be confirmed."""
+        self.stream.seek(0)
+        is_pcapng = self.stream.read(4) == _SECTION
+        self.stream.seek(0)
+        self._read_classic_header()
+        layouts = [Layout(True, order, []) for order in "<>"] if is_pcapng else [self.layout]
         self.stream.seek(start)
-        window = self.stream.read(_GUESS_BYTES)
-        for candidate in range(len(window)):
-            position, length = candidate, 0
-            for _ in range(_GUESS_RECORDS):
-                if position + 16 > len(window) or not (length := self._plausible_length(window, position)):
-                    break
-                position += length
-            if length:
-                return start + candidate
-        return None
+        window = self.stream.read(_GUESS_BYTES) if all(layouts) else b""
+        alignment = 4 if is_pcapng else 1
+        for candidate in range(-start % alignment, len(window), alignment):
+            for layout in layouts:
+                self.layout = layout
+                if self._starts_records(window, candidate):
+                    self.position, self.inherits = start + candidate, is_pcapng
+                    return True
+        return False
+
+    def _starts_records(self, window: bytes, position: int) -> bool:
+        length = 0
+        for _ in range(_GUESS_RECORDS):
+            if position + 16 > len(window) or not (length := self._plausible_length(window, position)):
+                break
+            position += length
+        return length > 0
+
+    def _interface(self, number: int) -> list[int]:
+        if not self.inherits:
+            return self.layout.interfaces[number]
+        self.n_inherited_needed = max(self.n_inherited_needed, number + 1 - len(self.layout.interfaces))
+        return _UNSEEN_INTERFACE
 
     def _plausible_length(self, window: bytes, position: int) -> int:
-        _, second, captured, original = struct.unpack_from(self.layout.byte_order + "4I", window, position)
+        first, second, captured, original = struct.unpack_from(self.layout.byte_order + "4I", window, position)
         if self.layout.pcapng:
             repeated = window[position + second - 4 : position + second] == window[position + 4 : position + 8]
-            return second if second >= 12 and repeated else 0
+            return second if first in _STANDARD_BLOCKS and second >= 12 and repeated else 0
         ticks_per_second = self.layout.interfaces[0][2]
         return 16 + captured if second < ticks_per_second and 0 < captured <= original <= 1 << 18 else 0
 
@@ -99,6 +131,11 @@ class CaptureCursor:
             self.position = 24
         self.stream.seek(self.position)
 
+    def _read_and_skip(self, end: int) -> bytes:
+        data = self.stream.read(_LOADED_BYTES)
+        self.stream.seek(end)
+        return data
+
     def _classic_frames(self, stop: int) -> Iterator[Frame]:
         link, _, ticks_per_second, _ = self.layout.interfaces[0]
         read, unpack = self.stream.read, struct.Struct(self.layout.byte_order + "4I").unpack
@@ -106,9 +143,9 @@ class CaptureCursor:
         while self.position < stop:
             seconds, ticks, captured, original = unpack(read(16))
             end = self.position + 16 + captured
-            if end > self.size or captured > _MAX_RECORD_BYTES:
+            if end > self.size:
                 raise ValueError("incomplete record")
-            data, self.position = read(captured), end
+            data, self.position = read(captured) if captured <= _LOADED_BYTES else self._read_and_skip(end), end
             yield seconds * 10**6 + ticks // ticks_per_micro, original, data if ethernet else b""
 
     def _block_frames(self, stop: int) -> Iterator[Frame]:
@@ -120,15 +157,18 @@ class CaptureCursor:
                 raise ValueError("no capture")
             byte_order = _PCAPNG_BYTE_ORDERS[block[8:]] if opens_section else self.layout.byte_order
             kind, length = struct.unpack_from(byte_order + "II", block)
-            if length % 4 or not 12 <= length <= _MAX_RECORD_BYTES or self.position + length > self.size:
+            if length % 4 or length < 12 or self.position + length > self.size:
                 raise ValueError("incomplete block")
-            block += read(length - 12)
+            if length <= 2 * _LOADED_BYTES:
+                block += read(length - 12)
+            else:
+                block += self._read_and_skip(self.position + length - 4) + read(4)
             if block[-4:] != block[4:8] or (opens_section and length < 28):
                 raise ValueError("unsound block")
             self.position += length
             if kind == _ENHANCED_PACKET:
                 interface, high, low, captured, original = struct.unpack_from(byte_order + "5I", block, 8)
-                link, _, ticks_per_second, offset = self.layout.interfaces[interface]
+                link, _, ticks_per_second, offset = self._interface(interface)
                 if captured > length - 32:
                     raise ValueError("frame longer than its block")
                 ts_us = ((high << 32) + low) * 10**6 // ticks_per_second + offset * 10**6
@@ -136,13 +176,13 @@ class CaptureCursor:
                 yield ts_us if abs(ts_us) < 2**63 else None, original, data
             elif kind == _SIMPLE_PACKET:
                 (original,) = struct.unpack_from(byte_order + "I", block[:-4], 8)
-                link, snap_length, _, _ = self.layout.interfaces[0]
+                link, snap_length, _, _ = self._interface(0)
                 captured = min(original, snap_length or original)
                 yield None, original, block[12:-4][:captured] if link == _ETHERNET else b""
             elif kind == _INTERFACE:
                 self.layout.interfaces.append(_describe_interface(block[8:-4], byte_order))
             elif opens_section:
-                self.layout = Layout(True, byte_order, [])
+                self.layout, self.inherits = Layout(True, byte_order, []), False
 
 
 def _describe_interface(body: bytes, byte_order: str) -> list[int]:

@@ -2,13 +2,13 @@
 
 Small files are packed into tasks and large ones are split. Captures have no sync marks, so splitting takes a first
 pass: each byte range is walked in parallel from a guessed record boundary, and a guess counts only if the walk of the
-range before it ends exactly there. A range whose guess fails is walked again, so the result is always that of reading
-the file from its start.
+range before it ends exactly there. The sections and interfaces that the walks met are then chained to give each range
+its context. A range whose guess fails is walked again, so the result is always that of reading from the start.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.errors import require_columns
 from wiresift.frames import arrow_rows, arrow_schema, named
-from wiresift.sources.capture_format import CaptureCursor, Frame
+from wiresift.sources.capture_format import CaptureCursor, Frame, Layout
 from wiresift.sources.files import BASE_NAME, PART_SCHEMA, FilePart, FileSet, FolderTree
 from wiresift.sources.frame_fields import ByteRows, ethernet_fields
 
@@ -38,7 +38,7 @@ HEADER_FIELDS = {
 }
 APPLICATION_FIELDS = {"dns_qry_name": "string", "http_request_method": "string", "mqtt_msgtype": "int"}
 REASSEMBLY_FIELDS = {
-    "tcp_payload": "binary",
+    "tcp_captured_len": "int",
     "fragment_id": "int",
     "fragment_offset": "int",
     "fragment_length": "int",
@@ -48,7 +48,12 @@ REASSEMBLY_FIELDS = {
 FIELD_TYPES = HEADER_FIELDS | APPLICATION_FIELDS | REASSEMBLY_FIELDS
 
 _BATCH_FRAMES = 20_000
-_WALK_SCHEMA = f"{PART_SCHEMA}, n_frames bigint, end bigint, end_context string, status string"
+_WALK_SCHEMA = (
+    f"{PART_SCHEMA}, n_frames bigint, end bigint, end_context string, inherits boolean, n_inherited_needed bigint,"
+    " status string"
+)
+# Only a file's last part can be truncated, and that word sorts after 'ok'.
+FILE_STATUS = "max(status)"
 
 
 def find_captures(spark: SparkSession, location: str) -> FileSet:
@@ -61,12 +66,20 @@ def read_captures(files: FileSet, fields: Sequence[str] = (*HEADER_FIELDS, *APPL
 
     Content tells the format. A header that is absent or cut off gives nulls, and a bad file never stops the scan.
     """
+    return frames_of(scan_captures(files, fields))
+
+
+def scan_captures(files: FileSet, fields: Sequence[str] = (*HEADER_FIELDS, *APPLICATION_FIELDS)) -> DataFrame:
+    """The rows of `read_captures`, and for each part of a file one more that has only the `status` of its reading."""
     require_columns(FIELD_TYPES, fields, "The capture scan")
-    columns = ", ".join(
-        ["file_path string, frame_no bigint, ts_us bigint, frame_len int", *(f"{f} {FIELD_TYPES[f]}" for f in fields)]
-    )
-    frames = files.map_parts(_record_aligned_parts(files), partial(_decode_parts, fields=tuple(fields)), columns)
-    return frames.selectExpr("file_path", "frame_no", f"{BASE_NAME} AS source_file", "ts_us", "frame_len", *fields)
+    origin = "file_path string, frame_no bigint, status string, ts_us bigint, frame_len int"
+    columns = ", ".join([origin, *(f"{name} {FIELD_TYPES[name]}" for name in fields)])
+    rows = files.map_parts(_record_aligned_parts(files), partial(_decode_parts, fields=tuple(fields)), columns)
+    return rows.selectExpr("file_path", "frame_no", f"{BASE_NAME} AS source_file", *rows.columns[2:])
+
+
+def frames_of(scanned: DataFrame) -> DataFrame:
+    return scanned.where("status IS NULL").drop("status")
 
 
 def read_application_fields(files: FileSet) -> DataFrame:
@@ -78,8 +91,7 @@ def read_application_fields(files: FileSet) -> DataFrame:
 def audit_captures(files: FileSet) -> DataFrame:
     """One row per capture: its size, its frames, and a `status` of `ok`, `truncated`, `unreadable` or `empty`."""
     walk = partial(_walk_parts, schema=arrow_schema(_WALK_SCHEMA))
-    # Only a file's last part can be truncated, and that word sorts after 'ok'.
-    totals = {"size_bytes": "max(size)", "n_packets": "sum(n_frames)", "status": "max(status)"}
+    totals = {"size_bytes": "max(size)", "n_packets": "sum(n_frames)", "status": FILE_STATUS}
     return (
         files.map_parts(_record_aligned_parts(files), walk, _WALK_SCHEMA)
         .groupBy("file_path")
@@ -88,76 +100,91 @@ def audit_captures(files: FileSet) -> DataFrame:
     )
 
 
-def _record_aligned_parts(files: FileSet) -> list[FilePart]:
+def _record_aligned_parts(files: FileSet) -> DataFrame:
     """Small files whole, and large files as parts that start on a confirmed record boundary."""
-    parts = [file for file in files.whole_files() if file.size <= files.split_bytes]
-    large = [file for file in files.whole_files() if file.size > files.split_bytes]
-    if not large:
-        return parts
+    whole, is_large = files.whole_files(), f"size > {files.split_bytes}"
+    if files.largest <= files.split_bytes:
+        return whole
     tree, part_schema = files.tree, arrow_schema(PART_SCHEMA)
 
     def confirm(walks: pa.Table) -> pa.Table:
         return pa.table(arrow_rows(_confirm_walks(tree, walks.sort_by("stop").to_pylist()), part_schema))
 
     walk = partial(_walk_parts, schema=arrow_schema(_WALK_SCHEMA))
-    guesses = files.map_parts(files.split(large), walk, _WALK_SCHEMA)
-    return parts + [FilePart(*row) for row in guesses.groupBy("file_path").applyInArrow(confirm, PART_SCHEMA).collect()]
+    guesses = files.map_parts(files.split(whole.where(is_large)), walk, _WALK_SCHEMA)
+    return whole.where(f"NOT {is_large}").union(guesses.groupBy("file_path").applyInArrow(confirm, PART_SCHEMA))
 
 
 def _walk(tree: FolderTree, part: FilePart) -> dict:
-    """Count a part's frames. A part in mid-file without context starts at a guess, in the first frame's context."""
+    """Count a part's frames. A part in mid-file without context starts at a guess."""
     with tree.open(part.file_path) as stream:
-        if part.start and not part.context:
-            opening = CaptureCursor(stream, part.size)
-            next(opening.frames(part.start), None)
-            guess = opening.guess_boundary(part.start) if opening.layout else None
-            part = part._replace(start=part.stop if guess is None else guess, context=opening.context)
         cursor = CaptureCursor(stream, part.size, part.start, part.context)
+        if part.start and not part.context:
+            if not cursor.move_to_guess(part.start):
+                return part._asdict() | {"start": None}
+            part = part._replace(start=cursor.position, context=cursor.context)
         n_frames = sum(1 for _ in cursor.frames(part.stop))
     ending = {"n_frames": n_frames, "end": cursor.position, "end_context": cursor.context, "status": cursor.status}
-    return part._asdict() | ending
+    return part._asdict() | ending | {"inherits": cursor.inherits, "n_inherited_needed": cursor.n_inherited_needed}
 
 
-def _walk_parts(tree: FolderTree, parts: list[FilePart], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    yield pa.RecordBatch.from_pylist([_walk(tree, part) for part in parts], schema)
+def _walk_parts(tree: FolderTree, parts: Iterator[FilePart], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for some in batched(parts, 1000):
+        yield pa.RecordBatch.from_pylist([_walk(tree, part) for part in some], schema)
 
 
 def _confirm_walks(tree: FolderTree, walks: list[dict]) -> Iterator[FilePart]:
-    """Follow one file's walks from its start, repeating those that began at the wrong place or in the wrong context."""
-    position, context, n_frames = 0, None, 0
+    """Follow one file's walks from its start, repeating only those whose guess was wrong."""
+    position, layout, n_frames = 0, None, 0
     for walk in walks:
         if position >= walk["stop"]:
             continue
-        part = FilePart(walk["file_path"], walk["size"], position, walk["stop"], n_frames, context)
-        confirmed = walk if (walk["start"], walk["context"]) == (position, context) else _walk(tree, part)
+        part = FilePart(walk["file_path"], walk["size"], position, walk["stop"], n_frames, layout and str(layout))
+        confirmed = walk if walk["start"] == position and _fits(walk, layout) else _walk(tree, part)
         yield part
         if confirmed["status"] != "ok":
             return
-        position, context, n_frames = confirmed["end"], confirmed["end_context"], n_frames + confirmed["n_frames"]
+        inherited, layout = layout.interfaces if confirmed["inherits"] else [], Layout.parse(confirmed["end_context"])
+        layout = layout._replace(interfaces=inherited + layout.interfaces)
+        position, n_frames = confirmed["end"], n_frames + confirmed["n_frames"]
+
+
+def _fits(walk: dict, layout: Layout | None) -> bool:
+    """Whether a walk that started at the right place assumed nothing that the true layout denies."""
+    return layout is None or (
+        Layout.parse(walk["context"]).byte_order == layout.byte_order
+        and walk["n_inherited_needed"] <= len(layout.interfaces)
+    )
 
 
-def _decode_parts(tree: FolderTree, parts: list[FilePart], fields: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
+def _decode_parts(tree: FolderTree, parts: Iterator[FilePart], fields: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     """Decode in batches that span files, so that many small captures still share each vectorised step."""
     paths: list[str] = []
-    numbers: list[int] = []
+    numbers: list[int | None] = []
+    statuses: list[str | None] = []
     frames: list[Frame] = []
     for part in parts:
         with tree.open(part.file_path) as stream:
-            remaining = CaptureCursor(stream, part.size, part.start, part.context).frames(part.stop)
-            next_no = part.records_before + 1
-            while run := list(islice(remaining, _BATCH_FRAMES - len(frames))):
+            cursor = CaptureCursor(stream, part.size, part.start, part.context)
+            remaining, next_no = cursor.frames(part.stop), part.records_before + 1
+            while run := list(islice(remaining, max(_BATCH_FRAMES - len(frames), 1))):
                 paths += [part.file_path] * len(run)
                 numbers += range(next_no, next_no + len(run))
+                statuses += [None] * len(run)
                 frames += run
                 next_no += len(run)
-                if len(frames) == _BATCH_FRAMES:
-                    yield _decode_batch(paths, numbers, frames, fields)
-                    paths, numbers, frames = [], [], []
+                if len(frames) >= _BATCH_FRAMES:
+                    yield _decode_batch(paths, numbers, statuses, frames, fields)
+                    paths, numbers, statuses, frames = [], [], [], []
+        paths.append(part.file_path)
+        numbers.append(None)
+        statuses.append(cursor.status)
+        frames.append((None, 0, b""))
     if frames:
-        yield _decode_batch(paths, numbers, frames, fields)
+        yield _decode_batch(paths, numbers, statuses, frames, fields)
 
 
-def _decode_batch(paths: list[str], numbers: list[int], frames: list[Frame], fields: tuple[str, ...]) -> pa.RecordBatch:
+def _decode_batch(paths: list, numbers: list, statuses: list, frames: list[Frame], fields: tuple) -> pa.RecordBatch:
     times, lengths, captured = zip(*frames)
     wire_lengths = np.array(lengths, np.int64)
     decoded = ethernet_fields(ByteRows.of(captured))
@@ -165,6 +192,7 @@ def _decode_batch(paths: list[str], numbers: list[int], frames: list[Frame], fie
         {
             "file_path": pa.array(paths, pa.string()),
             "frame_no": pa.array(numbers, pa.int64()),
+            "status": pa.array(statuses, pa.string()),
             "ts_us": pa.array(times, pa.int64()),
             "frame_len": pa.array(wire_lengths.astype(np.int32), mask=wire_lengths >= 2**31),
             **{name: decoded[name]() for name in fields},

@@ -9,51 +9,52 @@ header. A quoted value may hold commas and doubled quotes, but no line end.
 
 import csv
 import gzip
-import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from functools import partial
-from itertools import groupby
+from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.frames import arrow_rows, arrow_schema, collect_bounded, named
+from wiresift.frames import arrow_rows, arrow_schema, derive, named
 from wiresift.sources.files import PART_SCHEMA, FilePart, FileSet, FolderTree
+from wiresift.storage import materialize
 
 _BLOCK_BYTES = 1 << 20
-_MAX_COLUMNS = 10_000
-_HEADER_SCHEMA = "file_path string, header array<string>"
-_BLOCK_SCHEMA = f"{_HEADER_SCHEMA}, lines_before bigint, lines array<string>"
+_HEADER_SCHEMA = "file_path string, header array<string>, written array<string>, has_lines boolean"
+_BLOCK_SCHEMA = "file_path string, header array<string>, lines_before bigint, lines array<string>"
 _DIALECT = r"""map('escape', '"', 'lineSep', '\n')"""
 
+# Turns the names that a file's first line gives into those by which its columns align with other files'.
+HeaderRule = Callable[[list[str]], list[str]]
+
 
 class CsvFiles:
-    """The CSV files of a `FileSet`. Creating it reads their headers, and `columns` is the union of those."""
-
-    def __init__(self, files: FileSet):
-        self.files = files
-        positions = self.headers().selectExpr("file_path", "posexplode(header) AS (position, name)")
-        places = {"first": "min(struct(file_path, position))", "last": "max(position)"}
-        seen = positions.groupBy("name").agg(*named(places))
-        found = sorted(collect_bounded(seen, _MAX_COLUMNS, "distinct CSV columns"), key=lambda row: row["first"])
-        self.columns: list[str] = [row["name"] for row in found]
-        self._last_position: dict[str, int] = {row["name"]: row["last"] for row in found}
-
-    def headers(self) -> DataFrame:
-        """One row per file with its `header`, which is empty for an empty file."""
-        read = partial(_read_headers, schema=arrow_schema(_HEADER_SCHEMA))
-        return self.files.map_parts([file._replace(stop=0) for file in self.files.whole_files()], read, _HEADER_SCHEMA)
+    """The CSV files of a `FileSet`.
+
+    Creating it stores `headers`: per file its `header`, the names as `written`, and whether it `has_lines` of data.
+    """
+
+    def __init__(self, files: FileSet, header_rule: HeaderRule = list):
+        self.files, self._header_rule = files, header_rule
+        read = partial(_read_headers, header_rule=header_rule, schema=arrow_schema(_HEADER_SCHEMA))
+        self.headers = materialize(files.map_parts(files.whole_files(), read, _HEADER_SCHEMA), "headers")
+
+    def last_positions(self, columns: Sequence[str]) -> dict[str, int]:
+        """Those of the columns that some file has, each with its farthest position in a header."""
+        names = self.headers.selectExpr("posexplode(header) AS (position, name)").where(F.col("name").isin(*columns))
+        return dict(names.groupBy("name").max("position").collect())
 
     def read(self, columns: Sequence[str], numbered: bool = False) -> DataFrame:
         """One row per data line: `_file_path`, with `numbered` its `_line_no` from 1, and the columns as text.
 
         A value is null if it is empty or `NA`, or if the header lacks its column or the line is too short.
         """
-        width = 1 + max((self._last_position.get(name, 0) for name in columns), default=0)
+        width = 1 + max(self.last_positions(columns).values(), default=0)
         # A name that the header lacks gets position -1, where `get` finds null.
         positions = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
         origin = ["_file_path", "_line_no"] if numbered else ["_file_path"]
@@ -76,40 +77,28 @@ class CsvFiles:
 
     def _blocks(self, numbered: bool) -> DataFrame:
         """The files as blocks of lines. Large plain files are split; large gzip files are dealt out once inflated."""
-        files, read = self.files, partial(_read_blocks, schema=arrow_schema(_BLOCK_SCHEMA))
-        small = [file for file in files.whole_files() if file.size <= files.split_bytes]
-        large = [file for file in files.whole_files() if file.size > files.split_bytes]
-        ranges = files.split([file for file in large if not _is_gzip(file)])
-        if numbered and ranges:
-            ranges = self._numbered(ranges)
-        blocks = files.map_parts(small + ranges, read, _BLOCK_SCHEMA)
-        if unsplittable := [file for file in large if _is_gzip(file)]:
-            n_tasks = 8 * math.ceil(sum(file.size for file in unsplittable) / files.split_bytes)
-            inflated = files.map_parts(unsplittable, read, _BLOCK_SCHEMA)
-            return blocks.union(inflated.repartition(n_tasks, "file_path", "lines_before"))
-        return blocks
-
-    def _numbered(self, ranges: list[FilePart]) -> list[FilePart]:
+        files, whole = self.files, self.files.whole_files()
+        read = partial(_read_blocks, header_rule=self._header_rule, schema=arrow_schema(_BLOCK_SCHEMA))
+        if files.largest <= files.split_bytes:
+            return files.map_parts(whole, read, _BLOCK_SCHEMA)
+        is_large, is_gzip = F.col("size") > files.split_bytes, F.col("file_path").endswith(".gz")
+        ranges = files.split(whole.where(is_large & ~is_gzip))
+        parts = whole.where(~is_large).union(self._numbered(ranges) if numbered else ranges)
+        inflated = files.map_parts(whole.where(is_large & is_gzip), read, _BLOCK_SCHEMA)
+        return files.map_parts(parts, read, _BLOCK_SCHEMA).union(inflated.repartition("file_path", "lines_before"))
+
+    def _numbered(self, ranges: DataFrame) -> DataFrame:
         """The ranges with the number of data lines before each, from a parallel count."""
         schema = f"{PART_SCHEMA}, n_lines bigint"
-        counted = self.files.map_parts(ranges, partial(_count_lines, schema=arrow_schema(schema)), schema).collect()
-        parts = []
-        for _, of_file in groupby(sorted(counted), lambda row: row["file_path"]):
-            lines_before = 0
-            for *part, n_lines in of_file:
-                parts.append(FilePart(*part)._replace(records_before=lines_before))
-                lines_before += n_lines
-        return parts
-
-
-def _is_gzip(part: FilePart) -> bool:
-    return part.file_path.endswith(".gz")
+        counted = self.files.map_parts(ranges, partial(_count_lines, schema=arrow_schema(schema)), schema)
+        before = "sum(n_lines) OVER (PARTITION BY file_path ORDER BY start) - n_lines"
+        return derive(counted, {"records_before": before}).drop("n_lines")
 
 
 def _header_and_blocks(tree: FolderTree, part: FilePart) -> Iterator[list[str]]:
     """The file's header, then blocks of the data lines that begin inside the part. Damaged gzip data ends the file."""
     with tree.open(part.file_path) as raw, suppress(EOFError, zlib.error, gzip.BadGzipFile):
-        compressed = _is_gzip(part) and raw.peek(2)[:2] == b"\x1f\x8b"
+        compressed = part.file_path.endswith(".gz") and raw.peek(2)[:2] == b"\x1f\x8b"
         stream = gzip.open(raw) if compressed else raw
         first_lines = (_split_lines(line.removeprefix(b"\xef\xbb\xbf")) for line in stream)
         yield _parse_header(next(filter(None, first_lines), [""])[0])
@@ -144,21 +133,30 @@ def _parse_header(line: str) -> list[str]:
         return []
 
 
-def _read_headers(tree: FolderTree, parts: list[FilePart], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    yield arrow_rows([(part.file_path, next(_header_and_blocks(tree, part), [])) for part in parts], schema)
+def _read_headers(
+    tree: FolderTree, parts: Iterator[FilePart], header_rule: HeaderRule, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    def describe(part: FilePart) -> tuple:
+        blocks = _header_and_blocks(tree, part)
+        written = next(blocks, [])
+        return part.file_path, header_rule(written), written, any(blocks)
+
+    return (arrow_rows(map(describe, some), schema) for some in batched(parts, 1000))
 
 
-def _count_lines(tree: FolderTree, parts: list[FilePart], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _count_lines(tree: FolderTree, parts: Iterator[FilePart], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for part in parts:
         blocks = _header_and_blocks(tree, part)
         next(blocks, None)
         yield arrow_rows([(*part, sum(map(len, blocks)))], schema)
 
 
-def _read_blocks(tree: FolderTree, parts: list[FilePart], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _read_blocks(
+    tree: FolderTree, parts: Iterator[FilePart], header_rule: HeaderRule, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     for part in parts:
         blocks, lines_before = _header_and_blocks(tree, part), part.records_before
-        header = next(blocks, [])
+        header = header_rule(next(blocks, []))
         for lines in filter(None, blocks):
             yield arrow_rows([(part.file_path, header, lines_before, lines)], schema)
             lines_before += len(lines)

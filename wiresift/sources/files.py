@@ -2,33 +2,37 @@
 
 Spark's file sources hide empty files and names that start with `_`, and `binaryFile` loads each file whole. An
 ingest has to account for every file and cope with captures of any size, so files are opened through Arrow's file
-systems instead. As in Spark's sources, only names and sizes are handled centrally; contents are read in tasks.
+systems instead. Tasks list the folders, and names and byte ranges stay in DataFrames however many there are.
 """
 
 from __future__ import annotations
 
-import heapq
 import io
 import math
 import posixpath
 import re
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import batched
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from wiresift.frames import local_frame
-from wiresift.storage import open_location, qualify
+from wiresift.frames import arrow_rows, arrow_schema, conform, local_frame, named
+from wiresift.functions.sql import total
+from wiresift.storage import materialize, open_location, qualify
 
 SPLIT_BYTES_SETTING = "spark.wiresift.splitBytes"
 MIN_SPLIT_BYTES = 4 << 20
 MAX_SPLIT_BYTES = 128 << 20
-# Opening a file counts as reading this many bytes when tasks are balanced.
+# A task lists the folders it is given and this many more, and hands the rest back to be dealt out again.
+FOLDERS_PER_TASK = 1000
+# Opening a file counts as reading this many bytes when the number of tasks is chosen.
 _OPEN_COST = 16 << 10
 _READ_BUFFER = 1 << 20
 
@@ -48,6 +52,14 @@ class FilePart(NamedTuple):
 
 
 PART_SCHEMA = "file_path string, size bigint, start bigint, stop bigint, records_before bigint, context string"
+# A folder that has not been listed yet has no size.
+_LISTING_SCHEMA = "file_path string, size bigint, chosen boolean"
+_LISTING_TOTALS = {
+    "n_folders": "count_if(size IS NULL)",
+    "n_files": "count_if(chosen)",
+    "n_bytes": total("if(chosen, size, 0)"),
+    "largest": "coalesce(max(if(chosen, size, 0)), 0)",
+}
 
 
 @dataclass(frozen=True)
@@ -61,14 +73,18 @@ class FolderTree:
     def exists(self) -> bool:
         return self.file_system.get_file_info(self.root).type == fs.FileType.Directory
 
-    def list(self, suffixes: tuple[str, ...]) -> dict[str, int]:
-        """Sizes by relative path of the files, at any depth, with one of the suffixes and no hidden name."""
-        sizes = {}
-        for info in self.file_system.get_file_info(fs.FileSelector(self.root, recursive=True, allow_not_found=True)):
-            path = info.path.removeprefix(self.root).lstrip("/")
-            if info.is_file and path.endswith(suffixes) and self._admits(path.split("/")):
-                sizes[path] = info.size
-        return dict(sorted(sizes.items()))
+    def explore(self, folders: Sequence[str], suffixes: tuple[str, ...], n_more: int) -> Iterator[tuple]:
+        """Listing rows for `folders` and `n_more` below them. Files with a suffix and no hidden name are chosen."""
+        pending, n_left = deque(folders), len(folders) + n_more
+        while pending and n_left:
+            folder, n_left = pending.popleft(), n_left - 1
+            for info in self.file_system.get_file_info(fs.FileSelector(f"{self.root}/{folder}", allow_not_found=True)):
+                path = posixpath.join(folder, info.base_name)
+                if info.is_file:
+                    yield path, info.size, path.endswith(suffixes) and self._admits(path.split("/"))
+                elif info.type == fs.FileType.Directory and all(map(fnmatchcase, path.split("/"), self.pattern)):
+                    pending.append(path)
+        yield from ((folder, None, False) for folder in pending)
 
     def open(self, file_path: str) -> BinaryIO:
         return io.BufferedReader(self.file_system.open_input_file(f"{self.root}/{file_path}"), _READ_BUFFER)
@@ -95,70 +111,65 @@ def locate_tree(location: str) -> FolderTree:
 
 @dataclass(frozen=True)
 class FileSet:
-    """Files of a tree, with their sizes by relative path."""
+    """A stored `listing` of a tree, with `file_path`, `size` and `chosen`, and the totals of the chosen files."""
 
-    spark: SparkSession
     tree: FolderTree
-    sizes: dict[str, int]
+    listing: DataFrame
+    n_files: int
+    n_bytes: int
+    largest: int
 
     @classmethod
-    def find(cls, spark: SparkSession, location: str, suffixes: tuple[str, ...]) -> FileSet:
-        tree = locate_tree(qualify(spark, location))
-        return cls(spark, tree, tree.list(suffixes))
+    def find(
+        cls, spark: SparkSession, location: str, suffixes: tuple[str, ...], folders_per_task: int = FOLDERS_PER_TASK
+    ) -> FileSet:
+        tree, schema = locate_tree(qualify(spark, location)), arrow_schema(_LISTING_SCHEMA)
+
+        def explore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in batched(tree.explore(batch["file_path"].to_pylist(), suffixes, folders_per_task), 10_000):
+                    yield arrow_rows(rows, schema)
+
+        folders, listings, totals = local_frame(spark, [("",)], "file_path string"), [], []
+        while not totals or totals[-1]["n_folders"]:
+            seen = Observation()
+            found = folders.mapInArrow(explore, _LISTING_SCHEMA).observe(seen, *named(_LISTING_TOTALS))
+            listings.append(materialize(found, "listing"))
+            totals.append(seen.get)
+            folders = listings[-1].where("size IS NULL").repartition(spark.sparkContext.defaultParallelism)
+        n_files, n_bytes, largest = ([step[name] for step in totals] for name in ("n_files", "n_bytes", "largest"))
+        listing = reduce(DataFrame.union, listings).where("size IS NOT NULL")
+        return cls(tree, listing, sum(n_files), sum(n_bytes), max(largest))
+
+    @classmethod
+    def listed(cls, tree: FolderTree, listing: DataFrame) -> FileSet:
+        return cls(tree, listing, *listing.agg(*named(_LISTING_TOTALS)).drop("n_folders").first())
 
     @cached_property
     def split_bytes(self) -> int:
         """The bytes that one task reads."""
-        even_share = sum(self.sizes.values()) // self.spark.sparkContext.defaultParallelism
-        automatic = min(max(even_share, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
-        return int(self.spark.conf.get(SPLIT_BYTES_SETTING, None) or automatic)
-
-    def to_frame(self) -> DataFrame:
-        return local_frame(self.spark, self.sizes.items(), "file_path string, size_bytes bigint")
+        spark = self.listing.sparkSession
+        automatic = min(max(self.n_bytes // spark.sparkContext.defaultParallelism, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES)
+        return int(spark.conf.get(SPLIT_BYTES_SETTING, None) or automatic)
 
-    def whole_files(self) -> list[FilePart]:
-        return [FilePart(path, size, 0, size) for path, size in self.sizes.items()]
+    def whole_files(self) -> DataFrame:
+        """One `FilePart` per chosen file."""
+        parts = self.listing.where("chosen").selectExpr("*", "0 AS start", "size AS stop", "0 AS records_before")
+        return conform(parts, PART_SCHEMA)
 
-    def split(self, files: Sequence[FilePart]) -> list[FilePart]:
-        """Cut whole files into byte ranges, without regard to where records begin."""
-        return [
-            file._replace(start=start, stop=min(start + self.split_bytes, file.size))
-            for file in files
-            for start in range(0, file.size, self.split_bytes)
-        ]
+    def split(self, files: DataFrame) -> DataFrame:
+        """Cut whole files that are not empty into byte ranges, without regard to where records begin."""
+        starts = files.selectExpr("* EXCEPT (start, stop)", f"explode(sequence(0, size - 1, {self.split_bytes})) start")
+        return conform(starts.selectExpr("*", f"least(start + {self.split_bytes}, size) AS stop"), PART_SCHEMA)
 
     def map_parts(
-        self,
-        parts: Sequence[FilePart],
-        read: Callable[[FolderTree, list[FilePart]], Iterator[pa.RecordBatch]],
-        schema: str,
+        self, parts: DataFrame, read: Callable[[FolderTree, Iterator[FilePart]], Iterator[pa.RecordBatch]], schema: str
     ) -> DataFrame:
-        """Deal the parts to tasks of about equal bytes, and let `read` turn each task's parts into rows."""
-        tree, parallelism = self.tree, self.spark.sparkContext.defaultParallelism
-        n_tasks = math.ceil(sum(map(_cost, parts)) / self.split_bytes)
-        tasks = _balance(parts, min(max(n_tasks, parallelism), len(parts)))
-        work = local_frame(self.spark, enumerate(tasks), f"task_no int, parts array<struct<{PART_SCHEMA}>>")
-        if len(tasks) > parallelism:
-            work = work.repartitionById(len(tasks), "task_no")
-
-        def read_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for task in batch["parts"].to_pylist():
-                    yield from read(tree, [FilePart(**part) for part in task])
-
-        return work.mapInArrow(read_tasks, schema)
-
-
-def _cost(part: FilePart) -> int:
-    return part.stop - part.start + _OPEN_COST
+        """Deal the parts evenly to enough tasks for the set's bytes, and let `read` turn a task's parts into rows."""
+        tree, parallelism = self.tree, parts.sparkSession.sparkContext.defaultParallelism
+        n_tasks = math.ceil((self.n_bytes + self.n_files * min(_OPEN_COST, self.split_bytes // 4)) / self.split_bytes)
 
+        def read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return read(tree, (FilePart(**part) for batch in batches for part in batch.to_pylist()))
 
-def _balance(parts: Sequence[FilePart], n_tasks: int) -> list[list[FilePart]]:
-    """Give each part, largest first, to the task that has the least so far."""
-    tasks: list[list[FilePart]] = [[] for _ in range(n_tasks)]
-    loads = [(0, task_no) for task_no in range(n_tasks)]
-    for part in sorted(parts, key=_cost, reverse=True):
-        load, task_no = loads[0]
-        tasks[task_no].append(part)
-        heapq.heapreplace(loads, (load + _cost(part), task_no))
-    return tasks
+        return parts.repartition(max(n_tasks, min(parallelism, self.n_files), 1)).mapInArrow(read_task, schema)

@@ -1,13 +1,20 @@
-"""A flow exporter's records in plain or gzip CSV files."""
+"""A flow exporter's records in plain or gzip CSV files.
 
-from collections.abc import Callable, Sequence
+Columns align by the dataset's name for them, in any case, so `category` in one file and `label` in another are one
+column. Where a single file has a name twice, the second becomes `name_2`, and a nameless sixth column `column_6`.
+"""
+
+from collections.abc import Mapping
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wiresift.frames import derive
+from wiresift.frames import derive, named
+from wiresift.functions.attacks import is_attack
 from wiresift.functions.parsing import parse_double, parse_integer, parse_long, parse_port
 from wiresift.functions.sql import quoted
-from wiresift.operators.flows import EXPORTER_NAMES, standardize_flows
+from wiresift.operators.flows import EXPORTER_NAMES, IMPORTED_SOURCE
 from wiresift.sources.csv_files import CsvFiles
 from wiresift.sources.files import FileSet
 
@@ -20,59 +27,99 @@ FLOW_SCHEMA = (
     " export_version int, vlan int, is_attack int, source_file string"
 )
 
-# The exporter's columns whose types are known, and how the numeric ones are parsed.
-_KNOWN_COLUMNS = {
-    "pkSeqID": parse_long,
-    **dict.fromkeys(("stime", "ltime", "dur"), parse_double),
-    **dict.fromkeys(("proto", "saddr", "daddr")),
-    **dict.fromkeys(("sport", "dport"), parse_port),
-    **dict.fromkeys(("pkts", "bytes"), parse_long),
-    **dict.fromkeys(("state", "category", "subcategory")),
+# The columns whose types are known, and how the numeric ones are parsed.
+KNOWN_COLUMNS = {
+    "session_id": parse_long,
+    **dict.fromkeys(("flow_start", "flow_end", "duration"), parse_double),
+    **dict.fromkeys(("proto_name", "src_ip", "dst_ip")),
+    **dict.fromkeys(("src_port", "dst_port"), parse_port),
+    **dict.fromkeys(("pkt_count", "byte_count"), parse_long),
+    **dict.fromkeys(("tcp_state", "label", "sub_label")),
     **dict.fromkeys(("spkts", "dpkts", "sbytes", "dbytes"), parse_long),
     "rate": parse_double,
     "sensor": None,
-    **dict.fromkeys(("export_version", "vlan"), parse_integer),
+    **dict.fromkeys(("export_version", "vlan", "is_attack"), parse_integer),
     "source_file": None,
 }
+# How another column is parsed, by the widest kind of value it has: whole numbers, any numbers, or text.
+_PARSER_OF_KIND = (parse_long, parse_double, None)
+# Names that imports give to columns of their own.
+_RESERVED_NAMES = ("_file_path", "_line_no", "file_path", "reason")
+_DATASET_NAMES = {old.lower(): new for old, new in EXPORTER_NAMES.items()}
+
+
+def _aligned_names(written: list[str]) -> list[str]:
+    """Distinct lower-case names for a file's columns. The exporter's own spelling has the first claim to a name."""
+    names, taken = [""] * len(written), set(_RESERVED_NAMES)
+    claims = sorted((name not in EXPORTER_NAMES, name not in KNOWN_COLUMNS, at) for at, name in enumerate(written))
+    for *_, at in claims:
+        wanted = _DATASET_NAMES.get(written[at].lower(), written[at].lower()) or f"column_{at + 1}"
+        names[at] = next(name for name in chain([wanted], (f"{wanted}_{n}" for n in count(2))) if name not in taken)
+        taken.add(names[at])
+    return names
 
 
 def find_flow_csv(spark: SparkSession, location: str) -> CsvFiles:
     """The `.csv` and `.csv.gz` files in a folder tree or under a pattern."""
-    return CsvFiles(FileSet.find(spark, location, FLOW_CSV_SUFFIXES))
+    return as_flow_csv(FileSet.find(spark, location, FLOW_CSV_SUFFIXES))
+
 
+def as_flow_csv(files: FileSet) -> CsvFiles:
+    return CsvFiles(files, _aligned_names)
+
+
+def audit_flow_csv(files: CsvFiles) -> DataFrame:
+    """Per file its `header` and a `status`: `no_lines`, `foreign` if it names no known column, or `ok`.
+
+    A foreign file is junk or has lost its header. Its lines count as rows, but what it names are not taken as columns.
+    """
+    is_known = F.arrays_overlap("header", F.lit(list(KNOWN_COLUMNS)))
+    status = F.when(~F.col("has_lines"), "no_lines").when(is_known, "ok").otherwise("foreign")
+    return files.headers.select("file_path", status.alias("status"), "header", "written")
 
-def read_flow_csv(files: CsvFiles, keep_unknown: bool = True, path_column: str | None = None) -> DataFrame:
+
+def read_flow_csv(files: CsvFiles) -> DataFrame:
     """One typed row per data line, under the dataset's names and with `is_attack` and `source_file`.
 
     Columns that no file has are absent. Unknown columns pass through, as numbers if all their values are; finding
-    that out takes one more scan. `path_column` adds each row's file under that name.
+    that out takes one more scan.
     """
-    parsers = {name: parse for name, parse in _KNOWN_COLUMNS.items() if name in files.columns}
-    if keep_unknown and (unknown := _unknown_columns(files.columns)):
-        parsers |= _infer_parsers(files.read(unknown), unknown)
-    typed = derive(files.read(list(parsers)), {name: parse(quoted(name)) for name, parse in parsers.items() if parse})
-    flows = standardize_flows(typed)
-    return flows.withColumnRenamed("_file_path", path_column) if path_column else flows.drop("_file_path")
-
-
-def _unknown_columns(columns: Sequence[str]) -> list[str]:
-    """The other columns, without those that are nameless or whose name, in any case, another column will have."""
-    new_names = {old.lower(): new for old, new in EXPORTER_NAMES.items()}
-    owners = {"": "", "_file_path": ""}
-    for name in sorted(columns, key=lambda name: name not in _KNOWN_COLUMNS):
-        owners.setdefault(new_names.get(name.lower(), name.lower()), name)
-    return [name for name in owners.values() if name and name not in _KNOWN_COLUMNS]
-
-
-def _infer_parsers(text: DataFrame, columns: Sequence[str]) -> dict[str, Callable[[str], str] | None]:
-    """Whole numbers if every value of a column is one, else doubles if every value is a number, else text."""
-    widest = text.selectExpr(
-        *(
-            f"""coalesce(max(CASE WHEN {value} IS NULL OR {value} RLIKE '^ *[+-]?[0-9]{{1,18}} *$' THEN 0
-                                  WHEN {parse_double(value)} IS NOT NULL THEN 1
-                                  WHEN {value} RLIKE '(?i)^ *[+-]?(nan|inf|infinity) *$' THEN 1
-                                  ELSE 2 END), 0)"""
-            for value in map(quoted, columns)
-        )
-    ).first()
-    return {name: (parse_long, parse_double, None)[kind] for name, kind in zip(columns, widest)}
+    lines = read_flow_lines(files).drop("_file_path")
+    return complete_flows(lines, value_kinds(lines))
+
+
+def read_flow_lines(files: CsvFiles) -> DataFrame:
+    """What each line gives without regard to the others: `_file_path`, typed known columns, and the rest as text."""
+    spelled = "if(lower(written[position]) = name, written[position], name)"
+    names = (
+        audit_flow_csv(files)
+        .selectExpr("*", "posexplode(header) AS (position, name)")
+        .where((F.col("status") == "ok") | F.col("name").isin(*KNOWN_COLUMNS))
+        .groupBy("name")
+        .agg(*named({"first": f"min(struct(file_path, position, {spelled} AS spelling))"}))
+    )
+    spellings = {name: first.spelling for name, first in sorted(names.collect(), key=lambda row: row.first)}
+    known = [name for name in KNOWN_COLUMNS if spellings.pop(name, None)]
+    lines = files.read([*known, *spellings]).toDF("_file_path", *known, *spellings.values())
+    typed = derive(lines, {name: KNOWN_COLUMNS[name](name) for name in known if KNOWN_COLUMNS[name]})
+    written_flag = "is_attack" if "is_attack" in known else "NULL"
+    return derive(typed, {"is_attack": f"coalesce({is_attack('label')}, {written_flag})"} if "label" in known else {})
+
+
+def value_kinds(lines: DataFrame) -> dict[str, int]:
+    """For each unknown column the widest kind of value it has."""
+    kinds = {
+        name: f"""coalesce(max(CASE WHEN {value} IS NULL OR {value} RLIKE '^ *[+-]?[0-9]{{1,18}} *$' THEN 0
+                                    WHEN {parse_double(value)} IS NOT NULL THEN 1
+                                    WHEN {value} RLIKE '(?i)^ *[+-]?(nan|inf|infinity) *$' THEN 1
+                                    ELSE 2 END), 0)"""
+        for name in lines.columns
+        if name not in KNOWN_COLUMNS and (value := quoted(name))
+    }
+    return lines.select(*named(kinds)).first().asDict() if kinds else {}
+
+
+def complete_flows(lines: DataFrame, kinds: Mapping[str, int]) -> DataFrame:
+    """Settle what depends on all files: the types of unknown columns, and `source_file` if no file has one."""
+    numbers = {name: _PARSER_OF_KIND[kind](quoted(name)) for name, kind in kinds.items() if _PARSER_OF_KIND[kind]}
+    return derive(lines, numbers | ({} if "source_file" in lines.columns else {"source_file": f"'{IMPORTED_SOURCE}'"}))

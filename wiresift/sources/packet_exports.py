@@ -49,7 +49,8 @@ def require_flow_key_fields(exports: CsvFiles) -> None:
     """Fail, naming them, if fields of the flow key are in no file. Either protocol's port field serves as a port."""
     ports = {field: f"tcp.{field[4:]} or udp.{field[4:]}" for field in _PORT_FIELDS}
     required = dict.fromkeys(ports.get(field, field) for field in _FLOW_KEY_FIELDS)
-    require_columns((ports.get(field, field) for field in exports.columns), required, "The flow key")
+    present = exports.last_positions(_FLOW_KEY_FIELDS)
+    require_columns((ports.get(field, field) for field in present), required, "The flow key")
 
 
 def read_packet_text(exports: CsvFiles) -> DataFrame:
@@ -80,8 +81,7 @@ def audit_packet_exports(exports: CsvFiles) -> DataFrame:
     }
     typed = derive(derive(read_packet_text(exports), {"n_written": n_known}), _PARSED)
     return (
-        exports.headers()
-        .withColumn("missing_fields", F.array_except(F.lit(sorted(_FLOW_KEY_FIELDS)), "header"))
+        exports.headers.withColumn("missing_fields", F.array_except(F.lit(sorted(_FLOW_KEY_FIELDS)), "header"))
         .join(typed.groupBy("file_path").agg(*named(counts)), "file_path", "left")
         .fillna(0, list(counts))
         .select("file_path", "n_packets", "missing_fields", "n_bad_values", "n_unusable")
