@@ -1,115 +1,103 @@
-"""Application messages across fragment and segment borders."""
+"""IP datagrams from fragments, and TCP streams from segments, by hand and against byte-by-byte versions."""
 
 import random
-from collections import Counter
+import zlib
+from collections import defaultdict
 
 import pytest
 
-from tests.building import dns_question, ip_frame, pcap, sample_files, tcp, udp, write_tree
+from tests.building import ip_frame, pcap, sample_files, tcp, write_tree
 from tests.comparing import assert_same_rows
-from wiresift.frames import derive
-from wiresift.sources.captures import APPLICATION_FIELDS, find_captures, read_captures
-from wiresift.sources.reassembly import read_application_messages
+from wiresift.frames import local_frame
+from wiresift.functions.network import ACK, FIN, RST, SYN
+from wiresift.operators.tcp_streams import measure_streams
+from wiresift.sources.captures import find_captures
+from wiresift.sources.reassembly import read_fragmented_datagrams, read_tcp_segments
 
 MORE_FRAGMENTS = 0x2000
+SEGMENTS = (
+    "file_path string, frame_no bigint, ip_src string, ip_dst string, src_port int, dst_port int, tcp_flags int,"
+    " tcp_seq bigint, tcp_captured_len int"
+)
 
 
-def messages(spark, folder, captures, **options):
-    """Per capture, its (frame, field) pairs in order."""
-    files = find_captures(spark, write_tree(folder, {f"{name}.pcap": content for name, content in captures.items()}))
-    found = {name: [] for name in captures}
-    in_order = read_application_messages(files, **options).orderBy("frame_no", "message_no")
-    for path, frame_no, _, *fields in in_order.collect():
-        found[path.removesuffix(".pcap")].append((frame_no, next(filter(None, fields))))
-    return found
-
-
-def stream(port, *pieces, seq=2**32 - 3):
-    frames = []
-    for piece in pieces:
-        frames.append(ip_frame(tcp(40000, port, piece, seq)))
-        seq += len(piece)
-    return frames
-
-
-def fragments(body, protocol, size):
+def fragments(body, size, protocol=17):
     return [
-        ip_frame(
-            body[start : start + size], protocol, fragment=start // 8 | (start + size < len(body)) * MORE_FRAGMENTS
-        )
-        for start in range(0, len(body), size)
+        ip_frame(body[at : at + size], protocol, fragment=at // 8 | (at + size < len(body)) * MORE_FRAGMENTS)
+        for at in range(0, len(body), size)
     ]
 
 
-def publish(size):
-    return bytes([0x30, 0x80 | size % 128, size // 128]) + b"\xc0\0" * (size // 2)
-
-
-def test_tcp_streams(spark, tmp_path):
-    post = b"POST / HTTP/1.1\r\nContent-Length: 9\r\n\r\n"
-    first, second, third = stream(80, b"GE", b"T / HTTP/1.1\r\n", b"\r\nHEAD / HTTP/1.1\r\n\r\nPUT /")
-    question = dns_question("hub.example")
+def streams_byte_by_byte(segments):
+    directions = defaultdict(list)
+    for path, frame_no, src, dst, src_port, dst_port, flags, seq, size in sorted(segments):
+        streams = directions[path, src, src_port, dst, dst_port]
+        if not streams or flags & SYN and streams[-1]["open_syn"] != seq:
+            start = {"first": frame_no, "open_syn": seq if flags & SYN else None, "seq": seq}
+            streams.append(start | {"position": 0, "n": 0, "sent": 0, "known": set()})
+        stream = streams[-1]
+        stream["position"] += (seq - stream["seq"] + 2**31) % 2**32 - 2**31
+        payload_start = stream["position"] + bool(flags & SYN)
+        stream["known"].update(range(payload_start, payload_start + size))
+        stream |= {"seq": seq, "n": stream["n"] + 1, "sent": stream["sent"] + size}
+        if flags & (FIN | RST):
+            stream["open_syn"] = None
+    for (path, *ends), streams in directions.items():
+        for stream in streams:
+            known = stream["known"]
+            n_missing = max(known) + 1 - min(known) - len(known) if known else 0
+            yield path, stream["first"], *ends, stream["n"], len(known), stream["sent"] - len(known), n_missing
+
+
+def test_fragments_gather_until_their_datagram_is_complete(spark, tmp_path):
+    body, other = bytes(range(40)), b"x" * 30
+    (a, b, c), far = fragments(body, 16), [b""] * 9000
     captures = {
-        "split": pcap([first, second, third]),
-        "reordered_and_repeated": pcap([second, first, first, third, second]),
-        "body": pcap(stream(8080, post, b"GET /trap", b"DELETE / HTTP/1.1\r\n\r\n")),
-        "lost": pcap(stream(80, b"GE", b"T / HTTP/1.1\r\n\r\n", b"PUT / HTTP/1.1\r\n\r\n")[::2]),
-        "mqtt": pcap(stream(1883, b"\xc0\0" + publish(200)[:2], publish(200)[2:101], publish(200)[101:] + b"\xe0\0")),
-        "snapped": pcap(stream(1883, publish(400)[:203], publish(400)[203:], b"\xe0\0"), snap=70),
-        "dns": pcap(stream(53, len(question).to_bytes(2), question[:15], question[15:])),
-    }
-    assert messages(spark, tmp_path, captures) == {
-        "split": [(2, "GET"), (3, "HEAD"), (3, "PUT")],
-        "reordered_and_repeated": [(1, "GET"), (4, "HEAD"), (4, "PUT")],
-        "body": [(1, "POST"), (3, "DELETE")],
-        "lost": [(2, "PUT")],
-        "mqtt": [(1, 12), (2, 3), (3, 14)],
-        "snapped": [(1, 3), (3, 14)],
-        "dns": [(3, "hub.example")],
-    }
-
-
-def test_ip_fragments(spark, tmp_path):
-    a, b, c = fragments(udp(9, 53, dns_question("a.long.hub.example")), 17, 16)
-    again = fragments(udp(9, 53, dns_question("b.example")), 17, 24)
-    captures = {
-        "shuffled": pcap([c, a, a, b]),
-        "incomplete": pcap([a, c]),
-        "identifier_reused": pcap([a, b, c, *[b""] * 9000, *again]),
-        "tcp": pcap(fragments(tcp(9, 80, b"PATCH / HTTP/1.1\r\n\r\n"), 6, 8)),
-    }
-    assert messages(spark, tmp_path, captures) == {
-        "shuffled": [(4, "a.long.hub.example")],
-        "incomplete": [],
-        "identifier_reused": [(3, "a.long.hub.example"), (9005, "b.example")],
-        "tcp": [(5, "PATCH")],
+        "shuffled.pcap": pcap([c, a, a, b]),
+        "incomplete.pcap": pcap([a, c]),
+        "endless.pcap": pcap([a, b]),
+        "far_apart.pcap": pcap([a, *far, b, *far, c]),
+        "reused.pcap": pcap([a, b, c, *fragments(other, 24), *far[:5000], a, b, c]),
+        "overlapping.pcap": pcap([fragments(other, 24)[0], b, c]),
+        "snapped.pcap": pcap([a, b, c], snap=49),
     }
+    datagrams = read_fragmented_datagrams(find_captures(spark, write_tree(tmp_path, captures)))
+    assert_same_rows(
+        datagrams.drop("ip_src", "ip_dst", "ip_proto", "ip_id"),
+        [
+            ("shuffled.pcap", 1, 4, 4, 40, True, zlib.crc32(body)),
+            ("incomplete.pcap", 1, 2, 2, 40, False, None),
+            ("endless.pcap", 1, 2, 2, None, False, None),
+            ("far_apart.pcap", 1, 18003, 3, 40, True, zlib.crc32(body)),
+            ("reused.pcap", 1, 3, 3, 40, True, zlib.crc32(body)),
+            ("reused.pcap", 4, 5, 2, 30, True, zlib.crc32(other)),
+            ("reused.pcap", 5006, 5008, 3, 40, True, zlib.crc32(body)),
+            ("overlapping.pcap", 1, 3, 3, 40, True, zlib.crc32(other[:24] + body[24:])),
+            ("snapped.pcap", 1, 3, 3, 40, False, None),
+        ],
+    )
 
 
-def test_wherever_a_stream_is_cut_its_messages_are_the_same(spark, tmp_path):
-    chance = random.Random(8)
-    sent = [chance.choice([publish(2 * chance.randrange(150)), b"\xc0\0", b"\x40\x02ab"]) for _ in range(300)]
-    content = b"".join(sent)
-    cuts = [0, *sorted(chance.sample(range(1, len(content)), 400)), len(content)]
-    frames = stream(1883, *(content[start:end] for start, end in zip(cuts, cuts[1:])))
-    found = messages(spark, tmp_path, {"x": pcap(chance.sample(frames * 2, 2 * len(frames)))})["x"]
-    assert Counter(kind for _, kind in found) == Counter(message[0] >> 4 for message in sent)
+def test_streams_wrap_around_reuse_their_ports_and_include_fragmented_segments(spark, tmp_path):
+    syn, data = ip_frame(tcp(1, 2, seq=-5, flags=SYN)), ip_frame(tcp(1, 2, b"0123456789", seq=-4))
+    after_a_hole = fragments(tcp(1, 2, b"abcdefgh", seq=9), 16, protocol=6)
+    frames = [syn, syn, data, data, *after_a_hole, ip_frame(tcp(1, 2, seq=17, flags=FIN)), syn, data]
+    streams = measure_streams(read_tcp_segments(find_captures(spark, write_tree(tmp_path, {"x.pcap": pcap(frames)}))))
+    assert_same_rows(streams.select("first_frame_no", *streams.columns[6:]), [(1, 6, 18, 10, 3), (8, 2, 10, 0, 0)])
 
 
-@pytest.mark.parametrize("block_bytes", [1600, 10**6])
-def test_a_long_stream_is_read_in_blocks_without_losing_or_repeating_requests(spark, tmp_path, block_bytes):
-    frames = stream(80, *[b"GE", b"T /sensor HTTP/1.1\r\n\r\n"] * 400)
-    found = messages(spark, tmp_path, {"x": pcap(frames)}, block_bytes=block_bytes)["x"]
-    assert found == [(frame_no, "GET") for frame_no in range(2, 801, 2)]
+@pytest.mark.parametrize(("block_frames", "zone_bytes"), [(1, 1000), (23, 16), (10_000, 7)])
+def test_streams_are_the_same_however_the_work_is_divided(spark, block_frames, zone_bytes):
+    chance, flags = random.Random(3), [ACK] * 12 + [SYN] * 4 + [FIN, RST, SYN | FIN]
+    sequence_numbers = [5] * 20 + [2**32 - 9, 2**31 + 5, 2**30, *range(0, 200, 20)]
+    segments = [
+        ("x", no, "a", "b", chance.randrange(3), 80, *map(chance.choice, (flags, sequence_numbers, (0, 15, 20, 33))))
+        for no in range(1, 1500)
+    ]
+    measured = measure_streams(local_frame(spark, segments, SEGMENTS), block_frames, zone_bytes)
+    assert_same_rows(measured, streams_byte_by_byte(segments))
 
 
-def test_sample_captures_give_the_single_frame_fields_without_retransmissions(spark, data_dir, tmp_path):
-    files = find_captures(spark, write_tree(tmp_path, sample_files(data_dir, "capture_files")))
-    same_segment = "PARTITION BY file_path, ip_src, ip_dst, src_port, dst_port, tcp_seq, tcp_len"
-    frames = derive(read_captures(files), {"first_sent": f"min(frame_no) OVER ({same_segment})"})
-    first_transmissions = frames.where("tcp_seq IS NULL OR frame_no = first_sent")
-    expected = first_transmissions.dropna(how="all", subset=list(APPLICATION_FIELDS))
-    assert_same_rows(
-        read_application_messages(files).drop("message_no"),
-        expected.select("file_path", "frame_no", *APPLICATION_FIELDS),
-    )
+def test_streams_of_the_sample_captures(spark, data_dir, tmp_path):
+    segments = read_tcp_segments(find_captures(spark, write_tree(tmp_path, sample_files(data_dir, "payload_captures"))))
+    assert_same_rows(measure_streams(segments), streams_byte_by_byte(segments.collect()))

@@ -114,7 +114,7 @@ def transport_fields(body: ByteRows, protocol: np.ndarray, body_length: np.ndarr
         "tcp_flags": lambda: _ints(body.uint(12, 2) & 0x0FFF, is_tcp),
         "tcp_window_size_value": lambda: _ints(body.uint(14, 2), is_tcp),
         "tcp_len": lambda: _ints(body_length - header_length, is_tcp),
-        "tcp_payload": lambda: payload.each(is_tcp, bytes, pa.binary()),
+        "tcp_captured_len": lambda: _ints(payload.length, is_tcp),
         "dns_qry_name": lambda: payload.each(is_dns, dns_query_name, pa.string()),
         "http_request_method": lambda: _http_methods(payload, is_tcp),
         "mqtt_msgtype": lambda: _ints(mqtt_type, is_mqtt & (mqtt_type > 0)),

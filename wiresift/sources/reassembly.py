@@ -1,135 +1,86 @@
-"""Application messages from reassembled IP datagrams and TCP streams.
+"""IPv4 datagrams put together from their fragments, and the TCP segments of captures once that is done."""
 
-Decoding frames one by one misses messages that are split over frames or follow another in the same frame, counts
-retransmissions again, and can take the middle of a message for the start of one. Here Spark first joins fragments,
-removes repeats and puts each stream's segments in order; a task then only follows message lengths along the stream.
-"""
-
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wiresift.frames import arrow_rows, arrow_schema, conform, derive, named
-from wiresift.functions.network import SYN, has_flag, wrapped_difference
-from wiresift.sources.captures import FIELD_TYPES, REASSEMBLY_FIELDS, read_captures
+from wiresift.frames import arrow_rows, arrow_schema
+from wiresift.functions.network import TCP
+from wiresift.sources.captures import FIELD_TYPES, read_captures
 from wiresift.sources.files import FileSet
 from wiresift.sources.frame_fields import ByteRows, transport_fields
-from wiresift.sources.stream_messages import Segment, find_messages
 from wiresift.storage import materialize
 
-MESSAGE_SCHEMA = (
-    "file_path string, frame_no bigint, message_no int, dns_qry_name string, http_request_method string,"
-    " mqtt_msgtype int"
+_SAME_DATAGRAM = ["file_path", "ip_src", "ip_dst", "ip_proto", "fragment_id"]
+_FRAGMENT = ["fragment_offset", "fragment_length", "more_fragments", "fragment_bytes"]
+_SEGMENT = ["src_port", "dst_port", "tcp_flags", "tcp_seq", "tcp_captured_len"]
+_DATAGRAM_SCHEMA = (
+    "file_path string, first_frame_no bigint, last_frame_no bigint, ip_src string, ip_dst string, ip_proto int,"
+    " ip_id int, n_fragments bigint, size_bytes int, complete boolean, payload_crc32 bigint"
 )
 
-# A stream is read in blocks of this many bytes, so that no task gets all of a huge one.
-STREAM_BLOCK_BYTES = 64 << 20
-
-# So few frames that neither IP identifiers nor sequence numbers can wrap around within them.
-_NEARBY_FRAMES = "frame_no DIV 4096"
-_DATAGRAM = ["file_path", "ip_src", "ip_dst", "ip_proto", "fragment_id"]
-_STREAM = ["file_path", "ip_src", "ip_dst", "src_port", "dst_port"]
-_ORIGIN = ["file_path", "frame_no", "ip_src", "ip_dst"]
-_TRANSPORT = ["src_port", "dst_port", "tcp_flags", "tcp_seq", "tcp_len", "tcp_payload", "dns_qry_name"]
-
 
-def read_application_messages(files: FileSet, block_bytes: int = STREAM_BLOCK_BYTES) -> DataFrame:
-    """One row per DNS question, HTTP request or MQTT message, at the frame that completes its field.
+def read_fragmented_datagrams(files: FileSet) -> DataFrame:
+    """One row per datagram that was sent in fragments, with the checksum of its payload if it is `complete`.
 
-    `message_no` counts a frame's messages from 1. After lost bytes, reading resumes at the next segment that starts
-    like a message. A stream's later blocks find their place the same way, on the last sixteenth of the block before.
+    Fragments gather in the order of their frames, however far apart, and the earlier wins where two overlap. The
+    first that announces no more gives `size_bytes`. Once all bytes are known, the identifier is free for reuse.
     """
-    fields = dict.fromkeys(["ip_src", "ip_dst", "ip_proto", *_TRANSPORT, *REASSEMBLY_FIELDS])
-    carrying = "fragment_id IS NOT NULL OR tcp_len > 0 OR dns_qry_name IS NOT NULL"
-    frames = materialize(read_captures(files, list(fields)).where(carrying), "payloads")
-    whole = frames.where("fragment_id IS NULL").select(*_ORIGIN, *_TRANSPORT)
-    datagrams = whole.union(_join_fragments(frames.where("fragment_id IS NOT NULL")))
-    over_udp = derive(datagrams.where("dns_qry_name IS NOT NULL"), {"message_no": "1"})
-    return conform(over_udp, MESSAGE_SCHEMA).union(_read_streams(datagrams.where("tcp_len > 0"), block_bytes))
+    return _join_fragments(read_captures(files, [*_SAME_DATAGRAM[1:], *_FRAGMENT])).drop(*_SEGMENT)
 
 
-def _join_fragments(fragments: DataFrame) -> DataFrame:
-    """The transport fields of each datagram whose fragments are all there, at the frame of the last to arrive."""
-    piece = "struct(fragment_offset AS start, frame_no, fragment_length AS size, more_fragments, fragment_bytes)"
-    in_order = f"PARTITION BY {', '.join(_DATAGRAM)} ORDER BY nearby"
-    # `sent` is how far the fragments reach without a hole, and `body` as much of that as was captured.
-    joined = """aggregate(pieces, struct(0 AS sent, binary('') AS body), (so_far, piece) -> struct(
-        if(piece.start > so_far.sent, so_far.sent, greatest(so_far.sent, piece.start + piece.size)) AS sent,
-        if(piece.start > length(so_far.body), so_far.body,
-           concat(so_far.body, substr(piece.fragment_bytes, length(so_far.body) - piece.start + 1))) AS body))"""
-    datagrams = (
-        fragments.groupBy(*_DATAGRAM, "fragment_offset", *named({"nearby": _NEARBY_FRAMES}))
-        .agg(*named({"piece": f"min({piece})"}))
-        # An identifier that comes back after a break belongs to another datagram.
-        .selectExpr("*", f"nearby - dense_rank() OVER ({in_order}) AS use")
-        .groupBy(*_DATAGRAM, "use", "fragment_offset")
-        .agg(*named({"piece": "min(piece)"}))
-        .groupBy(*_DATAGRAM, "use")
-        .agg(
-            *named(
-                {
-                    "frame_no": "max(piece.frame_no)",
-                    "size": "min(if(piece.more_fragments, NULL, piece.start + piece.size))",
-                    "pieces": "sort_array(collect_list(piece))",
-                }
-            )
-        )
-        .selectExpr("*", f"{joined} AS joined")
-        .where("joined.sent >= size")
-        .select(*_ORIGIN, "ip_proto", "size", "joined.body")
-    )
-    origin = "file_path string, frame_no bigint, ip_src string, ip_dst string"
-    transport = ", ".join(f"{name} {FIELD_TYPES[name]}" for name in _TRANSPORT)
-    return datagrams.mapInArrow(_decode_bodies, f"{origin}, {transport}")
-
+def read_tcp_segments(files: FileSet) -> DataFrame:
+    """The TCP segments that came in one frame, and those from fragments at the frame that completed them."""
+    frames = read_captures(files, [*_SAME_DATAGRAM[1:], *_FRAGMENT, *_SEGMENT])
+    frames = materialize(frames.where(f"ip_proto = {TCP}"), "segments")
+    columns = ["file_path", "frame_no", "ip_src", "ip_dst", *_SEGMENT]
+    joined = _join_fragments(frames).withColumnRenamed("last_frame_no", "frame_no")
+    return frames.where("fragment_id IS NULL").select(columns).union(joined.select(columns)).dropna(subset="src_port")
 
-def _decode_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        bodies = ByteRows.of(batch["body"].to_pylist())
-        fields = transport_fields(bodies, batch["ip_proto"].to_numpy(), batch["size"].to_numpy())
-        yield pa.record_batch({name: batch[name] for name in _ORIGIN} | {name: fields[name]() for name in _TRANSPORT})
 
-
-def _with_stream_offsets(segments: DataFrame) -> DataFrame:
-    """Add `offset`, the position of a segment's first byte in its stream, with sequence numbers unwrapped."""
-    segments = derive(segments, {"nearby": _NEARBY_FRAMES, "tcp_seq": f"tcp_seq + int({has_flag('tcp_flags', SYN)})"})
-    in_order = f"PARTITION BY {', '.join(_STREAM)} ORDER BY nearby"
-    advance = f"coalesce({wrapped_difference('anchor_seq', f'lag(anchor_seq) OVER ({in_order})')}, 0)"
-    anchors = (
-        segments.groupBy(*_STREAM, "nearby")
-        .agg(*named({"anchor_seq": "min_by(tcp_seq, frame_no)"}))
-        .selectExpr("*", f"{advance} AS advance")
-        .selectExpr(*_STREAM, "nearby", "anchor_seq", f"sum(advance) OVER ({in_order}) AS anchor_offset")
-    )
-    offset = f"anchor_offset + {wrapped_difference('tcp_seq', 'anchor_seq')}"
-    return derive(segments.join(anchors, [*_STREAM, "nearby"]), {"offset": offset})
-
-
-def _read_streams(segments: DataFrame, block_bytes: int) -> DataFrame:
-    own_block, next_block = (f"({offset}) DIV {block_bytes}" for offset in ("offset", f"offset + {block_bytes // 16}"))
+def _join_fragments(frames: DataFrame) -> DataFrame:
+    """Spark brings the fragments of an identifier into order. A task then holds one datagram of it at a time."""
+    schema = ", ".join([_DATAGRAM_SCHEMA, *(f"{name} {FIELD_TYPES[name]}" for name in _SEGMENT)])
     return (
-        _with_stream_offsets(segments)
-        .groupBy(*_STREAM, "offset", "tcp_len")
-        .agg(*named({"first_copy": "min(struct(frame_no, tcp_payload))"}))
-        .selectExpr("*", "first_copy.*", f"explode(sequence({own_block}, {next_block})) AS block")
-        .selectExpr("*", f"block = {own_block} AS reports")
-        .select(*_STREAM, "block", "offset", "frame_no", "tcp_len", "tcp_payload", "reports")
-        .repartition(*_STREAM, "block")
-        .sortWithinPartitions(*_STREAM, "block", "offset", "frame_no")
-        .mapInArrow(partial(_read_blocks, schema=arrow_schema(MESSAGE_SCHEMA)), MESSAGE_SCHEMA)
+        frames.where("fragment_id IS NOT NULL")
+        .select(*_SAME_DATAGRAM, "frame_no", *_FRAGMENT)
+        .repartition(*_SAME_DATAGRAM)
+        .sortWithinPartitions(*_SAME_DATAGRAM, "frame_no")
+        .mapInArrow(partial(_datagram_batches, schema=arrow_schema(f"{_DATAGRAM_SCHEMA}, payload binary")), schema)
     )
 
 
-def _read_blocks(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    n_keys = len(_STREAM) + 1
-    messages = (
-        (file_path, *message)
-        for (file_path, _, _, src_port, dst_port, _), block in groupby(rows, lambda row: row[:n_keys])
-        for message in find_messages((Segment(*row[n_keys:]) for row in block), (src_port, dst_port))
+def _datagram_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows, n_keys = (row for batch in batches for row in zip(*batch.to_pydict().values())), len(_SAME_DATAGRAM)
+    datagrams = (
+        (file_path, first, last, *key, n_fragments, size, complete, zlib.crc32(payload) if complete else None, payload)
+        for (file_path, *key), fragments in groupby(rows, lambda row: row[:n_keys])
+        for first, last, n_fragments, size, complete, payload in _gather(row[n_keys:] for row in fragments)
     )
-    for some in batched(messages, 10_000):
-        yield arrow_rows(some, schema)
+    for some in batched(datagrams, 1000):
+        batch = arrow_rows(some, schema)
+        payloads = ByteRows.of([row[-1] for row in some])
+        fields = transport_fields(payloads, batch["ip_proto"].to_numpy(), payloads.length)
+        described = {name: batch[name] for name in schema.names[:-1]}
+        yield pa.record_batch(described | {name: fields[name]() for name in _SEGMENT})
+
+
+def _gather(fragments: Iterable[tuple]) -> Iterator[tuple]:
+    """First and last frame, fragments, size, completeness and payload of each datagram that used one identifier."""
+    # The payload so far, and a mask of its known bytes, are both held as little-endian integers.
+    first, n_fragments, size, payload, known = None, 0, None, 0, 0
+    for frame_no, offset, length, more, data in fragments:
+        first, n_fragments = first or frame_no, n_fragments + 1
+        payload |= int.from_bytes(data, "little") << 8 * offset & ~known
+        known |= ((1 << 8 * len(data)) - 1) << 8 * offset
+        if size is None and not more:
+            size = offset + length
+        if size is not None and not (wanted := (1 << 8 * max(size, 0)) - 1) & ~known:
+            yield first, frame_no, n_fragments, size, True, (payload & wanted).to_bytes(max(size, 0), "little")
+            first, n_fragments, size, payload, known = None, 0, None, 0, 0
+    if first:
+        yield first, frame_no, n_fragments, size, False, b""
