@@ -7,6 +7,7 @@ import re
 import socket
 import struct
 from collections.abc import Iterator
+from datetime import UTC, datetime, timedelta
 from fractions import Fraction
 
 
@@ -46,6 +47,41 @@ def csv_records(content: bytes) -> tuple[list[str], list[dict]]:
     return header, [{k: v for k, v in zip(header, line) if v not in ("", "NA")} for line in lines]
 
 
+def netflow_records(payload: bytes) -> Iterator[tuple]:
+    version, count, uptime, seconds, nanos, sampling = struct.unpack_from(">2H3I6xH", payload.ljust(24))
+    if version == 5 and 1 <= count <= 30 and len(payload) == 24 + 48 * count:
+        for src, dst, packets, octets, *times, src_port, dst_port, flags, protocol in struct.iter_unpack(
+            ">4s4s8x4I2Hx2B9x", payload[24:]
+        ):
+            ages = (int.from_bytes(((uptime - time) % 2**32).to_bytes(4), signed=True) for time in times)
+            start, end = (seconds * 10**6 + nanos // 1000 - age * 1000 for age in ages)
+            totals = (counter * (sampling % 2**14 or 1) for counter in (packets, octets))
+            yield socket.inet_ntoa(src), socket.inet_ntoa(dst), src_port, dst_port, protocol, flags, start, end, *totals
+
+
+def log_event(line: str) -> tuple | None:
+    time = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:[0-5]\d)"
+    sound = re.fullmatch(rf"(?as)<(\d{{1,3}})>1 ({time}) ([^ ]+) ([^ ]+) [^ ]+ [^ ]+ - (.*)", line.rstrip("\r\n"))
+    try:
+        moment = datetime.fromisoformat(sound[2] if sound and int(sound[1]) <= 191 else "")
+    except ValueError:
+        return None
+    items, in_quotes = [""], False
+    for character in sound[5]:
+        if character == '"':
+            in_quotes = not in_quotes
+        elif character == " " and not in_quotes:
+            items.append("")
+        else:
+            items[-1] += character
+    values = dict(item.split("=", 1) for item in reversed(items) if "=" in item)
+    texts = [*(values.get(key) for key in ("action", "user", "src", "dst")), values.get("proto", "").lower()]
+    numbers = (re.fullmatch("[0-9]{1,12}", values.get(key, "")) for key in "sport dport duration_ms pkts bytes".split())
+    ts_us = (moment - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+    event = ts_us, sound[3], sound[4], *(text or None for text in texts), *(each and int(each[0]) for each in numbers)
+    return event if abs(moment.utcoffset()) <= timedelta(hours=18) else None
+
+
 def capture_frames(content: bytes) -> Iterator[tuple[int | None, int, bytes]]:
     """Time, length and bytes of the frames of an Ethernet capture that is sound or merely cut off."""
     if content[:4] == b"\x0a\x0d\x0d\x0a":

@@ -1,28 +1,56 @@
-"""NetFlow exports and system logs in the connection table."""
+"""NetFlow exports and system logs: their records, the connections in them, and users' logins."""
 
 import socket
 import struct
+from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
+
+from tests import brute_force
 from tests.comparing import assert_same_rows
 from wiresift.frames import local_frame
+from wiresift.operators.logins import profile_users
 from wiresift.plans.connections import ingest_device_records
+from wiresift.queries import devices
 from wiresift.sources.netflow import decode_netflow
-from wiresift.sources.system_logs import parse_firewall_log
+from wiresift.sources.system_logs import login_attempts, parse_system_log
 
 CLIENT, SERVER = ("10.0.0.1", 50000), ("200.0.0.9", 443)
 
 # Log lines made up for the test.
-LOG = [
-    "<4>1970-01-01T00:16:40.25Z gw kernel: IN=eth0 SRC=10.0.0.5 DST=10.0.0.6 LEN=70 PROTO=UDP SPT=4000 DPT=53 LEN=50",
-    "1970-01-01T02:16:41+02:00 gw kernel: IN=eth0 SRC=10.0.0.6 DST=10.0.0.5 LEN=90 PROTO=UDP SPT=53 DPT=4000 LEN=70",
-    '<134>1 1970-01-01T00:00:09Z fw log - - - srcip="2001:db8::1" dstip=2001:db8::2 proto=58 packets=4 duration=1.5',
-    "<38>1 1970-01-01T00:00:09Z gw sshd - - - Connection closed",
-    "<4>1970-13-45T00:00:00Z gw kernel: SRC=10.0.0.5 DST=10.0.0.6",
+FIREWALL_LOG = [
+    "<4>1 1970-01-01T00:16:40.5Z gw firewall - - - src=10.0.0.5 dst=10.0.0.6 proto=UDP sport=4000 dport=53 pkts=1"
+    " bytes=70 duration_ms=250",
+    "<4>1 1970-01-01T02:16:41+02:00 gw firewall - - - src=10.0.0.6 dst=10.0.0.5 proto=17 sport=53 dport=4000 pkts=1"
+    " bytes=90\r\n",
+]
+ODD_LOG = [
+    '<191>1 1970-01-01T00:00:09-18:00 h a 1 2 - note="x user=no" user="Zoë K" user=second src= src=late pkts=7.0',
+    '<007>1 1969-12-31T23:59:59.999999Z h a - - - bytes=1234567890123 pkts=007 "action"=a"b c\nd',
+    "<1>1 1970-01-01T00:00:00Z h a - - - ",
+    "<1>1 1970-01-01T00:00:00Z h a - - -",
+    "<1>1 1970-01-01T00:00:00Z h  a - - - x",
+    "<192>1 1970-01-01T00:00:00Z h a - - - x",
+    *(f"<1>1 {time} h a - - - x" for time in ("1970-02-30T00:00:00Z", "1970-01-01T24:00:00Z", "1970-01-01T00:00:60Z")),
+    *(f"<1>1 1970-01-01T00:00:00{end} h a - - - x" for end in (".1234567Z", "+18:01", "+01:60", "")),
     "",
     None,
 ]
 
 
+def exported(spark, payloads):
+    rows = [(number, "router", payload) for number, payload in enumerate(payloads)]
+    return local_frame(spark, rows, "datagram_id bigint, exporter string, payload binary").repartition(2)
+
+
+def logged(spark, lines):
+    return local_frame(spark, list(enumerate(lines)) * 2, "line_id bigint, line string").repartition(2)
+
+
+def rows_of(data_dir, table):
+    return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").to_pydict().values()))
+
+
 def record(source, target, first_ms, last_ms, packets, octets):
     addresses = socket.inet_aton(source[0]) + socket.inet_aton(target[0])
     return addresses + struct.pack(">8x4I2H2xB9x", packets, octets, first_ms, last_ms, source[1], target[1], 6)
@@ -32,37 +60,78 @@ def datagram(*records, uptime_ms=900_000, sampling=0, version=5):
     return struct.pack(">2H3I6xH", version, len(records), uptime_ms, 1000, 500_000, sampling) + b"".join(records)
 
 
-def test_netflow_times_sampling_and_damage(spark):
+def test_netflow_times_sampling_repeats_and_damage(spark):
     plain = record(CLIENT, SERVER, 899_000, 899_500, 3, 2**32 - 1)
-    datagrams = [
-        datagram(plain, plain)[:-1],
-        datagram(record(CLIENT, SERVER, 2**32 - 1000, 5, 3, 100), uptime_ms=1000, sampling=0x4000 | 10),
-        *(datagram(plain, version=9), datagram(), b"\0\5", b"", None),
+    wrapped = datagram(record(CLIENT, SERVER, 2**32 - 1000, 5, 3, 100), uptime_ms=1000, sampling=0x4000 | 10)
+    damaged = [datagram(plain, plain)[:-1], datagram(plain) + b"\0", datagram(*[plain] * 31), datagram()]
+    datagrams = [datagram(plain), wrapped, wrapped, *damaged, datagram(plain, version=9), b"\0\5", b"", None]
+    ends = (1, "router", CLIENT[0], SERVER[0], 50000, 443, 6, 0)
+    assert_same_rows(
+        decode_netflow(exported(spark, datagrams)),
+        [(0, *ends, 999_000_500, 999_500_500, 3, 2**32 - 1), (1, *ends, 998_000_500, 999_005_500, 30, 1000)],
+    )
+
+
+def test_sample_datagrams_equal_a_record_by_record_decoding(spark, data_dir):
+    highest_first = sorted(rows_of(data_dir, "netflow_datagrams"), key=lambda row: -row[0])
+    lowest_ids = {(exporter, payload): datagram_id for datagram_id, exporter, payload, _ in highest_first}
+    expected = [
+        (datagram_id, number, exporter, *fields)
+        for (exporter, payload), datagram_id in lowest_ids.items()
+        for number, fields in enumerate(brute_force.netflow_records(payload or b""), start=1)
     ]
-    ends = (CLIENT[0], SERVER[0], 50000, 443, 6)
+    assert_same_rows(devices.netflow_decode(spark, data_dir), expected)
+
+
+def test_quotes_first_keys_and_unsound_lines(spark):
+    events = parse_system_log(logged(spark, ODD_LOG))
     assert_same_rows(
-        decode_netflow(local_frame(spark, zip(datagrams), "value binary").repartition(2)),
-        [(*ends, 999_000_500, 999_500_500, 3, 2**32 - 1), (*ends, 998_000_500, 999_005_500, 30, 1000)],
+        events.select("line_id", "ts_us", "action", "user_name", "src_ip", "pkt_count", "byte_count"),
+        [(0, 64809_000_000, None, "Zoë K", None, None, None), (1, -1, "ab c\nd", None, None, 7, None)]
+        + [(2, 0, None, None, None, None, None)],
     )
 
 
-def test_firewall_lines_are_told_from_other_messages(spark):
+def test_runs_of_failures_span_minutes_and_belong_to_one_address(spark):
+    # Login attempts made up for the test.
+    attempts = [(0, "failed", "a"), (1, "failed", "a"), (1, "ok", "b"), (3, "failed", "a"), (3, "ok", "a")]
+    attempts += [(4, "failed", source) for source in ("a", "") for _ in range(4)] + [(5, "ok", "")]
+    line = "<38>1 1970-01-01T00:0{}:00Z host auth - - - action=login_{} user=root src={}"
     assert_same_rows(
-        parse_firewall_log(local_frame(spark, zip(LOG), "value string").repartition(2)),
-        [
-            ("10.0.0.5", "10.0.0.6", 4000, 53, 17, 1000_250_000, 1000_250_000, 1, 70),
-            ("10.0.0.6", "10.0.0.5", 53, 4000, 17, 1001_000_000, 1001_000_000, 1, 90),
-            ("2001:db8::1", "2001:db8::2", None, None, 58, 9_000_000, 10_500_000, 4, 0),
-        ],
+        profile_users(login_attempts(logged(spark, [line.format(*attempt) for attempt in attempts]))),
+        [("root", 3, 11, 0, 300_000_000, 2, 1, 8, "a", 3)],
     )
 
 
+def test_sample_logs_and_logins_equal_a_line_by_line_reading(spark, data_dir):
+    parsed = {line_id: brute_force.log_event(line or "") for line_id, line, _ in rows_of(data_dir, "system_logs")}
+    events = [(line_id, *event) for line_id, event in parsed.items() if event]
+    assert_same_rows(devices.system_log_parse(spark, data_dir), events)
+
+    attempts, profiles = defaultdict(list), []
+    for line_id, ts_us, host, app, action, user, source, *_ in events:
+        if app == "auth" and user and action in ("login_ok", "login_failed"):
+            attempts[user].append((ts_us, line_id, host, source, action == "login_ok"))
+    for user, own in attempts.items():
+        times, _, hosts, sources, outcomes = zip(*sorted(own))
+        successes, failures, longest = Counter(), Counter(), 0
+        for source, succeeded in zip(sources, outcomes):
+            if source and succeeded:
+                successes[source], longest = successes[source] + 1, max(longest, failures[source])
+            failures[source] = 0 if succeeded else failures[source] + 1
+        usual = min(successes, key=lambda source: (-successes[source], source), default=None)
+        peak = max(Counter(ts_us // 60_000_000 for ts_us in times).values())
+        spread = len(set(sources) - {None}), len(set(hosts))
+        profiles.append((user, *map(outcomes.count, (True, False)), times[0], times[-1], *spread, peak, usual, longest))
+    assert_same_rows(devices.user_login_behaviour(spark, data_dir), profiles)
+
+
 def test_directions_and_instalments_become_one_connection(spark, tmp_path):
     datagrams = [
         datagram(record(SERVER, CLIENT, 0, 10_000, 1, 10), record(CLIENT, SERVER, 0, 300_000, 2, 20)),
         datagram(record(CLIENT, SERVER, 420_000, 430_000, 4, 40), record(SERVER, CLIENT, 550_001, 550_001, 8, 80)),
     ]
-    sources = local_frame(spark, zip(datagrams), "value binary"), local_frame(spark, zip(LOG[:2]), "value string")
+    sources = exported(spark, datagrams), logged(spark, FIREWALL_LOG)
     assert_same_rows(
         ingest_device_records(*sources, str(tmp_path / "connections")),
         [

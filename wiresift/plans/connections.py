@@ -13,7 +13,7 @@ from wiresift.operators.flows import valid_flows
 from wiresift.operators.spans import DEFAULT_TIMEOUT, SESSION_ID, VOLUME, fold_spans, merge_spans
 from wiresift.sinks.datasets import write_parquet
 from wiresift.sources.netflow import decode_netflow
-from wiresift.sources.system_logs import parse_firewall_log
+from wiresift.sources.system_logs import firewall_records
 
 CONNECTION_SCHEMA = (
     "origin string, connection_id string, src_ip string, dst_ip string, flow_start double, duration double,"
@@ -44,6 +44,6 @@ def stitch_records(records: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> Data
 
 
 def ingest_device_records(netflow_datagrams: DataFrame, log_lines: DataFrame, location: str) -> DataFrame:
-    """Write the connections in raw NetFlow exports and in system logs, both given in a column `value`."""
-    netflow, firewall = decode_netflow(netflow_datagrams), parse_firewall_log(log_lines)
+    """Write the connections in raw NetFlow exports and in system logs. What two devices both report adds up."""
+    netflow, firewall = decode_netflow(netflow_datagrams), firewall_records(log_lines)
     return write_connections({"netflow": stitch_records(netflow), "system_log": stitch_records(firewall)}, location)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 
 from wiresift.frames import named
 from wiresift.functions.network import wrapped_difference
-from wiresift.functions.sql import quoted
 
-_HEADER_BYTES, _RECORD_BYTES = 24, 48
+_HEADER_BYTES, _RECORD_BYTES, _MAX_RECORDS = 24, 48, 30
 # Offset and width of the fields that are used, in the header and in a record.
 _HEADER = {
     "version": (0, 2),
@@ -23,6 +22,7 @@ _RECORD = {
     "last_ms": (28, 4),
     "src_port": (32, 2),
     "dst_port": (34, 2),
+    "tcp_flags": (37, 1),
     "proto": (38, 1),
 }
 
@@ -41,26 +41,30 @@ def _epoch_micros(uptime_ms: str) -> str:
     return f"seconds * 1000000 + nanos DIV 1000 + {wrapped_difference(uptime_ms, 'uptime_ms')} * 1000"
 
 
-def decode_netflow(datagrams: DataFrame, column: str = "value") -> DataFrame:
-    """One traffic record per complete flow record of a table or stream with one datagram per row, as from Kafka.
+def decode_netflow(datagrams: DataFrame) -> DataFrame:
+    """One row per flow record of a table with `datagram_id`, `exporter` and the raw `payload`.
 
-    Counts are multiplied by the exporter's sampling interval. Datagrams of other versions are skipped.
+    Counts are multiplied by the exporter's sampling interval. Of a payload that an exporter sent more than once, the
+    lowest id counts. Datagrams of another version, or whose length is not that of their records, are skipped.
     """
-    data = quoted(column)
-    n_records = f"int(least(count, (length({data}) - {_HEADER_BYTES}) DIV {_RECORD_BYTES}))"
-    record = f"substr({data}, {_HEADER_BYTES + 1} + no * {_RECORD_BYTES}, {_RECORD_BYTES})"
+    version, count = (_unsigned("payload", *_HEADER[name]) for name in ("version", "count"))
+    is_whole = f"length(payload) = {_HEADER_BYTES} + {_RECORD_BYTES} * {count}"
+    record = f"substr(payload, {_HEADER_BYTES + 1} + no * {_RECORD_BYTES}, {_RECORD_BYTES})"
     one_in = "greatest(sampling & 16383, 1)"
     return (
-        datagrams.select(data, *named({name: _unsigned(data, *place) for name, place in _HEADER.items()}))
-        .where(f"version = 5 AND {n_records} > 0")
-        .selectExpr(*_HEADER, f"explode(transform(sequence(0, {n_records} - 1), no -> {record})) AS record")
+        datagrams.where(f"{version} = 5 AND {count} BETWEEN 1 AND {_MAX_RECORDS} AND {is_whole}")
+        .groupBy("exporter", "payload")
+        .agg(*named({"datagram_id": "min(datagram_id)"}))
+        .select("*", *named({name: _unsigned("payload", *place) for name, place in _HEADER.items()}))
+        .selectExpr("*", f"posexplode(transform(sequence(0, int(count) - 1), no -> {record})) AS (index, record)")
         .select("*", *named({name: _unsigned("record", *place) for name, place in _RECORD.items()}))
         .selectExpr(
+            "datagram_id",
+            "index + 1 AS record_no",
+            "exporter",
             f"{_address(0)} AS src_ip",
             f"{_address(4)} AS dst_ip",
-            "int(src_port) AS src_port",
-            "int(dst_port) AS dst_port",
-            "int(proto) AS proto",
+            *(f"int({name}) AS {name}" for name in ("src_port", "dst_port", "proto", "tcp_flags")),
             f"{_epoch_micros('first_ms')} AS start_us",
             f"{_epoch_micros('last_ms')} AS end_us",
             f"packets * {one_in} AS pkt_count",

@@ -1,53 +1,71 @@
-"""Firewall messages in system logs, parsed with Spark's text functions."""
+"""System-log lines in the format of RFC 5424, parsed with Spark's text functions."""
 
 from pyspark.sql import DataFrame
 
-from wiresift.frames import named
+from wiresift.frames import derive, named
 from wiresift.functions.network import PROTOCOL_NAMES
-from wiresift.functions.sql import quoted
-
-_TIMESTAMP = r"r'^(?:<\d+>(?:1 )?)?(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)) '"
-
-# The keys under which firewalls print each value, in any case.
-_KEYS = {
-    "src_ip": "src|srcip",
-    "dst_ip": "dst|dstip",
-    "src_port": "spt|sport|srcport",
-    "dst_port": "dpt|dport|dstport",
-    "proto": "proto",
-    "duration": "duration",
-    "pkt_count": "packets",
-    "byte_count": "bytes|len",
-}
 
+_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
+# Priority up to 191, version, time, then host, program, process and message id, and no structured data.
+_HEADER = rf"r'^<(?:0?\d?\d|1[0-8]\d|19[01])>1 {_TIME} [^ ]+ [^ ]+ [^ ]+ [^ ]+ - '"
+_N_HEADER_WORDS = 7
+# Spaces end an item unless they stand in quotes. An unclosed quote runs to the end of the message.
+_ITEM = """r'(?:[^ "]++|"[^"]*+"?)++'"""
 
-def _value(line: str, keys: str) -> str:
-    return rf"""nullif(regexp_extract({line}, r'(?i)\s(?:{keys})="?([^\s"]*)'), '')"""
+# The columns that a message fills, and its keys for them.
+_TEXT_KEYS = {"action": "action", "user_name": "user", "src_ip": "src", "dst_ip": "dst", "proto": "proto"}
+_NUMBER_KEYS = {
+    "src_port": "sport",
+    "dst_port": "dport",
+    "duration_ms": "duration_ms",
+    "pkt_count": "pkts",
+    "byte_count": "bytes",
+}
 
 
-def parse_firewall_log(lines: DataFrame, column: str = "value") -> DataFrame:
-    """One traffic record per syslog line that has an RFC 3339 time and `key=value` pairs with both addresses.
+def parse_system_log(lines: DataFrame, where: str = "true") -> DataFrame:
+    """One event per `line_id` with a sound `line`: `ts_us`, `host`, `app` and the values of its `key=value` items.
 
-    A line without `packets` and `duration`, as Linux's packet filter writes them, stands for a single packet.
-    Other messages are skipped. `lines` is a table or stream as `spark.read.text` gives it.
+    The first item of a key counts. A value that is absent, empty or, for a number, not 1 to 12 digits is null. Other
+    lines are skipped. `where` chooses events before repeated ones are shuffled to be dropped.
     """
-    line = quoted(column)
-    values = {name: _value(line, keys) for name, keys in _KEYS.items()}
-    start_us = f"unix_micros(try_cast(regexp_extract({line}, {_TIMESTAMP}) AS TIMESTAMP))"
+    words = rf"split(trim(TRAILING '\r\n' FROM line), ' ', {_N_HEADER_WORDS + 1})"
+    items = f"""transform(regexp_extract_all(words[{_N_HEADER_WORDS}], {_ITEM}, 0), item -> replace(item, '"'))"""
+    written = {
+        name: f"substr(get(filter(items, item -> startswith(item, '{key}=')), 0), {len(key) + 2})"
+        for name, key in (_TEXT_KEYS | _NUMBER_KEYS).items()
+    }
+    typed = {name: f"nullif({name}, '')" for name in _TEXT_KEYS} | {"proto": "lower(nullif(proto, ''))"}
+    typed |= {name: rf"if({name} RLIKE r'^\d{{1,12}}\z', try_cast({name} AS BIGINT), NULL)" for name in _NUMBER_KEYS}
+    events = (
+        lines.where(f"line RLIKE {_HEADER}")
+        .selectExpr("line_id", f"explode(array({words})) AS words")
+        .selectExpr("*", "unix_micros(try_cast(words[1] AS TIMESTAMP)) AS ts_us", f"{items} AS items")
+        .where("ts_us IS NOT NULL")
+        .select("line_id", "ts_us", *named({"host": "words[2]", "app": "words[3]", **written}))
+    )
+    return derive(events, typed).where(where).distinct()
+
+
+def firewall_records(lines: DataFrame) -> DataFrame:
+    """The traffic that firewalls logged between two addresses, allowed or not. A line is written when it ends."""
     protocols = " ".join(f"WHEN '{name.lower()}' THEN {number}" for number, name in PROTOCOL_NAMES.items())
-    duration_us = "bigint(coalesce(try_cast(duration AS DECIMAL(16, 6)), 0) * 1000000)"
-    return (
-        lines.select(*named({"start_us": start_us, **values}))
-        .where("start_us IS NOT NULL AND src_ip IS NOT NULL AND dst_ip IS NOT NULL")
-        .selectExpr(
-            "src_ip",
-            "dst_ip",
-            "try_cast(src_port AS INT) AS src_port",
-            "try_cast(dst_port AS INT) AS dst_port",
-            f"CASE lower(proto) {protocols} ELSE try_cast(proto AS INT) END AS proto",
-            "start_us",
-            f"start_us + {duration_us} AS end_us",
-            "coalesce(try_cast(pkt_count AS BIGINT), 1) AS pkt_count",
-            "coalesce(try_cast(byte_count AS BIGINT), 0) AS byte_count",
-        )
+    return parse_system_log(lines, "app = 'firewall' AND src_ip IS NOT NULL AND dst_ip IS NOT NULL").selectExpr(
+        "src_ip",
+        "dst_ip",
+        "try_cast(src_port AS INT) AS src_port",
+        "try_cast(dst_port AS INT) AS dst_port",
+        f"CASE proto {protocols} ELSE try_cast(proto AS INT) END AS proto",
+        "ts_us - 1000 * coalesce(duration_ms, 0) AS start_us",
+        "ts_us AS end_us",
+        "pkt_count",
+        "byte_count",
+    )
+
+
+def login_attempts(lines: DataFrame) -> DataFrame:
+    """The logins of a named user that the authentication service logged, and whether each `succeeded`."""
+    is_attempt = "app = 'auth' AND user_name IS NOT NULL AND action IN ('login_ok', 'login_failed')"
+    return parse_system_log(lines, is_attempt).selectExpr(
+        "user_name", "src_ip", "host", "ts_us", "line_id", "action = 'login_ok' AS succeeded"
     )
