@@ -1,5 +1,6 @@
 """The shared folder, and tables that are written batch by batch."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -8,8 +9,8 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from wiresift.errors import InputError
-from wiresift.frames import collect_bounded, local_frame, run_together
-from wiresift.sinks.batch_tables import AppendTable, KeyedTable
+from wiresift.frames import collect_bounded, local_frame, run_together, session_setting
+from wiresift.sinks.batch_tables import AppendTable, KeyedTable, hash_buckets
 from wiresift.storage import job_scope, materialize, shared_folder
 
 SCHEMA = "key string, value int"
@@ -36,6 +37,17 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.maxMetadataStringLength"
+    before, first, second = spark.conf.get(key), ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(session_setting(spark, key, 77))
+    first.close()
+    assert spark.conf.get(key) == "77"
+    second.close()
+    assert spark.conf.get(key) == before
+
+
 def test_collecting_stops_at_its_bound(spark):
     with pytest.raises(InputError, match="more than 9 labels"):
         collect_bounded(spark.range(10), 9, "labels")
@@ -51,8 +63,9 @@ def test_unfinished_batches_are_invisible_and_repeated_ones_count_once(spark, tm
     assert table.next_batch() == 1
 
 
-def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
-    table, expected, history = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2), {}, []
+def test_a_keyed_table_follows_a_dictionary_across_folds(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], hash_buckets("key", 1), fold_after=2)
+    expected, history = {}, []
     steps = [
         ({"a": 1, "b": 1, None: 1}, []),
         ({"a": 2, None: 2}, ["a", "b"]),
@@ -69,5 +82,5 @@ def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, tmp_path):
         assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.read(before=3), history[3].items())
     superseded = table.superseded_folders()
-    assert len(superseded) == 5
+    assert superseded == [f"{tmp_path}/batch={batch}/bucket=0" for batch in (0, 1)]
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward_tables import SCHEMAS
 from tests.building import sample_files, write_tree
 from tests.comparing import assert_same_rows
-from wiresift.frames import conform
+from wiresift.frames import local_frame
 from wiresift.operators import hosts, threats, traffic
 from wiresift.operators.flows import valid_flows
 from wiresift.operators.packets import USABLE_PACKET
@@ -21,7 +21,7 @@ from wiresift.plans.session_store import SessionStore
 from wiresift.sinks.batch_tables import AppendTable
 from wiresift.sources import tables
 from wiresift.sources.captures import find_captures, read_captures
-from wiresift.sources.flow_csv import FLOW_SCHEMA, find_flow_csv, read_flow_csv
+from wiresift.sources.flow_csv import find_flow_csv, read_flow_csv
 from wiresift.streaming.hosts import HostSummaryStream, HostWindowStream
 from wiresift.streaming.inference import AnomalyScoringStream, ScalingStream
 from wiresift.streaming.ingest import CaptureIngest, FlowCsvIngest
@@ -135,12 +135,42 @@ def test_capture_ingest(spark, data_dir, tmp_path):
 def test_flow_csv_ingest(spark, data_dir, tmp_path):
     files = {f"0/{number}.csv": b"" for number in range(6)} | {"_no_duration.csv": b"stime,saddr,daddr\n1,a,b"}
     job = ingest(spark, FlowCsvIngest, files | sample_files(data_dir, "flow_files"), tmp_path)
-    flows = conform(read_flow_csv(find_flow_csv(spark, job.watched)), FLOW_SCHEMA)
+    flows = read_flow_csv(find_flow_csv(spark, job.watched))
     assert_same_rows(job.table().drop("file_path"), valid_flows(flows))
     assert_same_rows(job.rejects().drop("file_path", "reason"), flows.exceptAll(valid_flows(flows)))
     assert_same_rows(job.file_summary().where("file_path = '_no_duration.csv'"), [("_no_duration.csv", 0, 1, 0, 0)])
 
 
+def test_one_file_per_batch_gives_every_column_of_the_batch_import(spark, tmp_path):
+    files = {
+        "a.csv": b"stime,saddr,daddr,dur,Seq,flgs\n1,a,b,0,7,3\n",
+        "b.csv": b"stime,saddr,daddr,dur,seq,flgs,source_file,label\n2,a,b,0,1.5,e,tap,Normal\n",
+    }
+    job = FlowCsvIngest(spark, write_tree(tmp_path / "inbox", files), f"{tmp_path}/job")
+    job.catch_up(files_per_batch=1)
+    flows, streamed = read_flow_csv(find_flow_csv(spark, job.watched)), job.table().drop("file_path")
+    assert sorted(streamed.dtypes) == sorted(flows.dtypes)
+    assert_same_rows(streamed.select(*flows.columns), flows)
+
+
+def test_a_batch_neither_reads_nor_rewrites_the_state_of_other_hosts(spark, tmp_path):
+    def records(source, port):
+        schema = "stime double, dur double, saddr string, daddr string, dport int, pkts long, bytes long"
+        return local_frame(spark, [(1.0, 1.0, source, "target", port, 1, 60)], schema)
+
+    job = HostSummaryStream(spark, str(tmp_path))
+    job.merge(job.prepare(records("idle", 1)), 0)
+    idle_state = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path in idle_state:
+        path.write_bytes(b"made unreadable for the test")
+    for batch in range(1, 22):
+        job.merge(job.prepare(records("busy", batch % 5)), batch)
+    assert {path for idle in idle_state for path in tmp_path.rglob(f"{idle.parent.name}/*.parquet")} == set(idle_state)
+    for path, content in idle_state.items():
+        path.write_bytes(content)
+    assert_same_rows(job.table().select("src_ip", "connections", "n_ports"), [("idle", 1, 1), ("busy", 21, 5)])
+
+
 @pytest.mark.usefixtures("small_slices")
 def test_the_session_store_survives_a_stop_and_skips_loaded_captures(spark, packets, tmp_path, monkeypatch):
     first, second, third = (packets.where(f"pmod(length(source_file), 3) = {number}") for number in range(3))

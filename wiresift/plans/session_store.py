@@ -6,7 +6,7 @@ from wiresift.frames import derive
 from wiresift.operators import spans
 from wiresift.operators.lookups import keep_matching
 from wiresift.operators.spans import DEFAULT_TIMEOUT, SESSION_ID, SPAN_SCHEMA, VOLUME_AND_FLAGS
-from wiresift.sinks.batch_tables import AppendTable, KeyedTable
+from wiresift.sinks.batch_tables import AppendTable, KeyedTable, hash_buckets
 from wiresift.storage import job_scope, materialize
 
 
@@ -19,8 +19,8 @@ class SessionStore:
 
     def __init__(self, spark: SparkSession, folder: str, timeout: float = DEFAULT_TIMEOUT):
         self.spark, self.timeout = spark, timeout
-        schema = f"{SPAN_SCHEMA}, session_no bigint"
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, keys=["flow_id", "session_no"])
+        schema, keys = f"{SPAN_SCHEMA}, session_no bigint", ["flow_id", "session_no"]
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, keys, hash_buckets("flow_id"))
         self._loaded = AppendTable(spark, f"{folder}/loaded_captures", "source_file string")
 
     def sessions(self) -> DataFrame:

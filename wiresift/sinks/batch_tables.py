@@ -4,18 +4,37 @@ Batch n writes only the folder `batch=n` and then marks it as complete. Readers
 batch replaces its own folder, and a batch that builds on the table reads it as it was before that batch.
 """
 
+import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wiresift.frames import conform, derive, join_null_safe, local_frame
+from wiresift.functions.sql import floor_div
 from wiresift.storage import open_location, qualify
 
 _COMPLETE = "_COMPLETE"
-# A keyed table is folded into a snapshot after this many batches, so that readers never replay more.
-DEFAULT_SNAPSHOT_EVERY = 20
+# A bucket of a keyed table is folded once this many batches have changed it, so that readers never replay more.
+DEFAULT_FOLD_AFTER = 20
+DEFAULT_HASH_BUCKETS = 32
+
+
+class Buckets(NamedTuple):
+    """How a keyed table is divided: SQL for a row's bucket number, and the key column that it depends on."""
+
+    column: str
+    number: str
+
+
+def hash_buckets(column: str, n_buckets: int = DEFAULT_HASH_BUCKETS) -> Buckets:
+    return Buckets(column, f"pmod(xxhash64({column}), {n_buckets})")
+
+
+def range_buckets(column: str, width: int) -> Buckets:
+    return Buckets(column, f"coalesce({floor_div(column, width)}, 0)")
 
 
 class AppendTable:
@@ -25,33 +44,53 @@ class AppendTable:
         self.spark, self.folder, self.schema = spark, folder, schema
         self._file_system, self._path = open_location(qualify(spark, folder))
 
-    def batches(self, since: int = 0, before: int | None = None) -> list[int]:
+    def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        children = self._file_system.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
-        started = [int(match[1]) for child in children if (match := re.fullmatch(r"batch=(\d+)", child.base_name))]
-        wanted = sorted(number for number in started if number >= since and (before is None or number < before))
-        marks = self._file_system.get_file_info([f"{self._path}/batch={number}/{_COMPLETE}" for number in wanted])
+        wanted = [number for number in self.numbers_in("", "batch") if before is None or number < before]
+        marks = self._file_system.get_file_info([self._mark(number) for number in wanted])
         return [number for number, mark in zip(wanted, marks) if mark.is_file]
 
+    def numbers_in(self, folder: str, name: str) -> list[int]:
+        """Each n for which one of the table's folders has a child `name=n`, ascending."""
+        children = self._file_system.get_file_info(fs.FileSelector(f"{self._path}/{folder}", allow_not_found=True))
+        matches = (re.fullmatch(rf"{name}=(-?\d+)", child.base_name) for child in children)
+        return sorted(int(match[1]) for match in matches if match)
+
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        folders = [f"{self.folder}/batch={number}" for number in (self.batches() if batches is None else batches)]
-        if not folders:
+        return self.read_folders(f"batch={number}" for number in (self.batches() if batches is None else batches))
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        if not (locations := [f"{self.folder}/{folder}" for folder in folders]):
             return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self.spark.read.schema(self.schema).parquet(*locations, recursiveFileLookup=True)
 
     def write(self, batch: int, rows: DataFrame) -> None:
         conform(rows, self.schema).write.parquet(f"{self.folder}/batch={batch}", mode="overwrite")
-        self._file_system.open_output_stream(f"{self._path}/batch={batch}/{_COMPLETE}").close()
+        self.complete(batch)
+
+    def complete(self, batch: int, note: object = None) -> None:
+        """Mark a batch as complete, in one step, with a note for its readers."""
+        with self._file_system.open_output_stream(f"{self._mark(batch)}.partial") as stream:
+            stream.write(json.dumps(note).encode())
+        self._file_system.move(f"{self._mark(batch)}.partial", self._mark(batch))
+
+    def note_of(self, batch: int) -> object:
+        with self._file_system.open_input_stream(self._mark(batch)) as stream:
+            return json.loads(stream.read())
+
+    def _mark(self, batch: int) -> str:
+        return f"{self._path}/batch={batch}/{_COMPLETE}"
 
 
 class KeyedTable:
-    """One current row per key, with null matching null.
+    """One current row per key, with null matching null, in buckets that are read and folded one by one.
 
-    A batch stores only the rows it inserts, updates or deletes, so its cost does not grow with the table. Put the
-    column that batches are narrow in, usually time, first in `keys`: files are sorted by them, which lets scans skip.
+    A batch stores the rows it inserts, updates or deletes, and notes which batches each bucket is now made of. It also
+    folds the buckets that `fold_after` batches have changed. A bucket that no batch touches is never written again.
+    `buckets` must stay the same for the life of a table.
     """
 
     def __init__(
@@ -60,59 +99,82 @@ class KeyedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
+        buckets: Buckets,
+        fold_after: int = DEFAULT_FOLD_AFTER,
     ):
-        self.schema, self.keys, self._snapshot_every = schema, list(keys), snapshot_every
-        self._stored_schema = f"{schema}, _batch bigint, _deleted boolean"
-        self._changes = AppendTable(spark, f"{folder}/changes", self._stored_schema)
-        # Snapshot n is the table as it was before batch n.
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", self._stored_schema)
+        self.schema, self.keys, self._buckets, self._fold_after = schema, list(keys), buckets, fold_after
+        self._stored = AppendTable(spark, folder, f"{schema}, _batch bigint, _deleted boolean")
 
     def read(
         self, before: int | None = None, among: DataFrame | None = None, where: Column | str = "true"
     ) -> DataFrame:
         """The current rows, or those before a batch.
 
-        `among` keeps the rows that match one of its rows in its columns, which must be keys. `where` is pushed into
-        the scan; if it holds for some version of a row, it must hold for all later ones.
+        `among` keeps the rows that match one of its rows in its columns, which must be keys. If they decide the
+        bucket, other buckets are not opened. `where` is pushed into the scan; if it holds for some version of a row,
+        it must hold for all later ones.
         """
-        newest = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC, _deleted)"
-        versions = derive(self.versions(before, among, where), {"_age": newest})
-        return versions.where("_age = 1 AND NOT _deleted").drop("_age", "_batch", "_deleted")
+        return self._newest(self.versions(before, among, where))
 
     def versions(
         self, before: int | None = None, among: DataFrame | None = None, where: Column | str = "true"
     ) -> DataFrame:
         """Like `read`, but with outdated rows and without a shuffle. For insert-only tables the two agree."""
-        snapshot = self._snapshots.batches(before=None if before is None else before + 1)[-1:]
-        stored = self._changes.read(self._changes.batches(since=max(snapshot, default=0), before=before))
-        if snapshot:
-            stored = stored.union(self._snapshots.read(snapshot))
-        stored = stored.where(where)
+        parts = self._parts(before)
+        if len(parts) > 1 and among is not None and self._buckets.column in among.columns:
+            touched = among.selectExpr(self._buckets.number).distinct().collect()
+            parts = {bucket: parts[bucket] for (bucket,) in touched if bucket in parts}
+        stored = self._stored.read_folders(_folders(parts)).where(where)
         return stored if among is None else join_null_safe(stored, among, among.columns, "left_semi")
 
     def written_by(self, batch: int) -> DataFrame:
-        """The rows that a batch inserted or updated."""
-        return self._changes.read([batch]).where("NOT _deleted").drop("_batch", "_deleted")
+        """The rows that a batch inserted or updated; none if it is not complete."""
+        stored = self._stored.read([number for number in self._stored.batches(batch + 1)[-1:] if number == batch])
+        return stored.where(f"_batch = {batch} AND NOT _deleted").drop("_batch", "_deleted")
 
     def write(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update `rows`, and delete the stored rows in `replacing` that they do not supersede."""
-        if batch and batch % self._snapshot_every == 0 and batch not in self._snapshots.batches(since=batch):
-            self._snapshots.write(batch, self._stamped(self.read(before=batch), batch - 1, False).orderBy(*self.keys))
-        changes = self._stamped(rows, batch, False)
+        parts, changes = self._parts(batch), self._stamped(rows, batch, False)
         if replacing is not None:
             changes = changes.union(self._stamped(replacing, batch, True))
-        self._changes.write(batch, changes.sortWithinPartitions(*self.keys))
+        if folded := {bucket: parts.pop(bucket) for bucket in list(parts) if len(parts[bucket]) >= self._fold_after}:
+            current = self._newest(self._stored.read_folders(_folders(folded)))
+            changes = changes.union(self._stamped(current, batch - 1, False))
+        placed = derive(changes, {"bucket": self._buckets.number}).hint("rebalance", "bucket")
+        placed.sortWithinPartitions("bucket", *self.keys).write.parquet(
+            f"{self._stored.folder}/batch={batch}", mode="overwrite", partitionBy="bucket"
+        )
+        for bucket in self._stored.numbers_in(f"batch={batch}", "bucket"):
+            parts.setdefault(bucket, []).append(batch)
+        self._stored.complete(batch, list(parts.items()))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update `rows` as the next batch."""
-        self.write(self._changes.next_batch(), rows)
+        self.write(self._stored.next_batch(), rows)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that the latest snapshot has made unnecessary, for a retention job to remove."""
-        latest = max(self._snapshots.batches(), default=0)
-        tables = (self._changes, self._snapshots)
-        return [f"{table.folder}/batch={number}" for table in tables for number in table.batches(before=latest)]
+        """The folders that neither readers nor a repeat of the last batch need, for a retention job to remove."""
+        *earlier, last = self._stored.batches() or [0]
+        needed = self._parts(last)
+        return [
+            f"{self._stored.folder}/batch={batch}/bucket={bucket}"
+            for batch in earlier
+            for bucket in self._stored.numbers_in(f"batch={batch}", "bucket")
+            if batch not in needed.get(bucket, [])
+        ]
+
+    def _parts(self, before: int | None) -> dict[int, list[int]]:
+        """For each bucket, the batches that hold its rows."""
+        latest = self._stored.batches(before)[-1:]
+        return dict(self._stored.note_of(*latest)) if latest else {}
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC, _deleted)"
+        return derive(versions, {"_age": age}).where("_age = 1 AND NOT _deleted").drop("_age", "_batch", "_deleted")
 
     def _stamped(self, rows: DataFrame, batch: int, deleted: bool) -> DataFrame:
-        return conform(derive(rows, {"_batch": str(batch), "_deleted": str(deleted)}), self._stored_schema)
+        return conform(derive(rows, {"_batch": str(batch), "_deleted": str(deleted)}), self._stored.schema)
+
+
+def _folders(parts: dict[int, list[int]]) -> list[str]:
+    return [f"batch={batch}/bucket={bucket}" for bucket, batches in parts.items() for batch in batches]

@@ -6,6 +6,7 @@ from wiresift.functions.sql import window_number
 from wiresift.operators.flows import standardize_flows, valid_flows
 from wiresift.operators.hosts import request_rate
 from wiresift.operators.packets import standardize_packets
+from wiresift.sinks.batch_tables import DEFAULT_HASH_BUCKETS, hash_buckets, range_buckets
 from wiresift.streaming.jobs import MergingJob
 from wiresift.streaming.running_totals import RunningTotals, counting_null
 
@@ -22,6 +23,7 @@ class HostWindowStream(MergingJob):
             measures="conn_count bigint, measured bigint, byte_count bigint",
             combine={},
             distinct=["unique_dst", "unique_ports"],
+            buckets=range_buckets("window_no", 60),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -50,9 +52,12 @@ class HostWindowStream(MergingJob):
 
 
 class HostSummaryStream(MergingJob):
-    """`summarize_hosts` of a stream of exporter flow records."""
+    """`summarize_hosts` of a stream of exporter flow records.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The state is divided by a hash of the host. The more `n_buckets` exceeds the hosts of a batch, the less it reads.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_HASH_BUCKETS):
         super().__init__(spark, folder)
         self._hosts = RunningTotals(
             spark,
@@ -62,6 +67,7 @@ class HostSummaryStream(MergingJob):
             " first_start double, last_start double",
             combine={"first_start": "min", "last_start": "max"},
             distinct=["n_peers", "n_ports"],
+            buckets=hash_buckets("src_ip", n_buckets),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -3,48 +3,65 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wiresift.frames import conform, derive, named, run_together
-from wiresift.functions.sql import total
+from wiresift.frames import conform, derive, local_frame, named, run_together
+from wiresift.functions.sql import quoted, total
 from wiresift.operators.flows import REJECTION_REASON
-from wiresift.sinks.batch_tables import AppendTable
+from wiresift.sinks.batch_tables import AppendTable, KeyedTable, hash_buckets
+from wiresift.sources import flow_csv
 from wiresift.sources.captures import APPLICATION_FIELDS, CAPTURE_SUFFIXES, HEADER_FIELDS, read_captures
-from wiresift.sources.csv_files import CsvFiles
 from wiresift.sources.files import FileSet, locate_tree
-from wiresift.sources.flow_csv import FLOW_CSV_SUFFIXES, FLOW_SCHEMA, read_flow_csv
 from wiresift.storage import materialize, qualify
-from wiresift.streaming.arrivals import watch_files
 from wiresift.streaming.jobs import DEFAULT_FILES_PER_BATCH, MergingJob
 
 
 class FileIngest(MergingJob):
-    """The stream carries file names; each batch of them is read by the same parallel readers as in batch jobs."""
+    """Each batch lists the tree, claims files that no earlier batch has, and reads them as the batch jobs do.
+
+    Spark's file stream never reports names that start with `_`, which captures may have, so the stream is only a
+    clock. Claims are stored before the contents, so a repeated batch reads the same files. Files must land whole, for
+    example by being renamed from a hidden name.
+    """
 
     suffixes: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, watched: str, folder: str):
         super().__init__(spark, folder)
-        self.watched = watched
-
-    def watch(self, interval: str = "1 minute", files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> StreamingQuery:
-        arrivals = watch_files(self.spark, self.watched, self.suffixes, f"{self.folder}/listings", files_per_batch)
-        return self.start(arrivals, interval)
+        self.watched, self._files_per_batch, self._caught_up = watched, DEFAULT_FILES_PER_BATCH, False
+        schema, as_one = "file_path string, size bigint, chosen boolean", hash_buckets("file_path", 1)
+        self._claims = KeyedTable(spark, f"{folder}/claims", schema, ["file_path"], as_one)
+
+    def watch(
+        self, interval: str | None = "1 minute", files_per_batch: int = DEFAULT_FILES_PER_BATCH
+    ) -> StreamingQuery:
+        """Look for new files every `interval`; without one, run a single batch."""
+        self._files_per_batch = files_per_batch
+        clock = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return self.start(clock, interval)
 
     def catch_up(self, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> None:
         """Ingest everything that has landed since the last run, then stop."""
-        query = self.watch("0 seconds", files_per_batch)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
+        self._caught_up = False
+        while not self._caught_up:
+            self.watch(None, files_per_batch).awaitTermination()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("file_path", "size")
+        return stream
 
     def merge(self, rows: DataFrame, batch: int) -> None:
+        if self._claims.written_by(batch).isEmpty():
+            present = FileSet.find(self.spark, self.watched, self.suffixes).listing.where("chosen")
+            unclaimed = present.join(self._claims.versions(batch), "file_path", "left_anti")
+            claimed = materialize(unclaimed.orderBy("file_path").limit(self._files_per_batch), "claims")
+            n_claimed = claimed.count()
+            self._caught_up = n_claimed < self._files_per_batch
+            if not n_claimed:
+                return
+            self._claims.write(batch, claimed)
         tree = locate_tree(qualify(self.spark, self.watched))
-        self.append(FileSet(self.spark, tree, dict(rows.collect())), batch)
+        self.append(FileSet.listed(tree, self._claims.written_by(batch)), batch)
 
     @abstractmethod
     def append(self, files: FileSet, batch: int) -> None:
@@ -81,29 +98,48 @@ class CaptureIngest(FileIngest):
 
 
 class FlowCsvIngest(FileIngest):
-    """Imports new flow files into the table `flows`, and their invalid rows, with the `reason`, into `rejects`."""
+    """Imports new flow files into the table `flows`, and their invalid rows, with the `reason`, into `rejects`.
 
-    suffixes = FLOW_CSV_SUFFIXES
+    Unknown columns are stored as text in the map `others`. Their types, and the `source_file` of flows without one,
+    depend on all files. They are settled on reading, from a record of the columns seen, so batching cannot affect them.
+    """
+
+    suffixes = flow_csv.FLOW_CSV_SUFFIXES
 
     def __init__(self, spark: SparkSession, watched: str, folder: str):
         super().__init__(spark, watched, folder)
-        self._flows = AppendTable(spark, f"{folder}/flows", f"file_path string, {FLOW_SCHEMA}")
-        self._rejects = AppendTable(spark, f"{folder}/rejects", f"{self._flows.schema}, reason string")
+        schema = f"file_path string, {flow_csv.FLOW_SCHEMA}, others map<string, string>"
+        self._flows = AppendTable(spark, f"{folder}/flows", schema)
+        self._rejects = AppendTable(spark, f"{folder}/rejects", f"{schema}, reason string")
+        self._columns = AppendTable(spark, f"{folder}/columns", "name string, kind int")
 
     def append(self, files: FileSet, batch: int) -> None:
-        flows = conform(read_flow_csv(CsvFiles(files), keep_unknown=False, path_column="file_path"), self._flows.schema)
-        checked = derive(materialize(flows, "batch"), {"reason": REJECTION_REASON})
+        lines = materialize(flow_csv.read_flow_lines(flow_csv.as_flow_csv(files)), "batch")
+        kinds = flow_csv.value_kinds(lines.drop("_file_path"))
+        others = F.create_map(*(part for name in kinds for part in (F.lit(name.lower()), F.col(quoted(name)))))
+        flows = conform(lines.withColumns({"file_path": F.col("_file_path"), "others": others}), self._flows.schema)
+        checked = derive(flows, {"reason": REJECTION_REASON})
+        columns = local_frame(self.spark, [(name, kinds.get(name)) for name in lines.columns[1:]], self._columns.schema)
         run_together(
             self.spark,
             lambda: self._flows.write(batch, checked.where("reason IS NULL")),
             lambda: self._rejects.write(batch, checked.where("reason IS NOT NULL")),
+            lambda: self._columns.write(batch, columns.coalesce(1)),
         )
 
     def table(self) -> DataFrame:
-        return self._flows.read()
+        return self._with_all_columns(self._flows.read(), ["file_path"])
 
     def rejects(self) -> DataFrame:
-        return self._rejects.read()
+        return self._with_all_columns(self._rejects.read(), ["file_path", "reason"])
+
+    def _with_all_columns(self, stored: DataFrame, own_columns: list[str]) -> DataFrame:
+        columns = self._columns.read().groupBy(F.lower("name")).agg(F.min("name"), F.max("kind"))
+        seen = {name: kind for _, name, kind in sorted(columns.collect())}
+        kinds = {name: kind for name, kind in seen.items() if name not in flow_csv.KNOWN_COLUMNS}
+        known = [name for name in flow_csv.KNOWN_COLUMNS if name in seen]
+        others = [F.col("others")[name.lower()].alias(name) for name in kinds]
+        return flow_csv.complete_flows(stored.select(*own_columns, *known, *others), kinds)
 
     def file_summary(self) -> DataFrame:
         """Per ingested file: valid and rejected rows, and the attacks and bytes among the valid ones."""
@@ -113,5 +149,5 @@ class FlowCsvIngest(FileIngest):
             "n_attack": "count_if(reason IS NULL AND is_attack = 1)",
             "byte_count": total("if(reason IS NULL, byte_count, 0)"),
         }
-        rows = self.table().unionByName(self.rejects(), allowMissingColumns=True)
+        rows = self._flows.read().unionByName(self._rejects.read(), allowMissingColumns=True)
         return rows.groupBy("file_path").agg(*named(measures))

@@ -7,11 +7,10 @@ of its own in the table `seen`, and a batch raises a key's count by the pairs th
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wiresift.frames import as_schema, conform, join_null_safe, named
 from wiresift.functions.sql import total
-from wiresift.sinks.batch_tables import KeyedTable
+from wiresift.sinks.batch_tables import Buckets, KeyedTable
 from wiresift.storage import materialize
 
 
@@ -21,10 +20,10 @@ def counting_null(value: str) -> str:
 
 
 class RunningTotals:
-    """`keys` and `measures` are schemas. The first key must never be null, since batches prune the tables by its range.
+    """`keys` and `measures` are schemas. A batch opens only the `buckets` that its keys fall into.
 
-    Measures are summed, unless `combine` names `min` or `max` for them. Each name in
-    `distinct` is a text column of the incoming rows, and a count of its non-null values in the table.
+    Measures are summed, unless `combine` names `min` or `max` for them. Each name in `distinct` is a text column of
+    the incoming rows, and a count of its non-null values in the table.
     """
 
     def __init__(
@@ -35,28 +34,27 @@ class RunningTotals:
         measures: str,
         combine: Mapping[str, str],
         distinct: Sequence[str],
+        buckets: Buckets,
     ):
         self._keys, self._distinct = as_schema(keys).names, list(distinct)
         self._combined = {name: f"{combine.get(name, 'sum')}({name})" for name in as_schema(measures).names}
         counts = ", ".join(f"{name} bigint" for name in distinct)
-        self.totals = KeyedTable(spark, f"{folder}/totals", f"{keys}, {measures}, {counts}", self._keys)
+        self.totals = KeyedTable(spark, f"{folder}/totals", f"{keys}, {measures}, {counts}", self._keys, buckets)
         pair = [*self._keys, "count_no", "value"]
-        self._seen = KeyedTable(spark, f"{folder}/seen", f"{keys}, count_no int, value string", pair)
+        self._seen = KeyedTable(spark, f"{folder}/seen", f"{keys}, count_no int, value string", pair, buckets)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         folded = materialize(rows.groupBy(*self._keys, *self._distinct).agg(*named(self._combined)), "batch")
-        leading = self._keys[0]
-        in_range = F.col(leading).between(*folded.agg(F.min(leading), F.max(leading)).first())
 
         values = f"posexplode(array({', '.join(self._distinct)})) AS (count_no, value)"
         pairs = folded.selectExpr(*self._keys, values).where("value IS NOT NULL").distinct()
-        known = self._seen.versions(batch, among=pairs, where=in_range).select(*pairs.columns)
+        known = self._seen.versions(batch, among=pairs).select(*pairs.columns)
         self._seen.write(batch, join_null_safe(pairs, known, pairs.columns, "left_anti"))
 
         gains = self._seen.written_by(batch).select(
             *self._keys, *named({name: f"int(count_no = {no})" for no, name in enumerate(self._distinct)})
         )
-        stored = self.totals.read(batch, among=folded.select(*self._keys).distinct(), where=in_range)
+        stored = self.totals.read(batch, among=folded.select(*self._keys).distinct())
         schema = self.totals.schema
         parts = conform(folded.drop(*self._distinct), schema).union(conform(gains, schema)).union(stored)
         counts = {name: total(name) for name in self._distinct}

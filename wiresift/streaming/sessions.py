@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiresift.frames import derive
+from wiresift.functions.sql import MICROS_PER_SECOND
 from wiresift.operators.packets import USABLE_PACKET, standardize_packets
 from wiresift.operators.session_features import INDICATORS
 from wiresift.operators.spans import (
@@ -15,7 +16,7 @@ from wiresift.operators.spans import (
     single_packet_spans,
     timeout_micros,
 )
-from wiresift.sinks.batch_tables import KeyedTable
+from wiresift.sinks.batch_tables import KeyedTable, range_buckets
 from wiresift.storage import materialize
 from wiresift.streaming.jobs import MergingJob
 
@@ -31,7 +32,8 @@ class SessionStream(MergingJob):
         super().__init__(spark, folder)
         self.timeout = timeout
         schema = ", ".join([SPAN_SCHEMA, *(f"{name} int" for name in INDICATORS)])
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, keys=["start_us", "flow_id"])
+        by_hour = range_buckets("start_us", 3600 * MICROS_PER_SECOND)
+        self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["start_us", "flow_id"], by_hour)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return single_packet_spans(standardize_packets(stream).where(USABLE_PACKET), VOLUME_AND_FLAGS)

@@ -7,7 +7,7 @@ from wiresift.frames import conform, session_setting
 from wiresift.operators.packets import USABLE_PACKET, standardize_packets
 from wiresift.operators.threats import ALERT_KEY, ALERT_SCHEMA, DDOS_MIN_PACKETS, DDOS_MIN_SOURCES, SCAN_MIN_PORTS
 from wiresift.operators.traffic import fill_quiet_minutes, mark_spikes, minute_volumes, with_minute
-from wiresift.sinks.batch_tables import KeyedTable
+from wiresift.sinks.batch_tables import KeyedTable, range_buckets
 from wiresift.storage import materialize
 from wiresift.streaming.jobs import MergingJob
 from wiresift.streaming.running_totals import RunningTotals
@@ -21,6 +21,7 @@ _REACHES_LIMIT = f"""if(threat = 'port_scan',
     measure >= {SCAN_MIN_PORTS},
     measure >= {DDOS_MIN_SOURCES} AND pkt_count >= {DDOS_MIN_PACKETS})"""
 _SERIES_PARTITIONS = 4
+_BY_HOUR, _BY_DAY = range_buckets("window_no", 60), range_buckets("window_no", 24 * 60)
 
 
 class ThreatAlertStream(MergingJob):
@@ -35,8 +36,9 @@ class ThreatAlertStream(MergingJob):
             measures="pkt_count bigint",
             combine={},
             distinct=["measure"],
+            buckets=_BY_HOUR,
         )
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", ALERT_SCHEMA, ALERT_KEY)
+        self._alerts = KeyedTable(spark, f"{folder}/alerts", ALERT_SCHEMA, ALERT_KEY, _BY_DAY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         packets = with_minute(standardize_packets(stream).where(USABLE_PACKET))
@@ -60,7 +62,7 @@ class TrafficSpikeStream(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "window_no bigint, pkt_count bigint, byte_count bigint, is_spike int"
-        self._series = KeyedTable(spark, f"{folder}/series", schema, keys=["window_no"])
+        self._series = KeyedTable(spark, f"{folder}/series", schema, ["window_no"], _BY_DAY)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         # A query keeps the settings it starts with, and would commit one state store per shuffle partition.
