@@ -3,6 +3,7 @@
 import csv
 import gzip
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -23,6 +24,7 @@ from wiresift.plans import etl
 from wiresift.plans.packet_features import FEATURES, packet_features, run_packet_feature_job
 from wiresift.queries.definitions import definition
 from wiresift.sinks.datasets import read_csv, write_parquet
+from wiresift.sinks.runs import RunFolders
 from wiresift.sources.captures import CAPTURE_SUFFIXES
 from wiresift.sources.tables import read_flow_records, read_packets, read_table
 
@@ -38,13 +40,14 @@ FLOW_CSV = b"stime,saddr,daddr,dur,category,extra\n1,a,b,0,Normal,10\n2,a,b,4,Do
 def test_a_run_leaves_dataset_scaler_audit_and_report(spark, small_data_dir, tmp_path):
     dataset = etl.run_packet_etl(read_table(spark, small_data_dir, "packets"), str(tmp_path))
     cleaned = clean(session_table(read_packets(spark, small_data_dir)))
-    assert_same_rows(Scaler.load(spark, f"{tmp_path}/scaler").transform(cleaned), dataset.rows)
-    assert_same_rows(read_csv(spark, f"{tmp_path}/flows.csv.gz", dataset.rows.schema), dataset.rows)
-    assert list(tmp_path.glob("flows.parquet/*.snappy.parquet"))
-    with gzip.open(next(tmp_path.glob("flows.csv.gz/*.csv.gz")), "rt") as text:
+    run = Path(RunFolders(spark, str(tmp_path)).current())
+    assert_same_rows(Scaler.load(spark, f"{run}/scaler").transform(cleaned), dataset.rows)
+    assert_same_rows(read_csv(spark, f"{run}/flows.csv.gz", dataset.rows.schema), dataset.rows)
+    assert list(run.glob("flows.parquet/*.snappy.parquet"))
+    with gzip.open(next(run.glob("flows.csv.gz/*.csv.gz")), "rt") as text:
         assert next(csv.reader(text)) == dataset.rows.columns
     report = etl.read_report(spark, str(tmp_path)).first()
-    audit = spark.read.parquet(f"{tmp_path}/cleaning_audit").first()
+    audit = spark.read.parquet(f"{run}/cleaning_audit").first()
     assert report.n_records == audit.n_after == dataset.rows.count() < audit.n_before
     assert report.n_features == 52 - len(audit.dropped_columns)
 
@@ -53,7 +56,34 @@ def test_awkward_text_survives_csv_and_a_rerun_replaces_the_output(spark, small_
     etl.run_flow_etl(read_flow_records(spark, small_data_dir), str(tmp_path))
     dataset = etl.run_flow_etl(read_flow_records(spark, awkward_dir), str(tmp_path), etl.EtlSettings(method=Z_SCORE))
     assert dataset.rows.count() == dataset.cleaner.n_valid == etl.read_report(spark, str(tmp_path)).first().n_records
-    assert_same_rows(read_csv(spark, f"{tmp_path}/flows.csv.gz", dataset.rows.schema), dataset.rows)
+    run = RunFolders(spark, str(tmp_path)).current()
+    assert_same_rows(read_csv(spark, f"{run}/flows.csv.gz", dataset.rows.schema), dataset.rows)
+
+
+def test_the_current_run_never_holds_anything_of_an_earlier_one(spark, tmp_path, monkeypatch):
+    inputs = write_tree(tmp_path / "in", {"a.csv": FLOW_CSV, "normal.pcap": pcap(HANDSHAKE)})
+    output = write_tree(tmp_path / "out", {"notes.txt": b"not the job's"})
+    runs = RunFolders(spark, output)
+    always = {"_COMPLETE", "scaler", "cleaning_audit", "ingest_audit", "etl_report.csv"}
+
+    def datasets_after(job, **settings):
+        job(spark, inputs, output, etl.EtlSettings(**settings))
+        return {path.name for path in Path(runs.current()).iterdir()} ^ always
+
+    assert datasets_after(etl.run_capture_etl) == {"flows.parquet", "flows.csv.gz"}
+    assert datasets_after(etl.run_flow_csv_etl, split=True) == {"train", "val", "test"}
+    assert etl.read_ingest_audit(spark, output).select("file_path").collect() == [("a.csv",)]
+    assert datasets_after(etl.run_flow_csv_etl, method=Z_SCORE) == {"flows.parquet", "flows.csv.gz"}
+
+    def stop(*_):
+        raise RuntimeError("planned crash")
+
+    monkeypatch.setattr(etl, "write_dataset", stop)
+    with pytest.raises(RuntimeError, match="planned crash"):
+        datasets_after(etl.run_flow_csv_etl)
+    assert etl.read_report(spark, output).first().normalize_method == Z_SCORE
+    assert Scaler.load(spark, f"{runs.current()}/scaler").entries[0].scale_method == Z_SCORE
+    assert len(runs.superseded()) == 2 and (tmp_path / "out/notes.txt").read_bytes() == b"not the job's"
 
 
 @pytest.mark.parametrize("source", ["packets", "flows"])
@@ -65,9 +95,8 @@ def test_split_datasets_are_disjoint_complete_and_of_exact_size(spark, small_dat
     whole = job(rows, f"{tmp_path}/whole").rows
     parts = job(rows, f"{tmp_path}/parts", etl.EtlSettings(split=True)).rows
     assert_same_rows(parts.drop("split"), whole)
-    assert_same_rows(
-        read_csv(spark, f"{tmp_path}/parts/val/flows.csv.gz", whole.schema), parts.where("split = 'val'").drop("split")
-    )
+    validation = read_csv(spark, f"{RunFolders(spark, f'{tmp_path}/parts').current()}/val/flows.csv.gz", whole.schema)
+    assert_same_rows(validation, parts.where("split = 'val'").drop("split"))
     sizes = Counter(parts.select("label", "split").collect())
     for label, n in whole.groupBy("label").count().collect():
         assert (sizes[label, "train"], sizes[label, "val"]) == (70 * n // 100, 85 * n // 100 - 70 * n // 100)
@@ -79,6 +108,10 @@ def test_captures_get_round_trips_and_labels_and_bad_files_are_recorded(spark, t
         "ddos/b/a_scan.pcap": pcap(HANDSHAKE),
         "empty.cap": b"",
         "bad.pcap": b"?",
+        "header.pcap": pcap([]),
+        "cut.pcap": pcap(HANDSHAKE[:1])[:-1],
+        "arp.pcap": pcap([bytes(42)]),
+        ".hidden/x.pcap": pcap(HANDSHAKE),
     }
     settings = etl.EtlSettings(never_drop=("pkt_count",), never_scale=("pkt_count", "src_port", "mean_ack_rtt"))
     dataset = etl.run_capture_etl(spark, write_tree(tmp_path / "in", files), f"{tmp_path}/out", settings)
@@ -86,8 +119,18 @@ def test_captures_get_round_trips_and_labels_and_bad_files_are_recorded(spark, t
         dataset.rows.select("src_port", "pkt_count", "mean_ack_rtt", "label"),
         [(5000, 4, 3.0, "Normal"), (6000, 4, 1.0, "Normal")],
     )
-    audit = spark.read.parquet(f"{tmp_path}/out/ingest_audit").select("file_path", "n_packets")
-    assert_same_rows(audit, zip(files, [4, 4, 0, 0]))
+    account = [("ok", None, 4, 0, 0, 4, 2), ("ok", None, 4, 0, 0, 4, 0)]
+    account += [(status, status, 0, 0, 0, 0, 0) for status in ("empty", "unreadable")]
+    account += [("ok", "no_frames", 0, 0, 0, 0, 0), ("truncated", "truncated", 0, 0, 0, 0, 0)]
+    account += [("ok", "no_usable_frames", 1, 0, 1, 0, 0), ("ignored", "ignored", 0, 0, 0, 0, 0)]
+    expected = [(name, *row) for name, row in zip(files, account)]
+    assert_same_rows(etl.read_ingest_audit(spark, f"{tmp_path}/out"), expected)
+
+
+def test_a_run_without_packets_still_writes_its_account(spark, tmp_path):
+    with pytest.raises(InputError, match="no packets"):
+        etl.run_capture_etl(spark, write_tree(tmp_path / "in", {"x.pcap": b""}), f"{tmp_path}/out")
+    assert etl.read_ingest_audit(spark, f"{tmp_path}/out").first()[:3] == ("x.pcap", "empty", "empty")
 
 
 def test_sample_captures_give_what_plain_decoding_and_plain_sql_give(spark, data_dir, tmp_path):

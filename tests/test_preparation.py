@@ -135,3 +135,14 @@ def test_the_report_rounds_halves_to_even_and_breaks_ties_by_name(spark):
     dataset = local_frame(spark, [("DoS", 1), (None, 0), *[("Normal", 0)] * 30], "label string, is_attack int")
     assert run_report(dataset, MIN_MAX).first() == (32, 2, MIN_MAX, 1, 31, 3.12, "Normal:30; DoS:1; NA:1")
     assert run_report(spark.range(3), Z_SCORE).first() == (3, 1, Z_SCORE, None, None, None, None)
+
+
+def test_any_number_of_strata_is_split_exactly(spark):
+    rows = spark.range(12_000).selectExpr("id", "string(id % 600) AS label")
+    sizes = assign_splits(rows, ["id"], TRAIN_VAL_TEST, "label").groupBy("label", "split").count()
+    assert_same_rows(sizes.groupBy("split", "count").count(), [("train", 14, 600), ("val", 3, 600), ("test", 3, 600)])
+
+
+def test_a_report_holds_any_number_of_labels(spark):
+    report = run_report(spark.range(100_002).selectExpr("string(greatest(id, 1)) AS label"), "min-max").first()
+    assert report.label_distribution.startswith("1:2; 10:1; ") and report.label_distribution.count(":") == 100_001

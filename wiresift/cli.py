@@ -37,7 +37,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     )
     parser.add_argument("capture_dir", nargs="?", default="data/raw/pcap", help="captures; used whenever it exists")
     parser.add_argument("csv_dir", nargs="?", default="data/raw/csv", help="folder or pattern of flow CSV files")
-    parser.add_argument("--output", default="data/processed", help="folder for the dataset, scaler and report")
+    parser.add_argument("--output", default="data/processed", help="folder in which each run makes one for its output")
     parser.add_argument("--timeout", type=float, default=DEFAULT_SETTINGS.timeout, help="session timeout in seconds")
     parser.add_argument("--method", choices=METHODS, default=DEFAULT_SETTINGS.method, help="how features are scaled")
     parser.add_argument("--split", action="store_true", help="write train, val and test sets, 70/15/15 per label")

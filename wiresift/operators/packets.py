@@ -27,8 +27,9 @@ OPTIONAL_FIELDS = {
     "mqtt_msgtype": "int",
 }
 
-# Packets that can be placed in time and between two hosts.
-USABLE_PACKET = "ts_us IS NOT NULL AND ip_src IS NOT NULL AND ip_dst IS NOT NULL"
+# Packets that can be placed between two hosts, and those that can also be placed in time.
+ADDRESSED_PACKET = "ip_src IS NOT NULL AND ip_dst IS NOT NULL"
+USABLE_PACKET = f"ts_us IS NOT NULL AND {ADDRESSED_PACKET}"
 
 
 def standardize_names(frame: DataFrame) -> DataFrame:

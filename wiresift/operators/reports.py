@@ -1,11 +1,11 @@
 """Summaries of a dataset: its run report, its class balance, and how well the attack indicators match its labels."""
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wiresift.frames import collect_bounded, derive, join_null_safe, local_frame, named
+from wiresift.frames import conform, derive, join_null_safe, named
 from wiresift.functions import attacks
+from wiresift.functions.sql import total
 from wiresift.operators.slices import SlicedGroups
 from wiresift.operators.threats import SUSTAINED_FLOOD
 from wiresift.storage import materialize
@@ -14,8 +14,6 @@ REPORT_SCHEMA = (
     "n_records bigint, n_features int, normalize_method string, n_attack bigint, n_normal bigint,"
     " pct_attack double, label_distribution string"
 )
-# The report prints all labels in one cell.
-_MAX_REPORTED_LABELS = 100_000
 
 # Each indicator's rule over flow records, and the categories it is meant to find.
 _INDICATOR_TARGETS = {
@@ -30,24 +28,17 @@ def run_report(dataset: DataFrame, method: str) -> DataFrame:
 
     The fields that need `is_attack` or `label` are null where the dataset lacks that column.
     """
-    has_label, has_flag = "label" in dataset.columns, "is_attack" in dataset.columns
-    classes = named({"label": "label" if has_label else "NULL", "is_attack": "is_attack" if has_flag else "NULL"})
-    counts = collect_bounded(dataset.groupBy(*classes).count(), _MAX_REPORTED_LABELS, "labels")
-
-    n_attack = n_normal = pct_attack = None
-    if has_flag:
-        n_attack, n_normal = (sum(n for _, flag, n in counts if flag == wanted) for wanted in (1, 0))
-        if n_attack + n_normal:
-            pct_attack = float(round(Fraction(100 * n_attack, n_attack + n_normal), 2))
-
-    per_label: dict[str | None, int] = {}
-    for label, _, n in counts:
-        per_label[label] = per_label.get(label, 0) + n
-    largest_first = sorted((-n, "NA" if label is None else str(label)) for label, n in per_label.items())
-    labels = "; ".join(f"{label}:{-n}" for n, label in largest_first) if has_label and counts else None
-
-    report = (sum(per_label.values()), len(dataset.columns), method, n_attack, n_normal, pct_attack, labels)
-    return local_frame(dataset.sparkSession, [report], REPORT_SCHEMA)
+    classes = {"n_records": "count(1)", "n_attack": "count_if(is_attack = 1)", "n_normal": "count_if(is_attack = 0)"}
+    per_label = conform(dataset, "label string, is_attack double").groupBy("label").agg(*named(classes))
+    fields = {"n_records": total("n_records"), "n_features": str(len(dataset.columns))}
+    if "is_attack" in dataset.columns:
+        share = "try_divide(CAST(100 * sum(n_attack) AS DECIMAL(20)), CAST(sum(n_attack + n_normal) AS DECIMAL(17)))"
+        fields |= {"n_attack": total("n_attack"), "n_normal": total("n_normal"), "pct_attack": f"bround({share}, 2)"}
+    if "label" in dataset.columns:
+        largest_first = "sort_array(collect_list(struct(-n_records AS negated, coalesce(label, 'NA') AS label)))"
+        entries = f"transform({largest_first}, each -> concat(each.label, ':', -each.negated))"
+        fields["label_distribution"] = f"if(count(1) > 0, array_join({entries}, '; '), NULL)"
+    return conform(per_label.agg(*named(fields), F.lit(method).alias("normalize_method")), REPORT_SCHEMA)
 
 
 def class_balance(flows: DataFrame) -> DataFrame:

@@ -47,8 +47,13 @@ def match_acknowledgements(segments: DataFrame, file_column: str = "source_file"
 
 
 def add_round_trips(frames: DataFrame) -> DataFrame:
-    """Give decoded frames `tcp_analysis_ack_rtt`: the round trip that an acknowledging frame completes."""
-    answers = match_acknowledgements(frames, "file_path").selectExpr(
-        "file_path", "ack_frame_no AS frame_no", "ack_rtt AS tcp_analysis_ack_rtt"
-    )
-    return frames.join(answers, ["file_path", "frame_no"], "left")
+    """Give decoded frames `tcp_analysis_ack_rtt`: the round trip that an acknowledging frame completes.
+
+    Only frames with the ACK flag are joined. The answers are grouped by the join's key, which tells Spark that they
+    cannot multiply rows, so passes that do not read the new column skip the join altogether.
+    """
+    answers = match_acknowledgements(frames, "file_path").groupBy("file_path", *named({"frame_no": "ack_frame_no"}))
+    round_trips = answers.agg(*named({"tcp_analysis_ack_rtt": "min(ack_rtt)"}))
+    acknowledges = has_flag("tcp_flags", ACK)
+    joined = frames.where(acknowledges).join(round_trips, ["file_path", "frame_no"], "left")
+    return joined.unionByName(frames.where(f"NOT {acknowledges}"), allowMissingColumns=True)

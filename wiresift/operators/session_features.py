@@ -1,5 +1,6 @@
 """The session table: one row of timing, volume, protocol and attack features per session."""
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from wiresift.frames import derive
 from wiresift.functions import attacks, network
 from wiresift.functions.sql import exact_square, sd_from_sums, seconds, total
 from wiresift.operators import spans
+from wiresift.operators.packets import ADDRESSED_PACKET
 from wiresift.operators.slices import SLICE
 from wiresift.operators.spans import DEFAULT_TIMEOUT, Measure
 
@@ -122,9 +124,9 @@ def measure_sessions(
 ) -> DataFrame:
     """One row per session of standard packets, with `SESSION_COLUMNS` and the exact `start_us` and `end_us`.
 
-    Endpoints and `source_file` are those of the session's first packet. Only the inter-arrival columns and `n_gaps`
-    need the packets shuffled and sorted, so they are left out unless `iat_scope` is given. Without `untimed`, so are
-    the one-packet sessions that have no time. Select the columns you need: Spark then skips the work for the rest.
+    Endpoints, `source_file` and any `file_path` are those of its first packet. Only the inter-arrival columns and
+    `n_gaps` need the packets shuffled and sorted, so they are left out unless `iat_scope` is given. Without `untimed`,
+    so are the one-packet sessions that have no time. Select the columns you need: Spark skips the work for the rest.
     """
     if iat_scope not in ("flow", "session", None):
         raise InputError(f"Unknown inter-arrival scope {iat_scope!r}; use 'flow' or 'session'.")
@@ -142,13 +144,21 @@ def measure_sessions(
     sessions = derive(derive(sessions, _RATES | _LENGTH_SQUARES), _DERIVED)
     if iat_scope:
         sessions = derive(derive(sessions, _INTER_ARRIVAL), {"iat_cv": attacks.per_second("std_iat", "mean_iat")})
-    wanted, present = (*SESSION_COLUMNS, "start_us", "end_us", "n_gaps"), set(sessions.columns)
+    wanted, present = (*SESSION_COLUMNS, "start_us", "end_us", "n_gaps", "file_path"), set(sessions.columns)
     return sessions.selectExpr(*(name for name in wanted if name in present))
 
 
-def valid_sessions(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """`measure_sessions` for the sessions that have a time and both addresses."""
-    return measure_sessions(packets, timeout, untimed=False).where("src_ip IS NOT NULL AND dst_ip IS NOT NULL")
+def valid_sessions(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, with_ids: bool = True) -> DataFrame:
+    """`measure_sessions` for the sessions that have a time and both addresses.
+
+    Packets without addresses are filtered out in the scan, unless two hosts named `NA` share their flows. Those
+    without a time take up session numbers, so they are filtered out only if no ids are wanted.
+    """
+    if not packets.where("ip_src = 'NA' AND ip_dst = 'NA'").count():
+        packets = packets.where(ADDRESSED_PACKET)
+    sessions = measure_sessions(packets if with_ids else packets.where("ts_us IS NOT NULL"), timeout, untimed=False)
+    valid = sessions.where("src_ip IS NOT NULL AND dst_ip IS NOT NULL")
+    return valid if with_ids else valid.drop("session_id")
 
 
 def _chain_with_gaps(packets: DataFrame, timeout: float, iat_scope: IatScope) -> DataFrame:
@@ -198,7 +208,11 @@ def session_table(
     iat_scope: IatScope = "flow",
     labelled: bool = True,
     untimed: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The session table as datasets hold it, before cleaning and scaling: 50 columns, or 52 with labels."""
-    sessions = measure_sessions(packets, timeout, iat_scope, untimed).drop("start_us", "end_us", "n_gaps")
+    """The session table as datasets hold it, before cleaning and scaling: 50 columns, or 52 with labels.
+
+    `keep` names further columns of `measure_sessions`.
+    """
+    sessions = measure_sessions(packets, timeout, iat_scope, untimed).select(*SESSION_COLUMNS, *keep)
     return label_sessions(sessions) if labelled else sessions

@@ -1,26 +1,27 @@
 """Random splits of exact size that do not depend on row order or partitioning.
 
 Each row's lot is a seeded hash of its identity. The lots at which one part ends and the next begins are found by
-exact selection, so assigning the parts is a projection: the table is neither sorted nor shuffled.
+exact selection, so the table is never sorted, and with few strata it is not shuffled either.
 """
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.errors import InputError
-from wiresift.frames import collect_bounded
-from wiresift.functions.sql import quoted
+from wiresift.frames import derive, join_null_safe, named
+from wiresift.functions.sql import number, quoted
+from wiresift.operators.lookups import MAX_BROADCAST_KEYS
 from wiresift.operators.quantiles import RankedValues, values_at_ranks
+from wiresift.storage import materialize
 
 DEFAULT_SEED = 42
 # Percent of the rows in each part.
 TRAIN_TEST = {"train": 80, "test": 20}
 TRAIN_VAL_TEST = {"train": 70, "val": 15, "test": 15}
 
-_MAX_STRATA = 500
 _MAX_DRAWS = 3
 
 
@@ -43,6 +44,20 @@ def assign_splits(
     `identity` must tell all rows apart; `number_copies` provides that for repeated rows. `rows` is read a few times.
     """
     running = list(accumulate(shares.values()))
+    # Two rows that straddle a border with the same lot would spoil the sizes; then the lots are drawn again.
+    for draw in range(_MAX_DRAWS):
+        drawn = derive(rows, {"_lot": lot(identity, seed, draw)})
+        bordered = _with_stratum_borders(drawn, strata, running) if strata else _with_borders(drawn, running)
+        if bordered is not None:
+            split = F.when(F.lit(False), "")
+            for part_no, part in enumerate(shares):
+                split = split.when(F.col("_lot") <= F.col("_last_lots")[part_no], part)
+            return bordered.withColumn("split", split).drop("_lot", "_last_lots")
+    raise InputError(f"Cannot split exactly: the columns {', '.join(identity)} do not tell all rows apart.")
+
+
+def _with_borders(drawn: DataFrame, running: list[int]) -> DataFrame | None:
+    """Add `_last_lots`, the lot at which each part ends. None if a border falls between equal lots."""
 
     def part_ends(count: int) -> list[int]:
         return [count * share // running[-1] for share in running]
@@ -50,32 +65,47 @@ def assign_splits(
     def border_ranks(count: int) -> list[int]:
         return [rank for end in part_ends(count) for rank in (end, end + 1) if 1 <= rank <= count]
 
-    def is_clear_cut(lots: RankedValues) -> bool:
-        return all(lots.at.get(end) != lots.at.get(end + 1) for end in part_ends(lots.count))
+    lots = values_at_ranks(drawn.selectExpr("0 AS group", "_lot AS value"), border_ranks).get(0, RankedValues(0))
+    if any(end and lots.at[end] == lots.at.get(end + 1) for end in part_ends(lots.count)):
+        return None
+    last_lots = ", ".join(f"bigint({number(lots.at.get(end))})" for end in part_ends(lots.count))
+    return derive(drawn, {"_last_lots": f"array({last_lots})"})
 
-    stratum_no = _stratum_number(rows, strata) if strata else F.lit(0)
-    # Two rows that straddle a border with the same lot would spoil the sizes; then the lots are drawn again.
-    for draw in range(_MAX_DRAWS):
-        drawn = rows.withColumns({"_stratum_no": stratum_no, "_lot": F.expr(lot(identity, seed, draw))})
-        borders = values_at_ranks(drawn.selectExpr("_stratum_no AS group", "_lot AS value"), border_ranks)
-        if all(map(is_clear_cut, borders.values())):
-            break
-    else:
-        raise InputError(f"Cannot split exactly: the columns {', '.join(identity)} do not tell all rows apart.")
-
-    split = F.when(F.lit(False), "")
-    for number, lots in borders.items():
-        for part, end in zip(shares, part_ends(lots.count)):
-            if end:
-                split = split.when(F.expr(f"_stratum_no = {number} AND _lot <= {lots.at[end]}"), part)
-    return drawn.withColumn("split", split).drop("_stratum_no", "_lot")
-
-
-def _stratum_number(rows: DataFrame, strata: str) -> Column:
-    """A small number for each stratum; 0 for the null one."""
-    column = F.col(quoted(strata))
-    values = [row[0] for row in collect_bounded(rows.select(column).dropna().distinct(), _MAX_STRATA, "strata")]
-    return F.coalesce(F.array_position(F.lit(values), column), F.lit(0)).cast("int") if values else F.lit(0)
+
+def _with_stratum_borders(drawn: DataFrame, strata: str, running: list[int]) -> DataFrame | None:
+    """`_with_borders` for any number of strata, whose borders stay in a table.
+
+    Lots are counted in about as many buckets as each then has rows, and only buckets that hold a border are sorted.
+    """
+    bucket = f"shiftright(_lot, {63 - drawn.count().bit_length() // 2})"
+    lots = drawn.selectExpr(f"{quoted(strata)} AS _stratum", "_lot", f"{bucket} AS bucket")
+    ends = ", ".join(f"n_stratum * {share} DIV {running[-1]} - n_before" for share in running)
+    counted = {
+        "n_before": "sum(count) OVER (PARTITION BY _stratum ORDER BY bucket) - count",
+        "n_stratum": "sum(count) OVER (PARTITION BY _stratum)",
+    }
+    wanted = materialize(
+        derive(lots.groupBy("_stratum", "bucket").count(), counted)
+        .selectExpr("_stratum", "bucket", "count", f"posexplode(array({ends})) AS (part_no, place)")
+        .where("place BETWEEN 1 AND count"),
+        "borders",
+    )
+    weight = wanted.selectExpr("sum(1 + coalesce(length(string(_stratum)), 0) DIV 32)").first()[0] or 0
+    shared = F.broadcast if weight <= MAX_BROADCAST_KEYS else lambda table: table
+    in_bucket = "OVER (PARTITION BY _stratum, part_no ORDER BY _lot)"
+    last_lots = ", ".join(f"max(if(part_no = {part_no}, _lot, NULL))" for part_no in range(len(running)))
+    borders = materialize(
+        join_null_safe(lots, shared(wanted), ["_stratum", "bucket"])
+        .selectExpr("*", f"row_number() {in_bucket} = place AS is_last", f"lead(_lot) {in_bucket} <=> _lot AS tied")
+        .where("is_last")
+        .groupBy("_stratum")
+        .agg(*named({"_last_lots": f"array({last_lots})", "tied": "bool_or(tied)"})),
+        "borders",
+    )
+    if not borders.where("tied").isEmpty():
+        return None
+    placed = derive(drawn, {"_stratum": quoted(strata)})
+    return join_null_safe(placed, shared(borders.drop("tied")), ["_stratum"], "left").drop("_stratum")
 
 
 def sample_rows(rows: DataFrame, identity: Sequence[str], size: int, seed: int) -> DataFrame:

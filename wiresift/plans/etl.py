@@ -1,15 +1,17 @@
 """The ETL jobs: captures, packets or flow records in; a cleaned, scaled dataset with its scaler and report out.
 
-An output folder holds:
+Each run makes a folder of its own inside the output folder (see `RunFolders`), which holds:
 
     flows.parquet, flows.csv.gz   the dataset, or with `split` the same in each of train/, val/ and test/
     scaler                        the scaling parameters, for `Scaler.load`
     cleaning_audit                rows before and after cleaning, and the dropped columns
-    ingest_audit                  packets per file (captures only)
-    etl_report.csv                the one-row summary, written last
+    ingest_audit                  what became of each file (captures and flow files)
+    etl_report.csv                the one-row summary
 """
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Literal
@@ -18,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiresift.errors import InputError, require_columns
-from wiresift.frames import named, run_together
+from wiresift.frames import run_together
+from wiresift.operators.accounting import account_for_captures
 from wiresift.operators.cleaning import Cleaner, fit_cleaner
 from wiresift.operators.flows import require_connection_columns
 from wiresift.operators.packets import standardize_packets
@@ -37,9 +40,10 @@ from wiresift.operators.slices import number_copies
 from wiresift.operators.spans import DEFAULT_TIMEOUT, timeout_micros
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_VAL_TEST, assign_splits
 from wiresift.sinks.datasets import read_csv, write_dataset, write_parquet, write_report
-from wiresift.sources.captures import find_captures, read_captures
+from wiresift.sinks.runs import RunFolders
+from wiresift.sources.captures import find_captures, frames_of, scan_captures
 from wiresift.sources.files import locate_tree
-from wiresift.sources.flow_csv import FLOW_SCHEMA, find_flow_csv, read_flow_csv
+from wiresift.sources.flow_csv import FLOW_SCHEMA, audit_flow_csv, find_flow_csv, read_flow_csv
 from wiresift.sources.packet_exports import find_packet_exports, read_packet_exports, require_flow_key_fields
 from wiresift.storage import job_scope, materialize, qualify
 
@@ -86,10 +90,10 @@ class Dataset:
     scaler: Scaler
 
 
-def build_sessions(packets: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS) -> DataFrame:
+def build_sessions(packets: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS, keep: Sequence[str] = ()) -> DataFrame:
     """The sessions of standard packets that have a time, computed once, because every later step reads them."""
     pooled = settings.entropy_scope == "table"
-    sessions = session_table(packets, settings.timeout, settings.iat_scope, settings.labelled, untimed=pooled)
+    sessions = session_table(packets, settings.timeout, settings.iat_scope, settings.labelled, pooled, keep)
     sessions = materialize(sessions, "sessions")
     return pool_flag_entropy(sessions).where("flow_start IS NOT NULL") if pooled else sessions
 
@@ -99,9 +103,9 @@ def count_untimed_sessions(cleaner: Cleaner, packets: DataFrame) -> Cleaner:
     return cleaner.also_rejecting("no_time", packets.where("ts_us IS NULL").count())
 
 
-def prepare_dataset(flows: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS) -> Dataset:
+def prepare_dataset(flows: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS, all_medians: bool = False) -> Dataset:
     """Clean and scale a flow or session table. The rows stay a lazy projection of it."""
-    cleaner = fit_cleaner(flows, settings.never_fill, settings.never_drop)
+    cleaner = fit_cleaner(flows, settings.never_fill, settings.never_drop, all_medians)
     scaler = scaler_from_statistics(cleaner.cleaned_statistics, settings.method, settings.never_scale)
     return Dataset(scaler.transform_finite(cleaner.transform(flows)), cleaner, scaler)
 
@@ -115,23 +119,40 @@ def split_by_label(rows: DataFrame, seed: int = DEFAULT_SEED, unique_ids: bool =
     return assign_splits(numbered, numbered.columns, TRAIN_VAL_TEST, "label", seed).drop("_copy_no")
 
 
-def _deliver(dataset: Dataset, output_dir: str, settings: EtlSettings, unique_ids: bool) -> Dataset:
+@contextmanager
+def _new_run(spark: SparkSession, output_dir: str) -> Iterator[str]:
+    """The folder of a run, which becomes the current one if the block ends without an error."""
+    runs = RunFolders(spark, output_dir)
+    run_dir = runs.begin()
+    with job_scope(spark):
+        yield run_dir
+    runs.complete(run_dir)
+
+
+def _deliver(dataset: Dataset, run_dir: str, settings: EtlSettings, unique_ids: bool) -> Dataset:
     """Write everything that a run leaves behind, and return the dataset as read back."""
     spark, cleaner = dataset.rows.sparkSession, dataset.cleaner
     logger.info("Cleaning keeps %d of %d rows and drops %s", cleaner.n_valid, cleaner.n_rows, cleaner.dropped_columns)
     write_rows = partial(_write_splits, unique_ids=unique_ids) if settings.split else _write_whole
-    written, report, _, _ = run_together(
+    written, *_ = run_together(
         spark,
-        lambda: write_rows(dataset.rows, output_dir, settings),
-        lambda: run_report(dataset.rows, settings.method),
-        lambda: dataset.scaler.save(spark, f"{output_dir}/scaler"),
-        lambda: write_parquet(cleaner.audit(spark), f"{output_dir}/cleaning_audit"),
+        lambda: write_rows(dataset.rows, run_dir, settings),
+        lambda: write_report(run_report(dataset.rows, settings.method), f"{run_dir}/etl_report.csv"),
+        lambda: dataset.scaler.save(spark, f"{run_dir}/scaler"),
+        lambda: write_parquet(cleaner.audit(spark), f"{run_dir}/cleaning_audit"),
     )
-    publish_report(report, output_dir)
-    logger.info("Wrote %d rows, the scaler and the report to %s", cleaner.n_valid, output_dir)
+    logger.info("Wrote %d rows, the scaler and the report to %s", cleaner.n_valid, run_dir)
     return Dataset(written, cleaner, dataset.scaler)
 
 
+def _deliver_sessions(packets: DataFrame, sessions: DataFrame, run_dir: str, settings: EtlSettings) -> Dataset:
+    dataset = prepare_dataset(sessions, settings)
+    dataset = replace(dataset, cleaner=count_untimed_sessions(dataset.cleaner, packets))
+    if not dataset.cleaner.n_rows:
+        raise InputError("The input holds no packets.")
+    return _deliver(dataset, run_dir, settings, unique_ids=True)
+
+
 def _write_whole(rows: DataFrame, output_dir: str, settings: EtlSettings) -> DataFrame:
     return write_dataset(rows, f"{output_dir}/{settings.dataset_name}")
 
@@ -146,42 +167,41 @@ def _write_splits(rows: DataFrame, output_dir: str, settings: EtlSettings, uniqu
     return reduce(DataFrame.union, run_together(rows.sparkSession, *(partial(write_part, p) for p in TRAIN_VAL_TEST)))
 
 
-def publish_report(report: DataFrame, output_dir: str) -> None:
-    write_report(report, f"{output_dir}/etl_report.csv")
+def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The report of the current run."""
+    return read_csv(spark, f"{RunFolders(spark, output_dir).current()}/etl_report.csv", REPORT_SCHEMA)
 
 
-def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_csv(spark, f"{output_dir}/etl_report.csv", REPORT_SCHEMA)
+def read_ingest_audit(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What became of each input file in the latest run, also if that run then failed."""
+    return spark.read.parquet(f"{RunFolders(spark, output_dir).latest()}/ingest_audit")
 
 
 def run_packet_etl(decoded: DataFrame, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS) -> Dataset:
     """Turn decoded packets into a session dataset. Fails without packets or without the columns of the flow key."""
-    with job_scope(decoded.sparkSession):
-        packets = standardize_packets(decoded)
-        dataset = prepare_dataset(build_sessions(packets, settings), settings)
-        dataset = replace(dataset, cleaner=count_untimed_sessions(dataset.cleaner, packets))
-        if not dataset.cleaner.n_rows:
-            raise InputError("The input holds no packets.")
-        return _deliver(dataset, output_dir, settings, unique_ids=True)
+    packets = standardize_packets(decoded)
+    with _new_run(decoded.sparkSession, output_dir) as run_dir:
+        return _deliver_sessions(packets, build_sessions(packets, settings), run_dir, settings)
 
 
 def run_capture_etl(
     spark: SparkSession, location: str, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS
 ) -> Dataset:
     """Turn a folder tree of captures into a session dataset, going on past empty and unreadable files."""
-    captures = find_captures(spark, location)
-    if not captures.sizes:
-        raise InputError(f"There is no capture (.pcap, .pcapng or .cap) in {location}.")
-    logger.info("Found %d captures in %s", len(captures.sizes), location)
-    with job_scope(spark):
-        frames = materialize(read_captures(captures), "frames")
-        counts = frames.groupBy("file_path").agg(*named({"n_packets": "count(1)"}))
-        audit = captures.to_frame().join(counts, "file_path", "left").fillna(0)
-        dataset, _ = run_together(
-            spark,
-            lambda: run_packet_etl(materialize(add_round_trips(frames), "packets"), output_dir, settings),
-            lambda: write_parquet(audit, f"{output_dir}/ingest_audit"),
-        )
+    with _new_run(spark, output_dir) as run_dir:
+        captures = find_captures(spark, location)
+        logger.info("Found %d captures in %s", captures.n_files, location)
+        scanned = materialize(scan_captures(captures), "frames")
+        packets = standardize_packets(add_round_trips(frames_of(scanned)))
+        sessions = build_sessions(packets, settings, keep=["file_path"])
+
+        def deliver() -> Dataset:
+            if not captures.n_files:
+                raise InputError(f"There is no capture (.pcap, .pcapng or .cap) in {location}.")
+            return _deliver_sessions(packets, sessions.drop("file_path"), run_dir, settings)
+
+        account = account_for_captures(captures.listing, scanned, sessions)
+        dataset, _ = run_together(spark, deliver, lambda: write_parquet(account, f"{run_dir}/ingest_audit"))
         return dataset
 
 
@@ -189,32 +209,34 @@ def run_packet_export_etl(
     spark: SparkSession, location: str, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS
 ) -> Dataset:
     """Turn a folder tree of a decoder's packet CSV files into a session dataset."""
-    exports = find_packet_exports(spark, location)
-    if not exports.files.sizes:
-        raise InputError(f"There is no packet export (.csv) in {location}.")
-    require_flow_key_fields(exports)
     with job_scope(spark):
+        exports = find_packet_exports(spark, location)
+        if not exports.files.n_files:
+            raise InputError(f"There is no packet export (.csv) in {location}.")
+        require_flow_key_fields(exports)
         return run_packet_etl(materialize(read_packet_exports(exports), "packets"), output_dir, settings)
 
 
 def run_flow_etl(flows: DataFrame, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS) -> Dataset:
     """Clean and scale standardised flow records. No further features are derived."""
-    with job_scope(flows.sparkSession):
-        return _deliver(prepare_dataset(flows, settings), output_dir, settings, unique_ids=False)
+    with _new_run(flows.sparkSession, output_dir) as run_dir:
+        return _deliver(prepare_dataset(flows, settings), run_dir, settings, unique_ids=False)
 
 
 def run_flow_csv_etl(
     spark: SparkSession, location: str, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS
 ) -> Dataset:
     """Turn a folder tree or pattern of flow CSV files into a dataset."""
-    files = find_flow_csv(spark, location)
-    if not files.files.sizes:
-        raise InputError(f"There is no flow file (.csv or .csv.gz) in {location}.")
-    logger.info("Found %d flow files in %s", len(files.files.sizes), location)
-    flows = read_flow_csv(files)
-    require_connection_columns(flows)
-    with job_scope(spark):
-        return run_flow_etl(materialize(flows, "flows"), output_dir, settings)
+    with _new_run(spark, output_dir) as run_dir:
+        files = find_flow_csv(spark, location)
+        if not files.files.n_files:
+            raise InputError(f"There is no flow file (.csv or .csv.gz) in {location}.")
+        logger.info("Found %d flow files in %s", files.files.n_files, location)
+        flows, _ = run_together(
+            spark, lambda: read_flow_csv(files), lambda: write_parquet(audit_flow_csv(files), f"{run_dir}/ingest_audit")
+        )
+        require_connection_columns(flows)
+        return _deliver(prepare_dataset(materialize(flows, "flows"), settings), run_dir, settings, unique_ids=False)
 
 
 def choose_input(spark: SparkSession, capture_dir: str | None, csv_dir: str | None) -> Literal["captures", "csv"]:

@@ -8,6 +8,7 @@ from wiresift.operators.reports import run_report
 from wiresift.operators.scaling import Z_SCORE
 from wiresift.plans import etl
 from wiresift.plans.packet_features import run_packet_feature_job
+from wiresift.sinks.datasets import write_report
 from wiresift.sources.tables import read_flow_records, read_packets, read_table
 from wiresift.storage import new_folder
 
@@ -27,9 +28,7 @@ def flow_record_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the report that `flow_record_etl` gives. Scaling changes nothing in it, so cleaning is enough."""
-    folder = new_folder(spark, "report")
-    etl.publish_report(run_report(clean(read_flow_records(spark, data_dir)), Z_SCORE), folder)
-    return etl.read_report(spark, folder)
+    return write_report(run_report(clean(read_flow_records(spark, data_dir)), Z_SCORE), new_folder(spark, "report"))
 
 
 def stratified_dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,9 +27,10 @@ def write_dataset(frame: DataFrame, base: str) -> DataFrame:
     return written
 
 
-def write_report(report: DataFrame, location: str) -> None:
-    """Write a summary of a few rows as one plain CSV file."""
+def write_report(report: DataFrame, location: str) -> DataFrame:
+    """Write a summary of a few rows as one plain CSV file, and return it as read back."""
     report.coalesce(1).write.csv(location, mode="overwrite", **_CSV_DIALECT)
+    return read_csv(report.sparkSession, location, report.schema)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
