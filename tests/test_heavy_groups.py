@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.building import packet, packets_of
 from tests.comparing import assert_same_rows
 from wiresift.frames import derive, local_frame
+from wiresift.operators.hosts import add_source_timing
 from wiresift.operators.lookups import attach_group_values
 from wiresift.operators.slices import SLICE, SlicedGroups, number_copies
 from wiresift.operators.spans import VOLUME, packet_spans
@@ -28,27 +29,28 @@ def skewed(spark, request):
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_positions_gaps_and_totals_equal_plain_windows(skewed, keys):
+def test_positions_and_totals_equal_plain_windows(skewed, keys):
     rows = derive(skewed, {"decade": "floor(time / 10)"})
     sliced = (
         SlicedGroups.of(rows, keys, ["time", "tie"])
         .with_position("position")
-        .with_gap("gap")
-        .with_totals({"widest": "max(gap)"})
+        .with_totals({"last": "max(position)"})
         .with_totals({"in_decade": "count(1)"}, within=["decade"])
     )
     group = f"PARTITION BY {keys[0] if keys else 'true'}"
-    plain = derive(
-        rows,
-        {
-            "position": f"bigint(row_number() OVER ({group} ORDER BY time, tie))",
-            "gap": f"time - lag(time) OVER ({group} ORDER BY time, tie)",
-        },
-    )
-    expected = derive(plain, {"widest": f"max(gap) OVER ({group})", "in_decade": f"count(1) OVER ({group}, decade)"})
+    plain = derive(rows, {"position": f"bigint(row_number() OVER ({group} ORDER BY time, tie))"})
+    expected = derive(plain, {"last": f"max(position) OVER ({group})", "in_decade": f"count(1) OVER ({group}, decade)"})
     assert_same_rows(sliced.result().select(*expected.columns), expected)
 
 
+def test_source_timing_equals_plain_windows(skewed):
+    packets = skewed.selectExpr("key AS ip_src", "time AS ts_us", "tie AS source_file", "1 AS frame_no")
+    in_order, whole = "OVER (PARTITION BY ip_src ORDER BY ts_us, source_file)", "OVER (PARTITION BY ip_src)"
+    plain = {"source_pos": f"bigint(row_number() {in_order})", "iat": f"(ts_us - lag(ts_us) {in_order}) / 1e6"}
+    expected = derive(derive(packets, plain), {"iat_cv": f"stddev_samp(iat) {whole} / (avg(iat) {whole} + 1e-6)"})
+    assert_same_rows(add_source_timing(packets).select(*expected.columns), expected)
+
+
 def test_no_window_partition_is_much_larger_than_a_slice(skewed):
     sizes = SlicedGroups.of(skewed, ["key"], ["time", "tie"]).rows.groupBy("key", SLICE).count()
     assert sizes.selectExpr("max(count)").first()[0] <= 3 * 40

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from wiresift.frames import derive, named
 from wiresift.functions.baselines import DEFAULT_DEVIATIONS, baseline_sums, baseline_verdict
-from wiresift.functions.sql import seconds, total, window_number
+from wiresift.functions.sql import exact_square, sd_from_sums, seconds, total, window_number
 from wiresift.operators.flows import valid_flows
 from wiresift.operators.lookups import attach_group_values
 from wiresift.operators.packets import packet_order
-from wiresift.operators.slices import SlicedGroups
+from wiresift.operators.slices import SLICE, SlicedGroups
 from wiresift.operators.traffic import with_minute
 
 # Length in seconds of the windows in which a source's behaviour is measured.
@@ -30,41 +30,66 @@ def window_behaviour(packets: DataFrame, window_seconds: int = DEFAULT_WINDOW) -
     # Counting two columns' distinct values triples the input, so repeats are folded first.
     targets = packets.groupBy(
         "ip_src", *named({"window_no": window_number("ts_us", window_seconds)}), "ip_dst", "tcp_dstport"
-    ).agg(*named({"packets": "count(1)", "measured": "count(frame_len)", "bytes": "sum(frame_len)"}))
+    ).agg(*named({"pkt_count": "count(1)", "n_lengths": "count(frame_len)", "byte_count": "sum(frame_len)"}))
+    return behaviour_of_totals(targets)
+
+
+def behaviour_of_totals(targets: DataFrame) -> DataFrame:
+    """`window_behaviour` from `pkt_count`, `n_lengths` and `byte_count` by source, window, destination and port."""
     return targets.groupBy("ip_src", "window_no").agg(
         *named(
             {
-                "conn_count": "sum(packets)",
+                "conn_count": "sum(pkt_count)",
                 "unique_dst": "count(DISTINCT ip_dst) + max(int(ip_dst IS NULL))",
                 "unique_ports": "count(DISTINCT tcp_dstport) + max(int(tcp_dstport IS NULL))",
-                "mean_pkt_size": "if(sum(measured) = sum(packets), sum(bytes) / sum(packets), NULL)",
+                "mean_pkt_size": "if(sum(n_lengths) = sum(pkt_count), sum(byte_count) / sum(pkt_count), NULL)",
             }
         )
     )
 
 
-def add_window_behaviour(
-    packets: DataFrame, window_seconds: int = DEFAULT_WINDOW, measured_on: DataFrame | None = None
-) -> DataFrame:
-    """Every packet with its `window_no` and the `window_behaviour` of its source in that window.
-
-    `measured_on` may give the same packets in a form that is cheaper to read.
-    """
-    behaviour = window_behaviour(packets if measured_on is None else measured_on, window_seconds)
-    windowed = derive(packets, {"window_no": window_number("ts_us", window_seconds)})
-    return attach_group_values(windowed, behaviour, ["ip_src", "window_no"], "conn_count", "frame_no")
-
-
 def add_source_timing(packets: DataFrame) -> DataFrame:
     """Add `source_pos`, `iat` (seconds since the source's previous packet in any flow) and the source's `iat_cv`."""
-    sources = (
-        SlicedGroups.of(packets, ["ip_src"], packet_order(packets))
-        .with_position("source_pos")
-        .with_gap("iat")
-        .with_totals({"_mean_gap": "avg(iat)", "_sd_gap": "stddev_samp(iat)"})
+    sources = SlicedGroups.of(packets, ["ip_src"], packet_order(packets))
+    in_order, whole = f"OVER ({sources.window()})", f"OVER (PARTITION BY {', '.join(sources.partition_columns)})"
+    timed = sources.derive({"source_pos": f"bigint(row_number() {in_order})", "iat": f"ts_us - lag(ts_us) {in_order}"})
+    timed = timed.derive({"iat_cv": _variation(f"avg(iat) {whole}", f"stddev_samp(iat) {whole}")})
+    if sources.heavy_rows is not None:
+        corrections = {
+            "source_pos": "source_pos + coalesce(_rows_before, 0)",
+            "iat": "coalesce(iat, ts_us - _previous_us)",
+            "iat_cv": "if(_rows_before IS NULL, iat_cv, _source_cv)",
+        }
+        timed = timed.with_carry(_slice_timing(sources.heavy_rows)).derive(corrections)
+    return timed.derive({"iat": seconds("iat")}).drop("_rows_before", "_previous_us", "_source_cv").result()
+
+
+def _variation(mean_us: str, sd_us: str) -> str:
+    return f"{seconds(sd_us)} / ({seconds(mean_us)} + {_MEAN_GAP_GUARD})"
+
+
+def _slice_timing(heavy_packets: DataFrame) -> DataFrame:
+    """Per slice of a heavy source: the rows and the time before it, and the variation of all the source's gaps."""
+    times = heavy_packets.selectExpr(
+        "ip_src", SLICE, "ts_us", f"ts_us - lag(ts_us) OVER (PARTITION BY {SLICE} ORDER BY ts_us) AS gap"
     )
-    variation = f"{seconds('_sd_gap')} / ({seconds('_mean_gap')} + {_MEAN_GAP_GUARD})"
-    return sources.derive({"iat": seconds("iat"), "iat_cv": variation}).drop("_mean_gap", "_sd_gap").result()
+    inside = {
+        "n_rows": "count(1)",
+        "n_times": "count(ts_us)",
+        "first_us": "min(ts_us)",
+        "last_us": "max(ts_us)",
+        "squares": total(exact_square("gap")),
+    }
+    so_far, whole = f"OVER (PARTITION BY ip_src ORDER BY {SLICE})", "OVER (PARTITION BY ip_src)"
+    before = {"_rows_before": f"sum(n_rows) {so_far} - n_rows", "_previous_us": f"lag(last_us) {so_far}"}
+    gaps = {
+        "n_gaps": f"sum(n_times) {whole} - 1",
+        "gap_sum": f"max(last_us) {whole} - min(first_us) {whole}",
+        "gap_squares": f"sum(squares + coalesce({exact_square('first_us - _previous_us')}, 0)) {whole}",
+    }
+    variation = _variation("try_divide(gap_sum, n_gaps)", sd_from_sums("n_gaps", "gap_sum", "gap_squares"))
+    slices = derive(derive(times.groupBy(SLICE, "ip_src").agg(*named(inside)), before), gaps)
+    return slices.selectExpr(SLICE, *before, f"{variation} AS _source_cv")
 
 
 def summarize_hosts(flows: DataFrame) -> DataFrame:

@@ -1,34 +1,40 @@
 """Which session each packet belongs to, the two directions of a session, and the effect of the timeout."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from wiresift.frames import derive, local_frame, named
+from wiresift.frames import derive, join_null_safe, local_frame, named
 from wiresift.functions.sql import seconds
-from wiresift.operators.lookups import attach_group_values
 from wiresift.operators.packets import USABLE_PACKET, packet_order
 from wiresift.operators.slices import SLICE, SlicedGroups
 from wiresift.operators.spans import (
     DEFAULT_TIMEOUT,
-    FLOW,
     SESSION_ID,
     VOLUME,
+    Measure,
     chain_spans,
+    fold_spans,
     gapless_period,
-    merge_chains,
     number_sessions,
     packet_spans,
     single_packet_spans,
     starts_session,
 )
 
-# Each direction's share of a span with the columns `forward`, `pkt_count` and `byte_count`.
-_DIRECTION_SHARES = {
-    "packets_fwd": "if(forward, pkt_count, 0)",
-    "packets_bwd": "if(forward, 0, pkt_count)",
-    "bytes_fwd": "if(forward, byte_count, 0)",
-    "bytes_bwd": "if(forward, 0, byte_count)",
+# The two directions of a period, from its totals and from what the session's opener sent in it.
+_DIRECTIONS = {
+    "packets_fwd": "coalesce(packets_sent, 0)",
+    "packets_bwd": "pkt_count - coalesce(packets_sent, 0)",
+    "bytes_fwd": "coalesce(bytes_sent, 0)",
+    "bytes_bwd": "byte_count - coalesce(bytes_sent, 0)",
+}
+# A packet without a time is a session of its own.
+LONE_PACKET_DIRECTIONS = {
+    "packets_fwd": "1L",
+    "packets_bwd": "0L",
+    "bytes_fwd": "bigint(coalesce(frame_len, 0))",
+    "bytes_bwd": "0L",
 }
 
 
@@ -79,10 +85,27 @@ def _periods(packets: DataFrame, timeout: float, *more_keys: str) -> DataFrame:
     )
 
 
-def _directed_spans(packets: DataFrame, timeout: float) -> DataFrame:
-    """Chained spans of one sender each; `forward` if that is the address and port that opened the session."""
-    spans = packet_spans(derive(packets, {"sender": "struct(ip_src, src_port)"}), VOLUME, timeout, apart_by=["sender"])
-    return derive(chain_spans(spans, timeout), {"forward": "src_ip <=> opener.src_ip AND src_port <=> opener.src_port"})
+def sender_spans(
+    packets: DataFrame, timeout: float, measures: Mapping[str, Measure] = VOLUME, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """`packet_spans` whose packets all come from one address and port."""
+    return packet_spans(derive(packets, {"_port": "src_port"}), measures, timeout, ["ip_src", "_port", *apart_by])
+
+
+def _directed_periods(spans: DataFrame, timeout: float) -> DataFrame:
+    """Per flow and `_period` of `sender_spans`: its `session_no`, and its traffic in each direction.
+
+    Packets that lack an address share a flow whatever their sender. So sessions are chained without the senders, and
+    the one that opened each session is then looked up by a join that spreads over all of them.
+    """
+    period = {"_period": gapless_period("start_us", timeout)}
+    periods = chain_spans(fold_spans(spans, VOLUME, timeout), timeout).where("start_us IS NOT NULL")
+    opened = periods.select("flow_id", *named(period), "opener.src_ip", "opener.src_port", "session_no", *VOLUME)
+    sent = spans.groupBy("flow_id", *named(period), "src_ip", "src_port").agg(
+        *named({"packets_sent": "sum(pkt_count)", "bytes_sent": "sum(byte_count)"})
+    )
+    joined = join_null_safe(opened, sent, ["flow_id", "_period", "src_ip", "src_port"], "left")
+    return joined.select("flow_id", "_period", "session_no", *named(_DIRECTIONS))
 
 
 def add_direction_ratios(rows: DataFrame) -> DataFrame:
@@ -92,34 +115,18 @@ def add_direction_ratios(rows: DataFrame) -> DataFrame:
 
 def direction_totals(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
     """One row per session: packets and bytes in each direction, and their ratios."""
-    sums = {name: f"sum({share})" for name, share in _DIRECTION_SHARES.items()}
-    timed = merge_chains(_directed_spans(packets, timeout), sums)
-    lone = number_sessions(single_packet_spans(packets.where("ts_us IS NULL"), VOLUME))
-    untimed = derive(derive(lone, {"forward": "true"}), _DIRECTION_SHARES)
-    columns = (f"{SESSION_ID} AS session_id", *sums)
+    sessions = _directed_periods(sender_spans(packets, timeout), timeout).groupBy("flow_id", "session_no")
+    timed = sessions.agg(*named({name: f"sum({name})" for name in _DIRECTIONS}))
+    lone = single_packet_spans(packets.where("ts_us IS NULL"), {}, keep=["frame_len"])
+    untimed = derive(number_sessions(lone), LONE_PACKET_DIRECTIONS)
+    columns = (f"{SESSION_ID} AS session_id", *_DIRECTIONS)
     return add_direction_ratios(timed.selectExpr(*columns).union(untimed.selectExpr(*columns)))
 
 
-def add_direction_totals(
-    packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, measured_on: DataFrame | None = None
-) -> DataFrame:
-    """Every packet with the `direction_totals` of its session, which it finds by its flow and period.
-
-    `measured_on` may give the same packets in a form that is cheaper to read.
-    """
-    session = f"PARTITION BY {', '.join(FLOW)}, session_no"
-    spans = _directed_spans(packets if measured_on is None else measured_on, timeout)
-    per_period = (
-        derive(spans, {name: f"sum({share}) OVER ({session})" for name, share in _DIRECTION_SHARES.items()})
-        .groupBy(*FLOW, *named({"_period": gapless_period("start_us", timeout)}))
-        .agg(*named({"_packets": "sum(pkt_count)"} | {name: f"max({name})" for name in _DIRECTION_SHARES}))
-        .select("flow_id", "_period", "_packets", *_DIRECTION_SHARES)
-    )
-    placed = derive(packets, {"_period": gapless_period("ts_us", timeout)})
-    attached = attach_group_values(placed, per_period, ["flow_id", "_period"], "_packets", "frame_no")
-    attached = attached.drop("_period", "_packets")
-    alone = {"packets_fwd": "1", "packets_bwd": "0", "bytes_fwd": "coalesce(frame_len, 0)", "bytes_bwd": "0"}
-    return add_direction_ratios(derive(attached, {name: f"if(ts_us IS NULL, {alone[name]}, {name})" for name in alone}))
+def directions_by_period(spans: DataFrame, timeout: float) -> DataFrame:
+    """For each flow and `_period` of `sender_spans`, the direction totals of the whole session that it belongs to."""
+    totals = {name: f"sum({name}) OVER (PARTITION BY flow_id, session_no)" for name in _DIRECTIONS}
+    return _directed_periods(spans, timeout).select("flow_id", "_period", *named(totals))
 
 
 def compare_timeouts(packets: DataFrame, timeouts: Sequence[int] = (30, 60, DEFAULT_TIMEOUT)) -> DataFrame:

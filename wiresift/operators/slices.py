@@ -98,14 +98,12 @@ class SlicedGroups:
     def with_position(self, name: str) -> SlicedGroups:
         """Add each row's position in its group, from 1. Rows that tie take consecutive positions."""
         numbered = self.derive({name: f"bigint(row_number() OVER ({self.window()}))"})
-        return numbered._corrected(name, "count(1)", "sum", f"{quoted(name)} + coalesce(_earlier, 0)")
-
-    def with_gap(self, name: str) -> SlicedGroups:
-        """Add the first order column's difference from the row before; null for a group's first row."""
-        value = quoted(self.order[0])
-        lagged = self.derive({name: f"lag({value}) OVER ({self.window()})"})
-        previous = lagged._corrected(name, f"max({value})", "max", f"coalesce({quoted(name)}, _earlier)")
-        return previous.derive({name: f"{value} - {quoted(name)}"})
+        if self.heavy_rows is None:
+            return numbered
+        group = [_HEAVY, *map(quoted, self.keys)]
+        earlier = f"sum(_own) OVER (PARTITION BY {', '.join(group)} ORDER BY {SLICE}) - _own AS _earlier"
+        carry = self.heavy_rows.groupBy(*group, SLICE).agg(*named({"_own": "count(1)"})).selectExpr(SLICE, earlier)
+        return numbered.with_carry(carry).derive({name: f"{quoted(name)} + coalesce(_earlier, 0)"}).drop("_earlier")
 
     def with_totals(self, aggregates: Mapping[str, str], within: Sequence[str] = ()) -> SlicedGroups:
         """Add aggregates of the row's whole group, or of its run of consecutive rows that are equal in `within`.
@@ -133,19 +131,6 @@ class SlicedGroups:
     def _partition_by(self, *more: str) -> str:
         return f"PARTITION BY {', '.join(map(quoted, [*self.partition_columns, *more]))}"
 
-    def _corrected(self, name: str, per_slice: str, combine: str, correction: str) -> SlicedGroups:
-        """Correct a per-slice result with `_earlier`: the `per_slice` aggregates of earlier slices, combined."""
-        if self.heavy_rows is None:
-            return self
-        group = [_HEAVY, *map(quoted, self.keys)]
-        earlier = f"PARTITION BY {', '.join(group)} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        carry = (
-            self.heavy_rows.groupBy(*group, SLICE)
-            .agg(*named({"_own": per_slice}))
-            .selectExpr(SLICE, f"{combine}(_own) OVER ({earlier}) AS _earlier")
-        )
-        return self.with_carry(carry).derive({name: correction}).drop("_earlier")
-
 
 def number_copies(rows: DataFrame, key: Sequence[str], name: str = "copy_no") -> DataFrame:
     """Number the rows that are equal in `key` from 1, which gives repeated rows an identity of their own."""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wiresift.frames import conform, derive, named
 from wiresift.functions.attacks import SCAN_MAX_PACKETS
 from wiresift.functions.sql import window_number
-from wiresift.operators.packets import USABLE_PACKET
+from wiresift.operators.packets import ADDRESSED_PACKET, USABLE_PACKET
 from wiresift.operators.session_features import valid_sessions
-from wiresift.operators.traffic import VOLUME, find_spikes, with_minute
+from wiresift.operators.traffic import VOLUME, spikes_among, with_minute
+from wiresift.storage import materialize
 
 # What it takes, within one minute, to make a port scan, a sweep over hosts and a distributed flood.
 SCAN_MIN_PORTS = 20
@@ -26,16 +27,28 @@ BREAKS_A_RULE = f"({' OR '.join(SESSION_RULES.values())})"
 ALERT_KEY = ("window_no", "threat", "src_ip", "dst_ip")
 ALERT_SCHEMA = "threat string, window_no bigint, src_ip string, dst_ip string, measure bigint"
 
+_SUMMED_VOLUME = {name: f"sum({name})" for name in VOLUME}
+
+
+def _contacts(packets: DataFrame) -> DataFrame:
+    """Each packet that has a time as a row of volume in its minute. The rules below also accept sums of such rows."""
+    volume = {"pkt_count": "1L", "byte_count": "bigint(coalesce(frame_len, 0))"}
+    return derive(with_minute(packets.where("ts_us IS NOT NULL")), volume)
+
 
 def detect_port_scans(packets: DataFrame, min_ports: int = SCAN_MIN_PORTS) -> DataFrame:
     """Sources that reach at least `min_ports` distinct ports of one host within a minute."""
+    return _port_scans(_contacts(packets), min_ports)
+
+
+def _port_scans(contacts: DataFrame, min_ports: int) -> DataFrame:
     measures = {
         "n_ports": "count(DISTINCT dst_port)",
         "min_port": "min(dst_port)",
         "max_port": "max(dst_port)",
-        "pkt_count": "count(1)",
+        "pkt_count": "sum(pkt_count)",
     }
-    probes = with_minute(packets.where(f"{USABLE_PACKET} AND dst_port IS NOT NULL"))
+    probes = contacts.where(f"{ADDRESSED_PACKET} AND dst_port IS NOT NULL")
     return probes.groupBy("ip_src", "ip_dst", "window_no").agg(*named(measures)).where(f"n_ports >= {min_ports}")
 
 
@@ -53,10 +66,14 @@ def detect_ddos(
     packets: DataFrame, min_sources: int = DDOS_MIN_SOURCES, min_packets: int = DDOS_MIN_PACKETS
 ) -> DataFrame:
     """Hosts that receive at least `min_packets` from at least `min_sources` within a minute."""
+    return _floods(_contacts(packets), min_sources, min_packets)
+
+
+def _floods(contacts: DataFrame, min_sources: int, min_packets: int) -> DataFrame:
     return (
-        with_minute(packets.where(USABLE_PACKET))
+        contacts.where(ADDRESSED_PACKET)
         .groupBy("ip_dst", "window_no")
-        .agg(*named({"n_sources": "count(DISTINCT ip_src)", **VOLUME}))
+        .agg(*named({"n_sources": "count(DISTINCT ip_src)", **_SUMMED_VOLUME}))
         .where(f"n_sources >= {min_sources} AND pkt_count >= {min_packets}")
     )
 
@@ -86,16 +103,23 @@ def watch_list(sessions: DataFrame, top: int = 20) -> DataFrame:
 
 
 def collect_alerts(packets: DataFrame) -> DataFrame:
-    """All four kinds of threat as one row per kind, minute and addresses, with a `measure` of its size."""
-    scans = detect_port_scans(packets).selectExpr(
+    """All four kinds of threat as one row per kind, minute and addresses, with a `measure` of its size.
+
+    Packets are scanned twice: into a stored rollup that serves scans, floods and spikes, and into sessions.
+    """
+    rollup = _contacts(packets).groupBy("window_no", "ip_src", "ip_dst", "dst_port").agg(*named(_SUMMED_VOLUME))
+    contacts = materialize(rollup, "contacts")
+    scans = _port_scans(contacts, SCAN_MIN_PORTS).selectExpr(
         "'port_scan' AS threat", "window_no", "ip_src AS src_ip", "ip_dst AS dst_ip", "n_ports AS measure"
     )
-    floods = detect_ddos(packets).selectExpr(
+    floods = _floods(contacts, DDOS_MIN_SOURCES, DDOS_MIN_PACKETS).selectExpr(
         "'ddos' AS threat", "window_no", "ip_dst AS dst_ip", "n_sources AS measure"
     )
-    spikes = find_spikes(packets).selectExpr("'spike' AS threat", "window_no", "byte_count AS measure")
+    spikes = spikes_among(contacts.groupBy("window_no").agg(*named(_SUMMED_VOLUME))).selectExpr(
+        "'spike' AS threat", "window_no", "byte_count AS measure"
+    )
     connections = (
-        flag_sessions(valid_sessions(packets))
+        flag_sessions(valid_sessions(packets, with_ids=False))
         .groupBy(*named({"window_no": window_number("start_us")}), "src_ip", "dst_ip")
         .agg(*named({"threat": "'connection'", "measure": "count(1)"}))
     )

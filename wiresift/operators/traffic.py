@@ -34,7 +34,7 @@ def minute_volumes(packets: DataFrame, count_sources: bool = False) -> DataFrame
 
 
 def fill_quiet_minutes(volumes: DataFrame) -> DataFrame:
-    """Add a row of zeros for every minute between the first and the last that has no row."""
+    """Add a row of zeros for every minute between the first and the last that has no row. Reads `volumes` twice."""
     minutes = (
         volumes.selectExpr("min(window_no) AS first_minute", "max(window_no) AS last_minute")
         .selectExpr(f"explode(sequence(first_minute, last_minute, {_BLOCK_MINUTES})) AS block", "last_minute")
@@ -46,7 +46,7 @@ def fill_quiet_minutes(volumes: DataFrame) -> DataFrame:
 
 def volume_series(packets: DataFrame) -> DataFrame:
     """Packets, bytes and distinct sources of every minute from the first to the last."""
-    return fill_quiet_minutes(minute_volumes(packets, count_sources=True))
+    return fill_quiet_minutes(materialize(minute_volumes(packets, count_sources=True), "minutes"))
 
 
 def mark_spikes(series: DataFrame, lookback: int = DEFAULT_LOOKBACK, deviations: int = DEFAULT_DEVIATIONS) -> DataFrame:
@@ -69,7 +69,14 @@ def find_spikes(
     packets: DataFrame, lookback: int = DEFAULT_LOOKBACK, deviations: int = DEFAULT_DEVIATIONS
 ) -> DataFrame:
     """The spike minutes with their bytes and baselines."""
-    marked = mark_spikes(fill_quiet_minutes(minute_volumes(packets)), lookback, deviations)
+    return spikes_among(materialize(minute_volumes(packets), "minutes"), lookback, deviations)
+
+
+def spikes_among(
+    volumes: DataFrame, lookback: int = DEFAULT_LOOKBACK, deviations: int = DEFAULT_DEVIATIONS
+) -> DataFrame:
+    """`find_spikes` for `minute_volumes` that are cheap to read."""
+    marked = mark_spikes(fill_quiet_minutes(volumes), lookback, deviations)
     return marked.where("is_spike = 1").select("window_no", "byte_count", "baseline_mean", "baseline_sd")
 
 

@@ -11,7 +11,7 @@ from wiresift.storage import new_folder
 
 def indicators_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each traffic label, the sessions that look like scans, floods or data theft."""
-    return reports.count_indicators(label_sessions(valid_sessions(read_packets(spark, data_dir))))
+    return reports.count_indicators(label_sessions(valid_sessions(read_packets(spark, data_dir), with_ids=False)))
 
 
 def indicator_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def suspicious_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A watch list of the 20 sources with the most flagged sessions."""
-    return threats.watch_list(valid_sessions(read_packets(spark, data_dir)))
+    return threats.watch_list(valid_sessions(read_packets(spark, data_dir), with_ids=False))
 
 
 def threat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
