@@ -6,14 +6,16 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
+from tests.building import ip_frame, pcap, tcp, write_tree
 from tests.comparing import assert_same_rows
 from wiresift.frames import local_frame
 from wiresift.models.isolation_forest import IsolationForest
-from wiresift.models.kmeans import Centres
+from wiresift.models.kmeans import Centres, fit_kmeans
 from wiresift.models.thresholds import flag_anomalies
 from wiresift.operators.hosts import summarize_hosts
 from wiresift.plans import classification, detection, flow_models
 from wiresift.plans.etl import build_sessions
+from wiresift.plans.session_scoring import SessionModel, score_captures
 from wiresift.queries import models, threats, traffic
 from wiresift.sources.tables import read_flow_records, read_packets, read_table
 
@@ -165,6 +167,33 @@ def test_the_dashboard_tables_agree_with_the_verdicts(spark, data_dir, dataset,
     assert_same_rows(dataset.rows.select("session_id", stored.score()), verdicts.select("session_id", "score"))
 
 
+def test_a_stored_model_reproduces_its_training_run_and_scores_new_captures(
+    spark, data_dir, dataset, detection_run, tmp_path
+):
+    packets = read_packets(spark, data_dir)
+    SessionModel.fit(packets).save(spark, f"{tmp_path}/model")
+    scored = by_session(SessionModel.load(spark, f"{tmp_path}/model").score(build_sessions(packets)))
+    runs = {
+        "forest": detection_run[1],
+        "kmeans": detection.find_cluster_outliers(dataset, f"{tmp_path}/kmeans"),
+        "pca": detection.find_reconstruction_outliers(dataset, f"{tmp_path}/pca"),
+    }
+    for model, verdicts in zip(runs, map(by_session, runs.values())):
+        assert list(scored[f"{model}_score"]) == pytest.approx(list(verdicts.score))
+        assert list(scored[f"{model}_flag"]) == list(verdicts.is_anomaly)
+
+    captures = write_tree(tmp_path / "in", {"lone.pcap": pcap([ip_frame(tcp(1, 2))]), "bad.pcap": b"?"})
+    (lone,) = score_captures(spark, captures, f"{tmp_path}/model", f"{tmp_path}/verdicts").collect()
+    assert lone.n_filled == 8 and np.isfinite(lone[4:]).all()
+
+
+def test_a_rare_cluster_gets_a_centre_and_slow_convergence_is_reported(spark):
+    rows = spark.range(200_000, numPartitions=2).selectExpr("id", "if(id = 123456, 1e6, sin(id)) AS x")
+    assert fit_kmeans(rows, ["x"], ["id"], k=2).positions.max() == 1e6
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        fit_kmeans(rows.where("x < 2"), ["x"], ["id"], k=2, tolerance=0, max_passes=1)
+
+
 def test_the_comparison_counts_what_each_detector_flags_on_its_own(dataset, detection_run, tmp_path):
     verdicts = by_session(detection_run[1])
     flags = {

@@ -54,14 +54,17 @@ class IsolationForest:
         seed: int = 0,
     ) -> IsolationForest:
         """Grow a forest on rows with finite features. `identity` tells rows apart and makes the draw repeatable."""
-        pool_size = min(rows.count(), n_trees * sample_size)
-        if pool_size < 2 or not features:
+        n_rows, random = rows.count(), np.random.default_rng(seed)
+        if n_rows < 2 or not features:
             return cls(tuple(features), ())
+        # Each tree draws its own row numbers from the whole table. Rows are numbered at random, so the distinct
+        # numbers that were drawn stand for a uniform sample of that size, and only those rows need be fetched.
+        row_numbers = np.array([random.choice(n_rows, min(sample_size, n_rows), replace=False) for _ in range(n_trees)])
+        needed, draws = np.unique(row_numbers, return_inverse=True)
         points = rows.select(*identity, feature_array(features).alias("point"))
-        pool = sample_rows(points, identity, pool_size, seed).select("draw_no", "point")
-        random = np.random.default_rng(seed)
-        draws = [random.choice(pool_size, min(sample_size, pool_size), replace=False).tolist() for _ in range(n_trees)]
-        members = local_frame(rows.sparkSession, enumerate(draws), "tree_no int, draws array<int>")
+        drawn = sample_rows(points, identity, len(needed), seed).select("draw_no", "point")
+        draws = enumerate(draws.reshape(row_numbers.shape).tolist())
+        members = local_frame(rows.sparkSession, draws, "tree_no int, draws array<int>")
 
         def grow(sample: pa.Table) -> pa.Table:
             tree_no = sample["tree_no"][0].as_py()
@@ -69,7 +72,7 @@ class IsolationForest:
             return pa.Table.from_pylist([{"tree_no": tree_no, **tree._asdict()}])
 
         grown = (
-            pool.join(F.broadcast(members.selectExpr("tree_no", "explode(draws) AS draw_no")), "draw_no")
+            drawn.join(F.broadcast(members.selectExpr("tree_no", "explode(draws) AS draw_no")), "draw_no")
             .repartition(min(n_trees, rows.sparkSession.sparkContext.defaultParallelism), "tree_no")
             .groupBy("tree_no")
             .applyInArrow(grow, f"tree_no bigint, {_TREE_SCHEMA}")

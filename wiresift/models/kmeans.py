@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wiresift.frames import collect_bounded, local_frame
 from wiresift.models.matrices import feature_array, per_row, sum_over_rows
-from wiresift.operators.splitting import DEFAULT_SEED, sample_rows
-from wiresift.storage import materialize
+from wiresift.operators.splitting import DEFAULT_SEED, lot
 
 _CENTRES_SCHEMA = "cluster_no int, features array<string>, centre array<double>"
-_SEEDING_SAMPLE = 10_000
 _MAX_CENTRES = 10_000
 
 
@@ -92,25 +90,35 @@ def fit_kmeans(
 ) -> Centres:
     """Centres that another pass over all rows would improve by less than `tolerance` of their cost.
 
-    MLlib clusters a repeatable sample first, so the start does not depend on partitioning and few full passes remain.
+    Warns if `max_passes` do not get there. The start is drawn from all rows and does not depend on partitioning.
     """
-    features = tuple(features)
-    points = rows.select(*identity, feature_array(features).alias("point"))
-    centres = Centres(features, np.array(_starting_positions(points, identity, k, seed) or [[0.0] * len(features)]))
+    centres = _draw_start(rows, tuple(features), identity, k, seed)
     step = centres.step(rows)
     for _ in range(max_passes):
         following = step.moved.step(rows)
         if step.cost - following.cost <= tolerance * step.cost:
-            break
+            return centres
         centres, step = step.moved, following
+    warnings.warn(f"K-means has not converged after {max_passes} passes.", RuntimeWarning, stacklevel=2)
     return centres
 
 
-def _starting_positions(points: DataFrame, identity: Sequence[str], k: int, seed: int) -> list[Sequence[float]]:
-    sample = materialize(sample_rows(points, identity, _SEEDING_SAMPLE, seed).select("point"), "sample")
-    if sample.distinct().count() < k:
-        return [row["point"] for row in points.select("point").distinct().orderBy("point").take(k)]
-    return KMeans(k=k, seed=seed).fit(sample.select(array_to_vector("point").alias("features"))).clusterCenters()
+def _draw_start(rows: DataFrame, features: tuple[str, ...], identity: Sequence[str], k: int, seed: int) -> Centres:
+    """K-means++: each centre is a row, drawn with a chance proportional to its squared distance from those before.
+
+    Every row waits an exponential time divided by that weight, and the shortest wait wins. Fewer than `k` distinct
+    rows give fewer centres.
+    """
+    positions: list[list[float]] = []
+    for draw in range(k):
+        weight = Centres(features, np.array(positions)).distance() ** 2 if positions else F.lit(1.0)
+        wait = F.expr(f"-ln((shiftrightunsigned({lot(identity, seed, draw)}, 12) + 0.5D) / {2**52})")
+        raced = rows.select(feature_array(features).alias("point"), F.try_divide(wait, weight).alias("wait"))
+        winner = raced.orderBy(F.asc_nulls_last("wait"), "point").first()
+        if winner is None or winner.wait is None:
+            break
+        positions.append(winner.point)
+    return Centres(features, np.array(positions or [[0.0] * len(features)]))
 
 
 def cluster_until_stable(rows: DataFrame, start: Centres, max_passes: int = 20) -> DataFrame:

@@ -12,6 +12,10 @@ from wiresift.frames import local_frame
 from wiresift.models.matrices import feature_array, per_row, sum_over_rows
 
 COMPONENTS_SCHEMA = "component_no int, column_name string, loading double, eigenvalue double, explained_share double"
+_STORED_SCHEMA = (
+    "features array<string>, mean array<double>, sd array<double>, components array<array<double>>,"
+    " eigenvalues array<double>"
+)
 # Weights this close in magnitude count as tied when a component's sign is chosen.
 _TIE_TOLERANCE = 1e-9
 
@@ -38,6 +42,15 @@ class PrincipalComponents:
         components = np.array([_signed(vector) for vector in eigenvectors.T[::-1][:k]])
         return cls(features, mean, sd, components, np.maximum(eigenvalues[::-1][:k], 0))
 
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> PrincipalComponents:
+        features, *arrays = spark.read.schema(_STORED_SCHEMA).parquet(location).first()
+        return cls(tuple(features), *map(np.array, arrays))
+
+    def save(self, spark: SparkSession, location: str) -> None:
+        arrays = (array.tolist() for array in (self.mean, self.sd, self.components, self.eigenvalues))
+        local_frame(spark, [(self.features, *arrays)], _STORED_SCHEMA).write.parquet(location, mode="overwrite")
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per component, from 1, and feature."""
         rows = [

@@ -1,6 +1,7 @@
 """Detection jobs over packets: stored alerts, anomaly models on sessions, and the tables behind the dashboard."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,19 +14,20 @@ from wiresift.operators.flows import valid_flows
 from wiresift.operators.threats import ALERT_KEY, ALERT_SCHEMA, BREAKS_A_RULE, collect_alerts
 from wiresift.operators.traffic import volume_series
 from wiresift.plans.etl import Dataset, build_sessions, prepare_dataset
-from wiresift.sinks.batch_tables import KeyedTable
+from wiresift.sinks.batch_tables import KeyedTable, range_buckets
 from wiresift.sinks.datasets import write_parquet
 from wiresift.storage import job_scope, materialize
 
 
 def alert_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, ALERT_SCHEMA, ALERT_KEY)
+    return KeyedTable(spark, folder, ALERT_SCHEMA, ALERT_KEY, range_buckets("window_no", 24 * 60))
 
 
 def store_alerts(packets: DataFrame, folder: str) -> DataFrame:
     """Add the alerts of standard packets to a table, replacing those with the same key, and return the table."""
     table = alert_table(packets.sparkSession, folder)
-    table.upsert(collect_alerts(packets))
+    with job_scope(packets.sparkSession):
+        table.upsert(collect_alerts(packets))
     return table.read()
 
 
@@ -46,6 +48,11 @@ def fit_session_components(dataset: Dataset) -> PrincipalComponents:
     return PrincipalComponents.fit(dataset.rows, dataset.scaler.features)
 
 
+def fit_session_models(dataset: Dataset) -> tuple[IsolationForest, Centres, PrincipalComponents]:
+    fits = fit_session_forest, fit_session_centres, fit_session_components
+    return tuple(run_together(dataset.rows.sparkSession, *(partial(fit, dataset) for fit in fits)))
+
+
 def find_cluster_outliers(dataset: Dataset, output_dir: str) -> DataFrame:
     """Each session's cluster and its distance from the centre, with the farthest tenth flagged. Saves the centres."""
     spark, centres = dataset.rows.sparkSession, fit_session_centres(dataset)
@@ -106,12 +113,7 @@ def _protocol_statistics(sessions: DataFrame) -> DataFrame:
 
 def compare_detectors(dataset: Dataset) -> DataFrame:
     """Per detector and label of a `model_dataset`: the sessions it flags, and those that no other detector flags."""
-    forest, centres, components = run_together(
-        dataset.rows.sparkSession,
-        lambda: fit_session_forest(dataset),
-        lambda: fit_session_centres(dataset),
-        lambda: fit_session_components(dataset),
-    )
+    forest, centres, components = fit_session_models(dataset)
     scores = {
         "isolation_forest": forest.score(),
         "kmeans": centres.distance(),
