@@ -10,7 +10,7 @@ FAMILIES = {template.name for template in FAMILY_NAMES}
 
 def test_every_place_of_a_family_name_is_found(spark, texts):
     chance = random.Random(0)
-    pieces = ["MIT", "mit ", "License", "license\n", "licenses ", "Apache-", "general public ", "public_", "é", " ", "."]
+    pieces = ["MIT", "mit ", "License", "license\n", "licenses ", "Apache-", "general public ", "public_", *"é ."]
     texts = texts | {-100 - no: "".join(chance.choices(pieces, k=9)) for no in range(1500)}
     result = by_id(scan_licences(documents(spark, texts)))
     for doc_id, text in texts.items():

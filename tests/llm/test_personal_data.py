@@ -20,7 +20,7 @@ def found_in(text):
 
 def test_the_four_common_kinds_are_leftmost_matches_of_their_plain_patterns(spark, texts):
     chance = random.Random(0)
-    pieces = ["a", "_", "@", "x@y.z", ".", "-", " ", "+", "(", "1", "0", "255", "256", "1.2", "+49 30 1234", CARD, "😀", "٣"]
+    pieces = [*"a_@.- +(10😀٣", "x@y.z", "255", "256", "1.2", "+49 30 1234", CARD]
     pieces += [" version ", " example ", " order ", " total "]
     texts = texts | {-100 - no: "".join(chance.choices(pieces, k=14)) for no in range(4000)}
     result = by_id(find_personal_data(documents(spark, texts)))

@@ -63,7 +63,8 @@ def test_without_trusted_documents_all_scores_are_neutral(irregular_docs, no_doc
 
 def test_counts_equal_their_definitions(spark, texts):
     words, repeated = [f"w{number}" for number in range(70)], "a b c d e f g h i j k l m n o"
-    limits = [words[:19], words[:20], [repeated, *words, repeated], [repeated, *words[1:], repeated], ["x"] * 8, ["x"] * 9]
+    limits = [words[:19], words[:20], [repeated, *words, repeated], [repeated, *words[1:], repeated]]
+    limits += [["x"] * 8, ["x"] * 9]
     texts = texts | {-100 - no: " ".join(parts) for no, parts in enumerate(limits)}
     texts[-200] = "a <b>\n\n \na <b>\n \na <b> \n#*$%&|\r\na <b>"
     result = by_id(apply_quality_rules(documents(spark, texts), []))

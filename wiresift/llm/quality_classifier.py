@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.llm.arrays import changes, owners, runs, unpack, window_names
+from wiresift.llm.arrays import changes, mix, owners, runs, unpack, window_names
 from wiresift.llm.corpus import map_slices, store, texts_of
 from wiresift.llm.words import split_words
 
@@ -35,7 +35,7 @@ _BYTE_CLASSES = (
     b"|<>",
 )
 _HIDDEN_UNITS = 24
-_STEPS = 500
+_STEPS = 200
 _ROWS_PER_STEP = 2048
 _LEARNING_RATE = 0.02
 _SCORE_BINS = 200
@@ -83,6 +83,14 @@ def _matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().reshape(len(features), -1).astype(np.float64)
 
 
+def _per_row(compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+    @F.arrow_udf("double")
+    def computed(features: pa.Array) -> pa.Array:
+        return pa.array(compute(_matrix(features)))
+
+    return computed("features")
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
@@ -96,12 +104,9 @@ class Network:
     hidden: np.ndarray
     output: np.ndarray
 
-    def score(self, features: Column) -> Column:
-        @F.arrow_udf("double")
-        def probability(rows: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(self._activations(self._inputs(_matrix(rows))) @ self.output).round(9))
-
-        return probability(features)
+    def probabilities(self, features: np.ndarray) -> np.ndarray:
+        """Rounded, because the last bits of a matrix product depend on a row's place in its batch."""
+        return _sigmoid(self._activations(self._inputs(features)) @ self.output).round(9)
 
     @classmethod
     def fit(cls, trusted: np.ndarray, unlabelled: np.ndarray, gradients: Gradients, seed: int) -> "Network":
@@ -158,14 +163,30 @@ def non_negative_risk_gradients(prior: float) -> Gradients:
     return gradients
 
 
-def estimate_prior(examples: DataFrame, separator: Network) -> float:
-    """The share of good text, from the scores of all rows.
+def _in_first_half(features: np.ndarray) -> np.ndarray:
+    """A coin flip per row, which falls alike for copies."""
+    return mix(features.view(np.uint64)).sum(axis=1) % np.uint64(2) == 0
+
+
+def estimate_prior(examples: DataFrame, trusted: np.ndarray, unlabelled: np.ndarray, seed: int) -> float:
+    """The share of good text, from the scores of all `examples`. Each half is scored by a model of the other's sample.
 
     Above a score that no junk reaches, the corpus's share of rows is the prior times the trusted rows' share. The cut
     with the lowest upper confidence bound is used. The estimate is lowered by its standard error, because too high a
     prior hides the junk's risk, while a slightly low one only shades the scores of good text.
     """
-    score_bin = F.floor(separator.score(F.col("features")) * _SCORE_BINS).alias("bin")
+
+    def half_of(sample: np.ndarray, first: bool) -> np.ndarray:
+        return half if len(half := sample[_in_first_half(sample) == first]) else sample
+
+    def held_out_scores(features: np.ndarray) -> np.ndarray:
+        return np.where(_in_first_half(features), of_second.probabilities(features), of_first.probabilities(features))
+
+    of_first, of_second = (
+        Network.fit(half_of(trusted, first), half_of(unlabelled, first), _separation_gradients, seed)
+        for first in (True, False)
+    )
+    score_bin = F.floor(_per_row(held_out_scores) * _SCORE_BINS).alias("bin")
     histogram = examples.select(score_bin, "trusted").groupBy("bin").agg(F.count("*"), F.count_if("trusted"))
     above = np.cumsum([counts for _, *counts in sorted(histogram.collect(), reverse=True)], axis=0)
     corpus_share, trusted_share = (above[above[:, 1] > 0] / above[-1]).T
@@ -183,7 +204,7 @@ class QualityClassifier:
 
     def score(self, features: DataFrame) -> DataFrame:
         """`doc_id` and `score`, the probability of good quality, for each row of `text_features`."""
-        score = self.network.score(F.col("features")) if self.network else F.lit(self.prior)
+        score = _per_row(self.network.probabilities) if self.network else F.lit(self.prior)
         return features.select("doc_id", score.alias("score"))
 
     @classmethod
@@ -205,7 +226,7 @@ class QualityClassifier:
         if not len(trusted := sample(examples.where("trusted"))):
             return cls(0.5, None)
         samples = _matrix(trusted), _matrix(sample(examples))
-        prior = estimate_prior(examples, Network.fit(*samples, _separation_gradients, seed))
+        prior = estimate_prior(examples, *samples, seed)
         return cls(prior, Network.fit(*samples, non_negative_risk_gradients(prior), seed))
 
 

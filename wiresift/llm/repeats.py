@@ -203,7 +203,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def removed_spans(repeats: pa.ListArray, offsets: np.ndarray) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-    """For texts at `offsets`: their `repeats` merged into maximal spans, the symbols removed, and a mask of the rest."""
+    """For texts at `offsets`: their `repeats` as maximal spans, their total lengths, and a mask of the rest."""
     row = repeats.value_parent_indices().to_numpy()
     starts, ends = (field.to_numpy() + offsets[row] for field in repeats.flatten().flatten())
     reached = np.maximum.accumulate(ends)
