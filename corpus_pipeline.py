@@ -34,7 +34,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks and bring `n_chars` up to date. Every row stays, and a null text stays null."""
     masked = docs.withColumn("text", redacted(F.col("text")))
-    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
+    n_chars = F.coalesce(F.length("text"), "n_chars")
+    return masked.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else masked
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
