@@ -122,6 +122,12 @@ class Vocabulary:
                     heapq.heappush(queue, (rank, left))
         return [token for token in tokens if token is not None]
 
+    @cached_property
+    def spellings(self) -> pa.Array:
+        """Each id's token, special ones included. It is null for unused ids, and for one after the last."""
+        by_id = {number: token for token, number in (self.ids | self.special_ids).items()}
+        return pa.array([by_id.get(number) for number in range(max(by_id) + 2)], pa.string())
+
     @cached_property
     def _pair_index(self) -> pd.Index:
         return pd.Index(self.merges[:, 0] * len(self.ids) + self.merges[:, 1])

@@ -26,7 +26,8 @@ from wiresift.storage import new_folder, open_location, qualify
 
 LEXICON_WORDS = 100_000
 # Equal words of a slice are looked up once, so larger slices save work and cost memory.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
+_ENCODED = "doc_id long, n_tokens long, ids binary"
 # Letters that normalising merely lower-cases, and the ASCII signs but the apostrophe. Most of what stands between
 # white space is some of the first followed by some of the second, and needs no call to the tokenizer's own rules.
 _PLAIN_CHUNK = "^([A-Za-zÀ-ÖØ-öø-ÿА-я]*)([!-&(-/:-@\\[-`{-~]*)$"
@@ -132,32 +133,41 @@ class BpeCodec:
         No begin or end token is added, and a special string inside a text becomes its own id. Each row is encoded
         whole and on its own, whatever its id. A null, empty or blank text has no ids, and other columns are ignored.
         """
-
-        def encode(rows: pa.RecordBatch) -> list:
-            words, numbers = _split(self.vocabulary.value, rows["text"])
-            known = Transducer.map_file(SparkFiles.get(self.lexicon_file)).look_up(words)
-            unseen = pc.indices_nonzero(pc.equal(known.value_lengths(), 0))
-            word_ids = _replaced(known, unseen, _merged(self.vocabulary.value, words.take(unseen)))
-            text_ids = _concatenated(word_ids, numbers.values, numbers.offsets)
-            offsets = text_ids.offsets.to_numpy().astype(np.int64)
-            return [rows["doc_id"], np.diff(offsets), pack(np.asarray(text_ids.values, "<u4"), offsets)]
-
-        return map_slices(texts_of(docs), encode, "doc_id long, n_tokens long, ids binary", limit=_SLICE_BYTES)
+        return map_slices(texts_of(docs), self._encode, _ENCODED, limit=_SLICE_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
-        """`doc_id`, `n_tokens` and `ids` as `encode` gives them, and `decoded`: their tokens joined by spaces.
+        """`doc_id` and the text `decoded` from its packed `ids`: their tokens joined by spaces.
 
         Special tokens are spelled out, ids outside the vocabulary are skipped, and null ids give the empty text.
         """
-        ids_by_token = self.vocabulary.value.ids | self.vocabulary.value.special_ids
-        by_id = {token_id: token for token, token_id in ids_by_token.items()}
-        spellings = pa.array([by_id.get(token_id, "") for token_id in range(max(by_id) + 2)], pa.string())
-
-        def decode(rows: pa.RecordBatch) -> list:
-            ids, offsets = unpack(rows["ids"], "<u4")
-            known = (pc.binary_length(spellings).to_numpy() > 0).take(ids, mode="clip")
-            tokens = pa.ListArray.from_arrays(offsets_of(known)[offsets], spellings.take(ids[known]))
-            return [rows["doc_id"], np.diff(offsets), rows["ids"], pc.binary_join(tokens, " ")]
-
-        schema = "doc_id long, n_tokens long, ids binary, decoded string"
-        return map_slices(encoded.select("doc_id", "ids"), decode, schema, "ids")
+        return map_slices(
+            encoded.select("doc_id", "ids"),
+            lambda rows: [rows["doc_id"], self._decode(rows["ids"])],
+            "doc_id long, decoded string",
+            column="ids",
+        )
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """The columns of `encode` and what `decode` makes of them, from one Python worker per task instead of two."""
+
+        def both(rows: pa.RecordBatch) -> list:
+            doc_id, n_tokens, ids = self._encode(rows)
+            return [doc_id, n_tokens, ids, self._decode(ids)]
+
+        return map_slices(texts_of(docs), both, f"{_ENCODED}, decoded string", limit=_SLICE_BYTES)
+
+    def _encode(self, rows: pa.RecordBatch) -> list:
+        words, numbers = _split(self.vocabulary.value, rows["text"])
+        known = Transducer.map_file(SparkFiles.get(self.lexicon_file)).look_up(words)
+        unseen = pc.indices_nonzero(pc.equal(known.value_lengths(), 0))
+        word_ids = _replaced(known, unseen, _merged(self.vocabulary.value, words.take(unseen)))
+        text_ids = _concatenated(word_ids, numbers.values, numbers.offsets)
+        offsets = text_ids.offsets.to_numpy().astype(np.int64)
+        return [rows["doc_id"], np.diff(offsets), pack(np.asarray(text_ids.values, "<u4"), offsets)]
+
+    def _decode(self, packed: pa.Array) -> pa.Array:
+        (ids, offsets), spellings = unpack(packed, "<u4"), self.vocabulary.value.spellings
+        tokens = spellings.take(np.minimum(ids, len(spellings) - 1))
+        if tokens.null_count:
+            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.drop_null()), " ")

@@ -141,7 +141,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, digests of the ids and of the text decoded from them, and the packed `ids`."""
     codec = BpeCodec.compile(docs, tokenizer_path(WORD_TOKENIZER))
-    return codec.decode(codec.encode(docs)).select(
+    return codec.round_trip(docs).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
