@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wiresift.llm.corpus import broadcast_if_few, texts_of, whole_text
 from wiresift.llm.decision_lists import MIN_PRECISION, Rule, first_match, learn_rules
 from wiresift.llm.words import SPACED_WORD
+from wiresift.operators.splitting import sample_rows
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -114,22 +115,18 @@ def fit_quality_rules(
     max_training_rows: int = MAX_TRAINING_ROWS,
     min_precision: float = MIN_PRECISION,
 ) -> list[Rule]:
-    """Learn the rules that reject documents whose `quality` in `labels` is 0.
+    """Learn rules for the documents whose `quality` in `labels` is 0 and that the two fixed rules let through.
 
     They are fitted on at most `max_training_rows` labelled documents, drawn by hash; copies count once. Labels with a
     null id or quality are ignored, and of conflicting ones the higher counts. Without bad examples there are no rules.
     """
-    drawn = (
-        labels.dropna(subset=["doc_id", "quality"])
-        .groupBy("doc_id")
-        .agg((F.max("quality") == 0).alias("is_bad"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_training_rows)
-    )
+    verdicts = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.expr("max(quality) = 0 AS is_bad"))
+    drawn = sample_rows(verdicts, ["doc_id"], max_training_rows, seed=0)
     sample = (
-        _counted(texts_of(docs).join(broadcast_if_few(drawn, max_training_rows), "doc_id"))
-        .select(F.xxhash64("row.doc_id").alias("draw"), "row.is_bad", _statistics(F.col("counts")).alias("statistics"))
-        .orderBy("draw", "statistics")
+        _judged(texts_of(docs).join(broadcast_if_few(drawn, max_training_rows), "doc_id"), rules=[])
+        .where("kept")
+        .select("row.draw_no", "row.is_bad", _statistics(F.col("counts")).alias("statistics"))
+        .orderBy("draw_no", "statistics")
         .limit(max_training_rows)
         .select("is_bad", "statistics.*")
     )
