@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wiresift.llm.arrays import changes, mix, owners, runs, unpack, window_names
 from wiresift.llm.corpus import map_slices, store, texts_of
 from wiresift.llm.words import split_words
+from wiresift.operators.splitting import sample_rows
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -220,8 +221,8 @@ class QualityClassifier:
         examples = store(features.join(marks, "doc_id", "left"), "examples")
 
         def sample(rows: DataFrame) -> pa.Array:
-            drawn = rows.orderBy(F.xxhash64("doc_id", F.lit(seed)), F.xxhash64("features")).limit(max_training_rows)
-            return drawn.select("features").toArrow()["features"].combine_chunks()
+            drawn = sample_rows(rows, ["doc_id", "features"], max_training_rows, seed)
+            return drawn.toArrow().sort_by("draw_no")["features"].combine_chunks()
 
         if not len(trusted := sample(examples.where("trusted"))):
             return cls(0.5, None)
