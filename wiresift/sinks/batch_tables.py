@@ -121,7 +121,7 @@ class KeyedTable:
     ) -> DataFrame:
         """Like `read`, but with outdated rows and without a shuffle. For insert-only tables the two agree."""
         parts = self._parts(before)
-        if len(parts) > 1 and among is not None and self._buckets.column in among.columns:
+        if parts and among is not None and self._buckets.column in among.columns:
             touched = among.selectExpr(self._buckets.number).distinct().collect()
             parts = {bucket: parts[bucket] for (bucket,) in touched if bucket in parts}
         stored = self._stored.read_folders(_folders(parts)).where(where)
