@@ -220,9 +220,8 @@ def test_the_command_line_picks_its_input_and_reports_failures(spark, small_data
     by_default = run(captures, flows)
     assert by_default[:2] == ("captures", 0) and run(captures, flows, "--timeout", "0").n_records > by_default.n_records
     assert run(absent, f"{flows}/*.csv") == ("csv", 0, 3, None)
-    assert_same_rows(
-        spark.read.parquet(f"{output}/flows.parquet").select("duration", "extra"), [(0.0, 0.0), (1.0, 0.5), (0.25, 1.0)]
-    )
+    written = spark.read.parquet(f"{RunFolders(spark, output).current()}/flows.parquet")
+    assert_same_rows(written.select("duration", "extra"), [(0.0, 0.0), (1.0, 0.5), (0.25, 1.0)])
     assert run(empty, flows)[:3] == ("captures", 1, None)
     assert run(absent, absent)[:3] == (None, 1, None)
     assert "robust" in run(captures, flows, "--method", "robust").message

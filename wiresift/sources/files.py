@@ -21,7 +21,7 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.frames import arrow_rows, arrow_schema, conform, local_frame, named
 from wiresift.functions.sql import total
@@ -132,10 +132,8 @@ class FileSet:
 
         folders, listings, totals = local_frame(spark, [("",)], "file_path string"), [], []
         while not totals or totals[-1]["n_folders"]:
-            seen = Observation()
-            found = folders.mapInArrow(explore, _LISTING_SCHEMA).observe(seen, *named(_LISTING_TOTALS))
-            listings.append(materialize(found, "listing"))
-            totals.append(seen.get)
+            listings.append(materialize(folders.mapInArrow(explore, _LISTING_SCHEMA), "listing"))
+            totals.append(listings[-1].agg(*named(_LISTING_TOTALS)).first())
             folders = listings[-1].where("size IS NULL").repartition(spark.sparkContext.defaultParallelism)
         n_files, n_bytes, largest = ([step[name] for step in totals] for name in ("n_files", "n_bytes", "largest"))
         listing = reduce(DataFrame.union, listings).where("size IS NOT NULL")
