@@ -8,7 +8,7 @@
 4. Each shard is searched for equal windows. Anchors only route text, so their collisions cannot change the result.
 
 A leader with more than a shard's worth of windows is dealt over several shards by document. What repeats within one
-of them is settled there. The windows that came first meet in a second search, dealt by their own hash.
+of them is settled there. Only the windows that came first in theirs meet again, as 128-bit fingerprints.
 """
 
 import math
@@ -29,9 +29,11 @@ from wiresift.llm.arrays import changes, offsets_of, runs
 from wiresift.llm.corpus import SLICE_BYTES, as_batch, map_slices, number_documents, share_of_work, store
 from wiresift.llm.external import MEMORY_ITEMS, Tape
 
-# `n` windows of a document from `first` on. With `symbols` they await a search; without, they are known to repeat.
-_PIECES = "shard long, doc long, first long, n long, leader long, n_parts long, symbols binary"
-_PIECE_NUMBERS = ("doc", "first", "n", "leader", "n_parts")
+# Both stand for `n` windows of a document from `first` on. Findings in negative shards are such windows that repeat;
+# the others pack the fingerprint, document and position of windows that came first in a part of a divided leader.
+_PIECES = "shard long, doc long, first long, n long, n_parts long, symbols binary"
+_FINDINGS = "shard long, doc long, first long, n long, fingerprints binary"
+_PIECE_NUMBERS = ("doc", "first", "n", "n_parts")
 _ANCHOR_BLOCK = 1 << 16
 _NO_WINDOW = -1
 
@@ -83,9 +85,19 @@ def _segments(search: RepeatSearch, rows: pa.RecordBatch) -> list:
     return [name[at], rows["doc"].take(row[at]), first[at] - offsets[row[at]], n, n_places]
 
 
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """The rows of a sorted partition shard by shard, with all negative shards as one."""
+    parts = (
+        batch.slice(start, length)
+        for batch in batches
+        for start, length in zip(*runs(changes(np.maximum(batch["shard"].to_numpy(), -1))), strict=True)
+    )
+    return groupby(parts, lambda part: max(part["shard"][0].as_py(), -1))
+
+
 @dataclass(frozen=True)
 class _Shards:
-    """Deals pieces to `count` shards, and searches them."""
+    """Deals pieces to `count` shards, and searches them. `schema` is that of the findings."""
 
     search: RepeatSearch
     count: int
@@ -98,24 +110,31 @@ class _Shards:
         first, n, leader, n_parts = (field.to_numpy() for field in rows["segments"].flatten().flatten())
         at, count = runs(changes(row, leader, first - offsets_of(n)[:-1]))
         doc, n = rows["doc"].to_numpy()[row[at]], (first + n)[at + count - 1] - first[at]
-        numbers = np.column_stack([doc, first[at], n, leader[at], n_parts[at]])
-        return self._pieces(numbers, arrays.mix(doc.astype(np.uint64)), symbols, offsets[row[at]] + first[at])
+        part = arrays.mix(doc.astype(np.uint64)) % n_parts[at].astype(np.uint64)
+        shard = arrays.combine(leader[at].astype(np.uint64), part) % np.uint64(self.count)
+        places = zip((offsets[row[at]] + first[at]).tolist(), (n + self.search.width - 1).tolist(), strict=True)
+        return [shard, doc, first[at], n, n_parts[at], [symbols[start:][:size].tobytes() for start, size in places]]
 
     def search_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Search a partition that is sorted by shard and document. Known repeats, in negative shards, pass through."""
-        parts = (
-            batch.slice(start, length)
-            for batch in batches
-            for start, length in zip(*runs(changes(np.maximum(batch["shard"].to_numpy(), -1))), strict=True)
-        )
-        for shard, pieces in groupby(parts, lambda part: part["shard"][0].as_py()):
-            yield from (part.cast(self.schema) for part in pieces) if shard < 0 else self._search(pieces)
-
-    def _pieces(self, numbers: np.ndarray, spread: np.ndarray, symbols: np.ndarray, starts: np.ndarray) -> list:
-        _, _, n, leader, n_parts = numbers.T
-        shard = arrays.combine(leader.astype(np.uint64), spread % n_parts.astype(np.uint64)) % np.uint64(self.count)
-        bounds = zip(starts.tolist(), (starts + n + self.search.width - 1).tolist(), strict=True)
-        return [shard, *numbers.T, [symbols[start:end].tobytes() for start, end in bounds]]
+        """Search a partition of pieces that is sorted by shard and document."""
+        for _, pieces in _by_shard(batches):
+            yield from self._search(pieces)
+
+    def merge_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass the repeats on, and add the windows that came first in one part but later than in another."""
+        for shard, findings in _by_shard(batches):
+            if shard < 0:
+                yield from (found.cast(self.schema) for found in findings)
+                continue
+            windows = np.concatenate([arrays.unpack(found["fingerprints"], np.int64)[0] for found in findings])
+            windows = windows.reshape(-1, 4).T
+            *fingerprint, doc, first = windows[:, np.lexsort(windows[::-1])]
+            earliest = np.repeat(*runs(changes(*fingerprint)))
+            later = (doc != doc[earliest]) | (first != first[earliest]) & self.search.within_documents
+            yield self._repeats(doc[later], first[later], np.ones(later.sum(), np.int64))
+
+    def _repeats(self, doc: np.ndarray, first: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return as_batch([np.minimum(doc, ~doc), doc, first, n, pa.nulls(len(doc))], self.schema)
 
     def _search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, symbols, order, repeats = self._lay_out(batches)
@@ -136,7 +155,7 @@ class _Shards:
 
     def _lay_out(self, batches: Iterable[pa.RecordBatch]) -> list[np.ndarray]:
         """The numbers of the pieces; and per symbol its value, its window's rank in the corpus and a cleared mark."""
-        tapes = [Tape(dtype, MEMORY_ITEMS) for dtype in ((np.int64, 5), self.search.dtype, np.int64, bool)]
+        tapes = [Tape(dtype, MEMORY_ITEMS) for dtype in ((np.int64, 4), self.search.dtype, np.int64, bool)]
         last_doc, n_docs = 0, 0
         for batch in batches:
             for at, count in arrays.bounded_slices(batch["n"].to_numpy() + self.search.width, SLICE_BYTES):
@@ -153,23 +172,25 @@ class _Shards:
         return [tape.finish() for tape in tapes]
 
     def _report(self, numbers: np.ndarray, symbols: np.ndarray, repeats: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The runs of repeated windows, and new pieces for the other windows of leaders with several shards."""
-        doc, first, n, leader, n_parts = numbers.T
+        """The runs of repeated windows, and the fingerprints of the other windows of divided leaders."""
+        doc, first, n, n_parts = numbers.T
         offsets = offsets_of(n + self.search.width - 1)
+
+        def located(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            piece = np.searchsorted(offsets, starts, "right") - 1
+            return doc[piece], first[piece] + starts - offsets[piece]
+
         starts, ends = np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2).T
-        of = np.searchsorted(offsets, starts, "right") - 1
-        found = [doc[of], first[of] + starts - offsets[of], ends - starts, *[pa.nulls(len(of))] * 3]
-        yield as_batch([np.minimum(doc[of], ~doc[of]), *found], self.schema)
+        yield self._repeats(*located(starts), ends - starts)
 
         undecided = arrays.ranges(offsets[:-1], n * (n_parts > 1))
         if len(undecided := undecided[~repeats[undecided]]):
-            of = np.searchsorted(offsets, undecided, "right") - 1
-            part = arrays.window_names(symbols, self.search.width)[undecided] % n_parts[of].astype(np.uint64)
-            undecided, of, part = (column[np.argsort(part, kind="stable")] for column in (undecided, of, part))
-            at, count = runs(changes(part) | (np.diff(undecided, prepend=0) >= self.search.width))
-            starts, of, n = undecided[at], of[at], undecided[at + count - 1] - undecided[at] + 1
-            numbers = np.column_stack([doc[of], first[of] + starts - offsets[of], n, leader[of], n_parts[of]])
-            yield as_batch(self._pieces(numbers, part[at], symbols, starts), self.schema)
+            halves = [arrays.window_names(each, self.search.width).view(np.int64) for each in (symbols, ~symbols)]
+            windows = np.column_stack([*(half[undecided] for half in halves), *located(undecided)])
+            shard = windows[:, 0] % (4 * self.count)
+            shards, sizes = np.unique(shard, return_counts=True)
+            packed = arrays.pack(windows[np.argsort(shard)].ravel(), 4 * offsets_of(sizes))
+            yield as_batch([shards, *[pa.nulls(len(shards))] * 3, packed], self.schema)
 
 
 def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
@@ -186,17 +207,15 @@ def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
 
     n_windows = anchors.agg(F.sum("n")).first()[0] or 1
     shard_windows = share_of_work(docs.sparkSession, n_windows, search.shard_windows)
-    shards = _Shards(search, math.ceil(n_windows / shard_windows), arrow_schema(_PIECES))
+    shards = _Shards(search, math.ceil(n_windows / shard_windows), arrow_schema(_FINDINGS))
     divided = anchors.groupBy("leader").agg(F.ceil(F.sum("n") / shard_windows).alias("n_parts")).where("n_parts > 1")
     routes = anchors.drop("n").join(store(divided, "leaders"), "leader", "left").fillna({"n_parts": 1})
     listed = F.sort_array(F.collect_list(F.struct("first", "n", "leader", "n_parts")))
     candidates = store(segments.join(routes, "anchor").groupBy("doc").agg(listed.alias("segments")), "candidates")
 
-    def searched(pieces: DataFrame) -> DataFrame:
-        return pieces.repartition("shard").sortWithinPartitions("shard", "doc").mapInArrow(shards.search_all, _PIECES)
-
-    pieces = map_slices(texts.join(candidates, "doc"), shards.cut_pieces, _PIECES)
-    found = searched(searched(pieces).withColumn("n_parts", F.lit(1).cast("long")))
+    pieces = map_slices(texts.join(candidates, "doc"), shards.cut_pieces, _PIECES).repartition("shard")
+    found = pieces.sortWithinPartitions("shard", "doc").mapInArrow(shards.search_all, _FINDINGS)
+    found = found.repartition("shard").sortWithinPartitions("shard").mapInArrow(shards.merge_parts, _FINDINGS)
     covered = F.struct(F.col("first").alias("start"), (F.col("first") + F.col("n") + search.width - 1).alias("end"))
     repeats = found.groupBy("doc").agg(F.sort_array(F.collect_list(covered)).alias("repeats"))
     return texts.join(repeats, "doc", "left").drop("doc")
