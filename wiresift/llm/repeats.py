@@ -35,6 +35,7 @@ _PIECES = "shard long, doc long, first long, n long, n_parts long, symbols binar
 _FINDINGS = "shard long, doc long, first long, n long, fingerprints binary"
 _PIECE_NUMBERS = ("doc", "first", "n", "n_parts")
 _ANCHOR_BLOCK = 1 << 16
+_MAX_SEARCH_TASKS = 100_000
 _NO_WINDOW = -1
 
 
@@ -213,8 +214,10 @@ def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     listed = F.sort_array(F.collect_list(F.struct("first", "n", "leader", "n_parts")))
     candidates = store(segments.join(routes, "anchor").groupBy("doc").agg(listed.alias("segments")), "candidates")
 
-    pieces = map_slices(texts.join(candidates, "doc"), shards.cut_pieces, _PIECES).repartition("shard")
-    found = pieces.sortWithinPartitions("shard", "doc").mapInArrow(shards.search_all, _FINDINGS)
+    pieces = map_slices(texts.join(candidates, "doc"), shards.cut_pieces, _PIECES)
+    # Repeated text compresses so well that tasks sized by their shuffled bytes would get far too many shards.
+    pieces = pieces.repartition(min(shards.count, _MAX_SEARCH_TASKS), "shard").sortWithinPartitions("shard", "doc")
+    found = pieces.mapInArrow(shards.search_all, _FINDINGS)
     found = found.repartition("shard").sortWithinPartitions("shard").mapInArrow(shards.merge_parts, _FINDINGS)
     covered = F.struct(F.col("first").alias("start"), (F.col("first") + F.col("n") + search.width - 1).alias("end"))
     repeats = found.groupBy("doc").agg(F.sort_array(F.collect_list(covered)).alias("repeats"))
