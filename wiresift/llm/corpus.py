@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,7 +14,7 @@ from wiresift.errors import require_columns
 from wiresift.frames import arrow_schema, session_setting
 from wiresift.llm.arrays import bounded_slices
 from wiresift.sources.tables import read_table
-from wiresift.storage import materialize
+from wiresift.storage import materialize, new_folder, open_location, qualify
 
 # Texts are worked on in slices of about this size, so that the arrays made from them stay in the CPU's cache.
 SLICE_BYTES = 1 << 19
@@ -67,6 +68,19 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
         return materialize(frame, purpose)
 
 
+@contextmanager
+def stored_briefly(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Store a large step for the length of a block only."""
+    spark = frame.sparkSession
+    location = qualify(spark, new_folder(spark, purpose))
+    frame.write.parquet(location)
+    try:
+        yield spark.read.schema(frame.schema).parquet(location)
+    finally:
+        file_system, path = open_location(location)
+        file_system.delete_dir(path)
+
+
 def broadcast_if_few(keys: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark a stored table of narrow, fixed-width rows for broadcast if it has few. Joins shuffle it otherwise."""
     return F.broadcast(keys) if (keys.count() if n_rows is None else n_rows) <= MAX_BROADCAST_KEYS else keys

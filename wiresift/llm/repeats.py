@@ -14,6 +14,7 @@ of them is settled there. Only the windows that came first in theirs meet again,
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from typing import Protocol
 
@@ -26,7 +27,15 @@ from pyspark.sql import functions as F
 from wiresift.frames import arrow_schema
 from wiresift.llm import arrays
 from wiresift.llm.arrays import changes, offsets_of, runs
-from wiresift.llm.corpus import SLICE_BYTES, as_batch, map_slices, number_documents, share_of_work, store
+from wiresift.llm.corpus import (
+    SLICE_BYTES,
+    as_batch,
+    map_slices,
+    number_documents,
+    share_of_work,
+    store,
+    stored_briefly,
+)
 from wiresift.llm.external import MEMORY_ITEMS, Tape
 
 # Both stand for `n` windows of a document from `first` on. Findings in negative shards are such windows that repeat;
@@ -194,26 +203,31 @@ class _Shards:
             yield as_batch([shards, *[pa.nulls(len(shards))] * 3, packed], self.schema)
 
 
-def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """`doc_id`, `text` and its `repeats`: sorted ranges (start, end) of symbols in repeated windows, or null.
-
-    The texts are shuffled once, and both joins read that shuffle.
-    """
-    texts = number_documents(docs).select("doc", "doc_id", "text")
-    schema = "anchor long, doc long, first int, n int, n_places int"
-    segments = store(map_slices(texts.drop("doc_id"), lambda rows: _segments(search, rows), schema), "segments")
+def _route(segments: DataFrame, search: RepeatSearch) -> tuple[DataFrame, int]:
+    """Per `doc` its sorted `segments` with a recurring anchor, each with its leader; and the number of shards."""
     recurs = F.sum("n_places") > 1 if search.within_documents else F.max("doc") > F.min("doc")
     anchors = segments.groupBy("anchor").agg(F.min("doc"), F.sum("n"), recurs).toDF("anchor", "leader", "n", "recurs")
     anchors = store(anchors.where("recurs").drop("recurs"), "anchors")
-
     n_windows = anchors.agg(F.sum("n")).first()[0] or 1
-    shard_windows = share_of_work(docs.sparkSession, n_windows, search.shard_windows)
-    shards = _Shards(search, math.ceil(n_windows / shard_windows), arrow_schema(_FINDINGS))
+    shard_windows = share_of_work(segments.sparkSession, n_windows, search.shard_windows)
     divided = anchors.groupBy("leader").agg(F.ceil(F.sum("n") / shard_windows).alias("n_parts")).where("n_parts > 1")
     routes = anchors.drop("n").join(store(divided, "leaders"), "leader", "left").fillna({"n_parts": 1})
     listed = F.sort_array(F.collect_list(F.struct("first", "n", "leader", "n_parts")))
     candidates = store(segments.join(routes, "anchor").groupBy("doc").agg(listed.alias("segments")), "candidates")
+    return candidates, math.ceil(n_windows / shard_windows)
+
+
+def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """`doc_id`, `text` and its `repeats`: sorted ranges (start, end) of symbols in repeated windows, or null.
+
+    The texts are shuffled once, and both joins read that shuffle.
+    """
+    texts = number_documents(docs).select("doc", "doc_id", "text")
+    schema = "anchor long, doc long, first int, n int, n_places int"
+    with stored_briefly(map_slices(texts.drop("doc_id"), partial(_segments, search), schema), "segments") as segments:
+        candidates, n_shards = _route(segments, search)
 
+    shards = _Shards(search, n_shards, arrow_schema(_FINDINGS))
     pieces = map_slices(texts.join(candidates, "doc"), shards.cut_pieces, _PIECES)
     # Repeated text compresses so well that tasks sized by their shuffled bytes would get far too many shards.
     pieces = pieces.repartition(min(shards.count, _MAX_SEARCH_TASKS), "shard").sortWithinPartitions("shard", "doc")
