@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
 
     def with_least_neighbour(edges: DataFrame) -> DataFrame:
-        return edges.join(edges.groupBy("node").agg(F.min("root").alias("least")), "node")
+        return edges.join(store(edges.groupBy("node").agg(F.min("root").alias("least")), "neighbours"), "node")
 
     def is_forest_of_stars(edges: DataFrame) -> bool:
         roles = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, is_child)").groupBy("node")

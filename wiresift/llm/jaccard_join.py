@@ -68,7 +68,8 @@ class _Group:
             columns = slice(start, start + _COLUMNS_AT_ONCE)
             left, right = queries[opening, columns], target.members[:, theirs[columns]]
             overlaps += (left.astype(np.float32) @ right.astype(np.float32).T).astype(np.int64)
-        query, member = np.nonzero(100 * overlaps >= min_percent * (self.sizes[opening, None] + target.sizes - overlaps))
+        unions = self.sizes[opening, None] + target.sizes - overlaps
+        query, member = np.nonzero(100 * overlaps >= min_percent * unions)
         return opening[query], member
 
 
@@ -110,7 +111,7 @@ def _partition(profiles: DataFrame, sets: DataFrame, min_percent: int, group_doc
     )
     own_part = F.pmod(F.xxhash64("doc", "key"), "n_parts")
     parts = F.when(F.col("doc") == F.col("pivot"), F.expr("sequence(0, n_parts - 1)")).otherwise(F.array(own_part))
-    placed = profiles.select("doc", "shared").join(sets.join(families, "key"), "doc")
+    placed = profiles.select("doc", "shared").join(sets.join(store(families, "families"), "key"), "doc")
     placed = placed.withColumn("part", F.explode(parts)).withColumn("is_guest", F.col("part") != own_part)
     schema = arrow_schema(_GROUPS)
     return placed.groupBy("pivot", "part").applyInArrow(
@@ -192,7 +193,7 @@ def _classes(numbered: DataFrame, shingle_words: int, min_percent: int, group_do
     classes = sets.join(labels, "doc").join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
     columns, itself = ["doc", "doc_id", "n_shingles"], F.struct("doc", "doc_id")
     linked = store(candidates.join(classes, "digest").select(*columns, "root"), "classes")
-    firsts = linked.groupBy("root").agg(F.min(itself).alias("first"))
+    firsts = store(linked.groupBy("root").agg(F.min(itself).alias("first")), "firsts")
     alone = profiles.where("key IS NULL").select(*columns, itself.alias("first"))
     return alone.union(linked.join(firsts, "root").drop("root"))
 
