@@ -5,9 +5,10 @@ document's overlap with that union bounds its overlap with every member, so a gr
 whose bound reaches the threshold. The matrix is consulted twice. Spark joins its columns for the rarest shingles,
 without one of which no bound can be reached, and the task that gets a pair of groups applies the whole union.
 
-Documents with the same key are a family. A large one is cut into parts, each of which is compared with the family's
-most typical member, its pivot. The groups that are linked to the pivot are connected already and never meet each
-other, which is why a flood of near copies costs linear work. Only links that connect something new are kept.
+Documents with the same key are grouped together. Too many for one group are cut into parts, each of which is compared
+with their most typical member, the pivot. Those linked to it form a family of groups that are connected already and
+never meet each other, which is why a flood of near copies costs linear work. Any other group is a family of its own.
+Only links that connect something new are kept.
 """
 
 from collections.abc import Iterator
@@ -31,10 +32,10 @@ GROUP_DOCUMENTS = 256
 
 _SHINGLES_PER_GROUPED_DOCUMENT = 1024
 _COLUMNS_AT_ONCE = 1 << 13
-# A family is a `pivot` and whether it is `closed`, so that no two of its groups need to be compared.
+# A `family` is named by the `id` of its leading group.
 _GROUPS = (
-    "pivot long, closed boolean, id long, docs array<long>, labels array<long>, sizes array<long>, shingles binary,"
-    " members binary, probes array<long>, entries array<long>"
+    "family long, id long, docs array<long>, labels array<long>, sizes array<long>, shingles binary, members binary,"
+    " probes array<long>, entries array<long>"
 )
 _LINKS = "query_group long, target_group long, left long, right long, settles boolean"
 
@@ -74,7 +75,7 @@ class _Group:
 
 
 def _form_groups(part: pa.Table, min_percent: int) -> Iterator[tuple]:
-    """Connect the documents of one part of a family, and store them as a closed group and an open one."""
+    """Connect the documents of one part. If there are several parts, those not linked to the pivot are set apart."""
     part = part.sort_by("doc")
     docs, sizes, is_guest = (part[name].to_numpy() for name in ("doc", "n_shingles", "is_guest"))
     pivot, n_parts = part["pivot"][0].as_py(), part["n_parts"][0].as_py()
@@ -91,11 +92,12 @@ def _form_groups(part: pa.Table, min_percent: int) -> Iterator[tuple]:
     remaining = offsets[row + 1] - np.arange(len(shared))
     is_probe = 100 * remaining >= min_percent * sizes[row]
     is_entry = (100 + min_percent) * remaining >= 2 * min_percent * sizes[row]
-    for closed in (True, False):
-        if (chosen := (((labels == pivot) | (n_parts == 1)) == closed) & ~is_guest).any():
-            used = members[chosen].any(axis=0)
+    with_pivot = (labels == pivot) | (n_parts == 1)
+    for chosen in (with_pivot & ~is_guest, ~with_pivot):
+        if chosen.any():
+            used, group = members[chosen].any(axis=0), pivot if pivot in docs[chosen] else docs[chosen][0]
             yield (
-                *(pivot, closed, pivot if pivot in docs[chosen] else docs[chosen][0]),
+                *(pivot if with_pivot[chosen][0] else group, group),
                 *(docs[chosen], labels[chosen], sizes[chosen]),
                 *(shingles[used].tobytes(), np.packbits(members[chosen][:, used], axis=1).tobytes()),
                 *(np.unique(shared[chosen[row] & rare]) for rare in (is_probe, is_entry)),
@@ -103,15 +105,15 @@ def _form_groups(part: pa.Table, min_percent: int) -> Iterator[tuple]:
 
 
 def _partition(profiles: DataFrame, sets: DataFrame, min_percent: int, group_documents: int) -> DataFrame:
-    """The groups of the distinct sets. A pivot is a guest in all parts of its family but its own."""
+    """The groups of the distinct sets. A pivot is a guest in all parts of its key but its own."""
     weight = F.greatest(F.count("*"), F.sum("n_shingles") / _SHINGLES_PER_GROUPED_DOCUMENT)
-    families = sets.groupBy("key").agg(
+    pivots = sets.groupBy("key").agg(
         F.max(F.struct("typicality", "doc"))["doc"].alias("pivot"),
         F.least(F.ceil(weight / group_documents), F.count("*")).alias("n_parts"),
     )
     own_part = F.pmod(F.xxhash64("doc", "key"), "n_parts")
     parts = F.when(F.col("doc") == F.col("pivot"), F.expr("sequence(0, n_parts - 1)")).otherwise(F.array(own_part))
-    placed = profiles.select("doc", "shared").join(sets.join(store(families, "families"), "key"), "doc")
+    placed = profiles.select("doc", "shared").join(sets.join(store(pivots, "pivots"), "key"), "doc")
     placed = placed.withColumn("part", F.explode(parts)).withColumn("is_guest", F.col("part") != own_part)
     schema = arrow_schema(_GROUPS)
     return placed.groupBy("pivot", "part").applyInArrow(
@@ -122,16 +124,15 @@ def _partition(profiles: DataFrame, sets: DataFrame, min_percent: int, group_doc
 def _family_pairs(groups: DataFrame) -> DataFrame:
     """The families `query` and `target` that share a rare enough shingle for a link between their groups."""
 
-    def columns(shingles: str, name: str) -> DataFrame:
-        matrix = groups.select("pivot", "closed", F.explode(shingles).alias("shingle")).distinct()
-        return matrix.select(F.struct("pivot", "closed").alias(name), "shingle")
+    def columns(shingles: str, family: str) -> DataFrame:
+        return groups.select(F.col("family").alias(family), F.explode(shingles).alias("shingle")).distinct()
 
-    met = columns("probes", "a").join(columns("entries", "b"), "shingle").where("a != b OR NOT a.closed")
+    met = columns("probes", "a").join(columns("entries", "b"), "shingle").where("a != b")
     return met.select(F.least("a", "b").alias("query"), F.greatest("a", "b").alias("target")).distinct()
 
 
 def _open_groups(pairs: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
-    """For each `query_group` and `target_group`, links between their labels that span what their members connect."""
+    """For each stored `query_group` and `target_group`, links between labels that span what the members connect."""
     schema = arrow_schema(_LINKS)
 
     def spanning_links(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -144,7 +145,6 @@ def _open_groups(pairs: DataFrame, groups: DataFrame, min_percent: int) -> DataF
             for label, root in zip(labels[labels != roots].tolist(), roots[labels != roots].tolist(), strict=True):
                 yield pair["query_group"], pair["target_group"], label, root, bool((roots == root).all())
 
-    pairs = store(pairs, "group-pairs")
     needed = broadcast_if_few(pairs.select(F.explode(F.array("query_group", "target_group")).alias("id")))
     content = F.struct("labels", "sizes", "shingles", "members")
     for side in ("query", "target"):
@@ -154,28 +154,18 @@ def _open_groups(pairs: DataFrame, groups: DataFrame, min_percent: int) -> DataF
 
 
 def _links_between(groups: DataFrame, min_percent: int) -> DataFrame:
-    """Closed families first meet through the groups of their pivots. If that connects both, the rest need not."""
-    families = store(_family_pairs(groups), "family-pairs").selectExpr(
-        "*", "query.pivot AS query_group", "target.pivot AS target_group", "query.closed AND target.closed AS settles"
+    """Families first meet through their leading groups. If that connects both wholly, the other groups need not."""
+    families = store(_family_pairs(groups), "family-pairs")
+    leading = store(_open_groups(families.toDF("query_group", "target_group"), groups, min_percent), "links")
+    settled = leading.where("settles").selectExpr("query_group AS query", "target_group AS target")
+    others = (
+        families.join(settled, ["query", "target"], "left_anti")
+        .join(groups.selectExpr("family AS query", "id AS query_group"), "query")
+        .join(groups.selectExpr("family AS target", "id AS target_group"), "target")
+        .where("query_group != query OR target_group != target")
+        .drop("query", "target")
     )
-    leading = families.where("settles").select("query_group", "target_group")
-    first = store(_open_groups(leading, groups, min_percent), "links")
-
-    def groups_of(side: str) -> DataFrame:
-        sizes = F.struct(F.array_min("sizes").alias("low"), F.array_max("sizes").alias("high"))
-        return groups.select(F.struct("pivot", "closed"), "id", sizes).toDF(side, f"{side}_group", f"{side}_sizes")
-
-    remaining = (
-        families.join(first.where("settles"), ["query_group", "target_group", "settles"], "left_anti")
-        .select("query", "target", "settles")
-        .join(groups_of("query"), "query")
-        .join(groups_of("target"), "target")
-        .where("query != target OR query_group < target_group")
-        .where("NOT (settles AND query_group = query.pivot AND target_group = target.pivot)")
-        .where(f"100 * query_sizes.high >= {min_percent} * target_sizes.low")
-        .where(f"100 * target_sizes.high >= {min_percent} * query_sizes.low")
-    )
-    return first.union(_open_groups(remaining.select("query_group", "target_group"), groups, min_percent))
+    return leading.union(_open_groups(store(others, "group-pairs"), groups, min_percent))
 
 
 def _classes(numbered: DataFrame, shingle_words: int, min_percent: int, group_documents: int) -> DataFrame:
