@@ -103,7 +103,7 @@ class RecompressionSearch:
     """A `RepeatSearch` over words: a window is anchored at its longest symbol, and compared by its signature."""
 
     width: int
-    shard_windows: int
+    shard_size: int
     dtype = np.uint64
     within_documents = False
 

@@ -7,7 +7,7 @@
    leader throughout, so it travels as one piece.
 4. Each shard is searched for equal windows. Anchors only route text, so their collisions cannot change the result.
 
-A leader with more than a shard's worth of windows is dealt over several shards by document. What repeats within one
+A leader with more than a shard's worth of text is dealt over several shards by document. What repeats within one
 of them is settled there. Only the windows that came first in theirs meet again, as 128-bit fingerprints.
 """
 
@@ -55,7 +55,7 @@ class RepeatSearch(Protocol):
     anchor_width: int
     dtype: np.dtype
     within_documents: bool
-    shard_windows: int
+    shard_size: int
 
     def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The symbols of the texts end to end, and the offsets of the texts."""
@@ -206,15 +206,18 @@ class _Shards:
 def _route(segments: DataFrame, search: RepeatSearch) -> tuple[DataFrame, int]:
     """Per `doc` its sorted `segments` with a recurring anchor, each with its leader; and the number of shards."""
     recurs = F.sum("n_places") > 1 if search.within_documents else F.max("doc") > F.min("doc")
-    anchors = segments.groupBy("anchor").agg(F.min("doc"), F.sum("n"), recurs).toDF("anchor", "leader", "n", "recurs")
-    anchors = store(anchors.where("recurs").drop("recurs"), "anchors")
-    n_windows = anchors.agg(F.sum("n")).first()[0] or 1
-    shard_windows = share_of_work(segments.sparkSession, n_windows, search.shard_windows)
-    divided = anchors.groupBy("leader").agg(F.ceil(F.sum("n") / shard_windows).alias("n_parts")).where("n_parts > 1")
-    routes = anchors.drop("n").join(store(divided, "leaders"), "leader", "left").fillna({"n_parts": 1})
+    totals = F.min("doc").alias("leader"), F.sum("n").alias("n"), F.count("*").alias("n_segments")
+    counted = segments.groupBy("anchor").agg(*totals, recurs.alias("recurs"))
+    anchors = store(counted.where("recurs").drop("recurs"), "anchors")
+    # A leader has at least as many pieces as its commonest anchor has segments, and each ends in a whole window.
+    leaders = anchors.groupBy("leader").agg((F.sum("n") + search.width * F.max("n_segments")).alias("size"))
+    n_symbols = leaders.agg(F.sum("size")).first()[0] or 1
+    shard_size = share_of_work(segments.sparkSession, n_symbols, search.shard_size)
+    divided = leaders.select("leader", F.ceil(F.col("size") / shard_size).alias("n_parts")).where("n_parts > 1")
+    routes = anchors.select("anchor", "leader").join(store(divided, "leaders"), "leader", "left").fillna({"n_parts": 1})
     listed = F.sort_array(F.collect_list(F.struct("first", "n", "leader", "n_parts")))
     candidates = store(segments.join(routes, "anchor").groupBy("doc").agg(listed.alias("segments")), "candidates")
-    return candidates, math.ceil(n_windows / shard_windows)
+    return candidates, math.ceil(n_symbols / shard_size)
 
 
 def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:

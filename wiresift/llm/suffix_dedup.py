@@ -23,7 +23,7 @@ class SuffixArraySearch:
     """A `RepeatSearch` over bytes: equal windows are adjacent suffixes with a common prefix of the window's width."""
 
     width: int
-    shard_windows: int
+    shard_size: int
     memory_items: int
     dtype = np.uint8
     within_documents = True
