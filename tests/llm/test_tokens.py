@@ -14,7 +14,7 @@ from tests.llm.corpora import by_id, documents, irregular_rows, prose
 from wiresift.errors import InputError
 from wiresift.frames import local_frame
 from wiresift.llm.bpe import Vocabulary, tokenizer_path
-from wiresift.llm.bpe_codec import BpeCodec
+from wiresift.llm.bpe_codec import compile_codec
 from wiresift.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from wiresift.llm.token_counts import PrefixCounter, count_tokens, longest_prefix_within, tokens_in_prefix
 from wiresift.llm.transducer import Transducer, compile_transducer
@@ -42,7 +42,7 @@ def counter():
 
 @pytest.fixture(scope="module")
 def codec(docs):
-    return BpeCodec.compile(docs, tokenizer_path(WORD_TOKENIZER), lexicon_words=300)
+    return compile_codec(docs, tokenizer_path(WORD_TOKENIZER), lexicon_words=300)
 
 
 def ids_of(tokenizer, text):
@@ -99,14 +99,14 @@ def test_each_row_is_encoded_and_unknown_ids_are_skipped(spark, codec, irregular
 
 def test_an_empty_table_gives_no_rows(no_docs):
     assert count_tokens(no_docs, tokenizer_path(BYTE_TOKENIZER)).collect() == []
-    assert BpeCodec.compile(no_docs, tokenizer_path(WORD_TOKENIZER)).round_trip(no_docs).collect() == []
+    assert compile_codec(no_docs, tokenizer_path(WORD_TOKENIZER)).round_trip(no_docs).collect() == []
 
 
 def test_a_tokenizer_of_the_other_kind_is_refused(no_docs):
     with pytest.raises(InputError, match="unchanged"):
         count_tokens(no_docs, tokenizer_path(WORD_TOKENIZER))
     with pytest.raises(InputError, match="white space"):
-        BpeCodec.compile(no_docs, tokenizer_path(BYTE_TOKENIZER))
+        compile_codec(no_docs, tokenizer_path(BYTE_TOKENIZER))
 
 
 def mapped(lexicon, folder):

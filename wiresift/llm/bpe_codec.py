@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wiresift.errors import InputError
 from wiresift.llm.arrays import offsets_of, pack, unpack
 from wiresift.llm.bpe import SHORT_WORD, Vocabulary
-from wiresift.llm.corpus import broadcast_model, map_slices, texts_of
+from wiresift.llm.corpus import broadcast_model, map_slices, store, texts_of
 from wiresift.llm.transducer import Transducer, compile_transducer
 from wiresift.storage import new_folder, open_location, qualify
 
@@ -93,6 +93,16 @@ def _merged(vocabulary: Vocabulary, words: pa.Array) -> pa.ListArray:
     return _replaced(ids, specials, pa.array(special_ids, ids.type))
 
 
+def _most_frequent(totals: DataFrame, n_words: int) -> pa.Array:
+    """At most `n_words` by falling count, then by spelling.
+
+    Each must make up one in `20 * n_words` of the corpus. No more than that many can, which bounds the final sort.
+    """
+    least = (totals.agg(F.sum("n")).first()[0] or 0) / max(20 * n_words, 1)
+    ranked = totals.where(F.col("n") >= least).orderBy(F.desc("n"), "word")
+    return ranked.limit(n_words).toArrow()["word"].combine_chunks()
+
+
 @dataclass(frozen=True)
 class BpeCodec:
     """Encodes and decodes with a tokenizer that drops white space and marks the ends of words."""
@@ -100,33 +110,6 @@ class BpeCodec:
     vocabulary: Broadcast
     lexicon_file: str
 
-    @classmethod
-    def compile(cls, docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> "BpeCodec":
-        """Compile the `lexicon_words` most frequent short words of `docs`, ties by spelling, into the shared folder.
-
-        That bounds what is collected, and affects speed only.
-        """
-        spark, loaded = docs.sparkSession, Vocabulary(tokenizer_file)
-        if loaded.has_decoder or not _splits_plainly(loaded):
-            raise InputError(f"{tokenizer_file} must lower-case, drop white space and have no decoder of its own.")
-        vocabulary = broadcast_model(spark, loaded)
-
-        def count(rows: pa.RecordBatch) -> list:
-            words, numbers = _split(vocabulary.value, rows["text"])
-            return [words, np.bincount(numbers.values.to_numpy())]
-
-        counts = map_slices(texts_of(docs), count, "word binary, n long", limit=_SLICE_BYTES)
-        totals = counts.where(F.length("word") <= SHORT_WORD).groupBy("word").agg(F.sum("n").alias("n"))
-        frequent = totals.orderBy(F.desc("n"), "word").limit(lexicon_words).toArrow()["word"].combine_chunks()
-        lexicon = dict(zip(frequent.to_pylist(), _merged(loaded, frequent).to_pylist(), strict=True))
-        folder, name = qualify(spark, new_folder(spark, "lexicon")), f"lexicon-{uuid.uuid4().hex}.fst"
-        file_system, path = open_location(folder)
-        file_system.create_dir(path)
-        with file_system.open_output_stream(f"{path}/{name}") as stream:
-            stream.write(compile_transducer(lexicon))
-        spark.sparkContext.addFile(f"{folder}/{name}")
-        return cls(vocabulary, name)
-
     def encode(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `n_tokens` and `ids`, packed as little-endian unsigned 32-bit integers as trainers read them.
 
@@ -171,3 +154,30 @@ class BpeCodec:
         if tokens.null_count:
             offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[offsets]
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.drop_null()), " ")
+
+
+def compile_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> BpeCodec:
+    """Compile up to `lexicon_words` of the most frequent short words of `docs` into the shared folder.
+
+    That bounds what is collected, and affects speed only.
+    """
+    spark, loaded = docs.sparkSession, Vocabulary(tokenizer_file)
+    if loaded.has_decoder or not _splits_plainly(loaded):
+        raise InputError(f"{tokenizer_file} must lower-case, drop white space and have no decoder of its own.")
+    vocabulary = broadcast_model(spark, loaded)
+
+    def count(rows: pa.RecordBatch) -> list:
+        words, numbers = _split(vocabulary.value, rows["text"])
+        return [words, np.bincount(numbers.values.to_numpy())]
+
+    counts = map_slices(texts_of(docs), count, "word binary, n long", limit=_SLICE_BYTES)
+    short = counts.where(F.length("word") <= SHORT_WORD)
+    frequent = _most_frequent(store(short.groupBy("word").agg(F.sum("n").alias("n")), "words"), lexicon_words)
+    lexicon = dict(zip(frequent.to_pylist(), _merged(loaded, frequent).to_pylist(), strict=True))
+    folder, name = qualify(spark, new_folder(spark, "lexicon")), f"lexicon-{uuid.uuid4().hex}.fst"
+    file_system, path = open_location(folder)
+    file_system.create_dir(path)
+    with file_system.open_output_stream(f"{path}/{name}") as stream:
+        stream.write(compile_transducer(lexicon))
+    spark.sparkContext.addFile(f"{folder}/{name}")
+    return BpeCodec(vocabulary, name)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiresift.llm.bpe import tokenizer_path
-from wiresift.llm.bpe_codec import BpeCodec
+from wiresift.llm.bpe_codec import compile_codec
 from wiresift.llm.corpus import read_documents
 from wiresift.llm.decontamination import find_contamination
 from wiresift.llm.jaccard_join import similarity_classes
@@ -140,7 +140,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
     """`doc_id`, `n_tokens`, digests of the ids and of the text decoded from them, and the packed `ids`."""
-    codec = BpeCodec.compile(docs, tokenizer_path(WORD_TOKENIZER))
+    codec = compile_codec(docs, tokenizer_path(WORD_TOKENIZER))
     return codec.round_trip(docs).select(
         "doc_id",
         "n_tokens",
