@@ -20,6 +20,7 @@ from wiresift.storage import materialize, new_folder, open_location, qualify
 SLICE_BYTES = 1 << 19
 # Rows of a few numbers each: at most about 100 MB.
 MAX_BROADCAST_KEYS = 4_000_000
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 9 << 20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +122,21 @@ def slices_of(rows: pa.RecordBatch | pa.Table, column: str = "text", limit: int
     return (rows.slice(start, length) for start, length in bounded_slices(sizes, limit))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send text to Python in batches of a few megabytes.
+
+    A task holds several copies of a batch outside the JVM's heap, which at Spark's default take hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Spark keeps idle Python workers, which would otherwise hold on to it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_slices(
     frame: DataFrame,
     work: Callable[[pa.RecordBatch], Sequence],
@@ -135,5 +151,7 @@ def map_slices(
         for batch in batches:
             for rows in slices_of(batch, column, limit):
                 yield as_batch(work(rows), target)
+        release_memory()
 
+    use_small_batches(frame.sparkSession)
     return frame.mapInArrow(task, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wiresift.frames import arrow_rows, arrow_schema
 from wiresift.llm.arrays import changes, pack, ranges, runs, unpack, window_names
-from wiresift.llm.corpus import share_of_work, slices_of
+from wiresift.llm.corpus import release_memory, share_of_work, slices_of
 from wiresift.llm.words import split_words
 
 BLOCK_BYTES = 6 << 20
@@ -101,9 +101,12 @@ def shingle_profiles(texts: DataFrame, width: int, min_percent: int, block_bytes
             yield doc, doc_id, len(shingles), *_profile(shingles, levels[start : start + len(shingles)], min_percent)
             start += len(shingles)
 
+    def profile(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = arrow_rows(profiles(block, answers), schema)
+        release_memory()
+        return pa.table(rows)
+
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(n_blocks))).groupBy("block")
     questions = blocks.applyInArrow(ask, "block long, bucket long, shingles binary, counts binary")
     answers = questions.groupBy("bucket").applyInArrow(answer, "block long, bucket long, levels binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, answers: pa.table(arrow_rows(profiles(block, answers), schema)), PROFILES
-    )
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(profile, PROFILES)
