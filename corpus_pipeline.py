@@ -7,7 +7,7 @@ the last return their input's columns, nulls and extra columns included. An empt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.llm.corpus import read_documents, store
+from wiresift.llm.corpus import read_documents, store, use_small_batches
 from wiresift.llm.decontamination import drop_contaminated
 from wiresift.llm.jaccard_join import drop_near_duplicates
 from wiresift.llm.personal_data import redacted
@@ -33,6 +33,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks and bring `n_chars` up to date. Every row stays, and a null text stays null."""
+    use_small_batches(spark)
     masked = docs.withColumn("text", redacted(F.col("text")))
     n_chars = F.coalesce(F.length("text"), "n_chars")
     return masked.withColumn("n_chars", n_chars) if "n_chars" in docs.columns else masked
