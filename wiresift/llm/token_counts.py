@@ -21,7 +21,7 @@ from wiresift.llm.bpe import SHORT_WORD, Vocabulary, token_bytes
 from wiresift.llm.corpus import broadcast_model, map_slices, texts_of
 
 # Equal words of a slice are solved once, so larger slices save work and cost memory.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 3 << 20
 # A letter, a digit and a sign. A character's class is the number of the one it continues, or else white space.
 _CLASS_SAMPLES = "a1!"
 _SPACE = len(_CLASS_SAMPLES)
@@ -231,7 +231,7 @@ def count_tokens(
 
     schema = "doc_id long, n_bytes long, n_tokens long, chars_within array<long>"
     sized = texts_of(docs).withColumn("n_bytes", F.octet_length("text"))
-    return map_slices(sized, count, f"{schema}, prefix_tokens array<int>" if keep_table else schema)
+    return map_slices(sized, count, f"{schema}, prefix_tokens array<int>" if keep_table else schema, limit=_SLICE_BYTES)
 
 
 def tokens_in_prefix(prefix_tokens: Column, n_chars: Column | int) -> Column:
