@@ -1,5 +1,7 @@
 import os
+import uuid
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -59,10 +61,20 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
         spark.conf.set(key, str(value))
 
     yield change
-    for key in changed:
+    for key in reversed(changed):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def remote_store(configure: Callable[[str, object], None], tmp_path: Path) -> str:
+    """Mount `tmp_path` at a location that only Spark can open, and keep the shared folder there."""
+    name = uuid.uuid4().hex
+    configure(f"fs.viewfs.mounttable.{name}.link./store", tmp_path.as_uri())
+    configure("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    configure("spark.checkpoint.dir", f"viewfs://{name}/store/shared")
+    return f"viewfs://{name}/store"
+
+
 @pytest.fixture
 def small_slices(configure: Callable[[str, object], None]) -> None:
     """Make groups of a few dozen rows heavy, so that small tables take the paths meant for floods."""

@@ -64,7 +64,7 @@ def test_the_current_run_never_holds_anything_of_an_earlier_one(spark, tmp_path,
     inputs = write_tree(tmp_path / "in", {"a.csv": FLOW_CSV, "normal.pcap": pcap(HANDSHAKE)})
     output = write_tree(tmp_path / "out", {"notes.txt": b"not the job's"})
     runs = RunFolders(spark, output)
-    always = {"_COMPLETE", "scaler", "cleaning_audit", "ingest_audit", "etl_report.csv"}
+    always = {"_COMPLETE", "._COMPLETE.crc", "scaler", "cleaning_audit", "ingest_audit", "etl_report.csv"}
 
     def datasets_after(job, **settings):
         job(spark, inputs, output, etl.EtlSettings(**settings))

@@ -10,7 +10,8 @@ import pytest
 from tests.comparing import assert_same_rows
 from wiresift.errors import InputError
 from wiresift.frames import collect_bounded, local_frame, run_together, session_setting
-from wiresift.sinks.batch_tables import AppendTable, KeyedTable, hash_buckets
+from wiresift.sinks.batch_tables import AppendTable, KeyedTable, hash_buckets, range_buckets
+from wiresift.sinks.runs import RunFolders
 from wiresift.storage import job_scope, materialize, shared_folder
 
 SCHEMA = "key string, value int"
@@ -37,6 +38,32 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_scratch_tables_are_removed_from_a_store_that_only_spark_can_open(spark, remote_store, tmp_path):
+    with job_scope(spark):
+        assert materialize(spark.range(3), "test").count() == 3
+        assert len(list(tmp_path.glob("shared/*"))) == 1
+    assert not list(tmp_path.glob("shared/*"))
+
+
+def test_runs_and_batches_are_kept_in_a_store_that_only_spark_can_open(spark, remote_store):
+    runs = RunFolders(spark, f"{remote_store}/output of today")
+    finished, stopped = runs.begin(), runs.begin()
+    runs.complete(finished)
+    assert (runs.current(), runs.latest()) == (finished, stopped)
+    table = KeyedTable(spark, f"{finished}/table", SCHEMA, ["key"], hash_buckets("key", 2))
+    for rows in ([("a", 1), ("b", 1)], [("a", 2)]):
+        table.upsert(local_frame(spark, rows, SCHEMA))
+    assert_same_rows(table.read(), [("a", 2), ("b", 1)])
+
+
+def test_a_repeated_batch_replaces_all_its_buckets_whatever_the_overwrite_mode(spark, tmp_path, configure):
+    configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["value"], range_buckets("value", 1))
+    for value in (1, 2):
+        table.write(0, local_frame(spark, [("a", value)], SCHEMA))
+    assert_same_rows(table.read(), [("a", 2)])
+
+
 def test_a_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
     key = "spark.sql.maxMetadataStringLength"
     before, first, second = spark.conf.get(key), ExitStack(), ExitStack()

@@ -9,12 +9,11 @@ import re
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wiresift.frames import conform, derive, join_null_safe, local_frame
 from wiresift.functions.sql import floor_div
-from wiresift.storage import open_location, qualify
+from wiresift.storage import Folder
 
 _COMPLETE = "_COMPLETE"
 # A bucket of a keyed table is folded once this many batches have changed it, so that readers never replay more.
@@ -42,22 +41,29 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark, self.folder, self.schema = spark, folder, schema
-        self._file_system, self._path = open_location(qualify(spark, folder))
+        self._files = Folder(spark, folder)
 
-    def batches(self, before: int | None = None) -> list[int]:
+    def is_complete(self, batch: int) -> bool:
+        return self._files.has(_mark(batch))
+
+    def batches(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        wanted = [number for number in self.numbers_in("", "batch") if before is None or number < before]
-        marks = self._file_system.get_file_info([self._mark(number) for number in wanted])
-        return [number for number, mark in zip(wanted, marks) if mark.is_file]
+        return list(filter(self.is_complete, self.numbers_in("", "batch")))
+
+    def last_batch(self, before: int | None = None) -> int:
+        """The highest complete batch, or -1. A batch that follows a complete one finds it without a listing."""
+        if before is not None and self.is_complete(before - 1):
+            return before - 1
+        earlier = [number for number in self.numbers_in("", "batch") if before is None or number < before]
+        return next(filter(self.is_complete, reversed(earlier)), -1)
 
     def numbers_in(self, folder: str, name: str) -> list[int]:
         """Each n for which one of the table's folders has a child `name=n`, ascending."""
-        children = self._file_system.get_file_info(fs.FileSelector(f"{self._path}/{folder}", allow_not_found=True))
-        matches = (re.fullmatch(rf"{name}=(-?\d+)", child.base_name) for child in children)
+        matches = (re.fullmatch(rf"{name}=(-?\d+)", child) for child in self._files.names(folder))
         return sorted(int(match[1]) for match in matches if match)
 
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return self.last_batch() + 1
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         return self.read_folders(f"batch={number}" for number in (self.batches() if batches is None else batches))
@@ -73,16 +79,10 @@ class AppendTable:
 
     def complete(self, batch: int, note: object = None) -> None:
         """Mark a batch as complete, in one step, with a note for its readers."""
-        with self._file_system.open_output_stream(f"{self._mark(batch)}.partial") as stream:
-            stream.write(json.dumps(note).encode())
-        self._file_system.move(f"{self._mark(batch)}.partial", self._mark(batch))
+        self._files.write(_mark(batch), json.dumps(note).encode())
 
     def note_of(self, batch: int) -> object:
-        with self._file_system.open_input_stream(self._mark(batch)) as stream:
-            return json.loads(stream.read())
-
-    def _mark(self, batch: int) -> str:
-        return f"{self._path}/batch={batch}/{_COMPLETE}"
+        return json.loads(self._files.read(_mark(batch)))
 
 
 class KeyedTable:
@@ -129,7 +129,7 @@ class KeyedTable:
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or updated; none if it is not complete."""
-        stored = self._stored.read([number for number in self._stored.batches(batch + 1)[-1:] if number == batch])
+        stored = self._stored.read([batch] if self._stored.is_complete(batch) else [])
         return stored.where(f"_batch = {batch} AND NOT _deleted").drop("_batch", "_deleted")
 
     def write(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
@@ -141,7 +141,7 @@ class KeyedTable:
             current = self._newest(self._stored.read_folders(_folders(folded)))
             changes = changes.union(self._stamped(current, batch - 1, False))
         placed = derive(changes, {"bucket": self._buckets.number}).hint("rebalance", "bucket")
-        placed.sortWithinPartitions("bucket", *self.keys).write.parquet(
+        placed.sortWithinPartitions("bucket", *self.keys).write.option("partitionOverwriteMode", "static").parquet(
             f"{self._stored.folder}/batch={batch}", mode="overwrite", partitionBy="bucket"
         )
         for bucket in self._stored.numbers_in(f"batch={batch}", "bucket"):
@@ -165,8 +165,8 @@ class KeyedTable:
 
     def _parts(self, before: int | None) -> dict[int, list[int]]:
         """For each bucket, the batches that hold its rows."""
-        latest = self._stored.batches(before)[-1:]
-        return dict(self._stored.note_of(*latest)) if latest else {}
+        latest = self._stored.last_batch(before)
+        return dict(self._stored.note_of(latest)) if latest >= 0 else {}
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC, _deleted)"
@@ -176,5 +176,9 @@ class KeyedTable:
         return conform(derive(rows, {"_batch": str(batch), "_deleted": str(deleted)}), self._stored.schema)
 
 
+def _mark(batch: int) -> str:
+    return f"batch={batch}/{_COMPLETE}"
+
+
 def _folders(parts: dict[int, list[int]]) -> list[str]:
     return [f"batch={batch}/bucket={bucket}" for bucket, batches in parts.items() for batch in batches]

@@ -7,11 +7,10 @@ that stops changes nothing for readers, and nothing is ever deleted.
 import re
 import uuid
 
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from wiresift.errors import InputError
-from wiresift.storage import open_location, qualify
+from wiresift.storage import Folder
 
 _RUN_NAME = re.compile(r"run-(\d{6})-[0-9a-f]{8}")
 _COMPLETE = "_COMPLETE"
@@ -19,37 +18,35 @@ _COMPLETE = "_COMPLETE"
 
 class RunFolders:
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._output_dir = output_dir.rstrip("/")
-        self._file_system, self._path = open_location(qualify(spark, self._output_dir))
+        self._output = Folder(spark, output_dir)
 
     def begin(self) -> str:
         """Make the folder of a new run."""
         number = max((int(_RUN_NAME.fullmatch(name)[1]) for name in self._names()), default=0) + 1
         name = f"run-{number:06}-{uuid.uuid4().hex[:8]}"
-        self._file_system.create_dir(f"{self._path}/{name}")
-        return f"{self._output_dir}/{name}"
+        self._output.make(name)
+        return f"{self._output.location}/{name}"
 
     def complete(self, run_dir: str) -> None:
-        self._file_system.open_output_stream(f"{self._path}/{run_dir.rpartition('/')[2]}/{_COMPLETE}").close()
+        self._output.write(f"{run_dir.rpartition('/')[2]}/{_COMPLETE}", b"")
 
     def current(self) -> str:
         """The folder of the latest complete run."""
         for name in reversed(self._names()):
-            if self._file_system.get_file_info(f"{self._path}/{name}/{_COMPLETE}").is_file:
-                return f"{self._output_dir}/{name}"
-        raise InputError(f"No run has been completed in {self._output_dir}.")
+            if self._output.has(f"{name}/{_COMPLETE}"):
+                return f"{self._output.location}/{name}"
+        raise InputError(f"No run has been completed in {self._output.location}.")
 
     def latest(self) -> str:
         """The folder of the latest run, even if it failed."""
         if not (names := self._names()):
-            raise InputError(f"No run has been started in {self._output_dir}.")
-        return f"{self._output_dir}/{names[-1]}"
+            raise InputError(f"No run has been started in {self._output.location}.")
+        return f"{self._output.location}/{names[-1]}"
 
     def superseded(self) -> list[str]:
         """The folders before the current one, for a retention job to remove."""
-        folders = [f"{self._output_dir}/{name}" for name in self._names()]
+        folders = [f"{self._output.location}/{name}" for name in self._names()]
         return folders[: folders.index(self.current())]
 
     def _names(self) -> list[str]:
-        children = self._file_system.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
-        return sorted(child.base_name for child in children if _RUN_NAME.fullmatch(child.base_name))
+        return sorted(filter(_RUN_NAME.fullmatch, self._output.names()))

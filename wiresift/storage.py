@@ -5,11 +5,12 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # The JVM only interprets methods of more bytes than this.
 _LARGEST_COMPILED_METHOD = 8000
 
-_scratch_tables: ContextVar[list[str] | None] = ContextVar("scratch_tables", default=None)
+_scratch_tables: ContextVar[list["ScratchFolder"] | None] = ContextVar("scratch_tables", default=None)
 
 
 @lru_cache(maxsize=1)
@@ -37,7 +38,7 @@ def qualify(spark: SparkSession, location: str) -> str:
 
 
 def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a qualified location."""
+    """The Arrow file system and path of a qualified location, for raw files that tasks read piece by piece."""
     scheme, authority = urlsplit(location)[:2]
     path = location.removeprefix(f"{scheme}:").removeprefix(f"//{authority}") if scheme else location
     if scheme in ("", "file"):
@@ -63,26 +64,73 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/wiresift-{purpose}-{uuid.uuid4().hex}"
 
 
+class Folder:
+    """Listings and small files beside Spark's tables, through the session's own file systems and credentials.
+
+    Names are relative to the folder. A `Folder` cannot be sent to tasks.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.location = location.rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_system = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def uri(self, name: str) -> str:
+        return self._file_system.makeQualified(self._path(name)).toUri().toString()
+
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._path(name))
+
+    def names(self, subfolder: str = "") -> list[str]:
+        """What lies directly in the folder or in one below it; nothing if that does not exist."""
+        children = self._file_system.listStatus(self._path(subfolder)) if self.has(subfolder) else []
+        return [child.getPath().getName() for child in children]
+
+    def make(self, subfolder: str) -> None:
+        self._file_system.mkdirs(self._path(subfolder))
+
+    def read(self, name: str) -> bytes:
+        with closing(self._file_system.open(self._path(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, name: str, content: bytes) -> None:
+        """Write a new file, which appears whole or not at all."""
+        partial = self._path(f"{name}.partial")
+        with closing(self._file_system.create(partial)) as stream:
+            stream.write(content)
+        if not self._file_system.rename(partial, self._path(name)):
+            raise OSError(f"Cannot write {self.location}/{name}.")
+
+    def _path(self, name: str = "") -> JavaObject:
+        return self._new_path(f"{self.location}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A new folder inside the shared one. The library removes no other kind."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, new_folder(spark, purpose))
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        frame.write.parquet(self.location)
+        return frame.sparkSession.read.schema(frame.schema).parquet(self.location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path(), True)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into a Parquet table in the shared folder and return that table.
 
     Unlike a cache, the table survives the loss of executors, and later passes read only the columns they need. It is
     removed when the surrounding `job_scope` ends, or else when the program does.
     """
-    spark = frame.sparkSession
-    location = qualify(spark, new_folder(spark, purpose))
-    frame.write.parquet(location)
+    folder = ScratchFolder(frame.sparkSession, purpose)
     if (tables := _scratch_tables.get()) is not None:
-        tables.append(location)
+        tables.append(folder)
     else:
-        atexit.register(_remove_scratch_table, location)
-    return spark.read.schema(frame.schema).parquet(location)
-
-
-def _remove_scratch_table(location: str) -> None:
-    file_system, path = open_location(location)
-    with suppress(FileNotFoundError):
-        file_system.delete_dir(path)
+        atexit.register(folder.remove)
+    return folder.store(frame)
 
 
 @contextmanager
@@ -92,12 +140,12 @@ def job_scope(spark: SparkSession) -> Iterator[None]:
     Inside, Spark splits the huge methods that scaling a wide table generates, which makes such passes three times
     faster.
     """
-    tables: list[str] = []
+    tables: list[ScratchFolder] = []
     token = _scratch_tables.set(tables)
     try:
         with session_setting(spark, "spark.sql.codegen.hugeMethodLimit", _LARGEST_COMPILED_METHOD):
             yield
     finally:
         _scratch_tables.reset(token)
-        for location in tables:
-            _remove_scratch_table(location)
+        for folder in tables:
+            folder.remove()
