@@ -5,6 +5,7 @@ transducer, which every executor maps into memory. Other words are merged when t
 on what the lexicon holds.
 """
 
+import atexit
 import re
 import string
 import uuid
@@ -22,7 +23,7 @@ from wiresift.llm.arrays import offsets_of, pack, unpack
 from wiresift.llm.bpe import SHORT_WORD, Vocabulary
 from wiresift.llm.corpus import broadcast_model, map_slices, store, texts_of
 from wiresift.llm.transducer import Transducer, compile_transducer
-from wiresift.storage import new_folder, open_location, qualify
+from wiresift.storage import ScratchFolder
 
 LEXICON_WORDS = 100_000
 # Equal words of a slice are looked up once, so larger slices save work and cost memory.
@@ -174,10 +175,9 @@ def compile_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEX
     short = counts.where(F.length("word") <= SHORT_WORD)
     frequent = _most_frequent(store(short.groupBy("word").agg(F.sum("n").alias("n")), "words"), lexicon_words)
     lexicon = dict(zip(frequent.to_pylist(), _merged(loaded, frequent).to_pylist(), strict=True))
-    folder, name = qualify(spark, new_folder(spark, "lexicon")), f"lexicon-{uuid.uuid4().hex}.fst"
-    file_system, path = open_location(folder)
-    file_system.create_dir(path)
-    with file_system.open_output_stream(f"{path}/{name}") as stream:
-        stream.write(compile_transducer(lexicon))
-    spark.sparkContext.addFile(f"{folder}/{name}")
+    folder, name = ScratchFolder(spark, "lexicon"), f"lexicon-{uuid.uuid4().hex}.fst"
+    # Every executor that joins later fetches the added files, so the lexicon must outlast any one job.
+    atexit.register(folder.remove)
+    folder.write(name, compile_transducer(lexicon))
+    spark.sparkContext.addFile(folder.uri(name))
     return BpeCodec(vocabulary, name)

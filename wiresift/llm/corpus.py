@@ -14,7 +14,7 @@ from wiresift.errors import require_columns
 from wiresift.frames import arrow_schema, session_setting
 from wiresift.llm.arrays import bounded_slices
 from wiresift.sources.tables import read_table
-from wiresift.storage import materialize, new_folder, open_location, qualify
+from wiresift.storage import ScratchFolder, materialize
 
 # Texts are worked on in slices of about this size, so that the arrays made from them stay in the CPU's cache.
 SLICE_BYTES = 1 << 19
@@ -72,14 +72,11 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def stored_briefly(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Store a large step for the length of a block only."""
-    spark = frame.sparkSession
-    location = qualify(spark, new_folder(spark, purpose))
-    frame.write.parquet(location)
+    folder = ScratchFolder(frame.sparkSession, purpose)
     try:
-        yield spark.read.schema(frame.schema).parquet(location)
+        yield folder.store(frame)
     finally:
-        file_system, path = open_location(location)
-        file_system.delete_dir(path)
+        folder.remove()
 
 
 def broadcast_if_few(keys: DataFrame, n_rows: int | None = None) -> DataFrame:
