@@ -4,15 +4,18 @@ import hashlib
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.comparing import assert_matches_sql
 from tests.llm import brute_force
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, prose
 from wiresift.llm import queries
 from wiresift.llm.bpe import tokenizer_path
+from wiresift.queries.definitions import definition
 
 
 def column_by_id(data_dir, table, column):
@@ -43,6 +46,22 @@ def assert_report(spark, data_dir, sample):
     return check
 
 
+@pytest.fixture(scope="module")
+def awkward_corpus_dir(tmp_path_factory, texts):
+    folder = tmp_path_factory.mktemp("corpus")
+    items = [prose(2, 70), prose(4, 13), prose(5, 12), "TWO, words!", "word", "", None]
+    pq.write_table(pa.table({"doc_id": list(texts), "text": list(texts.values())}), folder / "documents.parquet")
+    pq.write_table(pa.table({"item_id": range(8, 8 + len(items)), "text": items}), folder / "benchmark.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("tables", ["small_data_dir", "awkward_corpus_dir"])
+@pytest.mark.parametrize("name", sorted(path.stem for path in queries.SQL_FOLDER.glob("*.sql")))
+def test_reports_equal_their_sql(spark, request, tables, name):
+    folder = request.getfixturevalue(tables)
+    assert_matches_sql(getattr(queries, name)(spark, folder), definition(name, queries.SQL_FOLDER), folder)
+
+
 def test_quality_scores_predict_held_out_labels(spark, data_dir, sample):
     rows, labels = by_id(queries.quality_scores(spark, data_dir)), column_by_id(data_dir, "labels", "quality")
     held_out = {doc_id for doc_id in sample if zlib.crc32(str(doc_id).encode()) % 5 == 0}
@@ -130,6 +149,13 @@ def test_bpe_round_trip(assert_report):
     assert_report(queries.bpe_round_trip, expected)
 
 
+@pytest.mark.parametrize("query", [queries.repeated_passages, queries.bpe_round_trip])
+def test_the_shared_folder_may_be_one_that_only_spark_can_open(spark, small_data_dir, request, tmp_path, query):
+    expected = by_id(query(spark, small_data_dir))
+    request.getfixturevalue("remote_store")
+    assert by_id(query(spark, small_data_dir)) == expected and list(tmp_path.glob("shared/*"))
+
+
 def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir, sample, monkeypatch):
     inputs = []
 

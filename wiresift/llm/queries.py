@@ -1,8 +1,11 @@
 """Ready-made corpus reports. Each applies one operator to the whole `documents` table of a data folder.
 
-Texts, spans and token ids are reported as SHA-256 digests, which makes two runs cheap to compare.
+Texts, spans and token ids are reported as SHA-256 digests, which makes two runs cheap to compare. `SQL_FOLDER` states
+some of the reports as plain single-machine SQL for DuckDB, for tables whose ids are unique and not null.
 """
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ from wiresift.llm.suffix_dedup import remove_repeated_bytes
 from wiresift.llm.token_counts import count_tokens
 from wiresift.sources.tables import read_table
 
+SQL_FOLDER = Path(__file__).with_name("sql")
+
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 1024
