@@ -32,10 +32,11 @@ def fit_flow_forest(
     """An Isolation Forest with its threshold, and the `score` and `prediction` of the flows it was fitted on.
 
     Only flows whose measures are all known and not negative take part. Rows with equal `session_id` must be copies.
+    `flows` is read a few times.
     """
     points = flows.where(SCORABLE).select("session_id", *named(_FLOW_FEATURES))
-    points = materialize(number_copies(points, ["session_id"]), "points")
-    forest = IsolationForest.fit(points, list(_FLOW_FEATURES), ["session_id", "copy_no"], seed=seed)
+    numbered = number_copies(points, ["session_id"])
+    forest = IsolationForest.fit(numbered, list(_FLOW_FEATURES), ["session_id", "copy_no"], seed=seed)
     scored = materialize(points.select("session_id", forest.score().alias("score")), "scores")
     forest = replace(forest, threshold=score_thresholds(scored, ["score"], contamination)["score"])
     return forest, derive(scored, {"prediction": _prediction(forest)})
