@@ -12,7 +12,7 @@ from wiresift.errors import InputError
 from wiresift.frames import collect_bounded, local_frame, run_together, session_setting
 from wiresift.sinks.batch_tables import AppendTable, KeyedTable, hash_buckets, range_buckets
 from wiresift.sinks.runs import RunFolders
-from wiresift.storage import job_scope, materialize, shared_folder
+from wiresift.storage import job_scope, materialize, materialize_result, shared_folder
 
 SCHEMA = "key string, value int"
 
@@ -45,6 +45,13 @@ def test_scratch_tables_are_removed_from_a_store_that_only_spark_can_open(spark,
     assert not list(tmp_path.glob("shared/*"))
 
 
+def test_only_the_result_of_a_job_outlives_it(spark, remote_store, tmp_path):
+    with job_scope(spark):
+        result = materialize_result(spark, lambda: materialize(spark.range(5), "step").where("id > 1"), "result")
+        assert result.count() == 3 and ["result" in path.name for path in tmp_path.glob("shared/*")] == [True]
+    assert not list(tmp_path.glob("shared/*"))
+
+
 def test_runs_and_batches_are_kept_in_a_store_that_only_spark_can_open(spark, remote_store):
     runs = RunFolders(spark, f"{remote_store}/output of today")
     finished, stopped = runs.begin(), runs.begin()

@@ -4,7 +4,7 @@ import atexit
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from functools import lru_cache
@@ -125,12 +125,24 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the table survives the loss of executors, and later passes read only the columns they need. It is
     removed when the surrounding `job_scope` ends, or else when the program does.
     """
-    folder = ScratchFolder(frame.sparkSession, purpose)
+    return scratch_folder(frame.sparkSession, purpose).store(frame)
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`materialize` what a job of many steps returns, and remove the tables that it made on the way."""
+    folder = scratch_folder(spark, purpose)
+    with job_scope(spark):
+        return folder.store(job())
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
+    """A new folder that is removed when the surrounding `job_scope` ends, or else when the program does."""
+    folder = ScratchFolder(spark, purpose)
     if (tables := _scratch_tables.get()) is not None:
         tables.append(folder)
     else:
         atexit.register(folder.remove)
-    return folder.store(frame)
+    return folder
 
 
 @contextmanager
