@@ -1,8 +1,9 @@
-"""Small corpora for the tests. All their prose is made up."""
+"""Small corpora for the tests. All their prose and vectors are made up."""
 
 import random
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from wiresift.frames import local_frame
@@ -56,6 +57,21 @@ def awkward_texts() -> dict[int, str | None]:
     return dict(zip(random.Random(0).sample(range(-50, 5000), len(texts)), texts, strict=True))
 
 
+def cluster(seed: int, size: int, spread: float, width: int = 64) -> list[list[float]]:
+    """Vectors of any length around one direction. Two of them have a cosine of about 1 / (1 + spread^2)."""
+    draw = np.random.default_rng(seed)
+    vectors = draw.standard_normal(width) + spread * draw.standard_normal((size, width))
+    return (vectors * draw.uniform(0.1, 10, (size, 1))).tolist()
+
+
+def clustered_vectors() -> dict[int, list | None]:
+    """Unrelated vectors, copies, tight clusters and vectors that cannot be compared, under shuffled ids."""
+    vectors = [*cluster(0, 300, 100), *cluster(1, 1, 0) * 30, *cluster(2, 150, 0.1), *cluster(3, 2, 0.1)]
+    spoiled = ([odd, *cluster(1, 1, 0)[0][1:]] for odd in (None, np.nan, np.inf, -np.inf))
+    vectors += [None, [0.0] * 64, *spoiled] * 2
+    return dict(zip(random.Random(0).sample(range(-50, 5000), len(vectors)), vectors, strict=True))
+
+
 def irregular_rows() -> list[tuple]:
     """Rows of `SCHEMA` with a repeated row, an id with two texts, null ids and nulls everywhere else."""
     pairs = [(1, prose(1, 80)), (1, prose(1, 80)), (2, prose(2, 80)), (2, prose(3, 80)), (3, None), (4, "")]

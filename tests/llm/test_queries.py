@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.comparing import assert_matches_sql
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, prose
+from tests.llm.corpora import by_id, clustered_vectors, prose
 from wiresift.llm import queries
 from wiresift.llm.bpe import tokenizer_path
 from wiresift.queries.definitions import definition
@@ -52,6 +52,9 @@ def awkward_corpus_dir(tmp_path_factory, texts):
     items = [prose(2, 70), prose(4, 13), prose(5, 12), "TWO, words!", "word", "", None]
     pq.write_table(pa.table({"doc_id": list(texts), "text": list(texts.values())}), folder / "documents.parquet")
     pq.write_table(pa.table({"item_id": range(8, 8 + len(items)), "text": items}), folder / "benchmark.parquet")
+    vectors = clustered_vectors()
+    embeddings = pa.table({"vec_id": list(vectors), "embedding": list(vectors.values())})
+    pq.write_table(embeddings, folder / "embeddings.parquet")
     return str(folder)
 
 

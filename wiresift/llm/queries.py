@@ -1,4 +1,4 @@
-"""Ready-made corpus reports. Each applies one operator to the whole `documents` table of a data folder.
+"""Ready-made corpus reports. Each applies one operator to a whole table of a data folder, mostly `documents`.
 
 Texts, spans and token ids are reported as SHA-256 digests, which makes two runs cheap to compare. `SQL_FOLDER` states
 some of the reports as plain single-machine SQL for DuckDB, for tables whose ids are unique and not null.
@@ -13,6 +13,7 @@ from wiresift.llm.bpe import tokenizer_path
 from wiresift.llm.bpe_codec import compile_codec
 from wiresift.llm.corpus import read_documents
 from wiresift.llm.decontamination import find_contamination
+from wiresift.llm.embedding_dedup import embedding_classes
 from wiresift.llm.jaccard_join import similarity_classes
 from wiresift.llm.licence_templates import FAMILY_NAMES
 from wiresift.llm.licences import scan_licences
@@ -68,6 +69,11 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(read_documents(spark, data_dir))
 
 
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector of `embeddings`: how many others have a cosine of 0.9 or more with it, and its class."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words quote `benchmark`, and from which items."""
     found = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
