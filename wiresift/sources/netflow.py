@@ -38,7 +38,7 @@ def _address(offset: int) -> str:
 
 def _epoch_micros(uptime_ms: str) -> str:
     """Records give the device's uptime, which wraps after 49 days; the header ties it to the clock."""
-    return f"seconds * 1000000 + nanos DIV 1000 + {wrapped_difference(uptime_ms, 'uptime_ms')} * 1000"
+    return f"seconds * 1000000 + nanos DIV 1000 - {wrapped_difference('uptime_ms', uptime_ms)} * 1000"
 
 
 def decode_netflow(datagrams: DataFrame) -> DataFrame:
