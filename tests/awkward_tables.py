@@ -2,11 +2,13 @@
 
 import math
 import random
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.building import datagram, record
 from wiresift.frames import arrow_schema
 from wiresift.operators.scaling import SCALER_SCHEMA
 from wiresift.sources.tables import FLOW_RECORDS_SCHEMA, NEW_FLOWS_SCHEMA, PACKETS_SCHEMA
@@ -21,6 +23,8 @@ SCHEMAS = {
     "flow_records": FLOW_RECORDS_SCHEMA,
     "new_flows": NEW_FLOWS_SCHEMA,
     "saved_scalers": f"scaler_name string, {SCALER_SCHEMA}",
+    "netflow_datagrams": "datagram_id bigint, exporter string, payload binary",
+    "system_logs": "line_id bigint, line string",
 }
 
 _FILES = ["DDoS_a.pcap", "dos b.pcap", "normal_scan.pcap", "Benign_ü.pcap", "Keylog.cap", "Zone.pcap", "éxfil.pcap"]
@@ -41,6 +45,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
     write_table(folder, "flow_records", flow_records)
     write_table(folder, "new_flows", _new_flows(chance))
     write_table(folder, "saved_scalers", _scalers())
+    write_table(folder, "netflow_datagrams", _datagrams(chance))
+    write_table(folder, "system_logs", _log_lines(chance))
 
 
 def _roughen(rows: list[dict], keys: tuple[str, ...], chance: random.Random) -> list[dict]:
@@ -173,6 +179,39 @@ def _new_flows(chance: random.Random) -> list[dict]:
     return _roughen(rows, ("session_id",), chance)
 
 
+def _datagrams(chance: random.Random) -> list[dict]:
+    def any_record() -> bytes:
+        ends = [(chance.choice([*_HOSTS[:4], "10.6.6.6"]), chance.choice([7, 80])) for _ in range(2)]
+        first_ms = chance.randrange(150) * 60_000 + chance.randrange(2)
+        last_ms = (first_ms + chance.choice([0, 0, -1, 60_000, 900_000])) % 2**32
+        return record(*ends, first_ms, last_ms, chance.randrange(9), chance.randrange(2**32))
+
+    payloads = [datagram(*(any_record() for _ in range(1 + no % 7)), uptime_ms=10**6) for no in range(200)]
+    rows = [{"datagram_id": no, "exporter": chance.choice("rrs"), "payload": each} for no, each in enumerate(payloads)]
+    return _roughen(rows, ("datagram_id", "exporter"), chance)
+
+
+def _log_lines(chance: random.Random) -> list[dict]:
+    addresses = [_HOSTS[0]] * 4 + _HOSTS
+    values_of = {
+        "auth": {"action": ["login_ok", "login_failed", "logout"], "user": ["ann", "ann", "Ann", ""], "src": addresses},
+        "firewall": {
+            **dict.fromkeys(["src", "dst"], addresses),
+            **dict.fromkeys(["sport", "dport"], [80, "-", 10**11]),
+            "proto": ["tcp", "TCP", "6", ""],
+            "duration_ms": [0, 1, 60_000, 900_000, "7.0"],
+            "bytes": [60, 10**11, ""],
+        },
+    }
+    rows = []
+    for line_id in range(1500):
+        time, app = datetime.fromtimestamp(60 * chance.randrange(-20, 130), UTC), chance.choice(list(values_of))
+        message = " ".join(f"{key}={chance.choice(values)}" for key, values in values_of[app].items())
+        header = f"<38>1 {time.isoformat()} {chance.choice('ggh')} {app} - - -"
+        rows.append({"line_id": line_id, "line": f"{header} {message}"})
+    return _roughen(rows, ("line_id",), chance)
+
+
 def _scalers() -> list[dict]:
     entries = [
         ("it's one", "min-max", "duration", 0.0, 60.0, None, None, False),

@@ -105,3 +105,14 @@ def interface(order: str = "<", link: int = 1, resolution: int = 6, offset: int
 def enhanced_packet(frame: bytes, ticks: int, order: str = "<", interface_no: int = 0) -> bytes:
     header = struct.pack(f"{order}5I", interface_no, ticks >> 32, ticks % 2**32, len(frame), len(frame))
     return block(6, header + frame, order)
+
+
+def record(source: tuple, target: tuple, first_ms: int, last_ms: int, packets: int, octets: int) -> bytes:
+    """A NetFlow record of TCP traffic between two pairs of address and port."""
+    addresses = socket.inet_aton(source[0]) + socket.inet_aton(target[0])
+    return addresses + struct.pack(">8x4I2H2xB9x", packets, octets, first_ms, last_ms, source[1], target[1], 6)
+
+
+def datagram(*records: bytes, uptime_ms: int = 900_000, sampling: int = 0, version: int = 5) -> bytes:
+    """A NetFlow datagram that is exported at 1000.0005 seconds."""
+    return struct.pack(">2H3I6xH", version, len(records), uptime_ms, 1000, 500_000, sampling) + b"".join(records)

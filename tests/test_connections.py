@@ -1,12 +1,11 @@
 """NetFlow exports and system logs: their records, the connections in them, and users' logins."""
 
-import socket
-import struct
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 
 from tests import brute_force
+from tests.building import datagram, record
 from tests.comparing import assert_same_rows
 from wiresift.frames import local_frame
 from wiresift.operators.logins import profile_users
@@ -21,8 +20,11 @@ CLIENT, SERVER = ("10.0.0.1", 50000), ("200.0.0.9", 443)
 FIREWALL_LOG = [
     "<4>1 1970-01-01T00:16:40.5Z gw firewall - - - src=10.0.0.5 dst=10.0.0.6 proto=UDP sport=4000 dport=53 pkts=1"
     " bytes=70 duration_ms=250",
-    "<4>1 1970-01-01T02:16:41+02:00 gw firewall - - - src=10.0.0.6 dst=10.0.0.5 proto=17 sport=53 dport=4000 pkts=1"
-    " bytes=90\r\n",
+    "<4>1 1970-01-01T02:16:41+02:00 gw firewall - - - src=10.0.0.6 dst=10.0.0.5 proto=udp sport=53 dport=4000 pkts=1"
+    " bytes=90 duration_ms=0\r\n",
+    "<4>1 1970-01-01T00:16:41Z gw firewall - - - src=10.0.0.5 dst=10.0.0.6 proto=udp sport=4000 dport=53 pkts=9",
+    "<4>1 1970-01-01T00:16:41Z gw2 firewall - - - src=10.0.0.5 dst=10.0.0.6 proto=udp sport=4000 dport=53"
+    " duration_ms=0",
 ]
 ODD_LOG = [
     '<191>1 1970-01-01T00:00:09-18:00 h a 1 2 - note="x user=no" user="Zoë K" user=second src= src=late pkts=7.0',
@@ -51,15 +53,6 @@ def rows_of(data_dir, table):
     return list(zip(*pq.read_table(f"{data_dir}/{table}.parquet").to_pydict().values()))
 
 
-def record(source, target, first_ms, last_ms, packets, octets):
-    addresses = socket.inet_aton(source[0]) + socket.inet_aton(target[0])
-    return addresses + struct.pack(">8x4I2H2xB9x", packets, octets, first_ms, last_ms, source[1], target[1], 6)
-
-
-def datagram(*records, uptime_ms=900_000, sampling=0, version=5):
-    return struct.pack(">2H3I6xH", version, len(records), uptime_ms, 1000, 500_000, sampling) + b"".join(records)
-
-
 def test_netflow_times_sampling_repeats_and_damage(spark):
     plain = record(CLIENT, SERVER, 899_000, 899_500, 3, 2**32 - 1)
     wrapped = datagram(record(CLIENT, SERVER, 2**32 - 1000, 5, 3, 100), uptime_ms=1000, sampling=0x4000 | 10)
@@ -72,6 +65,12 @@ def test_netflow_times_sampling_repeats_and_damage(spark):
     )
 
 
+def test_an_age_of_half_the_counter_s_range_is_negative(spark):
+    halfway = datagram(record(CLIENT, SERVER, 0, 1, 1, 1), uptime_ms=2**31)
+    times = decode_netflow(exported(spark, [halfway])).select("start_us", "end_us")
+    assert times.collect() == [(1000_000_500 + 2**31 * 1000, 1000_000_500 - (2**31 - 1) * 1000)]
+
+
 def test_sample_datagrams_equal_a_record_by_record_decoding(spark, data_dir):
     highest_first = sorted(rows_of(data_dir, "netflow_datagrams"), key=lambda row: -row[0])
     lowest_ids = {(exporter, payload): datagram_id for datagram_id, exporter, payload, _ in highest_first}
@@ -98,7 +97,7 @@ def test_runs_of_failures_span_minutes_and_belong_to_one_address(spark):
     attempts += [(4, "failed", source) for source in ("a", "") for _ in range(4)] + [(5, "ok", "")]
     line = "<38>1 1970-01-01T00:0{}:00Z host auth - - - action=login_{} user=root src={}"
     assert_same_rows(
-        profile_users(login_attempts(logged(spark, [line.format(*attempt) for attempt in attempts]))),
+        profile_users(login_attempts(parse_system_log(logged(spark, [line.format(*each) for each in attempts])))),
         [("root", 3, 11, 0, 300_000_000, 2, 1, 8, "a", 3)],
     )
 
@@ -135,8 +134,9 @@ def test_directions_and_instalments_become_one_connection(spark, tmp_path):
     assert_same_rows(
         ingest_device_records(*sources, str(tmp_path / "connections")),
         [
-            ("netflow", "10.0.0.1_200.0.0.9_443_50000_6_1", CLIENT[0], SERVER[0], 100.0005, 430.0, 7, 70),
-            ("netflow", "10.0.0.1_200.0.0.9_443_50000_6_2", SERVER[0], CLIENT[0], 650.0015, 0.0, 8, 80),
-            ("system_log", "10.0.0.5_10.0.0.6_53_4000_17_1", "10.0.0.5", "10.0.0.6", 1000.25, 0.75, 2, 160),
+            ("netflow", "0_1", SERVER[0], CLIENT[0], 100.0005, 430.0, 7, 70),
+            ("netflow", "1_2", SERVER[0], CLIENT[0], 650.0015, 0.0, 8, 80),
+            ("syslog", "0", "10.0.0.5", "10.0.0.6", 1000.25, 0.75, 2, 160),
+            ("syslog", "3", "10.0.0.5", "10.0.0.6", 1001.0, 0.0, 0, 0),
         ],
     )

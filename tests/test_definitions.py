@@ -5,12 +5,12 @@ import inspect
 import pytest
 
 from tests.comparing import assert_matches_sql
-from wiresift.queries import datasets, hosts, preparation, sessions, threats, traffic
+from wiresift.queries import datasets, devices, hosts, preparation, sessions, threats, traffic
 from wiresift.queries.definitions import SQL_FOLDER, definition
 
 QUERIES = {
     name: query
-    for module in (datasets, hosts, preparation, sessions, threats, traffic)
+    for module in (datasets, devices, hosts, preparation, sessions, threats, traffic)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and (SQL_FOLDER / f"{name}.sql").exists()
 }

@@ -9,12 +9,12 @@ import pytest
 from tests.awkward_tables import SCHEMAS
 from tests.comparing import assert_matches_sql
 from wiresift.errors import InputError
-from wiresift.queries import datasets, hosts, models, preparation, sessions, threats, traffic
+from wiresift.queries import datasets, devices, hosts, models, preparation, sessions, threats, traffic
 from wiresift.queries.definitions import SQL_FOLDER, definition
 
 QUERIES = {
     name: query
-    for module in (datasets, hosts, models, preparation, sessions, threats, traffic)
+    for module in (datasets, devices, hosts, models, preparation, sessions, threats, traffic)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }

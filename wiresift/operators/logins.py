@@ -1,9 +1,10 @@
-"""How users log in, and the signs that somebody is guessing their password."""
+"""How users log in, the signs that somebody is guessing their password, and the traffic that is theirs."""
 
 from pyspark.sql import DataFrame
 
 from wiresift.frames import derive, named
 from wiresift.functions.sql import window_number
+from wiresift.operators.intervals import join_as_of
 from wiresift.storage import materialize
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -37,6 +38,28 @@ def profile_users(attempts: DataFrame) -> DataFrame:
     )
 
 
+def login_periods(attempts: DataFrame, logouts: DataFrame) -> DataFrame:
+    """Each successful login from a known address, with `logout_us`: when its user next logged out of its host."""
+    # With time running backwards, the last logout so far is the next one.
+    backwards = ["~ts_us", "~line_id"]
+    logins = attempts.where("succeeded AND src_ip IS NOT NULL")
+    ended = join_as_of(logins, logouts, ["user_name", "host"], backwards, backwards, "logout")
+    return ended.selectExpr("src_ip", "user_name", "line_id", "ts_us", "logout.ts_us AS logout_us")
+
+
+def attribute_traffic(connections: DataFrame, attempts: DataFrame, logouts: DataFrame) -> DataFrame:
+    """Add `user_name`, `login_line_id` and `login_us` of the login that held each connection's source at its start.
+
+    A login holds its address from its own instant until its user logs out of that host, or until anybody logs in from
+    that address. It never resumes, so only the address's latest login can hold it. Without one the columns are null.
+    """
+    logins, after_every_line = login_periods(attempts, logouts), f"{2**63 - 1}L"
+    matched = join_as_of(connections, logins, ["src_ip"], ["start_us", after_every_line], ["ts_us", "line_id"], "login")
+    holding = derive(matched, {"login": "if(login.logout_us <= start_us, NULL, login)"})
+    described = {"user_name": "login.user_name", "login_line_id": "login.line_id", "login_us": "login.ts_us"}
+    return derive(holding, described).drop("login")
+
+
 def _minutes(attempts: DataFrame) -> DataFrame:
     """Per user, address and minute, with the failures before its first and last success and between two of them."""
     in_order = "PARTITION BY user_name, src_ip, minute ORDER BY ts_us, line_id"

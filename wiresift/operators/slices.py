@@ -105,6 +105,18 @@ class SlicedGroups:
         carry = self.heavy_rows.groupBy(*group, SLICE).agg(*named({"_own": "count(1)"})).selectExpr(SLICE, earlier)
         return numbered.with_carry(carry).derive({name: f"{quoted(name)} + coalesce(_earlier, 0)"}).drop("_earlier")
 
+    def with_latest(self, name: str, value: str) -> SlicedGroups:
+        """Add the last non-null `value` up to each row of its group. Rows that have one must not tie with any other."""
+        local = self.derive({name: f"last({value}, true) OVER ({self.window()} ROWS UNBOUNDED PRECEDING)"})
+        if self.heavy_rows is None:
+            return local
+        group = [_HEAVY, *map(quoted, self.keys)]
+        own = f"max_by({value}, if({value} IS NULL, NULL, struct({', '.join(map(quoted, self.order))})))"
+        before = f"PARTITION BY {', '.join(group)} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        per_slice = self.heavy_rows.groupBy(*group, SLICE).agg(*named({"_own": own}))
+        carry = per_slice.selectExpr(SLICE, f"last(_own, true) OVER ({before}) AS _earlier")
+        return local.with_carry(carry).derive({name: f"coalesce({quoted(name)}, _earlier)"}).drop("_earlier")
+
     def with_totals(self, aggregates: Mapping[str, str], within: Sequence[str] = ()) -> SlicedGroups:
         """Add aggregates of the row's whole group, or of its run of consecutive rows that are equal in `within`.
 

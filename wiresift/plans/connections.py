@@ -6,19 +6,39 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.frames import conform, derive
-from wiresift.functions.network import flow_key
-from wiresift.functions.sql import seconds
+from wiresift.frames import conform, derive, named
+from wiresift.functions.sql import seconds, total
 from wiresift.operators.flows import valid_flows
-from wiresift.operators.spans import DEFAULT_TIMEOUT, SESSION_ID, VOLUME, fold_spans, merge_spans
+from wiresift.operators.incidents import corroborate_episodes
+from wiresift.operators.intervals import with_run_start
+from wiresift.operators.logins import attribute_traffic
+from wiresift.operators.spans import DEFAULT_TIMEOUT, gapless_period, timeout_micros
 from wiresift.sinks.datasets import write_parquet
 from wiresift.sources.netflow import decode_netflow
-from wiresift.sources.system_logs import firewall_records
+from wiresift.sources.system_logs import (
+    FIREWALL,
+    USER_ACTION,
+    firewall_reports,
+    login_attempts,
+    logouts,
+    parse_system_log,
+)
+from wiresift.storage import materialize
 
 CONNECTION_SCHEMA = (
     "origin string, connection_id string, src_ip string, dst_ip string, flow_start double, duration double,"
     " pkt_count bigint, byte_count bigint"
 )
+# What one device says about one direction of some traffic, and where in which of its messages.
+_REPORT_SCHEMA = (
+    "origin string, device string, message_no bigint, record_no int, src_ip string, dst_ip string, src_port bigint,"
+    " dst_port bigint, proto string, start_us bigint, end_us bigint, pkt_count bigint, byte_count bigint"
+)
+_UNORDERED_ENDS = {
+    f"{extreme}_{kind}": f"{extreme}(src_{kind}, dst_{kind})"
+    for kind in ("ip", "port")
+    for extreme in ("least", "greatest")
+}
 
 
 def write_connections(sources: Mapping[str, DataFrame], location: str) -> DataFrame:
@@ -30,20 +50,53 @@ def write_connections(sources: Mapping[str, DataFrame], location: str) -> DataFr
     return write_parquet(reduce(DataFrame.union, (conform(flows, CONNECTION_SCHEMA) for flows in tagged)), location)
 
 
-def stitch_records(records: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """Merge traffic records into sessions by the rule for packets.
+def stitch_reports(reports: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Merge each device's reports of a flow into connections, which end after `timeout` seconds without one.
 
     Routers report each direction on its own and long connections in instalments, and firewalls may log every packet.
+    A connection takes its direction and its `connection_id` from its first report. Reports without both addresses or
+    that end before they start are left out. Those that start within one period are summed before the shuffle, so a
+    flood is left with one row per period.
     """
-    flow_id = flow_key("src_ip", "dst_ip", "src_port", "dst_port", "proto")
-    # Records have no order of their own. Of two that start together, the one from the higher port is the client's.
-    spans = derive(records.where("end_us >= start_us"), {"flow_id": flow_id, "frame_no": "-bigint(src_port)"})
-    sessions = merge_spans(fold_spans(spans, VOLUME, timeout), VOLUME, timeout)
-    times = {"flow_start": seconds("start_us"), "duration": seconds("end_us - start_us")}
-    return derive(sessions, {"session_id": SESSION_ID, **times})
+    flow = ["origin", "device", "proto", *_UNORDERED_ENDS]
+    usable = reports.where("src_ip IS NOT NULL AND dst_ip IS NOT NULL AND start_us <= end_us")
+    marks = {"first": "struct(start_us, message_no, record_no, src_ip, dst_ip)", **_UNORDERED_ENDS}
+    totals = {"first": "min(first)", "start_us": "min(start_us)", "end_us": "max(end_us)"}
+    totals |= {name: total(name) for name in ("pkt_count", "byte_count")}
+    periods = derive(usable, marks).groupBy(*flow, F.expr(gapless_period("start_us", timeout))).agg(*named(totals))
+    runs = with_run_start(periods, flow, "start_us", "end_us", timeout_micros(timeout))
+    connection_id = "concat_ws('_', string(first.message_no), string(first.record_no)) AS connection_id"
+    stitched = runs.groupBy(*flow, "run_start").agg(*named(totals))
+    return stitched.selectExpr("origin", connection_id, "first.src_ip", "first.dst_ip", *list(totals)[1:])
+
+
+def device_connections(netflow_datagrams: DataFrame, log_events: DataFrame) -> DataFrame:
+    """The connections in raw NetFlow exports and parsed system logs, with exact times. Each device has its own."""
+    netflow = {"origin": "'netflow'", "device": "exporter", "message_no": "datagram_id"}
+    firewall = {"origin": "'syslog'", "device": "host", "message_no": "line_id"}
+    sources = derive(decode_netflow(netflow_datagrams), netflow), derive(firewall_reports(log_events), firewall)
+    return stitch_reports(reduce(DataFrame.union, (conform(reports, _REPORT_SCHEMA) for reports in sources)))
 
 
 def ingest_device_records(netflow_datagrams: DataFrame, log_lines: DataFrame, location: str) -> DataFrame:
-    """Write the connections in raw NetFlow exports and in system logs. What two devices both report adds up."""
-    netflow, firewall = decode_netflow(netflow_datagrams), firewall_records(log_lines)
-    return write_connections({"netflow": stitch_records(netflow), "system_log": stitch_records(firewall)}, location)
+    """Write the connections in raw NetFlow exports and in system logs."""
+    connections = device_connections(netflow_datagrams, parse_system_log(log_lines))
+    times = {"flow_start": seconds("start_us"), "duration": seconds("end_us - start_us")}
+    return write_parquet(conform(derive(connections, times), CONNECTION_SCHEMA), location)
+
+
+def attribute_device_traffic(netflow_datagrams: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """Each connection with the user who was logged in from its source address when it began."""
+    events = _stored_events(log_lines)
+    return attribute_traffic(device_connections(netflow_datagrams, events), login_attempts(events), logouts(events))
+
+
+def corroborate_with_devices(episodes: DataFrame, netflow_datagrams: DataFrame, log_lines: DataFrame) -> DataFrame:
+    """What routers, firewalls and login services recorded of each attack episode."""
+    events = _stored_events(log_lines)
+    return corroborate_episodes(episodes, device_connections(netflow_datagrams, events), login_attempts(events))
+
+
+def _stored_events(log_lines: DataFrame) -> DataFrame:
+    """Parsing is the dearest step, so jobs that need several kinds of event do it once."""
+    return materialize(parse_system_log(log_lines).where(f"{FIREWALL} OR {USER_ACTION}"), "events")

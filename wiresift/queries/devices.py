@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.operators.logins import profile_users
-from wiresift.plans.connections import ingest_device_records
+from wiresift.operators.threats import collect_alerts, merge_episodes
+from wiresift.plans.connections import attribute_device_traffic, corroborate_with_devices, ingest_device_records
 from wiresift.sources.netflow import decode_netflow
 from wiresift.sources.system_logs import login_attempts, parse_system_log
-from wiresift.sources.tables import read_table
+from wiresift.sources.tables import read_packets, read_table
 from wiresift.storage import new_folder
 
 
@@ -22,10 +23,24 @@ def system_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_login_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's logins, failures, addresses and hosts, and the signs of password guessing."""
-    return profile_users(login_attempts(read_table(spark, data_dir, "system_logs")))
+    return profile_users(login_attempts(system_log_parse(spark, data_dir)))
 
 
 def netflow_and_system_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the traffic in NetFlow exports and firewall logs as a connection table."""
-    datagrams, lines = (read_table(spark, data_dir, name) for name in ("netflow_datagrams", "system_logs"))
-    return ingest_device_records(datagrams, lines, new_folder(spark, "connections"))
+    return ingest_device_records(*_device_tables(spark, data_dir), new_folder(spark, "connections"))
+
+
+def user_traffic_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each router and firewall connection with the user who was logged in from its source address when it began."""
+    return attribute_device_traffic(*_device_tables(spark, data_dir)).drop("start_us", "end_us")
+
+
+def episode_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each attack seen in the captures, with what routers, firewalls and login logs recorded of its hosts meanwhile."""
+    episodes = merge_episodes(collect_alerts(read_packets(spark, data_dir)))
+    return corroborate_with_devices(episodes, *_device_tables(spark, data_dir))
+
+
+def _device_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("netflow_datagrams", "system_logs")]

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.operators import reports, threats
+from wiresift.operators.beacons import detect_beacons
+from wiresift.operators.incidents import group_incidents
 from wiresift.operators.session_features import label_sessions, valid_sessions
 from wiresift.plans.detection import store_alerts
 from wiresift.sources.tables import read_flow_records, read_packets
-from wiresift.storage import new_folder
+from wiresift.storage import materialize_result, new_folder
 
 
 def indicators_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +57,13 @@ def threat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of consecutive minutes merged, so that one attack is reported once."""
     return threats.merge_episodes(threats.collect_alerts(read_packets(spark, data_dir)))
+
+
+def attack_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes grouped into incidents through shared hosts and times, so that an analyst can follow one case."""
+    return materialize_result(spark, lambda: group_incidents(attack_episodes(spark, data_dir)), "incidents")
+
+
+def beaconing_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steadily each host contacts each service, and which do so like a bot or a key logger."""
+    return detect_beacons(read_packets(spark, data_dir))

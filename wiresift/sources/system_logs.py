@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from wiresift.frames import derive, named
-from wiresift.functions.network import PROTOCOL_NAMES
 
 _TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
 # Priority up to 191, version, time, then host, program, process and message id, and no structured data.
@@ -22,12 +21,15 @@ _NUMBER_KEYS = {
     "byte_count": "bytes",
 }
 
+FIREWALL = "app = 'firewall'"
+USER_ACTION = "app = 'auth' AND user_name IS NOT NULL"
 
-def parse_system_log(lines: DataFrame, where: str = "true") -> DataFrame:
+
+def parse_system_log(lines: DataFrame) -> DataFrame:
     """One event per `line_id` with a sound `line`: `ts_us`, `host`, `app` and the values of its `key=value` items.
 
     The first item of a key counts. A value that is absent, empty or, for a number, not 1 to 12 digits is null. Other
-    lines are skipped. `where` chooses events before repeated ones are shuffled to be dropped.
+    lines are skipped.
     """
     words = rf"split(trim(TRAILING '\r\n' FROM line), ' ', {_N_HEADER_WORDS + 1})"
     items = f"""transform(regexp_extract_all(words[{_N_HEADER_WORDS}], {_ITEM}, 0), item -> replace(item, '"'))"""
@@ -44,28 +46,20 @@ def parse_system_log(lines: DataFrame, where: str = "true") -> DataFrame:
         .where("ts_us IS NOT NULL")
         .select("line_id", "ts_us", *named({"host": "words[2]", "app": "words[3]", **written}))
     )
-    return derive(events, typed).where(where).distinct()
+    return derive(events, typed).distinct()
 
 
-def firewall_records(lines: DataFrame) -> DataFrame:
-    """The traffic that firewalls logged between two addresses, allowed or not. A line is written when it ends."""
-    protocols = " ".join(f"WHEN '{name.lower()}' THEN {number}" for number, name in PROTOCOL_NAMES.items())
-    return parse_system_log(lines, "app = 'firewall' AND src_ip IS NOT NULL AND dst_ip IS NOT NULL").selectExpr(
-        "src_ip",
-        "dst_ip",
-        "try_cast(src_port AS INT) AS src_port",
-        "try_cast(dst_port AS INT) AS dst_port",
-        f"CASE proto {protocols} ELSE try_cast(proto AS INT) END AS proto",
-        "ts_us - 1000 * coalesce(duration_ms, 0) AS start_us",
-        "ts_us AS end_us",
-        "pkt_count",
-        "byte_count",
-    )
+def firewall_reports(events: DataFrame) -> DataFrame:
+    """The traffic that firewalls logged, allowed or not. A line is written when it ends, and says how long it took."""
+    return derive(events.where(FIREWALL), {"start_us": "ts_us - 1000 * duration_ms", "end_us": "ts_us"})
 
 
-def login_attempts(lines: DataFrame) -> DataFrame:
+def login_attempts(events: DataFrame) -> DataFrame:
     """The logins of a named user that the authentication service logged, and whether each `succeeded`."""
-    is_attempt = "app = 'auth' AND user_name IS NOT NULL AND action IN ('login_ok', 'login_failed')"
-    return parse_system_log(lines, is_attempt).selectExpr(
+    return events.where(f"{USER_ACTION} AND action IN ('login_ok', 'login_failed')").selectExpr(
         "user_name", "src_ip", "host", "ts_us", "line_id", "action = 'login_ok' AS succeeded"
     )
+
+
+def logouts(events: DataFrame) -> DataFrame:
+    return events.where(f"{USER_ACTION} AND action = 'logout'").select("user_name", "host", "ts_us", "line_id")
