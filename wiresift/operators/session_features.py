@@ -120,13 +120,18 @@ _INTER_ARRIVAL = {
 
 
 def measure_sessions(
-    packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, iat_scope: IatScope | None = None, untimed: bool = True
+    packets: DataFrame,
+    timeout: float = DEFAULT_TIMEOUT,
+    iat_scope: IatScope | None = None,
+    untimed: bool = True,
+    addressed: bool = False,
 ) -> DataFrame:
     """One row per session of standard packets, with `SESSION_COLUMNS` and the exact `start_us` and `end_us`.
 
     Endpoints, `source_file` and any `file_path` are those of its first packet. Only the inter-arrival columns and
     `n_gaps` need the packets shuffled and sorted, so they are left out unless `iat_scope` is given. Without `untimed`,
     so are the one-packet sessions that have no time. Select the columns you need: Spark skips the work for the rest.
+    `addressed` says that all packets have both addresses, which saves a step.
     """
     if iat_scope not in ("flow", "session", None):
         raise InputError(f"Unknown inter-arrival scope {iat_scope!r}; use 'flow' or 'session'.")
@@ -135,7 +140,9 @@ def measure_sessions(
     if iat_scope:
         chained = _chain_with_gaps(packets, timeout, iat_scope)
     else:
-        chained = spans.chain_spans(spans.packet_spans(packets, measures, timeout, ["icmp_type"]), timeout)
+        summed = spans.packet_spans(packets, measures, timeout, ["icmp_type"])
+        summed = summed if addressed else spans.fold_half_addressed(summed, measures, timeout, ["icmp_type"])
+        chained = spans.chain_spans(summed, timeout)
     sessions = _merge_with_icmp_mode(chained, measures)
     if untimed:
         lone = derive(packets.where("ts_us IS NULL"), {"gap_us": "bigint(NULL)", "icmp_type_mode": "icmp_type"})
@@ -154,9 +161,10 @@ def valid_sessions(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT, with_id
     Packets without addresses are filtered out in the scan, unless two hosts named `NA` share their flows. Those
     without a time take up session numbers, so they are filtered out only if no ids are wanted.
     """
-    if not packets.where("ip_src = 'NA' AND ip_dst = 'NA'").count():
+    if addressed := not packets.where("ip_src = 'NA' AND ip_dst = 'NA'").count():
         packets = packets.where(ADDRESSED_PACKET)
-    sessions = measure_sessions(packets if with_ids else packets.where("ts_us IS NOT NULL"), timeout, untimed=False)
+    counted = packets if with_ids else packets.where("ts_us IS NOT NULL")
+    sessions = measure_sessions(counted, timeout, untimed=False, addressed=addressed)
     valid = sessions.where("src_ip IS NOT NULL AND dst_ip IS NOT NULL")
     return valid if with_ids else valid.drop("session_id")
 

@@ -2,8 +2,8 @@
 
 A span summarises packets of one flow that are known to share a session. All packets within a period no longer than
 the timeout do, so packets collapse to spans before any shuffle, and however many a flood sends, its flow is left with
-one span per period. Spans that follow each other within the timeout then merge into sessions. A session is itself a
-span, which is how stored sessions take in new packets without the old ones.
+one span per period and capture. Spans that follow each other within the timeout then merge into sessions. A session is
+itself a span, which is how stored sessions take in new packets without the old ones.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame
 
 from wiresift.errors import InputError
 from wiresift.frames import derive, named
+from wiresift.functions.network import flow_key
 from wiresift.functions.sql import MICROS_PER_SECOND, floor_div
-from wiresift.operators.packets import packet_order
+from wiresift.operators.packets import ADDRESSED_PACKET, packet_order
 from wiresift.operators.slices import GROUP_HASH, SLICE, SlicedGroups
 
 # Seconds of silence after which a flow's next packet starts a new session.
 DEFAULT_TIMEOUT = 120
 # The squares of the gaps inside a period this long still add up within a long.
 _MAX_PERIOD_US = 2**31
+# The low bits of a frame number, which fit into a long beside such a time and two directions.
+_FRAME_BITS = 28
 
 SESSION_ID = "concat(flow_id, '_', session_no)"
 # What `chain_spans` partitions by: the same as `SlicedGroups` does for flows, so the two can share a shuffle.
@@ -69,7 +72,11 @@ def timeout_micros(timeout: float) -> int:
 
 def gapless_period(ts_us: str, timeout: float) -> str:
     """The number of a period that is too short to hold an idle gap."""
-    return floor_div(ts_us, min(timeout_micros(timeout) + 1, _MAX_PERIOD_US))
+    return floor_div(ts_us, _period_micros(timeout))
+
+
+def _period_micros(timeout: float) -> int:
+    return min(timeout_micros(timeout) + 1, _MAX_PERIOD_US)
 
 
 def starts_session(gap_us: str, timeout: float) -> str:
@@ -86,8 +93,57 @@ def single_packet_spans(packets: DataFrame, measures: Mapping[str, Measure], kee
 def packet_spans(
     packets: DataFrame, measures: Mapping[str, Measure], timeout: float = DEFAULT_TIMEOUT, apart_by: Sequence[str] = ()
 ) -> DataFrame:
-    """One span per flow, period and value of `apart_by`. A flow's packets without a time share a span without one."""
-    return fold_spans(single_packet_spans(packets, measures, apart_by), measures, timeout, apart_by)
+    """The spans of standard packets by flow, period, capture and `apart_by`. Those without a time share a span too.
+
+    Spark aggregates by hashing only while every aggregate has a fixed width, and would sort all packets to find the
+    first as a row. So a packet's time in its period, its frame number and its direction are packed into one long. The
+    first packet is rebuilt from the least of those, and the flow's text is made once per span.
+    """
+    period, keys = _period_micros(timeout), [name for name in ("file_path", "source_file") if name in packets.columns]
+    unordered = {
+        "_low_ip": "least(ip_src, ip_dst)",
+        "_high_ip": f"if({ADDRESSED_PACKET}, greatest(ip_src, ip_dst), NULL)",
+        "_low_port": "least(src_port, dst_port)",
+        "_high_port": "greatest(src_port, dst_port)",
+        "proto": "ip_proto",
+        "_period": gapless_period("ts_us", timeout),
+        "_frames": f"bigint(frame_no) >> {_FRAME_BITS}",
+    }
+    place = f"""coalesce(pmod(ts_us, {period}L), 0) << 32 | (coalesce(frame_no, 0L) & {2**_FRAME_BITS - 1}) << 4
+                | {_direction("ip_src", "ip_dst")} << 2 | {_direction("src_port", "dst_port")}"""
+    totals = {name: f"{measure.combine}({measure.of_packet})" for name, measure in measures.items()}
+    grouped = packets.groupBy(*dict.fromkeys([*keys, *apart_by]), *named(unordered))
+    first_packet = {
+        "start_us": f"_period * {period} + (_place >> 32)",
+        "frame_no": f"_frames << {_FRAME_BITS} | _place >> 4 & {2**_FRAME_BITS - 1}",
+        **_ends("ip", "_place >> 2 & 3"),
+        **_ends("port", "_place & 3"),
+    }
+    spans = derive(grouped.agg(*named({"_place": f"min({place})", **totals})), first_packet)
+    flow_id = flow_key("src_ip", "dst_ip", "src_port", "dst_port", "proto")
+    return spans.selectExpr(*apart_by, f"{flow_id} AS flow_id", *_first_packet_columns(spans), *measures)
+
+
+def _direction(source: str, target: str) -> str:
+    """Two bits that tell which of two values is the source's. They sort as the pair does, with nulls first."""
+    return f"CASE WHEN {source} IS NULL THEN 0 WHEN {target} IS NULL THEN 1 WHEN {source} <= {target} THEN 2 ELSE 3 END"
+
+
+def _ends(kind: str, direction: str) -> dict[str, str]:
+    """The source's and the target's value, from the lower and the higher one and their `_direction`."""
+    low, high = f"_low_{kind}", f"_high_{kind}"
+    return {
+        f"src_{kind}": f"CASE {direction} WHEN 0 THEN NULL WHEN 3 THEN {high} ELSE {low} END",
+        f"dst_{kind}": f"CASE {direction} WHEN 1 THEN NULL WHEN 2 THEN {high} ELSE {low} END",
+    }
+
+
+def fold_half_addressed(
+    spans: DataFrame, measures: Mapping[str, Measure], timeout: float = DEFAULT_TIMEOUT, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """Fold the `packet_spans` with only one address. They share a flow, which otherwise has a span for each of them."""
+    is_half = "isnull(src_ip) != isnull(dst_ip)"
+    return spans.where(f"NOT ({is_half})").unionByName(fold_spans(spans.where(is_half), measures, timeout, apart_by))
 
 
 def sorted_packet_spans(
@@ -117,7 +173,7 @@ def sorted_packet_spans(
 def fold_spans(
     spans: DataFrame, measures: Mapping[str, Measure], timeout: float = DEFAULT_TIMEOUT, apart_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Combine a flow's spans that start in the same period. This is the step that bounds a hot flow."""
+    """Combine a flow's spans that start in the same period."""
     keys = list(dict.fromkeys([*FLOW, *apart_by]))
     first_packet = f"min(struct({', '.join(_first_packet_columns(spans))}))"
     return (

@@ -47,6 +47,7 @@ class SessionStore:
 
     def _merge_packets(self, packets: DataFrame, batch: int) -> None:
         timed = spans.packet_spans(packets.where("ts_us IS NOT NULL"), VOLUME_AND_FLAGS, self.timeout)
+        timed = spans.fold_half_addressed(timed, VOLUME_AND_FLAGS, self.timeout)
         untimed = spans.single_packet_spans(packets.where("ts_us IS NULL"), VOLUME_AND_FLAGS)
         new = materialize(timed.unionByName(untimed), "spans")
         outdated = self._sessions.read(before=batch, among=new.select("flow_id").distinct())

@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from wiresift.frames import derive
 from wiresift.functions.sql import MICROS_PER_SECOND
-from wiresift.operators.packets import USABLE_PACKET, standardize_packets
+from wiresift.operators.packets import FLOW_KEY_COLUMNS, USABLE_PACKET, packet_order, standardize_packets
 from wiresift.operators.session_features import INDICATORS
 from wiresift.operators.spans import (
     DEFAULT_TIMEOUT,
     SPAN_SCHEMA,
     VOLUME_AND_FLAGS,
-    fold_spans,
     merge_spans,
-    single_packet_spans,
+    packet_spans,
     timeout_micros,
 )
 from wiresift.sinks.batch_tables import KeyedTable, range_buckets
 from wiresift.storage import materialize
 from wiresift.streaming.jobs import MergingJob
 
+_PACKET_COLUMNS = ("source_file", "frame_len", "tcp_flags")
+
 
 class SessionStream(MergingJob):
     """One row per session, open or not, with its volume, flags and attack indicators.
@@ -36,10 +37,11 @@ class SessionStream(MergingJob):
         self._sessions = KeyedTable(spark, f"{folder}/sessions", schema, ["start_us", "flow_id"], by_hour)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return single_packet_spans(standardize_packets(stream).where(USABLE_PACKET), VOLUME_AND_FLAGS)
+        packets = standardize_packets(stream).where(USABLE_PACKET)
+        return packets.select(*dict.fromkeys([*FLOW_KEY_COLUMNS, *packet_order(packets), *_PACKET_COLUMNS]))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        spans = materialize(fold_spans(rows, VOLUME_AND_FLAGS, self.timeout), "batch")
+        spans = materialize(packet_spans(rows, VOLUME_AND_FLAGS, self.timeout), "batch")
         reach = timeout_micros(self.timeout)
         earliest, latest = spans.selectExpr(f"min(start_us) - {reach}", f"max(end_us) + {reach}").first()
         within_reach = (F.col("end_us") >= earliest) & (F.col("start_us") <= latest)
