@@ -6,6 +6,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import brute_force
 from tests.building import is_input, sample_files, write_tree
@@ -116,11 +117,32 @@ def test_junk_headers_never_stop_a_run(spark, tmp_path):
     packets = packet_exports.read_packet_text(packet_exports.find_packet_exports(spark, folder))
     assert_same_rows(packets.select("file_path", "ip_src"), [("good.csv", "a"), ("lost_header.csv", None)])
     flow_files = find_flow_csv(spark, folder)
-    assert_same_rows(read_flow_csv(flow_files), [(1.0, "a", "csv_import"), (None, None, "csv_import")])
+    kept = [(1.0, "a", "csv_import", {}), (None, None, "csv_import", {"name0": "1", "name1": "2"})]
+    assert_same_rows(read_flow_csv(flow_files), kept)
     statuses = audit_flow_csv(flow_files).select("file_path", "status")
     assert_same_rows(statuses, zip(files, ["ok", "no_lines", "foreign"]))
 
 
+def test_the_commonest_unknown_names_become_columns_and_the_rest_stay_in_a_map(spark, tmp_path, monkeypatch):
+    # Ten thousand names made up for the test, with values that need quoting, and a known column at the very end.
+    wide = {f"name{number}": ['a,"b"', "NA", " 7", '"', ""][number % 5] for number in range(10_000)}
+    text = io.StringIO()
+    csv.writer(text).writerows([[*wide, "Common", "dur"], [*wide.values(), "2", "5"]])
+    files = {"a.csv": text.getvalue().encode(), "b.csv": b"common,dur\n3,6\n", "c.csv": b"foo,common\nx,4\n"}
+    sizes, collect = [], DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda frame: sizes.append(len(rows := collect(frame))) or rows)
+    flows = read_flow_csv(find_flow_csv(spark, write_tree(tmp_path, files)), max_other_columns=2).drop("source_file")
+    assert flows.columns == ["duration", "name0", "Common", "other_columns"] and max(sizes) < 30
+    rest = {name: value for name, value in list(wide.items())[1:] if value not in ("", "NA")}
+    assert_same_rows(flows, [(5.0, 'a,"b"', 2, rest), (6.0, None, 3, {}), (None, None, 4, {"foo": "x"})])
+
+
+def test_is_attack_follows_from_the_label_alone(spark, tmp_path):
+    files = {"a.csv": b"category,is_attack\n,1\nNormal,1\nDoS,0\n"}
+    flows = read_flow_csv(find_flow_csv(spark, write_tree(tmp_path, files)))
+    assert_same_rows(flows.select("is_attack", "is_attack_2"), [(None, 1), (0, 1), (1, 0)])
+
+
 def test_unknown_flow_columns_pass_through_with_inferred_types(spark, tmp_path):
     files = {
         "a.csv": b"dur,seq,mean.rate,flgs,source_file,,DUR\n1,7,2,e s,tap1,0,0\n",

@@ -28,6 +28,12 @@ _BLOCK_BYTES = 1 << 20
 _HEADER_SCHEMA = "file_path string, header array<string>, written array<string>, has_lines boolean"
 _BLOCK_SCHEMA = "file_path string, header array<string>, lines_before bigint, lines array<string>"
 _DIALECT = r"""map('escape', '"', 'lineSep', '\n')"""
+# Spark's parser needs a schema, which all files share. Lines with more names than this are cut by a pattern instead,
+# so that one enormous header neither swells the plan nor slows down the other files.
+_MAX_SCHEMA_WIDTH = 256
+_CELL = """r'(?:"(?:[^"]++|"")*+"(?=,)|[^,]*+),'"""
+_ALL_CELLS = f"""transform(regexp_extract_all(line || ',', {_CELL}, 0), cell ->
+    if(cell LIKE '"%",', replace(substr(cell, 2, length(cell) - 3), '""', '"'), left(cell, length(cell) - 1)))"""
 
 # Turns the names that a file's first line gives into those by which its columns align with other files'.
 HeaderRule = Callable[[list[str]], list[str]]
@@ -49,32 +55,42 @@ class CsvFiles:
         names = self.headers.selectExpr("posexplode(header) AS (position, name)").where(F.col("name").isin(*columns))
         return dict(names.groupBy("name").max("position").collect())
 
-    def read(self, columns: Sequence[str], numbered: bool = False) -> DataFrame:
+    def read(self, columns: Sequence[str], numbered: bool = False, others: str | None = None) -> DataFrame:
         """One row per data line: `_file_path`, with `numbered` its `_line_no` from 1, and the columns as text.
 
-        A value is null if it is empty or `NA`, or if the header lacks its column or the line is too short.
+        A value is null if it is empty or `NA`, or if the header lacks its column or the line is too short. `others`
+        names a last column, which maps all the other names of the line's header, however many, to their values if any.
+        It needs a header rule that gives distinct names.
         """
-        width = 1 + max(self.last_positions(columns).values(), default=0)
+        wanted = F.lit(list(columns))
         # A name that the header lacks gets position -1, where `get` finds null.
-        positions = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
-        origin = ["_file_path", "_line_no"] if numbered else ["_file_path"]
-        line_schema = ", ".join(f"c{index} string" for index in range(width))
-        chosen = "transform(positions, at -> if(get(cells, at) IN ('', 'NA'), NULL, get(cells, at)))"
+        places = {"positions": F.transform(wanted, lambda name: (F.array_position("header", name) - 1).cast("int"))}
+        values = {"chosen": f"transform(positions, at -> {_value('get(cells, at)')})"}
+        n_needed = "array_max(positions) + 1"
+        if others:
+            places["other_names"] = F.transform("header", lambda name: F.when(~F.array_contains(wanted, name), name))
+            places["has_others"] = F.size(F.array_except("header", wanted)) > 0
+            pairs = f"zip_with(other_names, cells, (name, cell) -> struct(name, {_value('cell')} AS text))"
+            filled = f"filter({pairs}, pair -> pair.name IS NOT NULL AND pair.text IS NOT NULL)"
+            values[others], n_needed = f"if(has_others, map_from_entries({filled}), map())", "size(other_names)"
+        origin = {"_file_path": "file_path"} | ({"_line_no": "lines_before + index + 1"} if numbered else {})
         return (
             self._blocks(numbered)
-            .withColumn("positions", positions)
-            .selectExpr("file_path", "lines_before", "positions", "posexplode(lines) AS (index, line)")
-            .selectExpr(
-                "file_path AS _file_path",
-                "lines_before + index + 1 AS _line_no",
-                "positions",
-                f"from_csv(line, '{line_schema}', {_DIALECT}) AS parsed",
-            )
-            .selectExpr(*origin, "positions", "array(parsed.*) AS cells")
-            .selectExpr(*origin, f"{chosen} AS chosen")
-            .select(*origin, *named({name: f"chosen[{index}]" for index, name in enumerate(columns)}))
+            .withColumns(places)
+            .selectExpr("file_path", "lines_before", *places, "posexplode(lines) AS (index, line)")
+            .selectExpr("*", f"{self._cells(n_needed)} AS cells")
+            .select(*named(origin | values))
+            .select(*origin, *named({name: f"chosen[{no}]" for no, name in enumerate(columns)}), *list(values)[1:])
         )
 
+    def _cells(self, n_needed: str) -> str:
+        """A generator of one array of a line's values. Unlike an expression, it is not copied into later filters."""
+        width = self.headers.selectExpr(f"max(if(size(header) <= {_MAX_SCHEMA_WIDTH}, size(header), 0))").first()[0]
+        fields = [f"c{index}" for index in range(width or 1)]
+        parsed = f"from_csv(line, '{', '.join(f'{field} string' for field in fields)}', {_DIALECT})"
+        listed = f"transform(array({parsed}), parsed -> array({', '.join(f'parsed.{field}' for field in fields)}))"
+        return f"explode(if({n_needed} <= {len(fields)}, {listed}, array({_ALL_CELLS})))"
+
     def _blocks(self, numbered: bool) -> DataFrame:
         """The files as blocks of lines. Large plain files are split; large gzip files are dealt out once inflated."""
         files, whole = self.files, self.files.whole_files()
@@ -95,6 +111,10 @@ class CsvFiles:
         return derive(counted, {"records_before": before}).drop("n_lines")
 
 
+def _value(cell: str) -> str:
+    return f"if({cell} IN ('', 'NA'), NULL, {cell})"
+
+
 def _header_and_blocks(tree: FolderTree, part: FilePart) -> Iterator[list[str]]:
     """The file's header, then blocks of the data lines that begin inside the part. Damaged gzip data ends the file."""
     with tree.open(part.file_path) as raw, suppress(EOFError, zlib.error, gzip.BadGzipFile):

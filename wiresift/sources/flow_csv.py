@@ -2,18 +2,20 @@
 
 Columns align by the dataset's name for them, in any case, so `category` in one file and `label` in another are one
 column. Where a single file has a name twice, the second becomes `name_2`, and a nameless sixth column `column_6`.
+`is_attack` always follows from the label, so a file's own becomes `is_attack_2`.
+
+No value is lost, whatever the headers. Lines are read with one fixed schema, in which all unknown columns are entries
+of a map. The commonest of those, up to a bound, then become columns of their own, and the rest stay in the map.
 """
 
-from collections.abc import Mapping
 from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.frames import derive, named
+from wiresift.frames import named
 from wiresift.functions.attacks import is_attack
 from wiresift.functions.parsing import parse_double, parse_integer, parse_long, parse_port
-from wiresift.functions.sql import quoted
 from wiresift.operators.flows import EXPORTER_NAMES, IMPORTED_SOURCE
 from wiresift.sources.csv_files import CsvFiles
 from wiresift.sources.files import FileSet
@@ -38,13 +40,18 @@ KNOWN_COLUMNS = {
     **dict.fromkeys(("spkts", "dpkts", "sbytes", "dbytes"), parse_long),
     "rate": parse_double,
     "sensor": None,
-    **dict.fromkeys(("export_version", "vlan", "is_attack"), parse_integer),
+    **dict.fromkeys(("export_version", "vlan"), parse_integer),
     "source_file": None,
 }
+OTHER_COLUMNS = "other_columns"
+MAX_OTHER_COLUMNS = 1000
+NAMES_SCHEMA = (
+    "name string, n_files bigint, first struct<is_foreign: boolean, file_path: string, position: int, spelling: string>"
+)
 # How another column is parsed, by the widest kind of value it has: whole numbers, any numbers, or text.
 _PARSER_OF_KIND = (parse_long, parse_double, None)
 # Names that imports give to columns of their own.
-_RESERVED_NAMES = ("_file_path", "_line_no", "file_path", "reason")
+_RESERVED_NAMES = ("_file_path", "_line_no", "file_path", "reason", "is_attack", OTHER_COLUMNS)
 _DATASET_NAMES = {old.lower(): new for old, new in EXPORTER_NAMES.items()}
 
 
@@ -71,55 +78,79 @@ def as_flow_csv(files: FileSet) -> CsvFiles:
 def audit_flow_csv(files: CsvFiles) -> DataFrame:
     """Per file its `header` and a `status`: `no_lines`, `foreign` if it names no known column, or `ok`.
 
-    A foreign file is junk or has lost its header. Its lines count as rows, but what it names are not taken as columns.
+    A foreign file is junk or has lost its header. Its lines count as rows, and their values stay in the map.
     """
     is_known = F.arrays_overlap("header", F.lit(list(KNOWN_COLUMNS)))
     status = F.when(~F.col("has_lines"), "no_lines").when(is_known, "ok").otherwise("foreign")
     return files.headers.select("file_path", status.alias("status"), "header", "written")
 
 
-def read_flow_csv(files: CsvFiles) -> DataFrame:
+def read_flow_csv(files: CsvFiles, max_other_columns: int = MAX_OTHER_COLUMNS) -> DataFrame:
     """One typed row per data line, under the dataset's names and with `is_attack` and `source_file`.
 
-    Columns that no file has are absent. Unknown columns pass through, as numbers if all their values are; finding
-    that out takes one more scan.
+    Columns that no file has are absent. Unknown columns pass through as `widen_flows` says.
     """
-    lines = read_flow_lines(files).drop("_file_path")
-    return complete_flows(lines, value_kinds(lines))
+    lines = read_flow_lines(files).drop("file_path")
+    return widen_flows(lines, column_names(files), value_kinds(lines), max_other_columns)
 
 
 def read_flow_lines(files: CsvFiles) -> DataFrame:
-    """What each line gives without regard to the others: `_file_path`, typed known columns, and the rest as text."""
+    """What each line gives on its own: `file_path`, all known columns, `is_attack`, and the map of `OTHER_COLUMNS`."""
+    typed = {name: parse(name) if parse else name for name, parse in KNOWN_COLUMNS.items()}
+    lines = files.read(list(KNOWN_COLUMNS), others=OTHER_COLUMNS)
+    return lines.select(*named({"file_path": "_file_path", **typed, "is_attack": is_attack("label")}), OTHER_COLUMNS)
+
+
+def column_names(files: CsvFiles) -> DataFrame:
+    """Each `name` in the headers, the number of flow files with it, and where and how it is `first` written."""
     spelled = "if(lower(written[position]) = name, written[position], name)"
-    names = (
+    first = f"min(struct(status != 'ok' AS is_foreign, file_path, position, {spelled} AS spelling))"
+    # A generator yields the status, which would otherwise be worked out from the whole header for every name in it.
+    return (
         audit_flow_csv(files)
+        .withColumn("status", F.explode(F.array("status")))
         .selectExpr("*", "posexplode(header) AS (position, name)")
-        .where((F.col("status") == "ok") | F.col("name").isin(*KNOWN_COLUMNS))
+        .where((F.col("status") != "no_lines") | F.col("name").isin(*KNOWN_COLUMNS))
         .groupBy("name")
-        .agg(*named({"first": f"min(struct(file_path, position, {spelled} AS spelling))"}))
+        .agg(*named({"n_files": "count_if(status = 'ok')", "first": first}))
     )
-    spellings = {name: first.spelling for name, first in sorted(names.collect(), key=lambda row: row.first)}
-    known = [name for name in KNOWN_COLUMNS if spellings.pop(name, None)]
-    lines = files.read([*known, *spellings]).toDF("_file_path", *known, *spellings.values())
-    typed = derive(lines, {name: KNOWN_COLUMNS[name](name) for name in known if KNOWN_COLUMNS[name]})
-    written_flag = "is_attack" if "is_attack" in known else "NULL"
-    return derive(typed, {"is_attack": f"coalesce({is_attack('label')}, {written_flag})"} if "label" in known else {})
-
-
-def value_kinds(lines: DataFrame) -> dict[str, int]:
-    """For each unknown column the widest kind of value it has."""
-    kinds = {
-        name: f"""coalesce(max(CASE WHEN {value} IS NULL OR {value} RLIKE '^ *[+-]?[0-9]{{1,18}} *$' THEN 0
-                                    WHEN {parse_double(value)} IS NOT NULL THEN 1
-                                    WHEN {value} RLIKE '(?i)^ *[+-]?(nan|inf|infinity) *$' THEN 1
-                                    ELSE 2 END), 0)"""
-        for name in lines.columns
-        if name not in KNOWN_COLUMNS and (value := quoted(name))
-    }
-    return lines.select(*named(kinds)).first().asDict() if kinds else {}
-
-
-def complete_flows(lines: DataFrame, kinds: Mapping[str, int]) -> DataFrame:
-    """Settle what depends on all files: the types of unknown columns, and `source_file` if no file has one."""
-    numbers = {name: _PARSER_OF_KIND[kind](quoted(name)) for name, kind in kinds.items() if _PARSER_OF_KIND[kind]}
-    return derive(lines, numbers | ({} if "source_file" in lines.columns else {"source_file": f"'{IMPORTED_SOURCE}'"}))
+
+
+def value_kinds(lines: DataFrame) -> DataFrame:
+    """For each unknown `name` that has values, their widest `kind`."""
+    kind = f"""max(CASE WHEN value RLIKE '^ *[+-]?[0-9]{{1,18}} *$' THEN 0
+                        WHEN {parse_double("value")} IS NOT NULL THEN 1
+                        WHEN value RLIKE '(?i)^ *[+-]?(nan|inf|infinity) *$' THEN 1
+                        ELSE 2 END)"""
+    return lines.selectExpr(f"explode({OTHER_COLUMNS}) AS (name, value)").groupBy("name").agg(*named({"kind": kind}))
+
+
+def widen_flows(
+    lines: DataFrame, names: DataFrame, kinds: DataFrame, max_other_columns: int = MAX_OTHER_COLUMNS
+) -> DataFrame:
+    """Settle what depends on all files, from their `column_names` and `value_kinds`, in which names may repeat.
+
+    The `max_other_columns` unknown names that most flow files have become columns, as numbers if all their values are.
+    Only they reach the driver, and `kinds` is computed only if there are any. The map stays if any name is left in it.
+    """
+    is_known = F.col("name").isin(*KNOWN_COLUMNS)
+    merged = names.groupBy("name").agg(*named({"n_files": "sum(n_files)", "first": "min(first)"}))
+    top = merged.orderBy(~is_known, F.desc("n_files"), "first").limit(len(KNOWN_COLUMNS) + max_other_columns + 1)
+    seen = {row.name: row for row in top.collect()}
+    unknown = [row for row in seen.values() if row.name not in KNOWN_COLUMNS]
+    chosen = sorted((row for row in unknown[:max_other_columns] if row.n_files), key=lambda row: row.first)
+    own = {row.name: row.first.spelling for row in chosen}
+    kind_of = dict(kinds.where(F.col("name").isin(*own)).groupBy("name").max("kind").collect()) if own else {}
+
+    def typed(no: int, name: str) -> str:
+        parse = _PARSER_OF_KIND[kind_of.get(name, 0)]
+        return parse(f"_other_{no}") if parse else f"_other_{no}"
+
+    columns = {name: name for name in lines.columns if name not in (*KNOWN_COLUMNS, "is_attack", OTHER_COLUMNS)}
+    columns |= {name: name for name in KNOWN_COLUMNS if name in seen}
+    columns |= {spelling: typed(no, name) for no, (name, spelling) in enumerate(own.items())}
+    columns |= {"is_attack": "is_attack"} if "label" in seen else {}
+    columns.setdefault("source_file", f"'{IMPORTED_SOURCE}'")
+    rest = F.map_filter(OTHER_COLUMNS, lambda name, _: ~name.isin(list(own))).alias(OTHER_COLUMNS)
+    texts = lines.withColumns({f"_other_{no}": F.col(OTHER_COLUMNS)[name] for no, name in enumerate(own)})
+    return texts.select(*named(columns), *([rest] if len(unknown) > len(own) else []))

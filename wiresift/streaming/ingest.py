@@ -3,11 +3,10 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wiresift.frames import conform, derive, local_frame, named, run_together
-from wiresift.functions.sql import quoted, total
+from wiresift.frames import derive, named, run_together
+from wiresift.functions.sql import total
 from wiresift.operators.flows import REJECTION_REASON
 from wiresift.sinks.batch_tables import AppendTable, KeyedTable, hash_buckets
 from wiresift.sources import flow_csv
@@ -100,46 +99,40 @@ class CaptureIngest(FileIngest):
 class FlowCsvIngest(FileIngest):
     """Imports new flow files into the table `flows`, and their invalid rows, with the `reason`, into `rejects`.
 
-    Unknown columns are stored as text in the map `others`. Their types, and the `source_file` of flows without one,
-    depend on all files. They are settled on reading, from a record of the columns seen, so batching cannot affect them.
+    Which columns the tables have, and their types, depend on all files. They are settled on reading, from a record of
+    the names and kinds of values seen, so batching cannot affect them.
     """
 
     suffixes = flow_csv.FLOW_CSV_SUFFIXES
 
     def __init__(self, spark: SparkSession, watched: str, folder: str):
         super().__init__(spark, watched, folder)
-        schema = f"file_path string, {flow_csv.FLOW_SCHEMA}, others map<string, string>"
+        schema = f"file_path string, {flow_csv.FLOW_SCHEMA}, {flow_csv.OTHER_COLUMNS} map<string, string>"
         self._flows = AppendTable(spark, f"{folder}/flows", schema)
         self._rejects = AppendTable(spark, f"{folder}/rejects", f"{schema}, reason string")
-        self._columns = AppendTable(spark, f"{folder}/columns", "name string, kind int")
+        self._columns = AppendTable(spark, f"{folder}/columns", f"{flow_csv.NAMES_SCHEMA}, kind int")
 
     def append(self, files: FileSet, batch: int) -> None:
-        lines = materialize(flow_csv.read_flow_lines(flow_csv.as_flow_csv(files)), "batch")
-        kinds = flow_csv.value_kinds(lines.drop("_file_path"))
-        others = F.create_map(*(part for name in kinds for part in (F.lit(name.lower()), F.col(quoted(name)))))
-        flows = conform(lines.withColumns({"file_path": F.col("_file_path"), "others": others}), self._flows.schema)
-        checked = derive(flows, {"reason": REJECTION_REASON})
-        columns = local_frame(self.spark, [(name, kinds.get(name)) for name in lines.columns[1:]], self._columns.schema)
+        flow_files = flow_csv.as_flow_csv(files)
+        lines = materialize(flow_csv.read_flow_lines(flow_files), "batch")
+        checked = derive(lines, {"reason": REJECTION_REASON})
+        columns = flow_csv.column_names(flow_files).unionByName(flow_csv.value_kinds(lines), allowMissingColumns=True)
         run_together(
             self.spark,
             lambda: self._flows.write(batch, checked.where("reason IS NULL")),
             lambda: self._rejects.write(batch, checked.where("reason IS NOT NULL")),
-            lambda: self._columns.write(batch, columns.coalesce(1)),
+            lambda: self._columns.write(batch, columns),
         )
 
     def table(self) -> DataFrame:
-        return self._with_all_columns(self._flows.read(), ["file_path"])
+        return self._widened(self._flows)
 
     def rejects(self) -> DataFrame:
-        return self._with_all_columns(self._rejects.read(), ["file_path", "reason"])
-
-    def _with_all_columns(self, stored: DataFrame, own_columns: list[str]) -> DataFrame:
-        columns = self._columns.read().groupBy(F.lower("name")).agg(F.min("name"), F.max("kind"))
-        seen = {name: kind for _, name, kind in sorted(columns.collect())}
-        kinds = {name: kind for name, kind in seen.items() if name not in flow_csv.KNOWN_COLUMNS}
-        known = [name for name in flow_csv.KNOWN_COLUMNS if name in seen]
-        others = [F.col("others")[name.lower()].alias(name) for name in kinds]
-        return flow_csv.complete_flows(stored.select(*own_columns, *known, *others), kinds)
+        return self._widened(self._rejects)
+
+    def _widened(self, stored: AppendTable) -> DataFrame:
+        columns = self._columns.read()
+        return flow_csv.widen_flows(stored.read(), names=columns, kinds=columns.where("kind IS NOT NULL"))
 
     def file_summary(self) -> DataFrame:
         """Per ingested file: valid and rejected rows, and the attacks and bytes among the valid ones."""
