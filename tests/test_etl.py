@@ -22,8 +22,9 @@ from wiresift.operators.session_features import session_table
 from wiresift.operators.traffic import timeline
 from wiresift.plans import etl
 from wiresift.plans.packet_features import FEATURES, packet_features, run_packet_feature_job
+from wiresift.plans.published import PublishedDataset
 from wiresift.queries.definitions import definition
-from wiresift.sinks.datasets import read_csv, write_parquet
+from wiresift.sinks.datasets import write_parquet
 from wiresift.sinks.runs import RunFolders
 from wiresift.sources.captures import CAPTURE_SUFFIXES
 from wiresift.sources.tables import read_flow_records, read_packets, read_table
@@ -40,14 +41,15 @@ FLOW_CSV = b"stime,saddr,daddr,dur,category,extra\n1,a,b,0,Normal,10\n2,a,b,4,Do
 def test_a_run_leaves_dataset_scaler_audit_and_report(spark, small_data_dir, tmp_path):
     dataset = etl.run_packet_etl(read_table(spark, small_data_dir, "packets"), str(tmp_path))
     cleaned = clean(session_table(read_packets(spark, small_data_dir)))
-    run = Path(RunFolders(spark, str(tmp_path)).current())
-    assert_same_rows(Scaler.load(spark, f"{run}/scaler").transform(cleaned), dataset.rows)
-    assert_same_rows(read_csv(spark, f"{run}/flows.csv.gz", dataset.rows.schema), dataset.rows)
+    published = PublishedDataset.open(spark, str(tmp_path))
+    run = Path(published.run.location)
+    assert_same_rows(published.scaler().transform(cleaned), published.rows())
+    assert_same_rows(published.csv_rows(), dataset.rows)
     assert list(run.glob("flows.parquet/*.snappy.parquet"))
     with gzip.open(next(run.glob("flows.csv.gz/*.csv.gz")), "rt") as text:
         assert next(csv.reader(text)) == dataset.rows.columns
     report = etl.read_report(spark, str(tmp_path)).first()
-    audit = spark.read.parquet(f"{run}/cleaning_audit").first()
+    audit = published.cleaning_audit().first()
     assert report.n_records == audit.n_after == dataset.rows.count() < audit.n_before
     assert report.n_features == 52 - len(audit.dropped_columns)
 
@@ -56,34 +58,35 @@ def test_awkward_text_survives_csv_and_a_rerun_replaces_the_output(spark, small_
     etl.run_flow_etl(read_flow_records(spark, small_data_dir), str(tmp_path))
     dataset = etl.run_flow_etl(read_flow_records(spark, awkward_dir), str(tmp_path), etl.EtlSettings(method=Z_SCORE))
     assert dataset.rows.count() == dataset.cleaner.n_valid == etl.read_report(spark, str(tmp_path)).first().n_records
-    run = RunFolders(spark, str(tmp_path)).current()
-    assert_same_rows(read_csv(spark, f"{run}/flows.csv.gz", dataset.rows.schema), dataset.rows)
+    assert_same_rows(PublishedDataset.open(spark, str(tmp_path)).csv_rows(), dataset.rows)
 
 
 def test_the_current_run_never_holds_anything_of_an_earlier_one(spark, tmp_path, monkeypatch):
     inputs = write_tree(tmp_path / "in", {"a.csv": FLOW_CSV, "normal.pcap": pcap(HANDSHAKE)})
     output = write_tree(tmp_path / "out", {"notes.txt": b"not the job's"})
     runs = RunFolders(spark, output)
-    always = {"_COMPLETE", "._COMPLETE.crc", "scaler", "cleaning_audit", "ingest_audit", "etl_report.csv"}
+    always = {"flows.parquet", "flows.csv.gz", "scaler", "cleaning_audit", "ingest_audit", "etl_report.csv"}
 
-    def datasets_after(job, **settings):
+    def sets_after(job, **settings):
         job(spark, inputs, output, etl.EtlSettings(**settings))
-        return {path.name for path in Path(runs.current()).iterdir()} ^ always
+        assert set(runs.current().names()) == {"manifest.json", *always}
+        return {path.name.removeprefix("split=") for path in Path(runs.current().location).glob("flows.*/*/")}
 
-    assert datasets_after(etl.run_capture_etl) == {"flows.parquet", "flows.csv.gz"}
-    assert datasets_after(etl.run_flow_csv_etl, split=True) == {"train", "val", "test"}
+    assert sets_after(etl.run_capture_etl) == set()
+    assert sets_after(etl.run_flow_csv_etl, split=True) == {"train", "val", "test"}
     assert etl.read_ingest_audit(spark, output).select("file_path").collect() == [("a.csv",)]
-    assert datasets_after(etl.run_flow_csv_etl, method=Z_SCORE) == {"flows.parquet", "flows.csv.gz"}
+    assert sets_after(etl.run_flow_csv_etl, method=Z_SCORE) == set()
 
     def stop(*_):
         raise RuntimeError("planned crash")
 
     monkeypatch.setattr(etl, "write_dataset", stop)
     with pytest.raises(RuntimeError, match="planned crash"):
-        datasets_after(etl.run_flow_csv_etl)
+        sets_after(etl.run_flow_csv_etl)
     assert etl.read_report(spark, output).first().normalize_method == Z_SCORE
-    assert Scaler.load(spark, f"{runs.current()}/scaler").entries[0].scale_method == Z_SCORE
-    assert len(runs.superseded()) == 2 and (tmp_path / "out/notes.txt").read_bytes() == b"not the job's"
+    assert Scaler.load(spark, runs.current().output("scaler")).entries[0].scale_method == Z_SCORE
+    assert sum(status.expired for status in runs.retention_plan()) == 2
+    assert (tmp_path / "out/notes.txt").read_bytes() == b"not the job's"
 
 
 @pytest.mark.parametrize("source", ["packets", "flows"])
@@ -95,8 +98,8 @@ def test_split_datasets_are_disjoint_complete_and_of_exact_size(spark, small_dat
     whole = job(rows, f"{tmp_path}/whole").rows
     parts = job(rows, f"{tmp_path}/parts", etl.EtlSettings(split=True)).rows
     assert_same_rows(parts.drop("split"), whole)
-    validation = read_csv(spark, f"{RunFolders(spark, f'{tmp_path}/parts').current()}/val/flows.csv.gz", whole.schema)
-    assert_same_rows(validation, parts.where("split = 'val'").drop("split"))
+    validation = PublishedDataset.open(spark, f"{tmp_path}/parts").csv_rows("val")
+    assert_same_rows(validation, parts.where("split = 'val'"))
     sizes = Counter(parts.select("label", "split").collect())
     for label, n in whole.groupBy("label").count().collect():
         assert (sizes[label, "train"], sizes[label, "val"]) == (70 * n // 100, 85 * n // 100 - 70 * n // 100)
@@ -220,7 +223,7 @@ def test_the_command_line_picks_its_input_and_reports_failures(spark, small_data
     by_default = run(captures, flows)
     assert by_default[:2] == ("captures", 0) and run(captures, flows, "--timeout", "0").n_records > by_default.n_records
     assert run(absent, f"{flows}/*.csv") == ("csv", 0, 3, None)
-    written = spark.read.parquet(f"{RunFolders(spark, output).current()}/flows.parquet")
+    written = PublishedDataset.open(spark, output).rows()
     assert_same_rows(written.select("duration", "extra"), [(0.0, 0.0), (1.0, 0.5), (0.25, 1.0)])
     assert run(empty, flows)[:3] == ("captures", 1, None)
     assert run(absent, absent)[:3] == (None, 1, None)
@@ -241,7 +244,7 @@ def test_the_packet_training_set_is_scaled_by_its_train_rows_alone(spark, awkwar
     restored = np.array(result.rows.select(*FEATURES).collect()) * divisor + mean
     original = np.array(packet_features(packets).select(*FEATURES).collect())
     np.testing.assert_allclose(np.sort(restored, axis=0), np.sort(original, axis=0), atol=1e-6)
-    assert Scaler.load(spark, f"{tmp_path}/first/scaler") == result.scaler
+    assert Scaler.load(spark, RunFolders(spark, f"{tmp_path}/first").current().output("scaler")) == result.scaler
     again = run_packet_feature_job(packets.repartition(3, "frame_no"), f"{tmp_path}/second")
     assert_same_rows(again.rows.select("frame_no", "split", "iat"), result.rows.select("frame_no", "split", "iat"))
 

@@ -10,6 +10,8 @@ from tests.building import packet, packets_of, sample_files, write_tree
 from wiresift.operators import sessions
 from wiresift.plans import etl
 from wiresift.queries import hosts, threats
+from wiresift.queries.sessions import session_directions, session_volume
+from wiresift.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("small_slices")
 
@@ -48,7 +50,7 @@ def paths_from_packets(plan):
         above = {level: text for level, text in above.items() if level < depth}
         if "FileScan" in line and "packets.parquet" in line:
             yield list(above.values())
-        above[depth] = line[depth:].split(" ")[0]
+        above[depth] = re.split("[ (]", line[depth:])[0]
 
 
 def test_source_timing_scans_packets_twice(spark, data_dir, plan_of):
@@ -72,6 +74,27 @@ def test_unusable_packets_are_filtered_in_the_scan(spark, small_data_dir, plan_o
     assert set(pushed.split(", ")) == {"IsNotNull(ts_us)", "IsNotNull(ip_src)", "IsNotNull(ip_dst)"}
 
 
+def test_packets_become_spans_by_hashing(spark, small_data_dir, plan_of):
+    for query in (threats.indicators_by_label, session_volume, session_directions):
+        paths = list(paths_from_packets(plan_of(query(spark, small_data_dir))))
+        first_steps = {next(step for step in reversed(path) if re.search("Sort|Agg|Exch", step)) for path in paths}
+        assert "HashAggregate" in first_steps and not first_steps & {"Sort", "SortAggregate"}
+
+
+def test_beacons_take_one_scan_and_two_shuffles(spark, small_data_dir, plan_of):
+    paths = paths_from_packets(plan_of(threats.beaconing_channels(spark, small_data_dir)))
+    assert [path.count("Exchange") for path in paths] == [2]
+
+
+def test_a_split_dataset_is_written_in_two_passes_that_do_not_sort(spark, small_data_dir, tmp_path):
+    etl.run_packet_etl(read_table(spark, small_data_dir, "packets"), str(tmp_path), etl.EtlSettings(split=True))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(30)
+    plans = [recent.apply(no).physicalPlanDescription() for no in range(recent.size())]
+    passes = [plan for plan in plans if re.search(rf"{tmp_path}/run-[^/]+/flows\.", plan)]
+    assert len(passes) == 2 and not any(re.search(r"\(\d+\) (Sort|Exchange)", plan) for plan in passes)
+
+
 def test_captured_frames_are_stored_once(spark, small_data_dir, tmp_path, written):
     captures = write_tree(tmp_path / "in", sample_files(small_data_dir, "capture_files"))
     etl.run_capture_etl(spark, captures, f"{tmp_path}/out")

@@ -55,9 +55,9 @@ def test_only_the_result_of_a_job_outlives_it(spark, remote_store, tmp_path):
 def test_runs_and_batches_are_kept_in_a_store_that_only_spark_can_open(spark, remote_store):
     runs = RunFolders(spark, f"{remote_store}/output of today")
     finished, stopped = runs.begin(), runs.begin()
-    runs.complete(finished)
-    assert (runs.current(), runs.latest()) == (finished, stopped)
-    table = KeyedTable(spark, f"{finished}/table", SCHEMA, ["key"], hash_buckets("key", 2))
+    runs.publish(finished)
+    assert (runs.current().location, runs.latest()) == (finished.location, stopped.location)
+    table = KeyedTable(spark, finished.child("table"), SCHEMA, ["key"], hash_buckets("key", 2))
     for rows in ([("a", 1), ("b", 1)], [("a", 2)]):
         table.upsert(local_frame(spark, rows, SCHEMA))
     assert_same_rows(table.read(), [("a", 2), ("b", 1)])

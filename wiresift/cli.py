@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from wiresift.errors import InputError
 from wiresift.operators.scaling import METHODS
 from wiresift.plans.etl import DEFAULT_SETTINGS, EtlSettings, choose_input, read_report, run_etl
+from wiresift.sinks.runs import RunFolders
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +23,7 @@ class Outcome(NamedTuple):
     exit_status: int
     n_records: int | None = None
     message: str | None = None
+    expired_runs: tuple[str, ...] = ()
 
 
 class _Arguments(argparse.ArgumentParser):
@@ -37,12 +39,16 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     )
     parser.add_argument("capture_dir", nargs="?", default="data/raw/pcap", help="captures; used whenever it exists")
     parser.add_argument("csv_dir", nargs="?", default="data/raw/csv", help="folder or pattern of flow CSV files")
-    parser.add_argument("--output", default="data/processed", help="folder in which each run makes one for its output")
+    parser.add_argument("--output", default="data/processed", help="folder in which the run is published")
     parser.add_argument("--timeout", type=float, default=DEFAULT_SETTINGS.timeout, help="session timeout in seconds")
     parser.add_argument("--method", choices=METHODS, default=DEFAULT_SETTINGS.method, help="how features are scaled")
     parser.add_argument("--split", action="store_true", help="write train, val and test sets, 70/15/15 per label")
     parser.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed, help="seed of the split")
-    return parser.parse_args(argv)
+    parser.add_argument("--keep", type=int, metavar="N", help="list the runs before the last N, which may be removed")
+    options = parser.parse_args(argv)
+    if options.keep is not None and options.keep < 1:
+        parser.error("--keep must be at least 1")
+    return options
 
 
 def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> Outcome:
@@ -54,7 +60,9 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
         spark = spark or SparkSession.builder.appName("wiresift").getOrCreate()
         input_mode = choose_input(spark, options.capture_dir, options.csv_dir)
         run_etl(spark, options.capture_dir, options.csv_dir, options.output, settings)
-        return Outcome(input_mode, 0, n_records=read_report(spark, options.output).first()["n_records"])
+        n_records = read_report(spark, options.output).first()["n_records"]
+        plan = RunFolders(spark, options.output).retention_plan(options.keep) if options.keep else []
+        return Outcome(input_mode, 0, n_records, expired_runs=tuple(each.location for each in plan if each.expired))
     except InputError as error:
         return Outcome(input_mode, 1, message=str(error))
     except Exception as error:
@@ -70,4 +78,6 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"wiresift: {outcome.message}", file=sys.stderr)
     else:
         print(f"wiresift: wrote {outcome.n_records} records from {outcome.input_mode}")
+    for location in outcome.expired_runs:
+        print(f"wiresift: expired: {location}")
     return outcome.exit_status

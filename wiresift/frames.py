@@ -18,7 +18,7 @@ from wiresift.errors import InputError
 from wiresift.functions.sql import finite, quoted
 
 # Per session and setting: its value before the first open block, and the number of open blocks.
-_open_settings: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_open_settings: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
 _open_settings_lock = Lock()
 
 
@@ -92,7 +92,7 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
 def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
     """Give one of Spark's settings another value inside the block. The last of overlapping blocks restores it."""
     with _open_settings_lock:
-        before, n_open = _open_settings.get((spark, key)) or (spark.conf.get(key), 0)
+        before, n_open = _open_settings.get((spark, key)) or (spark.conf.get(key, None), 0)
         spark.conf.set(key, str(value))
         _open_settings[spark, key] = before, n_open + 1
     try:
@@ -102,6 +102,8 @@ def session_setting(spark: SparkSession, key: str, value: object) -> Iterator[No
             before, n_open = _open_settings.pop((spark, key))
             if n_open > 1:
                 _open_settings[spark, key] = before, n_open - 1
+            elif before is None:
+                spark.conf.unset(key)
             else:
                 spark.conf.set(key, before)
 

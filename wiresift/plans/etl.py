@@ -1,31 +1,29 @@
 """The ETL jobs: captures, packets or flow records in; a cleaned, scaled dataset with its scaler and report out.
 
-Each run makes a folder of its own inside the output folder (see `RunFolders`), which holds:
+Each run is published in the output folder as a whole, and `PublishedDataset` loads the current one. It consists of:
 
-    flows.parquet, flows.csv.gz   the dataset, or with `split` the same in each of train/, val/ and test/
-    scaler                        the scaling parameters, for `Scaler.load`
+    flows.parquet, flows.csv.gz   the dataset; with `split`, each has the subfolders split=train, =val and =test
+    scaler                        the scaling parameters
     cleaning_audit                rows before and after cleaning, and the dropped columns
-    ingest_audit                  what became of each file (captures and flow files)
+    ingest_audit                  what became of each file (captures and flow files); kept also if the run fails
     etl_report.csv                the one-row summary
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wiresift.errors import InputError, require_columns
-from wiresift.frames import run_together
+from wiresift.frames import derive, run_together
+from wiresift.functions.sql import quoted
 from wiresift.operators.accounting import account_for_captures
 from wiresift.operators.cleaning import Cleaner, fit_cleaner
 from wiresift.operators.flows import require_connection_columns
 from wiresift.operators.packets import standardize_packets
-from wiresift.operators.reports import REPORT_SCHEMA, run_report
+from wiresift.operators.reports import run_report
 from wiresift.operators.round_trips import add_round_trips
 from wiresift.operators.scaling import (
     MIN_MAX,
@@ -39,11 +37,12 @@ from wiresift.operators.session_features import SESSION_SCHEMA, IatScope, pool_f
 from wiresift.operators.slices import number_copies
 from wiresift.operators.spans import DEFAULT_TIMEOUT, timeout_micros
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_VAL_TEST, assign_splits
-from wiresift.sinks.datasets import read_csv, write_dataset, write_parquet, write_report
-from wiresift.sinks.runs import RunFolders
+from wiresift.plans.published import CLEANING_AUDIT, INGEST_AUDIT, REPORT, SCALER, PublishedDataset
+from wiresift.sinks.datasets import write_dataset, write_parquet, write_report
+from wiresift.sinks.runs import Run, RunFolders, publishing
 from wiresift.sources.captures import find_captures, frames_of, scan_captures
 from wiresift.sources.files import locate_tree
-from wiresift.sources.flow_csv import FLOW_SCHEMA, audit_flow_csv, find_flow_csv, read_flow_csv
+from wiresift.sources.flow_csv import FLOW_SCHEMA, MAX_OTHER_COLUMNS, audit_flow_csv, find_flow_csv, read_flow_csv
 from wiresift.sources.packet_exports import find_packet_exports, read_packet_exports, require_flow_key_fields
 from wiresift.storage import job_scope, materialize, qualify
 
@@ -54,6 +53,10 @@ SESSION_DATASET_SCHEMA = scaled_schema(f"{SESSION_SCHEMA}, label string, is_atta
 FLOW_DATASET_SCHEMA = scaled_schema(FLOW_SCHEMA)
 
 
+def _log_output(name: str) -> None:
+    logger.info("Writing %s", name)
+
+
 @dataclass(frozen=True)
 class EtlSettings:
     """The choices of a run. Those from `labelled` to `entropy_scope`, and `timeout`, apply to packet input only."""
@@ -70,6 +73,10 @@ class EtlSettings:
     split: bool = False
     seed: int = DEFAULT_SEED
     dataset_name: str = "flows"
+    # Unknown columns of flow files beyond this many stay text, in one map column.
+    max_other_columns: int = MAX_OTHER_COLUMNS
+    # Called with the name of each output before it is written. It may raise to stop the run.
+    on_output: Callable[[str], None] = _log_output
 
     def __post_init__(self) -> None:
         check_method(self.method)
@@ -111,84 +118,80 @@ def prepare_dataset(flows: DataFrame, settings: EtlSettings = DEFAULT_SETTINGS,
 
 
 def split_by_label(rows: DataFrame, seed: int = DEFAULT_SEED, unique_ids: bool = True) -> DataFrame:
-    """Add `split`, 70/15/15 within each label. Without `unique_ids`, whole rows and their copies are told apart."""
+    """Add `split`, 70/15/15 within each label. Without `unique_ids`, whole rows and their copies are told apart.
+
+    A column that already has that name is kept as `split_2`.
+    """
     require_columns(rows.columns, ["label"], "A split by label")
+    rows = rows.withColumnRenamed("split", "split_2")
     if unique_ids:
         return assign_splits(rows, ["session_id"], TRAIN_VAL_TEST, "label", seed)
-    numbered = materialize(number_copies(rows, rows.columns, "_copy_no"), "copies")
-    return assign_splits(numbered, numbered.columns, TRAIN_VAL_TEST, "label", seed).drop("_copy_no")
-
-
-@contextmanager
-def _new_run(spark: SparkSession, output_dir: str) -> Iterator[str]:
-    """The folder of a run, which becomes the current one if the block ends without an error."""
-    runs = RunFolders(spark, output_dir)
-    run_dir = runs.begin()
-    with job_scope(spark):
-        yield run_dir
-    runs.complete(run_dir)
+    # Spark can neither hash nor compare a map, so its text stands for it.
+    maps = [name for name, kind in rows.dtypes if kind.startswith("map<")]
+    keyed = derive(rows, {f"_text_{no}": f"to_json({quoted(name)})" for no, name in enumerate(maps)})
+    identity = keyed.drop(*maps).columns
+    numbered = materialize(number_copies(keyed, identity, "_copy_no"), "copies")
+    assigned = assign_splits(numbered, [*identity, "_copy_no"], TRAIN_VAL_TEST, "label", seed)
+    return assigned.select(*map(quoted, rows.columns), "split")
 
 
-def _deliver(dataset: Dataset, run_dir: str, settings: EtlSettings, unique_ids: bool) -> Dataset:
+def _deliver(dataset: Dataset, run: Run, settings: EtlSettings, unique_ids: bool) -> Dataset:
     """Write everything that a run leaves behind, and return the dataset as read back."""
     spark, cleaner = dataset.rows.sparkSession, dataset.cleaner
+    splits = list(TRAIN_VAL_TEST) if settings.split else []
     logger.info("Cleaning keeps %d of %d rows and drops %s", cleaner.n_valid, cleaner.n_rows, cleaner.dropped_columns)
-    write_rows = partial(_write_splits, unique_ids=unique_ids) if settings.split else _write_whole
+
+    def announced(name: str) -> str:
+        settings.on_output(name)
+        return run.child(name)
+
+    def write_rows() -> DataFrame:
+        rows = split_by_label(dataset.rows, settings.seed, unique_ids) if splits else dataset.rows
+        return write_dataset(rows, announced(settings.dataset_name), splits)
+
     written, *_ = run_together(
         spark,
-        lambda: write_rows(dataset.rows, run_dir, settings),
-        lambda: write_report(run_report(dataset.rows, settings.method), f"{run_dir}/etl_report.csv"),
-        lambda: dataset.scaler.save(spark, f"{run_dir}/scaler"),
-        lambda: write_parquet(cleaner.audit(spark), f"{run_dir}/cleaning_audit"),
+        write_rows,
+        lambda: write_report(run_report(dataset.rows, settings.method), announced(REPORT)),
+        lambda: dataset.scaler.save(spark, announced(SCALER)),
+        lambda: write_parquet(cleaner.audit(spark), announced(CLEANING_AUDIT)),
     )
-    logger.info("Wrote %d rows, the scaler and the report to %s", cleaner.n_valid, run_dir)
+    choices = {name: value for name, value in vars(settings).items() if not callable(value)}
+    run.facts.update(dataset=settings.dataset_name, splits=splits, settings=choices, schema=written.schema.jsonValue())
+    logger.info("Wrote %d rows, the scaler and the report to %s", cleaner.n_valid, run.location)
     return Dataset(written, cleaner, dataset.scaler)
 
 
-def _deliver_sessions(packets: DataFrame, sessions: DataFrame, run_dir: str, settings: EtlSettings) -> Dataset:
+def _deliver_sessions(packets: DataFrame, sessions: DataFrame, run: Run, settings: EtlSettings) -> Dataset:
     dataset = prepare_dataset(sessions, settings)
     dataset = replace(dataset, cleaner=count_untimed_sessions(dataset.cleaner, packets))
     if not dataset.cleaner.n_rows:
         raise InputError("The input holds no packets.")
-    return _deliver(dataset, run_dir, settings, unique_ids=True)
-
-
-def _write_whole(rows: DataFrame, output_dir: str, settings: EtlSettings) -> DataFrame:
-    return write_dataset(rows, f"{output_dir}/{settings.dataset_name}")
-
-
-def _write_splits(rows: DataFrame, output_dir: str, settings: EtlSettings, unique_ids: bool) -> DataFrame:
-    assigned = split_by_label(rows, settings.seed, unique_ids)
-
-    def write_part(part: str) -> DataFrame:
-        members = assigned.where(F.col("split") == part).drop("split")
-        return _write_whole(members, f"{output_dir}/{part}", settings).withColumn("split", F.lit(part))
-
-    return reduce(DataFrame.union, run_together(rows.sparkSession, *(partial(write_part, p) for p in TRAIN_VAL_TEST)))
+    return _deliver(dataset, run, settings, unique_ids=True)
 
 
 def read_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """The report of the current run."""
-    return read_csv(spark, f"{RunFolders(spark, output_dir).current()}/etl_report.csv", REPORT_SCHEMA)
+    return PublishedDataset.open(spark, output_dir).report()
 
 
 def read_ingest_audit(spark: SparkSession, output_dir: str) -> DataFrame:
     """What became of each input file in the latest run, also if that run then failed."""
-    return spark.read.parquet(f"{RunFolders(spark, output_dir).latest()}/ingest_audit")
+    return spark.read.parquet(f"{RunFolders(spark, output_dir).latest()}/{INGEST_AUDIT}")
 
 
 def run_packet_etl(decoded: DataFrame, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS) -> Dataset:
     """Turn decoded packets into a session dataset. Fails without packets or without the columns of the flow key."""
     packets = standardize_packets(decoded)
-    with _new_run(decoded.sparkSession, output_dir) as run_dir:
-        return _deliver_sessions(packets, build_sessions(packets, settings), run_dir, settings)
+    with publishing(decoded.sparkSession, output_dir) as run:
+        return _deliver_sessions(packets, build_sessions(packets, settings), run, settings)
 
 
 def run_capture_etl(
     spark: SparkSession, location: str, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS
 ) -> Dataset:
     """Turn a folder tree of captures into a session dataset, going on past empty and unreadable files."""
-    with _new_run(spark, output_dir) as run_dir:
+    with publishing(spark, output_dir, evidence=[INGEST_AUDIT]) as run:
         captures = find_captures(spark, location)
         logger.info("Found %d captures in %s", captures.n_files, location)
         scanned = materialize(scan_captures(captures), "frames")
@@ -198,10 +201,10 @@ def run_capture_etl(
         def deliver() -> Dataset:
             if not captures.n_files:
                 raise InputError(f"There is no capture (.pcap, .pcapng or .cap) in {location}.")
-            return _deliver_sessions(packets, sessions.drop("file_path"), run_dir, settings)
+            return _deliver_sessions(packets, sessions.drop("file_path"), run, settings)
 
         account = account_for_captures(captures.listing, scanned, sessions)
-        dataset, _ = run_together(spark, deliver, lambda: write_parquet(account, f"{run_dir}/ingest_audit"))
+        dataset, _ = run_together(spark, deliver, lambda: write_parquet(account, run.child(INGEST_AUDIT)))
         return dataset
 
 
@@ -219,24 +222,26 @@ def run_packet_export_etl(
 
 def run_flow_etl(flows: DataFrame, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS) -> Dataset:
     """Clean and scale standardised flow records. No further features are derived."""
-    with _new_run(flows.sparkSession, output_dir) as run_dir:
-        return _deliver(prepare_dataset(flows, settings), run_dir, settings, unique_ids=False)
+    with publishing(flows.sparkSession, output_dir) as run:
+        return _deliver(prepare_dataset(flows, settings), run, settings, unique_ids=False)
 
 
 def run_flow_csv_etl(
     spark: SparkSession, location: str, output_dir: str, settings: EtlSettings = DEFAULT_SETTINGS
 ) -> Dataset:
     """Turn a folder tree or pattern of flow CSV files into a dataset."""
-    with _new_run(spark, output_dir) as run_dir:
+    with publishing(spark, output_dir, evidence=[INGEST_AUDIT]) as run:
         files = find_flow_csv(spark, location)
         if not files.files.n_files:
             raise InputError(f"There is no flow file (.csv or .csv.gz) in {location}.")
         logger.info("Found %d flow files in %s", files.files.n_files, location)
         flows, _ = run_together(
-            spark, lambda: read_flow_csv(files), lambda: write_parquet(audit_flow_csv(files), f"{run_dir}/ingest_audit")
+            spark,
+            lambda: read_flow_csv(files, settings.max_other_columns),
+            lambda: write_parquet(audit_flow_csv(files), run.child(INGEST_AUDIT)),
         )
         require_connection_columns(flows)
-        return _deliver(prepare_dataset(materialize(flows, "flows"), settings), run_dir, settings, unique_ids=False)
+        return _deliver(prepare_dataset(materialize(flows, "flows"), settings), run, settings, unique_ids=False)
 
 
 def choose_input(spark: SparkSession, capture_dir: str | None, csv_dir: str | None) -> Literal["captures", "csv"]:

@@ -14,7 +14,9 @@ from wiresift.operators.scaling import Z_SCORE, Scaler, fit_scaler
 from wiresift.operators.sessions import LONE_PACKET_DIRECTIONS, add_direction_ratios, directions_by_period, sender_spans
 from wiresift.operators.spans import DEFAULT_TIMEOUT, VOLUME, Measure, gapless_period
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_TEST, assign_splits
-from wiresift.storage import job_scope, materialize
+from wiresift.sinks.datasets import write_parquet
+from wiresift.sinks.runs import publishing
+from wiresift.storage import materialize
 
 PACKET_COLUMNS = ("source_file", "frame_no", "ip_src", "ip_dst")
 _OWN_FEATURES = tuple(
@@ -85,19 +87,19 @@ def fit_on_training_rows(train: DataFrame, exclude: tuple[str, ...] = ()) -> Sca
 
 
 def run_packet_feature_job(packets: DataFrame, output_dir: str, seed: int = DEFAULT_SEED) -> TrainTestSet:
-    """Split the packet features 80/20, standardise both sets by the first alone, and write them with the scaler.
+    """Split the packet features 80/20, standardise both sets by the first alone, and publish them with the `scaler`.
 
     The sets go to `packets/split=train` and `packets/split=test`.
     """
-    spark, location = packets.sparkSession, f"{output_dir}/packets"
-    with job_scope(spark):
+    spark = packets.sparkSession
+    with publishing(spark, output_dir) as run:
         features = materialize(packet_features(packets), "features")
         assigned = assign_splits(features, ["ip_src", "source_pos"], TRAIN_TEST, seed=seed)
         scaler = fit_on_training_rows(assigned.where("split = 'train'").selectExpr(*FEATURES))
         scaled = scaler.transform(assigned).selectExpr(*PACKET_COLUMNS, "split", *FEATURES)
-        run_together(
+        written, _ = run_together(
             spark,
-            lambda: scaled.write.parquet(location, mode="overwrite", partitionBy="split"),
-            lambda: scaler.save(spark, f"{output_dir}/scaler"),
+            lambda: write_parquet(scaled, run.child("packets"), partition_by="split"),
+            lambda: scaler.save(spark, run.child("scaler")),
         )
-    return TrainTestSet(spark.read.schema(scaled.schema).parquet(location).selectExpr(*scaled.columns), scaler)
+    return TrainTestSet(written.selectExpr(*scaled.columns), scaler)

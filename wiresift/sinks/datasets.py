@@ -1,9 +1,14 @@
 """Write tables as Parquet and CSV. Each write replaces what an earlier run left at the same location."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from wiresift.frames import run_together
+from wiresift.frames import as_schema, run_together, session_setting
+from wiresift.functions.sql import quoted
+from wiresift.storage import Folder
 
 # Standard CSV: quotes are doubled, and spaces around a value belong to it.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -11,19 +16,29 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_parquet(frame: DataFrame, location: str) -> DataFrame:
+def write_parquet(frame: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     """Write Snappy Parquet and return the written table."""
-    frame.write.parquet(location, mode="overwrite", compression="snappy")
+    frame.write.parquet(location, mode="overwrite", partitionBy=partition_by, compression="snappy")
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
-def write_dataset(frame: DataFrame, base: str) -> DataFrame:
-    """Write the folders `base.parquet` and `base.csv.gz`, and return the first as a table."""
-    written, _ = run_together(
-        frame.sparkSession,
-        lambda: write_parquet(frame, f"{base}.parquet"),
-        lambda: frame.write.options(**_FAST_GZIP).csv(f"{base}.csv.gz", mode="overwrite", **_CSV_DIALECT),
-    )
+def write_dataset(frame: DataFrame, base: str, splits: Collection[str] = ()) -> DataFrame:
+    """Write the folders `base.parquet` and `base.csv.gz` in one pass each, and return the first as a table.
+
+    With `splits`, the values of the column `split`, each has a subfolder per set, such as `split=train`, also for an
+    empty one. A task keeps one file per set open, so its rows are not sorted. In CSV, a map is written as JSON.
+    """
+    spark, partition_by = frame.sparkSession, "split" if splits else None
+    as_text = frame.withColumns({field.name: F.to_json(quoted(field.name)) for field in _maps(frame.schema)})
+    with session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", len(splits) + 1):
+        written, _ = run_together(
+            spark,
+            lambda: write_parquet(frame, f"{base}.parquet", partition_by),
+            lambda: as_text.write.save(f"{base}.csv.gz", "csv", "overwrite", partition_by, **_FAST_GZIP | _CSV_DIALECT),
+        )
+    for split in splits:
+        for suffix in ("parquet", "csv.gz"):
+            Folder(spark, f"{base}.{suffix}").make(f"split={split}")
     return written
 
 
@@ -35,5 +50,12 @@ def write_report(report: DataFrame, location: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_dataset` or `write_report` wrote as CSV."""
+    maps = _maps(fields := as_schema(schema))
+    flat = StructType([StructField(field.name, StringType()) if field in maps else field for field in fields])
     # Spark reads quoted empty text as null unless some other text is named as null. Unquoted nothing stays null.
-    return spark.read.csv(location, schema, multiLine=True, nullValue="\0", **_CSV_DIALECT)
+    rows = spark.read.csv(location, flat, multiLine=True, nullValue="\0", **_CSV_DIALECT)
+    return rows.withColumns({field.name: F.from_json(quoted(field.name), field.dataType) for field in maps})
+
+
+def _maps(schema: StructType) -> list[StructField]:
+    return [field for field in schema if isinstance(field.dataType, MapType)]

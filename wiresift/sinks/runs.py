@@ -1,52 +1,177 @@
-"""An output folder with one subfolder per run, so that a rerun supersedes all earlier output at once.
+"""Publish everything that a run makes at one fixed location, in one step.
 
-No run writes where another has. A dataset can therefore never stand beside another run's scaler or report, a run
-that stops changes nothing for readers, and nothing is ever deleted.
+Each run writes a subfolder of its own. When all its outputs are there, `manifest.json` in the output folder is
+switched to name it. A reader that starts from the manifest therefore gets the newest complete run and never a mixture:
+a run that stops changes nothing, and one that is published meanwhile does not disturb it.
+
+A run never removes what another has written. `RunFolders.retention_plan` says what a retention job may remove.
 """
 
+from __future__ import annotations
+
+import json
 import re
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime, timedelta
+from typing import Literal, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from wiresift.errors import InputError
-from wiresift.storage import Folder
+from wiresift.storage import Folder, OwnFolder, job_scope
+
+MANIFEST = "manifest.json"
+
+_RUN_NAME = re.compile(r"run-(\d{6,})-[0-9a-f]{8}")
+
+
+class NothingPublished(InputError):
+    """No run has been completed in an output folder."""
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """A complete run: its subfolder, the bytes of each of its `outputs`, and the `facts` that readers need."""
+
+    run: str
+    published_at: str
+    outputs: dict[str, int]
+    facts: dict
+
+
+class RunStatus(NamedTuple):
+    """A run's place in the retention plan. An `unfinished` run is newer than the current one and may still be going."""
+
+    location: str
+    state: Literal["current", "replaced", "stopped", "unfinished"]
+    n_bytes: int
+    expired: bool
+
+
+class Run(OwnFolder):
+    """The subfolder of a run in progress. What is put into `facts` becomes part of its manifest."""
 
-_RUN_NAME = re.compile(r"run-(\d{6})-[0-9a-f]{8}")
-_COMPLETE = "_COMPLETE"
+    def __init__(self, spark: SparkSession, output_dir: str, number: int):
+        self.name, self.facts = f"run-{number:06}-{uuid.uuid4().hex[:8]}", {}
+        super().__init__(spark, f"{output_dir}/{self.name}")
+        self.make("")
+
+
+class PublishedRun(Folder):
+    """The subfolder of a complete run. It stays that run's, whatever is published later."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, manifest: Manifest):
+        super().__init__(spark, f"{output_dir}/{manifest.run}")
+        self.manifest = manifest
+
+    def output(self, name: str) -> str:
+        """The location of one of the run's outputs."""
+        if name not in self.manifest.outputs:
+            raise InputError(f"{self.location} has no {name}, only: {', '.join(self.manifest.outputs)}.")
+        return self.child(name)
+
+    def verify(self) -> None:
+        """Fail if files have been lost or added since the run was published, as after an incomplete copy."""
+        if changed := [name for name, n_bytes in self.manifest.outputs.items() if self.n_bytes(name) != n_bytes]:
+            raise InputError(f"In {self.location}, these no longer match the manifest: {', '.join(changed)}.")
 
 
 class RunFolders:
+    """The runs in an output folder."""
+
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._output = Folder(spark, output_dir)
+        self._spark, self._output = spark, Folder(spark, output_dir)
 
-    def begin(self) -> str:
-        """Make the folder of a new run."""
-        number = max((int(_RUN_NAME.fullmatch(name)[1]) for name in self._names()), default=0) + 1
-        name = f"run-{number:06}-{uuid.uuid4().hex[:8]}"
-        self._output.make(name)
-        return f"{self._output.location}/{name}"
+    def begin(self) -> Run:
+        """Make the folder of a new run. Fails at once if a file that is no run's manifest stands in its place."""
+        self._read(MANIFEST)
+        return Run(self._spark, self._output.location, max(map(_age_order, self._names()), default=[0])[0] + 1)
 
-    def complete(self, run_dir: str) -> None:
-        self._output.write(f"{run_dir.rpartition('/')[2]}/{_COMPLETE}", b"")
+    def publish(self, run: Run) -> None:
+        """Make a run the current one, unless a run that began later has been published already."""
+        outputs = {name: run.n_bytes(name) for name in sorted(run.names())}
+        manifest = Manifest(run.name, datetime.now(UTC).isoformat(), outputs, run.facts)
+        content = json.dumps(asdict(manifest), indent=1).encode()
+        run.write(MANIFEST, content)
+        if _age_order(self._current_manifest().run) <= _age_order(run.name):
+            self._output.replace(MANIFEST, content)
 
-    def current(self) -> str:
-        """The folder of the latest complete run."""
-        for name in reversed(self._names()):
-            if self._output.has(f"{name}/{_COMPLETE}"):
-                return f"{self._output.location}/{name}"
-        raise InputError(f"No run has been completed in {self._output.location}.")
+    def current(self) -> PublishedRun:
+        """The newest complete run. Finding it reads one small file, however many runs there have been."""
+        return PublishedRun(self._spark, self._output.location, self._current_manifest())
 
     def latest(self) -> str:
         """The folder of the latest run, even if it failed."""
         if not (names := self._names()):
             raise InputError(f"No run has been started in {self._output.location}.")
-        return f"{self._output.location}/{names[-1]}"
+        return self._output.child(names[0])
+
+    def retention_plan(self, keep: int = 1, grace: timedelta = timedelta()) -> list[RunStatus]:
+        """Every run, newest first, and whether it has `expired`. Nothing else in the output folder is ever listed.
 
-    def superseded(self) -> list[str]:
-        """The folders before the current one, for a retention job to remove."""
-        folders = [f"{self._output.location}/{name}" for name in self._names()]
-        return folders[: folders.index(self.current())]
+        The current run and those before it stay, up to `keep` in all. Any older one expires `grace` after a later run
+        was published, which leaves readers that had opened it time to finish.
+        """
+        if keep < 1:
+            raise InputError("At least the current run must be kept.")
+        current, plan, n_published, overtaken_at = self._current_manifest().run, [], 0, None
+        for name in self._names():
+            location, manifest = self._output.child(name), self._read(f"{name}/{MANIFEST}")
+            is_due = overtaken_at is not None and overtaken_at + grace <= datetime.now(UTC)
+            if _age_order(name) > _age_order(current):
+                plan.append(RunStatus(location, "unfinished", self._output.n_bytes(name), False))
+            elif manifest is None:
+                plan.append(RunStatus(location, "stopped", self._output.n_bytes(name), is_due))
+            else:
+                state = "current" if name == current else "replaced"
+                plan.append(RunStatus(location, state, sum(manifest.outputs.values()), is_due and n_published >= keep))
+                n_published, overtaken_at = n_published + 1, datetime.fromisoformat(manifest.published_at)
+        return plan
+
+    def _current_manifest(self) -> Manifest:
+        # An object store replaces a file in two steps. In between, the runs' own copies tell which is the newest.
+        manifest = self._read(MANIFEST) or next(
+            filter(None, (self._read(f"{name}/{MANIFEST}") for name in self._names())), None
+        )
+        if manifest is None:
+            raise NothingPublished(f"No run has been completed in {self._output.location}.")
+        return manifest
+
+    def _read(self, name: str) -> Manifest | None:
+        if not self._output.has(name):
+            return None
+        try:
+            manifest = Manifest(**json.loads(self._output.read(name)))
+            _age_order(manifest.run)
+        except (TypeError, ValueError) as error:
+            raise InputError(f"{self._output.child(name)} is not the manifest of a run.") from error
+        return manifest
 
     def _names(self) -> list[str]:
-        return sorted(filter(_RUN_NAME.fullmatch, self._output.names()))
+        """The subfolders of runs, newest first."""
+        return sorted(filter(_RUN_NAME.fullmatch, self._output.names()), key=_age_order, reverse=True)
+
+
+def _age_order(name: str) -> tuple[int, str]:
+    return int(_RUN_NAME.fullmatch(name)[1]), name
+
+
+@contextmanager
+def publishing(spark: SparkSession, output_dir: str, evidence: Sequence[str] = ()) -> Iterator[Run]:
+    """Run a job whose outputs are published together when the block ends.
+
+    If the block fails, the run removes what it has written so far, except for the outputs named as `evidence`.
+    """
+    runs = RunFolders(spark, output_dir)
+    run = runs.begin()
+    try:
+        with job_scope(spark):
+            yield run
+    except Exception:
+        for name in set(run.names()).difference(evidence):
+            run.remove(name)
+        raise
+    runs.publish(run)

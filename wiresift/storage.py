@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from functools import lru_cache
 from urllib.parse import urlsplit
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,8 +72,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._file_system = self._path().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark, self._settings = spark, spark._jsparkSession.sessionState().newHadoopConf()
+        self._new_path = self._hadoop("Path")
+        self._file_system = self._path().getFileSystem(self._settings)
+
+    def child(self, name: str) -> str:
+        return f"{self.location}/{name}"
 
     def uri(self, name: str) -> str:
         return self._file_system.makeQualified(self._path(name)).toUri().toString()
@@ -86,6 +90,16 @@ class Folder:
         children = self._file_system.listStatus(self._path(subfolder)) if self.has(subfolder) else []
         return [child.getPath().getName() for child in children]
 
+    def iterate_names(self) -> Iterator[str]:
+        """What lies directly in the folder, fetched from the store page by page."""
+        children = self._file_system.listStatusIterator(self._path())
+        while children.hasNext():
+            yield children.next().getPath().getName()
+
+    def n_bytes(self, name: str) -> int:
+        """The size of a file, or of all files below a folder; 0 if there is neither."""
+        return self._file_system.getContentSummary(self._path(name)).getLength() if self.has(name) else 0
+
     def make(self, subfolder: str) -> None:
         self._file_system.mkdirs(self._path(subfolder))
 
@@ -101,12 +115,40 @@ class Folder:
         if not self._file_system.rename(partial, self._path(name)):
             raise OSError(f"Cannot write {self.location}/{name}.")
 
+    def replace(self, name: str, content: bytes) -> None:
+        """Switch a small file to new content by one rename. It is never seen half written."""
+        folder = self._file_system.resolvePath(self._path())
+        store, target = folder.getFileSystem(self._settings), self._new_path(folder, name)
+        # A local file's checksum is a second file, which could not be switched in the same step.
+        store = store.getRawFileSystem() if store.getUri().getScheme() == "file" else store
+        partial = self._new_path(folder, f".{name}.{uuid.uuid4().hex}.partial")
+        with closing(store.create(partial)) as stream:
+            stream.write(content)
+        # Only local file systems let a plain rename replace its target.
+        if not store.rename(partial, target):
+            self._rename_over(partial, target)
+
+    def _rename_over(self, source: JavaObject, target: JavaObject) -> None:
+        options = self._spark.sparkContext._gateway.new_array(self._hadoop("Options$Rename"), 1)
+        options[0] = self._hadoop("Options$Rename").OVERWRITE
+        self._hadoop("FileContext").getFileContext(target.toUri(), self._settings).rename(source, target, options)
+
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
     def _path(self, name: str = "") -> JavaObject:
-        return self._new_path(f"{self.location}/{name}")
+        return self._new_path(self.child(name))
+
+
+class OwnFolder(Folder):
+    """A folder that the running job makes under a new, random name. The library removes no other kind."""
 
+    def remove(self, name: str = "") -> None:
+        self._file_system.delete(self._path(name), True)
 
-class ScratchFolder(Folder):
-    """A new folder inside the shared one. The library removes no other kind."""
+
+class ScratchFolder(OwnFolder):
+    """A new folder inside the shared one."""
 
     def __init__(self, spark: SparkSession, purpose: str):
         super().__init__(spark, new_folder(spark, purpose))
@@ -115,9 +157,6 @@ class ScratchFolder(Folder):
         frame.write.parquet(self.location)
         return frame.sparkSession.read.schema(frame.schema).parquet(self.location)
 
-    def remove(self) -> None:
-        self._file_system.delete(self._path(), True)
-
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once into a Parquet table in the shared folder and return that table.
