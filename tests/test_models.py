@@ -1,10 +1,10 @@
 """The models against NumPy versions, planted outliers and held-out rows."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.building import ip_frame, pcap, tcp, write_tree
 from tests.comparing import assert_same_rows
@@ -13,10 +13,12 @@ from wiresift.models.isolation_forest import IsolationForest
 from wiresift.models.kmeans import Centres, fit_kmeans
 from wiresift.models.thresholds import flag_anomalies
 from wiresift.operators.hosts import summarize_hosts
+from wiresift.operators.scaling import Scaler
 from wiresift.plans import classification, detection, flow_models
 from wiresift.plans.etl import build_sessions
 from wiresift.plans.session_scoring import SessionModel, score_captures
 from wiresift.queries import models, threats, traffic
+from wiresift.sinks.runs import RunFolders
 from wiresift.sources.tables import read_flow_records, read_packets, read_table
 
 FLOW_MEASURES = ["duration", "pkt_count", "byte_count", "dpkts"]
@@ -106,7 +108,7 @@ def test_flows_unlike_the_normal_profile_lie_far_from_normal_flows(spark, data_d
 
 def test_session_clusters_have_converged(spark, dataset, features, tmp_path):
     verdicts = by_session(detection.find_cluster_outliers(dataset, str(tmp_path)))
-    points, centres = features.to_numpy(), Centres.load(spark, f"{tmp_path}/centres").positions
+    points, centres = features.to_numpy(), detection.load_clusters(spark, str(tmp_path))[1].positions
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert list(verdicts.cluster_no) == list(distances.argmin(axis=1))
     assert list(verdicts.score) == pytest.approx(distances.min(axis=1))
@@ -152,7 +154,7 @@ def test_the_dashboard_tables_agree_with_the_verdicts(spark, data_dir, dataset,
     folder, verdicts = detection_run
 
     def table(name):
-        return spark.read.parquet(f"{folder}/{name}")
+        return spark.read.parquet(RunFolders(spark, folder).current().output(name))
 
     flagged = threats.suspicious_connections(spark, data_dir)
     assert_same_rows(verdicts.where("rule_flag = 1").select("session_id"), flagged.select("session_id"))
@@ -163,7 +165,8 @@ def test_the_dashboard_tables_agree_with_the_verdicts(spark, data_dir, dataset,
         verdicts.selectExpr("sum(rule_flag)", "sum(is_anomaly)"),
     )
     assert table("protocol_statistics").selectExpr("sum(n_sessions)").first()[0] == verdicts.count()
-    stored = IsolationForest.load(spark, f"{folder}/model")
+    scaler, stored = detection.load_detector(spark, folder)
+    assert scaler == dataset.scaler
     assert_same_rows(dataset.rows.select("session_id", stored.score()), verdicts.select("session_id", "score"))
 
 
@@ -187,6 +190,26 @@ def test_a_stored_model_reproduces_its_training_run_and_scores_new_captures(
     assert lone.n_filled == 8 and np.isfinite(lone[4:]).all()
 
 
+def test_a_save_that_is_stopped_leaves_the_earlier_model_whole(spark, small_data_dir, tmp_path, monkeypatch):
+    old, folder = SessionModel.fit(read_packets(spark, small_data_dir)), str(tmp_path)
+    new = replace(old, scaler=Scaler(old.scaler.entries[1:]), medians={}, forest=replace(old.forest, threshold=0.9))
+    old.save(spark, folder)
+
+    def telltales(model):
+        return model.scaler, model.medians, model.forest.threshold
+
+    def kill(*_):
+        raise SystemExit
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Centres, "save", kill)
+        new.save(spark, folder)
+    assert Scaler.load(spark, f"{RunFolders(spark, folder).latest()}/scaler") == new.scaler
+    assert telltales(SessionModel.load(spark, folder)) == telltales(old)
+    new.save(spark, folder)
+    assert telltales(SessionModel.load(spark, folder)) == telltales(new)
+
+
 def test_a_rare_cluster_gets_a_centre_and_slow_convergence_is_reported(spark):
     rows = spark.range(200_000, numPartitions=2).selectExpr("id", "if(id = 123456, 1e6, sin(id)) AS x")
     assert fit_kmeans(rows, ["x"], ["id"], k=2).positions.max() == 1e6
@@ -216,10 +239,12 @@ def test_attacks_are_told_from_normal_sessions_in_held_out_data(spark, dataset,
     held_out = by_session(predictions.where("split = 'test'"))
     attack, normal = (held_out.attack_probability[held_out.is_attack == kind].to_numpy() for kind in (1, 0))
     assert (np.sign(attack[:, None] - normal).mean() + 1) / 2 >= 0.85
-    confusion = spark.read.csv(f"{tmp_path}/confusion_counts.csv", header=True, inferSchema=True)
+    run = RunFolders(spark, str(tmp_path)).current()
+    confusion = spark.read.csv(run.output("confusion_counts.csv"), header=True, inferSchema=True)
     reported = {(truth, said): n for truth, said, n in confusion.collect()}
     assert reported == Counter(zip(held_out.is_attack, held_out.predicted))
-    assert PipelineModel.load(f"{tmp_path}/model").stages[-1].numFeatures == len(dataset.scaler.features)
+    scaler, model = classification.load_attack_classifier(spark, str(tmp_path))
+    assert scaler == dataset.scaler and model.stages[-1].numFeatures == len(scaler.features)
 
 
 def test_categories_are_recognised_in_held_out_flows_and_repeatably(spark, data_dir, tmp_path):

@@ -1,16 +1,21 @@
-"""Supervised jobs. Each saves its `model`, all `predictions`, and the test set's `confusion_counts.csv`."""
+"""Supervised jobs. Each publishes its `model`, all `predictions` and the test set's `confusion_counts.csv` together."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiresift.frames import derive, run_together
 from wiresift.functions.attacks import CATEGORIES, canonical_category, is_attack
 from wiresift.models.classifiers import classify, confusion_counts, train_classifier
 from wiresift.operators.cleaning import fit_cleaner
+from wiresift.operators.scaling import Scaler
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_TEST, assign_splits
 from wiresift.plans.etl import Dataset, split_by_label
 from wiresift.sinks.datasets import write_parquet, write_report
+from wiresift.sinks.runs import RunFolders, publishing
 from wiresift.storage import job_scope, materialize
 
 _FLOW_NUMBERS = "duration src_port dst_port rate pkt_count byte_count spkts dpkts sbytes dbytes".split()
@@ -33,8 +38,15 @@ def train_attack_classifier(dataset: Dataset, output_dir: str, seed: int = DEFAU
         "probabilities[1] AS attack_probability",
         "int(probabilities[1] >= 0.5) AS predicted",
     )
-    dataset.scaler.save(sessions.sparkSession, f"{output_dir}/scaler")
-    return _publish(model, predictions, "is_attack", "predicted", output_dir)
+    scaler = {"scaler": partial(dataset.scaler.save, sessions.sparkSession)}
+    return _publish(model, predictions, ("is_attack", "predicted"), scaler, output_dir)
+
+
+def load_attack_classifier(spark: SparkSession, output_dir: str) -> tuple[Scaler, PipelineModel | None]:
+    """The scaler and model of the last complete `train_attack_classifier`. Without training rows there was no model."""
+    run = RunFolders(spark, output_dir).current()
+    model = PipelineModel.load(run.output("model")) if "model" in run.manifest.outputs else None
+    return Scaler.load(spark, run.output("scaler")), model
 
 
 def train_category_classifier(flows: DataFrame, output_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -60,18 +72,25 @@ def train_category_classifier(flows: DataFrame, output_dir: str, seed: int = DEF
         predictions = classify(model, records, len(CATEGORIES)).select(
             "session_id", "true_label", "split", F.element_at(categories, likeliest).alias("predicted_label")
         )
-        write_parquet(cleaner.profile(spark).coalesce(1), f"{output_dir}/cleaning_profile")
-        return _publish(model, predictions, "true_label", "predicted_label", output_dir)
+        profile = {"cleaning_profile": partial(write_parquet, cleaner.profile(spark).coalesce(1))}
+        return _publish(model, predictions, ("true_label", "predicted_label"), profile, output_dir)
 
 
-def _publish(model: PipelineModel | None, predictions: DataFrame, truth: str, predicted: str, folder: str) -> DataFrame:
-    def save_model() -> None:
-        if model is not None:
-            model.write().overwrite().save(f"{folder}/model")
+def _publish(
+    model: PipelineModel | None,
+    predictions: DataFrame,
+    compared: tuple[str, str],
+    more_outputs: Mapping[str, Callable[[str], object]],
+    output_dir: str,
+) -> DataFrame:
+    """`compared` names the true and the predicted class. Each of `more_outputs` is written to the location it gets."""
+    savers = {**more_outputs, **({} if model is None else {"model": model.save})}
 
     def save_predictions() -> DataFrame:
-        written = write_parquet(predictions, f"{folder}/predictions")
-        write_report(confusion_counts(written, truth, predicted), f"{folder}/confusion_counts.csv")
+        written = write_parquet(predictions, run.child("predictions"))
+        write_report(confusion_counts(written, *compared), run.child("confusion_counts.csv"))
         return written
 
-    return run_together(predictions.sparkSession, save_predictions, save_model)[0]
+    with publishing(predictions.sparkSession, output_dir) as run:
+        saves = (partial(save, run.child(name)) for name, save in savers.items())
+        return run_together(predictions.sparkSession, save_predictions, *saves)[0]

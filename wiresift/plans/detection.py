@@ -11,11 +11,13 @@ from wiresift.models.kmeans import Centres, fit_kmeans
 from wiresift.models.pca import PrincipalComponents
 from wiresift.models.thresholds import exceeds, flag_anomalies, score_thresholds
 from wiresift.operators.flows import valid_flows
+from wiresift.operators.scaling import Scaler
 from wiresift.operators.threats import ALERT_KEY, ALERT_SCHEMA, BREAKS_A_RULE, collect_alerts
 from wiresift.operators.traffic import volume_series
 from wiresift.plans.etl import Dataset, build_sessions, prepare_dataset
 from wiresift.sinks.batch_tables import KeyedTable, range_buckets
 from wiresift.sinks.datasets import write_parquet
+from wiresift.sinks.runs import RunFolders, publishing
 from wiresift.storage import job_scope, materialize
 
 
@@ -54,18 +56,28 @@ def fit_session_models(dataset: Dataset) -> tuple[IsolationForest, Centres, Prin
 
 
 def find_cluster_outliers(dataset: Dataset, output_dir: str) -> DataFrame:
-    """Each session's cluster and its distance from the centre, with the farthest tenth flagged. Saves the centres."""
+    """Each session's cluster and its distance from the centre, with the farthest tenth flagged.
+
+    The scores, the centres and their scaler are published together.
+    """
     spark, centres = dataset.rows.sparkSession, fit_session_centres(dataset)
     scored = dataset.rows.select("session_id", centres.nearest().alias("cluster_no"), centres.distance().alias("score"))
-    flagged, _, _ = run_together(
-        spark,
-        lambda: flag_anomalies(write_parquet(scored, f"{output_dir}/scores")),
-        lambda: centres.save(spark, f"{output_dir}/centres"),
-        lambda: dataset.scaler.save(spark, f"{output_dir}/scaler"),
-    )
+    with publishing(spark, output_dir) as run:
+        flagged, _, _ = run_together(
+            spark,
+            lambda: flag_anomalies(write_parquet(scored, run.child("scores"))),
+            lambda: centres.save(spark, run.child("centres")),
+            lambda: dataset.scaler.save(spark, run.child("scaler")),
+        )
     return flagged
 
 
+def load_clusters(spark: SparkSession, output_dir: str) -> tuple[Scaler, Centres]:
+    """The centres of the last complete `find_cluster_outliers`, and the scaler that their features need."""
+    run = RunFolders(spark, output_dir).current()
+    return Scaler.load(spark, run.output("scaler")), Centres.load(spark, run.output("centres"))
+
+
 def find_reconstruction_outliers(dataset: Dataset, output_dir: str) -> DataFrame:
     """Each session's error under the main principal components, with the worst tenth flagged."""
     error = fit_session_components(dataset).reconstruction_error()
@@ -76,11 +88,11 @@ def find_reconstruction_outliers(dataset: Dataset, output_dir: str) -> DataFrame
 def run_detection(packets: DataFrame, output_dir: str) -> DataFrame:
     """Score every session with the rules and an Isolation Forest, write the dashboard's tables, return the verdicts.
 
-    The folder gets `scaler`, `model`, `verdicts`, `anomalous_sessions`, `suspicious_sources`, `protocol_statistics`
-    and `traffic_series`.
+    It publishes `scaler`, `model`, `verdicts`, `anomalous_sessions`, `suspicious_sources`, `protocol_statistics` and
+    `traffic_series` together, so a dashboard never shows the tables of two runs side by side.
     """
     spark = packets.sparkSession
-    with job_scope(spark):
+    with publishing(spark, output_dir) as run:
         sessions = build_sessions(packets)
         dataset = model_dataset(sessions)
         forest = fit_session_forest(dataset)
@@ -90,17 +102,23 @@ def run_detection(packets: DataFrame, output_dir: str) -> DataFrame:
         verdicts = derive(scored, {"is_anomaly": f"int({exceeds('score', forest.threshold)})"})
         written, *_ = run_together(
             spark,
-            lambda: write_parquet(verdicts, f"{output_dir}/verdicts"),
-            lambda: write_parquet(verdicts.where("is_anomaly = 1"), f"{output_dir}/anomalous_sessions"),
-            lambda: write_parquet(_suspicious_sources(verdicts), f"{output_dir}/suspicious_sources"),
-            lambda: write_parquet(_protocol_statistics(sessions), f"{output_dir}/protocol_statistics"),
-            lambda: write_parquet(volume_series(packets), f"{output_dir}/traffic_series"),
-            lambda: dataset.scaler.save(spark, f"{output_dir}/scaler"),
-            lambda: forest.save(spark, f"{output_dir}/model"),
+            lambda: write_parquet(verdicts, run.child("verdicts")),
+            lambda: write_parquet(verdicts.where("is_anomaly = 1"), run.child("anomalous_sessions")),
+            lambda: write_parquet(_suspicious_sources(verdicts), run.child("suspicious_sources")),
+            lambda: write_parquet(_protocol_statistics(sessions), run.child("protocol_statistics")),
+            lambda: write_parquet(volume_series(packets), run.child("traffic_series")),
+            lambda: dataset.scaler.save(spark, run.child("scaler")),
+            lambda: forest.save(spark, run.child("model")),
         )
     return written
 
 
+def load_detector(spark: SparkSession, output_dir: str) -> tuple[Scaler, IsolationForest]:
+    """The forest of the last complete `run_detection`, and the scaler that its features need."""
+    run = RunFolders(spark, output_dir).current()
+    return Scaler.load(spark, run.output("scaler")), IsolationForest.load(spark, run.output("model"))
+
+
 def _suspicious_sources(verdicts: DataFrame) -> DataFrame:
     counts = {"n_sessions": "count(1)", "n_flagged": "sum(rule_flag)", "n_anomalous": "sum(is_anomaly)"}
     return verdicts.groupBy("src_ip").agg(*named(counts)).where("n_flagged + n_anomalous > 0")

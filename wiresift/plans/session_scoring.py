@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +20,12 @@ from wiresift.operators.scaling import Scaler
 from wiresift.plans.detection import fit_session_models
 from wiresift.plans.etl import build_sessions, prepare_dataset
 from wiresift.sinks.datasets import write_parquet
+from wiresift.sinks.runs import RunFolders, publishing
 from wiresift.sources.captures import find_captures, read_captures
 from wiresift.storage import job_scope, materialize
 
 _MODELS = ("forest", "kmeans", "pca")
+_PARTS = {"scaler": Scaler, "forest": IsolationForest, "centres": Centres, "components": PrincipalComponents}
 _NUMBERS_SCHEMA = "medians map<string, double>, thresholds map<string, double>"
 
 
@@ -51,26 +54,21 @@ class SessionModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> SessionModel:
+        """The model of the last save that was completed."""
+        run = RunFolders(spark, folder).current()
         numbers, *parts = run_together(
             spark,
-            spark.read.schema(_NUMBERS_SCHEMA).parquet(f"{folder}/numbers").first,
-            lambda: Scaler.load(spark, f"{folder}/scaler"),
-            lambda: IsolationForest.load(spark, f"{folder}/forest"),
-            lambda: Centres.load(spark, f"{folder}/centres"),
-            lambda: PrincipalComponents.load(spark, f"{folder}/components"),
+            spark.read.schema(_NUMBERS_SCHEMA).parquet(run.output("numbers")).first,
+            *(partial(kind.load, spark, run.output(name)) for name, kind in _PARTS.items()),
         )
         return cls(numbers.medians, *parts, numbers.thresholds)
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Publish all parts in one step. Until then, and if the save stops, `load` gives the earlier model whole."""
         numbers = local_frame(spark, [(self.medians, self.thresholds)], _NUMBERS_SCHEMA)
-        run_together(
-            spark,
-            lambda: write_parquet(numbers, f"{folder}/numbers"),
-            lambda: self.scaler.save(spark, f"{folder}/scaler"),
-            lambda: self.forest.save(spark, f"{folder}/forest"),
-            lambda: self.centres.save(spark, f"{folder}/centres"),
-            lambda: self.components.save(spark, f"{folder}/components"),
-        )
+        with publishing(spark, folder) as run:
+            saves = (partial(getattr(self, name).save, spark, run.child(name)) for name in _PARTS)
+            run_together(spark, lambda: write_parquet(numbers, run.child("numbers")), *saves)
 
     def score(self, sessions: DataFrame) -> DataFrame:
         """Per valid session: how many features were filled in, and each model's score, threshold and flag."""
