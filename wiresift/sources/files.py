@@ -3,20 +3,25 @@
 Spark's file sources hide empty files and names that start with `_`, and `binaryFile` loads each file whole. An
 ingest has to account for every file and cope with captures of any size, so files are opened through Arrow's file
 systems instead. Tasks list the folders, and names and byte ranges stay in DataFrames however many there are.
+
+A folder with more than a page of entries is only enumerated by whoever opens it, as a stream of names. Those are then
+dealt out, and many tasks look up their kinds and sizes, which is what takes the time on a network store.
 """
 
 from __future__ import annotations
 
 import io
 import math
+import os
 import posixpath
 import re
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import cached_property, reduce
-from itertools import batched
+from itertools import batched, chain, islice
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -25,13 +30,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiresift.frames import arrow_rows, arrow_schema, conform, local_frame, named
 from wiresift.functions.sql import total
-from wiresift.storage import materialize, open_location, qualify
+from wiresift.storage import Folder, materialize, open_location, qualify, scratch_folder
 
 SPLIT_BYTES_SETTING = "spark.wiresift.splitBytes"
 MIN_SPLIT_BYTES = 4 << 20
 MAX_SPLIT_BYTES = 128 << 20
 # A task lists the folders it is given and this many more, and hands the rest back to be dealt out again.
 FOLDERS_PER_TASK = 1000
+PAGE_ENTRIES = 10_000
 # Opening a file counts as reading this many bytes when the number of tasks is chosen.
 _OPEN_COST = 16 << 10
 _READ_BUFFER = 1 << 20
@@ -52,10 +58,10 @@ class FilePart(NamedTuple):
 
 
 PART_SCHEMA = "file_path string, size bigint, start bigint, stop bigint, records_before bigint, context string"
-# A folder that has not been listed yet has no size.
+# An entry that has not been looked up yet, or a folder that has not been listed, has no size.
 _LISTING_SCHEMA = "file_path string, size bigint, chosen boolean"
 _LISTING_TOTALS = {
-    "n_folders": "count_if(size IS NULL)",
+    "n_pending": "count_if(size IS NULL)",
     "n_files": "count_if(chosen)",
     "n_bytes": total("if(chosen, size, 0)"),
     "largest": "coalesce(max(if(chosen, size, 0)), 0)",
@@ -73,22 +79,45 @@ class FolderTree:
     def exists(self) -> bool:
         return self.file_system.get_file_info(self.root).type == fs.FileType.Directory
 
-    def explore(self, folders: Sequence[str], suffixes: tuple[str, ...], n_more: int) -> Iterator[tuple]:
-        """Listing rows for `folders` and `n_more` below them. Files with a suffix and no hidden name are chosen."""
-        pending, n_left = deque(folders), len(folders) + n_more
-        while pending and n_left:
-            folder, n_left = pending.popleft(), n_left - 1
-            for info in self.file_system.get_file_info(fs.FileSelector(f"{self.root}/{folder}", allow_not_found=True)):
-                path = posixpath.join(folder, info.base_name)
-                if info.is_file:
+    @property
+    def is_mounted(self) -> bool:
+        """Whether tasks can read a folder as a stream. Arrow lists the folders of other stores only as a whole."""
+        return isinstance(self.file_system, fs.LocalFileSystem)
+
+    def explore(self, paths: Sequence[str], suffixes: tuple[str, ...], n_more: int, page: int) -> Iterator[tuple]:
+        """Listing rows for `paths` and `n_more` folders below them. Visible files with a suffix are chosen."""
+        infos = self.file_system.get_file_info([f"{self.root}/{path}" for path in paths])
+        pending = deque([zip(paths, infos, strict=True)])
+        n_left = n_more + sum(info.type == fs.FileType.Directory for info in infos)
+        while pending:
+            for path, info in pending.popleft():
+                if info is None:
+                    yield path, None, False
+                elif info.is_file:
                     yield path, info.size, path.endswith(suffixes) and self._admits(path.split("/"))
-                elif info.type == fs.FileType.Directory and all(map(fnmatchcase, path.split("/"), self.pattern)):
-                    pending.append(path)
-        yield from ((folder, None, False) for folder in pending)
+                elif info.type == fs.FileType.Directory and self._may_hold_matches(path):
+                    if (n_left := n_left - 1) < 0:
+                        yield path, None, False
+                    else:
+                        pending.append(self._entries(path, page))
 
     def open(self, file_path: str) -> BinaryIO:
         return io.BufferedReader(self.file_system.open_input_file(f"{self.root}/{file_path}"), _READ_BUFFER)
 
+    def _entries(self, folder: str, page: int) -> Iterator[tuple[str, fs.FileInfo | None]]:
+        """The paths in a folder. In a mounted one, only those of the first page are looked up."""
+        if not self.is_mounted:
+            listed = self.file_system.get_file_info(fs.FileSelector(f"{self.root}/{folder}", allow_not_found=True))
+            yield from ((posixpath.join(folder, info.base_name), info) for info in listed)
+            return
+        with suppress(FileNotFoundError), os.scandir(f"{self.root}/{folder}") as entries:
+            for no, entry in enumerate(entries):
+                info = self.file_system.get_file_info(entry.path) if no < page else None
+                yield posixpath.join(folder, entry.name), info
+
+    def _may_hold_matches(self, folder: str) -> bool:
+        return not folder or all(map(fnmatchcase, folder.split("/"), self.pattern))
+
     def _admits(self, names: Sequence[str]) -> bool:
         visible = not any(name.startswith(".") for name in names)
         return visible and len(names) >= len(self.pattern) and all(map(fnmatchcase, names, self.pattern))
@@ -109,6 +138,23 @@ def locate_tree(location: str) -> FolderTree:
     return FolderTree(file_system, root, tuple(path.removeprefix(root).lstrip("/").split("/")))
 
 
+def _starting_paths(spark: SparkSession, tree: FolderTree, location: str, page: int) -> DataFrame:
+    """The root, or its entries if it is a large remote folder. Only Spark's own client can page through one."""
+
+    def frame(paths: Iterable[str]) -> DataFrame:
+        return local_frame(spark, zip(paths), "file_path string")
+
+    if tree.is_mounted or not tree.exists():
+        return frame([""])
+    pages = batched(Folder(spark, location.rstrip("/").rsplit("/", len(tree.pattern))[0]).iterate_names(), page)
+    if len(first_pages := list(islice(pages, 2))) < 2:
+        return frame([""])
+    stored = scratch_folder(spark, "names").location
+    for names in chain(first_pages, pages):
+        frame(names).coalesce(1).write.parquet(stored, mode="append")
+    return spark.read.parquet(stored)
+
+
 @dataclass(frozen=True)
 class FileSet:
     """A stored `listing` of a tree, with `file_path`, `size` and `chosen`, and the totals of the chosen files."""
@@ -121,27 +167,33 @@ class FileSet:
 
     @classmethod
     def find(
-        cls, spark: SparkSession, location: str, suffixes: tuple[str, ...], folders_per_task: int = FOLDERS_PER_TASK
+        cls,
+        spark: SparkSession,
+        location: str,
+        suffixes: tuple[str, ...],
+        folders_per_task: int = FOLDERS_PER_TASK,
+        page: int = PAGE_ENTRIES,
     ) -> FileSet:
+        """List a tree in rounds. Each deals out what the one before has named but not looked into."""
         tree, schema = locate_tree(qualify(spark, location)), arrow_schema(_LISTING_SCHEMA)
 
         def explore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for rows in batched(tree.explore(batch["file_path"].to_pylist(), suffixes, folders_per_task), 10_000):
-                    yield arrow_rows(rows, schema)
+                rows = tree.explore(batch["file_path"].to_pylist(), suffixes, folders_per_task, page)
+                yield from (arrow_rows(some, schema) for some in batched(rows, page))
 
-        folders, listings, totals = local_frame(spark, [("",)], "file_path string"), [], []
-        while not totals or totals[-1]["n_folders"]:
-            listings.append(materialize(folders.mapInArrow(explore, _LISTING_SCHEMA), "listing"))
+        paths, listings, totals = _starting_paths(spark, tree, location, page), [], []
+        while not totals or totals[-1]["n_pending"]:
+            listings.append(materialize(paths.mapInArrow(explore, _LISTING_SCHEMA), "listing"))
             totals.append(listings[-1].agg(*named(_LISTING_TOTALS)).first())
-            folders = listings[-1].where("size IS NULL").repartition(spark.sparkContext.defaultParallelism)
+            paths = listings[-1].where("size IS NULL").repartition(spark.sparkContext.defaultParallelism)
         n_files, n_bytes, largest = ([step[name] for step in totals] for name in ("n_files", "n_bytes", "largest"))
         listing = reduce(DataFrame.union, listings).where("size IS NOT NULL")
         return cls(tree, listing, sum(n_files), sum(n_bytes), max(largest))
 
     @classmethod
     def listed(cls, tree: FolderTree, listing: DataFrame) -> FileSet:
-        return cls(tree, listing, *listing.agg(*named(_LISTING_TOTALS)).drop("n_folders").first())
+        return cls(tree, listing, *listing.agg(*named(_LISTING_TOTALS)).drop("n_pending").first())
 
     @cached_property
     def split_bytes(self) -> int:
