@@ -7,9 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import SCHEMAS
-from tests.building import sample_files, write_tree
+from tests.building import decoded_packets, packet, sample_files, write_tree
 from tests.comparing import assert_same_rows
-from wiresift.frames import local_frame
+from wiresift.frames import conform
 from wiresift.operators import hosts, threats, traffic
 from wiresift.operators.flows import valid_flows
 from wiresift.operators.packets import USABLE_PACKET
@@ -153,22 +153,46 @@ def test_one_file_per_batch_gives_every_column_of_the_batch_import(spark, tmp_pa
     assert_same_rows(streamed.select(*flows.columns), flows)
 
 
-def test_a_batch_neither_reads_nor_rewrites_the_state_of_other_hosts(spark, tmp_path):
-    def records(source, port):
-        schema = "stime double, dur double, saddr string, daddr string, dport int, pkts long, bytes long"
-        return local_frame(spark, [(1.0, 1.0, source, "target", port, 1, 60)], schema)
+def test_a_batch_neither_reads_nor_rewrites_the_state_of_other_hours(spark, tmp_path):
+    def merge(seconds, source, port, batch):
+        job.merge(job.prepare(decoded_packets(spark, [packet(seconds, f"{source}:1", f"target:{port}")])), batch)
 
-    job = HostSummaryStream(spark, str(tmp_path))
-    job.merge(job.prepare(records("idle", 1)), 0)
+    job = HostWindowStream(spark, str(tmp_path))
+    merge(0, "idle", 1, 0)
     idle_state = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
     for path in idle_state:
         path.write_bytes(b"made unreadable for the test")
     for batch in range(1, 22):
-        job.merge(job.prepare(records("busy", batch % 5)), batch)
+        merge(7200, "busy", batch % 5, batch)
     assert {path for idle in idle_state for path in tmp_path.rglob(f"{idle.parent.name}/*.parquet")} == set(idle_state)
     for path, content in idle_state.items():
         path.write_bytes(content)
-    assert_same_rows(job.table().select("src_ip", "connections", "n_ports"), [("idle", 1, 1), ("busy", 21, 5)])
+    assert_same_rows(job.table().select("ip_src", "conn_count", "unique_ports"), [("idle", 1, 1), ("busy", 21, 5)])
+
+
+def test_what_a_batch_of_a_thousand_hosts_reads_does_not_grow_with_the_history(spark, tmp_path):
+    job, schema = HostSummaryStream(spark, f"{tmp_path}/job"), tables.FLOW_RECORDS_SCHEMA
+
+    def deliver(n_records, source, target):
+        """The state operators' progress on a batch of records that are made up for the test."""
+        made_up = f"string({source}) AS saddr", f"string({target}) AS daddr", "1 AS stime", "1 AS dur", "80 AS dport"
+        records = conform(spark.range(n_records, numPartitions=2).selectExpr(*made_up), schema)
+        records.write.parquet(f"{tmp_path}/inbox", mode="append")
+        query = job.start(watch_parquet(spark, f"{tmp_path}/inbox", schema))
+        assert query.awaitTermination(300)
+        return {operator.operatorName: operator for operator in query.recentProgress[0].stateOperators}
+
+    def bytes_read(operators):
+        kinds = ("rocksdbTotalBytesRead", "rocksdbTotalBytesReadThroughIterator")
+        return sum(operator.customMetrics[kind] for operator in operators.values() for kind in kinds)
+
+    deliver(1000, "id", 1)
+    early = bytes_read(deliver(1000, "id", 2))
+    deliver(100_000, "id % 20000", "id + 10")
+    assert 0 < bytes_read(deliver(1000, "id", 3)) <= early
+    assert deliver(100_000, 0, 1)["dedupe"].customMetrics["numDroppedDuplicateRows"] < 100
+    assert job.table().where("src_ip = '0'").select("connections", "n_peers", "n_ports").first() == (100_008, 8, 1)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 @pytest.mark.usefixtures("small_slices")

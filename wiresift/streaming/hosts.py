@@ -1,14 +1,32 @@
 """Host features that stay current as packets and flow records arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wiresift.functions.sql import window_number
+from wiresift.frames import named
+from wiresift.functions.sql import total, window_number
 from wiresift.operators.flows import standardize_flows, valid_flows
 from wiresift.operators.hosts import request_rate
 from wiresift.operators.packets import standardize_packets
-from wiresift.sinks.batch_tables import DEFAULT_HASH_BUCKETS, hash_buckets, range_buckets
+from wiresift.sinks.batch_tables import DEFAULT_FOLD_AFTER, KeyedTable, hash_buckets, range_buckets
 from wiresift.streaming.jobs import MergingJob
 from wiresift.streaming.running_totals import RunningTotals, counting_null
+from wiresift.streaming.state import first_sightings, rocksdb_state
+
+_SUMMARY_SCHEMA = (
+    "src_ip string, connections bigint, pkt_count bigint, byte_count bigint, total_duration double, n_peers bigint,"
+    " n_ports bigint, request_rate double"
+)
+# Over two kinds of row: flow records, and first sightings of a peer or port.
+_SUMMARY = {
+    "connections": "count(flow_start)",
+    "pkt_count": total("pkt_count"),
+    "byte_count": total("byte_count"),
+    "total_duration": "sum(duration)",
+    "n_peers": "count_if(is_peer)",
+    "n_ports": "count_if(NOT is_peer)",
+    "request_rate": request_rate("count(flow_start)", "min(flow_start)", "max(flow_start)"),
+}
 
 
 class HostWindowStream(MergingJob):
@@ -21,7 +39,6 @@ class HostWindowStream(MergingJob):
             folder,
             keys="window_no bigint, ip_src string",
             measures="conn_count bigint, measured bigint, byte_count bigint",
-            combine={},
             distinct=["unique_dst", "unique_ports"],
             buckets=range_buckets("window_no", 60),
         )
@@ -52,40 +69,34 @@ class HostWindowStream(MergingJob):
 
 
 class HostSummaryStream(MergingJob):
-    """`summarize_hosts` of a stream of exporter flow records.
+    """`summarize_hosts` of a stream of exporter flow records, upserted into a table after each batch.
 
-    The state is divided by a hash of the host. The more `n_buckets` exceeds the hosts of a batch, the less it reads.
+    Each host, and each pair of a host and a peer or port, is one key in Spark's RocksDB state store. A batch looks up
+    only its own keys, so its cost does not depend on the history, and a scanner's targets spread over all partitions.
+    The table is only written to, except that every `fold_after` batches it is folded back to one row per host.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = DEFAULT_HASH_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, fold_after: int = DEFAULT_FOLD_AFTER):
         super().__init__(spark, folder)
-        self._hosts = RunningTotals(
-            spark,
-            folder,
-            keys="src_ip string",
-            measures="connections bigint, pkt_count bigint, byte_count bigint, total_duration double,"
-            " first_start double, last_start double",
-            combine={"first_start": "min", "last_start": "max"},
-            distinct=["n_peers", "n_ports"],
-            buckets=hash_buckets("src_ip", n_buckets),
-        )
+        by_host = hash_buckets("src_ip", 1)
+        self._hosts = KeyedTable(spark, f"{folder}/hosts", _SUMMARY_SCHEMA, ["src_ip"], by_host, fold_after)
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        with rocksdb_state(self.spark):
+            return super().start(stream, interval)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_flows(standardize_flows(stream)).selectExpr(
-            "src_ip",
-            "1 AS connections",
-            "coalesce(pkt_count, 0) AS pkt_count",
-            "coalesce(byte_count, 0) AS byte_count",
-            "duration AS total_duration",
-            "flow_start AS first_start",
-            "flow_start AS last_start",
-            "dst_ip AS n_peers",
-            "string(dst_port) AS n_ports",
-        )
+        flows = valid_flows(standardize_flows(stream))
+        reached = flows.selectExpr("src_ip", "stack(2, true, dst_ip, false, string(dst_port)) AS (is_peer, target)")
+        news = first_sightings(reached.where("target IS NOT NULL")).drop("target")
+        records = flows.select("src_ip", "flow_start", "duration", "pkt_count", "byte_count")
+        return records.unionByName(news, allowMissingColumns=True).groupBy("src_ip").agg(*named(_SUMMARY))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        self._hosts.merge(rows, batch)
+        self._hosts.write(batch, rows)
+
+    def attach_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return super().attach_sink(writer.outputMode("update"))
 
     def table(self) -> DataFrame:
-        rate = request_rate("connections", "first_start", "last_start")
-        return self._hosts.totals.read().selectExpr("* EXCEPT (first_start, last_start)", f"{rate} AS request_rate")
+        return self._hosts.read()

@@ -1,10 +1,10 @@
-"""Sums, extremes and exact distinct counts per key, kept up to date batch by batch.
+"""Sums and exact distinct counts per key, kept up to date batch by batch.
 
 A set of values per key would put all of a scanner's targets into one state row. Here each (key, value) pair is a row
 of its own in the table `seen`, and a batch raises a key's count by the pairs that were not there before.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +22,8 @@ def counting_null(value: str) -> str:
 class RunningTotals:
     """`keys` and `measures` are schemas. A batch opens only the `buckets` that its keys fall into.
 
-    Measures are summed, unless `combine` names `min` or `max` for them. Each name in `distinct` is a text column of
-    the incoming rows, and a count of its non-null values in the table.
+    Measures are summed. Each name in `distinct` is a text column of the incoming rows, and a count of its non-null
+    values in the table.
     """
 
     def __init__(
@@ -32,12 +32,11 @@ class RunningTotals:
         folder: str,
         keys: str,
         measures: str,
-        combine: Mapping[str, str],
         distinct: Sequence[str],
         buckets: Buckets,
     ):
         self._keys, self._distinct = as_schema(keys).names, list(distinct)
-        self._combined = {name: f"{combine.get(name, 'sum')}({name})" for name in as_schema(measures).names}
+        self._combined = {name: f"sum({name})" for name in as_schema(measures).names}
         counts = ", ".join(f"{name} bigint" for name in distinct)
         self.totals = KeyedTable(spark, f"{folder}/totals", f"{keys}, {measures}, {counts}", self._keys, buckets)
         pair = [*self._keys, "count_no", "value"]
