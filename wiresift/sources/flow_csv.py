@@ -103,13 +103,14 @@ def read_flow_lines(files: CsvFiles) -> DataFrame:
 
 def column_names(files: CsvFiles) -> DataFrame:
     """Each `name` in the headers, the number of flow files with it, and where and how it is `first` written."""
-    spelled = "if(lower(written[position]) = name, written[position], name)"
+    spelled = "if(lower(written) = name, written, name)"
     first = f"min(struct(status != 'ok' AS is_foreign, file_path, position, {spelled} AS spelling))"
     # A generator yields the status, which would otherwise be worked out from the whole header for every name in it.
     return (
         audit_flow_csv(files)
         .withColumn("status", F.explode(F.array("status")))
-        .selectExpr("*", "posexplode(header) AS (position, name)")
+        .selectExpr("file_path", "status", "posexplode(arrays_zip(header, written)) AS (position, column)")
+        .selectExpr("file_path", "status", "position", "column.header AS name", "column.written")
         .where((F.col("status") != "no_lines") | F.col("name").isin(*KNOWN_COLUMNS))
         .groupBy("name")
         .agg(*named({"n_files": "count_if(status = 'ok')", "first": first}))
