@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.building import ip_frame, pcap, sample_files, tcp, write_tree
 from tests.comparing import assert_same_rows
@@ -78,6 +79,43 @@ def test_fragments_gather_until_their_datagram_is_complete(spark, tmp_path):
     )
 
 
+def test_random_overlaps_and_reuse_equal_a_byte_by_byte_gathering(spark, tmp_path):
+    chance, captures, expected = random.Random(5), {}, []
+    for name in (f"{no}.pcap" for no in range(150)):
+        frames, numbers, known, size = [], [], {}, None
+        for frame_no in range(1, chance.choice([2, 3, 4, 20])):
+            eighths, more = chance.randrange(3), chance.random() < 0.6
+            data = chance.randbytes(chance.choice([0, 5, 8, 16]))
+            frames.append(ip_frame(data, 17, fragment=eighths | (more or not eighths) * MORE_FRAGMENTS))
+            numbers, known = [*numbers, frame_no], dict(enumerate(data, 8 * eighths)) | known
+            size = 8 * eighths + len(data) if size is None and eighths and not more else size
+            if size and known.keys() >= set(range(size)):
+                checksum = zlib.crc32(bytes(map(known.get, range(size))))
+                expected.append((name, numbers[0], frame_no, len(numbers), size, True, checksum))
+                numbers, known, size = [], {}, None
+        expected += [(name, numbers[0], numbers[-1], len(numbers), size, False, None)] if numbers else []
+        captures[name] = pcap(frames)
+    datagrams = read_fragmented_datagrams(find_captures(spark, write_tree(tmp_path, captures)))
+    assert_same_rows(datagrams.drop("ip_src", "ip_dst", "ip_proto", "ip_id"), expected)
+
+
+def test_floods_on_one_identifier_bring_no_bytes_to_one_task(spark, tmp_path, monkeypatch):
+    body, followed, map_in_arrow = bytes(range(40)), [], DataFrame.mapInArrow
+
+    def watched(frame, *arguments):
+        followed.extend(frame.select("file_path").collect() if "extents" in frame.columns else [])
+        assert "fragment_bytes" not in frame.columns
+        return map_in_arrow(frame, *arguments)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", watched)
+    once = fragments(body, 16)
+    sent = {"plain": once, "endless": once[:2] * 9000, "replayed": once * 4000}
+    folder = write_tree(tmp_path, {f"{name}.pcap": pcap(frames) for name, frames in sent.items()})
+    datagrams = read_fragmented_datagrams(find_captures(spark, folder)).groupBy("n_fragments", "payload_crc32")
+    assert_same_rows(datagrams.count(), [(3, zlib.crc32(body), 4001), (18000, None, 1)])
+    assert followed == [("replayed.pcap",)] * 3
+
+
 def test_streams_wrap_around_reuse_their_ports_and_include_fragmented_segments(spark, tmp_path):
     syn, data = ip_frame(tcp(1, 2, seq=-5, flags=SYN)), ip_frame(tcp(1, 2, b"0123456789", seq=-4))
     after_a_hole = fragments(tcp(1, 2, b"abcdefgh", seq=9), 16, protocol=6)

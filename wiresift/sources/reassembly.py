@@ -1,27 +1,56 @@
-"""IPv4 datagrams put together from their fragments, and the TCP segments of captures once that is done."""
+"""IPv4 datagrams put together from their fragments, and the TCP segments of captures once that is done.
+
+Most identifiers carry too few bytes to have been used twice, or never announce an end. Their totals settle them, so a
+flood of such fragments is summed before any shuffle. Where an identifier may have been reused, each datagram begins
+where the one before is complete. One task has to follow that chain, but it gets only the fragments' extents, packed by
+the thousand. The bytes never pass through it: Spark lays them over each other, datagram by datagram.
+"""
 
-import zlib
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import reduce
 from itertools import batched, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wiresift.frames import arrow_rows, arrow_schema
+from wiresift.frames import arrow_rows, arrow_schema, derive, named
 from wiresift.functions.network import TCP
-from wiresift.sources.captures import FIELD_TYPES, read_captures
+from wiresift.sources.captures import read_captures
 from wiresift.sources.files import FileSet
 from wiresift.sources.frame_fields import ByteRows, transport_fields
 from wiresift.storage import materialize
 
 _SAME_DATAGRAM = ["file_path", "ip_src", "ip_dst", "ip_proto", "fragment_id"]
 _FRAGMENT = ["fragment_offset", "fragment_length", "more_fragments", "fragment_bytes"]
+_FRAME = ["file_path", "frame_no", "ip_src", "ip_dst"]
 _SEGMENT = ["src_port", "dst_port", "tcp_flags", "tcp_seq", "tcp_captured_len"]
 _DATAGRAM_SCHEMA = (
     "file_path string, first_frame_no bigint, last_frame_no bigint, ip_src string, ip_dst string, ip_proto int,"
-    " ip_id int, n_fragments bigint, size_bytes int, complete boolean, payload_crc32 bigint"
+    " fragment_id int, n_fragments bigint, size_bytes int"
 )
+_DATAGRAM = [field.split()[0] for field in _DATAGRAM_SCHEMA.split(",")]
+_BLOCK_FRAMES = 4096
+
+_EXTENT = {
+    "n_captured": "length(fragment_bytes)",
+    "final_size": "if(more_fragments, NULL, fragment_offset + fragment_length)",
+}
+_IDENTIFIER_TOTALS = {
+    "first_frame_no": "min(frame_no)",
+    "last_frame_no": "max(frame_no)",
+    "n_fragments": "count(1)",
+    "size_bytes": "min_by(final_size, if(more_fragments, NULL, frame_no))",
+    "may_be_reused": "coalesce(sum(n_captured) - max_by(n_captured, frame_no) >= min(final_size), false)",
+}
+_IS_COMPLETE = """coalesce(size_bytes <= aggregate(
+    sort_array(transform(parts, part -> struct(part.offset, part.offset + length(part.bytes) AS end))),
+    0, (reach, part) -> if(part.offset <= reach, greatest(reach, part.end), reach)), false)"""
+# The latest part is laid down first, so that earlier ones win.
+_PAYLOAD = """substr(aggregate(
+    sort_array(filter(parts, part -> part.offset < size_bytes), false),
+    rpad(X'00', size_bytes), (whole, part) -> overlay(whole, part.bytes, part.offset + 1)), 1, size_bytes)"""
 
 
 def read_fragmented_datagrams(files: FileSet) -> DataFrame:
@@ -30,57 +59,77 @@ def read_fragmented_datagrams(files: FileSet) -> DataFrame:
     Fragments gather in the order of their frames, however far apart, and the earlier wins where two overlap. The
     first that announces no more gives `size_bytes`. Once all bytes are known, the identifier is free for reuse.
     """
-    return _join_fragments(read_captures(files, [*_SAME_DATAGRAM[1:], *_FRAGMENT])).drop(*_SEGMENT)
+    fragments = read_captures(files, [*_SAME_DATAGRAM[1:], *_FRAGMENT]).where("fragment_id IS NOT NULL")
+    datagrams = _join_fragments(materialize(fragments, "fragments")).withColumnRenamed("fragment_id", "ip_id")
+    return derive(datagrams, {"payload_crc32": "crc32(payload)"}).drop("payload")
 
 
 def read_tcp_segments(files: FileSet) -> DataFrame:
     """The TCP segments that came in one frame, and those from fragments at the frame that completed them."""
     frames = read_captures(files, [*_SAME_DATAGRAM[1:], *_FRAGMENT, *_SEGMENT])
     frames = materialize(frames.where(f"ip_proto = {TCP}"), "segments")
-    columns = ["file_path", "frame_no", "ip_src", "ip_dst", *_SEGMENT]
-    joined = _join_fragments(frames).withColumnRenamed("last_frame_no", "frame_no")
-    return frames.where("fragment_id IS NULL").select(columns).union(joined.select(columns)).dropna(subset="src_port")
+    whole = frames.where("fragment_id IS NULL").select(*_FRAME, *_SEGMENT)
+    joined = _join_fragments(frames).where("complete").withColumnRenamed("last_frame_no", "frame_no")
+    return whole.union(joined.mapInArrow(_with_tcp_fields, whole.schema)).dropna(subset="src_port")
 
 
 def _join_fragments(frames: DataFrame) -> DataFrame:
-    """Spark brings the fragments of an identifier into order. A task then holds one datagram of it at a time."""
-    schema = ", ".join([_DATAGRAM_SCHEMA, *(f"{name} {FIELD_TYPES[name]}" for name in _SEGMENT)])
-    return (
-        frames.where("fragment_id IS NOT NULL")
-        .select(*_SAME_DATAGRAM, "frame_no", *_FRAGMENT)
-        .repartition(*_SAME_DATAGRAM)
-        .sortWithinPartitions(*_SAME_DATAGRAM, "frame_no")
-        .mapInArrow(partial(_datagram_batches, schema=arrow_schema(f"{_DATAGRAM_SCHEMA}, payload binary")), schema)
+    """The `_DATAGRAM` columns, `complete`, and the `payload` if so, from stored frames."""
+    fragments = derive(frames.where("fragment_id IS NOT NULL"), _EXTENT)
+    identifiers = materialize(fragments.groupBy(*_SAME_DATAGRAM).agg(*named(_IDENTIFIER_TOTALS)), "identifiers")
+    single = identifiers.where("NOT may_be_reused")
+    reused = fragments.join(identifiers.where("may_be_reused"), _SAME_DATAGRAM, "left_semi")
+    part = "struct(frame_no, fragment_offset AS offset, fragment_bytes AS bytes) AS part"
+    parts = fragments.where("n_captured > 0").selectExpr(*_SAME_DATAGRAM, "frame_no", part)
+    placed = (
+        single.withColumn("part", F.lit(None)),
+        single.where("size_bytes IS NOT NULL").join(parts, _SAME_DATAGRAM),
+        _cut_into_datagrams(reused).join(parts.drop(*_SAME_DATAGRAM[1:]), ["file_path", "frame_no"], "left"),
     )
+    gathered = reduce(DataFrame.union, (rows.select(*_DATAGRAM, "part") for rows in placed)).groupBy(*_DATAGRAM)
+    judged = derive(gathered.agg(*named({"parts": "collect_list(part)"})), {"complete": _IS_COMPLETE})
+    return derive(judged, {"payload": f"if(complete, {_PAYLOAD}, NULL)"}).drop("parts")
 
 
-def _datagram_batches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows, n_keys = (row for batch in batches for row in zip(*batch.to_pydict().values())), len(_SAME_DATAGRAM)
-    datagrams = (
-        (file_path, first, last, *key, n_fragments, size, complete, zlib.crc32(payload) if complete else None, payload)
-        for (file_path, *key), fragments in groupby(rows, lambda row: row[:n_keys])
-        for first, last, n_fragments, size, complete, payload in _gather(row[n_keys:] for row in fragments)
-    )
-    for some in batched(datagrams, 1000):
-        batch = arrow_rows(some, schema)
-        payloads = ByteRows.of([row[-1] for row in some])
-        fields = transport_fields(payloads, batch["ip_proto"].to_numpy(), payloads.length)
-        described = {name: batch[name] for name in schema.names[:-1]}
-        yield pa.record_batch(described | {name: fields[name]() for name in _SEGMENT})
-
-
-def _gather(fragments: Iterable[tuple]) -> Iterator[tuple]:
-    """First and last frame, fragments, size, completeness and payload of each datagram that used one identifier."""
-    # The payload so far, and a mask of its known bytes, are both held as little-endian integers.
-    first, n_fragments, size, payload, known = None, 0, None, 0, 0
-    for frame_no, offset, length, more, data in fragments:
-        first, n_fragments = first or frame_no, n_fragments + 1
-        payload |= int.from_bytes(data, "little") << 8 * offset & ~known
-        known |= ((1 << 8 * len(data)) - 1) << 8 * offset
-        if size is None and not more:
-            size = offset + length
-        if size is not None and not (wanted := (1 << 8 * max(size, 0)) - 1) & ~known:
-            yield first, frame_no, n_fragments, size, True, (payload & wanted).to_bytes(max(size, 0), "little")
-            first, n_fragments, size, payload, known = None, 0, None, 0, 0
+def _cut_into_datagrams(fragments: DataFrame) -> DataFrame:
+    """Each datagram of identifiers that may have been reused, once for each `frame_no` that adds bytes to it."""
+    columns = f"{_DATAGRAM_SCHEMA}, useful array<bigint>"
+    schema = arrow_schema(columns)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = (block for batch in batches for block in zip(*batch.columns))
+        datagrams = (
+            (file_path, first, last, *key, *rest)
+            for (file_path, *key), own in groupby(blocks, lambda block: [value.as_py() for value in block[:-1]])
+            for first, last, *rest in _follow(extent for block in own for extent in block[-1].as_py())
+        )
+        return (arrow_rows(some, schema) for some in batched(datagrams, 1000))
+
+    extents = "sort_array(collect_list(array(frame_no, fragment_offset, n_captured, final_size)))"
+    blocks = fragments.groupBy(*_SAME_DATAGRAM, *named({"block": f"frame_no DIV {_BLOCK_FRAMES}"}))
+    packed = blocks.agg(*named({"extents": extents})).repartition(*_SAME_DATAGRAM)
+    found = packed.sortWithinPartitions(*_SAME_DATAGRAM, "block").drop("block").mapInArrow(cut, columns)
+    return found.selectExpr(*_DATAGRAM, "explode_outer(useful) AS frame_no")
+
+
+def _follow(extents: Iterable[list]) -> Iterator[tuple]:
+    """First and last frame, fragments, size and useful frames of each datagram that used one identifier."""
+    # `known` has one bit for each byte of the datagram.
+    first, n_fragments, size, useful, known = None, 0, None, [], 0
+    for frame_no, offset, n_captured, final_size in extents:
+        first, n_fragments, size = first or frame_no, n_fragments + 1, final_size if size is None else size
+        if new := ((1 << n_captured) - 1) << offset & ~known:
+            known |= new
+            useful.append(frame_no)
+        if size is not None and not ((1 << max(size, 0)) - 1) & ~known:
+            yield first, frame_no, n_fragments, size, useful
+            first, n_fragments, size, useful, known = None, 0, None, [], 0
     if first:
-        yield first, frame_no, n_fragments, size, False, b""
+        yield first, frame_no, n_fragments, size, useful
+
+
+def _with_tcp_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        payloads = ByteRows.of(batch["payload"].to_pylist())
+        fields = transport_fields(payloads, np.full(len(batch), TCP), payloads.length)
+        yield pa.record_batch({name: batch[name] for name in _FRAME} | {name: fields[name]() for name in _SEGMENT})
