@@ -7,12 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, documents, prose
+from wiresift.llm import recompression, repeats
 from wiresift.llm.arrays import mix
 from wiresift.llm.external import RadixQueue, Tape
 from wiresift.llm.induced_sorting import sorted_suffixes
 from wiresift.llm.recompression import longest_symbols, remove_repeated_passages, window_signatures
-from wiresift.llm.suffix_dedup import remove_repeated_bytes
+from wiresift.llm.suffix_dedup import SuffixArraySearch, remove_repeated_bytes
 
 # Short motifs, each repeated, give the runs and periods that are hardest for both methods.
 motifs = st.lists(st.tuples(st.lists(st.sampled_from(b"\0ab\xff"), min_size=1, max_size=4), st.integers(1, 12)))
@@ -83,6 +84,41 @@ def test_bytes_that_occur_earlier_are_removed(docs, texts, width, shard_bytes, m
         assert result[doc_id] == (doc_id, len(mask), sum(mask), brute_force.spans_of(mask), kept)
 
 
+def test_colliding_signatures_neither_confuse_nor_part_windows(monkeypatch):
+    words = np.array(random.Random(0).choices([1, 2, 3], k=300), np.uint64)
+    monkeypatch.setattr(recompression, "window_signatures", lambda some, width: some[width - 1 :] & np.uint64(0))
+    ((starts, differs),) = recompression.RecompressionSearch(4, 1000).equal_windows(words)
+    windows = [tuple(words[start : start + 4]) for start in starts]
+    assert differs.tolist() == [window != before for window, before in zip(windows, [None, *windows], strict=False)]
+    assert differs.sum() == len(set(windows))
+
+
+def test_a_passage_that_is_everywhere_never_fills_one_shard(spark, monkeypatch):
+    passage, loads, map_slices = prose(0, 12), [], repeats.map_slices
+
+    def measured(*arguments):
+        if "shard" in (mapped := map_slices(*arguments)).columns:
+            sizes = mapped.selectExpr("shard", "length(symbols) AS size").groupBy("shard").sum("size")
+            loads.append(max(size for _, size in sizes.collect()))
+        return mapped
+
+    monkeypatch.setattr(repeats, "map_slices", measured)
+    texts = {no: f"{prose(no, 6)} {passage} {prose(-no - 5000, 6)}" for no in range(1, 500)}
+    result = by_id(remove_repeated_bytes(documents(spark, texts), 24, shard_bytes=8000))
+    masks = brute_force.repeat_masks({no: text.encode() for no, text in texts.items()}, 24, within_documents=True)
+    assert {no: row.spans for no, row in result.items()} == {no: brute_force.spans_of(masks[no]) for no in texts}
+    assert len(loads) > 1 and max(loads) < 5 * 8000
+
+
+def test_every_removal_comes_from_the_search_of_a_shard(spark):
+    class Blind(SuffixArraySearch):
+        def equal_windows(self, symbols):
+            yield np.arange(len(symbols)), np.ones(len(symbols), bool)
+
+    copies = documents(spark, dict.fromkeys(range(200), "one sentence in many copies"))
+    assert repeats.find_repeats(copies, Blind(10, 4000, 1 << 20)).where("repeats IS NOT NULL").isEmpty()
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_one_of_repeated_rows_stays_and_null_ids_come_last(irregular_docs, remove):
     rows = remove(irregular_docs).collect()

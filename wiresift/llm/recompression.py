@@ -4,21 +4,25 @@ Compression alternates two steps. Every run of one symbol becomes a new symbol.
 and right ones, and every left symbol followed by a right one becomes a new symbol. Names and sides are hashes of
 content, so all tasks name alike without exchanging a dictionary, and equal passages get equal symbols except at
 their edges. The longest symbols that documents share reveal where they may repeat each other. The few symbols that
-a window sheds at its edges on the way up spell it out uniquely, and so verify it.
+a window sheds at its edges on the way up spell it out uniquely. Windows with the same hash of those are finally
+compared word by word, so that a collision of names removes nothing.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from wiresift.errors import InputError
 from wiresift.llm.arrays import GOLDEN, changes, combine
 from wiresift.llm.corpus import map_slices
+from wiresift.llm.external import blocks_of
 from wiresift.llm.repeats import find_repeats, removed_spans
 from wiresift.llm.words import split_words
 
@@ -26,6 +30,7 @@ MIN_WORDS = 50
 SHARD_WORDS = 1 << 19
 
 _WINDOWS_AT_ONCE = 1 << 15
+_WINDOWS_COMPARED_AT_ONCE = 1 << 10
 
 
 class Step(NamedTuple):
@@ -123,8 +128,14 @@ class RecompressionSearch:
         signatures = np.concatenate(
             [window_signatures(symbols[at : at + _WINDOWS_AT_ONCE + self.width - 1], self.width) for at in blocks]
         )
-        starts = np.argsort(signatures)
-        yield starts, changes(signatures[starts])
+        starts, windows = np.argsort(signatures), sliding_window_view(symbols, self.width)
+        differs = changes(signatures[starts])
+        alike = blocks_of(np.flatnonzero(~differs), _WINDOWS_COMPARED_AT_ONCE)
+        if any((windows[starts[at]] != windows[starts[at - 1]]).any() for at in alike):
+            # Two signatures have collided, so only the words themselves can put equal windows side by side.
+            starts = np.lexsort(windows.T)
+            differs = reduce(np.logical_or, (changes(column[starts]) for column in windows.T))
+        yield starts, differs
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -132,8 +143,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, shard_
 
     The result has `doc_id`, `n_words`, `n_removed`, the maximal removed `spans` (start, end) in words, and the `kept`
     words joined by single spaces. Words stand between ASCII white space and compare as they are. Windows are judged
-    on the input, and repeats within a document stay. Two different windows are confused only if they meet in a shard
-    and their 64-bit signatures collide. `shard_words` sizes the work of a task and never changes the result.
+    on the input, and repeats within a document stay. A word is known by a 64-bit hash. `shard_words` sizes the work
+    of a task and never changes the result.
 
     A null text is empty. Null ids come last and equal ids go by a hash of the text, so of repeated rows one keeps its
     text. Other columns are ignored, and an empty table gives no rows.

@@ -3,18 +3,20 @@
 1. Every window picks an anchor inside itself by its content alone. Neighbours mostly pick the same one, so anchors
    are sparse, and equal windows have equal anchors wherever they stand.
 2. Anchors are counted over the corpus. Windows with an anchor that occurs nowhere else cannot repeat.
-3. The others go to the shard of their anchor's leader, the first document that has it. A copied passage has one
-   leader throughout, so it travels as one piece.
+3. The others go to the shard of their anchor's leader: the stretch of text in which it first occurs. A copied passage
+   has one leader throughout, so it travels as one piece, and a long one is spread over shards stretch by stretch.
 4. Each shard is searched for equal windows. Anchors only route text, so their collisions cannot change the result.
 
-A leader with more than a shard's worth of text is dealt over several shards by document. What repeats within one
-of them is settled there. Only the windows that came first in theirs meet again, as 128-bit fingerprints.
+A leader with more than a shard's worth of copies is dealt over several shards by document. The windows that came
+first in their shard then take the same four steps again, among themselves and with wider anchors. Copies have dwindled
+to one per shard by then, and windows that merely share a common phrase part company. Whatever the size of the corpus,
+a window is marked only when the search of a shard has found it equal to an earlier one.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 from itertools import groupby
 from typing import Protocol
 
@@ -37,15 +39,20 @@ from wiresift.llm.corpus import (
     stored_briefly,
 )
 from wiresift.llm.external import MEMORY_ITEMS, Tape
+from wiresift.storage import materialize_result
 
-# Both stand for `n` windows of a document from `first` on. Findings in negative shards are such windows that repeat;
-# the others pack the fingerprint, document and position of windows that came first in a part of a divided leader.
+# Both stand for `n` windows of a document from `first` on. Findings without symbols are windows that repeat; the
+# others came first in one part of a divided leader, and are still undecided.
 _PIECES = "shard long, doc long, first long, n long, n_parts long, symbols binary"
-_FINDINGS = "shard long, doc long, first long, n long, fingerprints binary"
+_FINDINGS = "doc long, first long, n long, symbols binary"
+_SEGMENTS = "anchor long, doc long, origin int, first int, n int, n_places int"
 _PIECE_NUMBERS = ("doc", "first", "n", "n_parts")
 _ANCHOR_BLOCK = 1 << 16
 _MAX_SEARCH_TASKS = 100_000
 _NO_WINDOW = -1
+_STRETCHES_PER_SHARD = 64
+# From pass to pass, the part of a window outside its anchor shrinks by this factor, and then the number of parts does.
+_NARROWING = 4
 
 
 class RepeatSearch(Protocol):
@@ -67,85 +74,93 @@ class RepeatSearch(Protocol):
         """Blocks of window starts with equal windows side by side, and whether each differs from the one before."""
 
 
-def _anchored(search: RepeatSearch, symbols: np.ndarray) -> Iterator[np.ndarray]:
-    """Rows of first window, end, anchor position and anchor name, for runs of windows with the same anchor."""
-    choices = search.width - search.anchor_width + 1
-    for start in range(0, len(symbols) - search.width + 1, _ANCHOR_BLOCK):
-        block = symbols[start : start + _ANCHOR_BLOCK + search.width - 1]
-        n_places, low_bits = len(block) - search.anchor_width + 1, np.uint64((1 << 24) - 1)
-        best, covered = search.anchor_ranks(block)[:n_places] & ~low_bits | np.arange(n_places, dtype=np.uint64), 1
-        while step := min(covered, choices - covered):
-            best, covered = np.minimum(best[:-step], best[step:]), covered + step
-        firsts, counts = runs(changes(best))
-        places = (best[firsts] & low_bits).view(np.int64)
-        contents = sliding_window_view(block, search.anchor_width)[places].view(np.uint64)
-        names = arrays.combine(np.arange(contents.shape[1], dtype=np.uint64), contents).sum(axis=1)
-        yield np.stack([start + firsts, start + firsts + counts, start + places, names.view(np.int64)])
-
-
-def _segments(search: RepeatSearch, rows: pa.RecordBatch) -> list:
-    """Columns `anchor`, `doc`, `first`, `n` and `n_places`, which is above 1 where the text is periodic."""
-    symbols, offsets = search.symbols(rows["text"])
-    first, end, place, name = np.concatenate([np.empty((4, 0), np.int64), *_anchored(search, symbols)], axis=1)
-    row = np.searchsorted(offsets, place, "right") - 1
-    first, end = np.maximum(first, offsets[row]), np.minimum(end, offsets[row + 1] - search.width + 1)
-    row, first, end, name = (column[first < end] for column in (row, first, end, name))
-    at, n_places = runs(changes(row, name))
-    n = end[at + n_places - 1] - first[at]
-    return [name[at], rows["doc"].take(row[at]), first[at] - offsets[row[at]], n, n_places]
+@dataclass(frozen=True)
+class _Pass:
+    """One pass over rows of `doc`, `text` and its `origin` in the document. Later passes get packed symbols as text."""
+
+    search: RepeatSearch
+    number: int
+
+    @property
+    def slack(self) -> int:
+        return (self.search.width - self.search.anchor_width) // _NARROWING**self.number
+
+    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return arrays.unpack(texts, self.search.dtype) if self.number else self.search.symbols(texts)
+
+    def segments(self, rows: pa.RecordBatch) -> list:
+        """The columns of `_SEGMENTS` for runs of windows with one anchor. `n_places` is above 1 in periodic text."""
+        symbols, offsets = self.symbols(rows["text"])
+        first, end, place, name = np.concatenate([np.empty((4, 0), np.int64), *self._anchored(symbols)], axis=1)
+        row = np.searchsorted(offsets, place, "right") - 1
+        first, end = np.maximum(first, offsets[row]), np.minimum(end, offsets[row + 1] - self.search.width + 1)
+        row, first, end, name = (column[first < end] for column in (row, first, end, name))
+        at, n_places = runs(changes(row, name))
+        row, n = row[at], end[at + n_places - 1] - first[at]
+        return [name[at], rows["doc"].take(row), rows["origin"].take(row), first[at] - offsets[row], n, n_places]
+
+    def _anchored(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of first window, end, anchor position and anchor name, for runs of windows with the same anchor."""
+        width, anchor_width, low_bits = self.search.width, self.search.width - self.slack, np.uint64((1 << 24) - 1)
+        for start in range(0, len(symbols) - width + 1, _ANCHOR_BLOCK):
+            block = symbols[start : start + _ANCHOR_BLOCK + width - 1]
+            ranks = arrays.window_names(block, anchor_width) if self.number else self.search.anchor_ranks(block)
+            n_places = len(block) - anchor_width + 1
+            best, covered = ranks[:n_places] & ~low_bits | np.arange(n_places, dtype=np.uint64), 1
+            while step := min(covered, self.slack + 1 - covered):
+                best, covered = np.minimum(best[:-step], best[step:]), covered + step
+            firsts, counts = runs(changes(best))
+            places = (best[firsts] & low_bits).view(np.int64)
+            names = ranks[places] if self.number else _names_of(sliding_window_view(block, anchor_width)[places])
+            yield np.stack([start + firsts, start + firsts + counts, start + places, names.view(np.int64)])
+
+
+def _names_of(anchors: np.ndarray) -> np.ndarray:
+    contents = anchors.view(np.uint64)
+    return arrays.combine(np.arange(contents.shape[1], dtype=np.uint64), contents).sum(axis=1)
 
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """The rows of a sorted partition shard by shard, with all negative shards as one."""
+    """The rows of a sorted partition shard by shard."""
     parts = (
         batch.slice(start, length)
         for batch in batches
-        for start, length in zip(*runs(changes(np.maximum(batch["shard"].to_numpy(), -1))), strict=True)
+        for start, length in zip(*runs(changes(batch["shard"].to_numpy())), strict=True)
     )
-    return groupby(parts, lambda part: max(part["shard"][0].as_py(), -1))
+    return groupby(parts, lambda part: part["shard"][0].as_py())
 
 
 @dataclass(frozen=True)
 class _Shards:
-    """Deals pieces to `count` shards, and searches them. `schema` is that of the findings."""
+    """Deals the pieces of a pass to `count` shards, and searches them. `schema` is that of the findings."""
 
-    search: RepeatSearch
+    current: _Pass
     count: int
     schema: pa.Schema
 
+    @property
+    def search(self) -> RepeatSearch:
+        return self.current.search
+
     def cut_pieces(self, rows: pa.RecordBatch) -> list:
-        """One piece for each run of a document's sorted `segments` that have the same leader."""
-        symbols, offsets = self.search.symbols(rows["text"])
+        """One piece for each run of a text's sorted `segments` that have the same leader."""
+        symbols, offsets = self.current.symbols(rows["text"])
         row = rows["segments"].value_parent_indices().to_numpy()
         first, n, leader, n_parts = (field.to_numpy() for field in rows["segments"].flatten().flatten())
         at, count = runs(changes(row, leader, first - offsets_of(n)[:-1]))
-        doc, n = rows["doc"].to_numpy()[row[at]], (first + n)[at + count - 1] - first[at]
+        row, first, n = row[at], first[at], (first + n)[at + count - 1] - first[at]
+        doc, origin = (rows[name].to_numpy()[row] for name in ("doc", "origin"))
         part = arrays.mix(doc.astype(np.uint64)) % n_parts[at].astype(np.uint64)
         shard = arrays.combine(leader[at].astype(np.uint64), part) % np.uint64(self.count)
-        places = zip((offsets[row[at]] + first[at]).tolist(), (n + self.search.width - 1).tolist(), strict=True)
-        return [shard, doc, first[at], n, n_parts[at], [symbols[start:][:size].tobytes() for start, size in places]]
+        places = zip((offsets[row] + first).tolist(), (n + self.search.width - 1).tolist(), strict=True)
+        contents = [symbols[start : start + size].tobytes() for start, size in places]
+        return [shard, doc, origin + first, n, n_parts[at], contents]
 
     def search_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Search a partition of pieces that is sorted by shard and document."""
         for _, pieces in _by_shard(batches):
             yield from self._search(pieces)
 
-    def merge_parts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pass the repeats on, and add the windows that came first in one part but later than in another."""
-        for shard, findings in _by_shard(batches):
-            if shard < 0:
-                yield from (found.cast(self.schema) for found in findings)
-                continue
-            windows = np.concatenate([arrays.unpack(found["fingerprints"], np.int64)[0] for found in findings])
-            windows = windows.reshape(-1, 4).T
-            *fingerprint, doc, first = windows[:, np.lexsort(windows[::-1])]
-            earliest = np.repeat(*runs(changes(*fingerprint)))
-            later = (doc != doc[earliest]) | (first != first[earliest]) & self.search.within_documents
-            yield self._repeats(doc[later], first[later], np.ones(later.sum(), np.int64))
-
-    def _repeats(self, doc: np.ndarray, first: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return as_batch([np.minimum(doc, ~doc), doc, first, n, pa.nulls(len(doc))], self.schema)
-
     def _search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, symbols, order, repeats = self._lay_out(batches)
         earliest = np.empty(0, np.int64)
@@ -182,62 +197,77 @@ class _Shards:
         return [tape.finish() for tape in tapes]
 
     def _report(self, numbers: np.ndarray, symbols: np.ndarray, repeats: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The runs of repeated windows, and the fingerprints of the other windows of divided leaders."""
+        """The runs of repeated windows, and those of the other windows of divided leaders with their symbols."""
         doc, first, n, n_parts = numbers.T
-        offsets = offsets_of(n + self.search.width - 1)
-
-        def located(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offsets, undecided = offsets_of(n + self.search.width - 1), np.zeros(len(repeats), bool)
+        undecided[arrays.ranges(offsets[:-1], n * (n_parts > 1))] = True
+        for marked in (repeats, undecided & ~repeats):
+            starts, ends = np.flatnonzero(np.diff(marked, prepend=False, append=False)).reshape(-1, 2).T
             piece = np.searchsorted(offsets, starts, "right") - 1
-            return doc[piece], first[piece] + starts - offsets[piece]
-
-        starts, ends = np.flatnonzero(np.diff(repeats, prepend=False, append=False)).reshape(-1, 2).T
-        yield self._repeats(*located(starts), ends - starts)
-
-        undecided = arrays.ranges(offsets[:-1], n * (n_parts > 1))
-        if len(undecided := undecided[~repeats[undecided]]):
-            halves = [arrays.window_names(each, self.search.width).view(np.int64) for each in (symbols, ~symbols)]
-            windows = np.column_stack([*(half[undecided] for half in halves), *located(undecided)])
-            shard = windows[:, 0] % (4 * self.count)
-            shards, sizes = np.unique(shard, return_counts=True)
-            packed = arrays.pack(windows[np.argsort(shard)].ravel(), 4 * offsets_of(sizes))
-            yield as_batch([shards, *[pa.nulls(len(shards))] * 3, packed], self.schema)
+            places = zip(starts.tolist(), (ends + self.search.width - 1).tolist(), strict=True)
+            contents = [None if marked is repeats else symbols[start:end].tobytes() for start, end in places]
+            yield as_batch([doc[piece], first[piece] + starts - offsets[piece], ends - starts, contents], self.schema)
 
 
-def _route(segments: DataFrame, search: RepeatSearch) -> tuple[DataFrame, int]:
-    """Per `doc` its sorted `segments` with a recurring anchor, each with its leader; and the number of shards."""
+def _route(segments: DataFrame, current: _Pass, max_parts: int) -> tuple[DataFrame, int, int]:
+    """Per text its sorted `segments` with a recurring anchor; the number of shards; and the most parts of a leader."""
+    search = current.search
     recurs = F.sum("n_places") > 1 if search.within_documents else F.max("doc") > F.min("doc")
-    totals = F.min("doc").alias("leader"), F.sum("n").alias("n"), F.count("*").alias("n_segments")
+    stretch = F.expr(f"min_by(origin + first, doc) DIV {search.shard_size // _STRETCHES_PER_SHARD + 1}")
+    totals = F.xxhash64(F.min("doc"), stretch).alias("leader"), F.sum("n").alias("n"), F.count("*").alias("n_segments")
     counted = segments.groupBy("anchor").agg(*totals, recurs.alias("recurs"))
     anchors = store(counted.where("recurs").drop("recurs"), "anchors")
     # A leader has at least as many pieces as its commonest anchor has segments, and each ends in a whole window.
     leaders = anchors.groupBy("leader").agg((F.sum("n") + search.width * F.max("n_segments")).alias("size"))
-    n_symbols = leaders.agg(F.sum("size")).first()[0] or 1
-    shard_size = share_of_work(segments.sparkSession, n_symbols, search.shard_size)
-    divided = leaders.select("leader", F.ceil(F.col("size") / shard_size).alias("n_parts")).where("n_parts > 1")
+    n_symbols, largest = leaders.selectExpr("coalesce(sum(size), 1)", "coalesce(max(size), 1)").first()
+    # Later passes have little left to do, and would only need more passes with smaller shards.
+    size = search.shard_size if current.number else share_of_work(segments.sparkSession, n_symbols, search.shard_size)
+    n_parts = F.least(F.ceil(F.col("size") / size), F.lit(max_parts))
+    divided = leaders.select("leader", n_parts.alias("n_parts")).where("n_parts > 1")
     routes = anchors.select("anchor", "leader").join(store(divided, "leaders"), "leader", "left").fillna({"n_parts": 1})
-    listed = F.sort_array(F.collect_list(F.struct("first", "n", "leader", "n_parts")))
-    candidates = store(segments.join(routes, "anchor").groupBy("doc").agg(listed.alias("segments")), "candidates")
-    return candidates, math.ceil(n_symbols / shard_size)
+    listed = F.sort_array(F.collect_list(F.struct("first", "n", "leader", "n_parts"))).alias("segments")
+    candidates = store(segments.join(routes, "anchor").groupBy("doc", "origin").agg(listed), "candidates")
+    return candidates, math.ceil(n_symbols / size), min(math.ceil(largest / size), max_parts)
 
 
-def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    """`doc_id`, `text` and its `repeats`: sorted ranges (start, end) of symbols in repeated windows, or null.
+def _searched(pieces: DataFrame, shards: _Shards) -> DataFrame:
+    # Repeated text compresses so well that tasks sized by their shuffled bytes would get far too many shards.
+    dealt = pieces.repartition(min(shards.count, _MAX_SEARCH_TASKS), "shard").sortWithinPartitions("shard", "doc")
+    return store(dealt.mapInArrow(shards.search_all, _FINDINGS), "findings")
+
+
+def _repeated_windows(texts: DataFrame, search: RepeatSearch) -> Iterator[DataFrame]:
+    """The findings without symbols, pass by pass."""
+    current, max_parts, schema = _Pass(search, 0), 1 << 40, arrow_schema(_FINDINGS)
+    while True:
+        with stored_briefly(map_slices(texts, current.segments, _SEGMENTS), "segments") as segments:
+            candidates, n_shards, most_parts = _route(segments, current, max_parts)
+        shards = _Shards(current, n_shards, schema)
+        found = _searched(map_slices(texts.join(candidates, ["doc", "origin"]), shards.cut_pieces, _PIECES), shards)
+        yield found.where("symbols IS NULL")
+        if most_parts == 1:
+            return
+        undecided = found.where("symbols IS NOT NULL")
+        if undecided.selectExpr(f"coalesce(sum(n + {search.width}), 0)").first()[0] <= search.shard_size:
+            # What fits into one shard needs no routing.
+            yield _searched(undecided.selectExpr("*", "0L AS shard", "1L AS n_parts"), _Shards(current, 1, schema))
+            return
+        texts = undecided.selectExpr("doc", "int(first) AS origin", "symbols AS text")
+        # Once anchors are whole windows, only merging parts can bring the rest together.
+        max_parts = max_parts if current.slack else math.ceil(most_parts / _NARROWING)
+        current = _Pass(search, current.number + 1)
 
-    The texts are shuffled once, and both joins read that shuffle.
-    """
+
+def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+    """`doc_id`, `text` and its `repeats`: sorted ranges (start, end) of symbols in repeated windows, or null."""
     texts = number_documents(docs).select("doc", "doc_id", "text")
-    schema = "anchor long, doc long, first int, n int, n_places int"
-    with stored_briefly(map_slices(texts.drop("doc_id"), partial(_segments, search), schema), "segments") as segments:
-        candidates, n_shards = _route(segments, search)
 
-    shards = _Shards(search, n_shards, arrow_schema(_FINDINGS))
-    pieces = map_slices(texts.join(candidates, "doc"), shards.cut_pieces, _PIECES)
-    # Repeated text compresses so well that tasks sized by their shuffled bytes would get far too many shards.
-    pieces = pieces.repartition(min(shards.count, _MAX_SEARCH_TASKS), "shard").sortWithinPartitions("shard", "doc")
-    found = pieces.mapInArrow(shards.search_all, _FINDINGS)
-    found = found.repartition("shard").sortWithinPartitions("shard").mapInArrow(shards.merge_parts, _FINDINGS)
-    covered = F.struct(F.col("first").alias("start"), (F.col("first") + F.col("n") + search.width - 1).alias("end"))
-    repeats = found.groupBy("doc").agg(F.sort_array(F.collect_list(covered)).alias("repeats"))
+    def covered() -> DataFrame:
+        found = reduce(DataFrame.union, _repeated_windows(texts.selectExpr("doc", "0 AS origin", "text"), search))
+        return found.selectExpr("doc", f"struct(first AS start, first + n + {search.width - 1} AS end) AS range")
+
+    ranges = materialize_result(docs.sparkSession, covered, "repeats")
+    repeats = ranges.groupBy("doc").agg(F.sort_array(F.collect_list("range")).alias("repeats"))
     return texts.join(repeats, "doc", "left").drop("doc")
 
 
