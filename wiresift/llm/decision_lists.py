@@ -4,6 +4,7 @@ Each rule is grown on two thirds of the uncovered examples by FOIL's information
 (Cohen, "Fast Effective Rule Induction", 1995). What it covers is then set aside, and the next rule is sought.
 """
 
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -63,12 +64,15 @@ def learn_rules(
     """Rules that cover the target examples, in the order in which they apply. The examples come in random order.
 
     A rule must be right on `min_precision` of what it covers, among its pruning examples too, and cover
-    `min_covered` targets. Learning ends when no third of the examples, used for pruning, leaves such a rule.
+    `min_covered` targets. It must also take fewer bits to state than its targets would to list, which the chance
+    patches of wrong labels do not. Learning ends when no third of the examples, used for pruning, leaves such a rule.
+
+    Of thresholds with equal gain, a statistic offers its most extreme. Among statistics the one with the widest gap
+    wins, then the first. Equal values are never parted.
     """
     rules: list[Rule] = []
     uncovered, fold = np.ones(len(is_target), bool), np.arange(len(is_target)) % _FOLDS
-    # In a large sample, wrong labels and groups of near copies form small pure patches that say nothing about others.
-    min_covered = max(min_covered, len(is_target) // 200)
+    bits_per_threshold = math.log2(2 * len(examples) * len(is_target) + 1)
 
     def next_rule() -> Rule | None:
         for held_back in range(_FOLDS):
@@ -78,7 +82,9 @@ def learn_rules(
                 covered, tested = (is_target[rule.covers(examples) & rows] for rows in (uncovered, pruning))
                 precision = min(covered.mean(), tested.mean()) if tested.any() else 0
                 if covered.sum() >= min_covered and precision >= min_precision:
-                    return rule
+                    bits_saved = covered.sum() * math.log2(covered.mean() / is_target[uncovered].mean())
+                    if bits_saved > bits_per_threshold * len(rule.thresholds):
+                        return rule
         return None
 
     while rule := next_rule():
