@@ -1,5 +1,7 @@
 """The quality classifier and the quality rules, on made-up prose and on junk made from it for the tests."""
 
+import codecs
+
 import numpy as np
 import pytest
 
@@ -7,7 +9,14 @@ from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose
 from wiresift.frames import local_frame
 from wiresift.llm.decision_lists import Rule, Threshold, learn_rules
-from wiresift.llm.quality_classifier import QualityClassifier, non_negative_risk_gradients, score_quality, text_features
+from wiresift.llm.familiarity import Familiarity
+from wiresift.llm.quality_classifier import (
+    QualityClassifier,
+    non_negative_risk_gradients,
+    prior_at_best_cut,
+    score_quality,
+    text_features,
+)
 from wiresift.llm.quality_rules import apply_quality_rules, fit_quality_rules, keep_by_quality_rules
 
 N_DOCS = 1200
@@ -35,7 +44,7 @@ def labels(spark):
 
 
 def test_positives_alone_give_the_prior_and_tell_junk_in_held_out_documents(web, labels):
-    features = text_features(web)
+    features = text_features(web, Familiarity.of(web.join(labels.where("quality = 1"), "doc_id", "left_semi")))
     classifier = QualityClassifier.fit(features, labels.where("quality = 1"), max_training_rows=500)
     scores = by_id(classifier.score(features))
     assert classifier.prior == pytest.approx(0.7, abs=0.05)
@@ -44,6 +53,33 @@ def test_positives_alone_give_the_prior_and_tell_junk_in_held_out_documents(web,
     assert by_id(again.score(features)) == scores
 
 
+def test_gibberish_with_the_surface_of_good_text_scores_low(spark):
+    texts = {doc_id: prose(doc_id, 40 + doc_id % 97) for doc_id in range(N_DOCS)}
+    docs = documents(spark, {no: codecs.encode(text, "rot13") if is_junk(no) else text for no, text in texts.items()})
+    scores = by_id(score_quality(docs, docs.where("doc_id % 10 > 5")))
+    assert np.mean([(row.score < 0.3) == is_junk(no) for no, row in scores.items()]) > 0.98
+
+
+def test_the_gradient_equals_finite_differences_of_the_risk():
+    def risk(logits):
+        trusted, unlabelled = logits[:5], logits[5:]
+        on_junk = np.log1p(np.exp(unlabelled)).mean() - 0.3 * np.log1p(np.exp(trusted)).mean()
+        return 0.3 * np.log1p(np.exp(-trusted)).mean() + max(0, on_junk)
+
+    logits = np.random.default_rng(0).normal(size=12)
+    slopes = [(risk(logits + step) - risk(logits - step)) / 2e-6 for step in 1e-6 * np.eye(len(logits))]
+    assert np.concatenate(non_negative_risk_gradients(0.3)(logits[:5], logits[5:])) == pytest.approx(slopes)
+
+
+def test_the_prior_is_that_of_trying_every_cut_between_tied_scores():
+    draw = np.random.default_rng(0)
+    trusted, corpus = draw.integers(4, 10, 400), np.append(draw.integers(4, 10, 3000), draw.integers(0, 6, 2000))
+    error = 0.5 / np.sqrt(len(trusted))
+    best = min(range(10), key=lambda cut: (np.mean(corpus >= cut) + 4 * error) / np.mean(trusted >= cut))
+    counts = [((corpus == score).sum(), (trusted == score).sum()) for score in reversed(range(10))]
+    assert prior_at_best_cut(counts) == pytest.approx((np.mean(corpus >= best) - error) / np.mean(trusted >= best))
+
+
 def test_a_negative_risk_is_climbed_instead_of_descended():
     gradients, sure = non_negative_risk_gradients(prior=0.5), np.full(4, 5.0)
     assert (gradients(sure, sure)[1] > 0).all() and (gradients(sure, -sure)[1] < 0).all()
@@ -91,6 +127,13 @@ def test_a_conjunction_is_recovered_and_wrong_labels_are_not_learned():
     assert learn_rules(examples, chance.random(3000) < 0.1) == []
 
 
+@pytest.mark.parametrize("n_examples", [4000, 20_000, 100_000])
+def test_a_small_separable_group_gives_the_same_rule_in_a_sample_of_any_size(n_examples):
+    is_target = np.arange(n_examples) < 80
+    examples = {"noise": np.random.default_rng(0).random(n_examples), "x": 1.0 * is_target, "tied": 1.0 * is_target}
+    assert learn_rules(examples, is_target) == [Rule((Threshold("x", True, 0.5),))]
+
+
 def test_the_first_rule_that_covers_a_document_names_the_reason(spark):
     rules = [Rule((Threshold("n_words", True, limit),)) for limit in (90, 50)]
     docs = documents(spark, {n_words: prose(1, n_words) for n_words in (5, 50, 51, 91)})

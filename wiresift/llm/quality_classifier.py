@@ -5,10 +5,13 @@ corpus, and the scores at which it finds only good text give that share (Garg et
 and PU Learning", 2021). The share turns the loss on the corpus into an unbiased estimate of the loss on junk, and the
 final model minimises that risk while keeping it non-negative (Kiryo et al., "Positive-Unlabeled Learning with
 Non-Negative Risk Estimator", 2017).
+
+The model sees a text's surface, such as its kinds of character and its repetition, and how familiar its words and
+their spelling are from the trusted documents.
 """
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.llm.arrays import changes, mix, owners, runs, unpack, window_names
-from wiresift.llm.corpus import map_slices, store, texts_of
+from wiresift.llm.corpus import broadcast_if_few, broadcast_model, map_slices, store, texts_of
+from wiresift.llm.familiarity import Familiarity
 from wiresift.llm.words import split_words
 from wiresift.operators.splitting import sample_rows
 
@@ -70,11 +74,12 @@ def _measure(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*shares, *sizes]).astype(np.float32)
 
 
-def text_features(docs: DataFrame) -> DataFrame:
-    """`doc_id` and the `features` of its whole text. Nothing but the text enters them."""
+def text_features(docs: DataFrame, familiarity: Familiarity) -> DataFrame:
+    """`doc_id` and the `features` of its whole text. No other column enters them."""
+    counts = broadcast_model(docs.sparkSession, familiarity)
 
     def measure(rows: pa.RecordBatch) -> list:
-        matrix = _measure(rows["text"])
+        matrix = np.column_stack([_measure(rows["text"]), counts.value.measure(rows["text"])])
         return [rows["doc_id"], pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1])]
 
     return map_slices(texts_of(docs), measure, "doc_id long, features array<float>")
@@ -189,7 +194,12 @@ def estimate_prior(examples: DataFrame, trusted: np.ndarray, unlabelled: np.ndar
     )
     score_bin = F.floor(_per_row(held_out_scores) * _SCORE_BINS).alias("bin")
     histogram = examples.select(score_bin, "trusted").groupBy("bin").agg(F.count("*"), F.count_if("trusted"))
-    above = np.cumsum([counts for _, *counts in sorted(histogram.collect(), reverse=True)], axis=0)
+    return prior_at_best_cut([counts for _, *counts in sorted(histogram.collect(), reverse=True)])
+
+
+def prior_at_best_cut(counts: Sequence[Sequence[int]]) -> float:
+    """The prior from the numbers of all rows and of trusted rows per score, descending. Of tied cuts the first wins."""
+    above = np.cumsum(counts, axis=0)
     corpus_share, trusted_share = (above[above[:, 1] > 0] / above[-1]).T
     error = 0.5 / np.sqrt(above[-1, 1])
     best = np.argmin((corpus_share + 4 * error) / trusted_share)
@@ -234,10 +244,11 @@ class QualityClassifier:
 def score_quality(
     docs: DataFrame, trusted_ids: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, seed: int = 0
 ) -> DataFrame:
-    """Fit a `QualityClassifier` and give each row's `doc_id` and `score` from 0 to 1. The texts are read once, whole.
+    """Fit a `QualityClassifier` and give each row's `doc_id` and `score` from 0 to 1. Texts count whole.
 
     Equal texts score equally, and a null text scores as the empty one. Rows with a null id are unlabelled, repeated
     rows count again, and other columns are ignored. If no document is trusted, all scores are 0.5.
     """
-    features = store(text_features(docs), "features")
+    ids = broadcast_if_few(store(trusted_ids.select("doc_id"), "trusted"))
+    features = store(text_features(docs, Familiarity.of(texts_of(docs).join(ids, "doc_id", "left_semi"))), "features")
     return QualityClassifier.fit(features, trusted_ids, max_training_rows, seed).score(features)
