@@ -126,3 +126,13 @@ def test_words_share_their_endings(tmp_path):
     stems, endings = {b"walk": 1, b"talk": 2}, {b"ing": 8, b"ed": 9}
     transducer = mapped({stem + end: (stems[stem], endings[end]) for stem in stems for end in endings}, tmp_path)
     assert len(transducer.keys) == len("w" "t" "alk" "ing" "ed" "$")
+
+
+def test_scripts_without_spaces_are_exact_and_vectorised(counter, byte_tokenizer, word_tokenizer, monkeypatch):
+    # Random Chinese and Japanese characters, made up for the test.
+    text = "".join(map(chr, random.Random(0).choices([*range(0x3041, 0x3097), *range(0x4E00, 0x5000)], k=3000)))
+    vocabulary = Vocabulary(tokenizer_path(WORD_TOKENIZER))
+    monkeypatch.delattr(Vocabulary, "_merge_letters")
+    (table,) = counter.tables(pa.array([text]))
+    assert table[::97].tolist() == [len(ids_of(byte_tokenizer, text[:end])) for end in range(0, len(text) + 1, 97)]
+    assert vocabulary.merge_all(pa.array(vocabulary.words(text))).flatten().to_pylist() == ids_of(word_tokenizer, text)

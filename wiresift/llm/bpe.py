@@ -64,6 +64,8 @@ class Vocabulary:
         self.byte_ids = np.array([self.ids[letter] for letter in letters])
         self.last_byte_ids = np.array([self.ids[letter + self.word_end] for letter in letters])
         self.merges = np.array([[self.ids[a], self.ids[b], self.ids[a + b]] for a, b in model["merges"]])
+        self._joinable = np.zeros((0x100, 0x100), bool)
+        self._joinable[*zip(*(token_bytes(a[-1] + b[0]) for a, b in model["merges"]), strict=True)] = True
 
     def words(self, text: str) -> list[bytes]:
         """The normalised words of a text without special strings. Merges never cross them."""
@@ -78,17 +80,28 @@ class Vocabulary:
     def merge_all(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of many non-empty words.
 
-        Short words with equally many tokens form a matrix. One merge in each row makes it a column narrower, and
-        the words of that many bytes join it.
+        They are cut between bytes that no merge joins, which leaves short pieces even of scripts without spaces.
         """
         data, offsets = unpack(words)
+        letters, is_cut = self.byte_ids[data], np.ones(len(data) + 1, bool)
+        letters[offsets[1:] - 1] = self.last_byte_ids[data[offsets[1:] - 1]]
+        is_cut[1:-1] = ~self._joinable[data[:-1], data[1:]]
+        is_cut[offsets] = True
+        ids, n_ids = self._merge_pieces(letters, cuts := np.flatnonzero(is_cut))
+        return pa.ListArray.from_arrays(offsets_of(n_ids)[np.searchsorted(cuts, offsets)], ids)
+
+    def _merge_pieces(self, letters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces end to end, and how many each has, from the ids of their single bytes.
+
+        Short pieces with equally many tokens form a matrix. One merge in each row makes it a column narrower, and
+        the pieces of that many bytes join it.
+        """
         starts, lengths = offsets[:-1], np.diff(offsets)
-        ids, n_ids = np.zeros(len(data), np.uint32), np.zeros(len(words), np.int64)
+        ids, n_ids = np.zeros(len(letters), np.uint32), np.zeros(len(starts), np.int64)
         rows, tokens = np.empty(0, np.int64), np.empty((0, SHORT_WORD), np.int64)
         for width in range(SHORT_WORD, 0, -1):
             joining, columns = np.flatnonzero(lengths == width), np.arange(width)
-            letters = data[starts[joining, None] + columns]
-            unmerged = np.column_stack([self.byte_ids[letters[:, :-1]], self.last_byte_ids[letters[:, -1]]])
+            unmerged = letters[starts[joining, None] + columns]
             rows, tokens = np.concatenate([rows, joining]), np.concatenate([tokens, unmerged])
             choices = self.ranks(tokens[:, :-1], tokens[:, 1:]) * SHORT_WORD + columns[:-1]
             rank, at = np.divmod(choices.min(axis=1, initial=len(self.merges) * SHORT_WORD), SHORT_WORD)
@@ -98,14 +111,17 @@ class Vocabulary:
             tokens = np.where(columns[:-1] < at[:, None], tokens[:, :-1], tokens[:, 1:])
             tokens[np.arange(len(rows)), at] = self.merges[rank, 2]
         for row in np.flatnonzero(lengths > SHORT_WORD):
-            merged = self.merge(data[offsets[row] : offsets[row + 1]].tobytes())
+            merged = self._merge_letters(letters[offsets[row] : offsets[row + 1]].tolist())
             ids[starts[row] : starts[row] + len(merged)], n_ids[row] = merged, len(merged)
-        return pa.ListArray.from_arrays(offsets_of(n_ids), ids[ranges(starts, n_ids)])
+        return ids[ranges(starts, n_ids)], n_ids
 
     def merge(self, word: bytes) -> list[int]:
-        """The ids of one word: neighbours are merged by rank, leftmost first, in O(n log n)."""
-        ranks, letters = self._pair_ranks, np.frombuffer(word, np.uint8)
-        tokens = [*self.byte_ids[letters[:-1]].tolist(), int(self.last_byte_ids[letters[-1]]), None]
+        """The ids of one word."""
+        return self._merge_letters([*self.byte_ids[list(word[:-1])].tolist(), self.last_byte_ids.item(word[-1])])
+
+    def _merge_letters(self, letters: list[int]) -> list[int]:
+        """Neighbours are merged by rank, leftmost first, in O(n log n)."""
+        ranks, tokens = self._pair_ranks, [*letters, None]
         following, preceding = list(range(1, len(tokens) + 1)), list(range(-1, len(tokens) - 1))
         queue = [(ranks[pair], at) for at, pair in enumerate(pairwise(tokens)) if pair in ranks]
         heapq.heapify(queue)

@@ -160,7 +160,7 @@ class BpeCodec:
 def compile_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEXICON_WORDS) -> BpeCodec:
     """Compile up to `lexicon_words` of the most frequent short words of `docs` into the shared folder.
 
-    That bounds what is collected, and affects speed only.
+    That bounds what is collected, and affects speed only. An empty table gives an empty lexicon, and no encoded rows.
     """
     spark, loaded = docs.sparkSession, Vocabulary(tokenizer_file)
     if loaded.has_decoder or not _splits_plainly(loaded):

@@ -53,11 +53,17 @@ class _WordProgram:
         tails, offsets = unpack(pa.array([spelling[1:] or spelling for spelling in self.spellings]))
         self.next_shorter = self._longest_tokens(tails, offsets)[offsets[1:] - 1]
 
-    def counts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each byte of the words, the token count of its word up to there. Short words advance together."""
-        starts, lengths = offsets[:-1], np.diff(offsets)
+    def steps(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each byte of the words, what it adds to the token count of its word so far.
+
+        Words are first cut wherever no token of the vocabulary reaches across. That leaves short pieces even of scripts
+        without spaces, and short pieces advance together.
+        """
         sizes = np.fromiter(map(len, self.spellings), np.int64)
         last, counts = self._longest_tokens(data, offsets), np.ones(len(data), np.int32)
+        positions = np.arange(len(data))
+        starts = np.flatnonzero(np.minimum.accumulate((positions + 1 - sizes[last])[::-1])[::-1] == positions)
+        lengths = np.diff(offsets := np.append(starts, len(data)))
         short = np.flatnonzero(lengths <= SHORT_WORD)
         for depth in range(2, SHORT_WORD + 1):
             short = short[lengths[short] >= depth]
@@ -71,7 +77,9 @@ class _WordProgram:
                 last[at] = self.next_shorter[last[at]]
         for word in np.flatnonzero(lengths > SHORT_WORD):
             counts[offsets[word] : offsets[word + 1]] = self._long_word_counts(last[offsets[word] : offsets[word + 1]])
-        return counts
+        steps = np.diff(counts, prepend=0).astype(np.int16)
+        steps[starts] = 1
+        return steps
 
     def _long_word_counts(self, longest_tokens: np.ndarray) -> list[int]:
         last, counts, fits = [], [], {}
@@ -188,8 +196,7 @@ class PrefixCounter:
         """The running token count before each byte of consecutive words, and after the last."""
         words = pack(data, offsets).dictionary_encode()
         distinct, distinct_offsets = unpack(words.dictionary)
-        steps = np.diff(self.program.counts(distinct, distinct_offsets), prepend=0).astype(np.int16)
-        steps[distinct_offsets[:-1]] = 1
+        steps = self.program.steps(distinct, distinct_offsets)
         totals = np.zeros(len(data) + 1, np.int32)
         totals[1:] = unpack(pack(steps, distinct_offsets).take(words.indices), np.int16)[0]
         return np.cumsum(totals, out=totals)
