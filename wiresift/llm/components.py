@@ -2,9 +2,9 @@
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wiresift.llm.corpus import store
+from wiresift.operators import graphs
 
 
 def smallest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -20,22 +20,5 @@ def smallest_connected(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links `left` and `right`: each `node` that reaches a smaller one, and the smallest it reaches as `root`.
-
-    Large and small stars alternate (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which
-    takes a logarithmic number of stored steps on a chain. A hub's neighbours are aggregated and joined, never listed.
-    """
-
-    def with_least_neighbour(edges: DataFrame) -> DataFrame:
-        return edges.join(store(edges.groupBy("node").agg(F.min("root").alias("least")), "neighbours"), "node")
-
-    def is_forest_of_stars(edges: DataFrame) -> bool:
-        roles = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, is_child)").groupBy("node")
-        return not roles.agg(F.expr("sum(is_child) > 0 AND count(*) > 1 AS unsettled")).where("unsettled").count()
-
-    edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
-    while not is_forest_of_stars(edges := store(edges.where("node != root").distinct(), "components")):
-        both_ways = with_least_neighbour(edges.union(edges.select("root", "node")))
-        large = both_ways.where("root > node").selectExpr("root AS node", "least(node, least) AS root")
-        edges = with_least_neighbour(large).selectExpr("if(root = least, node, root) AS node", "least AS root")
-    return edges
+    """`graphs.connected_components`, with the shuffle files of each step freed as soon as it is stored."""
+    return graphs.connected_components(links, store)
