@@ -1,19 +1,21 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes all that the one before kept, and its result is written as Parquet before the next reads it. All but
-the last return their input's columns, nulls and extra columns included. An empty table passes through as empty.
+the last return their input's columns, nulls and extra columns included. An empty table passes through as empty, and
+every stage judges a text whole, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.llm.corpus import read_documents, store, use_small_batches
+from wiresift.llm.corpus import read_documents, use_small_batches
 from wiresift.llm.decontamination import drop_contaminated
 from wiresift.llm.jaccard_join import drop_near_duplicates
 from wiresift.llm.personal_data import redacted
 from wiresift.llm.quality_rules import fit_quality_rules, keep_by_quality_rules
 from wiresift.llm.queries import encode_and_decode
 from wiresift.sources.tables import read_table
+from wiresift.storage import job_scope, scratch_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +56,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table of a data folder."""
-    docs = read_documents(spark, sf_dir)
+    """Apply all stages to the `documents` table of a data folder. Only the last stage's table stays stored."""
+    docs, previous = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with job_scope(spark):
+            docs = folder.store(stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = folder
     return docs

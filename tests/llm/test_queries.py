@@ -12,10 +12,11 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.comparing import assert_matches_sql
 from tests.llm import brute_force
-from tests.llm.corpora import by_id, clustered_vectors, prose
+from tests.llm.corpora import by_id, clustered_vectors, documents, edited, prose
 from wiresift.llm import queries
 from wiresift.llm.bpe import tokenizer_path
 from wiresift.queries.definitions import definition
+from wiresift.storage import job_scope
 
 
 def column_by_id(data_dir, table, column):
@@ -72,6 +73,15 @@ def test_quality_scores_predict_held_out_labels(spark, data_dir, sample):
     assert np.mean([rows[doc_id].predicted == labels[doc_id] for doc_id in held_out & labels.keys()]) > 0.95
 
 
+def test_held_out_labels_language_and_source_change_no_score(spark, small_data_dir, tmp_path):
+    docs, labels = (pq.read_table(f"{small_data_dir}/{name}.parquet").to_pydict() for name in ("documents", "labels"))
+    held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in labels["doc_id"]]
+    flipped = {"quality": np.bitwise_xor(labels["quality"], held_out)}
+    pq.write_table(pa.table(docs | {"lang": docs["source"], "source": docs["lang"]}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table(labels | flipped), tmp_path / "labels.parquet")
+    assert by_id(queries.quality_scores(spark, str(tmp_path))) == by_id(queries.quality_scores(spark, small_data_dir))
+
+
 def test_repeated_passages(assert_report, sample):
     words = {doc_id: brute_force.spaced_words(text) for doc_id, text in sample.items()}
     masks = brute_force.repeat_masks(words, 50, within_documents=False)
@@ -190,3 +200,19 @@ def test_stages_take_irregular_and_empty_tables(spark, small_data_dir, irregular
     assert len(rows) == n_kept and stage(spark, no_docs, small_data_dir).collect() == []
     if stage_no < len(corpus_pipeline.STAGES) - 1:
         assert kept.dtypes == irregular_docs.dtypes and set(rows) <= set(irregular_docs.collect())
+
+
+def test_every_stage_reads_a_very_long_text_to_its_end_and_only_the_last_table_stays(
+    spark, small_data_dir, remote_store, tmp_path, monkeypatch
+):
+    long, item = prose(0, 60_000), max(column_by_id(small_data_dir, "benchmark", "text").values(), key=len)
+    quoting = " ".join(f"{item} {prose(no, 5)}" for no in range(4000 // len(item.split())))
+    # The address is made up for the test.
+    texts = [f"{long} ann@example.org", edited(long, 0, 20), prose(1, 40_000) + " again" * 30_000]
+    texts.append(f"{prose(2, 50_000)} {quoting}")
+    monkeypatch.setattr(corpus_pipeline, "read_documents", lambda *_: documents(spark, dict(enumerate(texts, 9000))))
+    with job_scope(spark):
+        (row,) = corpus_pipeline.run(spark, small_data_dir).collect()
+        assert len(list(tmp_path.glob("shared/*/_SUCCESS"))) == 1
+    expected = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER)).encode(f"{long} [EMAIL]").ids
+    assert row.doc_id == 9000 and np.frombuffer(row.ids, "<u4").tolist() == expected
