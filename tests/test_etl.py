@@ -222,7 +222,7 @@ def test_the_command_line_picks_its_input_and_reports_failures(spark, small_data
 
     by_default = run(captures, flows)
     assert by_default[:2] == ("captures", 0) and run(captures, flows, "--timeout", "0").n_records > by_default.n_records
-    assert run(absent, f"{flows}/*.csv") == ("csv", 0, 3, None)
+    assert run(absent, f"{flows}/*.csv") == ("csv", 0, 3, None, ())
     written = PublishedDataset.open(spark, output).rows()
     assert_same_rows(written.select("duration", "extra"), [(0.0, 0.0), (1.0, 0.5), (0.25, 1.0)])
     assert run(empty, flows)[:3] == ("captures", 1, None)

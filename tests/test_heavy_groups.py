@@ -11,7 +11,7 @@ from wiresift.frames import derive, local_frame
 from wiresift.operators.hosts import add_source_timing
 from wiresift.operators.lookups import attach_group_values
 from wiresift.operators.slices import SLICE, SlicedGroups, number_copies
-from wiresift.operators.spans import VOLUME, packet_spans
+from wiresift.operators.spans import VOLUME, fold_spans, packet_spans
 
 pytestmark = pytest.mark.usefixtures("small_slices")
 
@@ -71,6 +71,7 @@ def test_a_salted_lookup_loses_and_multiplies_nothing(skewed, configure):
     assert max(size for _, size in per_task.collect()) < skewed.where("key = 'hot'").count()
 
 
-def test_a_flood_collapses_to_one_span_per_period(spark):
+def test_a_flood_collapses_to_one_span_per_period_and_capture(spark):
     flood = [packet(number / 10, "a:1", "b:2", source_file=f"{number % 9}.pcap") for number in range(3000)]
-    assert packet_spans(packets_of(spark, flood), VOLUME).count() == 3
+    spans = packet_spans(packets_of(spark, flood), VOLUME)
+    assert spans.count() == 3 * 9 and fold_spans(spans, VOLUME).count() == 3

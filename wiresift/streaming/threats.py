@@ -34,7 +34,6 @@ class ThreatAlertStream(MergingJob):
             folder,
             keys="window_no bigint, threat string, src_ip string, dst_ip string",
             measures="pkt_count bigint",
-            combine={},
             distinct=["measure"],
             buckets=_BY_HOUR,
         )
