@@ -11,8 +11,11 @@ never meet each other, which is why a flood of near copies costs linear work. An
 Only links that connect something new are kept.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,9 @@ from wiresift.errors import InputError
 from wiresift.frames import arrow_rows, arrow_schema
 from wiresift.llm.arrays import find_sorted, owners, unpack
 from wiresift.llm.components import connected_components, smallest_connected
-from wiresift.llm.corpus import broadcast_if_few, number_documents, store, without_documents
+from wiresift.llm.corpus import broadcast_if_few, number_documents, release_memory, store, without_documents
 from wiresift.llm.shingles import shingle_profiles
+from wiresift.storage import materialize_result
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -32,6 +36,8 @@ GROUP_DOCUMENTS = 256
 
 _SHINGLES_PER_GROUPED_DOCUMENT = 1024
 _COLUMNS_AT_ONCE = 1 << 13
+_BAND_BYTES = 16 << 20
+_MAX_TILE_TASKS = 100_000
 # A `family` is named by the `id` of its leading group.
 _GROUPS = (
     "family long, id long, docs array<long>, labels array<long>, sizes array<long>, shingles binary, members binary,"
@@ -132,25 +138,41 @@ def _family_pairs(groups: DataFrame) -> DataFrame:
 
 
 def _open_groups(pairs: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
-    """For each stored `query_group` and `target_group`, links between labels that span what the members connect."""
+    """For each stored `query_group` and `target_group`, links between labels that span what the members connect.
+
+    Groups are hashed into bands, and a task takes the pairs between two bands. A group with many partners, as in
+    templated text, is then sent once per band instead of once per partner.
+    """
     schema = arrow_schema(_LINKS)
 
-    def spanning_links(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for at in range(len(batch)):
-            (pair,) = batch.slice(at, 1).to_pylist()
-            query, target = _Group.unpacked(pair["query"]), _Group.unpacked(pair["target"])
+    def spanning_links(wanted: pa.Table, held: pa.Table) -> Iterator[tuple]:
+        place = {group: at for at, group in enumerate(held["id"].to_pylist())}
+        unpacked = lru_cache(2)(lambda group: _Group.unpacked(held.slice(place[group], 1).to_pylist()[0]))
+        for pair in sorted(zip(wanted["query_group"].to_pylist(), wanted["target_group"].to_pylist(), strict=True)):
+            query, target = map(unpacked, pair)
             labels, node = np.unique(np.append(query.labels, target.labels), return_inverse=True)
             ours, theirs = query.links(target, min_percent)
             roots = labels[smallest_connected(len(labels), node[ours], node[len(query.labels) + theirs])]
             for label, root in zip(labels[labels != roots].tolist(), roots[labels != roots].tolist(), strict=True):
-                yield pair["query_group"], pair["target_group"], label, root, bool((roots == root).all())
-
-    needed = broadcast_if_few(pairs.select(F.explode(F.array("query_group", "target_group")).alias("id")))
-    content = F.struct("labels", "sizes", "shingles", "members")
-    for side in ("query", "target"):
-        stored = groups.join(needed, "id", "left_semi").select(F.col("id").alias(f"{side}_group"), content.alias(side))
-        pairs = pairs.join(stored, f"{side}_group")
-    return pairs.mapInArrow(lambda batches: (arrow_rows(spanning_links(batch), schema) for batch in batches), _LINKS)
+                yield *pair, label, root, bool((roots == root).all())
+
+    def open_tile(wanted: pa.Table, held: pa.Table) -> pa.Table:
+        links = [arrow_rows(some, schema) for some in batched(spanning_links(wanted, held), 10_000)]
+        release_memory()
+        return pa.Table.from_batches(links, schema)
+
+    either = F.explode(F.array("query_group", "target_group")).alias("id")
+    needed = groups.join(broadcast_if_few(pairs.select(either)), "id", "left_semi")
+    n_bytes = needed.selectExpr("coalesce(sum(length(shingles) + length(members)), 0)").first()[0]
+    n_bands = max(n_bytes // _BAND_BYTES + 1, math.isqrt(2 * pairs.sparkSession.sparkContext.defaultParallelism))
+    bands = [F.pmod(F.xxhash64(side), F.lit(n_bands)) for side in ("query_group", "target_group")]
+    tiled = pairs.withColumn("tile", F.least(*bands) * n_bands + F.greatest(*bands))
+    uses = tiled.select(F.col("tile").alias("held_in"), either).distinct()
+    held = uses.join(needed, "id").select("held_in", "id", "labels", "sizes", "shingles", "members")
+    # The work of a tile follows its pairs and not its bytes, so tiles are not left to be merged into few tasks.
+    n_tasks = min(n_bands**2, _MAX_TILE_TASKS)
+    by_tile = [side.repartition(n_tasks, key).groupBy(key) for side, key in ((tiled, "tile"), (held, "held_in"))]
+    return by_tile[0].cogroup(by_tile[1]).applyInArrow(open_tile, _LINKS)
 
 
 def _links_between(groups: DataFrame, min_percent: int) -> DataFrame:
@@ -203,8 +225,12 @@ def similarity_classes(
     A null, empty or blank text has no shingles and links to nothing. Repeated rows are linked like other copies and
     each is returned. A null id is the largest. Other columns are ignored, and an empty table gives no rows.
     """
-    classes = _classes(number_documents(docs), shingle_words, min_percent, group_documents)
-    return classes.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+    def classify() -> DataFrame:
+        classes = _classes(number_documents(docs), shingle_words, min_percent, group_documents)
+        return classes.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+    return materialize_result(docs.sparkSession, classify, "classes")
 
 
 def drop_near_duplicates(
