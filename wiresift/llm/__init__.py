@@ -1,6 +1,7 @@
 """Preparation of text corpora for training language models: quality, duplicates, licences, personal data, tokens.
 
-Every operator takes a DataFrame with an integer `doc_id` and a `text`, and they agree on irregular input:
+Apart from those on embeddings and conversations, every operator takes a DataFrame with an integer `doc_id` and a
+`text`, and they agree on irregular input:
 
 - Each input row is a document and gives one result row, so an empty table gives an empty result.
 - A null text is an empty text. Texts are processed whole, however long.
