@@ -3,6 +3,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, irregular_rows, prose
 from wiresift.frames import local_frame
+from wiresift.llm import corpus, decontamination
 from wiresift.llm.decontamination import find_contamination
 
 ITEMS = [
@@ -53,3 +54,23 @@ def test_each_row_is_judged_on_its_own(spark, irregular_docs, items):
 
 def test_an_empty_table_gives_no_rows(spark, no_docs):
     assert find_contamination(no_docs, benchmark(spark, ITEMS)).collect() == []
+
+
+def test_the_corpus_is_shingled_once_and_sifted_before_any_shuffle(spark, monkeypatch, configure, capsys):
+    steps, store = {}, decontamination.store
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def explained(frame, purpose):
+        frame.explain()
+        stored = store(frame, purpose)
+        steps[purpose] = capsys.readouterr().out, stored.count()
+        return stored
+
+    monkeypatch.setattr(decontamination, "store", explained)
+    docs = documents(spark, {no: prose(no, 500) for no in range(40)})
+    assert find_contamination(docs, benchmark(spark, ITEMS[:4])).where("contaminated").count() == 1
+    plan, n_positions = steps.pop("positions")
+    assert "arrays_zip" in plan and "Exchange" not in plan.partition("BroadcastExchange")[0] and n_positions < 200
+    assert not any("arrays_zip" in steps[purpose][0] for purpose in ("prefixes", "candidates", "hits"))
+    assert not any(node in text for text, _ in [(plan, 0), *steps.values()] for node in ("Python", "Arrow"))

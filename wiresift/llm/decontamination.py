@@ -4,6 +4,9 @@ A benchmark window is a set of positioned word shingles, ordered by how rare the
 differs from it in k words lacks at most 3k of them, so it must hold one of the rarest 3k + 1: the window's prefix,
 which for exact containment is a single shingle. Only prefixes are joined with the corpus. A match fixes where the
 window would start and end, and only if that lies inside the document are the words there compared.
+
+The corpus is shingled once and never shuffled. A Bloom filter of bounded size lets through only the positions whose
+shingle the benchmark may have, and those are stored for both the counting and the join.
 """
 
 import string
@@ -12,13 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiresift.errors import require_columns
+from wiresift.frames import derive, named
 from wiresift.llm.corpus import broadcast_if_few, number_documents, store, whole_text, without_documents
 from wiresift.llm.words import BARE_WORD
+from wiresift.storage import materialize_result
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
 
 _SHINGLE_WORDS = 3
+# A Bloom filter is a table of at most this many 64-bit words, of which a shingle sets three bits in one.
+_FILTER_WORDS = 1 << 21
+_FILTER_PLACE = {
+    "word_no": f"shingle >> 18 & {_FILTER_WORDS - 1}",
+    "bits": " | ".join(f"shiftleft(1L, int(shingle >> {shift} & 63))" for shift in (0, 6, 12)),
+}
 
 
 def _words(text: Column) -> Column:
@@ -56,10 +67,16 @@ def _window_shingles(item_windows: DataFrame) -> DataFrame:
     return shingled.where(f"offset = 0 OR offset + {_SHINGLE_WORDS} <= length")
 
 
+def _sifted(corpus: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each text's position 0, all positions with a wanted `shingle`, and a few others. Nothing is shuffled."""
+    words = wanted.select(*named(_FILTER_PLACE)).groupBy("word_no").agg(F.bit_or("bits").alias("word"))
+    probed = derive(corpus, _FILTER_PLACE).join(F.broadcast(words), "word_no", "left")
+    return probed.where("word & bits = bits OR at = 0").select(corpus.columns)
+
+
 def _prefixes(window_shingles: DataFrame, corpus: DataFrame, max_mismatches: int) -> DataFrame:
     """The rarest shingles of each window, ties by position, and the number of `mismatches` that they allow for."""
-    wanted = broadcast_if_few(window_shingles.select("shingle"))
-    counts = corpus.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
+    counts = corpus.groupBy("shingle").count()
     rank = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset"))
     mismatches = F.least(F.lit(max_mismatches), F.expr(f"greatest(length DIV {_SHINGLE_WORDS} - 1, 0)"))
     ranked = window_shingles.join(counts, "shingle", "left").withColumns({"rank": rank, "mismatches": mismatches})
@@ -72,7 +89,7 @@ def _candidates(corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
     start = F.col("at") - F.col("offset")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
     place = F.when(fits, F.struct(start.alias("start"), "shingle", "offset", "length"))
-    matches = corpus.join(probes, "shingle", "left").where(fits | (F.col("at") == 0))
+    matches = _sifted(corpus, prefixes).join(probes, "shingle", "left").where(fits | (F.col("at") == 0))
     return matches.groupBy("doc", "n_words").agg(F.collect_list(place).alias("places"))
 
 
@@ -112,6 +129,7 @@ def _contamination(
     window_shingles = store(_window_shingles(item_windows), "window-shingles")
     sizes = window_shingles.agg(F.collect_set(F.least("length", F.lit(_SHINGLE_WORDS)))).first()[0]
     corpus = _shingled(texts.select("doc", _words(F.col("text"))), "doc", sizes or [1])
+    corpus = store(_sifted(corpus, window_shingles), "positions")
     prefixes = store(_prefixes(window_shingles, corpus, max_mismatches), "prefixes")
     candidates = store(_candidates(corpus, prefixes), "candidates")
     hits = store(_verified(texts, candidates, prefixes), "hits")
@@ -146,9 +164,13 @@ def find_contamination(
     id. Items with equal ids count as one, and those with a null id hit but are not listed. Other columns are ignored,
     and an empty benchmark contaminates nothing.
     """
-    numbered = number_documents(docs)
-    found = _contamination(numbered, benchmark, window_words, min_hit_percent, max_mismatches)
-    return numbered.select("doc", "doc_id").join(found, "doc").drop("doc")
+
+    def find() -> DataFrame:
+        numbered = number_documents(docs)
+        found = _contamination(numbered, benchmark, window_words, min_hit_percent, max_mismatches)
+        return numbered.select("doc", "doc_id").join(found, "doc").drop("doc")
+
+    return materialize_result(docs.sparkSession, find, "contamination")
 
 
 def drop_contaminated(
