@@ -32,6 +32,7 @@ from wiresift.llm.arrays import changes, offsets_of, runs
 from wiresift.llm.corpus import (
     SLICE_BYTES,
     as_batch,
+    broadcast_if_few,
     map_slices,
     number_documents,
     share_of_work,
@@ -268,7 +269,8 @@ def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
 
     ranges = materialize_result(docs.sparkSession, covered, "repeats")
     repeats = ranges.groupBy("doc").agg(F.sort_array(F.collect_list("range")).alias("repeats"))
-    return texts.join(repeats, "doc", "left").drop("doc")
+    # A range takes about the room of two keys. With too many to broadcast, the texts are shuffled a second time.
+    return texts.join(broadcast_if_few(repeats, 2 * ranges.count()), "doc", "left").drop("doc")
 
 
 def removed_spans(repeats: pa.ListArray, offsets: np.ndarray) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
