@@ -6,8 +6,10 @@ and a second that of the rising ones. The same sweeps first sort and name the st
 valleys are ordered by recursion on the text of those names (Nong, Zhang and Chan, 2009; Bingmann, Fischer and Osipov,
 "Inducing Suffix and LCP Arrays in External Memory", 2013).
 
-Tuples of key, position and common prefix move through the queues a block at a time. Queues and arrays beyond
-`memory_items` live on disk, the arrays memory-mapped, so that the memory a task allocates does not follow the text.
+Tuples of key, position, common prefix and preceding keys move through the queues a block at a time. A tuple hands
+those keys on to the one it induces, so a sweep asks the text what comes next only where they run out or a run begins.
+Queues and arrays beyond `memory_items` live on disk, the arrays memory-mapped, so that the memory a task allocates does
+not follow the text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,11 +18,13 @@ from itertools import chain
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from wiresift.llm.arrays import bounded_slices, changes, offsets_of, ranges, runs
+from wiresift.llm.arrays import bounded_slices, changes, offsets_of, owners, ranges, runs
 from wiresift.llm.external import MEMORY_ITEMS, RadixQueue, Tape, blocks_of
 
-_KEY, _POSITION, _COMMON, _TARGET = range(4)
+_KEY, _POSITION, _COMMON, _BEFORE, _TARGET = range(5)
 _UNKNOWN = -1
+# `_BEFORE` packs as many preceding keys as fit into these bits, the nearest lowest, under a leading 1.
+_CARRIED_BITS = 62
 # A bin of several keys holds at most this many suffixes, so that its keys can be radix-sorted as 16-bit numbers.
 _BLOCK_ITEMS = 1 << 15
 
@@ -52,7 +56,11 @@ class _Level:
         self.integer = np.int32 if len(text) < 1 << 30 else np.int64
         self.bounds = np.union1d([0, self.n_keys], 2 * splitters[:, None] + np.arange(3)).astype(self.integer)
         backwards = self._tape(self._keys_from_the_end(), np.min_scalar_type(self.n_keys))
-        self.keys = self._tape(blocks_of(backwards[::-1], self.block_items), backwards.dtype)
+        self.key_bits = (self.n_keys - 1).bit_length()
+        n_carried = _CARRIED_BITS // self.key_bits
+        padded = self._tape(chain([np.zeros(n_carried)], blocks_of(backwards[::-1], self.block_items)), backwards.dtype)
+        self.keys, self.keys_before = padded[n_carried:], sliding_window_view(padded, n_carried)
+        self.place_values = 1 << self.key_bits * np.arange(n_carried, -1, -1)
         self.run_before = self._tape(self._run_lengths())
         self.valleys = self._tape(
             start + 1 + np.flatnonzero(np.diff(self.keys[start : start + self.block_items + 1] & 1) == 1)
@@ -96,8 +104,10 @@ class _Level:
         for start in range(0, len(self.valleys), self.block_items):
             valleys = self.valleys[start : start + self.block_items + 1]
             slots[valleys[:-1] >> 1] = np.diff(valleys) + 1
-        rising = (block[_POSITION, block[_KEY] & 1 == 0] for block in self._induce(self.valleys))
-        descending = self._tape(at.compress((at > 0) & (self.keys.take(at - 1) & 1 == 0)) for at in rising)
+        descending = self._tape(
+            position.compress(((key | before) & 1 == 0) & (position > 0))
+            for key, position, _, before in self._induce(self.valleys)
+        )
 
         n_names, splitters, before, length_before = 0, [], 0, 0
         for valleys in blocks_of(descending, self.block_items):
@@ -126,14 +136,14 @@ class _Level:
     def _induce(self, valleys: np.ndarray, prefixes: _CommonPrefixes | None = None) -> Iterator[np.ndarray]:
         """Sweep up from the valleys to the falling suffixes, and down from those to the rising ones."""
         seeds = (
-            np.array([self.keys.take(positions), positions, np.full(len(positions), _UNKNOWN)], self.integer)
-            for positions in chain([np.array([len(self.text) - 1])], blocks_of(valleys, self.block_items))
+            np.array([self.keys.take(at), at, np.full(len(at), _UNKNOWN), self._read_before(at)], np.int64)
+            for at in chain([np.array([len(self.text) - 1])], blocks_of(valleys, self.block_items))
         )
         upward = self._sweep(seeds, False, prefixes)
-        falling = self._tape((block.compress(block[_KEY] & 1 == 0, axis=1).T for block in upward), (self.integer, 3))
+        falling = self._tape((block.compress(block[_KEY] & 1 == 0, axis=1).T for block in upward), (np.int64, 4))
         seeds = (
-            np.array([self.n_keys - 1 - key, position, np.append(_UNKNOWN, common[:-1])], self.integer)
-            for key, position, common in map(np.transpose, blocks_of(falling[::-1], self.block_items))
+            np.array([self.n_keys - 1 - key, position, np.append(_UNKNOWN, common[:-1]), before])
+            for key, position, common, before in map(np.transpose, blocks_of(falling[::-1], self.block_items))
         )
         return self._sweep(seeds, True, prefixes)
 
@@ -153,60 +163,70 @@ class _Level:
                 block[_TARGET, block[_TARGET] < keys.stop] = self.n_keys
             else:
                 block = self._with_runs(block, down, room=2 * self.block_items * emptied)
-            _, position, common, target = block
-            sources = np.flatnonzero(target < self.n_keys)
-            carried = np.zeros(len(sources), self.integer)
+            _, position, common, _, target = block
+            sources, carried = np.flatnonzero(target < self.n_keys), _UNKNOWN
             if prefixes:
                 common[0] = _UNKNOWN
                 unknown = np.flatnonzero(common == _UNKNOWN)
                 common[unknown] = prefixes.compare(np.append(previous, position)[unknown], position[unknown])
                 sources = sources[np.argsort(target[sources].astype(np.uint16), kind="stable")]
                 carried, previous = prefixes.induce(common, sources, target[sources]), position[-1]
-            queue.push(np.stack([target[sources], position[sources] - 1, carried]))
+            induced = self._moved_back(block, sources, 1)
+            induced[_KEY], induced[_COMMON] = target[sources], carried
+            queue.push(induced)
             yield block[:_TARGET]
 
-    def _run_left(self, block: np.ndarray) -> np.ndarray:
-        """How many suffixes with the same key each tuple induces, one after the other."""
-        return self.run_before.take(block[_POSITION] * (~block[_KEY] & 1))
-
-    def _key_before(self, positions: np.ndarray, down: bool) -> np.ndarray:
-        """The key of the suffix before each position, or `n_keys` if this sweep does not induce it."""
-        keys = self.keys.take(positions - 1).astype(self.integer)
+    def _read_before(self, positions: np.ndarray) -> np.ndarray:
+        """The `_BEFORE` of each position, from the text."""
+        return self.keys_before[positions] @ self.place_values[1:] + self.place_values[0]
+
+    def _moved_back(self, block: np.ndarray, chosen: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
+        """Copies of the chosen tuples, `steps` positions earlier. Only those with no key left go back to the text."""
+        moved = block[:_TARGET].take(chosen, axis=1)
+        moved[_POSITION] -= steps
+        moved[_BEFORE] >>= np.minimum(steps * self.key_bits, _CARRIED_BITS)
+        if len(spent := np.flatnonzero(moved[_BEFORE] <= 1)):
+            moved[_BEFORE, spent] = self._read_before(moved[_POSITION, spent])
+        return moved
+
+    def _key_before(self, block: np.ndarray, down: bool) -> np.ndarray:
+        """The key of the suffix before each tuple's, or `n_keys` if this sweep does not induce it."""
+        keys = block[_BEFORE] & (1 << self.key_bits) - 1
         keys = self.n_keys - 1 - keys if down else keys
-        return np.maximum(keys, (keys & 1 | (positions == 0)) * self.n_keys)
+        return np.maximum(keys, (keys & 1 | (block[_POSITION] == 0)) * self.n_keys)
 
     def _with_runs(self, block: np.ndarray, down: bool, room: int | None = None) -> np.ndarray:
         """Add what runs of equal symbols induce, in queue order, and a row with the key that each tuple induces next.
 
         A queue would yield them a step per pass, which a long run makes slow. About `room` tuples are added at most.
         """
-        lengths = self._run_left(block)
-        running = np.flatnonzero(lengths)
+        block = np.vstack([block, self._key_before(block, down)])
+        if not len(running := np.flatnonzero(block[_TARGET] == block[_KEY])):
+            return block
+        lengths = self.run_before.take(block[_POSITION, running])
         if room is not None and lengths.sum() > room:
             lengths = np.minimum(lengths, room // len(running))
-        targets = self._key_before(block[_POSITION] - lengths, down)
-        root, steps = np.repeat(running, lengths[running]), ranges(np.ones_like(running), lengths[running])
+        steps = ranges(np.ones_like(running), lengths)
         by_step = np.argsort(steps, kind="stable")
-        root, steps = root[by_step], steps[by_step]
-        extended = np.empty((4, len(lengths) + len(root)), self.integer)
-        present, added = np.split(extended, [len(lengths)], axis=1)
-        present[:_TARGET], present[_TARGET] = block, np.where(lengths == 0, targets, self.n_keys)
-        added[_KEY], added[_POSITION], added[_COMMON] = block[_KEY, root], block[_POSITION, root] - steps, _UNKNOWN
-        added[_TARGET] = np.where(steps == lengths[root], targets[root], self.n_keys)
-        return extended
+        run, steps = owners(offsets_of(lengths))[by_step], steps[by_step]
+        added = self._moved_back(block, running[run], steps)
+        added[_COMMON], block[_TARGET, running[lengths > 0]] = _UNKNOWN, self.n_keys
+        targets = np.where(steps == lengths[run], self._key_before(added, down), self.n_keys)
+        return np.hstack([block, np.vstack([added, targets])])
 
     def _with_chains(self, block: np.ndarray, keys: range, down: bool) -> np.ndarray:
         """Add, in order of arrival, the tuples that a bin induces into its own later keys, directly or not."""
-        starters = block[:, self._key_before(block[_POSITION] - self._run_left(block), down) < keys.stop]
+        starters = block.compress(self._key_before(block, down) < keys.stop, axis=1)
         induced, n_before = block[:, :0], -1
         while starters.size and induced.shape[1] > n_before:
-            known, n_before = np.concatenate([starters, induced], axis=1), induced.shape[1]
-            lengths = self._run_left(known)
-            targets = self._key_before(known[_POSITION] - lengths, down)
+            known, n_before = np.hstack([starters, induced]), induced.shape[1]
+            in_run = self._key_before(known, down) == known[_KEY]
+            lengths = self.run_before.take(known[_POSITION] * in_run).astype(np.int64)
             order = np.lexsort((lengths, known[_KEY]))
-            induced = np.stack([targets, known[_POSITION] - lengths - 1, known[_COMMON]])
-            induced = induced[:, order[targets[order] < keys.stop]]
-        return np.concatenate([block, induced], axis=1)
+            run_ends = self._moved_back(known, order, lengths[order])
+            run_ends[_KEY] = self._key_before(run_ends, down)
+            induced = self._moved_back(run_ends, np.flatnonzero(run_ends[_KEY] < keys.stop), 1)
+        return np.hstack([block, induced]) if induced.size else block
 
 
 def sorted_suffixes(
