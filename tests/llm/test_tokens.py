@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpora import by_id, documents, irregular_rows, prose
 from wiresift.errors import InputError
 from wiresift.frames import local_frame
+from wiresift.llm import token_counts
 from wiresift.llm.bpe import Vocabulary, tokenizer_path
 from wiresift.llm.bpe_codec import compile_codec
 from wiresift.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -56,6 +57,17 @@ def test_every_prefix_has_the_count_of_its_own_encoding(counter, byte_tokenizer,
         assert table.tolist() == [len(ids_of(byte_tokenizer, text[:end])) for end in range(len(text) + 1)]
 
 
+def test_long_words_that_cannot_be_cut_advance_together(counter, byte_tokenizer, monkeypatch):
+    draw, walked, merge = random.Random(0), [], Vocabulary.merge
+    words = ["".join(draw.choices("aers", k=draw.randint(41, 90))) for _ in range(40)]
+    words += [sign * size for sign in "a=0" for size in (41, 64, 65, 200, 300)]
+    monkeypatch.setattr(token_counts, "_MIN_ABREAST", 3)
+    monkeypatch.setattr(Vocabulary, "merge", lambda self, pair: walked.append(pair) or merge(self, pair))
+    for word, table in zip(words, counter.tables(pa.array(words)), strict=True):
+        assert table.tolist() == [len(ids_of(byte_tokenizer, word[:end])) for end in range(len(word) + 1)]
+    assert walked and all(len(set(pair)) == 1 for pair in walked)
+
+
 def test_whole_texts_are_counted_whatever_their_ids(docs, texts, irregular_docs, byte_tokenizer):
     rows = irregular_docs.unionByName(docs, allowMissingColumns=True).coalesce(1)
     counted = count_tokens(rows, tokenizer_path(BYTE_TOKENIZER)).drop("chars_within").collect()

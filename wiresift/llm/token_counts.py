@@ -27,6 +27,8 @@ _CLASS_SAMPLES = "a1!"
 _SPACE = len(_CLASS_SAMPLES)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _NO_TOKEN = -1
+# For fewer pieces than this, a step of them all costs more than a step of each in Python.
+_MIN_ABREAST = 128
 
 
 class _WordProgram:
@@ -57,17 +59,18 @@ class _WordProgram:
         """For each byte of the words, what it adds to the token count of its word so far.
 
         Words are first cut wherever no token of the vocabulary reaches across. That leaves short pieces even of scripts
-        without spaces, and short pieces advance together.
+        without spaces. Pieces advance together, a byte at a time, and only the few longest are walked one by one.
         """
         sizes = np.fromiter(map(len, self.spellings), np.int64)
         last, counts = self._longest_tokens(data, offsets), np.ones(len(data), np.int32)
         positions = np.arange(len(data))
         starts = np.flatnonzero(np.minimum.accumulate((positions + 1 - sizes[last])[::-1])[::-1] == positions)
         lengths = np.diff(offsets := np.append(starts, len(data)))
-        short = np.flatnonzero(lengths <= SHORT_WORD)
-        for depth in range(2, SHORT_WORD + 1):
-            short = short[lengths[short] >= depth]
-            at = starts[short] + depth - 1
+        reach = np.sort(lengths[lengths > SHORT_WORD])[:-_MIN_ABREAST].max(initial=SHORT_WORD)
+        abreast = np.flatnonzero(lengths <= reach)
+        for depth in range(2, reach + 1):
+            abreast = abreast[lengths[abreast] >= depth]
+            at = starts[abreast] + depth - 1
             at = at[sizes[last[at]] < depth]
             while len(at):
                 before = at - sizes[last[at]]
@@ -75,7 +78,7 @@ class _WordProgram:
                 counts[at] = counts[before] + 1
                 at = at[~self._stay_apart(*np.divmod(pairs, len(sizes)), len(self.vocabulary.merges))[pair]]
                 last[at] = self.next_shorter[last[at]]
-        for word in np.flatnonzero(lengths > SHORT_WORD):
+        for word in np.flatnonzero(lengths > reach):
             counts[offsets[word] : offsets[word + 1]] = self._long_word_counts(last[offsets[word] : offsets[word + 1]])
         steps = np.diff(counts, prepend=0).astype(np.int16)
         steps[starts] = 1
