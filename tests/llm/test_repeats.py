@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose
-from wiresift.llm import recompression, repeats
+from wiresift.llm import induced_sorting, recompression, repeats
 from wiresift.llm.arrays import mix
 from wiresift.llm.external import RadixQueue, Tape
 from wiresift.llm.induced_sorting import sorted_suffixes
@@ -39,6 +39,25 @@ def test_a_text_far_larger_than_memory_is_sorted():
     assert_suffix_array(half + b"z" * 700 + half, 100, memory_items=200)
 
 
+def test_tuples_carry_their_keys_instead_of_asking_the_text(monkeypatch):
+    asked, read_before = [], induced_sorting._Level._read_before
+
+    def counted(level, positions):
+        asked.append(len(positions))
+        return read_before(level, positions)
+
+    monkeypatch.setattr(induced_sorting._Level, "_read_before", counted)
+    # Every fifth suffix is a valley and no stretch recurs, so only the seeds of the two inductions need the text.
+    hills = [bytes([0, 10 + no // 50, 250, 100 + no % 50, 5]) for no in range(1000)]
+    assert_suffix_array(b"".join(random.Random(0).sample(hills, len(hills))), 20, memory_items=200)
+    assert sum(asked) <= 2 * len(hills) + 10
+
+
+def test_slopes_longer_than_what_a_tuple_carries_are_sorted():
+    slopes = [bytes(range(1, size)) + bytes(range(size, 0, -1)) for size in (2, 5, 6, 7, 8, 13, 60)]
+    assert_suffix_array(b"".join(random.Random(0).choices(slopes, k=60)), 100, memory_items=64)
+
+
 def test_queues_and_tapes_keep_their_order_on_disk():
     queue, keys = RadixQueue(np.arange(5), memory_items=3), [3, 1, 3, 0, 1, 3, 3, 0, 2, 1]
     for arrival, key in enumerate(keys):
