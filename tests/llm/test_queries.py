@@ -18,6 +18,8 @@ from wiresift.llm.bpe import tokenizer_path
 from wiresift.queries.definitions import definition
 from wiresift.storage import job_scope
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def column_by_id(data_dir, table, column):
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
@@ -169,6 +171,21 @@ def test_the_shared_folder_may_be_one_that_only_spark_can_open(spark, small_data
     assert by_id(query(spark, small_data_dir)) == expected and list(tmp_path.glob("shared/*"))
 
 
+@pytest.mark.parametrize(
+    ("query", "own_limit"),
+    [(queries.quality_scores, None), (queries.repeated_bytes, None), (queries.bpe_round_trip, 1 << 20)],
+)
+def test_a_report_leaves_one_table_and_no_changed_setting(
+    spark, small_data_dir, remote_store, tmp_path, configure, query, own_limit
+):
+    spark.conf.unset(BATCH_LIMIT)
+    if own_limit:
+        configure(BATCH_LIMIT, own_limit)
+    before = spark.conf.getAll
+    assert by_id(query(spark, small_data_dir)).keys() == column_by_id(small_data_dir, "documents", "text").keys()
+    assert spark.conf.getAll == before and len(list(tmp_path.glob("shared/*/_SUCCESS"))) == 1
+
+
 def test_each_stage_works_on_what_the_one_before_kept(spark, data_dir, sample, monkeypatch):
     inputs = []
 
@@ -211,8 +228,9 @@ def test_every_stage_reads_a_very_long_text_to_its_end_and_only_the_last_table_s
     texts = [f"{long} ann@example.org", edited(long, 0, 20), prose(1, 40_000) + " again" * 30_000]
     texts.append(f"{prose(2, 50_000)} {quoting}")
     monkeypatch.setattr(corpus_pipeline, "read_documents", lambda *_: documents(spark, dict(enumerate(texts, 9000))))
+    spark.conf.unset(BATCH_LIMIT)
     with job_scope(spark):
         (row,) = corpus_pipeline.run(spark, small_data_dir).collect()
-        assert len(list(tmp_path.glob("shared/*/_SUCCESS"))) == 1
+        assert len(list(tmp_path.glob("shared/*/_SUCCESS"))) == 1 and spark.conf.get(BATCH_LIMIT, None) is None
     expected = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER)).encode(f"{long} [EMAIL]").ids
     assert row.doc_id == 9000 and np.frombuffer(row.ids, "<u4").tolist() == expected

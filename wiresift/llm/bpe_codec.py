@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from wiresift.errors import InputError
 from wiresift.llm.arrays import offsets_of, pack, unpack
 from wiresift.llm.bpe import SHORT_WORD, Vocabulary
-from wiresift.llm.corpus import broadcast_model, map_slices, store, texts_of
+from wiresift.llm.corpus import broadcast_model, map_slices, small_batches, store, texts_of
 from wiresift.llm.transducer import Transducer, compile_transducer
-from wiresift.storage import ScratchFolder
+from wiresift.storage import ScratchFolder, job_scope
 
 LEXICON_WORDS = 100_000
 # Equal words of a slice are looked up once, so larger slices save work and cost memory.
@@ -173,7 +173,8 @@ def compile_codec(docs: DataFrame, tokenizer_file: str, lexicon_words: int = LEX
 
     counts = map_slices(texts_of(docs), count, "word binary, n long", limit=_SLICE_BYTES)
     short = counts.where(F.length("word") <= SHORT_WORD)
-    frequent = _most_frequent(store(short.groupBy("word").agg(F.sum("n").alias("n")), "words"), lexicon_words)
+    with small_batches(spark), job_scope(spark):
+        frequent = _most_frequent(store(short.groupBy("word").agg(F.sum("n").alias("n")), "words"), lexicon_words)
     lexicon = dict(zip(frequent.to_pylist(), _merged(loaded, frequent).to_pylist(), strict=True))
     folder, name = ScratchFolder(spark, "lexicon"), f"lexicon-{uuid.uuid4().hex}.fst"
     # Every executor that joins later fetches the added files, so the lexicon must outlast any one job.

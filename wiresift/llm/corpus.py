@@ -14,7 +14,7 @@ from wiresift.errors import require_columns
 from wiresift.frames import arrow_schema, session_setting
 from wiresift.llm.arrays import bounded_slices
 from wiresift.sources.tables import read_table
-from wiresift.storage import ScratchFolder, materialize
+from wiresift.storage import ScratchFolder, materialize, materialize_result
 
 # Texts are worked on in slices of about this size, so that the arrays made from them stay in the CPU's cache.
 SLICE_BYTES = 1 << 19
@@ -123,11 +123,25 @@ def use_small_batches(spark: SparkSession) -> None:
     """Unless the session has its own limit, send text to Python in batches of a few megabytes.
 
     A task holds several copies of a batch outside the JVM's heap, which at Spark's default take hundreds of megabytes.
+    No operator calls this. It is for programs that compute the operators' lazy results themselves.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Like `use_small_batches`, but only for the jobs that run inside the block."""
+    with session_setting(spark, _BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, None) or _BATCH_BYTES):
+        yield
+
+
+def store_result(spark: SparkSession, job: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Run a job over texts in small batches. It leaves its stored result behind, and no other table or setting."""
+    with small_batches(spark):
+        return materialize_result(spark, job, purpose)
+
+
 def release_memory() -> None:
     """Return freed memory to the system. Spark keeps idle Python workers, which would otherwise hold on to it."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
@@ -150,5 +164,4 @@ def map_slices(
                 yield as_batch(work(rows), target)
         release_memory()
 
-    use_small_batches(frame.sparkSession)
     return frame.mapInArrow(task, schema)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wiresift.errors import InputError
-from wiresift.llm.corpus import map_slices, texts_of
+from wiresift.llm.corpus import map_slices, small_batches, texts_of
 from wiresift.llm.licence_templates import TEMPLATES, Template
 from wiresift.llm.words import BARE_WORD, Words, split_words
 
@@ -131,7 +131,8 @@ def licence_word_idf(docs: DataFrame, templates: Sequence[Template] = TEMPLATES)
         n_docs[any_word] = len(rows)
         return [np.flatnonzero(n_docs), n_docs[n_docs > 0]]
 
-    counts = dict(map_slices(texts_of(docs), count, "word int, n long").groupBy("word").sum("n").collect())
+    with small_batches(docs.sparkSession):
+        counts = dict(map_slices(texts_of(docs), count, "word int, n long").groupBy("word").sum("n").collect())
     n_docs = counts.get(any_word, 0)
     return {word: 1 + math.log((1 + n_docs) / (1 + counts.get(at, 0))) for at, word in enumerate(vocabulary)}
 

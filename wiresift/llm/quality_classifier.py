@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.llm.arrays import changes, mix, owners, runs, unpack, window_names
-from wiresift.llm.corpus import broadcast_if_few, broadcast_model, map_slices, store, texts_of
+from wiresift.llm.corpus import broadcast_if_few, broadcast_model, map_slices, store, store_result, texts_of
 from wiresift.llm.familiarity import Familiarity
 from wiresift.llm.words import split_words
 from wiresift.operators.splitting import sample_rows
@@ -249,6 +249,11 @@ def score_quality(
     Equal texts score equally, and a null text scores as the empty one. Rows with a null id are unlabelled, repeated
     rows count again, and other columns are ignored. If no document is trusted, all scores are 0.5.
     """
-    ids = broadcast_if_few(store(trusted_ids.select("doc_id"), "trusted"))
-    features = store(text_features(docs, Familiarity.of(texts_of(docs).join(ids, "doc_id", "left_semi"))), "features")
-    return QualityClassifier.fit(features, trusted_ids, max_training_rows, seed).score(features)
+
+    def score() -> DataFrame:
+        ids = broadcast_if_few(store(trusted_ids.select("doc_id"), "trusted"))
+        familiarity = Familiarity.of(texts_of(docs).join(ids, "doc_id", "left_semi"))
+        features = store(text_features(docs, familiarity), "features")
+        return QualityClassifier.fit(features, trusted_ids, max_training_rows, seed).score(features)
+
+    return store_result(docs.sparkSession, score, "scores")

@@ -4,6 +4,8 @@ Texts, spans and token ids are reported as SHA-256 digests, which makes two runs
 some of the reports as plain single-machine SQL for DuckDB, for tables whose ids are unique and not null.
 """
 
+from collections.abc import Callable
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wiresift.llm.bpe import tokenizer_path
 from wiresift.llm.bpe_codec import compile_codec
-from wiresift.llm.corpus import read_documents
+from wiresift.llm.corpus import read_documents, store_result
 from wiresift.llm.decontamination import find_contamination
 from wiresift.llm.embedding_dedup import embedding_classes
 from wiresift.llm.jaccard_join import similarity_classes
@@ -33,6 +35,18 @@ CONTEXT_TOKENS = 1024
 MIN_QUALITY_SCORE = 0.3
 BASE_PERSONAL_DATA = ("email", "ip", "card", "phone")
 
+Report = Callable[[SparkSession, str], DataFrame]
+
+
+def _stored(report: Report) -> Report:
+    """Compute a report at once and keep only its digests, since the operator's result can be corpus-sized."""
+
+    @wraps(report)
+    def compute(spark: SparkSession, data_dir: str) -> DataFrame:
+        return store_result(spark, lambda: report(spark, data_dir), report.__name__)
+
+    return compute
+
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of good quality. A fifth of the labels is held out, to measure the model by."""
@@ -46,6 +60,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_stored
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one has."""
     return remove_repeated_passages(read_documents(spark, data_dir)).select(
@@ -53,6 +68,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_stored
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that occur earlier in the corpus."""
     return remove_repeated_bytes(read_documents(spark, data_dir)).select(
@@ -87,6 +103,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_stored
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes. The base columns count only the three family names."""
 
@@ -106,6 +123,7 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_stored
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in tokens, whether it overflows the context, and how many of its characters fit."""
     docs = read_documents(spark, data_dir)
@@ -127,6 +145,7 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_stored
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data as `kind:start:end`, with counts and a digest of the four commonest kinds."""
 
@@ -144,6 +163,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@_stored
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded to token ids and decoded again."""
     return encode_and_decode(read_documents(spark, data_dir)).drop("ids")

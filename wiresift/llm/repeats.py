@@ -37,10 +37,10 @@ from wiresift.llm.corpus import (
     number_documents,
     share_of_work,
     store,
+    store_result,
     stored_briefly,
 )
 from wiresift.llm.external import MEMORY_ITEMS, Tape
-from wiresift.storage import materialize_result
 
 # Both stand for `n` windows of a document from `first` on. Findings without symbols are windows that repeat; the
 # others came first in one part of a divided leader, and are still undecided.
@@ -267,7 +267,7 @@ def find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         found = reduce(DataFrame.union, _repeated_windows(texts.selectExpr("doc", "0 AS origin", "text"), search))
         return found.selectExpr("doc", f"struct(first AS start, first + n + {search.width - 1} AS end) AS range")
 
-    ranges = materialize_result(docs.sparkSession, covered, "repeats")
+    ranges = store_result(docs.sparkSession, covered, "repeats")
     repeats = ranges.groupBy("doc").agg(F.sort_array(F.collect_list("range")).alias("repeats"))
     # A range takes about the room of two keys. With too many to broadcast, the texts are shuffled a second time.
     return texts.join(broadcast_if_few(repeats, 2 * ranges.count()), "doc", "left").drop("doc")
