@@ -3,12 +3,15 @@
 Each stage takes all that the one before kept, and its result is written as Parquet before the next reads it. All but
 the last return their input's columns, nulls and extra columns included. An empty table passes through as empty, and
 every stage judges a text whole, however long it is.
+
+`run` leaves the session's settings as they were. The last two stages return lazy results, so when they are called on
+their own, they give a session without a limit on Arrow batches the one of `use_small_batches`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.llm.corpus import read_documents, use_small_batches
+from wiresift.llm.corpus import read_documents, small_batches, use_small_batches
 from wiresift.llm.decontamination import drop_contaminated
 from wiresift.llm.jaccard_join import drop_near_duplicates
 from wiresift.llm.personal_data import redacted
@@ -43,6 +46,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids`, their number, and digests of them and of their decoding. A null text has no ids."""
+    use_small_batches(spark)
     return encode_and_decode(docs)
 
 
@@ -60,7 +64,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
         folder = scratch_folder(spark, name)
-        with job_scope(spark):
+        with small_batches(spark), job_scope(spark):
             docs = folder.store(stage(spark, docs, sf_dir))
         if previous:
             previous.remove()
