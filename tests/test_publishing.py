@@ -1,7 +1,8 @@
 """Runs are published at one fixed location, whole or not at all, and say which of them may be removed."""
 
 import json
-from datetime import timedelta
+import os
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from wiresift.errors import InputError
 from wiresift.operators.scaling import MIN_MAX, Z_SCORE
 from wiresift.plans import etl
 from wiresift.plans.published import PublishedDataset
-from wiresift.sinks.runs import MANIFEST, NothingPublished, RunFolders, publishing
+from wiresift.sinks.runs import MANIFEST, Manifest, NothingPublished, RunFolders, publishing
 from wiresift.storage import Folder
 
 # Flow records made up for the tests.
@@ -76,6 +77,37 @@ def test_a_slow_run_does_not_displace_one_that_began_after_it(spark, tmp_path):
     assert runs.current().location == quick.location
 
 
+def test_the_later_of_two_runs_that_switch_at_once_stays_current(spark, tmp_path, monkeypatch):
+    runs, replace = RunFolders(spark, str(tmp_path)), Folder.replace
+    slow, quick = runs.begin(), runs.begin()
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        runs.publish(quick)
+        replace(*arguments)
+
+    monkeypatch.setattr(Folder, "replace", overtaken)
+    runs.publish(slow)
+    assert runs.current().location == quick.location
+    assert [status.state for status in runs.retention_plan()] == ["current", "replaced"]
+
+
+def test_a_run_that_was_overtaken_does_not_expire_while_it_writes(spark, tmp_path):
+    runs, grace = RunFolders(spark, str(tmp_path)), timedelta(hours=1)
+    slow = runs.begin()
+    slow.write("flows/_temporary/part-0", b"")
+    long_ago, quick = datetime.now(UTC) - 2 * grace, runs.begin()
+    quick.write(MANIFEST, Manifest(quick.name, long_ago.isoformat(), {}, {}).encoded())
+
+    def expires_with_old(paths):
+        for path in paths:
+            os.utime(path, (long_ago.timestamp(),) * 2)
+        return runs.retention_plan(grace=grace)[-1].expired
+
+    assert not expires_with_old(Path(slow.location).glob("**/"))
+    assert expires_with_old(Path(slow.location).rglob("*"))
+
+
 @pytest.mark.parametrize("content", [b"{}", b"notes", b'{"run": "..", "published_at": "", "outputs": {}, "facts": {}}'])
 def test_somebody_else_s_manifest_is_neither_followed_nor_replaced(spark, tmp_path, content):
     write_tree(tmp_path, {MANIFEST: content})
@@ -117,6 +149,8 @@ def test_after_three_runs_the_command_line_lists_every_dataset_but_the_current_o
     datasets = {str(path.parent) for path in Path(output).glob("*/flows.parquet")}
     assert len(datasets) == 3
     assert datasets ^ set(last.expired_runs) == {PublishedDataset.open(spark, output).run.location}
+    patient = cli.run([f"{tmp_path}/absent", flows, "--output", output, "--keep", "1", "--grace-hours", "1"], spark)
+    assert (patient.exit_status, patient.expired_runs) == (0, ())
 
 
 def test_dataset_scaler_and_report_come_from_one_run_wherever_the_next_one_stops(spark, tmp_path):

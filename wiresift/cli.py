@@ -4,6 +4,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import timedelta
 from typing import NamedTuple, NoReturn
 
 from pyspark.sql import SparkSession
@@ -45,9 +46,12 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--split", action="store_true", help="write train, val and test sets, 70/15/15 per label")
     parser.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed, help="seed of the split")
     parser.add_argument("--keep", type=int, metavar="N", help="list the runs before the last N, which may be removed")
+    parser.add_argument("--grace-hours", type=float, default=0, help="spare runs replaced or written to more recently")
     options = parser.parse_args(argv)
     if options.keep is not None and options.keep < 1:
         parser.error("--keep must be at least 1")
+    if not options.grace_hours >= 0:
+        parser.error("--grace-hours must be at least 0")
     return options
 
 
@@ -61,7 +65,8 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
         input_mode = choose_input(spark, options.capture_dir, options.csv_dir)
         run_etl(spark, options.capture_dir, options.csv_dir, options.output, settings)
         n_records = read_report(spark, options.output).first()["n_records"]
-        plan = RunFolders(spark, options.output).retention_plan(options.keep) if options.keep else []
+        grace = timedelta(hours=options.grace_hours)
+        plan = RunFolders(spark, options.output).retention_plan(options.keep, grace) if options.keep else []
         return Outcome(input_mode, 0, n_records, expired_runs=tuple(each.location for each in plan if each.expired))
     except InputError as error:
         return Outcome(input_mode, 1, message=str(error))

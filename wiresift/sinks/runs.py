@@ -41,6 +41,9 @@ class Manifest:
     outputs: dict[str, int]
     facts: dict
 
+    def encoded(self) -> bytes:
+        return json.dumps(asdict(self), indent=1).encode()
+
 
 class RunStatus(NamedTuple):
     """A run's place in the retention plan. An `unfinished` run is newer than the current one and may still be going."""
@@ -91,13 +94,18 @@ class RunFolders:
         return Run(self._spark, self._output.location, max(map(_age_order, self._names()), default=[0])[0] + 1)
 
     def publish(self, run: Run) -> None:
-        """Make a run the current one, unless a run that began later has been published already."""
+        """Make a run the current one, unless a run that began later is complete already.
+
+        Stores have no conditional rename, so of two runs that switch at once, the earlier may land last. Each therefore
+        looks for a later complete run after its switch, and hands over to it.
+        """
         outputs = {name: run.n_bytes(name) for name in sorted(run.names())}
         manifest = Manifest(run.name, datetime.now(UTC).isoformat(), outputs, run.facts)
-        content = json.dumps(asdict(manifest), indent=1).encode()
-        run.write(MANIFEST, content)
-        if _age_order(self._current_manifest().run) <= _age_order(run.name):
-            self._output.replace(MANIFEST, content)
+        run.write(MANIFEST, manifest.encoded())
+        switched_to = None
+        while (newest := self._newest_complete()) != switched_to:
+            self._output.replace(MANIFEST, newest.encoded())
+            switched_to = newest
 
     def current(self) -> PublishedRun:
         """The newest complete run. Finding it reads one small file, however many runs there have been."""
@@ -113,7 +121,8 @@ class RunFolders:
         """Every run, newest first, and whether it has `expired`. Nothing else in the output folder is ever listed.
 
         The current run and those before it stay, up to `keep` in all. Any older one expires `grace` after a later run
-        was published, which leaves readers that had opened it time to finish.
+        was published, which leaves readers that had opened it time to finish. One that never finished may only be
+        slow, so it must also have written nothing for that long.
         """
         if keep < 1:
             raise InputError("At least the current run must be kept.")
@@ -124,7 +133,8 @@ class RunFolders:
             if _age_order(name) > _age_order(current):
                 plan.append(RunStatus(location, "unfinished", self._output.n_bytes(name), False))
             elif manifest is None:
-                plan.append(RunStatus(location, "stopped", self._output.n_bytes(name), is_due))
+                is_idle = is_due and not self._output.written_since(name, datetime.now(UTC) - grace)
+                plan.append(RunStatus(location, "stopped", self._output.n_bytes(name), is_idle))
             else:
                 state = "current" if name == current else "replaced"
                 plan.append(RunStatus(location, state, sum(manifest.outputs.values()), is_due and n_published >= keep))
@@ -133,13 +143,13 @@ class RunFolders:
 
     def _current_manifest(self) -> Manifest:
         # An object store replaces a file in two steps. In between, the runs' own copies tell which is the newest.
-        manifest = self._read(MANIFEST) or next(
-            filter(None, (self._read(f"{name}/{MANIFEST}") for name in self._names())), None
-        )
-        if manifest is None:
+        if (manifest := self._read(MANIFEST) or self._newest_complete()) is None:
             raise NothingPublished(f"No run has been completed in {self._output.location}.")
         return manifest
 
+    def _newest_complete(self) -> Manifest | None:
+        return next(filter(None, (self._read(f"{name}/{MANIFEST}") for name in self._names())), None)
+
     def _read(self, name: str) -> Manifest | None:
         if not self._output.has(name):
             return None

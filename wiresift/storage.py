@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from datetime import datetime
 from functools import lru_cache
 from urllib.parse import urlsplit
 
@@ -100,6 +101,14 @@ class Folder:
         """The size of a file, or of all files below a folder; 0 if there is neither."""
         return self._file_system.getContentSummary(self._path(name)).getLength() if self.has(name) else 0
 
+    def written_since(self, subfolder: str, moment: datetime) -> bool:
+        """Whether any file below a folder has changed after a moment."""
+        files = self._file_system.listFiles(self._path(subfolder), True)
+        while files.hasNext():
+            if files.next().getModificationTime() > 1000 * moment.timestamp():
+                return True
+        return False
+
     def make(self, subfolder: str) -> None:
         self._file_system.mkdirs(self._path(subfolder))
 
