@@ -1,7 +1,6 @@
 """Word shingles of documents, ordered by their rarity in the whole corpus.
 
-Documents are dealt into blocks. Each block counts its own shingles and sends them, packed, to buckets that add the
-counts up and answer with every shingle's rarity. A shingle that is everywhere thus costs one entry per block.
+Documents are dealt into blocks. Each block counts its own shingles, and a `RarityExchange` adds the counts up.
 """
 
 import hashlib
@@ -9,21 +8,19 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiresift.frames import arrow_rows, arrow_schema
-from wiresift.llm.arrays import changes, pack, ranges, runs, unpack, window_names
+from wiresift.llm.arrays import changes, ranges, runs, window_names
 from wiresift.llm.corpus import release_memory, share_of_work, slices_of
+from wiresift.llm.rarity import LEVELS_PER_DOUBLING, MAX_FAN_OUT, QUESTIONS, RarityExchange, levels_in
 from wiresift.llm.words import split_words
 
 BLOCK_BYTES = 6 << 20
 
 PROFILES = "doc long, doc_id long, n_shingles long, digest binary, key long, typicality long, shared binary"
-# A shingle in n documents has level 4 * log2(n). Only level 0 has to be exact: it means that no other document has it.
-_LEVELS_PER_DOUBLING = 4
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
@@ -45,7 +42,7 @@ def _profile(shingles: np.ndarray, levels: np.ndarray, min_percent: int) -> tupl
         return None, None, None, None
     rare_first = np.argsort(levels, kind="stable")
     usual_level = int(levels[rare_first[-needed]])
-    usual = (levels >= max(usual_level - _LEVELS_PER_DOUBLING, 1)) & (levels <= usual_level + _LEVELS_PER_DOUBLING)
+    usual = (levels >= max(usual_level - LEVELS_PER_DOUBLING, 1)) & (levels <= usual_level + LEVELS_PER_DOUBLING)
     return (
         hashlib.blake2b(shingles, digest_size=16).digest(),
         int(shingles[usual][0].view(np.int64)),
@@ -54,7 +51,9 @@ def _profile(shingles: np.ndarray, levels: np.ndarray, min_percent: int) -> tupl
     )
 
 
-def shingle_profiles(texts: DataFrame, width: int, min_percent: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def shingle_profiles(
+    texts: DataFrame, width: int, min_percent: int, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT
+) -> DataFrame:
     """For each `doc` its `doc_id` and `n_shingles`. If `min_percent` of them occur in other documents, also:
 
     - `shared`: those shingles, packed, rarest first. The others can be in no intersection.
@@ -65,8 +64,7 @@ def shingle_profiles(texts: DataFrame, width: int, min_percent: int, block_bytes
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 64)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / share_of_work(texts.sparkSession, n_bytes, block_bytes))
-    bucket_width = np.uint64((2**64 - 1) // n_blocks)
-    schema = arrow_schema(PROFILES)
+    exchange, schema = RarityExchange.among(n_blocks, max_fan_out), arrow_schema(PROFILES)
 
     def sets_of(block: pa.Table) -> list[np.ndarray]:
         return [shingles for rows in slices_of(block) for shingles in shingle_sets(rows["text"], width)]
@@ -74,29 +72,12 @@ def shingle_profiles(texts: DataFrame, width: int, min_percent: int, block_bytes
     def ask(block: pa.Table) -> pa.Table:
         shingles = np.sort(np.concatenate(sets_of(block)))
         at, counts = runs(changes(shingles))
-        buckets = shingles[at] // bucket_width
-        offsets = np.flatnonzero(np.append(changes(buckets), True))
-        # Within a bucket 32 bits will do. A collision raises two counts alike for all, which only weakens a filter.
-        return pa.table(
-            {
-                "block": np.full(len(offsets) - 1, block["block"][0].as_py()),
-                "bucket": buckets[offsets[:-1]].astype(np.int64),
-                "shingles": pack(shingles[at].astype(np.uint32), offsets),
-                "counts": pack(counts.astype(np.uint32), offsets),
-            }
-        )
-
-    def answer(questions: pa.Table) -> pa.Table:
-        shingles, offsets = unpack(questions["shingles"], np.uint32)
-        number, _ = pd.factorize(shingles, size_hint=len(shingles))
-        totals = np.bincount(number, unpack(questions["counts"], np.uint32)[0])
-        levels = (_LEVELS_PER_DOUBLING * np.log2(totals)).astype(np.uint8)
-        return questions.select(["block", "bucket"]).append_column("levels", pack(levels[number], offsets))
+        return exchange.ask(block["block"][0].as_py(), shingles[at], counts)
 
     def profiles(block: pa.Table, answers: pa.Table) -> Iterator[tuple]:
         sets = sets_of(block)
         _, number = np.unique(np.concatenate(sets), return_inverse=True)
-        levels, start = unpack(answers.sort_by("bucket")["levels"])[0][number], 0
+        levels, start = levels_in(answers)[number], 0
         for doc, doc_id, shingles in zip(block["doc"].to_pylist(), block["doc_id"].to_pylist(), sets, strict=True):
             yield doc, doc_id, len(shingles), *_profile(shingles, levels[start : start + len(shingles)], min_percent)
             start += len(shingles)
@@ -107,6 +88,5 @@ def shingle_profiles(texts: DataFrame, width: int, min_percent: int, block_bytes
         return pa.table(rows)
 
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(n_blocks))).groupBy("block")
-    questions = blocks.applyInArrow(ask, "block long, bucket long, shingles binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "block long, bucket long, levels binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(profile, PROFILES)
+    answers = exchange.answer(blocks.applyInArrow(ask, QUESTIONS))
+    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(profile, PROFILES)
