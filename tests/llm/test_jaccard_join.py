@@ -1,12 +1,18 @@
 import random
 
+import numpy as np
 import pytest
 
+from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents
 from wiresift.frames import local_frame
+from wiresift.llm import jaccard_join
 from wiresift.llm.components import connected_components
+from wiresift.llm.corpus import number_documents
 from wiresift.llm.jaccard_join import similarity_classes
+from wiresift.llm.rarity import MAX_FAN_OUT, RarityExchange
+from wiresift.llm.shingles import shingle_profiles
 
 
 @pytest.mark.parametrize(("width", "min_percent", "group_documents"), [(5, 75, 256), (5, 75, 3), (2, 90, 5)])
@@ -20,6 +26,52 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, texts, width, min_per
     assert min_percent != 75 or (result[6001].component_id, result[6002].component_id) == (6000, 6002)
 
 
+def test_texts_made_of_stock_sentences_lose_no_link(spark):
+    draw = random.Random(3)
+    stock = [" ".join(f"s{sentence}w{word}" for word in range(20)) for sentence in range(16)]
+    texts = {doc_id: " ".join(draw.sample(stock, 6)) for doc_id in range(300)}
+    texts |= {1000 + doc_id: f"{texts[doc_id]} {draw.choice(stock)}" for doc_id in range(30)}
+    result = by_id(similarity_classes(documents(spark, texts), group_documents=20))
+    expected = brute_force.similarity_classes(texts, 5, 75)
+    assert {doc_id: (row.n_shingles, row.component_id) for doc_id, row in result.items()} == expected
+    assert all(result[1000 + doc_id].component_id <= doc_id for doc_id in range(30))
+
+
+@pytest.mark.parametrize("n_docs", [1, 8, 21])
+def test_the_shingles_of_a_passage_share_a_column_and_still_count_one_by_one(monkeypatch, n_docs):
+    monkeypatch.setattr(jaccard_join, "_COLUMNS_AT_ONCE", 5)
+    draw, n_passages = np.random.default_rng(n_docs), 12
+    ours, theirs = (draw.random((2, n_passages, n_docs)) < 0.8).repeat(draw.integers(1, 40, n_passages), axis=1)
+
+    def group(members):
+        used = np.flatnonzero(members.any(axis=1))
+        matrix = jaccard_join._packed_matrix(used, members[used])
+        return jaccard_join._Group.of(range(n_docs), members.sum(axis=0), *matrix)
+
+    overlaps = ours.T.astype(int) @ theirs
+    unions = ours.sum(axis=0)[:, None] + theirs.sum(axis=0) - overlaps
+    for percent in range(1, 101):
+        assert np.array_equal(group(ours).links(group(theirs), percent), np.nonzero(100 * overlaps >= percent * unions))
+    assert len(group(ours).columns) <= n_passages
+
+
+@pytest.mark.parametrize("max_fan_out", [3, 6])
+def test_relays_give_the_rarities_of_a_direct_exchange(docs, texts, max_fan_out):
+    numbered = number_documents(docs).select("doc", "doc_id", "text")
+    block_bytes = sum(len((text or "").encode()) + 64 for text in texts.values()) // 20
+    relayed = shingle_profiles(numbered, 5, 75, block_bytes, max_fan_out)
+    assert_same_rows(relayed, shingle_profiles(numbered, 5, 75))
+
+
+@pytest.mark.parametrize(("n_blocks", "n_hops"), [(1, 1), (MAX_FAN_OUT, 1), (MAX_FAN_OUT + 1, 2), (20_000_000, 2)])
+def test_a_block_sends_few_messages_however_many_blocks_there_are(n_blocks, n_hops):
+    drawn = np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
+    names, exchange = np.unique(np.append(drawn, np.array([0, 2**64 - 1], np.uint64))), RarityExchange.among(n_blocks)
+    buckets = exchange.ask(0, names, np.ones(len(names)))["bucket"].to_pylist()
+    assert exchange.n_hops == n_hops and exchange.fan_out**n_hops >= n_blocks
+    assert len(buckets) <= buckets[-1] + 1 == exchange.fan_out <= MAX_FAN_OUT
+
+
 def test_every_row_is_returned_whatever_its_id(irregular_docs):
     classes = [(row.doc_id, row.component_id) for row in similarity_classes(irregular_docs).collect()]
     expected = [(1, 1), (1, 1), (2, 2), (2, 2), (3, 3), (4, 4), (None, 2), (None, None), (None, None)]

@@ -5,6 +5,9 @@ document's overlap with that union bounds its overlap with every member, so a gr
 whose bound reaches the threshold. The matrix is consulted twice. Spark joins its columns for the rarest shingles,
 without one of which no bound can be reached, and the task that gets a pair of groups applies the whole union.
 
+Shingles that occur in the same members, as those of a shared passage do, have one column of the matrix between them.
+Groups are sent and multiplied in that form, so templated text costs by its passages and not by its words.
+
 Documents with the same key are grouped together. Too many for one group are cut into parts, each of which is compared
 with their most typical member, the pivot. Those linked to it form a family of groups that are connected already and
 never meet each other, which is why a flood of near copies costs linear work. Any other group is a family of its own.
@@ -12,9 +15,9 @@ Only links that connect something new are kept.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache
 from itertools import batched
 
 import numpy as np
@@ -40,44 +43,65 @@ _BAND_BYTES = 16 << 20
 _MAX_TILE_TASKS = 100_000
 # A `family` is named by the `id` of its leading group.
 _GROUPS = (
-    "family long, id long, docs array<long>, labels array<long>, sizes array<long>, shingles binary, members binary,"
-    " probes array<long>, entries array<long>"
+    "family long, id long, docs array<long>, labels array<long>, sizes array<long>, shingles binary,"
+    " column_of binary, columns binary, probes array<long>, entries array<long>"
 )
+_MATRIX = ("shingles", "column_of", "columns")
 _LINKS = "query_group long, target_group long, left long, right long, settles boolean"
 
 
+def _packed_matrix(shingles: np.ndarray, members: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """The `_MATRIX` of sorted shingles, where `members[i, j]` tells whether shingle `i` is in document `j`."""
+    bits = np.packbits(members, axis=1)
+    columns = pa.Array.from_buffers(pa.binary(bits.shape[1]), len(bits), [None, pa.py_buffer(bits.tobytes())])
+    encoded = columns.dictionary_encode()
+    return shingles.tobytes(), encoded.indices.to_numpy().tobytes(), unpack(encoded.dictionary)[0].tobytes()
+
+
 @dataclass(frozen=True)
 class _Group:
-    """`members[i, j]` tells whether document `i` has shingle `j` of the sorted union. Equal labels are connected."""
+    """`columns[column_of[i]]` is a bitmap of the members with the union's shingle `i`. Equal labels are connected."""
 
     labels: np.ndarray
     sizes: np.ndarray
     shingles: np.ndarray
-    members: np.ndarray
+    column_of: np.ndarray
+    columns: np.ndarray
 
     @classmethod
-    def unpacked(cls, stored: dict) -> "_Group":
-        shingles = np.frombuffer(stored["shingles"], np.int64)
-        bits = np.frombuffer(stored["members"], np.uint8).reshape(len(stored["sizes"]), -1)
-        members = np.unpackbits(bits, axis=1, count=len(shingles))
-        return cls(np.array(stored["labels"]), np.array(stored["sizes"]), shingles, members)
+    def of(cls, labels: Sequence, sizes: Sequence, shingles: bytes, column_of: bytes, columns: bytes) -> "_Group":
+        union, bitmaps = np.frombuffer(shingles, np.int64), np.frombuffer(columns, np.uint8)
+        by_column = bitmaps.reshape(-1, math.ceil(len(sizes) / 8))
+        return cls(np.array(labels), np.array(sizes), union, np.frombuffer(column_of, np.int32), by_column)
 
     def links(self, target: "_Group", min_percent: int) -> tuple[np.ndarray, np.ndarray]:
         """The linked pairs of a member and a member of `target`."""
-        ours, theirs = find_sorted(target.shingles, self.shingles)
-        queries = self.members[:, ours]
-        bound = queries.sum(axis=1, dtype=np.int64)
+        common = list(self._common_columns(target))
+        bound = sum((weights @ self._members(ours)).astype(np.int64) for ours, _, weights in common)
         smallest_union = self.sizes + np.maximum(target.sizes.min() - bound, 0)
         if not len(opening := np.flatnonzero(100 * bound >= min_percent * smallest_union)):
             return opening, opening
-        overlaps = np.zeros((len(opening), len(target.sizes)), np.int64)
-        for start in range(0, len(ours), _COLUMNS_AT_ONCE):
-            columns = slice(start, start + _COLUMNS_AT_ONCE)
-            left, right = queries[opening, columns], target.members[:, theirs[columns]]
-            overlaps += (left.astype(np.float32) @ right.astype(np.float32).T).astype(np.int64)
-        unions = self.sizes[opening, None] + target.sizes - overlaps
-        query, member = np.nonzero(100 * overlaps >= min_percent * unions)
-        return opening[query], member
+        overlaps = sum(
+            (self._members(ours).T[opening] * weights) @ target._members(theirs).astype(weights.dtype)
+            for ours, theirs, weights in common
+        )
+        # No union is smaller than the query, which rules out most pairs before theirs is worked out.
+        query, member = np.nonzero(overlaps >= (min_percent * self.sizes[opening, None] // 100).astype(overlaps.dtype))
+        query, overlap = opening[query], overlaps[query, member].astype(np.int64)
+        linked = 100 * overlap >= min_percent * (self.sizes[query] + target.sizes[member] - overlap)
+        return query[linked], member[linked]
+
+    def _common_columns(self, target: "_Group") -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Slices of the pairs of our column and theirs, weighted by their shingles in a type that sums them exactly."""
+        ours, theirs = find_sorted(target.shingles, self.shingles)
+        paired = self.column_of[ours].astype(np.int64) * len(target.columns) + target.column_of[theirs]
+        pairs, counts = np.unique(paired, return_counts=True)
+        weights = counts.astype(np.float32 if self.sizes.max() < 2**24 else np.float64)
+        for some in (slice(at, at + _COLUMNS_AT_ONCE) for at in range(0, len(pairs), _COLUMNS_AT_ONCE)):
+            yield *np.divmod(pairs[some], len(target.columns)), weights[some]
+
+    def _members(self, columns: np.ndarray) -> np.ndarray:
+        return np.unpackbits(self.columns[columns], axis=1, count=len(self.sizes))
 
 
 def _form_groups(part: pa.Table, min_percent: int) -> Iterator[tuple]:
@@ -87,9 +111,10 @@ def _form_groups(part: pa.Table, min_percent: int) -> Iterator[tuple]:
     pivot, n_parts = part["pivot"][0].as_py(), part["n_parts"][0].as_py()
     shared, offsets = unpack(part["shared"], np.int64)
     row, (shingles, column) = owners(offsets), np.unique(shared, return_inverse=True)
-    members = np.zeros((len(docs), len(shingles)), np.uint8)
-    members[row, column] = 1
-    whole = _Group(docs, sizes, shingles, members)
+    members = np.zeros((len(shingles), len(docs)), bool)
+    members[column, row] = True
+    matrix = _packed_matrix(shingles, members)
+    whole = _Group.of(docs, sizes, *matrix)
     labels = docs[smallest_connected(len(docs), *whole.links(whole, min_percent))]
     labels[labels == labels[docs == pivot]] = pivot
 
@@ -101,11 +126,12 @@ def _form_groups(part: pa.Table, min_percent: int) -> Iterator[tuple]:
     with_pivot = (labels == pivot) | (n_parts == 1)
     for chosen in (with_pivot & ~is_guest, ~with_pivot):
         if chosen.any():
-            used, group = members[chosen].any(axis=0), pivot if pivot in docs[chosen] else docs[chosen][0]
+            used = np.flatnonzero(np.bincount(column[chosen[row]]))
+            group = pivot if pivot in docs[chosen] else docs[chosen][0]
             yield (
                 *(pivot if with_pivot[chosen][0] else group, group),
                 *(docs[chosen], labels[chosen], sizes[chosen]),
-                *(shingles[used].tobytes(), np.packbits(members[chosen][:, used], axis=1).tobytes()),
+                *(matrix if chosen.all() else _packed_matrix(shingles[used], members[used].compress(chosen, axis=1))),
                 *(np.unique(shared[chosen[row] & rare]) for rare in (is_probe, is_entry)),
             )
 
@@ -147,11 +173,14 @@ def _open_groups(pairs: DataFrame, groups: DataFrame, min_percent: int) -> DataF
 
     def spanning_links(wanted: pa.Table, held: pa.Table) -> Iterator[tuple]:
         place = {group: at for at, group in enumerate(held["id"].to_pylist())}
-        unpacked = lru_cache(2)(lambda group: _Group.unpacked(held.slice(place[group], 1).to_pylist()[0]))
+        stored = held.drop_columns(["held_in", "id"])
+        unpacked = cache(lambda group: _Group.of(**stored.slice(place[group], 1).to_pylist()[0]))
         for pair in sorted(zip(wanted["query_group"].to_pylist(), wanted["target_group"].to_pylist(), strict=True)):
             query, target = map(unpacked, pair)
-            labels, node = np.unique(np.append(query.labels, target.labels), return_inverse=True)
             ours, theirs = query.links(target, min_percent)
+            if not len(ours):
+                continue
+            labels, node = np.unique(np.append(query.labels, target.labels), return_inverse=True)
             roots = labels[smallest_connected(len(labels), node[ours], node[len(query.labels) + theirs])]
             for label, root in zip(labels[labels != roots].tolist(), roots[labels != roots].tolist(), strict=True):
                 yield *pair, label, root, bool((roots == root).all())
@@ -163,12 +192,12 @@ def _open_groups(pairs: DataFrame, groups: DataFrame, min_percent: int) -> DataF
 
     either = F.explode(F.array("query_group", "target_group")).alias("id")
     needed = groups.join(broadcast_if_few(pairs.select(either)), "id", "left_semi")
-    n_bytes = needed.selectExpr("coalesce(sum(length(shingles) + length(members)), 0)").first()[0]
+    n_bytes = needed.select(F.sum(sum(map(F.length, _MATRIX)))).first()[0] or 0
     n_bands = max(n_bytes // _BAND_BYTES + 1, math.isqrt(2 * pairs.sparkSession.sparkContext.defaultParallelism))
     bands = [F.pmod(F.xxhash64(side), F.lit(n_bands)) for side in ("query_group", "target_group")]
     tiled = pairs.withColumn("tile", F.least(*bands) * n_bands + F.greatest(*bands))
     uses = tiled.select(F.col("tile").alias("held_in"), either).distinct()
-    held = uses.join(needed, "id").select("held_in", "id", "labels", "sizes", "shingles", "members")
+    held = uses.join(needed, "id").select("held_in", "id", "labels", "sizes", *_MATRIX)
     # The work of a tile follows its pairs and not its bytes, so tiles are not left to be merged into few tasks.
     n_tasks = min(n_bands**2, _MAX_TILE_TASKS)
     by_tile = [side.repartition(n_tasks, key).groupBy(key) for side, key in ((tiled, "tile"), (held, "held_in"))]
