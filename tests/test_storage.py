@@ -118,3 +118,26 @@ def test_a_keyed_table_follows_a_dictionary_across_folds(spark, tmp_path):
     superseded = table.superseded_folders()
     assert superseded == [f"{tmp_path}/batch={batch}/bucket=0" for batch in (0, 1)]
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+
+
+def test_a_fold_reads_a_large_history_only_once_the_changes_rival_it(spark, tmp_path):
+    def many_rows(value):
+        return spark.range(5000, numPartitions=1).selectExpr("md5(string(id)) AS key", f"{value} AS value")
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], hash_buckets("key", 1), fold_after=3)
+    (changed, _), (deleted, _) = many_rows(0).take(2)
+    table.write(0, many_rows(0))
+    history = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path in history:
+        path.write_bytes(b"made unreadable for the test".ljust(len(history[path])))
+    table.write(1, local_frame(spark, [], SCHEMA), replacing=local_frame(spark, [(deleted, 0)], SCHEMA))
+    for batch in (2, 3, 3, 4, 5):
+        table.write(batch, local_frame(spark, [(changed, batch)], SCHEMA))
+    assert_same_rows(table.written_by(5), [(changed, 5)])
+    for path, content in history.items():
+        path.write_bytes(content)
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 4998), (5, 1)])
+
+    table.write(6, many_rows(6).where(f"key != '{deleted}'"))
+    table.write(7, local_frame(spark, [], SCHEMA))
+    assert_same_rows(table.versions().groupBy("value").count(), [(6, 4999)])

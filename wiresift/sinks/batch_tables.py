@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wiresift.frames import conform, derive, join_null_safe, local_frame
 from wiresift.functions.sql import floor_div
@@ -62,6 +63,9 @@ class AppendTable:
         matches = (re.fullmatch(rf"{name}=(-?\d+)", child) for child in self._files.names(folder))
         return sorted(int(match[1]) for match in matches if match)
 
+    def n_bytes(self, folder: str) -> int:
+        return self._files.n_bytes(folder)
+
     def next_batch(self) -> int:
         return self.last_batch() + 1
 
@@ -89,8 +93,9 @@ class KeyedTable:
     """One current row per key, with null matching null, in buckets that are read and folded one by one.
 
     A batch stores the rows it inserts, updates or deletes, and notes which batches each bucket is now made of. It also
-    folds the buckets that `fold_after` batches have changed. A bucket that no batch touches is never written again.
-    `buckets` must stay the same for the life of a table.
+    folds the buckets that `fold_after` batches have changed. A fold spares old parts that are much larger than all
+    that followed, so it costs about what has changed and not what the bucket holds. A bucket that no batch touches is
+    never written again. `buckets` must stay the same for the life of a table.
     """
 
     def __init__(
@@ -137,9 +142,13 @@ class KeyedTable:
         parts, changes = self._parts(batch), self._stamped(rows, batch, False)
         if replacing is not None:
             changes = changes.union(self._stamped(replacing, batch, True))
-        if folded := {bucket: parts.pop(bucket) for bucket in list(parts) if len(parts[bucket]) >= self._fold_after}:
-            current = self._newest(self._stored.read_folders(_folders(folded)))
-            changes = changes.union(self._stamped(current, batch - 1, False))
+        if full := {bucket: parts.pop(bucket) for bucket in list(parts) if len(parts[bucket]) >= self._fold_after}:
+            n_spared = {bucket: self._n_spared(bucket, batches) for bucket, batches in full.items()}
+            parts |= {bucket: full[bucket][:n] for bucket, n in n_spared.items() if n}
+            folded = self._stored.read_folders(_folders({bucket: full[bucket][n:] for bucket, n in n_spared.items()}))
+            # A deletion is kept as long as an older part of its bucket may hold the row.
+            has_older = F.expr(self._buckets.number).isin([bucket for bucket, n in n_spared.items() if n])
+            changes = changes.union(self._last_versions(folded).where(~F.col("_deleted") | has_older))
         placed = derive(changes, {"bucket": self._buckets.number}).hint("rebalance", "bucket")
         placed.sortWithinPartitions("bucket", *self.keys).write.option("partitionOverwriteMode", "static").parquet(
             f"{self._stored.folder}/batch={batch}", mode="overwrite", partitionBy="bucket"
@@ -168,9 +177,17 @@ class KeyedTable:
         latest = self._stored.last_batch(before)
         return dict(self._stored.note_of(latest)) if latest >= 0 else {}
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
+    def _n_spared(self, bucket: int, batches: list[int]) -> int:
+        """How many of a bucket's oldest parts, up to half of them, each have over twice the bytes of all later ones."""
+        sizes, half = list(map(self._stored.n_bytes, _folders({bucket: batches}))), len(batches) // 2
+        return next((no for no in range(half) if sizes[no] <= 2 * sum(sizes[no + 1 :])), half)
+
+    def _last_versions(self, versions: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC, _deleted)"
-        return derive(versions, {"_age": age}).where("_age = 1 AND NOT _deleted").drop("_age", "_batch", "_deleted")
+        return derive(versions, {"_age": age}).where("_age = 1").drop("_age")
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return self._last_versions(versions).where("NOT _deleted").drop("_batch", "_deleted")
 
     def _stamped(self, rows: DataFrame, batch: int, deleted: bool) -> DataFrame:
         return conform(derive(rows, {"_batch": str(batch), "_deleted": str(deleted)}), self._stored.schema)

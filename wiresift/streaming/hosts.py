@@ -73,7 +73,8 @@ class HostSummaryStream(MergingJob):
 
     Each host, and each pair of a host and a peer or port, is one key in Spark's RocksDB state store. A batch looks up
     only its own keys, so its cost does not depend on the history, and a scanner's targets spread over all partitions.
-    The table is only written to, except that every `fold_after` batches it is folded back to one row per host.
+    The table is only written to, except that recent batches are folded together once it has `fold_after` parts. Its
+    history is read again only when the changes since amount to half of it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fold_after: int = DEFAULT_FOLD_AFTER):
