@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
+from wiresift.llm.arrays import ranges
 from wiresift.llm.vectors import unit_rows
 
 # With this many filters in a code for each indexed vector, most vectors meet no unrelated one.
@@ -64,20 +65,25 @@ class CapFilters:
         """Every row of `units` with every filter that it passes. A filter's digits are its code and its words.
 
         A row's slack is how far its best filter exceeds the height. Any other word uses up some of it, so a choice of
-        words is extended only while the best words of the remaining blocks would complete it.
+        words is extended only while the best words of the remaining blocks would complete it, and only by the few
+        words that the whole slack could pay for.
         """
         rotated, passed = units.astype(np.float32) @ self.rotation, []
         for code in range(len(self.words)):
             scores = self._word_scores(rotated, code)
-            best = scores.max(axis=2)
-            slack = best.sum(axis=0) - self.height
-            row = np.flatnonzero(slack >= 0)
-            slack, filters = slack[row], np.full(len(row), code)
-            for block_scores, block_best in zip(scores, best, strict=True):
-                left = block_scores[row] - block_best[row, None] + slack[:, None]
-                choice, word = np.divmod(np.flatnonzero(left >= 0), left.shape[1])
-                row, slack, filters = row[choice], left[choice, word], filters[choice] * left.shape[1] + word
-            passed.append((row, filters))
+            best = np.take_along_axis(scores, scores.argmax(axis=2, keepdims=True), axis=2)[..., 0]
+            passing = np.flatnonzero(best.sum(axis=0) >= self.height)
+            whole_slack = best[:, passing].sum(axis=0) - self.height
+            row, slack, filters = np.arange(len(passing)), whole_slack, np.full(len(passing), code)
+            for costs in best[:, passing, None] - scores.take(passing, axis=1):
+                affordable, n_words = np.flatnonzero(costs <= whole_slack[:, None]), costs.shape[1]
+                offsets = np.searchsorted(affordable, n_words * np.arange(len(passing) + 1))
+                n_options = np.diff(offsets)[row]
+                choice, option = np.repeat(np.arange(len(row)), n_options), affordable[ranges(offsets[row], n_options)]
+                fits = np.flatnonzero((left := slack[choice] - costs.take(option)) >= 0)
+                row, word = np.divmod(option[fits], n_words)
+                slack, filters = left[fits], filters[choice[fits]] * n_words + word
+            passed.append((passing[row], filters))
         rows, filters = map(np.concatenate, zip(*passed, strict=True))
         by_row = np.argsort(rows, kind="stable")
         return rows[by_row], filters[by_row]
