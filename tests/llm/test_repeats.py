@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose
-from wiresift.llm import induced_sorting, recompression, repeats
+from wiresift import sizing
+from wiresift.llm import corpus, induced_sorting, recompression, repeats
 from wiresift.llm.arrays import mix
 from wiresift.llm.external import RadixQueue, Tape
 from wiresift.llm.induced_sorting import sorted_suffixes
@@ -53,6 +54,29 @@ def test_tuples_carry_their_keys_instead_of_asking_the_text(monkeypatch):
     assert sum(asked) <= 2 * len(hills) + 10
 
 
+def test_a_text_that_fits_into_memory_takes_one_induction_per_level(monkeypatch):
+    lengths, induce = [], induced_sorting._Level._induce
+
+    def counted(level, *arguments):
+        lengths.append(len(level.text))
+        return induce(level, *arguments)
+
+    monkeypatch.setattr(induced_sorting._Level, "_induce", counted)
+    half = bytes(random.Random(0).choices(b"\0abcdefgh \xff", k=5000))
+    assert_suffix_array(half + b"z" * 700 + half, 100, memory_items=3000)
+    assert len(lengths) == len(set(lengths)) > 3
+
+
+def test_texts_that_are_shuffled_again_get_tasks_by_their_size(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(sizing, "TASK_ROWS", 5)
+    texts = {no: prose(no % 40, 60) for no in range(60)}
+    result = remove_repeated_bytes(documents(spark, texts))
+    masks = brute_force.repeat_masks({no: text.encode() for no, text in texts.items()}, 100, within_documents=True)
+    assert {no: row.spans for no, row in by_id(result).items()} == {no: brute_force.spans_of(masks[no]) for no in texts}
+    assert result.rdd.getNumPartitions() > 8
+
+
 def test_slopes_longer_than_what_a_tuple_carries_are_sorted():
     slopes = [bytes(range(1, size)) + bytes(range(size, 0, -1)) for size in (2, 5, 6, 7, 8, 13, 60)]
     assert_suffix_array(b"".join(random.Random(0).choices(slopes, k=60)), 100, memory_items=64)

@@ -2,9 +2,10 @@
 
 A suffix is rising if it is smaller than the next one and falling otherwise, and a valley is a rising suffix after a
 falling one. Given the order of the valleys, one sweep through a priority queue induces that of the falling suffixes
-and a second that of the rising ones. The same sweeps first sort and name the stretches between valleys, and the
-valleys are ordered by recursion on the text of those names (Nong, Zhang and Chan, 2009; Bingmann, Fischer and Osipov,
-"Inducing Suffix and LCP Arrays in External Memory", 2013).
+and a second that of the rising ones. The stretches between valleys are first sorted and named, and the valleys are
+ordered by recursion on the text of those names (Nong, Zhang and Chan, 2009; Bingmann, Fischer and Osipov, "Inducing
+Suffix and LCP Arrays in External Memory", 2013). Stretches that fit into memory are sorted as strings, each distinct
+one once. Beyond that the same two sweeps sort them.
 
 Tuples of key, position, common prefix and preceding keys move through the queues a block at a time. A tuple hands
 those keys on to the one it induces, so a sweep asks the text what comes next only where they run out or a run begins.
@@ -16,9 +17,9 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+import pyarrow.compute as pc
 
-from wiresift.llm.arrays import bounded_slices, changes, offsets_of, owners, ranges, runs
+from wiresift.llm.arrays import bounded_slices, changes, offsets_of, owners, pack, ranges, runs
 from wiresift.llm.external import MEMORY_ITEMS, RadixQueue, Tape, blocks_of
 
 _KEY, _POSITION, _COMMON, _BEFORE, _TARGET = range(5)
@@ -27,6 +28,17 @@ _UNKNOWN = -1
 _CARRIED_BITS = 62
 # A bin of several keys holds at most this many suffixes, so that its keys can be radix-sorted as 16-bit numbers.
 _BLOCK_ITEMS = 1 << 15
+# A key takes a fraction of the room of a tuple, so this many times `memory_items` of them fit into memory.
+_KEYS_PER_ITEM = 4
+
+# The stretches' names, how many are distinct, their splitters, and the valleys in order if all names are distinct.
+_Naming = tuple[np.ndarray, int, np.ndarray, np.ndarray | None]
+
+
+def _windows_at(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A row of `width` values from each start. Each is copied as one item, which is faster than value by value."""
+    windows = np.ndarray(len(values) - width + 1, f"V{width * values.itemsize}", values, strides=values.strides)
+    return windows[starts].view(values.dtype).reshape(-1, width)
 
 
 class _CommonPrefixes:
@@ -34,10 +46,10 @@ class _CommonPrefixes:
 
     def __init__(self, text: np.ndarray, limit: int, memory_items: int) -> None:
         padded = Tape(np.uint8, memory_items, chain(blocks_of(text, memory_items), [np.zeros(limit + 1)])).finish()
-        self.beginnings, self.length, self.limit = sliding_window_view(padded, limit + 1), len(text), limit
+        self.padded, self.length, self.limit = padded, len(text), limit
 
     def compare(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        unequal = self.beginnings[first] != self.beginnings[second]
+        unequal = _windows_at(self.padded, first, self.limit + 1) != _windows_at(self.padded, second, self.limit + 1)
         unequal[:, self.limit] = True
         return np.minimum(unequal.argmax(axis=1), self.length - np.maximum(first, second))
 
@@ -59,7 +71,7 @@ class _Level:
         self.key_bits = (self.n_keys - 1).bit_length()
         n_carried = _CARRIED_BITS // self.key_bits
         padded = self._tape(chain([np.zeros(n_carried)], blocks_of(backwards[::-1], self.block_items)), backwards.dtype)
-        self.keys, self.keys_before = padded[n_carried:], sliding_window_view(padded, n_carried)
+        self.keys, self.padded_keys, self.n_carried = padded[n_carried:], padded, n_carried
         self.place_values = 1 << self.key_bits * np.arange(n_carried, -1, -1)
         self.run_before = self._tape(self._run_lengths())
         self.valleys = self._tape(
@@ -99,6 +111,26 @@ class _Level:
             yield positions - run_starts
 
     def _sorted_valleys(self) -> np.ndarray:
+        in_memory = len(self.text) <= _KEYS_PER_ITEM * self.memory_items
+        names, n_names, splitters, ascending = self._name_as_strings() if in_memory else self._name_by_induction()
+        if n_names == len(self.valleys):
+            return ascending
+        reduced = _Level(names, n_names, splitters, self.memory_items)
+        return self._tape(self.valleys[block[_POSITION]] for block in reduced.sort())[::-1]
+
+    def _name_as_strings(self) -> _Naming:
+        # A valley ends one stretch and begins the next. As big-endian bytes, keys sort as they do as numbers.
+        inner = self.valleys[1:]
+        keys = np.insert(self.keys, inner, self.keys[inner]).astype(self.keys.dtype.newbyteorder(">"))
+        offsets = np.append(self.valleys + np.arange(len(self.valleys)), len(keys))
+        stretches = pc.dictionary_encode(pack(keys.view(np.uint8), offsets * keys.itemsize))
+        ranks = pc.rank(stretches.dictionary).to_numpy().astype(self.integer) - 1
+        names = ranks[stretches.indices.to_numpy()]
+        block_starts = np.arange(0, len(names), self.block_items)
+        splitters = np.searchsorted(np.cumsum(np.bincount(names)), block_starts, "right")
+        return names, len(ranks), splitters, self.valleys[np.argsort(names)] if len(ranks) == len(names) else None
+
+    def _name_by_induction(self) -> _Naming:
         # Valleys are never adjacent, so half a position is a slot. It holds a stretch's length, and then its name.
         slots = self._tape(np.zeros(self.block_items // 2 + 1, self.integer) for _ in self._block_starts())
         for start in range(0, len(self.valleys), self.block_items):
@@ -116,11 +148,8 @@ class _Level:
             slots[valleys >> 1] = n_names + np.cumsum(differs)
             n_names, before, length_before = n_names + int(differs.sum()), valleys[-1], lengths[-1]
             splitters.append(n_names)
-        if n_names < len(self.valleys):
-            names = self._tape(n_names - slots[valleys >> 1] for valleys in blocks_of(self.valleys, self.block_items))
-            reduced = _Level(names, n_names, n_names - np.array(splitters), self.memory_items)
-            descending = self._tape(self.valleys[block[_POSITION]] for block in reduced.sort())
-        return descending[::-1]
+        names = self._tape(n_names - slots[valleys >> 1] for valleys in blocks_of(self.valleys, self.block_items))
+        return names, n_names, n_names - np.array(splitters), descending[::-1]
 
     def _differs_from_previous(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each stretch but the first. The one that runs to the end of the text has length 0 and equals none."""
@@ -178,7 +207,7 @@ class _Level:
 
     def _read_before(self, positions: np.ndarray) -> np.ndarray:
         """The `_BEFORE` of each position, from the text."""
-        return self.keys_before[positions] @ self.place_values[1:] + self.place_values[0]
+        return _windows_at(self.padded_keys, positions, self.n_carried) @ self.place_values[1:] + self.place_values[0]
 
     def _moved_back(self, block: np.ndarray, chosen: np.ndarray, steps: np.ndarray | int) -> np.ndarray:
         """Copies of the chosen tuples, `steps` positions earlier. Only those with no key left go back to the text."""
