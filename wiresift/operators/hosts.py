@@ -1,8 +1,11 @@
 """How individual hosts behave: per minute, over time, and towards the services they use."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wiresift.frames import derive, named
+from wiresift.frames import derive, join_null_safe, named
 from wiresift.functions.baselines import DEFAULT_DEVIATIONS, baseline_sums, baseline_verdict
 from wiresift.functions.sql import exact_square, sd_from_sums, seconds, total, window_number
 from wiresift.operators.flows import valid_flows
@@ -48,9 +51,12 @@ def behaviour_of_totals(targets: DataFrame) -> DataFrame:
     )
 
 
-def add_source_timing(packets: DataFrame) -> DataFrame:
-    """Add `source_pos`, `iat` (seconds since the source's previous packet in any flow) and the source's `iat_cv`."""
-    sources = SlicedGroups.of(packets, ["ip_src"], packet_order(packets))
+def add_source_timing(packets: DataFrame, window_seconds: int | None = None) -> DataFrame:
+    """Add `source_pos`, `iat` (seconds since the source's previous packet in any flow) and the source's `iat_cv`.
+
+    With `window_seconds`, the same shuffle also adds the `window_behaviour` of the packet's source and window.
+    """
+    sources = SlicedGroups.of(packets, ["ip_src"], packet_order(packets)).shuffled()
     in_order, whole = f"OVER ({sources.window()})", f"OVER (PARTITION BY {', '.join(sources.partition_columns)})"
     timed = sources.derive({"source_pos": f"bigint(row_number() {in_order})", "iat": f"ts_us - lag(ts_us) {in_order}"})
     timed = timed.derive({"iat_cv": _variation(f"avg(iat) {whole}", f"stddev_samp(iat) {whole}")})
@@ -61,7 +67,31 @@ def add_source_timing(packets: DataFrame) -> DataFrame:
             "iat_cv": "if(_rows_before IS NULL, iat_cv, _source_cv)",
         }
         timed = timed.with_carry(_slice_timing(sources.heavy_rows)).derive(corrections)
-    return timed.derive({"iat": seconds("iat")}).drop("_rows_before", "_previous_us", "_source_cv").result()
+    timed = timed.derive({"iat": seconds("iat")}).drop("_rows_before", "_previous_us", "_source_cv")
+    return (timed if window_seconds is None else _with_behaviour(timed, window_seconds)).result()
+
+
+def _with_behaviour(sources: SlicedGroups, window_seconds: int) -> SlicedGroups:
+    """Measure each window inside its slice. Those that cross a cut, no more than there are cuts, are measured apart."""
+    numbered, run = {"window_no": window_number("ts_us", window_seconds)}, ["ip_src", "window_no"]
+    window = f"PARTITION BY {', '.join(sources.partition_columns)}, window_no"
+    targets = {"unique_dst": "ip_dst", "unique_ports": "tcp_dstport"}
+    ranks = {name: f"dense_rank() OVER ({window} ORDER BY {target})" for name, target in targets.items()}
+    count, known, summed = (f"{call} OVER ({window})" for call in ("count(1)", "count(frame_len)", "sum(frame_len)"))
+    measures = {
+        "conn_count": count,
+        **{name: f"bigint(max({name}) OVER ({window}))" for name in targets},
+        "mean_pkt_size": f"if({known} = {count}, {summed} / {count}, NULL)",
+    }
+    local = sources.derive(numbered).derive(ranks).derive(measures)
+    if sources.heavy_rows is None:
+        return local
+    heavy = derive(sources.heavy_rows, numbered)
+    crossing = heavy.groupBy(*run).agg(*named({"_crosses": f"min({SLICE}) < max({SLICE})"})).where("_crosses")
+    whole = window_behaviour(join_null_safe(heavy, F.broadcast(crossing), run, "left_semi"), window_seconds)
+    packed = whole.selectExpr(*run, f"struct({', '.join(measures)}) AS _whole")
+    joined = replace(local, rows=join_null_safe(local.rows, F.broadcast(packed), run, "left"))
+    return joined.derive({name: f"if(_whole IS NULL, {name}, _whole.{name})" for name in measures}).drop("_whole")
 
 
 def _variation(mean_us: str, sd_us: str) -> str:

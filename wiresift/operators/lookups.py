@@ -1,13 +1,13 @@
 """Joins between rows and the groups they belong to, without a hot join partition."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.frames import join_null_safe
-from wiresift.functions.sql import total
+from wiresift.functions.sql import quoted, total
 from wiresift.operators.slices import slice_rows
+from wiresift.sizing import deal
 from wiresift.storage import materialize
 
 MAX_BROADCAST_KEYS = 500_000
@@ -22,25 +22,45 @@ def keep_matching(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
 
 
 def attach_group_values(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str] | Mapping[str, str], size: str, spread_by: str
 ) -> DataFrame:
     """Left-join `groups`, which has one row per value of `keys` and that group's number of rows in `size`.
 
     The sizes tell exactly which keys are hot. Only those are salted, each as much as it needs, and their list is
     short enough to broadcast because each holds a fixed share of all rows. Null keys match. `spread_by` is a column
-    of `rows` with many values.
+    of `rows` with many values. `keys` may map names to SQL over `rows`, which then need not carry them.
     """
-    groups = materialize(groups, "groups")
+    keys = dict(keys) if isinstance(keys, Mapping) else {key: quoted(key) for key in keys}
+    aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
+    own_keys = {aliases[key]: F.expr(sql) for key, sql in keys.items()}
+    groups = materialize(groups, "groups").withColumnsRenamed(aliases)
     n_rows, largest = groups.selectExpr(total(size), f"coalesce(max({size}), 0)").first()
     limit = slice_rows(rows.sparkSession, n_rows)
     if largest <= 2 * limit:
-        return join_null_safe(rows, groups, keys, "left")
+        return _look_up(rows, groups, own_keys, n_rows)
     n_salts = f"if({size} > {limit}, int(ceil({size} / {limit})), 1)"
-    hot = groups.where(f"{size} > {limit}").selectExpr(*keys, f"{n_salts} AS _n_salts")
+    hot = groups.where(f"{size} > {limit}").selectExpr(*own_keys, f"{n_salts} AS _n_salts")
     # A row's salt follows from its input partition and `spread_by`, so a repeated task sends it the same way.
     spread = F.spark_partition_id().cast("long") + F.hash(spread_by)
-    salted = join_null_safe(rows, F.broadcast(hot), keys, "left").withColumn(
-        "_salt", F.when(F.col("_n_salts") > 1, F.pmod(spread, "_n_salts").cast("int")).otherwise(0)
+    salt = F.when(F.col("_n_salts") > 1, F.pmod(spread, "_n_salts").cast("int")).otherwise(0)
+    marked = rows.join(F.broadcast(hot), _matches(own_keys), "left")
+    salted = marked.withColumn("_salt", salt).drop("_n_salts", *own_keys)
+    replicated = groups.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _key_salt")
+    return _look_up(salted, replicated, own_keys | {"_key_salt": F.col("_salt")}, n_rows).drop("_salt")
+
+
+def _matches(own_keys: Mapping[str, Column]) -> list[Column]:
+    return [value.eqNullSafe(F.col(name)) for name, value in own_keys.items()]
+
+
+def _look_up(rows: DataFrame, groups: DataFrame, own_keys: Mapping[str, Column], n_rows: int) -> DataFrame:
+    """A null-safe left join in which each task hashes a bounded share of the groups, and no row is sorted."""
+    wide_types = [field.dataType for field in rows.select(*own_keys.values()).union(groups.select(*own_keys)).schema]
+    own_hash, group_hash = (
+        F.xxhash64(*(key.cast(wide) for key, wide in zip(side, wide_types, strict=True)))
+        for side in (own_keys.values(), map(F.col, own_keys))
     )
-    replicated = groups.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    return join_null_safe(salted, replicated, [*keys, "_salt"], "left").drop("_salt", "_n_salts")
+    # Written as a conjunction, these would become join keys too, and Spark would shuffle both sides again by them.
+    same_keys = F.array_min(F.array(*_matches(own_keys)))
+    table = deal(groups, n_rows, group_hash).hint("shuffle_hash")
+    return deal(rows, n_rows, own_hash).join(table, (own_hash == group_hash) & same_keys, "left").drop(*own_keys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wiresift.frames import derive, join_null_safe, local_frame, named
 from wiresift.functions.sql import seconds
-from wiresift.operators.packets import USABLE_PACKET, packet_order
+from wiresift.operators.packets import ADDRESSED_PACKET, USABLE_PACKET, packet_order
 from wiresift.operators.slices import SLICE, SlicedGroups
 from wiresift.operators.spans import (
     DEFAULT_TIMEOUT,
@@ -108,6 +108,17 @@ def _directed_periods(spans: DataFrame, timeout: float) -> DataFrame:
     return joined.select("flow_id", "_period", "session_no", *named(_DIRECTIONS))
 
 
+def _directed_periods_of_pairs(spans: DataFrame, timeout: float) -> DataFrame:
+    """`_directed_periods` in one shuffle, for flows between two addresses. They have four senders at most."""
+    senders = spans.drop("dst_ip", "dst_port", "proto").repartition("flow_id")
+    chained = chain_spans(senders, timeout, tie_breakers=["src_ip", "src_port"])
+    by_opener = "src_ip <=> opener.src_ip AND src_port <=> opener.src_port"
+    sums = {name: f"sum({name})" for name in ("pkt_count", "byte_count")}
+    sent = {"packets_sent": f"sum(if({by_opener}, pkt_count, 0))", "bytes_sent": f"sum(if({by_opener}, byte_count, 0))"}
+    periods = chained.groupBy("flow_id", "session_no", *named({"_period": gapless_period("start_us", timeout)}))
+    return periods.agg(*named(sums | sent)).select("flow_id", "_period", "session_no", *named(_DIRECTIONS))
+
+
 def add_direction_ratios(rows: DataFrame) -> DataFrame:
     """Add `bytes_ratio` and `packets_ratio`: the forward total over the backward total plus one."""
     return derive(rows, {f"{unit}_ratio": f"try_divide({unit}_fwd, {unit}_bwd + 1)" for unit in ("bytes", "packets")})
@@ -123,10 +134,23 @@ def direction_totals(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> Da
     return add_direction_ratios(timed.selectExpr(*columns).union(untimed.selectExpr(*columns)))
 
 
-def directions_by_period(spans: DataFrame, timeout: float) -> DataFrame:
-    """For each flow and `_period` of `sender_spans`, the direction totals of the whole session that it belongs to."""
+def directions_by_period(packets: DataFrame, timeout: float) -> DataFrame:
+    """For each flow and `_period`: its `n_packets`, and the direction totals of the whole session that it belongs to.
+
+    Packets without a time share a null period, which has no totals.
+    """
+    # Two hosts named `NA` share their flows with the packets that lack an address.
+    between_two = f"{ADDRESSED_PACKET} AND (ip_src != 'NA' OR ip_dst != 'NA')"
+    timed = packets.where("ts_us IS NOT NULL")
+    kinds = (
+        _directed_periods_of_pairs(sender_spans(timed.where(between_two), timeout), timeout),
+        _directed_periods(sender_spans(timed.where(f"NOT ({between_two})"), timeout), timeout),
+    )
     totals = {name: f"sum({name}) OVER (PARTITION BY flow_id, session_no)" for name in _DIRECTIONS}
-    return _directed_periods(spans, timeout).select("flow_id", "_period", *named(totals))
+    columns = named({"n_packets": "packets_fwd + packets_bwd", **totals})
+    of_pairs, of_others = (periods.select("flow_id", "_period", *columns) for periods in kinds)
+    untimed = packets.where("ts_us IS NULL").groupBy("flow_id").agg(*named({"n_packets": "count(1)"}))
+    return of_pairs.union(of_others).unionByName(untimed, allowMissingColumns=True)
 
 
 def compare_timeouts(packets: DataFrame, timeouts: Sequence[int] = (30, 60, DEFAULT_TIMEOUT)) -> DataFrame:

@@ -4,18 +4,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from wiresift.frames import derive, join_null_safe, named, run_together
-from wiresift.functions.sql import seconds, window_number
+from wiresift.frames import derive, run_together
+from wiresift.functions.sql import seconds
 from wiresift.operators.cleaning import fill_with_zero
-from wiresift.operators.hosts import DEFAULT_WINDOW, add_source_timing, behaviour_of_totals
+from wiresift.operators.hosts import DEFAULT_WINDOW, add_source_timing
 from wiresift.operators.lookups import attach_group_values
 from wiresift.operators.packets import FLOW_ID
 from wiresift.operators.scaling import Z_SCORE, Scaler, fit_scaler
-from wiresift.operators.sessions import LONE_PACKET_DIRECTIONS, add_direction_ratios, directions_by_period, sender_spans
-from wiresift.operators.spans import DEFAULT_TIMEOUT, VOLUME, Measure, gapless_period
+from wiresift.operators.sessions import LONE_PACKET_DIRECTIONS, add_direction_ratios, directions_by_period
+from wiresift.operators.spans import DEFAULT_TIMEOUT, gapless_period
 from wiresift.operators.splitting import DEFAULT_SEED, TRAIN_TEST, assign_splits
 from wiresift.sinks.datasets import write_parquet
 from wiresift.sinks.runs import publishing
+from wiresift.sizing import bounded_tasks
 from wiresift.storage import materialize
 
 PACKET_COLUMNS = ("source_file", "frame_no", "ip_src", "ip_dst")
@@ -27,8 +28,6 @@ _SESSION_FEATURES = ("bytes_fwd", "bytes_bwd", "packets_fwd", "packets_bwd", "by
 _WINDOW_FEATURES = ("window_no", "conn_count", "unique_dst", "unique_ports", "mean_pkt_size")
 FEATURES = ("ts", *_OWN_FEATURES, *_SESSION_FEATURES, *_WINDOW_FEATURES, "iat", "iat_cv")
 
-# Packets that are equal in these share a session and a window of their source.
-_SAME_CONTEXT = ("flow_id", "_period", "ip_src", "window_no")
 # Added to each standard deviation, so that a feature that does not vary in training can still be scaled.
 _SD_GUARD = 1e-6
 
@@ -54,29 +53,20 @@ def packet_features(
 ) -> DataFrame:
     """Every standard packet with `FEATURES` as doubles, missing ones 0, and the `source_pos` that identifies it.
 
-    Packets are shuffled twice: into the order of their source, and to meet the one table that holds all their context.
+    Packets are shuffled twice: into the order of their source, and to meet the direction totals of their session.
     """
-    places = {"_period": gapless_period("ts_us", timeout), "window_no": window_number("ts_us", window_seconds)}
-    contexts = _contexts(derive(packets, places), timeout)
     # The flow id is a long text, and cheaper to build again than to carry through a shuffle.
-    timed = derive(add_source_timing(packets.drop("flow_id")), {"flow_id": FLOW_ID, **places})
-    attached = attach_group_values(timed, contexts, _SAME_CONTEXT, "n_packets", spread_by="frame_no")
+    timed = add_source_timing(packets.drop("flow_id"), window_seconds)
+    period = {"flow_id": FLOW_ID, "_period": gapless_period("ts_us", timeout)}
+    with bounded_tasks(packets.sparkSession, packets.count()):
+        directions = directions_by_period(packets, timeout)
+        attached = attach_group_values(timed, directions, period, "n_packets", spread_by="frame_no")
     alone = {name: f"if(ts_us IS NULL, {value}, {name})" for name, value in LONE_PACKET_DIRECTIONS.items()}
     complete = add_direction_ratios(derive(attached, {"ts": seconds("ts_us"), **alone}))
     as_doubles = (f"double({name}) AS {name}" for name in FEATURES)
     return fill_with_zero(complete.selectExpr(*PACKET_COLUMNS, *as_doubles, "source_pos"))
 
 
-def _contexts(packets: DataFrame, timeout: float) -> DataFrame:
-    """The session's directions and the source's behaviour for each `_SAME_CONTEXT`, from one scan of the packets."""
-    measures = VOLUME | {"n_lengths": Measure("bigint(frame_len IS NOT NULL)", "sum")}
-    spans = materialize(sender_spans(packets, timeout, measures, ["window_no", "ip_dst", "tcp_dstport"]), "spans")
-    placed = derive(spans, {"_period": gapless_period("start_us", timeout)})
-    contexts = placed.groupBy(*_SAME_CONTEXT).agg(*named({"n_packets": "sum(pkt_count)"}))
-    contexts = contexts.join(directions_by_period(spans, timeout), ["flow_id", "_period"], "left")
-    return join_null_safe(contexts, behaviour_of_totals(spans), ["ip_src", "window_no"])
-
-
 def fit_on_training_rows(train: DataFrame, exclude: tuple[str, ...] = ()) -> Scaler:
     """A z-score scaler whose divisors are never zero. An undefined mean or deviation counts as 0."""
     guarded = (
@@ -93,7 +83,7 @@ def run_packet_feature_job(packets: DataFrame, output_dir: str, seed: int = DEFA
     """
     spark = packets.sparkSession
     with publishing(spark, output_dir) as run:
-        features = materialize(packet_features(packets), "features")
+        features = materialize(packet_features(packets), "features", compression="zstd")
         assigned = assign_splits(features, ["ip_src", "source_pos"], TRAIN_TEST, seed=seed)
         scaler = fit_on_training_rows(assigned.where("split = 'train'").selectExpr(*FEATURES))
         scaled = scaler.transform(assigned).selectExpr(*PACKET_COLUMNS, "split", *FEATURES)

@@ -14,11 +14,14 @@ from wiresift.storage import Folder
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Higher levels take several times as long to save another fifth of the bytes.
 _FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+# A task that meets more partition values than this sorts the rest of its rows by them.
+_MAX_OPEN_FILES = 4
 
 
 def write_parquet(frame: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
-    """Write Snappy Parquet and return the written table."""
-    frame.write.parquet(location, mode="overwrite", partitionBy=partition_by, compression="snappy")
+    """Write Snappy Parquet and return the written table. Rows are dealt to a few partitions without being sorted."""
+    with session_setting(frame.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES):
+        frame.write.parquet(location, mode="overwrite", partitionBy=partition_by, compression="snappy")
     return frame.sparkSession.read.schema(frame.schema).parquet(location)
 
 
