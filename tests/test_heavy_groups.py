@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows
 from wiresift.frames import derive, local_frame
 from wiresift.operators.hosts import add_source_timing
 from wiresift.operators.lookups import attach_group_values
-from wiresift.operators.slices import SLICE, SlicedGroups, number_copies
+from wiresift.operators.slices import SLICE, SLICE_ROWS_SETTING, SlicedGroups, number_copies, slice_rows
 from wiresift.operators.spans import VOLUME, fold_spans, packet_spans
 
 pytestmark = pytest.mark.usefixtures("small_slices")
@@ -56,6 +56,11 @@ def test_no_window_partition_is_much_larger_than_a_slice(skewed):
     assert sizes.selectExpr("max(count)").first()[0] <= 3 * 40
 
 
+def test_slices_do_not_grow_with_the_table(spark, configure):
+    configure(SLICE_ROWS_SETTING, "")
+    assert slice_rows(spark, 200_000_000) == slice_rows(spark, 2_000_000_000) <= 200_000
+
+
 def test_copies_are_numbered_without_gaps(spark):
     rows = local_frame(spark, [(1,)] * 500 + [(2,), (None,), (None,)], "id int")
     expected = [(1, number) for number in range(1, 501)] + [(2, 1), (None, 1), (None, 2)]
