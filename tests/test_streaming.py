@@ -18,6 +18,7 @@ from wiresift.operators.session_features import measure_sessions, valid_sessions
 from wiresift.plans.detection import store_alerts
 from wiresift.plans.flow_models import fit_flow_forest, score_flows
 from wiresift.plans.session_store import SessionStore
+from wiresift.sinks import batch_tables
 from wiresift.sinks.batch_tables import AppendTable
 from wiresift.sources import tables
 from wiresift.sources.captures import find_captures, read_captures
@@ -78,6 +79,19 @@ def test_sessions(replay, packets):
     assert_same_rows(streamed, valid_sessions(packets.where(USABLE_PACKET)).select(*streamed.columns))
 
 
+@pytest.mark.parametrize("few_keys", [0, 1000])
+def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path, monkeypatch, few_keys):
+    monkeypatch.setattr(batch_tables, "_FEW_KEYS", few_keys)
+    job = SessionStream(spark, str(tmp_path))
+    batches = [[("a", 0), ("a", 200), ("a", 600), ("b", 900), ("idle", 50)], [("a", 100), ("b", 910)], [("a", 310)]]
+    for batch, sent in enumerate(batches):
+        job.merge(job.prepare(decoded_packets(spark, [packet(at, f"{host}:1", "t:2") for host, at in sent])), batch)
+    changes = spark.read.parquet(f"{tmp_path}/sessions/batch=1").selectExpr("start_us DIV 1000000", "_deleted")
+    assert_same_rows(changes, [(0, False), (200, True), (900, False)])
+    sessions = job.table().selectExpr("src_ip", "start_us DIV 1000000", "pkt_count")
+    assert_same_rows(sessions, [("a", 0, 4), ("a", 600, 1), ("b", 900, 2), ("idle", 50, 1)])
+
+
 def test_host_windows(replay, packets):
     assert_same_rows(
         replay("packets", HostWindowStream), hosts.window_behaviour(packets).where("window_no IS NOT NULL")

@@ -20,6 +20,8 @@ _COMPLETE = "_COMPLETE"
 # A bucket of a keyed table is folded once this many batches have changed it, so that readers never replay more.
 DEFAULT_FOLD_AFTER = 20
 DEFAULT_HASH_BUCKETS = 32
+# Up to this many keys are broadcast to sift the stored rows in the scan.
+_FEW_KEYS = 100_000
 
 
 class Buckets(NamedTuple):
@@ -125,13 +127,20 @@ class KeyedTable:
         self, before: int | None = None, among: DataFrame | None = None, where: Column | str = "true"
     ) -> DataFrame:
         """Like `read`, but with outdated rows and without a shuffle. For insert-only tables the two agree."""
-        parts = self._parts(before)
-        if parts and among is not None and self._buckets.column in among.columns:
-            touched = among.selectExpr(self._buckets.number).distinct().collect()
-            parts = {bucket: parts[bucket] for (bucket,) in touched if bucket in parts}
-        stored = self._stored.read_folders(_folders(parts)).where(where)
+        stored = self._in_buckets_of(among, before).where(where)
         return stored if among is None else join_null_safe(stored, among, among.columns, "left_semi")
 
+    def versions_around(self, before: int, among: DataFrame, where: Column | str = "true") -> DataFrame:
+        """At least the `versions` among some keys, for callers that go on to group them with those keys.
+
+        If there are many keys, the other rows of their buckets stay, since dropping them would take one more shuffle.
+        `among` should be cheap to read again.
+        """
+        stored = self._in_buckets_of(among, before).where(where)
+        if among.count() > _FEW_KEYS:
+            return stored
+        return join_null_safe(stored, F.broadcast(among), among.columns, "left_semi")
+
     def written_by(self, batch: int) -> DataFrame:
         """The rows that a batch inserted or updated; none if it is not complete."""
         stored = self._stored.read([batch] if self._stored.is_complete(batch) else [])
@@ -139,9 +148,12 @@ class KeyedTable:
 
     def write(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert or update `rows`, and delete the stored rows in `replacing` that they do not supersede."""
-        parts, changes = self._parts(batch), self._stamped(rows, batch, False)
-        if replacing is not None:
-            changes = changes.union(self._stamped(replacing, batch, True))
+        changes = self._marked(rows, False)
+        self.apply(batch, changes if replacing is None else changes.union(self._marked(replacing, True)))
+
+    def apply(self, batch: int, changes: DataFrame) -> None:
+        """Like `write`, for one frame in which `_deleted` marks the rows to delete."""
+        parts, changes = self._parts(batch), conform(derive(changes, {"_batch": str(batch)}), self._stored.schema)
         if full := {bucket: parts.pop(bucket) for bucket in list(parts) if len(parts[bucket]) >= self._fold_after}:
             n_spared = {bucket: self._n_spared(bucket, batches) for bucket, batches in full.items()}
             parts |= {bucket: full[bucket][:n] for bucket, n in n_spared.items() if n}
@@ -177,6 +189,13 @@ class KeyedTable:
         latest = self._stored.last_batch(before)
         return dict(self._stored.note_of(latest)) if latest >= 0 else {}
 
+    def _in_buckets_of(self, among: DataFrame | None, before: int | None) -> DataFrame:
+        parts = self._parts(before)
+        if parts and among is not None and self._buckets.column in among.columns:
+            touched = among.selectExpr(self._buckets.number).distinct().collect()
+            parts = {bucket: parts[bucket] for (bucket,) in touched if bucket in parts}
+        return self._stored.read_folders(_folders(parts))
+
     def _n_spared(self, bucket: int, batches: list[int]) -> int:
         """How many of a bucket's oldest parts, up to half of them, each have over twice the bytes of all later ones."""
         sizes, half = list(map(self._stored.n_bytes, _folders({bucket: batches}))), len(batches) // 2
@@ -189,8 +208,8 @@ class KeyedTable:
     def _newest(self, versions: DataFrame) -> DataFrame:
         return self._last_versions(versions).where("NOT _deleted").drop("_batch", "_deleted")
 
-    def _stamped(self, rows: DataFrame, batch: int, deleted: bool) -> DataFrame:
-        return conform(derive(rows, {"_batch": str(batch), "_deleted": str(deleted)}), self._stored.schema)
+    def _marked(self, rows: DataFrame, deleted: bool) -> DataFrame:
+        return derive(conform(rows, self.schema), {"_deleted": str(deleted)})
 
 
 def _mark(batch: int) -> str:

@@ -5,9 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wiresift.storage import job_scope
+from wiresift.sizing import TASK_ROWS, bounded_tasks
+from wiresift.storage import job_scope, materialize
 
 DEFAULT_FILES_PER_BATCH = 10_000
+# About what the partial aggregate of one scan task leaves of its packets.
+_ROWS_PER_SCAN_TASK = 4 * TASK_ROWS
 
 
 def watch_parquet(
@@ -18,6 +21,12 @@ def watch_parquet(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def store_reduced(rows: DataFrame, reduced: DataFrame) -> DataFrame:
+    """Store an aggregate of a batch's `rows`. A count would read them twice, so their partitions size the tasks."""
+    with bounded_tasks(rows.sparkSession, rows.rdd.getNumPartitions() * _ROWS_PER_SCAN_TASK):
+        return materialize(reduced, "batch")
+
+
 class StreamJob(ABC):
     """Keeps a table in `folder` up to date from a stream. Starting it again on the same folder resumes it."""
 

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiresift.frames import derive
+from wiresift.frames import as_schema, derive
 from wiresift.functions.sql import MICROS_PER_SECOND
 from wiresift.operators.packets import FLOW_KEY_COLUMNS, USABLE_PACKET, packet_order, standardize_packets
 from wiresift.operators.session_features import INDICATORS
 from wiresift.operators.spans import (
     DEFAULT_TIMEOUT,
+    FLOW,
     SPAN_SCHEMA,
     VOLUME_AND_FLAGS,
-    merge_spans,
+    chain_spans,
+    combined,
     packet_spans,
+    starts_session,
     timeout_micros,
 )
 from wiresift.sinks.batch_tables import KeyedTable, range_buckets
-from wiresift.storage import materialize
-from wiresift.streaming.jobs import MergingJob
+from wiresift.sizing import bounded_tasks
+from wiresift.streaming.jobs import MergingJob, store_reduced
 
 _PACKET_COLUMNS = ("source_file", "frame_len", "tcp_flags")
 
@@ -41,13 +44,34 @@ class SessionStream(MergingJob):
         return packets.select(*dict.fromkeys([*FLOW_KEY_COLUMNS, *packet_order(packets), *_PACKET_COLUMNS]))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        spans = materialize(packet_spans(rows, VOLUME_AND_FLAGS, self.timeout), "batch")
+        spans = store_reduced(rows, packet_spans(rows, VOLUME_AND_FLAGS, self.timeout))
         reach = timeout_micros(self.timeout)
         earliest, latest = spans.selectExpr(f"min(start_us) - {reach}", f"max(end_us) + {reach}").first()
         within_reach = (F.col("end_us") >= earliest) & (F.col("start_us") <= latest)
-        touched = self._sessions.read(batch, among=spans.select("flow_id"), where=within_reach)
-        merged = merge_spans(spans.unionByName(touched.drop(*INDICATORS)), VOLUME_AND_FLAGS, self.timeout)
-        self._sessions.write(batch, derive(merged, INDICATORS), replacing=touched)
+        stored = self._sessions.versions_around(batch, spans.select("flow_id"), within_reach).drop(*INDICATORS)
+        known = spans.unionByName(stored, allowMissingColumns=True)
+        with bounded_tasks(known.sparkSession, known.count()):
+            self._sessions.apply(batch, self._changes(known))
+
+    def _changes(self, known: DataFrame) -> DataFrame:
+        """The sessions that gained packets, and deletions of those that now start earlier, in one shuffle.
+
+        `known` has the versions of stored sessions, and the new spans, whose `_batch` is null.
+        """
+        newest_first = "PARTITION BY start_us, flow_id ORDER BY _batch DESC NULLS LAST, _deleted"
+        aged = derive(known.repartition("flow_id"), {"_age": f"row_number() OVER ({newest_first})"})
+        chained = chain_spans(aged.where("_batch IS NULL OR (_age = 1 AND NOT _deleted)"), self.timeout)
+        session = f"OVER (PARTITION BY {', '.join(FLOW)}, session_no)"
+        totals = combined(VOLUME_AND_FLAGS) | {"_gained": "bool_or(_batch IS NULL)", "_start_us": "min(start_us)"}
+        summed = derive(chained, {name: f"{call} {session}" for name, call in totals.items()})
+        opens = starts_session("lead_gap_us", self.timeout)
+        changed = summed.where(f"_gained AND ({opens} OR (_batch IS NOT NULL AND start_us > _start_us))")
+        # A deletion needs only its key, and an end that keeps it within the reach of whatever reached the session.
+        needed = ("flow_id", "start_us", "end_us")
+        details = (name for name in as_schema(self._sessions.schema).names if name not in needed)
+        return derive(changed, INDICATORS).selectExpr(
+            *needed, *(f"if({opens}, {name}, NULL) AS {name}" for name in details), f"NOT {opens} AS _deleted"
+        )
 
     def table(self) -> DataFrame:
         columns = "flow_id start_us end_us src_ip dst_ip pkt_count byte_count tcp_flags_agg".split()
