@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import packet, packets_of, sample_files, write_tree
 from wiresift.operators import sessions
 from wiresift.plans import etl
+from wiresift.plans.packet_features import packet_features
 from wiresift.queries import hosts, threats
 from wiresift.queries.sessions import session_directions, session_volume
 from wiresift.sources.tables import read_table
@@ -63,6 +64,15 @@ def test_packet_features_shuffle_packets_twice(spark, data_dir, plan_of):
     assert [path.count("Exchange") for path in paths if "BroadcastExchange" not in path] == [2]
 
 
+def test_packet_features_store_one_row_per_flow_and_period_and_nothing_else(spark, written):
+    requests = [packet(no / 2, "a:1", f"t{no % 2}:{no % 3}") for no in range(240)]
+    replies = [packet(no + 5, "t0:0", "a:1") for no in range(100)]
+    features = packet_features(packets_of(spark, requests + replies))
+    assert [frame.count() for frame in written] == [6]
+    seen = features.where("ip_src = 'a'").select("conn_count", "unique_dst", "unique_ports", "packets_bwd")
+    assert sorted(seen.collect()) == [(120, 2, 3, 0)] * 200 + [(120, 2, 3, 100)] * 40
+
+
 @pytest.mark.parametrize("query", [threats.threat_alerts, threats.attack_episodes])
 def test_alerts_scan_packets_twice(spark, small_data_dir, plan_of, written, query):
     result = query(spark, small_data_dir)
