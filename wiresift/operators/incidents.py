@@ -91,8 +91,13 @@ def corroborate_episodes(
     failures = derive(attempts.where("NOT succeeded"), as_traffic).select(*named(_PAIR | minutes | _EVIDENCE))
     evidence = traffic.union(_under_each(failures, "(low_ip, low_ip, true)"))
 
-    relevant = keep_matching(evidence, lookups.select("subject"), 3 * attacks.count())
-    totals = total_overlapping(lookups, relevant, ["subject"], list(_EVIDENCE))
+    # The many episodes of a flood's victim ask the same few questions, so its timeline gets each of those once.
+    question = ["subject", "first", "last"]
+    questions = materialize(lookups.groupBy(*question).agg(*named({"n_asking": "count(1)"})), "questions")
+    relevant = keep_matching(evidence, questions.select("subject").distinct(), questions.count())
+    answers = total_overlapping(questions, relevant, ["subject"], list(_EVIDENCE))
+    asking = derive(lookups, {"_hosts": "hash(src_ip, dst_ip)"})
+    totals = attach_group_values(asking, answers, question, "n_asking", spread_by="_hosts")
     return totals.groupBy(*_EPISODE, "last_window").agg(*named({name: f"sum({name})" for name in _EVIDENCE}))
 
 

@@ -8,7 +8,8 @@ from wiresift.plans.connections import attribute_device_traffic, corroborate_wit
 from wiresift.sources.netflow import decode_netflow
 from wiresift.sources.system_logs import login_attempts, parse_system_log
 from wiresift.sources.tables import read_packets, read_table
-from wiresift.storage import new_folder
+from wiresift.sizing import bounded_tasks
+from wiresift.storage import materialize_result, new_folder
 
 
 def netflow_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +39,11 @@ def user_traffic_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def episode_corroboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attack seen in the captures, with what routers, firewalls and login logs recorded of its hosts meanwhile."""
-    episodes = merge_episodes(collect_alerts(read_packets(spark, data_dir)))
-    return corroborate_with_devices(episodes, *_device_tables(spark, data_dir))
+    packets, devices = read_packets(spark, data_dir), _device_tables(spark, data_dir)
+    with bounded_tasks(spark, sum(table.count() for table in (packets, *devices))):
+        return materialize_result(
+            spark, lambda: corroborate_with_devices(merge_episodes(collect_alerts(packets)), *devices), "evidence"
+        )
 
 
 def _device_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
