@@ -8,10 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiresift.frames import as_schema, conform, join_null_safe, named
-from wiresift.functions.sql import total
+from wiresift.frames import as_schema, conform, derive, named
 from wiresift.sinks.batch_tables import Buckets, KeyedTable
-from wiresift.storage import materialize
+from wiresift.sizing import bounded_tasks
+from wiresift.streaming.jobs import store_reduced
 
 
 def counting_null(value: str) -> str:
@@ -43,18 +43,32 @@ class RunningTotals:
         self._seen = KeyedTable(spark, f"{folder}/seen", f"{keys}, count_no int, value string", pair, buckets)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        folded = materialize(rows.groupBy(*self._keys, *self._distinct).agg(*named(self._combined)), "batch")
+        folded = store_reduced(rows, rows.groupBy(*self._keys, *self._distinct).agg(*named(self._combined)))
+        self._note_new_pairs(folded, batch)
+        self._add_to_totals(folded, batch)
 
+    def _note_new_pairs(self, folded: DataFrame, batch: int) -> None:
         values = f"posexplode(array({', '.join(self._distinct)})) AS (count_no, value)"
-        pairs = folded.selectExpr(*self._keys, values).where("value IS NOT NULL").distinct()
-        known = self._seen.versions(batch, among=pairs).select(*pairs.columns)
-        self._seen.write(batch, join_null_safe(pairs, known, pairs.columns, "left_anti"))
+        pairs = folded.selectExpr(*self._keys, values).where("value IS NOT NULL")
+        sightings = pairs.unionByName(self._seen.versions_around(batch, pairs), allowMissingColumns=True)
+        marked = sightings.groupBy(*pairs.columns).agg(*named({"_known": "bool_or(_batch IS NOT NULL)"}))
+        with bounded_tasks(marked.sparkSession, sightings.count()):
+            self._seen.write(batch, marked.where("NOT _known"))
 
+    def _add_to_totals(self, folded: DataFrame, batch: int) -> None:
+        """One aggregate picks each key's newest stored totals and sums the additions, whose `_batch` is null."""
         gains = self._seen.written_by(batch).select(
             *self._keys, *named({name: f"int(count_no = {no})" for no, name in enumerate(self._distinct)})
         )
-        stored = self.totals.read(batch, among=folded.select(*self._keys).distinct())
-        schema = self.totals.schema
-        parts = conform(folded.drop(*self._distinct), schema).union(conform(gains, schema)).union(stored)
-        counts = {name: total(name) for name in self._distinct}
-        self.totals.write(batch, parts.groupBy(*self._keys).agg(*named(self._combined | counts)))
+        schema, measures = self.totals.schema, [*self._combined, *self._distinct]
+        additions = conform(folded.drop(*self._distinct), schema).union(conform(gains, schema))
+        stored = self.totals.versions_around(batch, folded.select(*self._keys))
+        parts = additions.unionByName(stored, allowMissingColumns=True)
+        sides = parts.groupBy(*self._keys).agg(
+            *named({f"_old_{name}": f"max_by({name}, _batch)" for name in measures}),
+            *named({name: f"sum(if(_batch IS NULL, {name}, NULL))" for name in measures}),
+            *named({"_touched": "bool_or(_batch IS NULL)"}),
+        )
+        sums = {name: f"coalesce(_old_{name} + {name}, _old_{name}, {name})" for name in measures}
+        with bounded_tasks(sides.sparkSession, parts.count()):
+            self.totals.write(batch, derive(sides.where("_touched"), sums).fillna(0, self._distinct))
