@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import packet, packets_of
 from tests.comparing import assert_same_rows
+from wiresift import sizing
 from wiresift.frames import derive, local_frame
 from wiresift.operators.hosts import add_source_timing
 from wiresift.operators.lookups import attach_group_values
@@ -51,6 +52,17 @@ def test_source_timing_equals_plain_windows(skewed):
     assert_same_rows(add_source_timing(packets).select(*expected.columns), expected)
 
 
+def test_source_timing_gives_no_task_several_slices_while_others_have_none(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 30)
+    flood = spark.range(2400, numPartitions=2).selectExpr(
+        "'a' AS ip_src", "id AS ts_us", "'a.pcap' AS source_file", "id AS frame_no"
+    )
+    positions = add_source_timing(flood).groupBy(F.spark_partition_id()).agg(F.collect_list("source_pos"))
+    tasks = [held for _, held in positions.collect()]
+    assert len(tasks) > 40 and sum(map(len, tasks)) == 2400
+    assert all(max(held) - min(held) + 1 == len(held) for held in tasks)
+
+
 def test_no_window_partition_is_much_larger_than_a_slice(skewed):
     sizes = SlicedGroups.of(skewed, ["key"], ["time", "tie"]).rows.groupBy("key", SLICE).count()
     assert sizes.selectExpr("max(count)").first()[0] <= 3 * 40

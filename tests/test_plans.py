@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.building import packet, packets_of, sample_files, write_tree
+from tests.building import decoded_packets, packet, packets_of, sample_files, write_tree
 from wiresift.operators import sessions
 from wiresift.plans import etl
 from wiresift.plans.packet_features import packet_features
@@ -64,6 +64,28 @@ def test_packet_features_shuffle_packets_twice(spark, data_dir, plan_of):
     assert [path.count("Exchange") for path in paths if "BroadcastExchange" not in path] == [2]
 
 
+def test_packet_features_of_a_source_are_never_shuffled(spark, tmp_path, plan_of):
+    flood = [packet(no / 2, "a:1", f"t:{no % 3}") for no in range(300)]
+    decoded_packets(spark, flood).write.parquet(f"{tmp_path}/packets.parquet")
+    paths = paths_from_packets(plan_of(hosts.enhanced_packet_features(spark, str(tmp_path))))
+    (path,) = (path for path in paths if "BroadcastExchange" not in path)
+    assert "Window" in path and "Window" not in path[path.index("Exchange") :]
+
+
+def test_requests_and_replies_share_a_span_on_the_way_to_their_directions(spark, monkeypatch):
+    talk = [packet(no, "a:1", "b:2") for no in range(3)] + [packet(no + 0.5, "b:2", "a:1") for no in range(2)]
+    chained, chain_spans = [], sessions.chain_spans
+
+    def note_and_chain(spans, *arguments, **options):
+        chained.append(spans)
+        return chain_spans(spans, *arguments, **options)
+
+    monkeypatch.setattr(sessions, "chain_spans", note_and_chain)
+    directions = sessions.directions_by_period(packets_of(spark, talk), 120)
+    assert directions.select("packets_fwd", "packets_bwd", "bytes_fwd", "bytes_bwd").collect() == [(3, 2, 180, 120)]
+    assert sum(spans.count() for spans in chained) == 1
+
+
 def test_packet_features_store_one_row_per_flow_and_period_and_nothing_else(spark, written):
     requests = [packet(no / 2, "a:1", f"t{no % 2}:{no % 3}") for no in range(240)]
     replies = [packet(no + 5, "t0:0", "a:1") for no in range(100)]

@@ -1,6 +1,7 @@
 """Sessions and their features on cases that were worked out by hand."""
 
 import math
+import random
 
 import pytest
 
@@ -12,7 +13,7 @@ from wiresift.frames import local_frame
 from wiresift.operators.packets import standardize_packets
 from wiresift.operators.round_trips import match_acknowledgements
 from wiresift.operators.session_features import measure_sessions, pool_flag_entropy, session_table
-from wiresift.operators.sessions import assign_sessions
+from wiresift.operators.sessions import assign_sessions, direction_totals, directions_by_period
 from wiresift.operators.slices import SLICE_ROWS_SETTING
 from wiresift.sources.tables import read_packets
 
@@ -125,3 +126,18 @@ def test_a_segment_is_answered_once_by_the_first_later_acknowledgement(spark):
     assert_same_rows(
         match_acknowledgements(local_frame(spark, rows, SEGMENTS_SCHEMA)), [("f", 4, 2, 0.002), ("f", 9, 6, 0.003)]
     )
+
+
+def test_directions_by_period_tell_all_senders_of_a_flow_apart(spark):
+    chance = random.Random(3)
+    # Made-up addresses; the last two pairs print as the same flow.
+    pairs = [("a", "b"), ("a", "a"), ("x_y", "z"), ("x", "y_z")]
+    rows = []
+    for no in range(1500):
+        ends = dict(zip(("ip_src", "ip_dst"), chance.sample(chance.choice(pairs), 2)))
+        ports = {name: chance.choice([None, 1, 2]) for name in ("tcp_srcport", "tcp_dstport")}
+        time, size = no % 8 * 1200 + chance.randrange(1, 100), chance.choice([None, 60, 1500])
+        rows.append(packet(time, "a:1", "b:2", frame_len=size, **ends, **ports))
+    packets, totals = packets_of(spark, rows), ("packets_fwd", "packets_bwd", "bytes_fwd", "bytes_bwd")
+    expected = direction_totals(packets).selectExpr("regexp_replace(session_id, '_[0-9]+$', '')", *totals)
+    assert_same_rows(directions_by_period(packets, 120).select("flow_id", *totals), expected)

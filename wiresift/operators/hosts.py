@@ -1,5 +1,6 @@
 """How individual hosts behave: per minute, over time, and towards the services they use."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -51,12 +52,16 @@ def behaviour_of_totals(targets: DataFrame) -> DataFrame:
     )
 
 
-def add_source_timing(packets: DataFrame, window_seconds: int | None = None) -> DataFrame:
+def add_source_timing(
+    packets: DataFrame, window_seconds: int | None = None, enrich: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Add `source_pos`, `iat` (seconds since the source's previous packet in any flow) and the source's `iat_cv`.
 
     With `window_seconds`, the same shuffle also adds the `window_behaviour` of the packet's source and window.
+    `enrich` adds columns to the packets before that shuffle. It runs once, while `packets` are read several times.
     """
-    sources = SlicedGroups.of(packets, ["ip_src"], packet_order(packets)).shuffled()
+    sources = SlicedGroups.of(packets, ["ip_src"], packet_order(packets))
+    sources = (sources if enrich is None else sources.through(enrich)).dealt_in_turn()
     in_order, whole = f"OVER ({sources.window()})", f"OVER (PARTITION BY {', '.join(sources.partition_columns)})"
     timed = sources.derive({"source_pos": f"bigint(row_number() {in_order})", "iat": f"ts_us - lag(ts_us) {in_order}"})
     timed = timed.derive({"iat_cv": _variation(f"avg(iat) {whole}", f"stddev_samp(iat) {whole}")})

@@ -108,13 +108,31 @@ def _directed_periods(spans: DataFrame, timeout: float) -> DataFrame:
     return joined.select("flow_id", "_period", "session_no", *named(_DIRECTIONS))
 
 
-def _directed_periods_of_pairs(spans: DataFrame, timeout: float) -> DataFrame:
-    """`_directed_periods` in one shuffle, for flows between two addresses. They have four senders at most."""
-    senders = spans.drop("dst_ip", "dst_port", "proto").repartition("flow_id")
-    chained = chain_spans(senders, timeout, tie_breakers=["src_ip", "src_port"])
-    by_opener = "src_ip <=> opener.src_ip AND src_port <=> opener.src_port"
-    sums = {name: f"sum({name})" for name in ("pkt_count", "byte_count")}
-    sent = {"packets_sent": f"sum(if({by_opener}, pkt_count, 0))", "bytes_sent": f"sum(if({by_opener}, byte_count, 0))"}
+def _sender_no(address: str, pair: str, src_port: str, dst_port: str) -> str:
+    """0 to 3, by which of its flow's `pair` of addresses and which of its two ports a packet was sent from."""
+    which_address = f"CASE {address} WHEN least({pair}) THEN 0 WHEN greatest({pair}) THEN 2 END"
+    return f"({which_address} + int(coalesce({src_port} > {dst_port}, {src_port} IS NULL)))"
+
+
+def _directed_periods_of_pairs(packets: DataFrame, timeout: float) -> DataFrame:
+    """`_directed_periods` for packets between two addresses.
+
+    Their flows have four senders at most, so one span counts them all, and a reply adds no row to the shuffles.
+    """
+    counts = {"packets_sent": "pkt_count", "bytes_sent": "byte_count"}
+    sender = _sender_no("ip_src", "ip_src, ip_dst", "src_port", "dst_port")
+    opener = _sender_no("opener.src_ip", "src_ip, dst_ip", "opener.src_port", "opener.dst_port")
+    shares = {name: [f"_{name}_{no}" for no in range(4)] for name in counts.values()}
+    by_sender = {
+        share: Measure(f"if({sender} = {no}, {VOLUME[name].of_packet}, 0)", "sum")
+        for name in shares
+        for no, share in enumerate(shares[name])
+    }
+    spans = packet_spans(packets, {"end_us": VOLUME["end_us"], **by_sender}, timeout).drop("proto")
+    whole = derive(spans.repartition("flow_id"), {name: " + ".join(shares[name]) for name in shares})
+    chained = chain_spans(whole, timeout, tie_breakers=["src_ip", "src_port"])
+    sums = {name: f"sum({name})" for name in shares}
+    sent = {alias: f"sum(get(array({', '.join(shares[name])}), {opener}))" for alias, name in counts.items()}
     periods = chained.groupBy("flow_id", "session_no", *named({"_period": gapless_period("start_us", timeout)}))
     return periods.agg(*named(sums | sent)).select("flow_id", "_period", "session_no", *named(_DIRECTIONS))
 
@@ -143,7 +161,7 @@ def directions_by_period(packets: DataFrame, timeout: float) -> DataFrame:
     between_two = f"{ADDRESSED_PACKET} AND (ip_src != 'NA' OR ip_dst != 'NA')"
     timed = packets.where("ts_us IS NOT NULL")
     kinds = (
-        _directed_periods_of_pairs(sender_spans(timed.where(between_two), timeout), timeout),
+        _directed_periods_of_pairs(timed.where(between_two), timeout),
         _directed_periods(sender_spans(timed.where(f"NOT ({between_two})"), timeout), timeout),
     )
     totals = {name: f"sum({name}) OVER (PARTITION BY flow_id, session_no)" for name in _DIRECTIONS}

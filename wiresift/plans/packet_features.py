@@ -53,16 +53,20 @@ def packet_features(
 ) -> DataFrame:
     """Every standard packet with `FEATURES` as doubles, missing ones 0, and the `source_pos` that identifies it.
 
-    Packets are shuffled twice: into the order of their source, and to meet the direction totals of their session.
+    Packets are shuffled twice: to meet the direction totals of their session, and then into the order of their source.
+    That way the source's features are never shuffled, and come out in runs of equal values that take little to store.
     """
-    # The flow id is a long text, and cheaper to build again than to carry through a shuffle.
-    timed = add_source_timing(packets.drop("flow_id"), window_seconds)
     period = {"flow_id": FLOW_ID, "_period": gapless_period("ts_us", timeout)}
-    with bounded_tasks(packets.sparkSession, packets.count()):
-        directions = directions_by_period(packets, timeout)
-        attached = attach_group_values(timed, directions, period, "n_packets", spread_by="frame_no")
+
+    def with_directions(rows: DataFrame) -> DataFrame:
+        with bounded_tasks(packets.sparkSession, packets.count()):
+            directions = directions_by_period(packets, timeout)
+            return attach_group_values(rows, directions, period, "n_packets", spread_by="frame_no")
+
+    # The flow id is a long text, and cheaper to build again than to carry through a shuffle.
+    timed = add_source_timing(packets.drop("flow_id"), window_seconds, enrich=with_directions)
     alone = {name: f"if(ts_us IS NULL, {value}, {name})" for name, value in LONE_PACKET_DIRECTIONS.items()}
-    complete = add_direction_ratios(derive(attached, {"ts": seconds("ts_us"), **alone}))
+    complete = add_direction_ratios(derive(timed, {"ts": seconds("ts_us"), **alone}))
     as_doubles = (f"double({name}) AS {name}" for name in FEATURES)
     return fill_with_zero(complete.selectExpr(*PACKET_COLUMNS, *as_doubles, "source_pos"))
 
