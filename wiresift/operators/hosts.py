@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiresift.frames import derive, join_null_safe, named
+from wiresift.frames import derive, join_null_safe, local_frame, named
 from wiresift.functions.baselines import DEFAULT_DEVIATIONS, baseline_sums, baseline_verdict
 from wiresift.functions.sql import exact_square, sd_from_sums, seconds, total, window_number
 from wiresift.operators.flows import valid_flows
@@ -53,15 +53,17 @@ def behaviour_of_totals(targets: DataFrame) -> DataFrame:
 
 
 def add_source_timing(
-    packets: DataFrame, window_seconds: int | None = None, enrich: Callable[[DataFrame], DataFrame] | None = None
+    packets: DataFrame, window_seconds: int | None = None, enrich: Callable[[DataFrame, int], DataFrame] | None = None
 ) -> DataFrame:
     """Add `source_pos`, `iat` (seconds since the source's previous packet in any flow) and the source's `iat_cv`.
 
     With `window_seconds`, the same shuffle also adds the `window_behaviour` of the packet's source and window.
-    `enrich` adds columns to the packets before that shuffle. It runs once, while `packets` are read several times.
+    `enrich` is given the packets and their number, and adds columns to them before that shuffle. It runs once, while
+    `packets` are read several times.
     """
     sources = SlicedGroups.of(packets, ["ip_src"], packet_order(packets))
-    sources = (sources if enrich is None else sources.through(enrich)).dealt_in_turn()
+    n_packets, slices = sources.n_rows, None
+    sources = (sources if enrich is None else sources.through(lambda rows: enrich(rows, n_packets))).dealt_in_turn()
     in_order, whole = f"OVER ({sources.window()})", f"OVER (PARTITION BY {', '.join(sources.partition_columns)})"
     timed = sources.derive({"source_pos": f"bigint(row_number() {in_order})", "iat": f"ts_us - lag(ts_us) {in_order}"})
     timed = timed.derive({"iat_cv": _variation(f"avg(iat) {whole}", f"stddev_samp(iat) {whole}")})
@@ -71,13 +73,20 @@ def add_source_timing(
             "iat": "coalesce(iat, ts_us - _previous_us)",
             "iat_cv": "if(_rows_before IS NULL, iat_cv, _source_cv)",
         }
-        timed = timed.with_carry(_slice_timing(sources.heavy_rows)).derive(corrections)
+        slices = _slice_timing(sources.heavy_rows)
+        if window_seconds is not None:
+            # The windows need these rows too. There is one per slice, so their number is bounded.
+            slices = local_frame(packets.sparkSession, slices.collect(), slices.schema)
+        timed = timed.with_carry(slices.drop("ip_src", "_start_us")).derive(corrections)
     timed = timed.derive({"iat": seconds("iat")}).drop("_rows_before", "_previous_us", "_source_cv")
-    return (timed if window_seconds is None else _with_behaviour(timed, window_seconds)).result()
+    return (timed if window_seconds is None else _with_behaviour(timed, slices, window_seconds)).result()
 
 
-def _with_behaviour(sources: SlicedGroups, window_seconds: int) -> SlicedGroups:
-    """Measure each window inside its slice. Those that cross a cut, no more than there are cuts, are measured apart."""
+def _with_behaviour(sources: SlicedGroups, slices: DataFrame | None, window_seconds: int) -> SlicedGroups:
+    """Measure each window inside its slice. Those that cross a cut, no more than there are cuts, are measured apart.
+
+    `slices`, the `_slice_timing` of the heavy sources, tells which those are.
+    """
     numbered, run = {"window_no": window_number("ts_us", window_seconds)}, ["ip_src", "window_no"]
     window = f"PARTITION BY {', '.join(sources.partition_columns)}, window_no"
     targets = {"unique_dst": "ip_dst", "unique_ports": "tcp_dstport"}
@@ -92,7 +101,9 @@ def _with_behaviour(sources: SlicedGroups, window_seconds: int) -> SlicedGroups:
     if sources.heavy_rows is None:
         return local
     heavy = derive(sources.heavy_rows, numbered)
-    crossing = heavy.groupBy(*run).agg(*named({"_crosses": f"min({SLICE}) < max({SLICE})"})).where("_crosses")
+    starts_in, follows = (window_number(time, window_seconds) for time in ("_start_us", "_previous_us"))
+    continuing = slices.where(f"_rows_before > 0 AND {starts_in} <=> {follows}")
+    crossing = continuing.selectExpr("ip_src", f"{starts_in} AS window_no")
     whole = window_behaviour(join_null_safe(heavy, F.broadcast(crossing), run, "left_semi"), window_seconds)
     packed = whole.selectExpr(*run, f"struct({', '.join(measures)}) AS _whole")
     joined = replace(local, rows=join_null_safe(local.rows, F.broadcast(packed), run, "left"))
@@ -104,7 +115,10 @@ def _variation(mean_us: str, sd_us: str) -> str:
 
 
 def _slice_timing(heavy_packets: DataFrame) -> DataFrame:
-    """Per slice of a heavy source: the rows and the time before it, and the variation of all the source's gaps."""
+    """Per slice of a heavy source: its start, the rows and time before it, and the variation of the source's gaps.
+
+    Packets without a time come first, so a slice that has any starts at null.
+    """
     times = heavy_packets.selectExpr(
         "ip_src", SLICE, "ts_us", f"ts_us - lag(ts_us) OVER (PARTITION BY {SLICE} ORDER BY ts_us) AS gap"
     )
@@ -124,7 +138,8 @@ def _slice_timing(heavy_packets: DataFrame) -> DataFrame:
     }
     variation = _variation("try_divide(gap_sum, n_gaps)", sd_from_sums("n_gaps", "gap_sum", "gap_squares"))
     slices = derive(derive(times.groupBy(SLICE, "ip_src").agg(*named(inside)), before), gaps)
-    return slices.selectExpr(SLICE, *before, f"{variation} AS _source_cv")
+    start = "if(n_times = n_rows, first_us, NULL) AS _start_us"
+    return slices.selectExpr(SLICE, "ip_src", start, *before, f"{variation} AS _source_cv")
 
 
 def summarize_hosts(flows: DataFrame) -> DataFrame:

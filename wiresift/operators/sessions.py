@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from wiresift.frames import derive, join_null_safe, local_frame, named
 from wiresift.functions.sql import seconds
-from wiresift.operators.packets import ADDRESSED_PACKET, USABLE_PACKET, packet_order
+from wiresift.operators.packets import USABLE_PACKET, packet_order
 from wiresift.operators.slices import SLICE, SlicedGroups
 from wiresift.operators.spans import (
     DEFAULT_TIMEOUT,
@@ -96,10 +96,13 @@ def _directed_periods(spans: DataFrame, timeout: float) -> DataFrame:
     """Per flow and `_period` of `sender_spans`: its `session_no`, and its traffic in each direction.
 
     Packets that lack an address share a flow whatever their sender. So sessions are chained without the senders, and
-    the one that opened each session is then looked up by a join that spreads over all of them.
+    the one that opened each session is then looked up by a join that spreads over all of them. Packets without a time
+    share a null period.
     """
-    period = {"_period": gapless_period("start_us", timeout)}
-    periods = chain_spans(fold_spans(spans, VOLUME, timeout), timeout).where("start_us IS NOT NULL")
+    # A span ends in the period in which it starts. Going by the end, both sides of the join use the same measures, so
+    # Spark sums the packets once for the two.
+    period = {"_period": gapless_period("end_us", timeout)}
+    periods = chain_spans(fold_spans(spans, VOLUME, timeout), timeout)
     opened = periods.select("flow_id", *named(period), "opener.src_ip", "opener.src_port", "session_no", *VOLUME)
     sent = spans.groupBy("flow_id", *named(period), "src_ip", "src_port").agg(
         *named({"packets_sent": "sum(pkt_count)", "bytes_sent": "sum(byte_count)"})
@@ -144,8 +147,8 @@ def add_direction_ratios(rows: DataFrame) -> DataFrame:
 
 def direction_totals(packets: DataFrame, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
     """One row per session: packets and bytes in each direction, and their ratios."""
-    sessions = _directed_periods(sender_spans(packets, timeout), timeout).groupBy("flow_id", "session_no")
-    timed = sessions.agg(*named({name: f"sum({name})" for name in _DIRECTIONS}))
+    periods = _directed_periods(sender_spans(packets, timeout), timeout).where("_period IS NOT NULL")
+    timed = periods.groupBy("flow_id", "session_no").agg(*named({name: f"sum({name})" for name in _DIRECTIONS}))
     lone = single_packet_spans(packets.where("ts_us IS NULL"), {}, keep=["frame_len"])
     untimed = derive(number_sessions(lone), LONE_PACKET_DIRECTIONS)
     columns = (f"{SESSION_ID} AS session_id", *_DIRECTIONS)
@@ -158,17 +161,16 @@ def directions_by_period(packets: DataFrame, timeout: float) -> DataFrame:
     Packets without a time share a null period, which has no totals.
     """
     # Two hosts named `NA` share their flows with the packets that lack an address.
-    between_two = f"{ADDRESSED_PACKET} AND (ip_src != 'NA' OR ip_dst != 'NA')"
-    timed = packets.where("ts_us IS NOT NULL")
+    timed_pair = f"{USABLE_PACKET} AND (ip_src != 'NA' OR ip_dst != 'NA')"
     kinds = (
-        _directed_periods_of_pairs(timed.where(between_two), timeout),
-        _directed_periods(sender_spans(timed.where(f"NOT ({between_two})"), timeout), timeout),
+        _directed_periods_of_pairs(packets.where(timed_pair), timeout),
+        _directed_periods(sender_spans(packets.where(f"NOT ({timed_pair})"), timeout), timeout),
     )
-    totals = {name: f"sum({name}) OVER (PARTITION BY flow_id, session_no)" for name in _DIRECTIONS}
+    session = "OVER (PARTITION BY flow_id, session_no)"
+    totals = {name: f"if(_period IS NULL, NULL, sum({name}) {session})" for name in _DIRECTIONS}
     columns = named({"n_packets": "packets_fwd + packets_bwd", **totals})
     of_pairs, of_others = (periods.select("flow_id", "_period", *columns) for periods in kinds)
-    untimed = packets.where("ts_us IS NULL").groupBy("flow_id").agg(*named({"n_packets": "count(1)"}))
-    return of_pairs.union(of_others).unionByName(untimed, allowMissingColumns=True)
+    return of_pairs.union(of_others)
 
 
 def compare_timeouts(packets: DataFrame, timeouts: Sequence[int] = (30, 60, DEFAULT_TIMEOUT)) -> DataFrame:

@@ -58,8 +58,8 @@ def packet_features(
     """
     period = {"flow_id": FLOW_ID, "_period": gapless_period("ts_us", timeout)}
 
-    def with_directions(rows: DataFrame) -> DataFrame:
-        with bounded_tasks(packets.sparkSession, packets.count()):
+    def with_directions(rows: DataFrame, n_packets: int) -> DataFrame:
+        with bounded_tasks(packets.sparkSession, n_packets):
             directions = directions_by_period(packets, timeout)
             return attach_group_values(rows, directions, period, "n_packets", spread_by="frame_no")
 
