@@ -5,8 +5,10 @@ import pytest
 from tests.building import decoded_packets, packet, packets_of
 from tests.comparing import assert_same_rows
 from wiresift.operators.hosts import add_source_timing, window_behaviour
+from wiresift.operators.session_features import measure_sessions
 from wiresift.operators.sessions import directions_by_period
 from wiresift.plans.packet_features import packet_features
+from wiresift.plans.session_store import SessionStore
 from wiresift.sources.tables import read_packets
 
 pytestmark = pytest.mark.usefixtures("small_slices")
@@ -63,3 +65,17 @@ def test_windows_are_whole_wherever_a_source_is_cut(spark):
     packets = packets_of(spark, rows + [row | {"ip_src": None} for row in rows])
     expected = window_behaviour(packets)
     assert_same_rows(add_source_timing(packets, 60).select(*expected.columns).distinct(), expected)
+
+
+def test_a_merge_reads_a_delivery_once_for_its_captures_and_once_for_its_sessions(spark, passes, tmp_path):
+    talk = [packet(no / 2, "a:1", f"t:{no % 3}") for no in range(300)]
+    assert passes(talk + ODD_PACKETS, SessionStore(spark, f"{tmp_path}/store").merge) == 2
+
+
+def test_merges_keep_odd_packets_as_a_single_run_does(spark, tmp_path):
+    store = SessionStore(spark, str(tmp_path))
+    late, early = (packets_of(spark, ODD_PACKETS, name) for name in ("b.pcap", "a.pcap"))
+    nameless = packets_of(spark, ODD_PACKETS, None)
+    assert [store.merge(delivery) for delivery in (late.limit(0), late, early.union(nameless), late)] == [0, 1, 2, 0]
+    columns = "session_id src_ip dst_ip source_file start_us end_us pkt_count byte_count tcp_flags_agg".split()
+    assert_same_rows(store.sessions().select(*columns), measure_sessions(late.union(early)).select(*columns))

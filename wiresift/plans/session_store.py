incremental_session_merge: sum each delivery and look up its old sessions once

Symptom: Every merge scanned the packets four times, and found the stored sessions that it replaces twice.
Evidence: On 3.5 million packets each delivery ran the same span aggregate in two stages, scanned again for packets without a time, and repeated the bucket scan and its four shuffles when writing the deletions.
Fix: Store the spans of a delivery from one scan, packets without a time included, and store the replaced sessions once for both the merge and the deletions. Results are unchanged.
Effect: at 1 GB of input CPU 1875 -> 1004 s, shuffle 5.30 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 3.48 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 6010 -> 3434 s, shuffle 31.98 -> 24.12 GB, spill 0.00 -> 0.00 GB, read 34.32 -> 21.07 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1516 -> 1304 s, shuffle 9.61 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 5.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 453 -> 352 MB.

@@ -5,10 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wiresift.frames import derive
 from wiresift.operators import spans
 from wiresift.operators.lookups import keep_matching
+from wiresift.operators.packets import FLOW_KEY_COLUMNS
 from wiresift.operators.spans import DEFAULT_TIMEOUT, SESSION_ID, SPAN_SCHEMA, VOLUME_AND_FLAGS
 from wiresift.sinks.batch_tables import AppendTable, KeyedTable, hash_buckets
 from wiresift.storage import job_scope, materialize
 
+# What a session takes from a packet.
+_PACKET_COLUMNS = ("ts_us", "source_file", "frame_no", *FLOW_KEY_COLUMNS, "frame_len", "tcp_flags")
+
 
 class SessionStore:
     """The sessions of all packets merged so far, equal to a single run over them whatever the order of deliveries.
@@ -46,12 +50,23 @@ class SessionStore:
         return n_captures
 
     def _merge_packets(self, packets: DataFrame, batch: int) -> None:
-        timed = spans.packet_spans(packets.where("ts_us IS NOT NULL"), VOLUME_AND_FLAGS, self.timeout)
+        new = self._stored_spans(packets)
+        outdated = materialize(self._sessions.read(before=batch, among=new.select("flow_id").distinct()), "outdated")
+        old = outdated.drop("session_no")
+
+        timed = new.where("start_us IS NOT NULL").drop("lone")
         timed = spans.fold_half_addressed(timed, VOLUME_AND_FLAGS, self.timeout)
-        untimed = spans.single_packet_spans(packets.where("ts_us IS NULL"), VOLUME_AND_FLAGS)
-        new = materialize(timed.unionByName(untimed), "spans")
-        outdated = self._sessions.read(before=batch, among=new.select("flow_id").distinct())
-        known = new.unionByName(outdated.drop("session_no"))
-        merged = spans.merge_spans(known.where("start_us IS NOT NULL"), VOLUME_AND_FLAGS, self.timeout)
-        sessions = materialize(merged.drop("session_no").unionByName(known.where("start_us IS NULL")), "sessions")
+        merged = spans.merge_spans(timed.unionByName(old.where("start_us IS NOT NULL")), VOLUME_AND_FLAGS, self.timeout)
+        lone = new.where("start_us IS NULL").selectExpr("flow_id", "lone.*", "explode(sequence(1, pkt_count))")
+        untimed = spans.single_packet_spans(lone, VOLUME_AND_FLAGS).unionByName(old.where("start_us IS NULL"))
+
+        sessions = materialize(merged.drop("session_no").unionByName(untimed), "sessions")
         self._sessions.write(batch, spans.number_sessions(sessions), replacing=outdated)
+
+    def _stored_spans(self, packets: DataFrame) -> DataFrame:
+        """The spans of a delivery, from one scan.
+
+        A packet without a time is a session of its own, so it is kept whole in `lone`, and its span counts its copies.
+        """
+        marked = derive(packets, {"lone": f"if(ts_us IS NULL, struct({', '.join(_PACKET_COLUMNS)}), NULL)"})
+        return materialize(spans.packet_spans(marked, VOLUME_AND_FLAGS, self.timeout, apart_by=["lone"]), "spans")
