@@ -1,8 +1,15 @@
-"""The episodes of a much attacked host do not pile up on its timeline."""
+"""The episodes of a much attacked host do not pile up on its timeline, and little is shuffled to find evidence."""
 
+from tests.building import packet, packets_of
 from tests.comparing import assert_same_rows
 from wiresift.frames import local_frame
 from wiresift.operators import incidents
+from wiresift.operators.intervals import total_overlapping
+from wiresift.operators.threats import collect_alerts
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def test_episodes_with_the_same_host_and_period_share_a_lookup(spark, monkeypatch):
@@ -29,3 +36,46 @@ def test_episodes_with_the_same_host_and_period_share_a_lookup(spark, monkeypatc
     expected = [(f"bot{no}", 70 * (no == 0), no % 2) for no in range(200)]
     assert_same_rows(evidence.select("src_ip", "netflow_bytes", "n_failed_logins"), expected)
     assert max(loads) == 2
+
+
+def test_logins_are_looked_up_only_for_addresses_that_failed_one(spark, monkeypatch):
+    # The attacks and logins are made up for the test.
+    ends = [("bot", "victim"), ("bot", "victim"), ("quiet", "victim"), (None, "bot"), ("bot", "bot"), (None, None)]
+    episodes = local_frame(
+        spark,
+        [("connection", *pair, 10, 10) for pair in ends],
+        "threat string, src_ip string, dst_ip string, first_window bigint, last_window bigint",
+    )
+    connections = local_frame(
+        spark, [], "origin string, src_ip string, dst_ip string, start_us bigint, end_us bigint, byte_count bigint"
+    )
+    tries = [("bot", 600_000_000, False), ("quiet", 600_000_000, True), (None, 600_000_000, False)]
+    attempts = local_frame(spark, tries, "src_ip string, ts_us bigint, succeeded boolean")
+    asked = []
+
+    def noted(periods, *others):
+        asked.extend(row.low for row in periods.where("subject.logins").select("subject.low").collect())
+        return total_overlapping(periods, *others)
+
+    monkeypatch.setattr(incidents, "total_overlapping", noted)
+    evidence = incidents.corroborate_episodes(episodes, connections, attempts)
+    expected = [("bot", "victim", 2), ("quiet", "victim", 0), (None, "bot", 1), ("bot", "bot", 1)]
+    assert_same_rows(evidence.select("src_ip", "dst_ip", "n_failed_logins"), expected)
+    assert asked == ["bot"]
+
+
+def test_periods_carry_no_second_copy_of_their_keys_and_null_keys_match(spark):
+    intervals = local_frame(spark, [(None, 1, 2, 5), (0, 2, 9, 7)] * 2, "key int, first int, last int, size bigint")
+    periods = local_frame(spark, [(None, 2, 3), (0, 0, 1), (0, 9, 9), (1, 2, 3)], "key int, first int, last int")
+    totals = total_overlapping(periods, intervals, ["key"], ["size"])
+    assert "struct(" not in plan_of(totals)
+    assert_same_rows(totals, [(None, 2, 3, 10), (0, 0, 1, 0), (0, 9, 9, 14), (1, 2, 3, 0)])
+
+
+def test_scans_and_floods_count_repeated_and_missing_values_without_distinct_passes(spark):
+    scan = [packet(1, "a:1", f"b:{port}") for port in range(20)] + [packet(1, "a:1", "b:0", tcp_dstport=None)]
+    flood = [packet(2, f"bot{no % 10}:1", f"c:{no % 3}") for no in range(50)]
+    nameless = [row | {"ip_src": None} for row in scan + flood]
+    alerts = collect_alerts(packets_of(spark, (scan + flood + nameless) * 2)).where("threat IN ('port_scan', 'ddos')")
+    assert "count(distinct" not in plan_of(alerts)
+    assert_same_rows(alerts, [("port_scan", 0, "a", "b", 20), ("ddos", 0, None, "c", 10)])

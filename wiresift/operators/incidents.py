episode_corroboration: shuffle only the rows and columns that the evidence needs

Symptom: The job shuffled 472 MB for 0.07 GB of input, much of it rows and columns that could not change the result.
Evidence: On 3.5 million packets, scans and floods took 99 MB to regroup one rollup through distinct counts, and the lookups took 167 MB, with a login lookup for every address of every episode.
Fix: Roll contacts up once per pair and minute, carry a period's key once, and look up logins only for addresses that failed one. That list is broadcast up to 500,000 keys and shuffled beyond. Results are unchanged.
Effect: at 1 GB of input CPU 1335 -> 1216 s, shuffle 5.81 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.32 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 322 -> 322 MB; at 6 GB of input CPU 4922 -> 3883 s, shuffle 38.16 -> 29.08 GB, spill 0.00 -> 0.00 GB, read 9.26 -> 8.46 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 709 -> 709 MB; with hot keys, at 1 GB of input CPU 1552 -> 1435 s, shuffle 8.84 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.55 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 323 -> 323 MB.

@@ -81,15 +81,20 @@ def corroborate_episodes(
     period = {"first": f"first_window - {margin_minutes}", "last": f"last_window + {margin_minutes}"}
     attacks = episodes.select(*_EPISODE, "last_window", *named(_PAIR | period)).where("low_ip IS NOT NULL")
     attacks = materialize(attacks, "episodes")
-    # Connections are looked up under the episode's pair, and logins under each of its addresses alone.
-    lookups = _under_each(attacks, "(low_ip, high_ip, false)", "(low_ip, low_ip, true)", "(high_ip, high_ip, true)")
 
     minutes = {"first": window_number("start_us"), "last": window_number("end_us")}
     traffic = connections.select(*named(_PAIR | minutes | _EVIDENCE))
     traffic = _under_each(traffic, "(low_ip, high_ip, false)", "(low_ip, low_ip, false)", "(high_ip, high_ip, false)")
     as_traffic = {"origin": "'login'", "dst_ip": "src_ip", "start_us": "ts_us", "end_us": "ts_us", "byte_count": "0L"}
     failures = derive(attempts.where("NOT succeeded"), as_traffic).select(*named(_PAIR | minutes | _EVIDENCE))
-    evidence = traffic.union(_under_each(failures, "(low_ip, low_ip, true)"))
+    failures = _under_each(failures, "(low_ip, low_ip, true)")
+    evidence = traffic.union(failures)
+
+    # Connections are looked up under the episode's pair, and logins under each of its addresses that ever failed one.
+    failing = materialize(failures.select("subject").distinct(), "hosts")
+    logins = _under_each(attacks, "(low_ip, low_ip, true)", "(high_ip, high_ip, true)")
+    logins = keep_matching(logins, failing, failing.count())
+    lookups = _under_each(attacks, "(low_ip, high_ip, false)").unionByName(logins)
 
     # The many episodes of a flood's victim ask the same few questions, so its timeline gets each of those once.
     question = ["subject", "first", "last"]

@@ -61,12 +61,11 @@ def total_overlapping(
     ends = intervals.selectExpr(*keys, *measures, "stack(2, 1, first, -1, last + 1) AS (_sign, _at)")
     # A key's whole history may add up to more than a long, even though no period does.
     steps = ends.groupBy(*keys, "_sign", "_at").agg(*named({m: f"CAST(sum({m}) AS DECIMAL(20))" for m in measures}))
-    probes = periods.selectExpr(*keys, "struct(*) AS _period", "stack(2, 1, last, -1, first) AS (_sign, _at)")
+    probes = periods.selectExpr("*", "true AS _is_probe", "stack(2, 1, last, -1, first) AS (_sign, _at)")
     so_far = f"OVER (PARTITION BY {', '.join(keys)}, _sign ORDER BY _at)"
     return (
         derive(steps.unionByName(probes, allowMissingColumns=True), {m: f"sum({m}) {so_far}" for m in measures})
-        .where("_period IS NOT NULL")
-        .groupBy("_period")
+        .where("_is_probe")
+        .groupBy(*periods.columns)
         .agg(*named({m: f"bigint({total(f'if(_sign > 0, {m}, -{m})')})" for m in measures}))
-        .select("_period.*", *measures)
     )

@@ -28,28 +28,30 @@ ALERT_KEY = ("window_no", "threat", "src_ip", "dst_ip")
 ALERT_SCHEMA = "threat string, window_no bigint, src_ip string, dst_ip string, measure bigint"
 
 _SUMMED_VOLUME = {name: f"sum({name})" for name in VOLUME}
+_PAIR_MINUTE = ("ip_src", "ip_dst", "window_no")
 
 
 def _contacts(packets: DataFrame) -> DataFrame:
-    """Each packet that has a time as a row of volume in its minute. The rules below also accept sums of such rows."""
+    """Each packet that has a time as a row of volume in its minute."""
     volume = {"pkt_count": "1L", "byte_count": "bigint(coalesce(frame_len, 0))"}
     return derive(with_minute(packets.where("ts_us IS NOT NULL")), volume)
 
 
+def _pair_minutes(contacts: DataFrame) -> DataFrame:
+    """One row per source, target and minute: its volume, and the number and range of its distinct ports."""
+    ports = {"n_ports": "count(dst_port)", "min_port": "min(dst_port)", "max_port": "max(dst_port)"}
+    per_port = contacts.groupBy(*_PAIR_MINUTE, "dst_port").agg(*named(_SUMMED_VOLUME))
+    return per_port.groupBy(*_PAIR_MINUTE).agg(*named(ports | _SUMMED_VOLUME))
+
+
 def detect_port_scans(packets: DataFrame, min_ports: int = SCAN_MIN_PORTS) -> DataFrame:
     """Sources that reach at least `min_ports` distinct ports of one host within a minute."""
-    return _port_scans(_contacts(packets), min_ports)
+    probes = _contacts(packets).where("dst_port IS NOT NULL")
+    return _port_scans(_pair_minutes(probes), min_ports).drop("byte_count")
 
 
-def _port_scans(contacts: DataFrame, min_ports: int) -> DataFrame:
-    measures = {
-        "n_ports": "count(DISTINCT dst_port)",
-        "min_port": "min(dst_port)",
-        "max_port": "max(dst_port)",
-        "pkt_count": "sum(pkt_count)",
-    }
-    probes = contacts.where(f"{ADDRESSED_PACKET} AND dst_port IS NOT NULL")
-    return probes.groupBy("ip_src", "ip_dst", "window_no").agg(*named(measures)).where(f"n_ports >= {min_ports}")
+def _port_scans(pairs: DataFrame, min_ports: int) -> DataFrame:
+    return pairs.where(f"{ADDRESSED_PACKET} AND n_ports >= {min_ports}")
 
 
 def detect_sweeps(packets: DataFrame, min_hosts: int = SWEEP_MIN_HOSTS) -> DataFrame:
@@ -66,14 +68,15 @@ def detect_ddos(
     packets: DataFrame, min_sources: int = DDOS_MIN_SOURCES, min_packets: int = DDOS_MIN_PACKETS
 ) -> DataFrame:
     """Hosts that receive at least `min_packets` from at least `min_sources` within a minute."""
-    return _floods(_contacts(packets), min_sources, min_packets)
+    return _floods(_contacts(packets).groupBy(*_PAIR_MINUTE).agg(*named(_SUMMED_VOLUME)), min_sources, min_packets)
 
 
-def _floods(contacts: DataFrame, min_sources: int, min_packets: int) -> DataFrame:
+def _floods(pairs: DataFrame, min_sources: int, min_packets: int) -> DataFrame:
+    """`pairs` has one row per source, target and minute, so a target's rows are its sources."""
     return (
-        contacts.where(ADDRESSED_PACKET)
+        pairs.where(ADDRESSED_PACKET)
         .groupBy("ip_dst", "window_no")
-        .agg(*named({"n_sources": "count(DISTINCT ip_src)", **_SUMMED_VOLUME}))
+        .agg(*named({"n_sources": "count(1)", **_SUMMED_VOLUME}))
         .where(f"n_sources >= {min_sources} AND pkt_count >= {min_packets}")
     )
 
@@ -107,15 +110,14 @@ def collect_alerts(packets: DataFrame) -> DataFrame:
 
     Packets are scanned twice: into a stored rollup that serves scans, floods and spikes, and into sessions.
     """
-    rollup = _contacts(packets).groupBy("window_no", "ip_src", "ip_dst", "dst_port").agg(*named(_SUMMED_VOLUME))
-    contacts = materialize(rollup, "contacts")
-    scans = _port_scans(contacts, SCAN_MIN_PORTS).selectExpr(
+    pairs = materialize(_pair_minutes(_contacts(packets)).drop("min_port", "max_port"), "contacts")
+    scans = _port_scans(pairs, SCAN_MIN_PORTS).selectExpr(
         "'port_scan' AS threat", "window_no", "ip_src AS src_ip", "ip_dst AS dst_ip", "n_ports AS measure"
     )
-    floods = _floods(contacts, DDOS_MIN_SOURCES, DDOS_MIN_PACKETS).selectExpr(
+    floods = _floods(pairs, DDOS_MIN_SOURCES, DDOS_MIN_PACKETS).selectExpr(
         "'ddos' AS threat", "window_no", "ip_dst AS dst_ip", "n_sources AS measure"
     )
-    spikes = spikes_among(contacts.groupBy("window_no").agg(*named(_SUMMED_VOLUME))).selectExpr(
+    spikes = spikes_among(pairs.groupBy("window_no").agg(*named(_SUMMED_VOLUME))).selectExpr(
         "'spike' AS threat", "window_no", "byte_count AS measure"
     )
     connections = (
